@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelwash.schema import quoted
 from panelwash.study import Ranges
 
 # The texts with which spreadsheets, R and pandas mark a missing cell. They match exactly, without trimming.
@@ -18,20 +21,38 @@ MISSING_TOKENS = (
 # A decimal number between optional ASCII white space. Possessive quantifiers keep long junk linear.
 _NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
+_NEEDS_ESCAPING = re.compile(r"['\\$]")
 
-def is_present(cell: Column) -> Column:
-    """Whether a cell is neither null nor a missing-value token. Never null."""
-    return cell.isNotNull() & ~cell.isin(*MISSING_TOKENS)
 
+def is_one_of(name: str, texts: Sequence[str]) -> Column:
+    """Whether the named column equals one of ``texts``.
 
-def null_if_missing(cell: Column) -> Column:
-    """The cell's text unchanged, or null if it is missing."""
-    return F.when(is_present(cell), cell)
+    ``Column.isin`` calls the JVM several times per text, which would be half the time it takes to build a
+    cleaning plan. Texts that need no escaping are therefore sent as one SQL list.
+    """
+    if not texts or _NEEDS_ESCAPING.search("".join(texts)):
+        return F.col(quoted(name)).isin(list(texts))
+    return F.expr(f"{quoted(name)} IN {sql_list(texts)}")
+
+
+def sql_list(texts: Iterable[str]) -> str:
+    """A parenthesised SQL list of texts that need no escaping."""
+    return "(" + ", ".join(f"'{text}'" for text in texts) + ")"
+
+
+def is_present(name: str) -> Column:
+    """Whether the named column is neither null nor a missing-value token. Never null."""
+    return F.isnotnull(name) & ~is_one_of(name, MISSING_TOKENS)
+
+
+def null_if_missing(name: str) -> Column:
+    """The named column's text unchanged, or null if it is missing."""
+    return F.when(~is_one_of(name, MISSING_TOKENS), F.col(name))
 
 
 def has_full_key() -> Column:
     """Whether a reading has all of ``id``, ``time`` and ``variable``. Never null."""
-    return is_present(F.col("id")) & is_present(F.col("time")) & is_present(F.col("variable"))
+    return is_present("id") & is_present("time") & is_present("variable")
 
 
 def to_number(cell: Column) -> Column:

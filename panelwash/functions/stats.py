@@ -37,7 +37,11 @@ def interpolate(start: Column, end: Column, share: Column) -> Column:
 
 def sorted_quantile(values: Column, probability: float) -> Column:
     """The quantile of a sorted array, interpolated at position ``(n - 1) * probability``; null if it is empty."""
-    position = (F.size(values) - 1) * probability
+    return value_at(values, (F.size(values) - 1) * probability)
+
+
+def value_at(values: Column, position: Column) -> Column:
+    """An array's value at a fractional position, counted from 0."""
     below, above = F.floor(position).cast("int"), F.ceil(position).cast("int")
     return interpolate(F.get(values, below), F.get(values, above), position - below)
 

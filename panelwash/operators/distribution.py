@@ -10,10 +10,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwash.functions.search import with_bisection
 from panelwash.functions.stats import clip
 from panelwash.operators.selection import filter_variables, observed_values
 from panelwash.skew import exact_quantiles
-from panelwash.skew.cuts import with_bisection
 from panelwash.sources.scratch import materialize
 from panelwash.sources.tables import small_table
 from panelwash.study import CATALOGUE, KEY_VARIABLES

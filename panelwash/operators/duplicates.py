@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,38 @@ from panelwash.functions.times import to_whole_second
 from panelwash.operators.selection import keyed_readings
 from panelwash.schema import KEY, MERGED_COLUMNS, SERIES, require_readings
 
-TALLY_COLUMNS = (*KEY, "total", "n_numbers", "n_rows", "value", "value_order")
+# The key in the order that series windows sort by, so that they can reuse the sort of the merge.
+_SERIES_KEY = (*SERIES, "time")
+
+
+def merge_duplicates(readings: DataFrame) -> DataFrame:
+    """One row per id, time and variable, with the mean of its numbers and its first text that is not missing.
+
+    Keys compare as exact text, and rows without a full key are dropped. The text may be junk while the mean
+    is valid. ``src_order`` decides what came first, so the physical order of the input does not matter.
+    """
+    require_readings(readings)
+    return merge_readings(readings).select(*MERGED_COLUMNS)
+
+
+def merge_readings(readings: DataFrame, by: Sequence[str] = _SERIES_KEY, *further: Column) -> DataFrame:
+    """Merge the raw readings that agree in ``by``, also giving their number and the first text's ``value_order``."""
+    return (
+        keyed_readings(readings)
+        .withColumn("value_order", _value_order())
+        .groupBy(*by)
+        .agg(
+            F.avg("value_numeric").alias("value_numeric"),
+            F.min_by("value", "value_order").alias("value"),
+            F.min("value_order").alias("value_order"),
+            F.count("*").alias("n_rows"),
+            *further,
+        )
+    )
+
+
+def _value_order() -> Column:
+    return F.when(F.isnotnull("value"), F.col("src_order"))
 
 
 def as_tallies(readings: DataFrame, *keep: Column | str) -> DataFrame:
@@ -27,16 +60,13 @@ def as_tallies(readings: DataFrame, *keep: Column | str) -> DataFrame:
         number.isNotNull().cast("long").alias("n_numbers"),
         F.lit(1).cast("long").alias("n_rows"),
         "value",
-        F.when(F.col("value").isNotNull(), F.col("src_order")).alias("value_order"),
+        _value_order().alias("value_order"),
         *keep,
     )
 
 
-def combine_tallies(tallies: DataFrame, *further: Column, by: tuple[str, ...] = (*SERIES, "time")) -> DataFrame:
-    """One tally per key, with its mean as ``value_numeric`` and any ``further`` aggregates.
-
-    ``by`` lists the key columns in the order that later windows sort by, so that they can reuse this sort.
-    """
+def combine_tallies(tallies: DataFrame, *further: Column, by: Sequence[str] = _SERIES_KEY) -> DataFrame:
+    """One tally per key, with its mean as ``value_numeric`` and any ``further`` aggregates."""
     return (
         tallies.groupBy(*by)
         .agg(
@@ -51,15 +81,6 @@ def combine_tallies(tallies: DataFrame, *further: Column, by: tuple[str, ...] =
     )
 
 
-def merge_duplicates(readings: DataFrame) -> DataFrame:
-    """One row per id, time and variable, with the mean of its numbers and its first text that is not missing.
-
-    Keys compare as exact text, and rows without a full key are dropped. The text may be junk while the mean
-    is valid. ``src_order`` decides what came first, so the physical order of the input does not matter.
-    """
-    return combine_tallies(as_tallies(readings)).select(*MERGED_COLUMNS)
-
-
 def duplicate_report(readings: DataFrame) -> DataFrame:
     """One row saying how many rows merging removes, and how many of those lack a key rather than repeat one."""
     keyed = F.col("keyed")
@@ -97,10 +118,7 @@ def duplicate_conflicts(readings: DataFrame) -> DataFrame:
 def merge_by_instant(readings: DataFrame) -> DataFrame:
     """Merge dated readings by the whole second they fall in, however their time labels are spelled."""
     require_readings(readings)
-    tallies = as_tallies(readings).withColumn("ts", to_whole_second(F.col("time"))).where(F.col("ts").isNotNull())
-    return tallies.groupBy(*SERIES, "ts").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("time").alias("n_labels"),
-        F.avg("total").alias("value_numeric"),
-        F.min_by("value", "value_order").alias("value"),
-    )
+    dated = readings.withColumn("ts", to_whole_second(F.col("time"))).where(F.col("ts").isNotNull())
+    # A second has only so many spellings, so a set of them is bounded; a distinct count would shuffle twice.
+    merged = merge_readings(dated, ("ts", *SERIES), F.size(F.collect_set("time")).cast("long").alias("n_labels"))
+    return merged.select(*SERIES, "ts", "n_rows", "n_labels", "value_numeric", "value")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwash.functions.stats import interpolate
 from panelwash.functions.times import seconds_between, to_instant
-from panelwash.skew import OrderedGroups, broadcast_if_small, exact_quantiles, first_after, last_before, rows_before
+from panelwash.skew import OrderedGroups, broadcast_if_small, exact_quantiles, first_after, last_before
 from panelwash.sources.scratch import checkpoint, materialize
 
 FILL_METHODS = ("ffill", "linear")
@@ -30,7 +30,7 @@ def with_neighbours(series: OrderedGroups) -> OrderedGroups:
     """Add each row's ``position``, and the nearest known values around it as structs ``before`` and ``after``."""
     number = F.col("value_numeric")
     known = F.when(number.isNotNull(), F.struct("position", number.alias("value")))
-    return series.scan(position=rows_before()).scan(before=last_before(known), after=first_after(known))
+    return series.with_position("position").scan(before=last_before(known), after=first_after(known))
 
 
 def neighbour_estimates() -> dict[str, Column]:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.functions.cells import is_out_of_range
+from panelwash.functions.cells import is_one_of, is_out_of_range
+from panelwash.functions.search import evaluated_once
 from panelwash.functions.stats import QUARTILES, TOLERANCE, fences, is_beyond, sorted_quantile
 from panelwash.schema import KEY
 from panelwash.skew import OrderedGroups
@@ -19,7 +20,8 @@ def iqr_fences(series: OrderedGroups, k: float = FENCE_WIDTH) -> DataFrame:
     q1, q3 = F.col("q1"), F.col("q3")
     lower, upper = fences(q1, q3, k)
     iqr = F.when(q3 - q1 <= TOLERANCE, 0.0).otherwise(q3 - q1)
-    return series.quantiles(F.col("value_numeric"), **QUARTILES).withColumns({"iqr": iqr, "lower": lower, "upper": upper})
+    quartiles = series.with_quantiles(F.col("value_numeric"), **QUARTILES).aggregate(q1=F.first(q1), q3=F.first(q3))
+    return quartiles.withColumns({"iqr": iqr, "lower": lower, "upper": upper})
 
 
 def flag_iqr_outliers(
@@ -28,7 +30,7 @@ def flag_iqr_outliers(
     """Add ``is_iqr_outlier``: the value of a listed variable is beyond its series' fences. On a fence is inside."""
     number = F.col("value_numeric")
     return (
-        series.with_quantiles(F.when(F.col("variable").isin(list(variables)), number), **QUARTILES)
+        series.with_quantiles(F.when(is_one_of("variable", variables), number), **QUARTILES)
         .with_columns(is_iqr_outlier=is_beyond(number, *fences(F.col("q1"), F.col("q3"), k)))
         .drop(*QUARTILES)
     )
@@ -98,8 +100,7 @@ def rolling_iqr_outliers(
         series.where(number.isNotNull())
         .slide(reach, lambda window: {"nearby": F.collect_list(number).over(window.rowsBetween(-reach, reach))})
         .where(F.size(nearby) >= min_values)
-        # Exploding a single element keeps the optimizer from copying the sort into each use of it.
-        .with_columns(nearby=F.explode(F.array(F.sort_array(nearby))))
+        .with_columns(nearby=evaluated_once(F.sort_array(nearby)))
         .with_columns(**{name: sorted_quantile(nearby, probability) for name, probability in QUARTILES.items()})
         .where(is_beyond(number, *fences(F.col("q1"), F.col("q3"), k)))
         .select(*KEY, number, *QUARTILES)

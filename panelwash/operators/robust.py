@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.functions.stats import QUARTILES, TOLERANCE, clip, fences, interpolate, is_beyond, sorted_quantile
+from panelwash.functions.stats import QUARTILES, TOLERANCE, clip, fences, interpolate, is_beyond, value_at
 from panelwash.operators.outliers import flag_outliers, unless_outlier
 from panelwash.schema import KEY, SERIES
 from panelwash.skew import OrderedGroups, sum_before
@@ -82,38 +82,42 @@ def outliers_until_stable(series: OrderedGroups, policy: OutlierPolicy = DEFAULT
 
 
 def _peel_in_place(rows: DataFrame, k: float) -> DataFrame:
-    """Add ``passes``, the fences of the second and each later pass, to the rows of series that fit in a task."""
+    """Add ``passes``, the fences of the second and each later pass, to the rows of series that fit in a task.
 
-    def next_pass(state: Column, _: Column) -> Column:
-        left = state["left"]
-        lower, upper = fences(*(sorted_quantile(left, probability) for probability in QUARTILES.values()), k)
+    What is left after any pass is a stretch of the sorted values, from position ``first`` to ``last``.
+    """
+    values = F.col("left")
+
+    def state(first: Column, last: Column, passes: Column, stable: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), passes.alias("passes"), stable.alias("stable"))
+
+    def next_pass(now: Column, _: Column) -> Column:
+        first, last = now["first"], now["last"]
+        lower, upper = fences(*(value_at(values, first + (last - first) * share) for share in QUARTILES.values()), k)
 
         def apply(fence: Column) -> Column:
-            kept = F.filter(left, lambda value: ~is_beyond(value, fence["lower"], fence["upper"]))
-            return _state(kept, F.array_append(state["passes"], fence), F.size(kept) == F.size(left))
+            n_low = F.size(F.filter(values, lambda value: value < fence["lower"] - TOLERANCE))
+            n_high = F.size(F.filter(values, lambda value: value > fence["upper"] + TOLERANCE))
+            new_first, new_last = F.greatest(first, n_low), F.least(last, F.size(values) - 1 - n_high)
+            return state(new_first, new_last, F.array_append(now["passes"], fence), new_last - new_first == last - first)
 
         # Passing the fences through a one-element array evaluates them once instead of once per value.
         applied = F.transform(F.array(F.struct(lower.alias("lower"), upper.alias("upper"))), apply)[0]
-        return F.when(state["stable"], state).otherwise(applied)
+        return F.when(now["stable"], now).otherwise(applied)
 
     # Every pass but the last removes a value, so one step per value is always enough.
-    start = _state(F.col("left"), F.array().cast(_PASSES_TYPE), F.lit(False))
-    peeled = F.aggregate("left", start, next_pass, lambda state: state["passes"])
+    start = state(F.lit(0), F.size(values) - 1, F.array().cast(_PASSES_TYPE), F.lit(False))
     return (
         rows.groupBy(*SERIES)
         .agg(
             F.sort_array(F.collect_list("left")).alias("left"),
             F.collect_list(F.struct("time", "value_numeric", "is_outlier")).alias("rows"),
         )
-        .select(*SERIES, "rows", peeled.alias("passes"))
+        .select(*SERIES, "rows", F.aggregate(values, start, next_pass, lambda end: end["passes"]).alias("passes"))
         .select(*SERIES, F.inline("rows"), "passes")
     )
 
 
-def _state(left: Column, passes: Column, stable: Column) -> Column:
-    return F.struct(left.alias("left"), passes.alias("passes"), stable.alias("stable"))
-
-
 def _peel_distributed(flagged: OrderedGroups, k: float) -> DataFrame:
     """The ``passes`` of each oversized series.
 

@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.functions.cells import has_full_key, null_if_missing, to_number
+from panelwash.functions.cells import has_full_key, is_one_of, null_if_missing, to_number
 from panelwash.study import CATALOGUE
 
 
 def coerce_numeric(readings: DataFrame) -> DataFrame:
     """Add ``value_numeric``, null for junk, and null a ``value`` that is a missing-value token. No row is lost."""
-    value = F.col("value")
-    return readings.withColumns({"value_numeric": to_number(value), "value": null_if_missing(value)})
+    return readings.withColumns({"value_numeric": to_number(F.col("value")), "value": null_if_missing("value")})
 
 
 def keyed_readings(readings: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def keyed_readings(readings: DataFrame) -> DataFrame:
 
 def filter_variables(readings: DataFrame, variables: Sequence[str] = CATALOGUE) -> DataFrame:
     """The readings of the listed variables, matched exactly."""
-    return readings.where(F.col("variable").isin(list(variables)))
+    return readings.where(is_one_of("variable", variables))
 
 
 def observed_values(merged: DataFrame, *variables: str) -> DataFrame:

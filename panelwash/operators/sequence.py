@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.operators.duplicates import as_tallies, combine_tallies
+from panelwash.operators.duplicates import merge_readings
 from panelwash.operators.selection import filter_variables, observed_values
-from panelwash.schema import KEY, MERGED_COLUMNS, quoted, require_readings
-from panelwash.skew import OrderedGroups, rows_before, sum_before
+from panelwash.schema import MERGED_COLUMNS, quoted, require_readings
+from panelwash.skew import OrderedGroups, sum_before
 from panelwash.study import KEY_VARIABLES, SEQUENCE_VARIABLES
 
 _RECORD_ORDER = ("time", "variable")
@@ -23,11 +23,7 @@ def merge_into_records(readings: DataFrame) -> OrderedGroups:
     variable, across all variables. Number first and filter afterwards, so that left-out records leave holes.
     """
     require_readings(readings)
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return combine_tallies(as_tallies(rows), by=KEY).select(*MERGED_COLUMNS, "n_rows")
-
-    return OrderedGroups.of(readings, ["id"], _RECORD_ORDER, prepare=merge).scan(record_index=rows_before())
+    return OrderedGroups.of(readings, ["id"], _RECORD_ORDER, merge_readings).with_position("record_index")
 
 
 def number_readings(readings: DataFrame) -> DataFrame:
@@ -37,7 +33,7 @@ def number_readings(readings: DataFrame) -> DataFrame:
 
 def record_index(merged: DataFrame) -> DataFrame:
     """Add ``record_index`` to a stored table of merged readings."""
-    records = OrderedGroups.of(merged, ["id"], _RECORD_ORDER).scan(record_index=rows_before())
+    records = OrderedGroups.of(merged, ["id"], _RECORD_ORDER).with_position("record_index")
     return records.select(*merged.columns, "record_index")
 
 

@@ -7,13 +7,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.operators.duplicates import as_tallies, combine_tallies
+from panelwash.functions.cells import has_full_key
+from panelwash.operators.duplicates import merge_readings
 from panelwash.operators.selection import filter_variables
-from panelwash.schema import SERIES, require_readings
+from panelwash.schema import KEY, MERGED_COLUMNS, RAW_COLUMNS, SERIES, require_readings
 from panelwash.skew import OrderedGroups
+from panelwash.skew.cuts import CHUNK
+from panelwash.sources.scratch import materialize
 
 TimeOrder = Callable[[Column], Column]
 
+# Part files have five-digit numbers; beyond that, their names would no longer sort like their rows.
+_MAX_SORTED_PARTS = 100_000
+
 
 def merge_into_series(
     readings: DataFrame, variables: Sequence[str] | None = None, time_order: TimeOrder | None = None
@@ -23,18 +29,9 @@ def merge_into_series(
     The rows have the merged columns and ``n_rows``, the number of readings merged. Labels sort as text,
     unless ``time_order`` maps them to a sort key, as ``times.clock_order`` does.
     """
-    require_readings(readings)
-    if variables is not None:
-        readings = filter_variables(readings, variables)
-    sort_keys = {} if time_order is None else {"_time_order": time_order(F.col("time"))}
-    order = (*sort_keys, "time")
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return combine_tallies(as_tallies(rows, *sort_keys), by=(*SERIES, *order)).select(
-            *SERIES, *order, "value_numeric", "value", "n_rows"
-        )
-
-    return OrderedGroups.of(readings.withColumns(sort_keys), SERIES, order, prepare=merge)
+    rows, order = _with_order(readings, time_order)
+    rows = rows if variables is None else filter_variables(rows, variables)
+    return OrderedGroups.of(rows, SERIES, order, merge_readings)
 
 
 def as_series(merged: DataFrame) -> OrderedGroups:
@@ -42,6 +39,50 @@ def as_series(merged: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(merged, SERIES, ["time"])
 
 
-def sort_series(readings: DataFrame) -> DataFrame:
-    """Put readings in their one total order: by id, then variable, then time."""
-    return readings.orderBy(*SERIES, "time")
+def sort_series(stored: DataFrame) -> DataFrame:
+    """Sort a stored table of readings by id, variable and time, within and across partitions."""
+    return _by_range(stored, (*SERIES, "time")).sortWithinPartitions(*SERIES, "time")
+
+
+def merge_and_sort(
+    readings: DataFrame,
+    revise: Callable[[OrderedGroups], OrderedGroups] = lambda series: series,
+    time_order: TimeOrder | None = None,
+) -> DataFrame:
+    """Merge raw readings, let ``revise`` change the numbers of each series, and sort by id, variable and time.
+
+    The shuffle that brings a series together is by range here, so ordinary series need no second one for the
+    sort. Oversized series are finished first. Their chunks then ride along in that shuffle as series without
+    values, only to get their place in the order.
+    """
+    series = merge_into_series(readings, time_order=time_order)
+    rows, order = _with_order(readings, time_order)
+    rows = rows.where(has_full_key())
+
+    def in_one_shuffle(rows: DataFrame, keys: tuple[str, ...], *further: Column) -> DataFrame:
+        merged = merge_readings(_by_range(rows, keys), (*keys, *order), *further)
+        return revise(OrderedGroups(keys, order, merged)).whole.orderBy(*keys, "time")
+
+    if not series.has_oversized_groups:
+        return in_one_shuffle(rows, SERIES).select(*MERGED_COLUMNS)
+
+    result = F.struct("value_numeric", "value")
+    finished = materialize(revise(series).chunked.select(*SERIES, CHUNK, *order, result.alias("finished")))
+    together = series.cuts.uncut(rows).unionByName(finished, allowMissingColumns=True)
+    ordered = in_one_shuffle(together, (*SERIES, CHUNK), F.first("finished").alias("finished"))
+    return ordered.withColumn("result", F.coalesce("finished", result)).select(*KEY, "result.*")
+
+
+def _with_order(readings: DataFrame, time_order: TimeOrder | None) -> tuple[DataFrame, tuple[str, ...]]:
+    """The raw readings with the columns that order a series, and the names of those."""
+    require_readings(readings)
+    rows = readings.select("src_order", *RAW_COLUMNS)
+    if time_order is None:
+        return rows, ("time",)
+    return rows.withColumn("time_order", time_order(F.col("time"))), ("time_order", "time")
+
+
+def _by_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SORTED_PARTS:
+        return rows.repartitionByRange(_MAX_SORTED_PARTS, *columns)
+    return rows.repartitionByRange(*columns)

@@ -71,7 +71,7 @@ def approx_distinct_keys(readings: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
             distinct(F.xxhash64("id")).alias("n_ids"),
             distinct(F.xxhash64("id", "time")).alias("n_keys"),
-            distinct(F.when(is_present(F.col("value")), F.xxhash64("value"))).alias("n_values"),
+            distinct(F.when(is_present("value"), F.xxhash64("value"))).alias("n_values"),
         )
     )
 
@@ -88,7 +88,7 @@ def approx_frequent_values(
     top = F.call_function("approx_top_k", F.col("value"), F.lit(most_reported), F.lit(most_tracked))
     return (
         filter_variables(readings, variables)
-        .where(has_full_key() & is_present(F.col("value")))
+        .where(has_full_key() & is_present("value"))
         .groupBy("variable")
         .agg(top.alias("top"), F.count("*").alias("n_total"))
         .select("variable", F.inline("top").alias("value", "n"), "n_total")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwash.functions.cells import is_one_of
 from panelwash.functions.times import epoch_hour, to_instant
 from panelwash.skew import OrderedGroups, sum_after, sum_before
 from panelwash.sources.scratch import materialize
@@ -24,7 +25,7 @@ def usage_before_mood(series: OrderedGroups, hours: int = 3) -> DataFrame:
     is_usage = variable != "mood"
     own_block = F.floor(epoch_hour(instant) / hours).cast("int")
     placed = (
-        series.where(variable.isin(*USAGE_VARIABLES) & number.isNotNull())
+        series.where(is_one_of("variable", USAGE_VARIABLES) & number.isNotNull())
         .select("id", "time", variable, number, to_instant(F.col("time")).alias("instant"))
         .where(instant.isNotNull())
         .withColumn("blocks_back", F.explode(F.when(is_usage, F.lit([0])).otherwise(F.lit([0, 1]))))
@@ -48,8 +49,8 @@ def usage_before_mood(series: OrderedGroups, hours: int = 3) -> DataFrame:
     measures = {
         "n_screen": (variable == "screen").cast("long"),
         "screen_seconds": F.when(variable == "screen", number),
-        "app_seconds": F.when(variable.isin(*APP_VARIABLES), number),
-        "n_contacts": variable.isin(*CONTACT_VARIABLES).cast("long"),
+        "app_seconds": F.when(is_one_of("variable", APP_VARIABLES), number),
+        "n_contacts": is_one_of("variable", CONTACT_VARIABLES).cast("long"),
         "n_activity": (variable == "activity").cast("long"),
         "total_activity": F.when(variable == "activity", number),
     }

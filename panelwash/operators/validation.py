@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.functions.cells import has_full_key, is_out_of_range, is_present, to_number
+from panelwash.functions.cells import has_full_key, is_one_of, is_out_of_range, is_present, to_number
 from panelwash.schema import RAW_COLUMNS
 from panelwash.study import CATALOGUE, VALID_RANGES, Ranges
 
@@ -18,10 +18,10 @@ def with_problems(
 ) -> DataFrame:
     """Add the array ``problems``, empty for a sound reading, and ``rejected``, true without a full key."""
     variable, value = F.col("variable"), F.col("value")
-    number, known = to_number(value), variable.isin(list(catalogue))
-    checks = {f"missing_{name}": ~is_present(F.col(name)) for name in RAW_COLUMNS} | {
-        "not_a_number": known & is_present(value) & number.isNull(),
-        "unknown_variable": is_present(variable) & ~known,
+    number, known = to_number(value), is_one_of("variable", catalogue)
+    checks = {f"missing_{name}": ~is_present(name) for name in RAW_COLUMNS} | {
+        "not_a_number": known & is_present("value") & number.isNull(),
+        "unknown_variable": is_present("variable") & ~known,
         "out_of_range": is_out_of_range(variable, number, ranges),
     }
     found = F.array(*[F.when(failed, problem).otherwise("") for problem, failed in checks.items()])
@@ -48,7 +48,7 @@ def unknown_variables(readings: DataFrame, catalogue: Sequence[str] = CATALOGUE,
 
     nearest = F.array_min(F.transform(F.lit(list(catalogue)), candidate))
     return (
-        readings.where(has_full_key() & ~F.col("variable").isin(list(catalogue)))
+        readings.where(has_full_key() & ~is_one_of("variable", catalogue))
         .groupBy("variable")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"))
         .withColumn("nearest", nearest)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from panelwash.operators.fill import check_fill_method, impute
 from panelwash.operators.outliers import mask_outliers
 from panelwash.operators.rules import clean_by_rules, unknown_fill_methods
-from panelwash.operators.series import TimeOrder, merge_into_series
+from panelwash.operators.series import TimeOrder, merge_and_sort, merge_into_series
 from panelwash.plans.ingest import load_csv
 from panelwash.schema import MERGED_COLUMNS
-from panelwash.sources.csv_output import in_export_order, read_saved_csv, write_readings
+from panelwash.sources.csv_output import read_saved_csv, write_readings
 from panelwash.sources.files import child
 from panelwash.sources.tables import save_table
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
@@ -48,10 +48,10 @@ def clean(
 
 
 def save_cleaned(cleaned: DataFrame, output: str) -> CleanedOutput:
-    """Write cleaned readings as sorted CSV files to ``<output>/cleaned``. Remaining gaps only cause a warning."""
+    """Write sorted, cleaned readings as CSV files to ``<output>/cleaned``. Remaining gaps only cause a warning."""
     path, counts = child(output, "cleaned"), Observation()
     n_missing = F.count_if(F.col("value_numeric").isNull()).alias("n_missing")
-    write_readings(in_export_order(cleaned).observe(counts, F.count("*").alias("n_rows"), n_missing), path)
+    write_readings(cleaned.observe(counts, F.count("*").alias("n_rows"), n_missing), path)
     saved = CleanedOutput(path, read_saved_csv(cleaned.sparkSession, path, cleaned.schema), **counts.get)
     log.info("saved %d cleaned rows to %s", saved.n_rows, path)
     if saved.n_missing:
@@ -66,8 +66,10 @@ def run_cleaning(
     policy: OutlierPolicy = DEFAULT_POLICY,
     time_order: TimeOrder | None = None,
 ) -> CleanedOutput:
-    """Clean raw readings and save them."""
-    return save_cleaned(clean(readings, method, policy, time_order), output)
+    """Clean raw readings as :func:`clean` does, and save them in the order of id, variable and time."""
+    check_fill_method(method)
+    cleaned = merge_and_sort(readings, lambda series: impute(mask_outliers(series, policy), method), time_order)
+    return save_cleaned(cleaned, output)
 
 
 def run_csv_cleaning(

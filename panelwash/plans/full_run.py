@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelwash.operators.fill import FILL_METHODS, check_fill_method, fill_candidates, imputed_column
 from panelwash.operators.fill_quality import missing_by_method
 from panelwash.operators.outliers import flag_outliers, unless_outlier
-from panelwash.operators.series import TimeOrder, merge_into_series
+from panelwash.operators.series import TimeOrder, merge_into_series, sort_series
 from panelwash.plans.cleaning import save_cleaned
 from panelwash.plans.ingest import load_csv
 from panelwash.plans.profiling import write_profile
@@ -53,7 +53,7 @@ def profile_and_clean(
         return stages.select(*KEY, F.col(column).alias("value_numeric"), "value")
 
     write_profile(at_stage("merged"), output)
-    saved = save_cleaned(at_stage(imputed_column(method)), output)
+    saved = save_cleaned(sort_series(at_stage(imputed_column(method))), output)
 
     rows_in = readings.count()
     counts = stages.agg(

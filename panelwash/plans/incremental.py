@@ -13,7 +13,7 @@ from panelwash.operators.fill import check_fill_method, impute
 from panelwash.operators.outliers import mask_outliers
 from panelwash.schema import KEY, SERIES
 from panelwash.skew import OrderedGroups
-from panelwash.sources.batch_table import BatchTable
+from panelwash.sources.batch_table import IS_NEW, BatchTable
 from panelwash.sources.scratch import checkpoint
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
@@ -28,10 +28,10 @@ class MergedTable(BatchTable):
         """Insert the new keys of a batch of raw readings and update the known ones. A replay changes nothing."""
         if self.has_applied(batch):
             return
-        tallies = as_tallies(readings, F.col("src_order").alias("last_order"))
+        tallies = as_tallies(readings, F.col("src_order").alias("last_order"), F.lit(True).alias(IS_NEW))
         if self.version:
-            tallies = tallies.unionByName(self.lookup(tallies).drop("value_numeric"))
-        self.apply(combine_tallies(tallies, F.max("last_order").alias("last_order")), batch)
+            tallies = tallies.unionByName(self.lookup(tallies).drop("value_numeric").withColumn(IS_NEW, F.lit(False)))
+        self.apply(combine_tallies(tallies, F.max("last_order").alias("last_order"), F.every(IS_NEW).alias(IS_NEW)), batch)
 
 
 class CleanedTable(BatchTable):
@@ -50,14 +50,15 @@ class CleanedTable(BatchTable):
         """Redo the series that raw readings touch, from their merged values, so a former outlier may return."""
         if all(map(self.has_applied, batches)):
             return
-        tallies = as_tallies(readings, F.lit(None).cast("double").alias("cleaned"), F.lit(True).alias("is_new"))
+        tallies = as_tallies(readings, F.lit(None).cast("double").alias("cleaned"), F.lit(True).alias(IS_NEW))
         if self.version:
-            stored = self.lookup(tallies).withColumns({"cleaned": F.col("value_numeric"), "is_new": F.lit(False)})
+            stored = self.lookup(tallies).withColumns({"cleaned": F.col("value_numeric"), IS_NEW: F.lit(False)})
             tallies = checkpoint(tallies.unionByName(stored.select(*tallies.columns)))
 
-        def merge(rows: DataFrame) -> DataFrame:
-            return combine_tallies(rows, F.max("cleaned").alias("old_value_numeric"), F.every("is_new").alias("is_new"))
+        def merge(rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
+            history = F.max("cleaned").alias("old_value_numeric"), F.every(IS_NEW).alias(IS_NEW)
+            return combine_tallies(rows, *history, by=by)
 
-        series = OrderedGroups.of(tallies, SERIES, ["time"], prepare=merge)
+        series = OrderedGroups.of(tallies, SERIES, ["time"], merge)
         cleaned = impute(mask_outliers(series, self._policy), self._method)
         self.apply(cleaned.select("*", F.lit(self.version + 1).alias("revision")), *batches)

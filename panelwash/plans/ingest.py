@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwash.operators.duplicates import merge_duplicates
 from panelwash.operators.sequence import number_readings
+from panelwash.operators.series import merge_and_sort
 from panelwash.operators.validation import list_problems, with_problems
 from panelwash.schema import DEFAULT_NAMES, ColumnNames, require_readings
 from panelwash.sources.csv_exports import CsvExports
-from panelwash.sources.csv_output import in_export_order, write_readings
+from panelwash.sources.csv_output import write_readings
 from panelwash.sources.files import child
 from panelwash.sources.tables import save_table
 
@@ -54,5 +54,5 @@ def ingest_readings(readings: DataFrame, output: str) -> DataFrame:
 def export_sorted_series(readings: DataFrame, output: str) -> str:
     """Write the merged readings as CSV files in the order of id, variable and time, and return their folder."""
     path = child(output, "series")
-    write_readings(in_export_order(merge_duplicates(readings)), path)
+    write_readings(merge_and_sort(readings), path)
     return path

@@ -63,9 +63,9 @@ def clean_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEAN_BY_RULE_TABLE_SQL = f"""{STAGES}, judged AS (
-    SELECT id, time, variable, fill_method, value_numeric AS v, nullif(iqr_k, 'NaN') * spread AS reach,
+    SELECT id, time, variable, fill_method, value_numeric AS v, if(isnan(iqr_k), NULL, iqr_k) * spread AS reach,
            CASE WHEN v IS NULL THEN 'gap'
-                WHEN v < nullif(lo, 'NaN') OR v > hi OR v < q1 - reach - 1e-9 OR v > q3 + reach + 1e-9 THEN 'outlier'
+                WHEN (v < lo AND NOT isnan(lo)) OR v > hi OR v < q1 - reach - 1e-9 OR v > q3 + reach + 1e-9 THEN 'outlier'
                 ELSE 'kept' END AS status
     FROM merged JOIN quartiles USING (id, variable) LEFT JOIN variable_rules USING (variable)
 ), blanked AS (

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwash.functions.cells import MISSING_TOKENS
+from panelwash.functions.cells import MISSING_TOKENS, sql_list
 from panelwash.operators.duplicates import merge_duplicates
 from panelwash.operators.outliers import mask_outliers
 from panelwash.operators.series import merge_into_series
@@ -35,11 +35,6 @@ def masked(spark: SparkSession, data_dir: str, variables: Sequence[str] | None =
     return mask_outliers(series(spark, data_dir, variables))
 
 
-def sql_list(texts: Iterable[str]) -> str:
-    """A parenthesised SQL list of texts that hold no quotes."""
-    return "(" + ", ".join(f"'{text}'" for text in texts) + ")"
-
-
 IN_CATALOGUE = f"variable IN {sql_list(CATALOGUE)}"
 IS_KEY_VARIABLE = f"variable IN {sql_list(KEY_VARIABLES)}"
 

@@ -12,7 +12,7 @@ from panelwash.queries import inputs
 from panelwash.queries.inputs import IN_CATALOGUE, STAGES
 from panelwash.schema import SERIES
 from panelwash.sources import csv_output
-from panelwash.sources.scratch import checkpoint, scratch_path
+from panelwash.sources.scratch import scratch_path
 from panelwash.study import CATALOGUE
 
 
@@ -99,7 +99,7 @@ RECORD_INDEX_SQL = f"{STAGES} SELECT id, time, variable, value_numeric, record_i
 
 def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged readings, series by series."""
-    return series.sort_series(checkpoint(inputs.merged(spark, data_dir)))
+    return series.merge_and_sort(inputs.raw(spark, data_dir))
 
 
 SORT_SERIES_SQL = f"{MERGE_DUPLICATES_SQL} ORDER BY id, variable, time"

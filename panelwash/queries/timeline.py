@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwash.functions.cells import sql_list
 from panelwash.operators import correlation, timeline, usage
 from panelwash.operators.fill import impute
 from panelwash.queries import inputs
-from panelwash.queries.inputs import IN_CATALOGUE, IS_KEY_VARIABLE, STAGES, sql_list
+from panelwash.queries.inputs import IN_CATALOGUE, IS_KEY_VARIABLE, STAGES
 from panelwash.study import APP_VARIABLES, CATALOGUE, LEVEL_VARIABLES
 
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress about tenfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # Otherwise a stream spends one task per arriving file just to look the file up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building wide plans.

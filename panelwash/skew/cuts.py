@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelwash.functions.search import with_bisection
+
 CHUNK = "_chunk"
 
 # Session setting that overrides the number of rows above which a group is cut.
@@ -18,33 +20,20 @@ GROUP_ROWS_SETTING = "spark.panelwash.maxGroupRows"
 MIN_GROUP_ROWS = 100_000
 MAX_GROUP_ROWS = 2_000_000
 
-# Chunks grow with the input so that there are never more than this. That bounds every table with one row
+# Chunks grow with the input so that there are at most about this many. That bounds every table with one row
 # per chunk or per cut group, and those are the only tables that this package broadcasts unchecked.
 MAX_CHUNKS = 1_000_000
 
 # A group at the limit is seen this often in the sample, and is cut into this many chunks.
 _SAMPLES_AT_LIMIT = 64
-_CHUNKS_AT_LIMIT = 4
+_CHUNKS_AT_LIMIT = 8
 
 
 def group_limit(spark: SparkSession, total_rows: int, least: int = MIN_GROUP_ROWS) -> int:
-    """The most rows that a group may keep in one task: half of a core's share, within fixed bounds."""
-    half_share = total_rows // (2 * spark.sparkContext.defaultParallelism)
-    limit = int(spark.conf.get(GROUP_ROWS_SETTING, None) or min(max(half_share, least), MAX_GROUP_ROWS))
-    return max(limit, 2 * _CHUNKS_AT_LIMIT * total_rows // MAX_CHUNKS, 1)
-
-
-def with_bisection(rows: DataFrame, name: str, n_edges: int, reaches: Callable[[Column], Column]) -> DataFrame:
-    """Add column ``name``: how many of up to ``n_edges`` ascending edges each row has reached.
-
-    ``reaches(i)`` says whether a row is at or past edge ``i``, counted from 1; it must not hold for an edge
-    that does not exist. The binary search is unrolled into projections, so it stays in generated code.
-    """
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(n_edges.bit_length())):
-        further = F.col(name) + (1 << bit)
-        rows = rows.withColumn(name, F.when(reaches(further), further).otherwise(F.col(name)))
-    return rows
+    """The most rows that a group may keep in one task: one core's share, within fixed bounds."""
+    fair_share = total_rows // spark.sparkContext.defaultParallelism
+    limit = int(spark.conf.get(GROUP_ROWS_SETTING, None) or min(max(fair_share, least), MAX_GROUP_ROWS))
+    return max(limit, _CHUNKS_AT_LIMIT * total_rows // MAX_CHUNKS, 1)
 
 
 def sort_key(order: Sequence[str]) -> Column:
@@ -54,28 +43,28 @@ def sort_key(order: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Cuts:
-    """The oversized groups of a table: one row each, with its keys and its ascending ``_cuts``."""
+    """The oversized groups of a table: one row each, with its keys and its ascending ``_cuts``.
+
+    ``has_ties`` says that rows which no cut can separate, being equal in keys and order, fill a chunk or more.
+    """
 
     table: DataFrame
     keys: list[str]
     order: list[str]
     most_cuts: int
     chunk_rows: int
+    has_ties: bool
 
     def uncut(self, rows: DataFrame) -> DataFrame:
         """The rows of ordinary groups."""
-        return rows.join(F.broadcast(self.table), self.keys, "left_anti").select(*rows.columns)
-
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """The rows of oversized groups."""
-        return rows.join(F.broadcast(self.table), self.keys, "left_semi").select(*rows.columns)
+        return rows.join(F.broadcast(self.table), self.keys, "left_anti")
 
-    def with_chunk(self, rows: DataFrame) -> DataFrame:
-        """Add the number of each row's chunk, which rises with the order and is 0 in an uncut group."""
-        key = sort_key(self.order)
-        joined = rows.join(F.broadcast(self.table), self.keys, "left")
-        numbered = with_bisection(joined, CHUNK, self.most_cuts, lambda edge: F.get("_cuts", edge - 1) <= key)
-        return numbered.select(*rows.columns, CHUNK)
+    def cut(self, rows: DataFrame, keep_uncut: bool = False) -> DataFrame:
+        """The rows of oversized groups with a chunk number that rises with the order; others are one chunk if kept."""
+        key, points = sort_key(self.order), F.col("_cuts")
+        joined = rows.join(F.broadcast(self.table), self.keys, "left" if keep_uncut else "inner")
+        numbered = with_bisection(joined, CHUNK, self.most_cuts, lambda edge: F.try_element_at(points, edge) <= key)
+        return numbered.drop("_cuts")
 
 
 def find_cuts(
@@ -96,20 +85,23 @@ def find_cuts(
     seen_at_limit = min(limit, _SAMPLES_AT_LIMIT)
     stride = max(seen_at_limit // _CHUNKS_AT_LIMIT, 1)
     group = Window.partitionBy(*keys)
-    sample = rows.select(*keys, *order).sample(seen_at_limit / limit, seed=0)
+    distinct_points = F.sort_array(F.collect_set(sort_key(order)))
     points = (
-        sample.withColumns({"_rank": F.row_number().over(group.orderBy(*order)) - 1, "_seen": F.count("*").over(group)})
-        .where((F.col("_seen") > seen_at_limit) & (F.col("_rank") > 0) & (F.col("_rank") % stride == 0))
+        rows.select(*keys, *order)
+        .sample(seen_at_limit / limit, seed=0)
+        .withColumns({"_rank": F.row_number().over(group.orderBy(*order)) - 1, "_seen": F.count("*").over(group)})
+        .where(f"_seen > {seen_at_limit} AND _rank > 0 AND _rank % {stride} = 0")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(sort_key(order))).alias("_cuts"))
+        .agg(distinct_points.alias("_cuts"), (F.count("*") > F.size(distinct_points)).alias("_tied"))
     )
     fetched = points.toArrow()
     if fetched.num_rows == 0:
         return None
     return Cuts(
-        table=spark.createDataFrame(fetched, points.schema),
+        table=spark.createDataFrame(fetched, points.schema).drop("_tied"),
         keys=list(keys),
         order=list(order),
         most_cuts=pc.max(pc.list_value_length(fetched["_cuts"])).as_py(),
         chunk_rows=max(limit // _CHUNKS_AT_LIMIT, 1),
+        has_ties=pc.any(fetched["_tied"]).as_py(),
     )

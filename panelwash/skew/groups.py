@@ -8,12 +8,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelwash.skew.cuts import CHUNK, find_cuts, sort_key
-from panelwash.skew.quantiles import exact_quantiles, quantiles_in_memory, unpack_quantiles
-from panelwash.skew.scans import Scan, rows_before
+from panelwash.skew.cuts import CHUNK, Cuts, find_cuts, sort_key
+from panelwash.skew.quantiles import exact_quantiles, unpack_quantiles
+from panelwash.skew.scans import Scan, sum_before
 from panelwash.sources.scratch import checkpoint, materialize
 
 Step = Callable[[DataFrame], DataFrame]
+Merge = Callable[[DataFrame, tuple[str, ...]], DataFrame]
+
+_RANK_IN_CHUNK = "_rank_in_chunk"
 
 
 @dataclass(frozen=True)
@@ -30,23 +33,30 @@ class OrderedGroups:
     order: tuple[str, ...]
     whole: DataFrame
     chunked: DataFrame | None = None
-    chunk_rows: int = 0
+    cuts: Cuts | None = None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], prepare: Step = lambda rows: rows
-    ) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], merge: Merge | None = None) -> OrderedGroups:
         """Group ``rows``, which are counted and sampled first and so should be cheap to read.
 
-        ``prepare`` may filter rows and aggregate those with equal keys and order. For ordinary groups it shares
-        their one shuffle. For oversized groups it combines map-side, so countless copies of a row are safe.
+        If rows tie, ``merge(rows, by)`` must aggregate them to one row per value of the columns ``by``. It runs
+        after the grouping shuffle, which saves a second one. Only where countless rows tie does it run before,
+        so that they are combined map-side.
         """
         cuts = find_cuts(rows, keys, order)
+        groups = cls.of_small_groups(rows if cuts is None else cuts.uncut(rows), keys, order)
+        if merge is not None:
+            groups = replace(groups, whole=merge(groups.whole, (*keys, *order)))
         if cuts is None:
-            return cls.of_small_groups(rows, keys, order).transform(prepare)
-        ordinary = cls.of_small_groups(cuts.uncut(rows), keys, order).transform(prepare)
-        chunked = materialize(cuts.with_chunk(prepare(cuts.cut(rows))))
-        return replace(ordinary, chunked=chunked, chunk_rows=cuts.chunk_rows)
+            return groups
+
+        chunk, chunked = (*keys, CHUNK), cuts.cut(rows)
+        if merge is not None and cuts.has_ties:
+            chunked = merge(chunked, (*chunk, *order))
+        elif merge is not None:
+            # Merging leaves each chunk sorted, so ranking it now spares ``with_position`` a shuffle.
+            chunked = merge(chunked.repartition(*chunk), (*chunk, *order)).withColumn(_RANK_IN_CHUNK, _rank(chunk, order))
+        return replace(groups, chunked=materialize(chunked), cuts=cuts)
 
     @classmethod
     def of_small_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -59,12 +69,12 @@ class OrderedGroups:
         return self.chunked is not None
 
     def transform(self, step: Step) -> OrderedGroups:
-        """Apply a row-by-row step. It must keep the columns it does not know."""
+        """Apply a row-by-row step. It must keep all rows, and the columns that it does not know."""
         return replace(self, whole=step(self.whole), chunked=None if self.chunked is None else step(self.chunked))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep the rows that meet a condition."""
-        return self.transform(lambda rows: rows.where(condition))
+        return self.transform(lambda rows: rows.where(condition).drop(_RANK_IN_CHUNK))
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         """Add or replace columns."""
@@ -92,8 +102,20 @@ class OrderedGroups:
         quantiles = exact_quantiles(self.chunked, self.keys, value, probabilities)
         return replace(self, whole=whole, chunked=_attach(self.chunked, quantiles, self.keys))
 
+    def with_position(self, name: str) -> OrderedGroups:
+        """Add each row's position in its group, counted from 0."""
+        whole = self.whole.withColumn(name, _rank(self.keys, self.order))
+        if self.chunked is None:
+            return replace(self, whole=whole)
+
+        chunk = (*self.keys, CHUNK)
+        sizes = self.chunked.groupBy(*chunk).agg(F.count("*").alias(name))
+        offsets = _run(sizes, {name: sum_before(F.col(name))}, self.keys, (CHUNK,))
+        rank = F.col(_RANK_IN_CHUNK) if _RANK_IN_CHUNK in self.chunked.columns else _rank(chunk, self.order)
+        return replace(self, whole=whole, chunked=_attach(self.chunked, offsets, chunk).withColumn(name, F.col(name) + rank))
+
     def scan(self, **scans: Scan) -> OrderedGroups:
-        """Add running aggregates, such as ``position=rows_before()``."""
+        """Add running aggregates, such as ``previous=last_before(value)``."""
         sourced = self.with_columns(**{name: scan.source for name, scan in scans.items()})
         whole = _run(sourced.whole, scans, self.keys, self.order)
         if sourced.chunked is None:
@@ -116,14 +138,14 @@ class OrderedGroups:
         if self.chunked is None:
             return replace(self, whole=whole)
 
-        size = max(self.chunk_rows, reach)
+        size = max(self.cuts.chunk_rows, reach)
         before, own, after = (F.floor((F.col("_position") + shift) / size) for shift in (-reach, 0, reach))
         chunked = (
-            self.scan(_position=rows_before())
+            self.with_position("_position")
             .chunked.withColumn(CHUNK, F.explode(F.array_distinct(F.array(before, own, after))))
             .withColumns(columns(Window.partitionBy(*self.keys, CHUNK).orderBy(*self.order)))
             .where(F.col(CHUNK) == own)
-            .drop("_position")
+            .drop("_position", _RANK_IN_CHUNK)
         )
         return replace(self, whole=whole, chunked=chunked)
 
@@ -137,17 +159,9 @@ class OrderedGroups:
             return replace(counted, order=(name,))
         values = materialize(counted.chunked)
         cuts = find_cuts(values, self.keys, [name])
-        chunked = values.withColumn(CHUNK, F.lit(0)) if cuts is None else cuts.with_chunk(values)
+        chunked = values.withColumn(CHUNK, F.lit(0)) if cuts is None else cuts.cut(values, keep_uncut=True)
         return replace(counted, order=(name,), chunked=chunked)
 
-    def quantiles(self, value: Column, **probabilities: float) -> DataFrame:
-        """One row per group with exact quantiles of ``value``, which are null if it has no values."""
-        whole = quantiles_in_memory(self.whole, self.keys, value, probabilities)
-        if self.chunked is None:
-            return whole
-        found = exact_quantiles(self.chunked, self.keys, value, probabilities)
-        return whole.unionByName(self.chunked.select(*self.keys).distinct().join(found, list(self.keys), "left"))
-
     def aggregate(self, *by: Column | str, **aggregates: Column) -> DataFrame:
         """One row per group and value of ``by``. Ordinary groups need no further shuffle for it."""
         return self.reduce(lambda rows: rows.groupBy(*self.keys, *by).agg(*_aliased(aggregates)))
@@ -155,7 +169,7 @@ class OrderedGroups:
     def reduce(self, step: Step) -> DataFrame:
         """Apply a step that treats each group on its own, such as a grouped aggregation, and end the grouping."""
         whole = step(self.whole)
-        return whole if self.chunked is None else whole.unionByName(step(self.chunked.drop(CHUNK)))
+        return whole if self.chunked is None else whole.unionByName(step(self.chunked.drop(CHUNK, _RANK_IN_CHUNK)))
 
     def select(self, *columns: Column | str) -> DataFrame:
         """The given columns of all rows, as an ordinary DataFrame."""
@@ -166,6 +180,10 @@ def _aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def _rank(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long") - 1
+
+
 def _attach(chunked: DataFrame, side: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join a table of at most one row per chunk. The checkpoint keeps chained steps from recomputing it."""
     return chunked.join(F.broadcast(checkpoint(side)), list(on), "left")

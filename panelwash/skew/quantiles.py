@@ -25,32 +25,29 @@ def exact_quantiles(
     values = rows.select(*keys, value.alias("_value")).where(F.col("_value").isNotNull())
     cuts = find_cuts(values, keys, ["_value"], _MIN_GROUP_VALUES)
     if cuts is None:
-        return quantiles_in_memory(values, keys, F.col("_value"), probabilities)
-    ordinary = quantiles_in_memory(cuts.uncut(values), keys, F.col("_value"), probabilities)
+        return _quantiles_in_memory(values, keys, probabilities)
+    ordinary = _quantiles_in_memory(cuts.uncut(values), keys, probabilities)
     return ordinary.unionByName(_quantiles_by_selection(values, cuts, probabilities))
 
 
-def quantiles_in_memory(
-    rows: DataFrame, keys: Sequence[str], value: Column, probabilities: Mapping[str, float]
-) -> DataFrame:
-    """Quantiles per group, for groups known to fit in a task; null for a group without values."""
-    packed = rows.groupBy(*keys).agg(F.percentile(value, list(probabilities.values())).alias("_quantiles"))
-    return unpack_quantiles(packed, probabilities)
-
-
 def unpack_quantiles(rows: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
     """Replace the array ``_quantiles`` by one named column per probability."""
     columns = {name: F.col("_quantiles")[index] for index, name in enumerate(probabilities)}
     return rows.withColumns(columns).drop("_quantiles")
 
 
+def _quantiles_in_memory(values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+    packed = values.groupBy(*keys).agg(F.percentile("_value", list(probabilities.values())).alias("_quantiles"))
+    return unpack_quantiles(packed, probabilities)
+
+
 def _quantiles_by_selection(values: DataFrame, cuts: Cuts, probabilities: Mapping[str, float]) -> DataFrame:
     """Count the values per range, then shuffle and sort only the few ranges that hold a wanted rank."""
     keys = cuts.keys
     positions = {name: (F.col("_n") - 1) * probability for name, probability in probabilities.items()}
     ranks = F.array(*[nearest(position) for position in positions.values() for nearest in (F.floor, F.ceil)])
 
-    chunked = cuts.with_chunk(cuts.cut(values))
+    chunked = cuts.cut(values)
     group = Window.partitionBy(*keys)
     below, size = F.col("_below"), F.col("count")
     wanted = (

@@ -45,11 +45,6 @@ def sum_after(source: Column) -> Scan:
     return replace(sum_before(source), descending=True)
 
 
-def rows_before() -> Scan:
-    """The row's position in its group, from 0."""
-    return sum_before(F.lit(1))
-
-
 def max_before(source: Column) -> Scan:
     """The greatest value of earlier rows."""
     return Scan(

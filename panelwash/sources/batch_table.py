@@ -19,6 +19,9 @@ from panelwash.sources.scratch import checkpoint
 
 MAX_PARTS = 8
 
+# An optional column by which a writer marks rows that replace nothing, so that readers need not join on them.
+IS_NEW = "is_new"
+
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)}}
 
 
@@ -124,7 +127,10 @@ class BatchTable:
             return scans[0]
         aged = [scan.withColumn("_age", F.lit(len(scans) - index)) for index, scan in enumerate(scans)]
         older = reduce(DataFrame.unionByName, aged[:-1]).alias("older")
-        newer = reduce(DataFrame.unionByName, aged[1:]).groupBy(*self._key).agg(F.min("_age").alias("_age")).alias("newer")
+        updates = reduce(DataFrame.unionByName, aged[1:])
+        if IS_NEW in updates.columns:
+            updates = updates.where(~F.col(IS_NEW))
+        newer = updates.groupBy(*self._key).agg(F.min("_age").alias("_age")).alias("newer")
         replaced = [F.col(f"older.{name}") == F.col(f"newer.{name}") for name in self._key]
         kept = older.join(newer, [*replaced, F.col("newer._age") < F.col("older._age")], "left_anti")
         return kept.drop("_age").unionByName(scans[-1])

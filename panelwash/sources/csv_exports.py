@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 
 from panelwash.functions.cells import has_full_key, null_if_missing
 from panelwash.schema import DEFAULT_NAMES, RAW_COLUMNS, ColumnNames
-from panelwash.sources.csv_records import WHOLE_FILE_BYTES, read_records, split_fields, unquote
+from panelwash.sources.csv_records import WHOLE_FILE_BYTES, file_contents, split_fields, split_records, unquote
+from panelwash.sources.files import Files
 from panelwash.sources.scratch import materialize
 from panelwash.sources.tables import small_table
 
@@ -29,14 +29,15 @@ class CsvExports:
 
     @classmethod
     def read(
-        cls,
-        spark: SparkSession,
-        source: str | Sequence[str],
-        names: ColumnNames = DEFAULT_NAMES,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        cls, spark: SparkSession, source: str, names: ColumnNames = DEFAULT_NAMES, whole_file_bytes: int = WHOLE_FILE_BYTES
     ) -> CsvExports:
-        """Parse a file, a folder, or a list of files of one folder. Each file is read once, here."""
-        paths = [source] if isinstance(source, str) else list(source)
+        """Parse a file or the files of a folder."""
+        files = spark.read.format("binaryFile").load(source)
+        return cls.parse(file_contents(files, whole_file_bytes), _listed(files), names)
+
+    @classmethod
+    def parse(cls, contents: DataFrame, files: DataFrame, names: ColumnNames = DEFAULT_NAMES) -> CsvExports:
+        """Parse the result of ``csv_records.file_contents`` and store the records, so each file is split once."""
 
         def describe(header: Column) -> Column:
             titles = F.transform(split_fields(header), unquote)
@@ -47,7 +48,7 @@ class CsvExports:
         cells = [unquote(F.get(fields, header[name] - 1)).alias(name) for name in RAW_COLUMNS]
         absent = [F.when(header[name] == 0, title) for name, title in names._asdict().items()]
         records = (
-            read_records(spark, paths, describe, whole_file_bytes)
+            split_records(contents, describe)
             .withColumn("fields", split_fields(F.col("record")))
             .select(
                 "file",
@@ -57,10 +58,10 @@ class CsvExports:
                 (F.size(fields) - header["width"]).alias("extra_fields"),
                 *cells,
             )
-            .withColumns({name: null_if_missing(F.col(name)) for name in RAW_COLUMNS})
+            .withColumns({name: null_if_missing(name) for name in RAW_COLUMNS})
             .withColumns({"file_id": _file_id(), "record": F.when(_flaw().isNotNull(), F.col("record"))})
         )
-        return cls(materialize(records), list_files(spark, paths), names)
+        return cls(materialize(records), files, names)
 
     def accepted(self) -> DataFrame:
         """The records that can be bound to the four columns. Short ones are padded; keys may be missing."""
@@ -99,7 +100,8 @@ class CsvExports:
         reason = F.col("reason")
         flawed = flawed.where(reason.isNotNull() if include_missing_keys else reason != "missing_key")
         empty = self.files.join(self.records.where(F.col("record_no") == 0), "file", "left_anti")
-        return flawed.unionByName(as_empty_file_rejects(empty))
+        empty = empty.withColumns({"file_id": _file_id(), "reason": F.lit("empty_file")})
+        return flawed.unionByName(empty, allowMissingColumns=True)
 
     def require_usable_file(self) -> None:
         """Raise a ``ValueError`` if no file has all four columns, as happens with the wrong input or names."""
@@ -118,32 +120,22 @@ def read_readings(spark: SparkSession, source: str, names: ColumnNames = DEFAULT
     return exports.readings()
 
 
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The name of every file in ``paths``. A scan would not show the files of zero bytes."""
-    listed = spark.read.format("binaryFile").load(list(paths)).inputFiles()
-    return small_table(spark, [(path.rpartition("/")[2],) for path in listed], "file string")
-
-
 def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
     """The names of the files in ``folder`` that hold nothing at all."""
-    every_file = list_files(spark, [folder])
-    scanned = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_name").alias("file"))
-    return every_file.join(scanned, "file", "left_anti")
-
-
-def as_empty_file_rejects(files: DataFrame) -> DataFrame:
-    """File names in the shape of :meth:`CsvExports.rejects`."""
-    return files.select(
-        "file",
-        _file_id().alias("file_id"),
-        F.lit(None).cast("long").alias("record_no"),
-        F.lit("empty_file").alias("reason"),
-        F.lit(None).cast("string").alias("record"),
-    )
+    files = spark.read.format("binaryFile").load(folder)
+    return _listed(files).join(files.select(F.col("_metadata.file_name").alias("file")), "file", "left_anti")
+
+
+def _listed(files: DataFrame) -> DataFrame:
+    """The name of every file of a source. A scan would not show those of zero bytes."""
+    spark = files.sparkSession
+    return small_table(spark, [(path.rpartition("/")[2],) for path in Files(spark).input_paths(files)], "file string")
 
 
 def _file_id() -> Column:
-    return F.substring_index("file", ".", 1).try_cast("long")
+    # A failing try_cast raises and catches an exception, which is slow enough to matter once per record.
+    stem = F.substring_index("file", ".", 1)
+    return F.when(stem.rlike(r"^-?\d+\z"), stem.try_cast("long"))
 
 
 def _is_accepted() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelwash.schema import MERGED_SCHEMA, SERIES
+from panelwash.schema import MERGED_SCHEMA
 from panelwash.sources.scratch import checkpoint
 from panelwash.sources.tables import small_table
 
@@ -25,28 +25,12 @@ CSV_OPTIONS = {
 # A CSV file with quoted line breaks is read by one task, so files must stay moderate.
 MAX_RECORDS_PER_FILE = 5_000_000
 
-# Part numbers have five digits; beyond that, names would no longer sort like the rows.
-_MAX_SORTED_PARTS = 100_000
-
 
 def write_readings(rows: DataFrame, path: str) -> None:
     """Write part files with a header, no index and empty fields for nulls, in place of any earlier output."""
     rows.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
 
 
-def in_export_order(readings: DataFrame) -> DataFrame:
-    """Arrange readings so that their part files, taken by name, run by id, variable and time.
-
-    Range partitioning samples its input before it shuffles. The checkpoint keeps that from running the
-    preceding steps twice.
-    """
-    order = (*SERIES, "time")
-    too_many = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SORTED_PARTS
-    stored = checkpoint(readings)
-    ranges = stored.repartitionByRange(_MAX_SORTED_PARTS, *order) if too_many else stored.repartitionByRange(*order)
-    return ranges.sortWithinPartitions(*order)
-
-
 def read_saved_csv(spark: SparkSession, path: str, schema: StructType | str = MERGED_SCHEMA) -> DataFrame:
     """Read what :func:`write_readings` wrote. A damaged record fails the read."""
     return spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST").csv(path)

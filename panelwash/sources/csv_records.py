@@ -7,23 +7,26 @@ files in one piece and without a shuffle, large ones in parallel splits.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.skew import OrderedGroups, broadcast_if_small, last_before, sum_before
-from panelwash.sources.scratch import checkpoint, materialize
+from panelwash.sources.scratch import checkpoint
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
+_LINES_PER_BLOCK = 5_000
+_COMPRESSED = r"\.(gz|bz2|zst)\z"
+
 # A quote opens a field only at its start and is ordinary text elsewhere. Possessive quantifiers keep the
 # matching linear and its stack flat, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD_IN_FILE = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
+_RECORD = rf'((?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?+|"|\r(?!\n))*+)(?:\r?\n|\z)'
 _FIELD_IN_RECORD = rf',((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)'
-_ENDS_INSIDE_QUOTES = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_UNCLOSED_QUOTE = rf'^(?:[^"]++|(?<![^,\n])"{_QUOTED_TEXT}"|(?<=[^,\n])")*+"'
 
 DescribeHeader = Callable[[Column], Column]
 
@@ -41,34 +44,45 @@ def unquote(field: Column) -> Column:
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def read_records(
-    spark: SparkSession, paths: Sequence[str], describe: DescribeHeader, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The columns ``file``, ``header``, ``record_no`` and ``record`` for the files in ``paths``.
+def file_contents(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """From a batch or streaming ``binaryFile`` source, each ``file`` with its ``content`` if it ``is_whole``.
+
+    Larger files and compressed ones are not opened here; they have a ``path`` instead.
+    """
+    name = F.col("_metadata.file_name").alias("file")
+    is_whole = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    whole = files.where(is_whole).select(name, F.lit(True).alias("is_whole"), F.col("content").cast("string"))
+    others = files.where(~is_whole).select(name, F.lit(False).alias("is_whole"), "path")
+    return whole.unionByName(others, allowMissingColumns=True)
+
+
+def split_records(contents: DataFrame, describe: DescribeHeader) -> DataFrame:
+    """The columns ``file``, ``header``, ``record_no`` and ``record`` for the result of :func:`file_contents`.
 
     Record 0 is the header line, and ``header`` is what ``describe`` makes of it, once per file. Byte order marks
     and empty lines are skipped, so a file with nothing else has no rows.
     """
-    files = spark.read.text(list(paths), wholetext=True)
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    records = _records_of_whole_files(files.where(is_small), describe)
-    if not _has_large_file(spark, paths, whole_file_bytes):
+    records = _records_of_whole_files(contents.where("is_whole"), describe)
+    paths = [_without_wildcards(row.path) for row in contents.where("NOT is_whole").select("path").collect()]
+    if not paths:
         return records
-    lines = spark.read.text(list(paths), lineSep="\n").where(~is_small)
-    return records.unionByName(_records_of_lines(lines, describe))
+    return records.unionByName(_records_of_blocks(_blocks(contents.sparkSession.read.text(paths, lineSep="\n")), describe))
+
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
-def _has_large_file(spark: SparkSession, paths: Sequence[str], limit: int) -> bool:
-    return not spark.read.format("binaryFile").load(list(paths)).where(F.col("_metadata.file_size") > limit).isEmpty()
+
+def _records(text: Column) -> Column:
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
 
 
 def _records_of_whole_files(files: DataFrame, describe: DescribeHeader) -> DataFrame:
-    content = F.col("value")
-    content = F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
-    records = F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD)), "")
+    content = F.col("content")
+    content = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
     # The outer form stops the optimizer from adding a filter that would split every file a second time.
     return (
-        files.select(F.col("_metadata.file_name").alias("file"), records.alias("records"))
+        files.select("file", _records(content).alias("records"))
         .withColumn("header", describe(F.get("records", 0)))
         .select("file", "header", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record").isNotNull())
@@ -76,35 +90,72 @@ def _records_of_whole_files(files: DataFrame, describe: DescribeHeader) -> DataF
     )
 
 
-def _records_of_lines(lines: DataFrame, describe: DescribeHeader) -> DataFrame:
-    """Join the lines of split files into records.
+def _joined(order: str, text: Column, separator: str = "") -> Column:
+    """An aggregate that concatenates texts in the order of a column."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], separator)
 
-    Whether a line starts inside quotes depends on all lines before it. But each line either keeps that state,
-    flips it, or settles it whatever it was, so two running aggregates recover it: the number of flips, and
-    what the last settling line left behind.
-    """
-    line, flips = F.col("line"), F.col("flips")
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """The ``text`` of split files in numbered blocks of whole lines."""
     numbered = lines.select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+        "value",
     )
-    judged = numbered.withColumns(
-        {"from_outside": line.rlike(_ENDS_INSIDE_QUOTES), "from_inside": F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES)}
+    block = F.struct("split", F.expr(f"serial DIV {_LINES_PER_BLOCK}").alias("part")).alias("block")
+    text = F.concat(_joined("serial", F.col("value"), "\n"), F.lit("\n"))
+    return checkpoint(numbered.groupBy("file", block).agg(text.alias("text")))
+
+
+def _reopened(text: Column) -> Column:
+    """A text that starts inside a quoted field, made to parse like one that opens it."""
+    return F.concat(F.lit('"'), text)
+
+
+def _quote_states(blocks: DataFrame) -> DataFrame:
+    """For each block, whether it starts ``inside`` a quoted field (1) or not (0).
+
+    That depends on all blocks before it. But each block either keeps the state, flips it, or settles it whatever
+    it was, so two running aggregates recover it: the number of flips, and what the last settling block left.
+    """
+    text, flips, from_outside, from_inside = map(F.col, ("text", "flips", "from_outside", "from_inside"))
+    ends_inside = blocks.withColumns(
+        {"from_outside": text.rlike(_UNCLOSED_QUOTE), "from_inside": _reopened(text).rlike(_UNCLOSED_QUOTE)}
     )
-    settled = F.when(from_outside == from_inside, from_outside.cast("long") - flips)
-    continues = F.pmod(F.coalesce("settled", F.lit(0)) + flips, 2) == 1
-    starts = (~continues).cast("long")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "serial", line)))["line"], "\n")
-    records = materialize(
-        OrderedGroups.of(materialize(judged), ["file"], ["split", "serial"])
+    return (
+        OrderedGroups.of(checkpoint(ends_inside.drop("text")), ["file"], ["block"])
         .scan(flips=sum_before((from_outside & ~from_inside).cast("long")))
-        .scan(settled=last_before(settled))
-        .where(continues | ~line.isin("", "\r"))
-        .scan(started=sum_before(starts))
-        .aggregate((F.col("started") + starts - 1).alias("record_no"), record=F.regexp_replace(text, r"\r\z", ""))
+        .scan(settled=last_before(F.when(from_outside == from_inside, from_outside.cast("long") - flips)))
+        .select("file", "block", F.pmod(F.coalesce("settled", F.lit(0)) + flips, 2).cast("int").alias("inside"))
+    )
+
+
+def _records_of_blocks(blocks: DataFrame, describe: DescribeHeader) -> DataFrame:
+    """Split each block on its own. Only its first and last record can be fragments; those are joined up apart."""
+    records, size, inside, text, offset = map(F.col, ("records", "size", "inside", "text", "offset"))
+
+    def split(layout: DataFrame) -> DataFrame:
+        placed = blocks.join(broadcast_if_small(checkpoint(layout)), ["file", "block"])
+        return placed.withColumn("records", _records(F.when(inside == 1, _reopened(text)).otherwise(text)))
+
+    ends = F.array(F.substr(F.get(records, 0), inside + 1), F.try_element_at(records, F.lit(-1)))
+    edges = split(_quote_states(blocks)).select("file", "block", inside, F.size(records).alias("size"), ends.alias("ends"))
+    edges = (
+        OrderedGroups.of(checkpoint(edges), ["file"], ["block"])
+        .scan(started=sum_before(size - inside))
+        .select("file", "block", inside, size, "ends", (F.col("started") - inside).alias("offset"))
+    )
+    at_edges = checkpoint(
+        edges.select("file", "block", size, offset, F.posexplode("ends").alias("end", "fragment"))
+        .where(F.col("end") < size)
+        .groupBy("file", (offset + F.col("end") * (size - 1)).alias("record_no"))
+        .agg(_joined("block", F.col("fragment")).alias("record"))
+    )
+    headers = at_edges.where(F.col("record_no") == 0).select("file", describe(F.col("record")).alias("header"))
+    between_edges = (
+        split(edges.drop("ends").where(size > 2).join(headers, "file"))
+        .select("file", "header", offset, F.posexplode(F.slice(records, 2, size - 2)).alias("place", "record"))
+        .select("file", "header", (offset + F.col("place") + 1).alias("record_no"), "record")
     )
-    headers = checkpoint(records.where(F.col("record_no") == 0).select("file", describe(F.col("record")).alias("header")))
-    return records.join(broadcast_if_small(headers), "file")
+    return between_edges.unionByName(at_edges.join(headers, "file"))

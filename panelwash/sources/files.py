@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -41,6 +41,11 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def input_paths(self, source: DataFrame) -> list[str]:
+        """What ``source.inputFiles()`` gives, but in one call to the JVM rather than two per file."""
+        uris = self._jvm.org.apache.hadoop.util.StringUtils.join("\n", source._jdf.inputFiles())
+        return uris.split("\n") if uris else []
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, location = self._locate(path)

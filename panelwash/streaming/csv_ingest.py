@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwash.operators.selection import keyed_readings
 from panelwash.schema import MERGED_COLUMNS, MERGED_SCHEMA
 from panelwash.sources.batch_table import BatchTable
-from panelwash.sources.csv_exports import CsvExports, as_empty_file_rejects, zero_byte_files
+from panelwash.sources.csv_exports import CsvExports, zero_byte_files
+from panelwash.sources.csv_records import file_contents
 from panelwash.sources.files import child
+from panelwash.sources.scratch import checkpoint
 from panelwash.sources.tables import small_table
-from panelwash.streaming.runner import MAX_FILES_PER_BATCH, start_updates
+from panelwash.streaming.runner import MAX_FILES_PER_BATCH, file_stream, start_updates
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -23,26 +24,24 @@ def start_csv_ingest(
 ) -> StreamingQuery:
     """Append each record with a full key to ``<path>/readings`` once, and all else to ``<path>/quarantine``.
 
-    Files must appear in ``folder`` complete, for example by renaming. The stream carries only their names, at
-    most ``max_files`` per batch, so that the batch reader can parse a large file in parallel splits.
+    Files must appear in ``folder`` complete, for example by renaming.
     """
 
     def update(arrivals: DataFrame, batch_id: int) -> None:
-        session = arrivals.sparkSession
-        readings, quarantine = (BatchTable(session, child(path, name)) for name in ("readings", "quarantine"))
+        readings, quarantine = (BatchTable(arrivals.sparkSession, child(path, name)) for name in ("readings", "quarantine"))
         if quarantine.has_applied(batch_id):
             return
-        unseen = zero_byte_files(session, folder)
-        rejects = as_empty_file_rejects(unseen.join(quarantine.read(), "file", "left_anti") if quarantine.version else unseen)
-        if paths := [_without_wildcards(row.path) for row in arrivals.collect()]:
-            exports = CsvExports.read(session, paths)
-            readings.apply(keyed_readings(exports.accepted()).select("file", "file_id", "record_no", *MERGED_COLUMNS), batch_id)
-            rejects = rejects.unionByName(exports.rejects(include_missing_keys=True))
-        quarantine.apply(rejects, batch_id)
+        # A file of zero bytes never shows up in the stream, so the folder is searched for new ones.
+        blank = zero_byte_files(arrivals.sparkSession, folder)
+        if quarantine.version:
+            blank = blank.join(quarantine.read().where(F.isnull("record_no")), "file", "left_anti")
+        arrivals = checkpoint(arrivals)
+        exports = CsvExports.parse(arrivals, arrivals.select("file").union(blank))
+        readings.apply(keyed_readings(exports.accepted()).select("file", "file_id", "record_no", *MERGED_COLUMNS), batch_id)
+        quarantine.apply(exports.rejects(include_missing_keys=True), batch_id)
 
-    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", max_files)
-    # Without this, Spark would skip a file whose modification time is a week older than the newest one's.
-    return start_updates(files.option("maxFileAge", "36500d").load(folder).select("path"), path, update, every)
+    files = file_stream(spark, _FILE_SCHEMA, max_files).format("binaryFile").load(folder)
+    return start_updates(file_contents(files), path, update, every)
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
@@ -56,7 +55,3 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The files and records rejected so far, with their reasons."""
     return BatchTable(spark, child(path, "quarantine")).read()
-
-
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

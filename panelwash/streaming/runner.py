@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from panelwash.schema import RAW_SCHEMA
 from panelwash.sources.files import child
@@ -13,9 +13,14 @@ from panelwash.sources.files import child
 MAX_FILES_PER_BATCH = 10_000
 
 
+def file_stream(spark: SparkSession, schema: str, max_files: int = MAX_FILES_PER_BATCH) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip one that was last modified a week before the newest."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+
+
 def stream_readings(spark: SparkSession, folder: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The raw readings of the Parquet files that land in ``folder``, oldest file first."""
-    return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(folder)
+    return file_stream(spark, RAW_SCHEMA, max_files).parquet(folder)
 
 
 def start_updates(
