@@ -48,7 +48,7 @@ class CleanedTable(BatchTable):
 
     def add(self, readings: DataFrame, *batches: object) -> None:
         """Redo the series that raw readings touch, from their merged values, so a former outlier may return."""
-        if all(map(self.has_applied, batches)):
+        if self.has_applied(*batches):
             return
         tallies = as_tallies(readings, F.lit(None).cast("double").alias("cleaned"), F.lit(True).alias(IS_NEW))
         if self.version:

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from panelwash.sources.scratch import checkpoint
+
 BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_CELL = 16
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a flat table and mark it for broadcasting if it has at most ``limit`` bytes.
+    """Checkpoint a table, measuring it on the way, and mark it for broadcasting if it has at most ``limit`` bytes.
 
-    A larger one is marked for a sort-merge join, whose hot partitions adaptive execution splits. Measuring
-    reads ``rows`` once, so they should be cheap to read.
+    A larger one is marked for a sort-merge join, whose hot partitions adaptive execution splits. Only top-level
+    text columns may vary in length.
     """
     row_bytes = F.lit(_BYTES_PER_CELL * len(rows.columns)).cast("long")
     for name, dtype in rows.dtypes:
         if dtype == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows.hint("merge")
+            row_bytes += F.zeroifnull(F.octet_length(name))
+    measured = Observation()
+    stored = checkpoint(rows.observe(measured, F.zeroifnull(F.sum(row_bytes)).alias("bytes")))
+    return stored.hint("broadcast" if measured.get["bytes"] <= limit else "merge")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +14,13 @@ from pyspark.sql.types import StructType
 from panelwash.skew import broadcast_if_small
 from panelwash.sources.csv_output import CSV_OPTIONS, MAX_RECORDS_PER_FILE
 from panelwash.sources.files import Files, child
-from panelwash.sources.scratch import checkpoint
 
-MAX_PARTS = 8
+MAX_PARTS = 16
 
 # An optional column by which a writer marks rows that replace nothing, so that readers need not join on them.
 IS_NEW = "is_new"
 
+_VERSION, _ATTEMPT = "part_version", "part_attempt"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)}}
 
 
@@ -29,7 +28,7 @@ _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"maxRecordsPerFile": str
 class Part:
     """Rows that are written, but that no reader sees until they are committed."""
 
-    name: str
+    folder: str
     schema: StructType
 
 
@@ -45,8 +44,8 @@ class BatchTable:
     """A table with one writer. A batch writes a new part folder, and a small manifest file then lists it.
 
     With ``key``, a batch's rows replace all earlier rows that have the same key; without, they are appended.
-    Earlier files are never rewritten, so an update costs what it touches and a stopped one leaves no trace for
-    readers. A keyed table is rewritten as one part whenever it has reached ``max_parts``.
+    Earlier files are never changed, so an update writes only what it touches and a stopped one leaves no trace
+    for readers. A keyed table is rewritten as one part whenever it has reached ``max_parts``.
     """
 
     def __init__(
@@ -59,10 +58,11 @@ class BatchTable:
     ):
         self._spark, self._files = spark, Files(spark)
         self._key, self._format, self._max_parts = list(key), file_format, max_parts
-        # Spark skips folders that start with an underscore, so reading ``path`` directly never shows a stray part.
+        # Spark skips folders that start with an underscore, so reading ``path`` directly shows no stray part.
         self._parts, self._manifests = child(path, "_parts"), child(path, "_manifests")
-        versions = self._files.names(self._manifests)
-        self._current = self._load(versions[-1]) if versions else _Manifest()
+        self._current = _Manifest()
+        if names := self._files.names(self._manifests):
+            self._current = _Manifest(**json.loads(self._files.read_text(child(self._manifests, names[-1]))))
 
     @property
     def version(self) -> int:
@@ -74,71 +74,66 @@ class BatchTable:
         """The labels of the batches that have taken effect."""
         return list(self._current.batches)
 
-    def has_applied(self, batch: object) -> bool:
-        """Whether the batch with this label has taken effect."""
-        return str(batch) in self._current.batches
+    def has_applied(self, *batches: object) -> bool:
+        """Whether all the batches with these labels have taken effect."""
+        return all(str(batch) in self._current.batches for batch in batches)
 
     def apply(self, rows: DataFrame, *batches: object) -> None:
-        """Write and commit the rows of one or more batches, unless all of them have already taken effect."""
-        if not all(map(self.has_applied, batches)):
+        """Write and commit the rows of one or more batches, unless those have already taken effect."""
+        if not self.has_applied(*batches):
             self.commit(self.write(rows), *batches)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         """The first half of :meth:`apply`. ``partition_by`` is for a table that will have this one part only."""
-        part = Part(uuid.uuid4().hex, rows.schema)
+        part = Part(f"{_VERSION}={self.version + 1}/{_ATTEMPT}={uuid.uuid4().hex}", rows.schema)
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        writer.partitionBy(*partition_by).save(child(self._parts, part.name))
+        writer.partitionBy(*partition_by).save(child(self._parts, part.folder))
         return part
 
     def commit(self, part: Part, *batches: object) -> None:
         """The second half of :meth:`apply`."""
-        if all(map(self.has_applied, batches)):
+        if self.has_applied(*batches):
             return
-        self._publish([*self._current.parts, part.name], part.schema, batches)
+        self._publish([*self._current.parts, part.folder], part.schema, batches)
         if self._key and len(self._current.parts) >= self._max_parts:
-            compacted = self.write(self.read())
-            self._publish([compacted.name], compacted.schema, ())
+            self._publish([self.write(self.read()).folder], part.schema, ())
 
     def read(self) -> DataFrame:
         """The committed rows. The result keeps showing them as they are now, whatever is committed later."""
-        return self._resolve(self._scans())
+        return self._latest(self._scan(), plan_join=broadcast_if_small)
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``. With few keys, the table is scanned but not shuffled."""
-        wanted = broadcast_if_small(checkpoint(rows.select(*self._key).distinct()))
-        return self._resolve([scan.join(wanted, self._key, "left_semi").select(*scan.columns) for scan in self._scans()])
+        wanted = broadcast_if_small(rows.select(*self._key).distinct())
+        return self._latest(self._scan().join(wanted, self._key, "left_semi"))
 
     def unused_folders(self) -> list[str]:
         """The part folders of stopped batches and older versions. They can be deleted while no job is running."""
-        return [child(self._parts, name) for name in self._files.names(self._parts) if name not in self._current.parts]
+        versions = self._files.names(self._parts)
+        found = [f"{version}/{name}" for version in versions for name in self._files.names(child(self._parts, version))]
+        return [child(self._parts, folder) for folder in found if folder not in self._current.parts]
 
-    def _scans(self) -> list[DataFrame]:
-        manifest = self._current
-        if manifest.schema is None:
+    def _scan(self) -> DataFrame:
+        if self._current.schema is None:
             raise FileNotFoundError(f"nothing has been committed to {self._manifests}")
-        reader = self._spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        reader = reader.schema(StructType.fromJson(manifest.schema))
-        folders = [child(self._parts, name) for name in manifest.parts]
-        return [reader.load(folder) for folder in folders] if self._key else [reader.load(folders)]
-
-    def _resolve(self, scans: list[DataFrame]) -> DataFrame:
-        """Keep the rows whose key does not occur in a later part."""
-        if len(scans) == 1:
-            return scans[0]
-        aged = [scan.withColumn("_age", F.lit(len(scans) - index)) for index, scan in enumerate(scans)]
-        older = reduce(DataFrame.unionByName, aged[:-1]).alias("older")
-        updates = reduce(DataFrame.unionByName, aged[1:])
-        if IS_NEW in updates.columns:
+        schema = StructType.fromJson(self._current.schema).add(_VERSION, "integer").add(_ATTEMPT, "string")
+        reader = self._spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format], basePath=self._parts)
+        return reader.schema(schema).load([child(self._parts, part) for part in self._current.parts]).drop(_ATTEMPT)
+
+    def _latest(self, rows: DataFrame, plan_join: Callable[[DataFrame], DataFrame] = lambda keys: keys) -> DataFrame:
+        """Drop the rows whose key occurs in a later part."""
+        if not self._key or len(self._current.parts) == 1:
+            return rows.drop(_VERSION)
+        oldest = self.version + 1 - len(self._current.parts)
+        updates = rows.where(F.col(_VERSION) > oldest)
+        if IS_NEW in rows.columns:
             updates = updates.where(~F.col(IS_NEW))
-        newer = updates.groupBy(*self._key).agg(F.min("_age").alias("_age")).alias("newer")
-        replaced = [F.col(f"older.{name}") == F.col(f"newer.{name}") for name in self._key]
-        kept = older.join(newer, [*replaced, F.col("newer._age") < F.col("older._age")], "left_anti")
-        return kept.drop("_age").unionByName(scans[-1])
-
-    def _load(self, name: str) -> _Manifest:
-        return _Manifest(**json.loads(self._files.read_text(child(self._manifests, name))))
+        newest = updates.groupBy(*self._key).agg(F.max(_VERSION).alias("_newest"))
+        current = F.isnull("_newest") | (F.col(_VERSION) >= F.col("_newest"))
+        return rows.join(plan_join(newest), self._key, "left").where(current).select(*rows.columns).drop(_VERSION)
 
     def _publish(self, parts: list[str], schema: StructType, batches: Iterable[object]) -> None:
-        manifest = _Manifest(self.version + 1, parts, [*self._current.batches, *map(str, batches)], schema.jsonValue())
+        labels = [*self._current.batches, *map(str, batches)]
+        manifest = _Manifest(self.version + 1, parts, labels, schema.jsonValue())
         self._files.publish_text(self._manifests, f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
         self._current = manifest

@@ -136,7 +136,7 @@ def _records_of_blocks(blocks: DataFrame, describe: DescribeHeader) -> DataFrame
     records, size, inside, text, offset = map(F.col, ("records", "size", "inside", "text", "offset"))
 
     def split(layout: DataFrame) -> DataFrame:
-        placed = blocks.join(broadcast_if_small(checkpoint(layout)), ["file", "block"])
+        placed = blocks.join(broadcast_if_small(layout), ["file", "block"])
         return placed.withColumn("records", _records(F.when(inside == 1, _reopened(text)).otherwise(text)))
 
     ends = F.array(F.substr(F.get(records, 0), inside + 1), F.try_element_at(records, F.lit(-1)))

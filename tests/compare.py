@@ -6,9 +6,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from panelwash.queries.inputs import STAGES
+
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
@@ -18,6 +21,11 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def stage_frame(select: str, data_dir: Path | str) -> pd.DataFrame:
+    """The result of a ``SELECT`` over the SQL stages of cleaning, as input for a brute-force computation."""
+    return run_sql(f"{STAGES} {select}", data_dir).to_pandas()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Require the same column names, types and rows."""
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]

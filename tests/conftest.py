@@ -32,6 +32,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cutting_spark(spark) -> SparkSession:
+    """A session that treats any group of more than a few dozen rows as oversized."""
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "48")
+    return session
+
+
+@pytest.fixture(params=["spark", "cutting_spark"], ids=["whole", "cut"])
+def either_spark(request) -> SparkSession:
+    """Run a test once with plain windows and once with large groups cut into chunks."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def set_conf(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for the length of one test."""
@@ -49,19 +63,6 @@ def set_conf(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def cut_groups(set_conf) -> None:
-    """Treat any group of more than a few rows as oversized."""
-    set_conf(GROUP_ROWS_SETTING, 48)
-
-
-@pytest.fixture(params=["whole", "cut"])
-def both_routes(request) -> None:
-    """Run a test once with plain windows and once with large groups cut into chunks."""
-    if request.param == "cut":
-        request.getfixturevalue("cut_groups")
-
-
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated studies of different sizes."""

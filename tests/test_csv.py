@@ -12,6 +12,7 @@ import pytest
 from panelwash import ColumnNames, merge_duplicates, read_readings, write_readings
 from panelwash.operators.duplicates import duplicate_report
 from panelwash.schema import MERGED_SCHEMA
+from panelwash.skew.cuts import GROUP_ROWS_SETTING
 from panelwash.sources.csv_exports import CsvExports
 from panelwash.sources.csv_output import read_saved_csv
 from panelwash.sources.csv_records import WHOLE_FILE_BYTES
@@ -59,12 +60,15 @@ def write_files(folder: Path, contents: dict[str, str]) -> str:
 
 
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 30], ids=["whole files", "split files"])
-def test_exports_parse_as_they_do_record_by_record(spark, tmp_path, set_conf, cut_groups, whole_file_bytes):
-    set_conf("spark.sql.files.maxPartitionBytes", 90)
+def test_exports_parse_as_they_do_record_by_record(spark, tmp_path, set_conf, whole_file_bytes):
+    if whole_file_bytes < WHOLE_FILE_BYTES:
+        set_conf("spark.sql.files.maxPartitionBytes", 90)
+        set_conf(GROUP_ROWS_SETTING, 24)
     chance = random.Random(7)
     contents = dict(enumerate([*EXPORTS, random_export(chance, 20), random_export(chance, 400)], start=-2))
     folder = write_files(tmp_path, {f"{file_id}.csv": content for file_id, content in contents.items()})
     exports = CsvExports.read(spark, folder, whole_file_bytes=whole_file_bytes)
+    set_conf("spark.sql.files.maxPartitionBytes", "128m")
 
     expected = [parse_export(file_id, content) for file_id, content in contents.items()]
     assert_rows(exports.accepted().drop("file"), [row for parsed in expected for row in parsed.accepted])

@@ -1,29 +1,38 @@
-"""Every query that has a SQL statement returns what that statement does."""
+"""Every query that has a SQL statement returns what that statement does: on generated, odd and no rows."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from panelwash.queries import cleaning, gaps, outliers, preparation, profiling, timeline
 from tests.compare import assert_same_table, run_sql
 
-STATED = [
-    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
+STATED = {
+    name.removesuffix("_SQL").lower(): (module, sql)
     for module in (cleaning, preparation, profiling, outliers, gaps, timeline)
     for name, sql in vars(module).items()
     if name.endswith("_SQL")
-]
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), STATED)
+}
 
 
-def test_on_a_generated_study(spark, small_study, query, sql):
-    assert_same_table(query(spark, small_study).toArrow(), run_sql(sql, small_study))
+@pytest.fixture(scope="module")
+def results(request, spark, cutting_spark, small_study, odd_study, empty_study):
+    """The folder and future result of each selected case. Tiny queries mostly wait, so several run at once."""
+    studies = {"generated": (spark, small_study), "odd": (cutting_spark, odd_study), "empty": (spark, empty_study)}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def run(name: str, study: str):
+        return getattr(STATED[name][0], name)(*studies[study]).toArrow()
 
-def test_on_odd_rows_with_large_groups_cut(spark, odd_study, cut_groups, query, sql):
-    assert_same_table(query(spark, odd_study).toArrow(), run_sql(sql, odd_study))
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["study"]): (studies[case["study"]][1], pool.submit(run, **case)) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_without_rows(spark, empty_study, query, sql):
-    assert_same_table(query(spark, empty_study).toArrow(), run_sql(sql, empty_study))
+@pytest.mark.parametrize("study", ["generated", "odd", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(results, name, study):
+    folder, result = results[name, study]
+    assert_same_table(result.result(), run_sql(STATED[name][1], folder))
