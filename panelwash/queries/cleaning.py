@@ -84,11 +84,11 @@ def upsert_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.upsert_deliveries(inputs.raw(spark, data_dir), late, scratch_path(spark, "merged"))
 
 
-_DELIVERED_STAGES = stages_sql("""(
+DELIVERED_STAGES = stages_sql("""(
     SELECT {'late': false, 'batch': 0, 'place': src_order} AS src_order, id, time, variable, value FROM readings
     UNION SELECT {'late': true, 'batch': batch_no, 'place': src_order}, id, time, variable, value FROM late_readings
 )""")
-UPSERT_LATE_READINGS_SQL = f"""{_DELIVERED_STAGES}
+UPSERT_LATE_READINGS_SQL = f"""{DELIVERED_STAGES}
 SELECT id, time, variable, value_numeric, value, n_numbers, if(last_order.late, last_order.batch, NULL) AS last_batch
 FROM merged"""
 
@@ -101,6 +101,6 @@ def reclean_after_late_readings(spark: SparkSession, data_dir: str) -> DataFrame
 
 RECLEAN_AFTER_LATE_READINGS_SQL = f"""
 SELECT id, time, variable, redone.value_numeric, earlier.value_numeric AS old_value_numeric, earlier.id IS NULL AS is_new
-FROM ({_DELIVERED_STAGES}
+FROM ({DELIVERED_STAGES}
       SELECT * FROM cleaned QUALIFY bool_or(last_order.late) OVER (PARTITION BY id, variable)) AS redone
 LEFT JOIN ({CLEAN_SQL}) AS earlier USING (id, time, variable)"""
