@@ -35,7 +35,8 @@ def _clean(readings: DataFrame, options: argparse.Namespace) -> None:
 
 def _clean_resumably(readings: DataFrame, options: argparse.Namespace) -> None:
     """Clean in units; run it again after a stop to do only what is left."""
-    ResumableCleaning(readings.sparkSession, options.output, options.units, options.method, _policy(options)).run(readings)
+    job = ResumableCleaning(readings.sparkSession, options.output, options.units, options.method, _policy(options))
+    job.run(readings)
 
 
 def _clean_by_rules(readings: DataFrame, options: argparse.Namespace) -> None:
@@ -66,8 +67,9 @@ def _export(readings: DataFrame, options: argparse.Namespace) -> None:
 def _update(readings: DataFrame, options: argparse.Namespace) -> None:
     """Bring the stored merged and cleaned tables up to date with late deliveries."""
     late = readings.sparkSession.read.parquet(options.late)
-    deliveries.upsert_deliveries(readings, late, child(options.output, "merged_table"))
-    deliveries.reclean_after_deliveries(readings, late, child(options.output, "cleaned_table"), options.method, _policy(options))
+    merged, cleaned = child(options.output, "merged_table"), child(options.output, "cleaned_table")
+    deliveries.upsert_deliveries(readings, late, merged)
+    deliveries.reclean_after_deliveries(readings, late, cleaned, options.method, _policy(options))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -75,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--input", required=True, help="a CSV file or folder, or a Parquet table")
     common.add_argument("--output", required=True, help="the folder that receives the job's subfolders")
-    common.add_argument("--format", choices=("csv", "parquet"), help="default: parquet if the input is named so, else csv")
+    common.add_argument("--format", choices=("csv", "parquet"), help="default: csv, unless named *.parquet")
     common.add_argument("--columns", nargs=4, default=DEFAULT_NAMES, metavar=("ID", "TIME", "VARIABLE", "VALUE"))
     common.add_argument("--master", help="the Spark master; leave it out under spark-submit")
 

@@ -34,4 +34,5 @@ def unusual_days(
         centred = [F.col(name) - float(mean) for name, mean in zip(names, spread.mean)]
         whitening = np.linalg.inv(np.linalg.cholesky(spread.matrix))
         score = sum(linear_form(weights, centred) ** 2 for weights in whitening)
-    return days.withColumn("score", score).withColumn("is_unusual", F.coalesce(F.col("score") > threshold, F.lit(False)))
+    is_unusual = F.coalesce(F.col("score") > threshold, F.lit(False))
+    return days.withColumn("score", score).withColumn("is_unusual", is_unusual)

@@ -45,7 +45,8 @@ def cluster_participants(
     means = [F.avg(F.col("profile")[index]) for index in range(len(variables))]
     k_centres = assigned.groupBy("cluster").agg(F.array(*means).alias("centre"))
     squares = sum((F.col("profile")[index] - F.col("centre")[index]) ** 2 for index in range(len(variables)))
-    return assigned.join(F.broadcast(k_centres), "cluster").select("id", "n_uses", "cluster", F.sqrt(squares).alias("distance"))
+    with_centre = assigned.join(F.broadcast(k_centres), "cluster")
+    return with_centre.select("id", "n_uses", "cluster", F.sqrt(squares).alias("distance"))
 
 
 def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:

@@ -40,21 +40,13 @@ def draw_completions(
     panel = checkpoint(panel)
     standard = StandardPanel.of(panel, variables)
     copies = panel.withColumn("imputation", F.explode(F.sequence(F.lit(1), F.lit(n_imputations))))
-
-    # Exponential weights are the Bayesian bootstrap. A participant's days share one, as they are not independent.
-    weight = -F.log(hashed_uniform(F.lit(seed), F.col("imputation"), F.col("id")))
-    patterns = standard.patterns(copies, F.col("imputation"), weight)
-    recipes = []
-    for imputation in sorted({pattern.replicate for pattern in patterns}):
-        replicate = [pattern for pattern in patterns if pattern.replicate == imputation]
-        mean, covariance = _fit_normal(replicate)
-        for pattern in replicate:
-            regression, residual = _conditional(mean, covariance, pattern.known)
-            recipes.append((imputation, pattern.code, np.hstack([regression, _square_root(residual)]).tolist()))
-    recipes = small_table(panel.sparkSession, recipes, "imputation int, code int, weights array<array<double>>")
+    recipes = _fit_recipes(copies, standard, seed)
 
     identity = (F.lit(seed), F.col("imputation"), F.col("id"), F.col("day"))
-    noise = [F.when(cell.isNull(), hashed_normal(*identity, F.lit(i))).otherwise(0.0) for i, cell in enumerate(standard.cells())]
+    noise = [
+        F.when(cell.isNull(), hashed_normal(*identity, F.lit(index))).otherwise(0.0)
+        for index, cell in enumerate(standard.cells())
+    ]
     inputs = {f"input_{i}": column for i, column in enumerate([*standard.terms(), *noise])}
     extremes = panel.agg(*[F.array(F.min(name), F.max(name)) for name in map(column_name, variables)]).first()
 
@@ -77,6 +69,21 @@ def draw_completions(
     )
 
 
+def _fit_recipes(copies: DataFrame, standard: StandardPanel, seed: int) -> DataFrame:
+    """Per imputation and pattern, the ``weights`` that turn a row's terms and independent noise into its cells."""
+    # Exponential weights are the Bayesian bootstrap. A participant's days share one, as they are not independent.
+    weight = -F.log(hashed_uniform(F.lit(seed), F.col("imputation"), F.col("id")))
+    patterns = standard.patterns(copies, F.col("imputation"), weight)
+    recipes = []
+    for imputation in sorted({pattern.replicate for pattern in patterns}):
+        replicate = [pattern for pattern in patterns if pattern.replicate == imputation]
+        mean, covariance = _fit_normal(replicate)
+        for pattern in replicate:
+            regression, residual = _conditional(mean, covariance, pattern.known)
+            recipes.append((imputation, pattern.code, np.hstack([regression, _square_root(residual)]).tolist()))
+    return small_table(copies.sparkSession, recipes, "imputation int, code int, weights array<array<double>>")
+
+
 def pool_means(completions: DataFrame, confidence: float = 0.95) -> DataFrame:
     """Each variable's mean over participant days, pooled over the completions by Rubin's rules.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -41,8 +41,8 @@ class Moments:
 
     @property
     def has_spread(self) -> bool:
-        """Whether there are at least two different values."""
-        return self.n > 1 and self.max > self.min and self.std > 0
+        """Whether there are at least two different values, and their deviation can be computed."""
+        return self.n > 1 and self.max > self.min and 0 < self.std < math.inf
 
     @property
     def bandwidth(self) -> float:
@@ -65,12 +65,14 @@ class Bins:
         if span == 0:
             return cls(moments.min - 0.5, moments.max + 0.5, count or 1)
         width = min(max(2 * iqr * n ** (-1 / 3), span / (2 * math.sqrt(n))), span / (math.log2(n) + 1))
-        return cls(moments.min, moments.max, count or math.ceil(span / width))
+        # Absurd readings can make the rule over- or underflow, which must not stop the job.
+        return cls(moments.min, moments.max, count or (math.ceil(span / width) if 0 < width < math.inf else 2))
 
     @property
     def width(self) -> float:
         """The width of one bin."""
-        return (self.high - self.low) / self.count
+        span = self.high - self.low
+        return span / self.count if span < math.inf else self.high / self.count - self.low / self.count
 
 
 class Distributions:
@@ -109,16 +111,17 @@ class Distributions:
         """Counts in equal bins ``[lo, hi)``, empty ones included; the last bin also takes the maximum."""
         if n_bins is not None and n_bins < 1:
             raise ValueError(f"n_bins must be positive, not {n_bins}")
-        plans = [(name, *astuple(self._bins(name, n_bins))) for name in self.quartiles if name in variables]
-        layout = small_table(self._spark, plans, "variable string, low double, high double, n_bins int")
+        chosen = {name: self._bins(name, n_bins) for name in self.quartiles if name in variables}
+        plans = [(name, bins.low, bins.high, bins.width, bins.count) for name, bins in chosen.items()]
+        layout = small_table(self._spark, plans, "variable string, low double, high double, width double, n_bins int")
         low, high, count = F.col("low"), F.col("high"), F.col("n_bins")
 
         def edge(index: Column) -> Column:
-            return F.when(index < count, low + index * ((high - low) / count))
+            return F.when(index < count, low + index * F.col("width"))
 
         # Comparing with the edges themselves, rather than dividing by the width, is exact for values on an edge.
         values = observed_values(self._values, *variables).join(F.broadcast(layout), "variable")
-        most_edges = max((plan[-1] for plan in plans), default=1) - 1
+        most_edges = max((bins.count for bins in chosen.values()), default=1) - 1
         binned = with_bisection(values, "bin", most_edges, lambda index: edge(index) <= F.col("value_numeric"))
         every_bin = layout.withColumn("bin", F.explode(F.sequence(F.lit(0), count - 1)))
         return every_bin.join(binned.groupBy("variable", "bin").count(), ["variable", "bin"], "left").select(

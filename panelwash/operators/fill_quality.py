@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelwash.functions.stats import TOLERANCE
@@ -30,7 +30,10 @@ def imputation_holdout_error(series: OrderedGroups) -> DataFrame:
     """
     number, error = F.col("value_numeric"), F.col("error")
     estimates = neighbour_estimates() | {"series_mean": (F.col("total") - number) / (F.col("n_known") - 1)}
-    errors = [F.struct(F.lit(name).alias("method"), (guess - number).alias("error")) for name, guess in estimates.items()]
+    errors = [
+        F.struct(F.lit(method).alias("method"), (estimate - number).alias("error"))
+        for method, estimate in estimates.items()
+    ]
     return (
         with_neighbours(series.with_totals(total=F.sum(number), n_known=F.count(number)))
         .where(number.isNotNull() & (F.col("n_known") > 1))
@@ -104,6 +107,9 @@ def series_autocorrelation(series: OrderedGroups, max_lag: int = 10) -> DataFram
     lags = range(1, max_lag + 1)
     squares = F.sum(deviation * deviation)
 
+    def products(window: WindowSpec) -> dict[str, Column]:
+        return {f"product_{lag}": deviation * F.lag(deviation, lag).over(window) for lag in lags}
+
     def at(lag: int) -> Column:
         correlation = F.when(squares > TOLERANCE, F.sum(f"product_{lag}") / squares)
         return F.struct(
@@ -113,7 +119,7 @@ def series_autocorrelation(series: OrderedGroups, max_lag: int = 10) -> DataFram
     return (
         series.with_totals(mean=F.avg(number))
         .with_columns(deviation=number - F.col("mean"))
-        .slide(max_lag, lambda window: {f"product_{lag}": deviation * F.lag(deviation, lag).over(window) for lag in lags})
+        .slide(max_lag, products)
         .where(number.isNotNull())
         .select("variable", deviation, *[f"product_{lag}" for lag in lags])
         .groupBy("variable")
@@ -131,4 +137,5 @@ def sample_gappy_series(series: OrderedGroups, per_variable: int = 20, seed: int
     known = F.count("value_numeric")
     eligible = series.aggregate(eligible=(known > 0) & (known < F.count("*"))).where("eligible")
     lottery = Window.partitionBy("variable").orderBy(F.xxhash64(F.lit(seed), *SERIES), "id")
-    return eligible.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_variable).select(*SERIES)
+    drawn = eligible.withColumn("draw", F.row_number().over(lottery))
+    return drawn.where(F.col("draw") <= per_variable).select(*SERIES)

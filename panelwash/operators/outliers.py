@@ -75,9 +75,10 @@ def fence_sensitivity(series: OrderedGroups, widths: Sequence[float] = (1.0, 1.5
         low, high = is_beyond(number, lower, F.lit(None)), is_beyond(number, F.lit(None), upper)
         return F.struct(F.lit(float(k)).alias("k"), F.count_if(low).alias("low"), F.count_if(high).alias("high"))
 
-    per_series = series.with_quantiles(number, **QUARTILES).aggregate(n=F.count(number), hits=F.array(*map(hits, widths)))
     return (
-        per_series.select("variable", "n", F.inline("hits"))
+        series.with_quantiles(number, **QUARTILES)
+        .aggregate(n=F.count(number), hits=F.array(*map(hits, widths)))
+        .select("variable", "n", F.inline("hits"))
         .groupBy("variable", "k")
         .agg(
             F.sum("n").alias("n_values"),

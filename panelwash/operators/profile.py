@@ -22,7 +22,11 @@ WHOLE_TABLE = ""
 def table_profile(table: DataFrame) -> DataFrame:
     """One row per column with its type and non-null count, and the table's shape, from a single pass."""
     columns = [
-        F.struct(F.lit(name).alias("column_name"), F.lit(dtype).alias("dtype"), F.count(quoted(name)).alias("n_non_null"))
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(dtype).alias("dtype"),
+            F.count(quoted(name)).alias("n_non_null"),
+        )
         for name, dtype in table.dtypes
     ]
     counts = table.agg(F.array(*columns).alias("columns"), F.count("*").alias("n_rows"))

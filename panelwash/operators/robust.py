@@ -99,7 +99,8 @@ def _peel_in_place(rows: DataFrame, k: float) -> DataFrame:
             n_low = F.size(F.filter(values, lambda value: value < fence["lower"] - TOLERANCE))
             n_high = F.size(F.filter(values, lambda value: value > fence["upper"] + TOLERANCE))
             new_first, new_last = F.greatest(first, n_low), F.least(last, F.size(values) - 1 - n_high)
-            return state(new_first, new_last, F.array_append(now["passes"], fence), new_last - new_first == last - first)
+            unchanged = new_last - new_first == last - first
+            return state(new_first, new_last, F.array_append(now["passes"], fence), unchanged)
 
         # Passing the fences through a one-element array evaluates them once instead of once per value.
         applied = F.transform(F.array(F.struct(lower.alias("lower"), upper.alias("upper"))), apply)[0]

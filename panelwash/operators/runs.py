@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelwash.functions.stats import TOLERANCE
 from panelwash.operators.outliers import flag_outliers, unless_outlier
 from panelwash.schema import SERIES
-from panelwash.skew import OrderedGroups, first_after, last_before, sum_before
+from panelwash.skew import OrderedGroups, count_before, first_after, last_before
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
 
@@ -26,7 +26,7 @@ def gap_runs(series: OrderedGroups) -> DataFrame:
         .otherwise("whole")
     )
     return (
-        series.scan(run=sum_before(number.isNotNull().cast("long")), before=last_before(number), after=first_after(number))
+        series.scan(run=count_before(number.isNotNull()), before=last_before(number), after=first_after(number))
         .where(number.isNull())
         .aggregate(
             "run",
@@ -44,13 +44,13 @@ def gap_runs(series: OrderedGroups) -> DataFrame:
 def stuck_value_runs(series: OrderedGroups, min_length: int = 5) -> DataFrame:
     """One row per run of at least ``min_length`` equal values. Missing values neither count nor break a run."""
     number = F.col("value_numeric")
-    changed = F.coalesce(F.abs(number - F.col("previous")) > TOLERANCE, F.lit(True)).cast("long")
+    changed = F.coalesce(F.abs(number - F.col("previous")) > TOLERANCE, F.lit(True))
     return (
         series.where(number.isNotNull())
         .scan(previous=last_before(number))
-        .scan(changes=sum_before(changed))
+        .scan(changes=count_before(changed))
         .aggregate(
-            (F.col("changes") + changed).alias("run"),
+            (F.col("changes") + changed.cast("long")).alias("run"),
             first_time=F.min("time"),
             last_time=F.max("time"),
             n_values=F.count("*"),
@@ -80,4 +80,4 @@ def series_quality(series: OrderedGroups, policy: OutlierPolicy = DEFAULT_POLICY
             (F.sum(F.col("run_n_rows") - unusable) / F.sum("run_n_rows")).alias("usable_share"),
         )
 
-    return flag_outliers(series, policy).scan(run=sum_before(usable.cast("long"))).reduce(score)
+    return flag_outliers(series, policy).scan(run=count_before(usable)).reduce(score)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelwash.operators.duplicates import merge_readings
 from panelwash.operators.selection import filter_variables, observed_values
 from panelwash.schema import MERGED_COLUMNS, quoted, require_readings
-from panelwash.skew import OrderedGroups, sum_before
+from panelwash.skew import OrderedGroups, count_before
 from panelwash.study import KEY_VARIABLES, SEQUENCE_VARIABLES
 
 _RECORD_ORDER = ("time", "variable")
@@ -83,7 +83,7 @@ def downsample_sequences(
 
     points = (
         records.where(variable.isin(list(variables)) & number.isNotNull())
-        .scan(**{f"place_{i}": sum_before((variable == name).cast("long")) for i, name in enumerate(variables)})
+        .scan(**{f"place_{i}": count_before(variable == name) for i, name in enumerate(variables)})
         .with_totals(**{f"length_{i}": F.count_if(variable == name) for i, name in enumerate(variables)})
     )
     return points.aggregate(

@@ -62,4 +62,5 @@ def _delivered(late: DataFrame, batches: list[int]) -> DataFrame:
 
 def _in_arrival_order(readings: DataFrame, batch_no: Column) -> DataFrame:
     """Give readings an order that holds across deliveries. The export has no batch and so sorts first."""
-    return readings.select(F.struct(batch_no.cast("int").alias("batch_no"), "src_order").alias("src_order"), *RAW_COLUMNS)
+    arrival = F.struct(batch_no.cast("int").alias("batch_no"), "src_order")
+    return readings.select(arrival.alias("src_order"), *RAW_COLUMNS)

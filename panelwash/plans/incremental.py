@@ -31,7 +31,8 @@ class MergedTable(BatchTable):
         tallies = as_tallies(readings, F.col("src_order").alias("last_order"), F.lit(True).alias(IS_NEW))
         if self.version:
             tallies = tallies.unionByName(self.lookup(tallies).drop("value_numeric").withColumn(IS_NEW, F.lit(False)))
-        self.apply(combine_tallies(tallies, F.max("last_order").alias("last_order"), F.every(IS_NEW).alias(IS_NEW)), batch)
+        history = F.max("last_order").alias("last_order"), F.every(IS_NEW).alias(IS_NEW)
+        self.apply(combine_tallies(tallies, *history), batch)
 
 
 class CleanedTable(BatchTable):

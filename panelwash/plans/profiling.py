@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -34,20 +34,24 @@ def write_profile(merged: DataFrame, output: str) -> DataFrame:
     The reports are ``columns``, ``keys``, ``time_range``, ``statistics``, ``histograms``, ``densities``, the
     first participant's ``presence`` and ``sequences``, and ``headline``.
     """
-    distributions = Distributions(merged, CATALOGUE)
-    example = checkpoint(record_index(entity_slice(merged)))
-    folder = child(output, "profile")
-    reports = _save_together(
-        folder,
-        columns=table_profile(merged),
-        keys=distinct_keys(merged),
-        time_range=time_range(merged),
-        statistics=distributions.describe(),
-        histograms=distributions.histogram(KEY_VARIABLES),
-        densities=distributions.density(KEY_VARIABLES),
-        presence=presence_matrix(example),
-        sequences=value_sequence(example),
-    )
+    spark, folder = merged.sparkSession, child(output, "profile")
+    saving: dict[str, Future[DataFrame]] = {}
+
+    # Most stages of a report are too small to occupy a cluster alone, so reports are saved side by side.
+    with ThreadPoolExecutor() as pool:
+
+        def save(**reports: DataFrame) -> None:
+            for name, report in reports.items():
+                saving[name] = pool.submit(inheritable_thread_target(spark)(save_table), report, child(folder, name))
+
+        save(columns=table_profile(merged), keys=distinct_keys(merged), time_range=time_range(merged))
+        distributions = Distributions(merged, CATALOGUE)
+        save(statistics=distributions.describe())
+        save(histograms=distributions.histogram(KEY_VARIABLES))
+        save(densities=distributions.density(KEY_VARIABLES))
+        example = checkpoint(record_index(entity_slice(merged)))
+        save(presence=presence_matrix(example), sequences=value_sequence(example))
+    reports = {name: saved.result() for name, saved in saving.items()}
 
     times = reports["time_range"].where(F.col("id") == WHOLE_TABLE).first()
     if times.n_unparsed:
@@ -57,24 +61,16 @@ def write_profile(merged: DataFrame, output: str) -> DataFrame:
     return save_table(_headline(reports, example), child(folder, "headline"))
 
 
-def _save_together(folder: str, **reports: DataFrame) -> dict[str, DataFrame]:
-    """Save reports concurrently, since most of their stages are too small to occupy a cluster alone."""
-    spark = next(iter(reports.values())).sparkSession
-    with ThreadPoolExecutor(len(reports)) as pool:
-        saving = {
-            name: pool.submit(inheritable_thread_target(spark)(save_table), report, child(folder, name))
-            for name, report in reports.items()
-        }
-        return {name: saved.result() for name, saved in saving.items()}
-
-
 def _headline(reports: dict[str, DataFrame], example: DataFrame) -> DataFrame:
     """The main figures of the saved reports, as ``section``, ``item``, ``metric`` and ``amount``."""
     column, variable, everything = F.col("column_name"), F.col("variable"), F.lit("all")
     is_key, observed = variable.isin(*KEY_VARIABLES), F.col("value_numeric").isNotNull()
     shape = reports["columns"].where(column == "value_numeric")
     shape = shape.select("n_rows", (F.col("n_rows") - F.col("n_non_null")).alias("n_missing"))
-    keys = reports["keys"].agg(F.count_if(column == "id").alias("n_ids"), F.count_if(column == "variable").alias("n_variables"))
+    keys = reports["keys"].agg(
+        F.count_if(column == "id").alias("n_ids"),
+        F.count_if(column == "variable").alias("n_variables"),
+    )
     bins = reports["histograms"].groupBy(variable).agg(F.count("*").alias("n_bins"), F.max("n").alias("largest_bin"))
     first = example.groupBy("id").agg(
         F.count_if(is_key).alias("n_rows"),

@@ -65,7 +65,8 @@ def clean_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_BY_RULE_TABLE_SQL = f"""{STAGES}, judged AS (
     SELECT id, time, variable, fill_method, value_numeric AS v, if(isnan(iqr_k), NULL, iqr_k) * spread AS reach,
            CASE WHEN v IS NULL THEN 'gap'
-                WHEN (v < lo AND NOT isnan(lo)) OR v > hi OR v < q1 - reach - 1e-9 OR v > q3 + reach + 1e-9 THEN 'outlier'
+                WHEN (v < lo AND NOT isnan(lo)) OR v > hi THEN 'outlier'
+                WHEN v < q1 - reach - 1e-9 OR v > q3 + reach + 1e-9 THEN 'outlier'
                 ELSE 'kept' END AS status
     FROM merged JOIN quartiles USING (id, variable) LEFT JOIN variable_rules USING (variable)
 ), blanked AS (
@@ -100,7 +101,8 @@ def reclean_after_late_readings(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 RECLEAN_AFTER_LATE_READINGS_SQL = f"""
-SELECT id, time, variable, redone.value_numeric, earlier.value_numeric AS old_value_numeric, earlier.id IS NULL AS is_new
+SELECT id, time, variable, redone.value_numeric, earlier.value_numeric AS old_value_numeric,
+       earlier.id IS NULL AS is_new
 FROM ({DELIVERED_STAGES}
       SELECT * FROM cleaned QUALIFY bool_or(last_order.late) OVER (PARTITION BY id, variable)) AS redone
 LEFT JOIN ({CLEAN_SQL}) AS earlier USING (id, time, variable)"""

@@ -45,7 +45,8 @@ def impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill.impute(inputs.series(spark, data_dir)).select(*MERGED_COLUMNS)
 
 
-IMPUTE_SQL = f"{STAGES} SELECT id, time, variable, value_imputed_ffill AS value_numeric, value FROM ({fills_sql('merged')})"
+IMPUTE_SQL = f"""{STAGES}
+SELECT id, time, variable, value_imputed_ffill AS value_numeric, value FROM ({fills_sql("merged")})"""
 
 
 def compare_imputations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def series_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SERIES_QUALITY_SQL = f"""{_MEASURED}
 SELECT id, variable, sum(n_raw)::BIGINT AS n_raw, count(*) AS n_rows,
-       count(*) FILTER (value_numeric IS NULL AND NOT is_outlier) AS n_missing, count(*) FILTER (is_outlier) AS n_outliers,
+       count(*) FILTER (value_numeric IS NULL AND NOT is_outlier) AS n_missing,
+       count(*) FILTER (is_outlier) AS n_outliers,
        max(gap_length) AS longest_gap, count(value_numeric) / count(*) AS usable_share
 FROM measured GROUP BY id, variable"""
 
@@ -137,15 +139,17 @@ def imputation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IMPUTATION_HOLDOUT_ERROR_SQL = f"""{STAGES}, hidden AS (
-    SELECT *, avg(value_numeric) OVER (PARTITION BY id, variable ORDER BY p
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS rest
+    SELECT *, avg(value_numeric) OVER (
+        PARTITION BY id, variable ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+    ) AS rest
     FROM candidates WHERE {IN_CATALOGUE} AND value_numeric IS NOT NULL AND coalesce(a, b) IS NOT NULL
 ), misses AS (
     SELECT variable, unnest(['ffill', 'linear', 'series_mean']) AS method,
            unnest([coalesce(a, b), coalesce(a + (b - a) * (p - i) / (j - i), a, b), rest]) - value_numeric AS miss
     FROM hidden
 )
-SELECT variable, method, count(*) AS n, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse FROM misses GROUP BY ALL"""
+SELECT variable, method, count(*) AS n, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
+FROM misses GROUP BY ALL"""
 
 
 def imputation_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:

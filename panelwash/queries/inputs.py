@@ -58,7 +58,8 @@ WITH RECURSIVE cells AS (
 ), parsed AS (
     SELECT * EXCLUDE (spelled),
            CASE WHEN isfinite(spelled) THEN spelled END AS value_numeric,
-           CASE WHEN regexp_full_match(time, '{_DATED}') AND time >= '0001' THEN try_cast(time AS TIMESTAMP) END AS instant,
+           CASE WHEN regexp_full_match(time, '{_DATED}') AND time >= '0001'
+                THEN try_cast(time AS TIMESTAMP) END AS instant,
            CASE WHEN regexp_full_match(time, '{_CLOCK}') THEN epoch(try_cast(time AS INTERVAL)) END AS clock
     FROM cells
 ), keyed AS (

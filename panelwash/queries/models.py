@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwash.models import anomalies, clusters, completions, forecast, low_rank, missingness, mood_effects, mood_regression
+from panelwash.models import (
+    anomalies,
+    clusters,
+    completions,
+    forecast,
+    low_rank,
+    missingness,
+    mood_effects,
+    mood_regression,
+)
 from panelwash.operators.timeline import daily_means
 from panelwash.queries import inputs
 from panelwash.study import KEY_VARIABLES, MODELLED_VARIABLES

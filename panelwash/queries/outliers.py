@@ -17,7 +17,8 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IQR_FENCES_SQL = f"""{STAGES}
-SELECT id, variable, q1, q3, if(q3 - q1 <= 1e-9, 0, spread) AS iqr, q1 - 1.5 * spread AS lower, q3 + 1.5 * spread AS upper
+SELECT id, variable, q1, q3, if(q3 - q1 <= 1e-9, 0, spread) AS iqr,
+       q1 - 1.5 * spread AS lower, q3 + 1.5 * spread AS upper
 FROM quartiles WHERE {IN_CATALOGUE}"""
 
 

@@ -185,14 +185,16 @@ def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROFILE_READINGS_SQL = f"""{_BINNED}
 SELECT 'table' AS section, 'all' AS item, unnest(['n_rows', 'n_ids', 'n_variables', 'n_missing']) AS metric,
-       unnest([count(*), count(DISTINCT id), count(DISTINCT variable), count(*) - count(value_numeric)])::DOUBLE AS amount
+       unnest([count(*), count(DISTINCT id), count(DISTINCT variable),
+               count(*) - count(value_numeric)])::DOUBLE AS amount
 FROM merged
 UNION ALL
 SELECT 'variable', variable, unnest(['n', 'mean', 'std', 'min', 'p25', 'p50', 'p75', 'max']),
        unnest([n, mean, std, min, p25, p50, p75, max])
 FROM described
 UNION ALL
-SELECT 'histogram', variable, unnest(['n_bins', 'largest_bin']), unnest([count(*), max(n)]) FROM binned GROUP BY variable
+SELECT 'histogram', variable, unnest(['n_bins', 'largest_bin']), unnest([count(*), max(n)])
+FROM binned GROUP BY variable
 UNION ALL
 SELECT 'example', id, unnest(['n_rows', 'n_present', 'n_points']),
        unnest([count(*) FILTER ({IS_KEY_VARIABLE}), count(value_numeric) FILTER ({IS_KEY_VARIABLE}),

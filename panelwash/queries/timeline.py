@@ -52,7 +52,8 @@ def silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SILENT_PERIODS_SQL = f"""{STAGES}
 SELECT *, (epoch_us(next_seen) - epoch_us(last_seen)) / 3.6e9 AS hours FROM (
-    SELECT id, variable, lag(instant) OVER (PARTITION BY id, variable ORDER BY instant) AS last_seen, instant AS next_seen
+    SELECT id, variable, lag(instant) OVER (PARTITION BY id, variable ORDER BY instant) AS last_seen,
+           instant AS next_seen
     FROM merged WHERE {IS_KEY_VARIABLE} AND instant IS NOT NULL AND value_numeric IS NOT NULL
 ) WHERE next_seen > last_seen + INTERVAL 24 HOURS"""
 

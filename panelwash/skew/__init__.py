@@ -8,11 +8,12 @@ chunk borders. Ordinary groups take the plain route: one shuffle and native wind
 from panelwash.skew.groups import OrderedGroups
 from panelwash.skew.joins import broadcast_if_small
 from panelwash.skew.quantiles import exact_quantiles
-from panelwash.skew.scans import first_after, last_before, max_before, sum_after, sum_before
+from panelwash.skew.scans import count_before, first_after, last_before, max_before, sum_after, sum_before
 
 __all__ = [
     "OrderedGroups",
     "broadcast_if_small",
+    "count_before",
     "exact_quantiles",
     "first_after",
     "last_before",

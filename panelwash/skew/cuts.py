@@ -18,7 +18,7 @@ GROUP_ROWS_SETTING = "spark.panelwash.maxGroupRows"
 
 # Below the first size, cutting costs more than it saves. Above the second, a group strains a task's memory.
 MIN_GROUP_ROWS = 100_000
-MAX_GROUP_ROWS = 2_000_000
+MAX_GROUP_ROWS = 1_000_000
 
 # Chunks grow with the input so that there are at most about this many. That bounds every table with one row
 # per chunk or per cut group, and those are the only tables that this package broadcasts unchecked.

@@ -36,7 +36,9 @@ class OrderedGroups:
     cuts: Cuts | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], merge: Merge | None = None) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], merge: Merge | None = None
+    ) -> OrderedGroups:
         """Group ``rows``, which are counted and sampled first and so should be cheap to read.
 
         If rows tie, ``merge(rows, by)`` must aggregate them to one row per value of the columns ``by``. It runs
@@ -55,7 +57,8 @@ class OrderedGroups:
             chunked = merge(chunked, (*chunk, *order))
         elif merge is not None:
             # Merging leaves each chunk sorted, so ranking it now spares ``with_position`` a shuffle.
-            chunked = merge(chunked.repartition(*chunk), (*chunk, *order)).withColumn(_RANK_IN_CHUNK, _rank(chunk, order))
+            chunked = merge(chunked.repartition(*chunk), (*chunk, *order))
+            chunked = chunked.withColumn(_RANK_IN_CHUNK, _rank(chunk, order))
         return replace(groups, chunked=materialize(chunked), cuts=cuts)
 
     @classmethod
@@ -112,7 +115,8 @@ class OrderedGroups:
         sizes = self.chunked.groupBy(*chunk).agg(F.count("*").alias(name))
         offsets = _run(sizes, {name: sum_before(F.col(name))}, self.keys, (CHUNK,))
         rank = F.col(_RANK_IN_CHUNK) if _RANK_IN_CHUNK in self.chunked.columns else _rank(chunk, self.order)
-        return replace(self, whole=whole, chunked=_attach(self.chunked, offsets, chunk).withColumn(name, F.col(name) + rank))
+        chunked = _attach(self.chunked, offsets, chunk).withColumn(name, F.col(name) + rank)
+        return replace(self, whole=whole, chunked=chunked)
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add running aggregates, such as ``previous=last_before(value)``."""

@@ -45,6 +45,11 @@ def sum_after(source: Column) -> Scan:
     return replace(sum_before(source), descending=True)
 
 
+def count_before(condition: Column) -> Scan:
+    """The number of earlier rows that meet a condition."""
+    return sum_before(condition.cast("long"))
+
+
 def max_before(source: Column) -> Scan:
     """The greatest value of earlier rows."""
     return Scan(

@@ -29,7 +29,11 @@ class CsvExports:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, source: str, names: ColumnNames = DEFAULT_NAMES, whole_file_bytes: int = WHOLE_FILE_BYTES
+        cls,
+        spark: SparkSession,
+        source: str,
+        names: ColumnNames = DEFAULT_NAMES,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> CsvExports:
         """Parse a file or the files of a folder."""
         files = spark.read.format("binaryFile").load(source)
@@ -38,15 +42,17 @@ class CsvExports:
     @classmethod
     def parse(cls, contents: DataFrame, files: DataFrame, names: ColumnNames = DEFAULT_NAMES) -> CsvExports:
         """Parse the result of ``csv_records.file_contents`` and store the records, so each file is split once."""
+        wanted = names._asdict().items()
 
         def describe(header: Column) -> Column:
+            """The header's width, and the place of each column from 1, or 0 if it is absent."""
             titles = F.transform(split_fields(header), unquote)
-            places = [F.array_position(titles, title).cast("int").alias(name) for name, title in names._asdict().items()]
+            places = [F.array_position(titles, title).cast("int").alias(name) for name, title in wanted]
             return F.struct(F.size(titles).alias("width"), *places)
 
         header, fields = F.col("header"), F.col("fields")
         cells = [unquote(F.get(fields, header[name] - 1)).alias(name) for name in RAW_COLUMNS]
-        absent = [F.when(header[name] == 0, title) for name, title in names._asdict().items()]
+        absent = [F.when(header[name] == 0, title) for name, title in wanted]
         records = (
             split_records(contents, describe)
             .withColumn("fields", split_fields(F.col("record")))
@@ -81,7 +87,8 @@ class CsvExports:
             "n_accepted": _is_accepted(),
             "n_null_key": _is_accepted() & ~has_full_key(),
         }
-        parsed = self.records.groupBy("file", absent).agg(*[F.count_if(rule).alias(name) for name, rule in counts.items()])
+        aggregates = [F.count_if(condition).alias(name) for name, condition in counts.items()]
+        parsed = self.records.groupBy("file", absent).agg(*aggregates)
         return self.files.join(parsed, "file", "left").select(
             "file",
             _file_id().alias("file_id"),

@@ -43,7 +43,8 @@ def read_saved_csv_in_order(spark: SparkSession, path: str, schema: StructType |
     file. That takes no shuffle of the records.
     """
     saved = read_saved_csv(spark, path, schema)
-    rows = checkpoint(saved.withColumns({"file": F.col("_metadata.file_name"), "serial": F.monotonically_increasing_id()}))
+    origin = {"file": F.col("_metadata.file_name"), "serial": F.monotonically_increasing_id()}
+    rows = checkpoint(saved.withColumns(origin))
     files = sorted(rows.groupBy("file").agg(F.min("serial"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in files), initial=0)
     offsets = [(name, start - first) for (name, first, _), start in zip(files, starts)]

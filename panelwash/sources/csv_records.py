@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.skew import OrderedGroups, broadcast_if_small, last_before, sum_before
+from panelwash.skew import OrderedGroups, broadcast_if_small, count_before, last_before, sum_before
 from panelwash.sources.scratch import checkpoint
 
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -66,7 +66,8 @@ def split_records(contents: DataFrame, describe: DescribeHeader) -> DataFrame:
     paths = [_without_wildcards(row.path) for row in contents.where("NOT is_whole").select("path").collect()]
     if not paths:
         return records
-    return records.unionByName(_records_of_blocks(_blocks(contents.sparkSession.read.text(paths, lineSep="\n")), describe))
+    lines = contents.sparkSession.read.text(paths, lineSep="\n")
+    return records.unionByName(_records_of_blocks(_blocks(lines), describe))
 
 
 def _without_wildcards(path: str) -> str:
@@ -125,37 +126,47 @@ def _quote_states(blocks: DataFrame) -> DataFrame:
     )
     return (
         OrderedGroups.of(checkpoint(ends_inside.drop("text")), ["file"], ["block"])
-        .scan(flips=sum_before((from_outside & ~from_inside).cast("long")))
+        .scan(flips=count_before(from_outside & ~from_inside))
         .scan(settled=last_before(F.when(from_outside == from_inside, from_outside.cast("long") - flips)))
         .select("file", "block", F.pmod(F.coalesce("settled", F.lit(0)) + flips, 2).cast("int").alias("inside"))
     )
 
 
-def _records_of_blocks(blocks: DataFrame, describe: DescribeHeader) -> DataFrame:
-    """Split each block on its own. Only its first and last record can be fragments; those are joined up apart."""
-    records, size, inside, text, offset = map(F.col, ("records", "size", "inside", "text", "offset"))
+def _split_blocks(blocks: DataFrame, layout: DataFrame) -> DataFrame:
+    """The blocks that have a row in ``layout``, with its columns and the array of their ``records``."""
+    text = F.when(F.col("inside") == 1, _reopened(F.col("text"))).otherwise(F.col("text"))
+    return blocks.join(broadcast_if_small(layout), ["file", "block"]).withColumn("records", _records(text))
 
-    def split(layout: DataFrame) -> DataFrame:
-        placed = blocks.join(broadcast_if_small(layout), ["file", "block"])
-        return placed.withColumn("records", _records(F.when(inside == 1, _reopened(text)).otherwise(text)))
 
-    ends = F.array(F.substr(F.get(records, 0), inside + 1), F.try_element_at(records, F.lit(-1)))
-    edges = split(_quote_states(blocks)).select("file", "block", inside, F.size(records).alias("size"), ends.alias("ends"))
-    edges = (
+def _block_edges(blocks: DataFrame) -> DataFrame:
+    """Per block, its ``size`` in records, its first and last record as ``ends``, and the first one's number."""
+    records, size, inside = map(F.col, ("records", "size", "inside"))
+    first = F.substr(F.get(records, 0), inside + 1)
+    last = F.try_element_at(records, F.lit(-1))
+    edges = _split_blocks(blocks, _quote_states(blocks)).select(
+        "file", "block", inside, F.size(records).alias("size"), F.array(first, last).alias("ends")
+    )
+    return (
         OrderedGroups.of(checkpoint(edges), ["file"], ["block"])
         .scan(started=sum_before(size - inside))
-        .select("file", "block", inside, size, "ends", (F.col("started") - inside).alias("offset"))
+        .select(*edges.columns, (F.col("started") - inside).alias("first_no"))
     )
+
+
+def _records_of_blocks(blocks: DataFrame, describe: DescribeHeader) -> DataFrame:
+    """Split each block on its own. Only its first and last record can be fragments; those are joined up apart."""
+    size, first_no = F.col("size"), F.col("first_no")
+    edges = _block_edges(blocks)
     at_edges = checkpoint(
-        edges.select("file", "block", size, offset, F.posexplode("ends").alias("end", "fragment"))
+        edges.select("file", "block", size, first_no, F.posexplode("ends").alias("end", "fragment"))
         .where(F.col("end") < size)
-        .groupBy("file", (offset + F.col("end") * (size - 1)).alias("record_no"))
+        .groupBy("file", (first_no + F.col("end") * (size - 1)).alias("record_no"))
         .agg(_joined("block", F.col("fragment")).alias("record"))
     )
     headers = at_edges.where(F.col("record_no") == 0).select("file", describe(F.col("record")).alias("header"))
     between_edges = (
-        split(edges.drop("ends").where(size > 2).join(headers, "file"))
-        .select("file", "header", offset, F.posexplode(F.slice(records, 2, size - 2)).alias("place", "record"))
-        .select("file", "header", (offset + F.col("place") + 1).alias("record_no"), "record")
+        _split_blocks(blocks, edges.drop("ends").where(size > 2).join(headers, "file"))
+        .select("file", "header", first_no, F.posexplode(F.slice("records", 2, size - 2)).alias("place", "record"))
+        .select("file", "header", (first_no + F.col("place") + 1).alias("record_no"), "record")
     )
     return between_edges.unionByName(at_edges.join(headers, "file"))

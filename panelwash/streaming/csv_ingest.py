@@ -28,7 +28,8 @@ def start_csv_ingest(
     """
 
     def update(arrivals: DataFrame, batch_id: int) -> None:
-        readings, quarantine = (BatchTable(arrivals.sparkSession, child(path, name)) for name in ("readings", "quarantine"))
+        readings = BatchTable(arrivals.sparkSession, child(path, "readings"))
+        quarantine = BatchTable(arrivals.sparkSession, child(path, "quarantine"))
         if quarantine.has_applied(batch_id):
             return
         # A file of zero bytes never shows up in the stream, so the folder is searched for new ones.
@@ -37,7 +38,8 @@ def start_csv_ingest(
             blank = blank.join(quarantine.read().where(F.isnull("record_no")), "file", "left_anti")
         arrivals = checkpoint(arrivals)
         exports = CsvExports.parse(arrivals, arrivals.select("file").union(blank))
-        readings.apply(keyed_readings(exports.accepted()).select("file", "file_id", "record_no", *MERGED_COLUMNS), batch_id)
+        usable = keyed_readings(exports.accepted())
+        readings.apply(usable.select("file", "file_id", "record_no", *MERGED_COLUMNS), batch_id)
         quarantine.apply(exports.rejects(include_missing_keys=True), batch_id)
 
     files = file_stream(spark, _FILE_SCHEMA, max_files).format("binaryFile").load(folder)

@@ -12,8 +12,7 @@ from panelwash.schema import KEY, SERIES
 from panelwash.skew import OrderedGroups, last_before
 from panelwash.sources.batch_table import BatchTable
 from panelwash.sources.files import child
-from panelwash.sources.scratch import checkpoint
-from panelwash.streaming.runner import start_updates
+from panelwash.streaming.runner import start_updates, with_stored_state
 from panelwash.study import VALID_RANGES, Ranges
 
 
@@ -23,33 +22,43 @@ def start_forward_fill(
     """Append each reading to ``<path>/filled``; one without a number in range takes its series' last good value.
 
     Micro-batches must come by ascending ``src_order``. Arrival decides, not time, so no row is ever revised.
-    ``<path>/last_good`` carries one value per series from batch to batch. It enters a batch as one more row
-    ahead of its series, which needs no join on a hot key.
+    ``<path>/last_good`` carries one value per series from batch to batch.
     """
-    number, good = F.col("value_numeric"), F.col("good")
+    number = F.col("value_numeric")
+    good = F.when(~is_out_of_range(F.col("variable"), number, ranges), number).alias("good")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         filled = BatchTable(batch.sparkSession, child(path, "filled"))
         carried = BatchTable(batch.sparkSession, child(path, "last_good"), key=SERIES)
-        usable = F.when(~is_out_of_range(F.col("variable"), number, ranges), number)
-        rows = keyed_readings(batch).select("src_order", *KEY, usable.alias("good"))
-        seeded = checkpoint(rows.unionByName(carried.lookup(rows), allowMissingColumns=True) if carried.version else rows)
-
-        value = F.coalesce(good, "earlier")
-        results = (
-            OrderedGroups.of(seeded, SERIES, ["src_order"])
-            .scan(earlier=last_before(good))
-            .where(F.col("time").isNotNull())
-            .select("src_order", *KEY, value.alias("value_numeric"), (good.isNull() & value.isNotNull()).alias("is_filled"))
-        )
-        latest = seeded.where(good.isNotNull()).groupBy(*SERIES)
+        seeded = with_stored_state(keyed_readings(batch).select("src_order", *KEY, good), carried)
         # The output goes first. If the job stops between the two, the replay still sees the old carried values.
-        filled.apply(results, batch_id)
-        carried.apply(latest.agg(F.max("src_order").alias("src_order"), F.max_by(good, "src_order").alias("good")), batch_id)
+        filled.apply(_filled(seeded), batch_id)
+        carried.apply(_last_good(seeded), batch_id)
 
     return start_updates(readings, path, update, every)
 
 
+def _filled(seeded: DataFrame) -> DataFrame:
+    """The batch's own rows, which unlike the carried ones have a time, with their usable values."""
+    good = F.col("good")
+    value = F.coalesce(good, "earlier")
+    return (
+        OrderedGroups.of(seeded, SERIES, ["src_order"])
+        .scan(earlier=last_before(good))
+        .where(F.col("time").isNotNull())
+        .with_columns(value_numeric=value, is_filled=good.isNull() & value.isNotNull())
+        .select("src_order", *KEY, "value_numeric", "is_filled")
+    )
+
+
+def _last_good(seeded: DataFrame) -> DataFrame:
+    return (
+        seeded.where(F.col("good").isNotNull())
+        .groupBy(*SERIES)
+        .agg(F.max("src_order").alias("src_order"), F.max_by("good", "src_order").alias("good"))
+    )
+
+
 def read_filled(spark: SparkSession, path: str) -> DataFrame:
     """The readings so far, each with its usable value and whether that was carried."""
     return BatchTable(spark, child(path, "filled")).read()

@@ -13,8 +13,7 @@ from panelwash.operators.timeline import MAX_PAUSE_HOURS, dated_readings, join_s
 from panelwash.schema import SERIES
 from panelwash.skew import OrderedGroups, max_before
 from panelwash.sources.batch_table import BatchTable
-from panelwash.sources.scratch import checkpoint
-from panelwash.streaming.runner import start_updates
+from panelwash.streaming.runner import start_updates, with_stored_state
 from panelwash.study import CATALOGUE
 
 _DAY_AND_VARIABLE = ("day", "variable")
@@ -73,9 +72,8 @@ def start_series_status(readings: DataFrame, path: str, every: str | None = None
             F.lit(0).cast("long").alias("n_out_of_order"),
             latest.alias("latest"),
         )
-        seeded = checkpoint(rows.unionByName(table.lookup(batch), allowMissingColumns=True) if table.version else rows)
         status = (
-            OrderedGroups.of(seeded, SERIES, ["src_order"])
+            OrderedGroups.of(with_stored_state(rows, table), SERIES, ["src_order"])
             .scan(reached=max_before(instant))
             .aggregate(
                 instant=F.max(instant),

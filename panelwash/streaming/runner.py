@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from panelwash.schema import RAW_SCHEMA
+from panelwash.sources.batch_table import BatchTable
 from panelwash.sources.files import child
+from panelwash.sources.scratch import checkpoint
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -33,3 +35,13 @@ def start_updates(
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", child(path, "_progress"))
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.foreachBatch(update).start()
+
+
+def with_stored_state(rows: DataFrame, state: BatchTable) -> DataFrame:
+    """A micro-batch's rows, followed by what earlier batches stored for the same keys.
+
+    Treating state as further rows, rather than joining it on, keeps a hot key from landing in one task.
+    """
+    if not state.version:
+        return rows
+    return rows.unionByName(checkpoint(state.lookup(rows)), allowMissingColumns=True)

@@ -14,7 +14,11 @@ from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
 def start_merging(readings: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Insert or update the keys of each micro-batch, however long after the first reading a repeat comes."""
-    return start_updates(readings, path, lambda rows, batch: MergedTable(rows.sparkSession, path).add(rows, batch), every)
+
+    def update(rows: DataFrame, batch_id: int) -> None:
+        MergedTable(rows.sparkSession, path).add(rows, batch_id)
+
+    return start_updates(readings, path, update, every)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:

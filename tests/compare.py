@@ -28,9 +28,11 @@ def stage_frame(select: str, data_dir: Path | str) -> pd.DataFrame:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Require the same column names, types and rows."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))]
+    exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, _ in order:
         if pa.types.is_floating(actual[name].type):

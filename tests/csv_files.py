@@ -22,7 +22,7 @@ class ParsedFile:
 
 def parse_export(file_id: int, content: str) -> ParsedFile:
     """Parse one export record by record."""
-    lines = io.StringIO(content.removeprefix("﻿"), newline="\n")
+    lines = io.StringIO(content.removeprefix("\ufeff"), newline="\n")
     header, *records = [record for record in csv.reader(lines) if record] or [[]]
     absent = [name for name in RAW_COLUMNS if name not in header]
     accepted = []

@@ -24,16 +24,18 @@ _RULES = pa.schema({"variable": "string", "lo": "double", "hi": "double", "iqr_k
 
 AWKWARD_TEXTS = (
     " padded ", "\t", "a,b", 'said "ok"', '"', '""', "back\\", 'a\\"b', "line\nbreak", "cr\rinside", "crlf\r\n",
-    "#hash", "﻿mark", "nul\0", "🙂", "￿", "long, \"text\"\n" * 2_000,
+    "#hash", "\ufeffmark", "nul\0", "🙂", "\uffff", "long, \"text\"\n" * 2_000,
 )
-_DIRTY_VALUES = (None, "", "NA", "n/a", "err", "inf", "1e999", "1d", "７", "6\xa0", " 7 ", "+5", ".5", "5.", "-0", "3\t")
+_DIRTY_VALUES = (None, "", "NA", "n/a", "err", "inf", "1e999", "1d", "７", "6\xa0")
+_ODD_NUMBERS = (" 7 ", "+5", ".5", "5.", "-0", "3\t")
+_ODD_VALUES = (_DIRTY_VALUES + _ODD_NUMBERS) * 3 + AWKWARD_TEXTS
 _ODD_TIMES = (
     None, "NA", "2024-02-30 10:00:00", "2024-03-09", "2024-03-09T10:00:00Z", "2024-03-09 24:00:00", "09:00:00",
     "2024-03-09 10:00:00 ", "2024-03-09 10:00:00\n", "2024-03-09 10:00:00.1234567", "0000-01-01 00:00:00",
     "0001-01-01 00:00:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59.999999", "9999-12-31 23:59:59.5",
     "2024-03-10 02:30:00", "2024-11-03 01:30:00",
 )
-_ODD_IDS = (None, "", "NULL", "hot ", "HOT", "é", "🙂", "￿", "a,\n'b\"")
+_ODD_IDS = (None, "", "NULL", "hot ", "HOT", "é", "🙂", "\uffff", "a,\n'b\"")
 _ODD_VARIABLES = (None, "nan", "Mood", " mood", "moo", "möod", "appCat_game", "cal", "sm", "note", "température")
 
 
@@ -60,7 +62,8 @@ def write_readings_file(path: Path, rows: Iterable[tuple]) -> None:
 def write_study(folder: Path, rows: Sequence[Cells] = (), late=(), clock: Sequence[Cells] = (), rules=()) -> str:
     """Write a study's tables. The readings are stored back to front, since physical order must not matter."""
     for name, table in (("readings", rows), ("clock_readings", clock)):
-        write_readings_file(folder / f"{name}.parquet", [(3 * place - 50, *row) for place, row in enumerate(table)][::-1])
+        numbered = [(3 * place - 50, *row) for place, row in enumerate(table)]
+        write_readings_file(folder / f"{name}.parquet", reversed(numbered))
     _write(folder / "late_readings.parquet", late, _LATE)
     _write(folder / "variable_rules.parquet", rules, _RULES)
     return str(folder)
@@ -111,7 +114,7 @@ def odd_rows(chance: random.Random, people: Sequence[str], occasions: int) -> li
         for variable, value in values.items():
             for _ in range(chance.choice([0, 1, 1, 1, 1, 1, 2])):
                 text = str(value * chance.choice([1] * 25 + [-3, 40]))
-                text = chance.choice(_DIRTY_VALUES * 3 + AWKWARD_TEXTS) if chance.random() < 0.2 else text
+                text = chance.choice(_ODD_VALUES) if chance.random() < 0.2 else text
                 owner = chance.choice(_ODD_IDS) if chance.random() < 0.03 else entity
                 name = chance.choice(_ODD_VARIABLES) if chance.random() < 0.03 else variable
                 rows.append((owner, time, name, text))

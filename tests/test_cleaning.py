@@ -64,7 +64,8 @@ def test_clock_order_changes_the_neighbours_but_not_the_keys(spark):
 
 
 def test_another_study_brings_its_own_columns_and_policy(spark):
-    rows = [(hour, 7, datetime(2024, 1, 1, hour), "pulse", value) for hour, value in enumerate([60.0, 61, 62, 66, 63, 20])]
+    pulses = [60.0, 61, 62, 66, 63, 20]
+    rows = [(hour, 7, datetime(2024, 1, 1, hour), "pulse", value) for hour, value in enumerate(pulses)]
     table = small_table(spark, rows, "row int, patient bigint, at timestamp_ntz, `sign.name` string, reading double")
     raw = as_readings(table, ColumnNames("patient", "at", "sign.name", "reading"), order="row")
     assert numbers_of(clean(raw, policy=OutlierPolicy(fenced=(), ranges={"pulse": (30, None)})))[3:] == [66, 63, 63]

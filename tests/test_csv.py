@@ -25,13 +25,13 @@ HEADER = "id,time,variable,value\n"
 
 EXPORTS = [
     "",
-    "﻿",
+    "\ufeff",
     "\n\r\n\n",
     HEADER,
     HEADER.rstrip(),
     "id,time,variable,Reading\nA,1,mood,5\nA,2\n",
     " id,time,variable,value\nA,1,mood,5\n",
-    "﻿\r\nid,time,variable,value\r\nA,1,mood,5\r\n\r\nA,2,note,\"one\r\n\r\ntwo\"\r\nA,3,mood,\"NA\"",
+    "\ufeff\r\nid,time,variable,value\r\nA,1,mood,5\r\n\r\nA,2,note,\"one\r\n\r\ntwo\"\r\nA,3,mood,\"NA\"",
     '"","value","ti""me","time","variable","id","id"\n"1"," 7 ",x,1,mood,A,B\n',
     '"two\nlines",id,time,variable,value\n0,A,1,mood,back\\\n1,A,2,mood,"back\\"\n',
     HEADER + 'A,1\nA,2,mood,5,extra\nA,3,mood,5,\n""\n \n,,,\n' + HEADER + "A,4,mood,6\n",
@@ -99,12 +99,14 @@ def test_rejects_keep_their_text_and_reason(spark, tmp_path):
         (3, 1, "too_many_fields", "A,1,mood,5,6"),
     ]
     assert_rows(exports.rejects().drop("file"), rejected)
-    assert_rows(exports.rejects(include_missing_keys=True).drop("file"), [*rejected, (3, 2, "missing_key", "NA,2,mood,5")])
+    rejected.append((3, 2, "missing_key", "NA,2,mood,5"))
+    assert_rows(exports.rejects(include_missing_keys=True).drop("file"), rejected)
 
 
 def test_an_index_column_shifts_nothing_and_file_order_decides_what_is_first(spark, tmp_path):
     earlier = ",id,time,variable,value\n0,D,08:00:00,battery,\n1,D,08:00:00,battery,oops\n2,D,08:00:00,battery,6\n"
-    later = "value,id,time,variable\n8,D,08:00:00,battery\n5,D,8:00:00,battery\n5,,09:00:00,battery\nNA,D,10:00:00,battery"
+    later = "value,id,time,variable\n8,D,08:00:00,battery\n5,D,8:00:00,battery\n"
+    later += "5,,09:00:00,battery\nNA,D,10:00:00,battery"
     readings = read_readings(spark, write_files(tmp_path, {"9.csv": earlier, "10.csv": later}))
     assert_rows(
         merge_duplicates(readings).drop("id", "variable"),

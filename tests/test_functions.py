@@ -22,8 +22,9 @@ def assert_maps(spark, expression, expected: dict) -> None:
 
 def test_only_finite_decimal_numbers_parse(spark):
     numbers = {" 7 ": 7.0, "1e3": 1000.0, "+5": 5.0, ".5": 0.5, "5.": 5.0, "-2\t": -2.0, "\r\n1E-2\f": 0.01}
-    junk = ["", ".", "1e", "NaN", "True", "1,5", "1d", "1f", "0x1p3", "1_000", "inf", "1e999", "٣", "6\xa0", "1 2", None]
-    assert_maps(spark, to_number(F.col("text")), numbers | dict.fromkeys([*junk, "1" * 100_000 + "x"]))
+    junk = ["", ".", "1e", "NaN", "True", "1,5", "1d", "1f", "0x1p3", "1_000", "inf", "1e999"]
+    junk += ["٣", "6\xa0", "1 2", None, "1" * 100_000 + "x"]
+    assert_maps(spark, to_number(F.col("text")), numbers | dict.fromkeys(junk))
 
 
 def test_missing_tokens_match_exactly(spark):
@@ -39,13 +40,13 @@ def test_lists_match_any_text_literally(spark):
 
 
 def test_instants_ignore_the_time_zone_and_reject_other_forms(spark):
-    skipped_by_daylight_saving = "2024-03-10 02:30:59.999999"
+    in_skipped_hour = "2024-03-10 02:30:59.999999"
     undated = ["2024-02-30 10:00:00", "2024-03-10", "2024-3-10 1:00:00", "2024-03-10 24:00:00", "0000-01-01 00:00:00"]
     undated = dict.fromkeys([*undated, "2024-03-10 10:00:00\n", "2024-03-10T10:00:00"])
     text = F.col("text")
-    assert_maps(spark, to_instant(text), {skipped_by_daylight_saving: datetime(2024, 3, 10, 2, 30, 59, 999999)} | undated)
-    assert_maps(spark, to_whole_second(text), {skipped_by_daylight_saving: datetime(2024, 3, 10, 2, 30, 59)} | undated)
-    assert_maps(spark, to_day(text), {skipped_by_daylight_saving: date(2024, 3, 10)} | undated)
+    assert_maps(spark, to_instant(text), {in_skipped_hour: datetime(2024, 3, 10, 2, 30, 59, 999999)} | undated)
+    assert_maps(spark, to_whole_second(text), {in_skipped_hour: datetime(2024, 3, 10, 2, 30, 59)} | undated)
+    assert_maps(spark, to_day(text), {in_skipped_hour: date(2024, 3, 10)} | undated)
     since_midnight = seconds_between(to_instant(F.lit("2024-03-10 00:00:00")), to_instant(text))
     assert_maps(spark, since_midnight, {"2024-03-10 04:00:00.5": 14400.5})
 

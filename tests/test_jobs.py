@@ -75,7 +75,8 @@ def test_the_command_line_profiles_and_cleans_a_csv_file(spark, tmp_path, export
 
 def test_the_command_line_ingests_parquet_without_an_order_column(spark, tmp_path, odd_study, caplog):
     source = tmp_path / "plain.parquet"
-    pq.write_table(pq.read_table(f"{odd_study}/readings.parquet").sort_by("src_order").drop_columns("src_order"), source)
+    in_order = pq.read_table(f"{odd_study}/readings.parquet").sort_by("src_order")
+    pq.write_table(in_order.drop_columns("src_order"), source)
     main(["ingest", "--input", str(source), "--output", str(tmp_path / "out")])
     stored = pq.read_table(tmp_path / "out" / "merged")
     assert_same_table(stored.drop_columns("record_index"), inputs.merged(spark, odd_study).toArrow())
@@ -130,7 +131,7 @@ def test_every_reading_is_either_accepted_or_rejected_unchanged(spark, tmp_path,
 def test_rules_with_an_unknown_fill_method_are_reported(spark, tmp_path, odd_study, caplog):
     with caplog.at_level(logging.WARNING):
         run_rule_cleaning(inputs.raw(spark, odd_study), load_table(spark, odd_study, "variable_rules"), str(tmp_path))
-    assert pq.read_table(tmp_path / "unknown_fill_methods").to_pylist() == [{"variable": "screen", "fill_method": "spline"}]
+    assert_rows(spark.read.parquet(str(tmp_path / "unknown_fill_methods")), [("screen", "spline")])
     assert "1 rule(s) name an unknown fill method" in caplog.text
 
 
@@ -152,7 +153,8 @@ def test_recleaning_gives_a_full_cleaning_and_writes_only_touched_series(spark,
     assert files_in(tmp_path) == stored
 
     table = CleanedTable(spark, str(tmp_path)).read().select(*MERGED_COLUMNS).toArrow()
-    assert_same_table(table, run_sql(f"{cleaning.DELIVERED_STAGES} SELECT {', '.join(MERGED_COLUMNS)} FROM cleaned", odd_study))
+    anew = f"{cleaning.DELIVERED_STAGES} SELECT {', '.join(MERGED_COLUMNS)} FROM cleaned"
+    assert_same_table(table, run_sql(anew, odd_study))
     assert pq.read_table(next(tmp_path.glob("_parts/*=2/*"))).num_rows == touched.num_rows < table.num_rows
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -60,7 +60,8 @@ def test_mood_estimates_are_those_of_least_squares(spark, odd_study):
     rows = stage_frame(
         """SELECT id, time, mood.value_numeric AS mood, 1 AS one, valence.value_numeric AS valence,
                   arousal.value_numeric AS arousal, usual
-           FROM (SELECT *, avg(value_numeric) OVER (PARTITION BY id) AS usual FROM masked WHERE variable = 'mood') AS mood
+           FROM (SELECT *, avg(value_numeric) OVER (PARTITION BY id) AS usual
+                 FROM masked WHERE variable = 'mood') AS mood
            JOIN (SELECT * FROM masked WHERE variable = 'circumplex.valence') AS valence USING (id, time)
            JOIN (SELECT * FROM masked WHERE variable = 'circumplex.arousal') AS arousal USING (id, time)""",
         odd_study,
@@ -91,7 +92,7 @@ def test_day_scores_are_mahalanobis_distances(spark, odd_study):
     days = daily_matrix(odd_study, KEY_VARIABLES).dropna()
     centred = (days - days.mean()).to_numpy()
     scores = (centred @ np.linalg.inv(days.cov()) * centred).sum(axis=1)
-    expected = [(*key, *means, score, bool(score > 11.345)) for key, means, score in zip(days.index, days.values, scores)]
+    expected = days.assign(score=scores, is_unusual=scores > 11.345).reset_index().values
     assert_rows(models.unusual_days(spark, odd_study), expected)
 
 
@@ -174,7 +175,7 @@ def test_multiple_imputation_undoes_the_bias_of_selective_gaps(spark):
     mood = 6 + activity + chance.normal(0, 0.5, 3_000)
     hidden = chance.random(3_000) < np.where(activity < 0, 0.7, 0.1)
     rows = [
-        (f"P{row // 10}", date(2024, 3, 1) + timedelta(row % 10), None if hidden[row] else mood[row], activity[row], None)
+        (f"P{row // 10}", date(2024, 3, 1 + row % 10), None if hidden[row] else mood[row], activity[row], None)
         for row in range(3_000)
     ]
     panel = small_table(spark, rows, "id string, day date, mood double, activity double, screen double")

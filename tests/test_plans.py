@@ -50,7 +50,8 @@ def test_cleaning_sorts_once(spark, small_study):
 
 
 def test_sorted_output_needs_no_shuffle_of_its_own(either_spark, odd_study):
-    plan = physical_plan(merge_and_sort(inputs.raw(either_spark, odd_study), lambda series: impute(mask_outliers(series))))
+    raw = inputs.raw(either_spark, odd_study)
+    plan = physical_plan(merge_and_sort(raw, lambda series: impute(mask_outliers(series))))
     assert count_shuffles(plan) == plan.count("rangepartitioning") == 1
 
 

@@ -58,6 +58,7 @@ def test_left_out_records_leave_holes_in_the_numbering(spark):
 
 
 def test_the_default_participant_is_the_first_with_a_full_key(spark):
-    raw = readings(spark, [("A", "NA", "mood", "1"), ("#NA", "1", "mood", "2"), ("C", "1", "mood", "3"), ("B", "1", "x", "4")])
+    rows = [("A", "NA", "mood", "1"), ("#NA", "1", "mood", "2"), ("C", "1", "mood", "3"), ("B", "1", "x", "4")]
+    raw = readings(spark, rows)
     assert_rows(entity_slice(raw).select("value"), [("4",)])
     assert_rows(entity_slice(raw, "C").select("value"), [("3",)])

@@ -60,7 +60,8 @@ def test_repeated_removal_matches_a_plain_loop(either_spark, odd_study):
     expected = []
     for (entity, variable), rows in each_series("merged", f"{IN_CATALOGUE} AND value_numeric IS NOT NULL", odd_study):
         passes = removal_passes(rows.value_numeric.to_numpy(), variable == "mood")
-        expected += [(entity, time, variable, value, n) for time, value, n in zip(rows.time, rows.value_numeric, passes) if n]
+        judged = zip(rows.time, rows.value_numeric, passes)
+        expected += [(entity, time, variable, value, n) for time, value, n in judged if n]
     assert max(row[-1] for row in expected) > 2
     assert_rows(outliers.mask_outliers_until_stable(either_spark, odd_study), expected)
 
@@ -96,14 +97,20 @@ def test_the_sample_holds_whole_gappy_series_and_ignores_the_layout(spark, small
 
     chosen = sample.group_by(["id", "variable"]).aggregate([])
     assert sorted(chosen["variable"].to_pylist()) == ["activity"] * 3 + ["mood"] * 3 + ["screen"] * 3
-    assert_same_table(sample, run_sql(gaps.FILL_CANDIDATES_SQL, small_study).join(chosen, chosen.column_names, join_type="inner"))
+    every_series = run_sql(gaps.FILL_CANDIDATES_SQL, small_study)
+    assert_same_table(sample, every_series.join(chosen, chosen.column_names, join_type="inner"))
     known_share = sample.to_pandas().groupby(["id", "variable"]).value_numeric.agg(lambda values: values.notna().mean())
     assert known_share.between(0, 1, inclusive="neither").all()
 
 
 @pytest.mark.parametrize(
     "query",
-    [gaps.smooth_and_fill_series, gaps.sample_series_for_review, outliers.mask_outliers_until_stable, outliers.robust_series_levels],
+    [
+        gaps.smooth_and_fill_series,
+        gaps.sample_series_for_review,
+        outliers.mask_outliers_until_stable,
+        outliers.robust_series_levels,
+    ],
 )
 def test_no_readings_give_no_rows(spark, empty_study, query):
     assert query(spark, empty_study).collect() == []

@@ -15,8 +15,12 @@ from tests.compare import stage_frame
 @pytest.fixture(params=["generated", "odd", "empty"])
 def case(request, spark, cutting_spark, data_root, odd_study, empty_study):
     """A session and a study. The generated one is large enough for the sketches to start discarding."""
-    generated = str(data_root / "sf0.01")
-    return {"generated": (spark, generated), "odd": (cutting_spark, odd_study), "empty": (spark, empty_study)}[request.param]
+    cases = {
+        "generated": (spark, str(data_root / "sf0.01")),
+        "odd": (cutting_spark, odd_study),
+        "empty": (spark, empty_study),
+    }
+    return cases[request.param]
 
 
 def sorted_numbers(study: str, by: list[str]) -> dict[tuple, np.ndarray]:

@@ -45,7 +45,8 @@ def test_every_window_agrees_with_a_plain_one(cutting_spark):
 
     group = Window.partitionBy("group")
     ordered = group.orderBy("place")
-    earlier, later = ordered.rowsBetween(Window.unboundedPreceding, -1), ordered.rowsBetween(1, Window.unboundedFollowing)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    later = ordered.rowsBetween(1, Window.unboundedFollowing)
     expected = {
         "position": F.count("*").over(earlier),
         "before": F.last(x, True).over(earlier),

@@ -73,7 +73,8 @@ def test_cleaning(spark, odd_study, replay):
 
 
 def test_alerts_are_raised_once(spark, odd_study, replay):
-    fences = {(row["id"], row["variable"]): row for row in run_sql(outliers.IQR_FENCES_SQL, odd_study).to_pylist() if row["iqr"]}
+    quartiles = run_sql(outliers.IQR_FENCES_SQL, odd_study).to_pylist()
+    fences = {(row["id"], row["variable"]): row for row in quartiles if row["iqr"]}
     expected = []
     for row in arrivals(odd_study, "value_numeric IS NOT NULL"):
         fence = fences.get((row.id, row.variable))
@@ -93,7 +94,8 @@ def test_forward_fill(cutting_spark, odd_study, replay):
             last_good[row.id, row.variable] = row.value_numeric
         value = last_good.get((row.id, row.variable))
         expected.append((row.src_order, row.id, row.time, row.variable, value, not good and value is not None))
-    assert_rows(forward_fill.read_filled(cutting_spark, replay(cutting_spark, forward_fill.start_forward_fill)), expected)
+    path = replay(cutting_spark, forward_fill.start_forward_fill)
+    assert_rows(forward_fill.read_filled(cutting_spark, path), expected)
 
 
 def test_series_status(cutting_spark, odd_study, replay):
@@ -101,9 +103,10 @@ def test_series_status(cutting_spark, odd_study, replay):
     for row in arrivals(odd_study, "instant IS NOT NULL"):
         series[row.id, row.variable].append(row)
     for key, rows in series.items():
-        overtaken = sum(any(earlier.instant > row.instant for earlier in rows[:place]) for place, row in enumerate(rows))
-        numbers = [(row.instant, row.src_order, row.time, row.value_numeric) for row in rows if row.value_numeric is not None]
-        expected.append((*key, len(rows), overtaken, *max(numbers, default=[None] * 4)[2:]))
+        overtaken = sum(any(seen.instant > row.instant for seen in rows[:place]) for place, row in enumerate(rows))
+        numbers = [(row.instant, row.src_order, row.time, row.value_numeric) for row in rows]
+        latest = max((entry for entry in numbers if entry[-1] is not None), default=[None] * 4)
+        expected.append((*key, len(rows), overtaken, *latest[2:]))
     path = replay(cutting_spark, monitoring.start_series_status)
     assert_rows(monitoring.read_series_status(cutting_spark, path), expected)
 
