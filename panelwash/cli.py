@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwash.functions.times import clock_order
 from panelwash.operators.fill import FILL_METHODS
-from panelwash.plans import cleaning, deliveries, full_run, ingest, profiling
+from panelwash.plans import cleaning, deliveries, full_run, ingest, modelling, profiling
 from panelwash.plans.resumable import ResumableCleaning
 from panelwash.schema import DEFAULT_NAMES, ColumnNames
 from panelwash.session import build_session
@@ -72,6 +72,16 @@ def _update(readings: DataFrame, options: argparse.Namespace) -> None:
     deliveries.reclean_after_deliveries(readings, late, cleaned, options.method, _policy(options))
 
 
+def _forecast(readings: DataFrame, options: argparse.Namespace) -> None:
+    """Forecast held-out daily moods and compare with carrying the last one forward."""
+    modelling.run_forecast(readings, options.output)
+
+
+def _impute_multiply(readings: DataFrame, options: argparse.Namespace) -> DataFrame:
+    """Draw several completions of the daily panel and show the pooled means."""
+    return modelling.run_multiple_imputation(readings, options.output).orderBy("variable")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all jobs and their options."""
     common = argparse.ArgumentParser(add_help=False)
@@ -109,6 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("ingest", _ingest)
     add("export", _export)
     add("update", _update, settings).add_argument("--late", required=True, help="a Parquet table of late readings")
+    add("forecast", _forecast)
+    add("multiple-imputation", _impute_multiply)
     return parser
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from panelwash.study import APP_VARIABLES
 
 _PROFILES_PER_TASK = 100_000
 _MAX_ITERATIONS = 300
+
+# A single start sometimes ends in a poor local optimum, so the best of a few is kept.
+_STARTS_COMPARED = 3
 _MAX_STARTS = 20
 
 
@@ -61,10 +65,19 @@ def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     # The starting centres depend on how rows are laid out, so the layout is made a function of the data alone.
     points = distinct.repartition(math.ceil(n_distinct / _PROFILES_PER_TASK), "profile").sortWithinPartitions("profile")
     features = array_to_vector(F.col("profile"))
+    fits = list(islice(_complete_fits(checkpoint(points.withColumn("features", features)), k, seed), _STARTS_COMPARED))
+    if not fits:
+        raise ArithmeticError(f"k-means left a cluster empty from {_MAX_STARTS} different starts")
+    # Rounding lets the earliest of equally good fits win, whatever the order in which their costs were summed.
+    best = min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    return best.transform(profiles.withColumn("features", features))
+
+
+def _complete_fits(points: DataFrame, k: int, seed: int) -> Iterator[KMeansModel]:
+    """Fits without an empty cluster, from different starts. Random starts take over if k-means|| keeps failing."""
     kmeans = KMeans(predictionCol="cluster", weightCol="count", k=k, maxIter=_MAX_ITERATIONS, tol=1e-6)
     for start in range(_MAX_STARTS):
-        kmeans.setParams(seed=seed + start, initMode="random" if start else "k-means||")
-        model = kmeans.fit(points.withColumn("features", features))
+        kmeans.setParams(seed=seed + start, initMode="k-means||" if start < _STARTS_COMPARED else "random")
+        model = kmeans.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model.transform(profiles.withColumn("features", features))
-    raise ArithmeticError(f"k-means left a cluster empty from {_MAX_STARTS} different starts")
+            yield model

@@ -21,14 +21,20 @@ from panelwash.sources.scratch import checkpoint
 from panelwash.sources.tables import small_table
 from panelwash.study import MODELLED_VARIABLES
 
+N_IMPUTATIONS = 10
+
 # Uncorrelated pseudo-rows added to each fit, which keep the covariance invertible on tiny or collinear panels.
 _PRIOR_ROWS = 1.0
+_NO_VARIANCE = 1e-12
 _CONVERGED = 1e-8
 _MAX_ITERATIONS = 2_000
 
 
 def draw_completions(
-    panel: DataFrame, variables: Sequence[str] = MODELLED_VARIABLES, n_imputations: int = 10, seed: int = 42
+    panel: DataFrame,
+    variables: Sequence[str] = MODELLED_VARIABLES,
+    n_imputations: int = N_IMPUTATIONS,
+    seed: int = 42,
 ) -> DataFrame:
     """One row per ``imputation``, participant day and variable, with its ``value`` and ``is_imputed``.
 
@@ -169,4 +175,4 @@ def _fit_normal(patterns: Sequence[Pattern]) -> tuple[np.ndarray, np.ndarray]:
 def _square_root(covariance: np.ndarray) -> np.ndarray:
     """The symmetric matrix that turns independent standard normal draws into draws with this covariance."""
     variances, directions = np.linalg.eigh(covariance)
-    return (directions * np.sqrt(np.where(variances > _CONVERGED**1.5, variances, 0))) @ directions.T
+    return (directions * np.sqrt(np.where(variances > _NO_VARIANCE, variances, 0))) @ directions.T

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +15,6 @@ from panelwash.operators.timeline import column_name
 from panelwash.sources.scratch import checkpoint
 from panelwash.study import MOOD_SCALE
 
-log = logging.getLogger(__name__)
-
 # Values are screened by their scales rather than by fences, since fences would be learned from the future too.
 _SCALES = {"mood": MOOD_SCALE, "circumplex.valence": (-2, 2), "circumplex.arousal": (-2, 2), "activity": (0, 1)}
 
@@ -31,7 +27,7 @@ def forecast_next_day_mood(merged: DataFrame, holdout_parts: int = 5) -> DataFra
 
     A case is a day with a mood that follows another. The latest ``1 / holdout_parts`` of each participant's
     cases are held out. A ridge regression on the rest predicts the change in mood from earlier days and the
-    calendar. The errors of forecast and baseline are logged.
+    calendar.
     """
     cases, predictors = _cases(merged, holdout_parts)
     training = cases.where(~F.col("held_out")).withColumn("label", F.col("actual") - F.col("baseline"))
@@ -42,9 +38,7 @@ def forecast_next_day_mood(merged: DataFrame, holdout_parts: int = 5) -> DataFra
         change = model.intercept + linear_form(model.coefficients, map(F.col, predictors))
 
     forecast = clip(F.col("baseline") + change, *MOOD_SCALE)
-    forecasts = cases.where("held_out").select("id", "day", "actual", "baseline", forecast.alias("forecast"))
-    log.info("next-day mood errors: %s", forecast_errors(forecasts).first().asDict())
-    return forecasts
+    return cases.where("held_out").select("id", "day", "actual", "baseline", forecast.alias("forecast"))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

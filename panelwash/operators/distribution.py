@@ -168,11 +168,13 @@ class Distributions:
 
         nearby = F.sequence(F.floor(grid_position(-reach)).cast("int"), F.ceil(grid_position(reach)).cast("int"))
         z = (x - centre) / bandwidth
+        # Clipping removes the rounding error from the mean of many equal values.
+        pool_mean = clip(F.avg("value_numeric"), F.min("value_numeric"), F.max("value_numeric"))
         sums = (
             observed_values(self._values, *variables)
             .join(F.broadcast(layout), "variable")
             .groupBy("variable", pool.alias("pool"))
-            .agg(F.avg("value_numeric").alias("centre"), F.count("*").alias("weight"))
+            .agg(pool_mean.alias("centre"), F.count("*").alias("weight"))
             .join(F.broadcast(layout), "variable")
             .withColumn("grid_index", F.explode(nearby))
             .groupBy("variable", "grid_index")

@@ -12,8 +12,8 @@ from panelwash.functions.times import to_whole_second
 from panelwash.operators.selection import keyed_readings
 from panelwash.schema import KEY, MERGED_COLUMNS, SERIES, require_readings
 
-# The key in the order that series windows sort by, so that they can reuse the sort of the merge.
-_SERIES_KEY = (*SERIES, "time")
+# Keeping a text makes Spark aggregate by sorting. Readings arrive roughly by time, so this order sorts fastest.
+_KEY_BY_TIME = ("time", *SERIES)
 
 
 def merge_duplicates(readings: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def merge_duplicates(readings: DataFrame) -> DataFrame:
     return merge_readings(readings).select(*MERGED_COLUMNS)
 
 
-def merge_readings(readings: DataFrame, by: Sequence[str] = _SERIES_KEY, *further: Column) -> DataFrame:
+def merge_readings(readings: DataFrame, by: Sequence[str] = _KEY_BY_TIME, *further: Column) -> DataFrame:
     """Merge the raw readings that agree in ``by``, also giving their number and the first text's ``value_order``."""
     return (
         keyed_readings(readings)
@@ -65,7 +65,7 @@ def as_tallies(readings: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
-def combine_tallies(tallies: DataFrame, *further: Column, by: Sequence[str] = _SERIES_KEY) -> DataFrame:
+def combine_tallies(tallies: DataFrame, *further: Column, by: Sequence[str] = _KEY_BY_TIME) -> DataFrame:
     """One tally per key, with its mean as ``value_numeric`` and any ``further`` aggregates."""
     return (
         tallies.groupBy(*by)

@@ -40,12 +40,14 @@ def distinct_keys(readings: DataFrame) -> DataFrame:
     return keys.join(F.broadcast(two_counts), "column_name")
 
 
-def time_range(readings: DataFrame) -> DataFrame:
+def time_range(readings: DataFrame, already_merged: bool = False) -> DataFrame:
     """The range of the clock times in seconds, per id and for the whole table (id ``WHOLE_TABLE``).
 
-    One label that is no clock time voids a range. ``n_unparsed`` counts the distinct keys with such a label.
+    One label that is no clock time voids a range. ``n_unparsed`` counts the distinct keys with such a label;
+    for readings that are ``already_merged``, that takes no shuffle of the keys.
     """
     seconds = F.col("seconds")
+    count_keys = F.count if already_merged else F.count_distinct
     per_id = (
         readings.where(has_full_key())
         .withColumn("seconds", clock_seconds(F.col("time")))
@@ -53,7 +55,7 @@ def time_range(readings: DataFrame) -> DataFrame:
         .agg(
             F.min(seconds).alias("low"),
             F.max(seconds).alias("high"),
-            F.count_distinct(F.when(seconds.isNull(), F.struct("time", "variable"))).alias("n_unparsed"),
+            count_keys(F.when(seconds.isNull(), F.struct("time", "variable"))).alias("n_unparsed"),
         )
     )
     overall = per_id.agg(F.lit(WHOLE_TABLE), F.min("low"), F.max("high"), F.coalesce(F.sum("n_unparsed"), F.lit(0)))

@@ -30,8 +30,8 @@ def gap_runs(series: OrderedGroups) -> DataFrame:
         .where(number.isNull())
         .aggregate(
             "run",
-            first_time=F.min("time"),
-            last_time=F.max("time"),
+            first_time=F.min_by("time", series.place),
+            last_time=F.max_by("time", series.place),
             n_rows=F.count("*"),
             kind=kind,
             value_before=before,
@@ -51,10 +51,10 @@ def stuck_value_runs(series: OrderedGroups, min_length: int = 5) -> DataFrame:
         .scan(changes=count_before(changed))
         .aggregate(
             (F.col("changes") + changed.cast("long")).alias("run"),
-            first_time=F.min("time"),
-            last_time=F.max("time"),
+            first_time=F.min_by("time", series.place),
+            last_time=F.max_by("time", series.place),
             n_values=F.count("*"),
-            value_numeric=F.min_by(number, "time"),
+            value_numeric=F.min_by(number, series.place),
         )
         .where(F.col("n_values") >= min_length)
         .drop("run")

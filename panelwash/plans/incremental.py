@@ -30,9 +30,16 @@ class MergedTable(BatchTable):
             return
         tallies = as_tallies(readings, F.col("src_order").alias("last_order"), F.lit(True).alias(IS_NEW))
         if self.version:
-            tallies = tallies.unionByName(self.lookup(tallies).drop("value_numeric").withColumn(IS_NEW, F.lit(False)))
-        history = F.max("last_order").alias("last_order"), F.every(IS_NEW).alias(IS_NEW)
-        self.apply(combine_tallies(tallies, *history), batch)
+            series_day = F.xxhash64(*SERIES, F.substring_index("time", " ", 1))
+            stored = self.lookup_near(readings, series_day).drop("value_numeric").withColumn(IS_NEW, F.lit(False))
+            tallies = tallies.unionByName(stored)
+        merged = combine_tallies(
+            tallies,
+            F.max("last_order").alias("last_order"),
+            F.every(IS_NEW).alias(IS_NEW),
+            F.some(IS_NEW).alias("touched"),
+        )
+        self.apply(merged.where("touched").drop("touched"), batch)
 
 
 class CleanedTable(BatchTable):

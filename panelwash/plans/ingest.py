@@ -14,7 +14,7 @@ from panelwash.schema import DEFAULT_NAMES, ColumnNames, require_readings
 from panelwash.sources.csv_exports import CsvExports
 from panelwash.sources.csv_output import write_readings
 from panelwash.sources.files import child
-from panelwash.sources.tables import save_table
+from panelwash.sources.tables import save_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -44,10 +44,16 @@ def validate_readings(readings: DataFrame, output: str) -> DataFrame:
 
 
 def ingest_readings(readings: DataFrame, output: str) -> DataFrame:
-    """Store the merged and numbered readings as ``<output>/merged``, and return that table."""
+    """Store the merged and numbered readings as ``<output>/merged``, and return that table.
+
+    ``<output>/ingest_report`` says how many rows were read, kept and removed.
+    """
     stored = save_table(number_readings(readings), child(output, "merged"))
     n_read, n_kept = readings.count(), stored.count()
-    log.info("read %d rows, kept %d, removed %d as repeats or without a full key", n_read, n_kept, n_read - n_kept)
+    counts = (n_read, n_kept, n_read - n_kept)
+    report = small_table(readings.sparkSession, [counts], "rows_read bigint, rows_kept bigint, rows_removed bigint")
+    save_table(report, child(output, "ingest_report"))
+    log.info("read %d rows, kept %d, removed %d as repeats or without a full key", *counts)
     return stored
 
 

@@ -44,7 +44,8 @@ def write_profile(merged: DataFrame, output: str) -> DataFrame:
             for name, report in reports.items():
                 saving[name] = pool.submit(inheritable_thread_target(spark)(save_table), report, child(folder, name))
 
-        save(columns=table_profile(merged), keys=distinct_keys(merged), time_range=time_range(merged))
+        save(columns=table_profile(merged), keys=distinct_keys(merged))
+        save(time_range=time_range(merged, already_merged=True))
         distributions = Distributions(merged, CATALOGUE)
         save(statistics=distributions.describe())
         save(histograms=distributions.histogram(KEY_VARIABLES))

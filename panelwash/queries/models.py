@@ -4,18 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwash.models import (
-    anomalies,
-    clusters,
-    completions,
-    forecast,
-    low_rank,
-    missingness,
-    mood_effects,
-    mood_regression,
-)
-from panelwash.operators.timeline import daily_means
+from panelwash.models import anomalies, clusters, low_rank, missingness, mood_effects, mood_regression
+from panelwash.plans import modelling
 from panelwash.queries import inputs
+from panelwash.sources.scratch import scratch_path
 from panelwash.study import KEY_VARIABLES, MODELLED_VARIABLES
 
 
@@ -41,7 +33,7 @@ def missingness_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_next_day_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out forecasts of the next day's mood beside the mood carried forward."""
-    return forecast.forecast_next_day_mood(inputs.merged(spark, data_dir))
+    return modelling.run_forecast(inputs.raw(spark, data_dir), scratch_path(spark, "forecast"))
 
 
 def cluster_participants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +48,4 @@ def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiple_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean daily ratings, activity and screen use with their uncertainty, pooled over ten completions."""
-    panel = daily_means(inputs.masked(spark, data_dir, MODELLED_VARIABLES), MODELLED_VARIABLES)
-    return completions.pool_means(completions.draw_completions(panel))
+    return modelling.run_multiple_imputation(inputs.raw(spark, data_dir), scratch_path(spark, "imputation"))

@@ -71,6 +71,11 @@ class OrderedGroups:
         """Whether any group had to be cut."""
         return self.chunked is not None
 
+    @property
+    def place(self) -> Column:
+        """One column that sorts like the order, for aggregates such as ``min_by``."""
+        return sort_key(self.order)
+
     def transform(self, step: Step) -> OrderedGroups:
         """Apply a row-by-row step. It must keep all rows, and the columns that it does not know."""
         return replace(self, whole=step(self.whole), chunked=None if self.chunked is None else step(self.chunked))
@@ -126,7 +131,7 @@ class OrderedGroups:
             return replace(self, whole=whole)
 
         chunk = (*self.keys, CHUNK)
-        summaries = {name: scan.summary(name, sort_key(self.order)) for name, scan in scans.items()}
+        summaries = {name: scan.summary(name, self.place) for name, scan in scans.items()}
         carried = _run(sourced.chunked.groupBy(*chunk).agg(*_aliased(summaries)), scans, self.keys, (CHUNK,))
         carried = carried.select(*chunk, F.struct(*scans).alias("_carried"))
         combined = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}

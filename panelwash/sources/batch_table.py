@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -107,6 +107,14 @@ class BatchTable:
         wanted = broadcast_if_small(rows.select(*self._key).distinct())
         return self._latest(self._scan().join(wanted, self._key, "left_semi"))
 
+    def lookup_near(self, rows: DataFrame, vicinity: Column) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in ``vicinity``, a coarse function of the key.
+
+        This returns more than :meth:`lookup`, but spares the table a shuffle for far larger batches.
+        """
+        wanted = broadcast_if_small(rows.select(vicinity.alias("_vicinity")).distinct())
+        return self._latest(self._scan().join(wanted, vicinity == F.col("_vicinity"), "left_semi"))
+
     def unused_folders(self) -> list[str]:
         """The part folders of stopped batches and older versions. They can be deleted while no job is running."""
         versions = self._files.names(self._parts)
