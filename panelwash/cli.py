@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwash.functions.times import clock_order
@@ -16,12 +17,23 @@ from panelwash.schema import DEFAULT_NAMES, ColumnNames
 from panelwash.session import build_session
 from panelwash.sources.files import Files, child
 from panelwash.sources.tables import read_parquet_readings
+from panelwash.streaming import alerts, csv_ingest, forward_fill, monitoring, tables
+from panelwash.streaming.runner import stream_readings
 from panelwash.study import CATALOGUE, FENCE_WIDTH, VALID_RANGES, OutlierPolicy
 
 Job = Callable[[DataFrame, argparse.Namespace], DataFrame | None]
 
 _ROWS_SHOWN = 200
 
+# The streaming jobs that need nothing but a stream of readings.
+_PLAIN_STREAMS = {
+    "merged": tables.start_merging,
+    "forward-fill": forward_fill.start_forward_fill,
+    "daily-quality": monitoring.start_daily_quality,
+    "series-status": monitoring.start_series_status,
+    "recording-spells": monitoring.start_recording_spells,
+}
+
 
 def _run(readings: DataFrame, options: argparse.Namespace) -> DataFrame:
     """Profile and clean in one go, and show the audit counts."""
@@ -82,15 +94,37 @@ def _impute_multiply(readings: DataFrame, options: argparse.Namespace) -> DataFr
     return modelling.run_multiple_imputation(readings, options.output).orderBy("variable")
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table current from a folder in which Parquet readings, or for csv-ingest CSV files, keep landing."""
+    path = child(options.output, options.table)
+    if options.table == "csv-ingest":
+        csv_ingest.start_csv_ingest(spark, options.input, path, options.every).awaitTermination()
+        return
+
+    readings = stream_readings(spark, options.input)
+    if options.table == "cleaned":
+        query = tables.start_cleaning(readings, path, options.every, options.method, _policy(options))
+    elif options.table == "alerts":
+        if options.history is None:
+            raise ValueError("alerts need --history, the readings from which to learn the fences")
+        history = read_parquet_readings(spark, options.history)
+        query = alerts.start_outlier_alerts(readings, path, history, options.every, _policy(options))
+    else:
+        query = _PLAIN_STREAMS[options.table](readings, path, options.every)
+    query.awaitTermination()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all jobs and their options."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--input", required=True, help="a CSV file or folder, or a Parquet table")
     common.add_argument("--output", required=True, help="the folder that receives the job's subfolders")
-    common.add_argument("--format", choices=("csv", "parquet"), help="default: csv, unless named *.parquet")
-    common.add_argument("--columns", nargs=4, default=DEFAULT_NAMES, metavar=("ID", "TIME", "VARIABLE", "VALUE"))
     common.add_argument("--master", help="the Spark master; leave it out under spark-submit")
 
+    layout = argparse.ArgumentParser(add_help=False)
+    layout.add_argument("--format", choices=("csv", "parquet"), help="default: csv, unless named *.parquet")
+    layout.add_argument("--columns", nargs=4, default=DEFAULT_NAMES, metavar=("ID", "TIME", "VARIABLE", "VALUE"))
+
     settings = argparse.ArgumentParser(add_help=False)
     settings.add_argument("--method", choices=FILL_METHODS, default="ffill", help="how to fill gaps")
     settings.add_argument("--fence-width", type=float, default=FENCE_WIDTH, help="in interquartile ranges")
@@ -106,8 +140,8 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
     def add(name: str, job: Job, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = jobs.add_parser(name, parents=[common, *groups], help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command = jobs.add_parser(name, parents=[common, layout, *groups], help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=lambda spark, options: job(_load(spark, options), options))
         return command
 
     add("run", _run, settings, order)
@@ -121,6 +155,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("update", _update, settings).add_argument("--late", required=True, help="a Parquet table of late readings")
     add("forecast", _forecast)
     add("multiple-imputation", _impute_multiply)
+
+    stream = jobs.add_parser("stream", parents=[common, settings], help=_stream.__doc__, description=_stream.__doc__)
+    stream.add_argument("table", choices=["csv-ingest", "cleaned", "alerts", *_PLAIN_STREAMS])
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up and stop")
+    stream.add_argument("--history", help="for alerts, a Parquet table of earlier readings")
+    stream.set_defaults(job=_stream)
     return parser
 
 
@@ -130,17 +170,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("panelwash").setLevel(logging.INFO)
+    spark = build_session(options.master)
     try:
-        summary = options.job(_load(build_session(options.master), options), options)
-    except ValueError as error:
+        if Files(spark).contains(options.output, options.input):
+            raise ValueError("the input lies inside the output folder, where a job could replace it")
+        summary = options.job(spark, options)
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
     if summary is not None:
         summary.show(_ROWS_SHOWN, truncate=False)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if Files(spark).contains(options.output, options.input):
-        raise ValueError("the input lies inside the output folder, where a job could replace it")
     names = ColumnNames(*options.columns)
     if options.format == "parquet" or (options.format is None and options.input.rstrip("/").endswith(".parquet")):
         return read_parquet_readings(spark, options.input, names)

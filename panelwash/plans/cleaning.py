@@ -16,6 +16,7 @@ from panelwash.plans.ingest import load_csv
 from panelwash.schema import MERGED_COLUMNS
 from panelwash.sources.csv_output import read_saved_csv, write_readings
 from panelwash.sources.files import child
+from panelwash.sources.scratch import discarding_intermediates
 from panelwash.sources.tables import save_table
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
@@ -59,6 +60,7 @@ def save_cleaned(cleaned: DataFrame, output: str) -> CleanedOutput:
     return saved
 
 
+@discarding_intermediates()
 def run_cleaning(
     readings: DataFrame,
     output: str,
@@ -72,6 +74,7 @@ def run_cleaning(
     return save_cleaned(cleaned, output)
 
 
+@discarding_intermediates()
 def run_csv_cleaning(
     spark: SparkSession, source: str, output: str, method: str = "ffill", policy: OutlierPolicy = DEFAULT_POLICY
 ) -> CleanedOutput:
@@ -80,6 +83,7 @@ def run_csv_cleaning(
     return run_cleaning(load_csv(spark, source, output).readings(), output, method, policy)
 
 
+@discarding_intermediates()
 def run_rule_cleaning(readings: DataFrame, rules: DataFrame, output: str) -> DataFrame:
     """Clean by a rules table into ``<output>/cleaned_by_rules``, and return that table.
 

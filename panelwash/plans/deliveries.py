@@ -24,7 +24,8 @@ def upsert_deliveries(readings: DataFrame, late: DataFrame, path: str) -> DataFr
     ``n_numbers`` counts the numbers behind each mean, and ``last_batch`` is the latest delivery that held the key.
     """
     table = MergedTable(readings.sparkSession, path)
-    table.add(_export(readings), _EXPORT)
+    readings, late = _in_one_order(readings, late)
+    table.add(readings, _EXPORT)
     for batch in _pending_batches(table, late):
         table.add(_delivered(late, [batch]), batch)
     return table.read().select(*MERGED_COLUMNS, "n_numbers", F.col("last_order.batch_no").alias("last_batch"))
@@ -38,29 +39,36 @@ def reclean_after_deliveries(
     All pending batches are taken together, so each touched series is redone once.
     """
     table = CleanedTable(readings.sparkSession, path, method, policy)
-    table.add(_export(readings), _EXPORT)
+    readings, late = _in_one_order(readings, late)
+    table.add(readings, _EXPORT)
     pending = _pending_batches(table, late)
     table.add(_delivered(late, pending), *pending)
     return table.read().where(F.col("revision") > 1).select(*KEY, "value_numeric", "old_value_numeric", "is_new")
 
 
 def _pending_batches(table: BatchTable, late: DataFrame) -> list[int]:
-    require_columns(late, ("batch_no", "src_order", *RAW_COLUMNS))
     batches = sorted(row.batch_no for row in late.select("batch_no").distinct().collect())
     return [batch for batch in batches if not table.has_applied(batch)]
 
 
-def _export(readings: DataFrame) -> DataFrame:
-    require_readings(readings)
-    return _in_arrival_order(readings, F.lit(None))
-
-
 def _delivered(late: DataFrame, batches: list[int]) -> DataFrame:
-    rows = late.where(F.col("batch_no").isin(batches)).select("batch_no", "src_order", *RAW_COLUMNS)
-    return _in_arrival_order(rows.distinct(), F.col("batch_no"))
+    return late.where(F.col("batch_no").isin(batches)).select("src_order", *RAW_COLUMNS).distinct()
 
 
-def _in_arrival_order(readings: DataFrame, batch_no: Column) -> DataFrame:
-    """Give readings an order that holds across deliveries. The export has no batch and so sorts first."""
-    arrival = F.struct(batch_no.cast("int").alias("batch_no"), "src_order")
-    return readings.select(arrival.alias("src_order"), *RAW_COLUMNS)
+def _in_one_order(readings: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give both a ``src_order`` of one type that holds across deliveries. The export has no batch and sorts first."""
+    require_readings(readings)
+    require_columns(late, ("batch_no", "src_order", *RAW_COLUMNS))
+
+    def arrival(batch_no: Column, in_export: Column, in_deliveries: Column) -> Column:
+        return F.struct(
+            batch_no.cast(late.schema["batch_no"].dataType).alias("batch_no"),
+            in_export.cast(readings.schema.toNullable()["src_order"].dataType).alias("in_export"),
+            in_deliveries.cast(late.schema.toNullable()["src_order"].dataType).alias("in_deliveries"),
+        )
+
+    own, none = F.col("src_order"), F.lit(None)
+    return (
+        readings.withColumn("src_order", arrival(none, own, none)),
+        late.withColumn("src_order", arrival(F.col("batch_no"), none, own)),
+    )

@@ -16,13 +16,14 @@ from panelwash.plans.ingest import load_csv
 from panelwash.plans.profiling import write_profile
 from panelwash.schema import KEY, MERGED_COLUMNS
 from panelwash.sources.files import child
-from panelwash.sources.scratch import materialize
+from panelwash.sources.scratch import discarding_intermediates, materialize
 from panelwash.sources.tables import save_table, small_table
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
 log = logging.getLogger(__name__)
 
 
+@discarding_intermediates()
 def profile_and_clean_csv(
     spark: SparkSession, source: str, output: str, method: str = "ffill", policy: OutlierPolicy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -31,6 +32,7 @@ def profile_and_clean_csv(
     return profile_and_clean(load_csv(spark, source, output).readings(), output, method, policy)
 
 
+@discarding_intermediates()
 def profile_and_clean(
     readings: DataFrame,
     output: str,

@@ -14,7 +14,7 @@ from panelwash.operators.outliers import mask_outliers
 from panelwash.schema import KEY, SERIES
 from panelwash.skew import OrderedGroups
 from panelwash.sources.batch_table import IS_NEW, BatchTable
-from panelwash.sources.scratch import checkpoint
+from panelwash.sources.scratch import checkpoint, discarding_intermediates
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
 
@@ -54,6 +54,7 @@ class CleanedTable(BatchTable):
         super().__init__(spark, path, key=SERIES)
         self._method, self._policy = method, policy
 
+    @discarding_intermediates()
     def add(self, readings: DataFrame, *batches: object) -> None:
         """Redo the series that raw readings touch, from their merged values, so a former outlier may return."""
         if self.has_applied(*batches):

@@ -14,6 +14,7 @@ from panelwash.schema import DEFAULT_NAMES, ColumnNames, require_readings
 from panelwash.sources.csv_exports import CsvExports
 from panelwash.sources.csv_output import write_readings
 from panelwash.sources.files import child
+from panelwash.sources.scratch import discarding_intermediates
 from panelwash.sources.tables import save_table, small_table
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ def validate_readings(readings: DataFrame, output: str) -> DataFrame:
     return list_problems(accepted.unionByName(rejected))
 
 
+@discarding_intermediates()
 def ingest_readings(readings: DataFrame, output: str) -> DataFrame:
     """Store the merged and numbered readings as ``<output>/merged``, and return that table.
 
@@ -57,6 +59,7 @@ def ingest_readings(readings: DataFrame, output: str) -> DataFrame:
     return stored
 
 
+@discarding_intermediates()
 def export_sorted_series(readings: DataFrame, output: str) -> str:
     """Write the merged readings as CSV files in the order of id, variable and time, and return their folder."""
     path = child(output, "series")

@@ -16,13 +16,14 @@ from panelwash.operators.profile import WHOLE_TABLE, distinct_keys, table_profil
 from panelwash.operators.selection import entity_slice
 from panelwash.operators.sequence import presence_matrix, record_index, value_sequence
 from panelwash.sources.files import child
-from panelwash.sources.scratch import checkpoint, materialize
+from panelwash.sources.scratch import checkpoint, discarding_intermediates, materialize
 from panelwash.sources.tables import save_table
 from panelwash.study import CATALOGUE, KEY_VARIABLES, SEQUENCE_VARIABLES
 
 log = logging.getLogger(__name__)
 
 
+@discarding_intermediates()
 def run_profile(readings: DataFrame, output: str) -> DataFrame:
     """Merge raw readings and profile them with :func:`write_profile`."""
     return write_profile(materialize(merge_duplicates(readings)), output)

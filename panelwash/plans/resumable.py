@@ -13,6 +13,7 @@ from panelwash.plans.cleaning import clean
 from panelwash.schema import RAW_COLUMNS, SERIES, require_readings
 from panelwash.sources.batch_table import BatchTable, Part
 from panelwash.sources.files import child
+from panelwash.sources.scratch import discarding_intermediates
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ class ResumableCleaning:
 
     The first start stores the input by unit in ``<output>/unit_input``. Each unit then reads only its share, and
     a restart works on the same data even if the source has moved on. The CSV output is the batch table
-    ``<output>/cleaned_units``.
+    ``<output>/cleaned_units``; read it with :func:`read_finished_units`.
     """
 
     def __init__(
@@ -35,10 +36,12 @@ class ResumableCleaning:
         policy: OutlierPolicy = DEFAULT_POLICY,
     ):
         check_fill_method(method)
+        if n_units < 1:
+            raise ValueError(f"the number of units must be positive, not {n_units}")
         self._n_units, self._method, self._policy = n_units, method, policy
         self._settings = f"{n_units} units, {method}, {policy}"
         self._input = BatchTable(spark, child(output, "unit_input"))
-        self._output = BatchTable(spark, child(output, "cleaned_units"), file_format="csv")
+        self._output = _output_table(spark, output)
         if self._input.batches not in ([], [self._settings]):
             raise ValueError(f"{output} holds a run with other settings: {self._input.batches[0]}")
 
@@ -47,7 +50,7 @@ class ResumableCleaning:
         self.store_input(readings)
         for unit in self.pending_units():
             self.finish_unit(unit, self.write_unit(unit))
-        return self.read()
+        return self._output.read()
 
     def store_input(self, readings: DataFrame) -> None:
         """Cut the raw readings into units, unless an earlier start has done so."""
@@ -61,6 +64,7 @@ class ResumableCleaning:
         """The units that are not finished."""
         return [unit for unit in range(self._n_units) if not self._output.has_applied(unit)]
 
+    @discarding_intermediates()
     def write_unit(self, unit: int) -> Part:
         """Clean one unit and write its files, which readers do not see yet."""
         return self._output.write(clean(self._input.read().where(F.col("unit") == unit), self._method, self._policy))
@@ -70,9 +74,14 @@ class ResumableCleaning:
         self._output.commit(written, unit)
         log.info("finished unit %d of %d", unit + 1, self._n_units)
 
-    def read(self) -> DataFrame:
-        """The rows of the finished units."""
-        return self._output.read()
+
+def read_finished_units(spark: SparkSession, output: str) -> DataFrame:
+    """The cleaned readings of the units that a run has finished so far."""
+    return _output_table(spark, output).read()
+
+
+def _output_table(spark: SparkSession, output: str) -> BatchTable:
+    return BatchTable(spark, child(output, "cleaned_units"), file_format="csv")
 
 
 def summarize_series(cleaned: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,3 +76,14 @@ class Files:
         system.mkdirs(location)
         system.deleteOnExit(location)
         return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Like :meth:`make_temporary_folder`, but the new folder is removed as soon as the block ends."""
+        path = self.make_temporary_folder(parent, prefix)
+        try:
+            yield path
+        finally:
+            system, location = self._locate(path)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)

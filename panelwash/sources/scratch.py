@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -14,6 +17,7 @@ from panelwash.sources.files import Files, child
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +50,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into Parquet. Best for large results of which later passes read only a part."""
-    path = scratch_path(rows.sparkSession, "rows")
+    spark, cleanup = rows.sparkSession, _cleanup.get()
+    if cleanup is None:
+        path = scratch_path(spark, "rows")
+    else:
+        path = child(cleanup.enter_context(Files(spark).temporary_folder(shared_folder(spark), "panelwash")), "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove what :func:`materialize` stores within a block or decorated function as soon as that ends.
+
+    Use it around work that saves its own results. Otherwise a long-running application would pile them up.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

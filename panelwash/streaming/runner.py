@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from panelwash.schema import RAW_SCHEMA
 from panelwash.sources.batch_table import BatchTable
 from panelwash.sources.files import child
-from panelwash.sources.scratch import checkpoint
+from panelwash.sources.scratch import checkpoint, discarding_intermediates
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -34,7 +34,7 @@ def start_updates(
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", child(path, "_progress"))
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    return writer.foreachBatch(update).start()
+    return writer.foreachBatch(discarding_intermediates()(update)).start()
 
 
 def with_stored_state(rows: DataFrame, state: BatchTable) -> DataFrame:

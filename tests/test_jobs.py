@@ -14,11 +14,13 @@ from panelwash.cli import main
 from panelwash.plans.cleaning import run_rule_cleaning
 from panelwash.plans.deliveries import reclean_after_deliveries, upsert_deliveries
 from panelwash.plans.incremental import CleanedTable
-from panelwash.plans.resumable import ResumableCleaning
+from panelwash.plans.resumable import ResumableCleaning, read_finished_units
 from panelwash.queries import cleaning, inputs
 from panelwash.schema import MERGED_COLUMNS
 from panelwash.sources.tables import load_table
+from panelwash.streaming.tables import read_cleaned
 from tests.compare import assert_rows, assert_same_table, run_sql
+from tests.studies import write_readings_file, write_study
 
 EXPORT = """,id,time,variable,value
 0,B,9:00:00,mood,2
@@ -83,11 +85,29 @@ def test_the_command_line_ingests_parquet_without_an_order_column(spark, tmp_pat
     assert f"kept {stored.num_rows}" in caplog.text
 
 
+def test_the_command_line_applies_parquet_deliveries_to_a_csv_export(spark, tmp_path, export):
+    write_study(tmp_path, late=[(0, 1, "A", "9:00:00", "screen", "4"), (1, 1, "B", "9:00:00", "mood", "6")])
+    output = tmp_path / "out"
+    main(["update", "--input", str(export), "--late", str(tmp_path / "late_readings.parquet"), "--output", str(output)])
+    cleaned = CleanedTable(spark, str(output / "cleaned_table")).read().where("time = '9:00:00'")
+    assert_rows(cleaned.select("id", "value_numeric", "value"), [("A", 4.0, "4"), ("B", 4.0, "2")])
+
+
+def test_the_command_line_catches_up_on_a_stream(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    write_readings_file(landing / "first.parquet", [(0, "A", "1", "pulse", "70"), (1, "A", "2", "pulse", "700")])
+    folders = ["--input", str(landing), "--output", str(tmp_path / "out")]
+    main(["stream", "cleaned", *folders, "--range", "pulse", "0", "250"])
+    assert_rows(read_cleaned(spark, str(tmp_path / "out" / "cleaned")).select("value_numeric"), [(70.0,), (70.0,)])
+
+
 @pytest.mark.parametrize(
     ("folder", "options", "message"),
     [
         ("out", ["--columns", "id", "time", "variable", "reading"], "lacks the column(s) reading"),
         ("out", ["--method", "spline"], "invalid choice"),
+        ("out", ["--input", "no/such/folder"], "Path does not exist"),
         ("in", [], "inside the output folder"),
     ],
 )
@@ -163,12 +183,12 @@ def test_a_stopped_run_resumes_without_redoing_or_showing_anything(spark, tmp_pa
     stopped = ResumableCleaning(spark, output, n_units=3)
     stopped.store_input(raw)
     stopped.finish_unit(2, stopped.write_unit(2))
-    finished_rows = stopped.read().count()
+    finished_rows = read_finished_units(spark, output).count()
     stopped.write_unit(0)
 
     restarted, at_stop = ResumableCleaning(spark, output, n_units=3), files_in(tmp_path)
     assert restarted.pending_units() == [0, 1]
-    assert restarted.read().count() == finished_rows
+    assert read_finished_units(spark, output).count() == finished_rows
     assert_same_table(restarted.run(raw).toArrow(), run_sql(cleaning.CLEAN_SQL, odd_study))
     at_end = files_in(tmp_path)
     assert at_stop.items() <= at_end.items()

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from panelwash.sources.batch_table import BatchTable
-from panelwash.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from panelwash.sources.scratch import CHECKPOINT_SETTING, discarding_intermediates, materialize, shared_folder
 from panelwash.sources.tables import small_table
 from tests.compare import assert_rows
 
@@ -55,6 +55,17 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert all(path.startswith(folder) for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_intermediates_of_a_finished_block_are_discarded(spark):
+    def exists(rows) -> bool:
+        return all(Path(path.removeprefix("file://")).exists() for path in rows.inputFiles())
+
+    before = materialize(spark.range(3))
+    with discarding_intermediates():
+        inside = materialize(before)
+        assert exists(inside)
+    assert [exists(rows) for rows in (before, inside, materialize(before))] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
