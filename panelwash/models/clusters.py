@@ -19,6 +19,7 @@ from panelwash.sources.tables import small_table
 from panelwash.study import APP_VARIABLES
 
 _PROFILES_PER_TASK = 100_000
+_MIN_TASKS = 8
 _MAX_ITERATIONS = 300
 
 # A single start sometimes ends in a poor local optimum, so the best of a few is kept.
@@ -63,7 +64,8 @@ def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:
         return profiles.join(F.broadcast(numbered), "profile")
 
     # The starting centres depend on how rows are laid out, so the layout is made a function of the data alone.
-    points = distinct.repartition(math.ceil(n_distinct / _PROFILES_PER_TASK), "profile").sortWithinPartitions("profile")
+    n_tasks = max(math.ceil(n_distinct / _PROFILES_PER_TASK), _MIN_TASKS)
+    points = distinct.repartition(n_tasks, "profile").sortWithinPartitions("profile")
     features = array_to_vector(F.col("profile"))
     fits = list(islice(_complete_fits(checkpoint(points.withColumn("features", features)), k, seed), _STARTS_COMPARED))
     if not fits:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -43,6 +45,54 @@ def imputation_holdout_error(series: OrderedGroups) -> DataFrame:
     )
 
 
+def choose_fill_methods(series: OrderedGroups) -> DataFrame:
+    """Per variable, the ``fill_method`` with the smaller held-out error, in the form that a rules table takes.
+
+    A tie goes to ``ffill``. ``beats_series_mean`` is false where neighbours say less than the series' mean does.
+    """
+    mae = {name: F.col(f"mae_{name}") for name in (*FILL_METHODS, "series_mean")}
+    errors = [F.max(F.when(F.col("method") == name, F.col("mae"))).alias(f"mae_{name}") for name in mae]
+    return (
+        imputation_holdout_error(series)
+        .groupBy("variable", "n")
+        .agg(*errors)
+        .withColumn("fill_method", F.when(mae["linear"] < mae["ffill"] - TOLERANCE, "linear").otherwise("ffill"))
+        .withColumn("beats_series_mean", F.least(mae["linear"], mae["ffill"]) < mae["series_mean"] - TOLERANCE)
+    )
+
+
+def fill_error_by_gap_length(series: OrderedGroups, reaches: Sequence[int] = (1, 2, 3, 5, 8)) -> DataFrame:
+    """Per variable, how each method's error in the middle of a gap grows with the gap: how long a gap to fill.
+
+    For each reach, every known value with known values that many rows before and after it stands for the middle
+    of a gap of ``2 * reach - 1`` rows.
+    """
+    number, before, after = F.col("value_numeric"), F.col("before"), F.col("after")
+
+    def flanks(window: WindowSpec) -> dict[str, Column]:
+        gaps = [
+            F.struct(
+                F.lit(2 * reach - 1).alias("gap_length"),
+                F.lag(number, reach).over(window).alias("before"),
+                F.lead(number, reach).over(window).alias("after"),
+            )
+            for reach in reaches
+        ]
+        return {"gaps": F.array(*gaps)}
+
+    return (
+        series.slide(max(reaches), flanks)
+        .select("variable", number, F.inline("gaps"))
+        .dropna()
+        .groupBy("variable", "gap_length")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(F.abs(before - number)).alias("mae_ffill"),
+            F.avg(F.abs((before + after) / 2 - number)).alias("mae_linear"),
+        )
+    )
+
+
 def imputation_distribution_shift(series: OrderedGroups) -> DataFrame:
     """Per variable and method, how filling moves the mean, the deviation and the whole distribution.
 

@@ -1,17 +1,12 @@
-"""Treatments of outliers that go beyond one pass of the fences."""
+"""Estimating each series' typical level so that outliers are damped rather than removed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.functions.stats import QUARTILES, TOLERANCE, clip, fences, interpolate, is_beyond, value_at
-from panelwash.operators.outliers import flag_outliers, unless_outlier
-from panelwash.schema import KEY, SERIES
+from panelwash.functions.stats import TOLERANCE, clip
 from panelwash.skew import OrderedGroups, sum_before
-from panelwash.sources.scratch import materialize
-from panelwash.sources.tables import small_table
-from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
 # Turns a median absolute deviation into a standard deviation for normal data.
 _MAD_TO_SIGMA = 1.4826
@@ -19,8 +14,6 @@ _MAD_TO_SIGMA = 1.4826
 # Huber's tuning constant for 95% efficiency on normal data.
 HUBER_CLIP = 1.345
 
-_PASSES_TYPE = "array<struct<lower: double, upper: double>>"
-
 
 def robust_series_levels(series: OrderedGroups, c: float = HUBER_CLIP) -> DataFrame:
     """The median, robust scale and Huber level of each series that has a number.
@@ -60,103 +53,3 @@ def robust_series_levels(series: OrderedGroups, c: float = HUBER_CLIP) -> DataFr
     )
     level = F.first(median) + F.first(scale) * root
     return pieces.aggregate(n=F.sum(count), median=F.first(median), scale=F.first(scale), level=level)
-
-
-def outliers_until_stable(series: OrderedGroups, policy: OutlierPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Remove outliers, recompute the fences and repeat until nothing changes, uncovering hidden outliers.
-
-    The result has one row per removed value; ``round`` is the pass that removed it, counted from 1.
-    """
-    flagged = flag_outliers(series, policy).where(F.col("value_numeric").isNotNull())
-    flagged = flagged.with_columns(left=F.when(F.col("variable").isin(list(policy.fenced)), unless_outlier()))
-    with_passes = _peel_in_place(flagged.whole, policy.k)
-    if flagged.has_oversized_groups:
-        passes = F.broadcast(_peel_distributed(flagged, policy.k))
-        oversized = flagged.chunked.join(passes, list(SERIES), "left")
-        with_passes = with_passes.unionByName(oversized.select(*with_passes.columns))
-
-    number = F.col("value_numeric")
-    hit = F.array_position(F.transform("passes", lambda fence: is_beyond(number, fence["lower"], fence["upper"])), True)
-    removed_in = F.when(F.col("is_outlier"), 1).when(hit > 0, hit + 1).cast("int")
-    return with_passes.select(*KEY, number, removed_in.alias("round")).where(F.col("round").isNotNull())
-
-
-def _peel_in_place(rows: DataFrame, k: float) -> DataFrame:
-    """Add ``passes``, the fences of the second and each later pass, to the rows of series that fit in a task.
-
-    What is left after any pass is a stretch of the sorted values, from position ``first`` to ``last``.
-    """
-    values = F.col("left")
-
-    def state(first: Column, last: Column, passes: Column, stable: Column) -> Column:
-        return F.struct(first.alias("first"), last.alias("last"), passes.alias("passes"), stable.alias("stable"))
-
-    def next_pass(now: Column, _: Column) -> Column:
-        first, last = now["first"], now["last"]
-        lower, upper = fences(*(value_at(values, first + (last - first) * share) for share in QUARTILES.values()), k)
-
-        def apply(fence: Column) -> Column:
-            n_low = F.size(F.filter(values, lambda value: value < fence["lower"] - TOLERANCE))
-            n_high = F.size(F.filter(values, lambda value: value > fence["upper"] + TOLERANCE))
-            new_first, new_last = F.greatest(first, n_low), F.least(last, F.size(values) - 1 - n_high)
-            unchanged = new_last - new_first == last - first
-            return state(new_first, new_last, F.array_append(now["passes"], fence), unchanged)
-
-        # Passing the fences through a one-element array evaluates them once instead of once per value.
-        applied = F.transform(F.array(F.struct(lower.alias("lower"), upper.alias("upper"))), apply)[0]
-        return F.when(now["stable"], now).otherwise(applied)
-
-    # Every pass but the last removes a value, so one step per value is always enough.
-    start = state(F.lit(0), F.size(values) - 1, F.array().cast(_PASSES_TYPE), F.lit(False))
-    return (
-        rows.groupBy(*SERIES)
-        .agg(
-            F.sort_array(F.collect_list("left")).alias("left"),
-            F.collect_list(F.struct("time", "value_numeric", "is_outlier")).alias("rows"),
-        )
-        .select(*SERIES, "rows", F.aggregate(values, start, next_pass, lambda end: end["passes"]).alias("passes"))
-        .select(*SERIES, F.inline("rows"), "passes")
-    )
-
-
-def _peel_distributed(flagged: OrderedGroups, k: float) -> DataFrame:
-    """The ``passes`` of each oversized series.
-
-    The values are ranked once. What is left after any pass is a range of ranks, so a pass only has to look up
-    its quartiles and count what lies inside their fences: two aggregations, and no shuffle of the values.
-    One row per oversized series is collected after each pass.
-    """
-    spark = flagged.whole.sparkSession
-    value, below, first, last = map(F.col, ("left", "below", "first", "last"))
-    through = below + F.col("count") - 1
-    counted = flagged.where(value.isNotNull()).count_values("left").scan(below=sum_before(F.col("count")))
-    ranked = materialize(counted.chunked)
-
-    def quantile(probability: float) -> Column:
-        at = first + (last - first) * probability
-        low, high = (F.min(F.when(through >= nearest(at), value)) for nearest in (F.floor, F.ceil))
-        return interpolate(low, high, at - F.floor(at))
-
-    passes: dict[tuple[str, str], list[dict[str, float]]] = {}
-    active = ranked.groupBy(*SERIES).agg(F.min(below), F.max(through)).collect()
-    while active:
-        ranges = small_table(spark, active, "id string, variable string, first bigint, last bigint")
-        lower, upper = fences(*map(quantile, QUARTILES.values()), k)
-        fenced = (
-            ranked.join(F.broadcast(ranges), list(SERIES))
-            .groupBy(*ranges.columns)
-            .agg(lower.alias("lower"), upper.alias("upper"))
-        )
-        shrunk = (
-            ranked.join(F.broadcast(fenced), list(SERIES))
-            .where(below.between(first, last) & ~is_beyond(value, F.col("lower"), F.col("upper")))
-            .groupBy(*fenced.columns)
-            .agg(F.min(below).alias("new_first"), F.max(through).alias("new_last"))
-            .where((F.col("new_first") > first) | (F.col("new_last") < last))
-            .collect()
-        )
-        for row in shrunk:
-            passes.setdefault((row.id, row.variable), []).append({"lower": row.lower, "upper": row.upper})
-        active = [(row.id, row.variable, row.new_first, row.new_last) for row in shrunk]
-    rows = [(*key, found) for key, found in passes.items()]
-    return small_table(spark, rows, f"id string, variable string, passes {_PASSES_TYPE}")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelwash.functions.cells import has_full_key, is_one_of, is_out_of_range, is_present, to_number
 from panelwash.schema import RAW_COLUMNS
+from panelwash.sources.scratch import checkpoint
 from panelwash.study import CATALOGUE, VALID_RANGES, Ranges
 
 
@@ -39,11 +40,8 @@ def unknown_variables(readings: DataFrame, catalogue: Sequence[str] = CATALOGUE,
     A suggestion is at most ``max_edits`` edits away, ignoring surrounding spaces and ASCII case.
     """
 
-    def folded(text: Column) -> Column:
-        return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
-
     def candidate(name: Column) -> Column:
-        edits = F.levenshtein(folded(F.col("variable")), folded(name))
+        edits = F.levenshtein(_folded(F.col("variable")), _folded(name))
         return F.struct(edits.alias("distance"), name.alias("suggestion"))
 
     nearest = F.array_min(F.transform(F.lit(list(catalogue)), candidate))
@@ -55,3 +53,22 @@ def unknown_variables(readings: DataFrame, catalogue: Sequence[str] = CATALOGUE,
         .withColumn("nearest", F.when(F.col("nearest.distance") <= max_edits, F.col("nearest")))
         .select("variable", "n_rows", "n_ids", "nearest.suggestion", "nearest.distance")
     )
+
+
+def misspelled_ids(readings: DataFrame) -> DataFrame:
+    """The ids that differ from a more frequent one only in ASCII case or surrounding spaces.
+
+    Keys compare exactly, so each such spelling splits short series off a participant's real ones. Of equally
+    frequent spellings, the smallest is the ``suggestion``.
+    """
+    spellings = checkpoint(readings.where(has_full_key()).groupBy("id").agg(F.count("*").alias("n_rows")))
+    spellings = spellings.withColumn("folded", _folded(F.col("id")))
+    usual = spellings.groupBy("folded").agg(
+        F.min_by("id", F.struct(-F.col("n_rows"), "id")).alias("suggestion"),
+        F.max("n_rows").alias("n_rows_suggested"),
+    )
+    return spellings.join(usual, "folded").where(F.col("id") != F.col("suggestion")).drop("folded")
+
+
+def _folded(text: Column) -> Column:
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)

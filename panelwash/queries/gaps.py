@@ -152,6 +152,37 @@ SELECT variable, method, count(*) AS n, avg(abs(miss)) AS mae, sqrt(avg(miss * m
 FROM misses GROUP BY ALL"""
 
 
+def choose_fill_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill method that suits each catalogue variable best, with the errors that justify it."""
+    return fill_quality.choose_fill_methods(inputs.masked(spark, data_dir, CATALOGUE))
+
+
+CHOOSE_FILL_METHODS_SQL = f"""
+SELECT variable, n, max(mae) FILTER (method = 'ffill') AS mae_ffill, max(mae) FILTER (method = 'linear') AS mae_linear,
+       max(mae) FILTER (method = 'series_mean') AS mae_series_mean,
+       if(mae_linear < mae_ffill - 1e-9, 'linear', 'ffill') AS fill_method,
+       least(mae_ffill, mae_linear) < mae_series_mean - 1e-9 AS beats_series_mean
+FROM ({IMPUTATION_HOLDOUT_ERROR_SQL}) GROUP BY variable, n"""
+
+
+def fill_error_by_gap_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off each fill is in the middle of gaps of 1 to 15 rows of the key variables."""
+    return fill_quality.fill_error_by_gap_length(inputs.masked(spark, data_dir, KEY_VARIABLES))
+
+
+FILL_ERROR_BY_GAP_LENGTH_SQL = f"""{STAGES}, known AS (
+    SELECT id, variable, p, value_numeric AS v FROM candidates WHERE {IS_KEY_VARIABLE} AND v IS NOT NULL
+), middles AS (
+    SELECT *, p - reach AS opens, p + reach AS closes FROM (SELECT *, unnest([1, 2, 3, 5, 8]) AS reach FROM known)
+)
+SELECT variable, 2 * reach - 1 AS gap_length, count(*) AS n,
+       avg(abs(a - v)) AS mae_ffill, avg(abs((a + b) / 2 - v)) AS mae_linear
+FROM middles
+JOIN (SELECT id, variable, p AS opens, v AS a FROM known) USING (id, variable, opens)
+JOIN (SELECT id, variable, p AS closes, v AS b FROM known) USING (id, variable, closes)
+GROUP BY ALL"""
+
+
 def imputation_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each fill method distorts each catalogue variable's distribution."""
     return fill_quality.imputation_distribution_shift(inputs.masked(spark, data_dir, CATALOGUE))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwash.operators import outliers, robust, runs
+from panelwash.operators import outliers, peeling, robust, runs
 from panelwash.queries import inputs
 from panelwash.queries.inputs import IN_CATALOGUE, STAGES
 from panelwash.schema import KEY, MERGED_COLUMNS
@@ -111,7 +111,7 @@ GROUP BY id, variable, run HAVING count(*) >= 5"""
 
 def mask_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that repeated outlier removal takes out, with the pass that took it."""
-    return robust.outliers_until_stable(inputs.series(spark, data_dir, CATALOGUE))
+    return peeling.outliers_until_stable(inputs.series(spark, data_dir, CATALOGUE))
 
 
 def robust_series_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,6 +147,19 @@ SELECT variable, n_rows, n_ids, if(best.edits <= 2, best.known, NULL) AS suggest
 FROM matched"""
 
 
+def misspelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that are another participant's but for case or spaces, with the id probably meant."""
+    return validation.misspelled_ids(inputs.raw(spark, data_dir))
+
+
+MISSPELLED_IDS_SQL = f"""{STAGES}
+SELECT id, n_rows, first_value(id) OVER alike AS suggestion, first_value(n_rows) OVER alike AS n_rows_suggested
+FROM (SELECT id, count(*) AS n_rows FROM keyed GROUP BY id)
+WINDOW alike AS (PARTITION BY translate(trim(id, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')
+                 ORDER BY n_rows DESC, id)
+QUALIFY id <> suggestion"""
+
+
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem of every raw reading, after sorting the readings into accepted and rejected."""
     return ingest.validate_readings(inputs.raw(spark, data_dir), scratch_path(spark, "validation"))

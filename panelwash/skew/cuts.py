@@ -21,13 +21,15 @@ MIN_GROUP_ROWS = 100_000
 MAX_GROUP_ROWS = 1_000_000
 
 # Chunks grow with the input so that there are at most about this many. That bounds every table with one row
-# per chunk or per cut group, and those are the only tables that this package broadcasts unchecked.
+# per chunk or per cut group, and those are the only tables that are broadcast for them.
 MAX_CHUNKS = 1_000_000
 
 # A group at the limit is seen this often in the sample, and is cut into this many chunks.
 _SAMPLES_AT_LIMIT = 64
 _CHUNKS_AT_LIMIT = 8
 
+_SPARE_PARTITIONS = 8
+
 
 def group_limit(spark: SparkSession, total_rows: int, least: int = MIN_GROUP_ROWS) -> int:
     """The most rows that a group may keep in one task: one core's share, within fixed bounds."""
@@ -52,6 +54,7 @@ class Cuts:
     keys: list[str]
     order: list[str]
     most_cuts: int
+    n_chunks: int
     chunk_rows: int
     has_ties: bool
 
@@ -66,6 +69,11 @@ class Cuts:
         numbered = with_bisection(joined, CHUNK, self.most_cuts, lambda edge: F.try_element_at(points, edge) <= key)
         return numbered.drop("_cuts")
 
+    def spread(self, chunked: DataFrame) -> DataFrame:
+        """Partition cut rows by chunk. Chunks are few and large, so spare partitions keep them from piling up."""
+        usual = int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return chunked.repartition(_SPARE_PARTITIONS * min(self.n_chunks, usual), *self.keys, CHUNK)
+
 
 def find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], least: int = MIN_GROUP_ROWS
@@ -97,11 +105,13 @@ def find_cuts(
     fetched = points.toArrow()
     if fetched.num_rows == 0:
         return None
+    n_cuts = pc.list_value_length(fetched["_cuts"])
     return Cuts(
         table=spark.createDataFrame(fetched, points.schema).drop("_tied"),
         keys=list(keys),
         order=list(order),
-        most_cuts=pc.max(pc.list_value_length(fetched["_cuts"])).as_py(),
+        most_cuts=pc.max(n_cuts).as_py(),
+        n_chunks=pc.sum(n_cuts).as_py() + fetched.num_rows,
         chunk_rows=max(limit // _CHUNKS_AT_LIMIT, 1),
         has_ties=pc.any(fetched["_tied"]).as_py(),
     )

@@ -57,7 +57,7 @@ class OrderedGroups:
             chunked = merge(chunked, (*chunk, *order))
         elif merge is not None:
             # Merging leaves each chunk sorted, so ranking it now spares ``with_position`` a shuffle.
-            chunked = merge(chunked.repartition(*chunk), (*chunk, *order))
+            chunked = merge(cuts.spread(chunked), (*chunk, *order))
             chunked = chunked.withColumn(_RANK_IN_CHUNK, _rank(chunk, order))
         return replace(groups, chunked=materialize(chunked), cuts=cuts)
 
@@ -78,11 +78,11 @@ class OrderedGroups:
 
     def transform(self, step: Step) -> OrderedGroups:
         """Apply a row-by-row step. It must keep all rows, and the columns that it does not know."""
-        return replace(self, whole=step(self.whole), chunked=None if self.chunked is None else step(self.chunked))
+        return self._on_both_parts(step)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep the rows that meet a condition."""
-        return self.transform(lambda rows: rows.where(condition).drop(_RANK_IN_CHUNK))
+        return self._on_both_parts(lambda rows: rows.where(condition).drop(_RANK_IN_CHUNK))
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         """Add or replace columns."""
@@ -163,7 +163,7 @@ class OrderedGroups:
 
         ``keep`` names further columns that are constant within a group.
         """
-        counted = self.transform(lambda rows: rows.groupBy(*self.keys, name, *keep).count())
+        counted = self._on_both_parts(lambda rows: rows.groupBy(*self.keys, name, *keep).count())
         if counted.chunked is None:
             return replace(counted, order=(name,))
         values = materialize(counted.chunked)
@@ -184,6 +184,9 @@ class OrderedGroups:
         """The given columns of all rows, as an ordinary DataFrame."""
         return self.reduce(lambda rows: rows.select(*columns))
 
+    def _on_both_parts(self, step: Step) -> OrderedGroups:
+        return replace(self, whole=step(self.whole), chunked=None if self.chunked is None else step(self.chunked))
+
 
 def _aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from panelwash import merge_into_series
-from panelwash.operators.robust import outliers_until_stable
+from panelwash.operators.peeling import outliers_until_stable
 from panelwash.operators.smoothing import solve_pieces
 from panelwash.plans.sampling import sample_filled_series
 from panelwash.queries import gaps, inputs, outliers
