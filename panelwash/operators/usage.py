@@ -1,4 +1,9 @@
-"""Relating each mood rating to what the phone recorded just before it."""
+"""Relating each mood rating to what the phone recorded just before it.
+
+Joining ratings to readings would be quadratic for a busy id. Instead, time is cut into blocks as long as the
+look-back. A rating's period is then the head of its own block, up to its offset, plus the tail of the previous
+block, from that offset on. The rating is placed in both blocks and reads a running sum in each.
+"""
 
 from __future__ import annotations
 
@@ -15,44 +20,15 @@ USAGE_VARIABLES = ("mood", "screen", "activity", *CONTACT_VARIABLES, *APP_VARIAB
 
 
 def usage_before_mood(series: OrderedGroups, hours: int = 3) -> DataFrame:
-    """One row per dated mood rating, with the use and movement from ``hours`` before it up to its instant.
-
-    Joining ratings to readings would be quadratic for a busy id. Instead, time is cut into blocks as long as
-    the look-back. A rating's period is then the start of its own block up to its offset, plus the previous
-    block from that offset on. The rating is placed in both blocks and reads a running sum in each.
-    """
-    number, variable, instant = F.col("value_numeric"), F.col("variable"), F.col("instant")
-    is_usage = variable != "mood"
-    own_block = F.floor(epoch_hour(instant) / hours).cast("int")
-    placed = (
-        series.where(is_one_of("variable", USAGE_VARIABLES) & number.isNotNull())
-        .select("id", "time", variable, number, to_instant(F.col("time")).alias("instant"))
-        .where(instant.isNotNull())
-        .withColumn("blocks_back", F.explode(F.when(is_usage, F.lit([0])).otherwise(F.lit([0, 1]))))
-        .withColumns(
-            {
-                "block": own_block - F.col("blocks_back"),
-                "offset": instant - F.make_dt_interval(hours=own_block * hours),
-                "is_usage": is_usage,
-            }
-        )
-        .drop("instant")
-    )
-
-    # A rating sorts before readings at the same offset: its period includes its start and excludes its end.
-    keys, order = ["id", "block"], ["offset", "is_usage", "variable", "time"]
-    if series.has_oversized_groups:
-        blocks = OrderedGroups.of(materialize(placed), keys, order)
-    else:
-        blocks = OrderedGroups.of_small_groups(placed, keys, order)
-
+    """One row per dated mood rating, with the use and movement from ``hours`` before it up to its instant."""
+    number, kind = F.col("value_numeric"), F.col("kind")
     measures = {
-        "n_screen": (variable == "screen").cast("long"),
-        "screen_seconds": F.when(variable == "screen", number),
-        "app_seconds": F.when(is_one_of("variable", APP_VARIABLES), number),
-        "n_contacts": is_one_of("variable", CONTACT_VARIABLES).cast("long"),
-        "n_activity": (variable == "activity").cast("long"),
-        "total_activity": F.when(variable == "activity", number),
+        "n_screen": (kind == "screen").cast("long"),
+        "screen_seconds": F.when(kind == "screen", number),
+        "app_seconds": F.when(kind == "app", number),
+        "n_contacts": (kind == "contact").cast("long"),
+        "n_activity": (kind == "activity").cast("long"),
+        "total_activity": F.when(kind == "activity", number),
     }
 
     def in_period(name: str) -> Column:
@@ -60,14 +36,50 @@ def usage_before_mood(series: OrderedGroups, hours: int = 3) -> DataFrame:
         return F.sum(part).alias(name)
 
     return (
-        blocks.scan(
+        _time_blocks(series, hours)
+        .scan(
             **{f"head_{name}": sum_before(measure) for name, measure in measures.items()},
             **{f"tail_{name}": sum_after(measure) for name, measure in measures.items()},
         )
-        .where(~is_usage)
+        .where(kind == "mood")
         .select("*")
         .groupBy("id", "time")
         .agg(F.first(number).alias("mood"), *map(in_period, measures))
         .withColumn("mean_activity", F.try_divide("total_activity", "n_activity"))
         .drop("total_activity", "n_activity")
     )
+
+
+def _time_blocks(series: OrderedGroups, hours: int) -> OrderedGroups:
+    """Each participant's dated values by block and offset, with each rating also one block back."""
+    number, instant = F.col("value_numeric"), F.col("instant")
+    is_usage = F.col("variable") != "mood"
+    kind = (
+        F.when(is_one_of("variable", APP_VARIABLES), "app")
+        .when(is_one_of("variable", CONTACT_VARIABLES), "contact")
+        .otherwise(F.col("variable"))
+    )
+    own_block = F.floor(epoch_hour(instant) / hours).cast("int")
+    placed = (
+        series.where(is_one_of("variable", USAGE_VARIABLES) & number.isNotNull())
+        .select("id", "time", "variable", number, to_instant(F.col("time")).alias("instant"))
+        .where(instant.isNotNull())
+        .select(
+            "id",
+            number,
+            kind.alias("kind"),
+            is_usage.alias("is_usage"),
+            F.when(~is_usage, F.col("time")).alias("time"),
+            own_block.alias("block"),
+            (instant - F.make_dt_interval(hours=own_block * hours)).alias("offset"),
+        )
+        .withColumn("blocks_back", F.explode(F.when(F.col("is_usage"), F.lit([0])).otherwise(F.lit([0, 1]))))
+        .withColumn("block", F.col("block") - F.col("blocks_back"))
+    )
+
+    # A rating sorts before readings at the same offset: its period includes its start and excludes its end.
+    # The few rows that still tie do no harm, since their order changes no rating's sums.
+    keys, order = ["id", "block"], ["offset", "is_usage"]
+    if series.has_oversized_groups:
+        return OrderedGroups.of(materialize(placed), keys, order)
+    return OrderedGroups.of_small_groups(placed, keys, order)

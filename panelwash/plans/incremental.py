@@ -24,9 +24,9 @@ class MergedTable(BatchTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, key=KEY)
 
-    def add(self, readings: DataFrame, batch: object) -> None:
-        """Insert the new keys of a batch of raw readings and update the known ones. A replay changes nothing."""
-        if self.has_applied(batch):
+    def add(self, readings: DataFrame, *batches: object) -> None:
+        """Insert the new keys of some batches of raw readings and update the known ones. A replay changes nothing."""
+        if self.has_applied(*batches):
             return
         tallies = as_tallies(readings, F.col("src_order").alias("last_order"), F.lit(True).alias(IS_NEW))
         if self.version:
@@ -39,7 +39,7 @@ class MergedTable(BatchTable):
             F.every(IS_NEW).alias(IS_NEW),
             F.some(IS_NEW).alias("touched"),
         )
-        self.apply(merged.where("touched").drop("touched"), batch)
+        self.apply(merged.where("touched").drop("touched"), *batches)
 
 
 class CleanedTable(BatchTable):

@@ -12,10 +12,12 @@ from panelwash.schema import MERGED_SCHEMA
 from panelwash.sources.scratch import checkpoint
 from panelwash.sources.tables import small_table
 
-# RFC 4180 quoting. Spark's defaults would escape with backslashes, trim white space and split quoted lines.
+# RFC 4180 quoting. Spark's defaults would escape with backslashes, drop NUL characters beside quotes, trim white
+# space and split quoted lines.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

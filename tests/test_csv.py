@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -137,3 +138,13 @@ def test_written_text_and_numbers_survive_in_any_reader(spark, tmp_path):
     assert header == ["id", "time", "variable", "value_numeric", "value"]
     assert [record[4] for record in records] == [*AWKWARD_TEXTS, ""]
     assert part.read_bytes().endswith(b"\nA,gap,mood,,\n")
+
+
+def test_every_short_mix_of_special_characters_survives_a_save(spark, tmp_path):
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\0", "#", "a"]
+    texts = ["".join(letters) for length in range(1, 5) for letters in product(alphabet, repeat=length)]
+    rows = [(text, str(place), text, None, text) for place, text in enumerate(texts)]
+    path = str(tmp_path / "out")
+    write_readings(small_table(spark, rows, MERGED_SCHEMA), path)
+    assert_rows(read_saved_csv(spark, path), rows)
+    assert_rows(read_readings(spark, path).drop("src_order"), [(*row[:3], row[4]) for row in rows])

@@ -158,7 +158,7 @@ def test_rules_with_an_unknown_fill_method_are_reported(spark, tmp_path, odd_stu
 def test_deliveries_may_come_in_any_order_and_again(spark, tmp_path, odd_study):
     raw, late = inputs.raw(spark, odd_study), load_table(spark, odd_study, "late_readings")
     upsert_deliveries(raw, late.where("batch_no = 7"), str(tmp_path))
-    upsert_deliveries(raw, late, str(tmp_path))
+    upsert_deliveries(raw, late, str(tmp_path), max_commits=1)
     stored = files_in(tmp_path)
     result = upsert_deliveries(raw, late, str(tmp_path))
     assert files_in(tmp_path) == stored
