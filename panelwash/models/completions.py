@@ -8,6 +8,7 @@ on the variables known that day. Completions so differ by both residual noise an
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 from statistics import NormalDist
 
 import numpy as np
@@ -15,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.functions.stats import clip, hashed_normal, hashed_uniform
+from panelwash.models.linear import dot
 from panelwash.models.patterns import Pattern, StandardPanel
 from panelwash.operators.timeline import column_name
 from panelwash.sources.scratch import checkpoint
 from panelwash.sources.tables import small_table
-from panelwash.study import MODELLED_VARIABLES
+from panelwash.study import MODELLED_VARIABLES, Ranges
 
 N_IMPUTATIONS = 10
 
@@ -46,48 +48,44 @@ def draw_completions(
     panel = checkpoint(panel)
     standard = StandardPanel.of(panel, variables)
     copies = panel.withColumn("imputation", F.explode(F.sequence(F.lit(1), F.lit(n_imputations))))
-    recipes = _fit_recipes(copies, standard, seed)
+    extremes = panel.agg(*[F.array(F.min(name), F.max(name)) for name in map(column_name, variables)]).first()
+    ranges = {variable: bounds for variable, bounds in zip(variables, extremes) if None not in bounds}
+    recipes = _fit_recipes(copies, standard, ranges, seed)
 
     identity = (F.lit(seed), F.col("imputation"), F.col("id"), F.col("day"))
     noise = [
         F.when(cell.isNull(), hashed_normal(*identity, F.lit(index))).otherwise(0.0)
         for index, cell in enumerate(standard.cells())
     ]
-    inputs = {f"input_{i}": column for i, column in enumerate([*standard.terms(), *noise])}
-    extremes = panel.agg(*[F.array(F.min(name), F.max(name)) for name in map(column_name, variables)]).first()
-
-    def completed(variable: str, low: float | None, high: float | None) -> Column:
-        cell, draw = F.col(column_name(variable)), F.lit(low).cast("double")
-        if variable in standard.variables:
-            j = standard.variables.index(variable)
-            drawn = sum(F.col("weights")[j][i] * F.col(name) for i, name in enumerate(inputs))
-            draw = clip(standard.in_own_units(j, drawn), low, high)
-        return F.struct(
-            F.lit(variable).alias("variable"), F.coalesce(cell, draw).alias("value"), cell.isNull().alias("is_imputed")
-        )
-
-    cells = [completed(variable, *bounds) for variable, bounds in zip(variables, extremes)]
+    inputs = {f"input_{index}": column for index, column in enumerate([*standard.terms(), *noise])}
+    draw = clip(dot(F.col("weights"), map(F.col, inputs)), F.col("low"), F.col("high"))
+    known = F.coalesce(*[F.when(F.col("variable") == name, F.col(column_name(name))) for name in variables])
     return (
         copies.withColumns({"code": standard.pattern_code(), **inputs})
         .join(F.broadcast(recipes), ["imputation", "code"])
-        .select("imputation", "id", "day", F.inline(F.array(*cells)))
-        .where(F.col("value").isNotNull())
+        .withColumns({"value": F.coalesce(known, draw), "is_imputed": known.isNull()})
+        .select("imputation", "id", "day", "variable", "value", "is_imputed")
     )
 
 
-def _fit_recipes(copies: DataFrame, standard: StandardPanel, seed: int) -> DataFrame:
-    """Per imputation and pattern, the ``weights`` that turn a row's terms and independent noise into its cells."""
+def _fit_recipes(copies: DataFrame, standard: StandardPanel, ranges: Ranges, seed: int) -> DataFrame:
+    """Per imputation, pattern and variable: the ``weights`` that turn a row's terms and noise into a draw."""
     # Exponential weights are the Bayesian bootstrap. A participant's days share one, as they are not independent.
     weight = -F.log(hashed_uniform(F.lit(seed), F.col("imputation"), F.col("id")))
     patterns = standard.patterns(copies, F.col("imputation"), weight)
+    fits = {number: _fit_normal(list(group)) for number, group in groupby(patterns, lambda pattern: pattern.replicate)}
+
     recipes = []
-    for imputation in sorted({pattern.replicate for pattern in patterns}):
-        replicate = [pattern for pattern in patterns if pattern.replicate == imputation]
-        mean, covariance = _fit_normal(replicate)
-        for pattern in replicate:
-            regression, residual = _conditional(mean, covariance, pattern.known)
-            recipes.append((imputation, pattern.code, np.hstack([regression, _square_root(residual)]).tolist()))
-    return small_table(copies.sparkSession, recipes, "imputation int, code int, weights array<array<double>>")
+    for pattern in patterns:
+        regression, residual = _conditional(*fits[pattern.replicate], pattern.known)
+        matrix = np.hstack([regression, _square_root(residual)])
+        weights = {name: standard.in_own_units(index, matrix[index]) for index, name in enumerate(standard.variables)}
+        # A constant variable is not in the model. Clipping to its range gives it its one value.
+        unmodelled = [0.0] * matrix.shape[1]
+        for variable, bounds in ranges.items():
+            recipes.append((pattern.replicate, pattern.code, variable, weights.get(variable, unmodelled), *bounds))
+    schema = "imputation int, code int, variable string, weights array<double>, low double, high double"
+    return small_table(copies.sparkSession, recipes, schema)
 
 
 def pool_means(completions: DataFrame, confidence: float = 0.95) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwash.models.linear import dot
 from panelwash.models.patterns import Pattern, StandardPanel
 from panelwash.operators.timeline import daily_means
 from panelwash.skew import OrderedGroups
@@ -33,19 +34,16 @@ def low_rank_panel_fill(
         return small_table(spark, [], "id string, day date, variable string, estimate double")
 
     patterns = standard.patterns(panel)
-    maps = [(pattern.code, fit.T.tolist()) for pattern, fit in zip(patterns, _soft_impute(patterns, shrinkage))]
-    maps = small_table(spark, maps, "code int, weights array<array<double>>")
-
-    terms = standard.terms()[1:]
-    estimates = []
-    for j, (name, cell) in enumerate(zip(standard.variables, standard.cells())):
-        fitted = standard.in_own_units(j, sum(F.col("weights")[j][i] * term for i, term in enumerate(terms)))
-        estimates.append(F.struct(F.lit(name).alias("variable"), F.when(cell.isNull(), fitted).alias("estimate")))
+    recipes = [
+        (pattern.code, standard.variables[index], standard.in_own_units(index, [0.0, *fit[:, index]]))
+        for pattern, fit in zip(patterns, _soft_impute(patterns, shrinkage))
+        for index in np.flatnonzero(~pattern.known)
+    ]
+    recipes = small_table(spark, recipes, "code int, variable string, weights array<double>")
     return (
         panel.withColumn("code", standard.pattern_code())
-        .join(F.broadcast(maps), "code")
-        .select("id", "day", F.inline(F.array(*estimates)))
-        .where(F.col("estimate").isNotNull())
+        .join(F.broadcast(recipes), "code")
+        .select("id", "day", "variable", dot(F.col("weights"), standard.terms()).alias("estimate"))
     )
 
 

@@ -63,7 +63,7 @@ class StandardPanel:
         return sum((cell.isNotNull().cast("int") * (1 << bit) for bit, cell in enumerate(self.cells())), F.lit(0))
 
     def patterns(self, panel: DataFrame, replicate: Column | int = 0, weight: Column | int = 1) -> list[Pattern]:
-        """The weighted cross products of :meth:`terms` per replicate and pattern."""
+        """The weighted cross products of :meth:`terms` per replicate and pattern, sorted by both."""
         terms, size = self.terms(), len(self.variables) + 1
         rows = panel.select(
             F.lit(replicate).alias("replicate"),
@@ -77,6 +77,7 @@ class StandardPanel:
             for replicate, code, triangle in sorted(rows.groupBy("replicate", "code").agg(F.array(*sums)).collect())
         ]
 
-    def in_own_units(self, index: int, standardised: Column) -> Column:
-        """Undo the standardisation of one variable."""
-        return self.means[index] + self.deviations[index] * standardised
+    def in_own_units(self, index: int, weights: Sequence[float]) -> list[float]:
+        """Rescale weights, the first for the constant term, to give a variable in its own units."""
+        intercept, *slopes = (self.deviations[index] * weight for weight in weights)
+        return [self.means[index] + intercept, *slopes]

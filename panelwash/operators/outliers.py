@@ -102,7 +102,8 @@ def rolling_iqr_outliers(
         .slide(reach, lambda window: {"nearby": F.collect_list(number).over(window.rowsBetween(-reach, reach))})
         .where(F.size(nearby) >= min_values)
         .with_columns(nearby=evaluated_once(F.sort_array(nearby)))
-        .with_columns(**{name: sorted_quantile(nearby, probability) for name, probability in QUARTILES.items()})
+        .with_columns(q1=evaluated_once(sorted_quantile(nearby, QUARTILES["q1"])))
+        .with_columns(q3=evaluated_once(sorted_quantile(nearby, QUARTILES["q3"])))
         .where(is_beyond(number, *fences(F.col("q1"), F.col("q3"), k)))
         .select(*KEY, number, *QUARTILES)
     )

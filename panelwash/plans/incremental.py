@@ -46,7 +46,8 @@ class CleanedTable(BatchTable):
     """Cleaned readings with their tallies.
 
     ``revision`` is the table version that last redid a row's series. ``old_value_numeric`` is the row's cleaned
-    value before that, and ``is_new`` says that it did not exist.
+    value before that, and ``is_new`` says that it did not exist. Open a table with the same method and
+    policy each time, since untouched series keep what the earlier ones made of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, method: str = "ffill", policy: OutlierPolicy = DEFAULT_POLICY):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +36,7 @@ class CsvExports:
         names: ColumnNames = DEFAULT_NAMES,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> CsvExports:
-        """Parse a file or the files of a folder."""
+        """Parse a file, the files of a folder, or those that match a glob. Their names must differ."""
         files = spark.read.format("binaryFile").load(source)
         return cls.parse(file_contents(files, whole_file_bytes), _listed(files), names)
 
@@ -136,7 +137,10 @@ def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
 def _listed(files: DataFrame) -> DataFrame:
     """The name of every file of a source. A scan would not show those of zero bytes."""
     spark = files.sparkSession
-    return small_table(spark, [(path.rpartition("/")[2],) for path in Files(spark).input_paths(files)], "file string")
+    names = Counter(path.rpartition("/")[2] for path in Files(spark).input_paths(files))
+    if repeated := [name for name, count in names.items() if count > 1]:
+        raise ValueError(f"file names identify and order the exports, but {repeated[0]} occurs in several folders")
+    return small_table(spark, [(name,) for name in names], "file string")
 
 
 def _file_id() -> Column:

@@ -90,6 +90,14 @@ def test_compressed_exports_are_read(spark, tmp_path):
     assert_rows(read_readings(spark, str(tmp_path)).drop("src_order"), [("A", "1", "mood", "5")])
 
 
+def test_equal_file_names_in_different_folders_are_refused(spark, tmp_path):
+    for site in ("north", "south"):
+        (tmp_path / site).mkdir()
+        write_files(tmp_path / site, {"data.csv": HEADER})
+    with pytest.raises(ValueError, match="data.csv occurs in several folders"):
+        read_readings(spark, f"{tmp_path}/*/*.csv")
+
+
 def test_rejects_keep_their_text_and_reason(spark, tmp_path):
     contents = {"1.csv": "", "2.csv": "id,time\nA,1\n", "3.csv": HEADER + "A,1,mood,5,6\nNA,2,mood,5\nA,3,mood,5\n"}
     exports = CsvExports.read(spark, write_files(tmp_path, contents))
