@@ -1,4 +1,4 @@
-"""Binary search in generated code, and the optimizer fence that it needs."""
+"""Binary search that stays in generated code."""
 
 from __future__ import annotations
 
@@ -7,10 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def evaluated_once(column: Column) -> Column:
-    """The same value, for a ``withColumn`` of its own, in a form that the optimizer does not copy into its uses."""
-    return F.explode(F.array(column))
+from panelwash.functions.evaluation import evaluated_once
 
 
 def with_bisection(rows: DataFrame, name: str, n_edges: int, reaches: Callable[[Column], Column]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.functions.cells import has_full_key
+from panelwash.functions.evaluation import evaluated_once
 from panelwash.functions.times import to_whole_second
 from panelwash.operators.selection import keyed_readings
 from panelwash.schema import KEY, MERGED_COLUMNS, SERIES, require_readings
@@ -118,7 +119,7 @@ def duplicate_conflicts(readings: DataFrame) -> DataFrame:
 def merge_by_instant(readings: DataFrame) -> DataFrame:
     """Merge dated readings by the whole second they fall in, however their time labels are spelled."""
     require_readings(readings)
-    dated = readings.withColumn("ts", to_whole_second(F.col("time"))).where(F.col("ts").isNotNull())
+    dated = readings.withColumn("ts", evaluated_once(to_whole_second(F.col("time")))).where(F.col("ts").isNotNull())
     # A second has only so many spellings, so a set of them is bounded; a distinct count would shuffle twice.
     merged = merge_readings(dated, ("ts", *SERIES), F.size(F.collect_set("time")).cast("long").alias("n_labels"))
     return merged.select(*SERIES, "ts", "n_rows", "n_labels", "value_numeric", "value")

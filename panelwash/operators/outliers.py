@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.functions.cells import is_one_of, is_out_of_range
-from panelwash.functions.search import evaluated_once
+from panelwash.functions.evaluation import evaluated_once
 from panelwash.functions.stats import QUARTILES, TOLERANCE, fences, is_beyond, sorted_quantile
 from panelwash.schema import KEY
 from panelwash.skew import OrderedGroups

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwash.functions.evaluation import evaluated_once
 from panelwash.functions.times import SECONDS_PER_HOUR, epoch_hour, seconds_between, to_day, to_instant
 from panelwash.operators.selection import keyed_readings, observed_values
 from panelwash.schema import SERIES
@@ -27,15 +28,18 @@ def column_name(variable: str) -> str:
 
 def dated_readings(readings: DataFrame) -> DataFrame:
     """The raw readings with a full key and a date, with ``value_numeric`` and their ``instant``."""
-    timed = keyed_readings(readings).withColumn("instant", to_instant(F.col("time")))
+    timed = keyed_readings(readings).withColumn("instant", evaluated_once(to_instant(F.col("time"))))
     return timed.where(F.col("instant").isNotNull())
 
 
 def daily_totals(series: OrderedGroups) -> DataFrame:
     """The count ``n`` and ``total`` of the dated values of each series and ``day``."""
     number = F.col("value_numeric")
-    dated = series.with_columns(day=to_day(F.col("time"))).where(number.isNotNull() & F.col("day").isNotNull())
-    return dated.aggregate("day", n=F.count("*"), total=F.sum(number))
+    return (
+        series.with_columns(day=evaluated_once(to_day(F.col("time"))))
+        .where(number.isNotNull() & F.col("day").isNotNull())
+        .aggregate("day", n=F.count("*"), total=F.sum(number))
+    )
 
 
 def daily_panel(
@@ -61,7 +65,7 @@ def hourly_grid(series: OrderedGroups, variable: str = "activity", carry_hours:
     """
     number, instant = F.col("value_numeric"), F.col("instant")
     hourly = (
-        series.with_columns(instant=to_instant(F.col("time")))
+        series.with_columns(instant=evaluated_once(to_instant(F.col("time"))))
         .where((F.col("variable") == variable) & number.isNotNull() & instant.isNotNull())
         .aggregate(instant.cast("date").alias("day"), F.hour(instant).alias("hour"), n=F.count("*"), mean=F.avg(number))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.functions.cells import is_one_of
+from panelwash.functions.evaluation import evaluated_once
 from panelwash.functions.times import epoch_hour, to_instant
 from panelwash.skew import OrderedGroups, sum_after, sum_before
 from panelwash.sources.scratch import materialize
@@ -62,7 +63,7 @@ def _time_blocks(series: OrderedGroups, hours: int) -> OrderedGroups:
     own_block = F.floor(epoch_hour(instant) / hours).cast("int")
     placed = (
         series.where(is_one_of("variable", USAGE_VARIABLES) & number.isNotNull())
-        .select("id", "time", "variable", number, to_instant(F.col("time")).alias("instant"))
+        .select("id", "time", "variable", number, evaluated_once(to_instant(F.col("time"))).alias("instant"))
         .where(instant.isNotNull())
         .select(
             "id",

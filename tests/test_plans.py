@@ -64,5 +64,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_study, set_conf)
     assert "src_order" not in physical_plan(outliers.flag_outliers(spark, small_study))
 
 
+@pytest.mark.parametrize("query", [timeline.silent_periods, timeline.daily_panel, preparation.merge_by_instant])
+def test_time_labels_are_parsed_once(spark, small_study, query):
+    assert physical_plan(query(spark, small_study)).count("RLIKE(time") == 1
+
+
 def test_a_preview_does_not_sort_everything(spark, small_study):
     assert "TakeOrderedAndProject" in physical_plan(profiling.presence_preview(spark, small_study))
