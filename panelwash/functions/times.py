@@ -40,9 +40,10 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def clock_seconds(label: Column) -> Column:
     """The seconds of a label ``[H]H:MM:SS[.ffffff]`` read as a duration, else null. Hours may pass 23."""
-    hours, minutes, seconds = (F.split_part(label, F.lit(":"), F.lit(part)) for part in (1, 2, 3))
-    total = hours.try_cast("int") * SECONDS_PER_HOUR + minutes.try_cast("int") * 60
-    return F.when(label.rlike(_CLOCK), (total + seconds.try_cast("decimal(8,6)")).cast("double"))
+    hours = F.substring_index(label, ":", 1).try_cast("int")
+    minutes = F.substring_index(F.substring_index(label, ":", 2), ":", -1).try_cast("int")
+    seconds = F.substring_index(label, ":", -1).try_cast("double")
+    return F.when(label.rlike(_CLOCK), hours * SECONDS_PER_HOUR + minutes * 60 + seconds)
 
 
 def clock_order(label: Column) -> Column:
