@@ -1,0 +1,112 @@
+"""Measured intermediate tables, and joins with them that hold however large they are and however hot a key is."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from panelwash.skew.joins import BROADCAST_BYTES
+from panelwash.sources.scratch import materialize
+
+ROWS_PER_SALT = 200_000
+MAX_HOT_KEYS = 100_000
+
+_SAMPLED_ROWS_PER_SALT = 100
+_BYTES_PER_CELL = 16
+
+_WHILE_STORING = {
+    # A stored table no longer needs the shuffles that made it, so their disk space is freed at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
+@dataclass(frozen=True)
+class Stored:
+    """A table in shared storage, with its number of rows and about how many bytes they take in memory."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    def select(self, *columns: Column | str) -> Stored:
+        """Some of the columns, perhaps renamed. The measured size stays as an upper bound."""
+        return replace(self, rows=self.rows.select(*columns))
+
+
+def store(rows: DataFrame) -> Stored:
+    """Compute ``rows`` now into the shared checkpoint folder, measuring them on the way.
+
+    Arrays and structs must hold values of fixed width for the measure to be right.
+    """
+    row_bytes = F.lit(_BYTES_PER_CELL * len(rows.columns)).cast("long")
+    for name, dtype in rows.dtypes:
+        if dtype in ("string", "binary"):
+            row_bytes += F.zeroifnull(F.octet_length(name))
+        elif dtype.startswith("array"):
+            row_bytes += F.zeroifnull(F.array_size(name)).cast("long") * 8
+    measured = Observation()
+    observed = rows.observe(measured, F.count("*").alias("rows"), F.zeroifnull(F.sum(row_bytes)).alias("bytes"))
+    with _settings(rows.sparkSession, _WHILE_STORING):
+        stored = materialize(observed)
+    return Stored(stored, measured.get["rows"], measured.get["bytes"])
+
+
+def look_up(rows: DataFrame, table: Stored, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``table`` on ``key``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    A table that was measured as small is broadcast. Otherwise a sample of ``rows`` finds their hot keys, which are
+    salted: their rows are dealt over several tasks, each with its own copy of the table's rows for that key. The
+    result is the same either way. ``rows`` may be read twice, so store them first if they are costly.
+    """
+    if table.n_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table.rows), key, how)
+    hot = _hot_keys(rows, key)
+    if not hot.n_rows:
+        return rows.join(table.rows.hint("merge"), key, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_key_hash", F.xxhash64(key)).join(F.broadcast(hot.rows), "_key_hash", "left")
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    hashable = [name for name, dtype in rows.dtypes if "map<" not in dtype and "variant" not in dtype]
+    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), n_salts))
+    copied = salted(table.rows, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def row_key(*content: str) -> Column:
+    """Identifies a document by its ``doc_id`` and the named columns, so that ids may be null or used twice."""
+    marked = [part for name in content for part in (F.col(name).isNull(), F.col(name))]
+    return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64(*marked).alias("content")).alias("row_key")
+
+
+def filter_by_keys(docs: DataFrame, key: Column, keys: Stored, how: str) -> DataFrame:
+    """The rows of ``docs`` whose :func:`row_key` is (``left_semi``) or is not (``left_anti``) among ``keys``."""
+    wrapped = docs.select(key, F.struct("*").alias("document"))
+    return look_up(wrapped, keys.select("row_key"), "row_key", how).select("document.*")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> Stored:
+    """At most ``MAX_HOT_KEYS`` rows of two numbers: a key's hash, and the number of tasks that should share it."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    sampled = rows.select(F.xxhash64(key).alias("_key_hash")).sample(fraction, seed=0)
+    salts = sampled.groupBy("_key_hash").agg(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)).alias("_n_salts"))
+    return store(salts.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS))
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
