@@ -1,27 +1,123 @@
-"""Broadcasting behind a size check."""
+"""Measured intermediate tables, and joins with them that hold however large they are and however hot a key is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from panelwash.sources.scratch import checkpoint
+from panelwash.sources.scratch import checkpoint, materialize
 
 BROADCAST_BYTES = 32 * 2**20
+ROWS_PER_SALT = 200_000
+MAX_HOT_KEYS = 100_000
 
+_SAMPLED_ROWS_PER_SALT = 100
 _BYTES_PER_CELL = 16
 
+_WHILE_STORING = {
+    # A stored table no longer needs the shuffles that made it, so their disk space is freed at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
+@dataclass(frozen=True)
+class Stored:
+    """A table in shared storage, with its number of rows and about how many bytes they take in memory."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    def select(self, *columns: Column | str) -> Stored:
+        """Some of the columns, perhaps renamed. The measured size stays as an upper bound."""
+        return replace(self, rows=self.rows.select(*columns))
+
+
+def store(rows: DataFrame) -> Stored:
+    """Compute ``rows`` now into the shared checkpoint folder, measuring them on the way."""
+    measured = Observation()
+    observed = rows.observe(measured, F.count("*").alias("rows"), _total_bytes(rows))
+    with _settings(rows.sparkSession, _WHILE_STORING):
+        stored = materialize(observed)
+    return Stored(stored, measured.get["rows"], measured.get["bytes"])
+
+
+def look_up(rows: DataFrame, table: Stored, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``table`` on ``key``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    A table that was measured as small is broadcast. Otherwise a sample of ``rows`` finds their hot keys, which are
+    salted: their rows are dealt over several tasks, each with its own copy of the table's rows for that key. The
+    result is the same either way. ``rows`` may be read twice, so store them first if they are costly.
+    """
+    on = [key] if isinstance(key, str) else list(key)
+    if table.n_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table.rows), on, how)
+    hot = _hot_keys(rows, on)
+    if not hot.n_rows:
+        return rows.join(table.rows.hint("merge"), on, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(hot.rows), "_key_hash", "left")
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    hashable = [name for name, dtype in rows.dtypes if "map<" not in dtype and "variant" not in dtype]
+    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), n_salts))
+    copied = salted(table.rows, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Checkpoint a table, measuring it on the way, and mark it for broadcasting if it has at most ``limit`` bytes.
 
-    A larger one is marked for a sort-merge join, whose hot partitions adaptive execution splits. Only top-level
-    text columns may vary in length.
+    A larger one is marked for a sort-merge join. Where a key of the other side may be hot, use :func:`look_up`.
     """
-    row_bytes = F.lit(_BYTES_PER_CELL * len(rows.columns)).cast("long")
-    for name, dtype in rows.dtypes:
-        if dtype == "string":
-            row_bytes += F.zeroifnull(F.octet_length(name))
     measured = Observation()
-    stored = checkpoint(rows.observe(measured, F.zeroifnull(F.sum(row_bytes)).alias("bytes")))
+    stored = checkpoint(rows.observe(measured, _total_bytes(rows)))
     return stored.hint("broadcast" if measured.get["bytes"] <= limit else "merge")
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    """An aggregate that estimates a table's size in memory."""
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.zeroifnull(F.sum(F.lit(row_bytes))).alias("bytes")
+
+
+def _bytes(value: Column, kind: DataType) -> Column | int:
+    """The size of a value: a plain number where its type has a fixed width."""
+    if isinstance(kind, StringType | BinaryType):
+        return _BYTES_PER_CELL + F.zeroifnull(F.octet_length(value)).cast("long")
+    if isinstance(kind, StructType):
+        return _BYTES_PER_CELL + sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        if isinstance(each := _bytes(value[0], kind.elementType), int):
+            return _BYTES_PER_CELL + each * F.zeroifnull(F.array_size(value)).cast("long")
+        summed = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _bytes(item, kind.elementType))
+        return _BYTES_PER_CELL + F.zeroifnull(summed)
+    return _BYTES_PER_CELL
+
+
+def _hot_keys(rows: DataFrame, on: list[str]) -> Stored:
+    """At most ``MAX_HOT_KEYS`` rows of two numbers: a key's hash, and the number of tasks that should share it."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    sampled = rows.select(F.xxhash64(*on).alias("_key_hash")).sample(fraction, seed=0)
+    salts = sampled.groupBy("_key_hash").agg(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)).alias("_n_salts"))
+    return store(salts.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS))
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)

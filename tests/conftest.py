@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from panelwash.session import build_session
+from panelwash.skew import joins
 from panelwash.skew.cuts import GROUP_ROWS_SETTING
 from tests import studies
 
@@ -46,6 +47,13 @@ def either_spark(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def without_broadcasts(monkeypatch) -> None:
+    """Treat every stored table as too large to broadcast, and a key with more than four rows as hot."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+
+
 @pytest.fixture
 def set_conf(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for the length of one test."""
@@ -66,6 +74,8 @@ def set_conf(spark) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated studies of different sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the studies sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,11 +1,13 @@
-"""Looking at query plans."""
+"""Looking at query plans, and at how much a job reads."""
 
 from __future__ import annotations
 
 import io
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -13,3 +15,17 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all of a job's tasks read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
