@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.llm.lookups import Stored, look_up, store
+from panelwash.skew.joins import Stored, look_up, store
 
 
 def connected_components(links: DataFrame, earlier: Stored | None = None) -> Stored:
@@ -32,7 +32,8 @@ def connected_components(links: DataFrame, earlier: Stored | None = None) -> Sto
 def relabel(rows: DataFrame, column: str, components: Stored) -> DataFrame:
     """Replace the nodes in ``column`` by their components."""
     labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return look_up(rows, labels, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = look_up(rows, labels, column, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def _distinct_edges(links: DataFrame) -> Stored:

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from panelwash.functions.evaluation import evaluated_once
 from panelwash.llm import batches
-from panelwash.llm.lookups import Stored, filter_by_keys, look_up, row_key, store
+from panelwash.llm.row_keys import filter_by_keys, row_key
+from panelwash.skew.joins import Stored, look_up, store
 
 MAX_BITMAP_BITS = 2**28
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.llm import batches, interpolation
-from panelwash.llm.lookups import store
+from panelwash.skew.joins import store
 
 BLOCK_BYTES = 4 * 2**20
 TOKENS_PER_SHARD = 2**20

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from panelwash.llm import batches, odd_sketches
 from panelwash.llm.components import connected_components, relabel
-from panelwash.llm.lookups import Stored, filter_by_keys, look_up, row_key, store
 from panelwash.llm.odd_sketches import Similarity
+from panelwash.llm.row_keys import filter_by_keys, row_key
+from panelwash.skew.joins import Stored, look_up, store
 
 # One side of a tile holds about this many nodes or shingles, whichever is reached first.
 CHUNK_NODES = 512

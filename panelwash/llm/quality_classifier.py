@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.llm import batches, sampling
-from panelwash.llm.lookups import look_up, store
 from panelwash.llm.sampling import SampleBound
+from panelwash.skew.joins import look_up, store
 
 PASSAGE_WORDS = 64
 

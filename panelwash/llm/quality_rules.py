@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.llm import quantile_sketch
-from panelwash.llm.lookups import filter_by_keys, look_up, row_key, store
+from panelwash.llm.row_keys import filter_by_keys, row_key
+from panelwash.skew.joins import look_up, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -124,7 +125,7 @@ def thresholds(sketches: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the counts of :func:`measure`, ``base_failed``, ``kept`` and ``outside``.
 
-    ``outside`` names the signals that are beyond their thresholds, separated by commas.
+    For a document that passes the base rules, ``outside`` names the signals beyond their thresholds, with commas.
     """
     return _verdicts(docs, rules).select("doc_id", *_COUNTS, "base_failed", "kept", "outside")
 
@@ -144,7 +145,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         F.when(~signal.value().between(F.col(f"{signal.name}_min"), F.col(f"{signal.name}_max")), signal.name)
         for signal in rules.signals
     ]
-    judged = joined.withColumn("outside", F.concat_ws(",", *beyond))
+    judged = joined.withColumn("outside", F.when(F.col("base_failed"), "").otherwise(F.concat_ws(",", *beyond)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("outside") == ""))
 
 

@@ -6,6 +6,8 @@ of the documents and mark it, so that their results can be evaluated.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from panelwash.llm import (
     url_filter,
 )
 from panelwash.llm.odd_sketches import Similarity
+from panelwash.llm.quality_rules import SYMBOL, WORD
+from panelwash.llm.quantile_sketch import GROWTH
 from panelwash.llm.url_filter import ALLOW, BLOCK, Rule
 from panelwash.sources.tables import load_table
 
@@ -41,6 +45,54 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge(load_table(spark, data_dir, "documents"))
 
 
+_SIGNALS = quality_rules.QualityRules().signals
+_SIGNAL_VALUES_SQL = " UNION ALL ".join(
+    f"""SELECT serial, lang, source, base_failed, {place} AS place, '{signal.name}' AS signal,
+               {signal.numerator} / nullif({signal.denominator}, 0) AS value,
+               {signal.min_spread}::double AS min_spread, {signal.two_sided} AS two_sided FROM counted"""
+    for place, signal in enumerate(_SIGNALS)
+)
+
+JUDGE_QUALITY_SQL = f"""
+WITH parts AS MATERIALIZED (
+    SELECT row_number() OVER () AS serial, doc_id, lang, source, body, regexp_extract_all(body, '{WORD}') AS words,
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '{WORD}')) AS lines
+    FROM (SELECT doc_id, lang, source, coalesce(text, '') AS body FROM documents)
+), windows AS (
+    SELECT serial, place, word || ' ' || lead(word, 1) OVER onward || ' ' || lead(word, 2) OVER onward AS three_words
+    FROM (SELECT serial, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts)
+    WINDOW onward AS (PARTITION BY serial ORDER BY place)
+), repeats AS (
+    SELECT serial, count(DISTINCT place + step) AS n_covered
+    FROM (FROM windows QUALIFY count(three_words) OVER (PARTITION BY serial, three_words) > 1), range(3) AS steps(step)
+    GROUP BY serial
+), counted AS MATERIALIZED (
+    SELECT serial, doc_id, lang, source, len(words) AS n_words, len(lines) AS n_lines,
+           length(coalesce(array_to_string(words, ''), '')) AS word_chars,
+           len(regexp_extract_all(body, '{SYMBOL}')) AS n_symbols, n_lines - len(list_distinct(lines)) AS n_dup_lines,
+           coalesce(n_covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+    FROM parts LEFT JOIN repeats USING (serial)
+), scoped AS (
+    SELECT *, [[lang, source], [lang], []][breadth] AS scope,
+           if(value > 0, 2 * pow({GROWTH}e0, ceil(ln(value) / ln({GROWTH}e0))) / ({GROWTH}e0 + 1), 0) AS rounded
+    FROM ({_SIGNAL_VALUES_SQL}), range(1, 4) AS breadths(breadth)
+), quartiles AS (
+    SELECT scope, signal, ordered[1 + (len(ordered) - 1) // 4] AS q1, ordered[1 + 3 * (len(ordered) - 1) // 4] AS q3
+    FROM (SELECT scope, signal, list_sort(list(rounded)) AS ordered FROM scoped WHERE NOT base_failed GROUP BY ALL)
+    WHERE len(ordered) >= 50 OR len(scope) = 0
+), tested AS (
+    SELECT serial, place, signal, 5 * greatest(q3 - q1, min_spread) AS margin,
+           value > q3 + margin OR (two_sided AND value < q1 - margin) AS beyond
+    FROM scoped JOIN quartiles USING (scope, signal)
+    WHERE NOT base_failed QUALIFY breadth = min(breadth) OVER (PARTITION BY serial)
+), failures AS (
+    SELECT serial, string_agg(signal, ',' ORDER BY place) AS names FROM tested WHERE beyond GROUP BY serial
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+       NOT base_failed AND names IS NULL AS kept, coalesce(names, '') AS outside
+FROM counted LEFT JOIN failures USING (serial)"""
+
+
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with SHA-256 digests of their ids and of the text that they decode to."""
     encoded = bpe.round_trip(load_table(spark, data_dir, "documents"), bpe.Vocabulary.from_file(), packed=True)
@@ -83,6 +135,28 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.find_groups(load_table(spark, data_dir, "documents"), similarity)
 
 
+GROUP_NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - 2, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * n >= 85 * (x.n_shingles + y.n_shingles - n)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language and its probability, learned from all but a held-out quarter."""
     docs, held_out = load_table(spark, data_dir, "documents"), _held_out(folds=4, fold=2)

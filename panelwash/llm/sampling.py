@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.llm.batches import valid_text
-from panelwash.llm.lookups import look_up, store
+from panelwash.skew.joins import look_up, store
 
 
 @dataclass(frozen=True)

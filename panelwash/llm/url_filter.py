@@ -24,7 +24,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.llm.lookups import look_up, store
+from panelwash.skew.joins import look_up, store
 
 ALLOW, BLOCK = "allow", "block"
 
