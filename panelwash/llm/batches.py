@@ -23,7 +23,7 @@ _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def valid_text(text: Column | str) -> Column:
     """The text with null as empty, and with U+FFFD in place of bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+    return F.make_valid_utf8(F.concat_ws("", text))
 
 
 def slices(sizes: np.ndarray, max_size: int = SLICE_BYTES) -> Iterator[slice]:

@@ -112,7 +112,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) ->
     result_type = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}, decoded string"
     result = batches.map_texts("text", both_ways, result_type, _SLICE_BYTES)
     encoded = docs.select("doc_id", "text", batches.fields_of(result))
-    return encoded.withColumn("lossless", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("text")
+    return encoded.withColumn("lossless", F.col("decoded") == F.concat_ws("", "text")).drop("text")
 
 
 def encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:

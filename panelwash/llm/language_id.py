@@ -48,6 +48,7 @@ class Training:
     l1: float = 0.02
     l2: float = 0.05
     epochs: int = 2
+    min_updates: int = 2000  # a small sample gets more epochs, until it has made so many
     calibrate_every: int = 5
     seed: int = 0
 
@@ -180,7 +181,7 @@ def follow_the_regularised_leader(examples: list[Example], n_languages: int, tra
         return -shrunk / ((training.beta + np.sqrt(squares)) / training.alpha + training.l2)
 
     random = np.random.default_rng(training.seed)
-    for _ in range(training.epochs):
+    for _ in range(max(training.epochs, training.min_updates // max(len(examples), 1))):
         for index in random.permutation(len(examples)):
             buckets, values, language = examples[index]
             old_pull, old_squares = pull.take(buckets, axis=0), squares.take(buckets, axis=0)

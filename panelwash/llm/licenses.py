@@ -28,7 +28,6 @@ from panelwash.llm import batches, patience
 from panelwash.llm.license_templates import TEMPLATES, Template
 
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
-_WORD_IN_JAVA = r"[0-9]+(?:\.[0-9]+)++|[\p{L}\p{N}]+"
 
 # A match may be this many times as long as its template.
 _STRETCH = 1.5
@@ -53,7 +52,8 @@ class Pattern:
         words, required = _words(template.text), frozenset(_words(template.required))
         if not words or not required.issubset(words):
             raise ValueError(f"a template of {template.license} has no words, or lacks one that it requires")
-        return cls(template.license, tuple(words), Counter(words), required, math.ceil(min_coverage * len(words) - 1e-9))
+        needed = math.ceil(round(min_coverage * len(words), 9))
+        return cls(template.license, tuple(words), Counter(words), required, needed)
 
     def telltales(self) -> set[str]:
         """Words of which every match has at least one: a required one, or more long ones than a match may lack."""
@@ -71,14 +71,14 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverag
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
     patterns = [Pattern.of(template, min_coverage) for template in templates]
-    telltales = sorted({word for pattern in patterns for word in pattern.telltales()})
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD_IN_JAVA), 0)
-    promising = F.when(F.size(F.array_intersect(words, F.lit(telltales).cast("array<string>"))) > 0, F.col("text"))
+    telltales = "|".join(sorted({re.escape(word) for pattern in patterns for word in pattern.telltales()}))
+    promising = F.when(F.col("text").rlike(rf"(?iu)(?<!\p{{L}})(?:{telltales})"), F.col("text"))
 
     def match_batch(texts: pa.Array) -> pa.Array:
         return pa.array([find_matches(text, patterns) if text else [] for text in texts.to_pylist()], pa.list_(_MATCH))
 
-    matched = docs.select("doc_id", evaluated_once(batches.map_texts(promising, match_batch, _MATCHES)).alias("matches"))
+    matches = batches.map_texts(promising, match_batch, _MATCHES)
+    matched = docs.select("doc_id", evaluated_once(matches).alias("matches"))
     return matched.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")
 
 

@@ -72,7 +72,7 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     ``word_chars`` counts code points in words, ``n_dup_lines`` the lines with a word that equal an earlier line,
     and ``n_repeat_words`` the words inside any three-word window that occurs more than once in the text.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.concat_ws("", "text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
     def counts(parts: Column) -> Column:

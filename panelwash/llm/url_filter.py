@@ -82,7 +82,7 @@ def judge(
 
 
 def _host_and_path(url: str) -> list[Column]:
-    host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    host, path = (F.regexp_extract(F.concat_ws("", url), _HOST_AND_PATH, group) for group in (1, 2))
     return [F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")]
 
 

@@ -17,7 +17,7 @@ from panelwash.sources.tables import small_table
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.plans import physical_plan
 
-PIECES = [*" \n\t\r\x1c\x85 　'!.=a1²éß中😀\x00", *"s t re ve m ll d S the <|endoftext|> <| endoftext |>".split()]
+PIECES = [*" \n\t\r\x00\x1c\x85\xa0\u3000'!.=a1²éß中😀", *"s t re ve m ll d S the <|endoftext|> <| |>".split()]
 
 
 def tokenizer_file(name: str = bpe.DEFAULT_FILE) -> str:
@@ -80,7 +80,7 @@ def test_odd_documents_make_the_round_trip_without_a_shuffle(spark, library, voc
 def test_the_column_functions_handle_nulls_unknown_ids_and_broken_characters(spark, library, vocabulary):
     half_an_emoji = library.encode("😀").ids[:1]
     lists = [None, [], [31373, None, 99_999, -1, 50256], half_an_emoji]
-    rows = small_table(spark, [(ids, text) for ids, text in zip(lists, [None, "", "hello", "a b"])], "i array<int>, t string")
+    rows = small_table(spark, zip(lists, [None, "", "hello", "a b"]), "i array<int>, t string")
     decoded, encoded = zip(*rows.select(bpe.decode("i", vocabulary), bpe.encode("t", vocabulary)).collect())
     assert decoded == ("", "", "hello<|endoftext|>", library.decode(half_an_emoji))
     assert encoded == ([], [], [31373], library.encode("a b").ids)

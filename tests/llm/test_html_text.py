@@ -25,7 +25,7 @@ LAYOUTS = {
     "unnamed boxes": f"<div>{NOTICE}</div><div>{MENU}</div><div>{BODY}</div><div>Imprint and contact</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{NOTICE}</tr><tr><td>Imprint</table>",
     "inside a form": f"<form><div>{MENU}</div><div>{BODY}</div><input value='x'><button>Send</button></form>",
-    "a box per paragraph": f"<div>{MENU}</div><div><h1>{BLOCKS[0]}</h1><div>{'</div><div>'.join(BLOCKS[1:])}</div></div>",
+    "box each": f"<div>{MENU}</div><div><h1>{BLOCKS[0]}</h1><div>{'</div><div>'.join(BLOCKS[1:])}</div></div>",
     "line breaks": f"<div id=a>{NOTICE}</div><div id=b>{'<br><br>'.join(BLOCKS)}</div><div id=c>Imprint</div>",
     "interrupted": f"""<article><header><h1>{BLOCKS[0]}</h1><p>By someone</p></header><p>{BLOCKS[1]}
         <div class="ad">Buy now</div><p>{BLOCKS[2]}<span class="sponsored">Buy</span><p hidden>Hidden<p>{BLOCKS[3]}
@@ -65,7 +65,7 @@ def test_broken_and_odd_markup(page, text):
 
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "<a ", "<!--", "</p>", "<p x='", "<", "&"])
 def test_hostile_pages_take_linear_time(piece):
-    assert page_text("<p>text</p>" + piece * 30_000).startswith("text") or piece in "<&"
+    assert page_text("<p>text" + piece * 30_000).startswith("text")
 
 
 @settings(max_examples=200, deadline=None)

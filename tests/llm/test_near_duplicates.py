@@ -8,7 +8,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from panelwash.llm import batches, near_duplicates, odd_sketches
 from panelwash.llm.odd_sketches import Similarity
@@ -82,8 +81,6 @@ def test_exactly_one_row_of_each_group_stays_also_when_nothing_is_broadcast(spar
 
 
 def test_a_hot_group_is_cut_into_bounded_tiles_at_linear_cost(spark):
-    members = spark.range(20_000).select(
-        F.lit(1).alias("group"), F.col("id").alias("node"), (F.col("id") > 2).alias("passive"), F.lit(9).alias("n_shingles")
-    )
+    members = spark.range(20_000).selectExpr("1 AS group", "id AS node", "id > 2 AS passive", "9 AS n_shingles")
     sizes = near_duplicates._tiles(members).groupBy("left_chunk", "right_chunk").count().toArrow()["count"].to_numpy()
     assert sizes.max() < 1.3 * near_duplicates.CHUNK_NODES and sizes.sum() < 20_200

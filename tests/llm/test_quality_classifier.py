@@ -25,7 +25,8 @@ def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = classifier.initial_weights(classifier.Training(encoding_size=4, attention_size=3), random)
     weights["output"] = random.normal(size=4)
-    features, bounds, targets = random.normal(size=(9, classifier.N_FEATURES)), np.array([0, 1, 5, 9]), np.array([1, 0, 1])
+    features = random.normal(size=(9, classifier.N_FEATURES))
+    bounds, targets = np.array([0, 1, 5, 9]), np.array([1, 0, 1])
 
     def loss(changed: dict) -> float:
         scores = classifier.forward(weights | changed, features, bounds)["score"]

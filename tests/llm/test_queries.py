@@ -37,7 +37,8 @@ def empty_corpus(tmp_path_factory, corpus) -> str:
 
 
 def beside(table: str, query, spark, corpus: str) -> pd.DataFrame:
-    return query(spark, corpus).toArrow().to_pandas().merge(pd.read_parquet(f"{corpus}/{table}.parquet"), validate="1:1")
+    result = query(spark, corpus).toArrow().to_pandas()
+    return result.merge(pd.read_parquet(f"{corpus}/{table}.parquet"), validate="1:1")
 
 
 def fold(rows: pd.DataFrame, folds: int) -> pd.Series:

@@ -39,8 +39,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         (f"http://com/fr{deep}", "com", f"/fr{deep}", "com/fr/", "allow"),
     ]
     numbered = [*enumerate(cases), (None, cases[3]), (None, cases[3])]
-    tree = url_filter.TemplateTree(max_depth=1)
-    judged = url_filter.judge(pages(spark, [(number, case[0], None) for number, case in numbered]), URL_RULES, tree=tree)
+    rows = pages(spark, [(number, case[0], None) for number, case in numbered])
+    judged = url_filter.judge(rows, URL_RULES, tree=url_filter.TemplateTree(max_depth=1))
     assert_rows(judged.drop("template", "purity"), [(number, *case[1:]) for number, case in numbered])
     assert judged.where("host = 'com'").first().template == "com/fr/**"
 
