@@ -10,6 +10,7 @@ from panelwash.functions.stats import QUARTILES, TOLERANCE, fences, interpolate,
 from panelwash.operators.outliers import flag_outliers, unless_outlier
 from panelwash.schema import KEY, SERIES
 from panelwash.skew import OrderedGroups, sum_before
+from panelwash.skew.joins import look_up, store
 from panelwash.sources.scratch import discarding_intermediates, materialize
 from panelwash.sources.tables import small_table
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
@@ -22,12 +23,11 @@ def outliers_until_stable(series: OrderedGroups, policy: OutlierPolicy = DEFAULT
 
     The result has one row per removed value; ``round`` is the pass that removed it, counted from 1.
     """
-    flagged = flag_outliers(series, policy).where(F.col("value_numeric").isNotNull())
+    flagged = flag_outliers(series.in_bounded_pieces(), policy).where(F.col("value_numeric").isNotNull())
     flagged = flagged.with_columns(left=F.when(is_one_of("variable", policy.fenced), unless_outlier()))
     with_passes = _peel_in_place(flagged.whole, policy.k)
     if flagged.has_oversized_groups:
-        passes = F.broadcast(_peel_distributed(flagged, policy.k))
-        oversized = flagged.chunked.join(passes, list(SERIES), "left")
+        oversized = look_up(flagged.chunked, store(_peel_distributed(flagged, policy.k)), SERIES, "left")
         with_passes = with_passes.unionByName(oversized.select(*with_passes.columns))
 
     number = F.col("value_numeric")

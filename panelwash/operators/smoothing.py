@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwash.schema import KEY, SERIES
-from panelwash.skew import OrderedGroups
+from panelwash.skew import OrderedGroups, broadcast_if_small
 from panelwash.skew.cuts import CHUNK
 from panelwash.sources.scratch import checkpoint
 
@@ -31,11 +31,11 @@ def smooth_and_fill(series: OrderedGroups, stiffness: float = 4.0) -> DataFrame:
     """
     if stiffness <= 0:
         raise ValueError(f"stiffness must be positive, not {stiffness}")
-    no_neighbour = F.lit(None).cast("double")
+    series, no_neighbour = series.in_bounded_pieces(), F.lit(None).cast("double")
     pieces = _pieces(series.whole, series.order).withColumns({"left": no_neighbour, "right": no_neighbour})
     if series.has_oversized_groups:
         chunks = checkpoint(_pieces(series.chunked, series.order, CHUNK))
-        bordered = chunks.join(F.broadcast(_border_levels(chunks, stiffness)), [*SERIES, CHUNK], "left")
+        bordered = chunks.join(broadcast_if_small(_border_levels(chunks, stiffness)), [*SERIES, CHUNK], "left")
         pieces = pieces.unionByName(bordered.drop(CHUNK))
 
     levels = _levels(F.col("rows.value_numeric"), F.col("left"), F.col("right"), stiffness)
@@ -80,11 +80,11 @@ def _border_levels(chunks: DataFrame, stiffness: float) -> DataFrame:
 
     values = F.col("rows.value_numeric")
     zeros = F.transform(values, lambda value: value * 0)
-    responses = chunks.join(F.broadcast(layout), [*SERIES, CHUNK]).select(
+    responses = chunks.join(broadcast_if_small(layout), [*SERIES, CHUNK]).select(
         *SERIES, chunk, F.array(ends(values, 0.0, 0.0), ends(zeros, 1.0, 0.0), ends(zeros, 0.0, 1.0)).alias("responses")
     )
     schema = f"id string, variable string, {CHUNK} int, left double, right double"
-    return checkpoint(responses.groupBy(*SERIES).applyInArrow(_settle_borders, schema))
+    return responses.groupBy(*SERIES).applyInArrow(_settle_borders, schema)
 
 
 def _settle_borders(chunks: pa.Table) -> pa.Table:

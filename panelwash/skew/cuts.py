@@ -76,7 +76,11 @@ class Cuts:
 
 
 def find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], least: int = MIN_GROUP_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    least: int = MIN_GROUP_ROWS,
+    total_rows: int | None = None,
 ) -> Cuts | None:
     """Choose cut points for the oversized groups of ``rows``, or return ``None`` if there are none.
 
@@ -85,7 +89,7 @@ def find_cuts(
     same results. The sample's size depends on ``MAX_CHUNKS``, not on the size of the input.
     """
     spark = rows.sparkSession
-    total_rows = rows.count()
+    total_rows = rows.count() if total_rows is None else total_rows
     limit = group_limit(spark, total_rows, least)
     if total_rows <= limit:
         return None

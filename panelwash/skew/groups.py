@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelwash.skew.cuts import CHUNK, Cuts, find_cuts, sort_key
+from panelwash.skew.cuts import CHUNK, MAX_GROUP_ROWS, Cuts, find_cuts, group_limit, sort_key
+from panelwash.skew.joins import look_up, store
 from panelwash.skew.quantiles import exact_quantiles, unpack_quantiles
 from panelwash.skew.scans import Scan, sum_before
-from panelwash.sources.scratch import checkpoint, materialize
+from panelwash.sources.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 Merge = Callable[[DataFrame, tuple[str, ...]], DataFrame]
@@ -25,8 +26,8 @@ class OrderedGroups:
 
     ``whole`` holds the ordinary groups, partitioned by their keys, so any chain of methods shares one
     shuffle. ``chunked`` holds the oversized groups, if there are any, with a chunk number. For those, each
-    method computes a table with one row per chunk or group right away and broadcasts it back; see
-    ``cuts.MAX_CHUNKS`` for its bound. Both parts give the same results as a plain window would.
+    method computes a table with one row per chunk or group right away, measures it and joins it back. Both
+    parts give the same results as a plain window would. ``limit`` is the size from which groups were cut.
     """
 
     keys: tuple[str, ...]
@@ -34,6 +35,7 @@ class OrderedGroups:
     whole: DataFrame
     chunked: DataFrame | None = None
     cuts: Cuts | None = None
+    limit: int = 0
 
     @classmethod
     def of(
@@ -45,8 +47,10 @@ class OrderedGroups:
         after the grouping shuffle, which saves a second one. Only where countless rows tie does it run before,
         so that they are combined map-side.
         """
-        cuts = find_cuts(rows, keys, order)
+        total_rows = rows.count()
+        cuts = find_cuts(rows, keys, order, total_rows=total_rows)
         groups = cls.of_small_groups(rows if cuts is None else cuts.uncut(rows), keys, order)
+        groups = replace(groups, limit=group_limit(rows.sparkSession, total_rows))
         if merge is not None:
             groups = replace(groups, whole=merge(groups.whole, (*keys, *order)))
         if cuts is None:
@@ -76,6 +80,24 @@ class OrderedGroups:
         """One column that sorts like the order, for aggregates such as ``min_by``."""
         return sort_key(self.order)
 
+    def in_bounded_pieces(self) -> OrderedGroups:
+        """The same rows, in whole groups and chunks that each fit in one array however large the input is.
+
+        For a very large input, ``limit`` has grown beyond ``MAX_GROUP_ROWS``. Groups above that fixed size are then
+        cut again, by position.
+        """
+        if self.limit <= MAX_GROUP_ROWS:
+            return self
+        numbered = self.with_position("_position")
+        is_large = F.count("*").over(Window.partitionBy(*self.keys)) > MAX_GROUP_ROWS
+        measured = materialize(numbered.whole.withColumn("_large", is_large))
+        large = measured.where("_large").drop("_large")
+        if numbered.chunked is not None:
+            large = large.unionByName(numbered.chunked.select(*large.columns))
+        chunked = large.withColumn(CHUNK, F.floor(F.col("_position") / MAX_GROUP_ROWS).cast("int")).drop("_position")
+        whole = measured.where("NOT _large").drop("_large", "_position").repartition(*self.keys)
+        return replace(self, whole=whole, chunked=materialize(chunked), limit=MAX_GROUP_ROWS)
+
     def transform(self, step: Step) -> OrderedGroups:
         """Apply a row-by-row step. It must keep all rows, and the columns that it does not know."""
         return self._on_both_parts(step)
@@ -147,7 +169,7 @@ class OrderedGroups:
         if self.chunked is None:
             return replace(self, whole=whole)
 
-        size = max(self.cuts.chunk_rows, reach)
+        size = max(self.limit if self.cuts is None else self.cuts.chunk_rows, reach)
         before, own, after = (F.floor((F.col("_position") + shift) / size) for shift in (-reach, 0, reach))
         chunked = (
             self.with_position("_position")
@@ -197,8 +219,8 @@ def _rank(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def _attach(chunked: DataFrame, side: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join a table of at most one row per chunk. The checkpoint keeps chained steps from recomputing it."""
-    return chunked.join(F.broadcast(checkpoint(side)), list(on), "left")
+    """Join a table of at most one row per chunk. Storing it keeps chained steps from recomputing it."""
+    return look_up(chunked, store(side), on, "left")
 
 
 def _run(rows: DataFrame, scans: Mapping[str, Scan], keys: Sequence[str], order: Sequence[str]) -> DataFrame:

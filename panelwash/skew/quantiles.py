@@ -15,15 +15,16 @@ _MIN_GROUP_VALUES = 4 * MIN_GROUP_ROWS
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: Column, probabilities: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: Column, probabilities: Mapping[str, float], n_values: int | None = None
 ) -> DataFrame:
     """One row per group that has a value, with ``keys`` and a column for each name in ``probabilities``.
 
     Quantiles interpolate at position ``(n - 1) * p``. Spark's ``percentile`` holds a group's values in memory,
-    so it only gets the ordinary groups. ``rows`` are read several times and should be cheap to read.
+    so it only gets the ordinary groups. ``rows`` are read several times and should be cheap to read. Giving
+    ``n_values``, the number of non-null values, saves one of those passes.
     """
     values = rows.select(*keys, value.alias("_value")).where(F.col("_value").isNotNull())
-    cuts = find_cuts(values, keys, ["_value"], _MIN_GROUP_VALUES)
+    cuts = find_cuts(values, keys, ["_value"], _MIN_GROUP_VALUES, n_values)
     if cuts is None:
         return _quantiles_in_memory(values, keys, probabilities)
     ordinary = _quantiles_in_memory(cuts.uncut(values), keys, probabilities)

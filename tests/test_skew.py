@@ -8,6 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelwash import merge_into_series
+from panelwash.operators.peeling import outliers_until_stable
+from panelwash.operators.smoothing import smooth_and_fill
+from panelwash.queries import inputs
 from panelwash.skew import (
     OrderedGroups,
     broadcast_if_small,
@@ -18,7 +21,8 @@ from panelwash.skew import (
     sum_after,
     sum_before,
 )
-from panelwash.skew.cuts import CHUNK, MAX_CHUNKS, find_cuts, group_limit
+from panelwash.skew.cuts import CHUNK, GROUP_ROWS_SETTING, MAX_CHUNKS, find_cuts, group_limit
+from panelwash.skew.joins import look_up, store
 from panelwash.sources.tables import small_table
 from tests.compare import assert_rows, assert_same_table
 from tests.plans import physical_plan
@@ -101,3 +105,38 @@ def test_quantiles_of_cut_groups_are_exact(cutting_spark):
 def test_only_a_table_within_the_limit_is_broadcast(spark, limit, join):
     side = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1_000))
     assert join in physical_plan(spark.range(10**9).join(broadcast_if_small(side, limit), "id"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
+    rows = spark.range(90).withColumn("key", F.expr("CASE WHEN id < 30 THEN 0 WHEN id < 80 THEN id END"))
+    table = store(spark.range(0, 60, 2).select(F.col("id").alias("key"), (F.col("id") * 10).alias("value")))
+    assert_rows(look_up(rows, table, "key", how), rows.join(table.rows, "key", how).collect())
+
+
+def test_a_hot_key_is_spread_over_tasks(spark, without_broadcasts, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    joined = look_up(spark.range(400).withColumn("key", F.col("id") * 0), store(spark.range(5).toDF("key")), "key")
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 120
+
+
+def test_storing_measures_rows_and_leaves_the_session_as_it_was(spark):
+    before = spark.conf.get("spark.sql.parquet.compression.codec")
+    stored = store(spark.range(10).withColumn("text", F.repeat(F.lit("é"), 500)))
+    assert stored.n_rows == 10 and 10_000 <= stored.n_bytes < 11_000
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == before
+
+
+@pytest.mark.parametrize("limit", [100, 10**9], ids=["some series cut", "none cut"])
+def test_arrays_keep_a_fixed_size_when_the_group_limit_grows(spark, odd_study, set_conf, monkeypatch, limit):
+    operators = (smooth_and_fill, outliers_until_stable)
+    expected = [operator(inputs.series(spark, odd_study)).toArrow() for operator in operators]
+    monkeypatch.setattr("panelwash.skew.groups.MAX_GROUP_ROWS", 10)
+    set_conf(GROUP_ROWS_SETTING, limit)
+    series = inputs.series(spark, odd_study)
+
+    pieces = series.in_bounded_pieces()
+    for rows in (pieces.whole.groupBy("id", "variable"), pieces.chunked.groupBy("id", "variable", CHUNK)):
+        assert rows.count().agg(F.max("count")).first()[0] <= 10
+    for operator, table in zip(operators, expected):
+        assert_same_table(operator(series).toArrow(), table)
