@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 
 from panelwash.functions.cells import has_full_key, null_if_missing
 from panelwash.schema import DEFAULT_NAMES, RAW_COLUMNS, ColumnNames
-from panelwash.sources.csv_records import WHOLE_FILE_BYTES, file_contents, split_fields, split_records, unquote
-from panelwash.sources.files import Files
+from panelwash.sources import csv_records
+from panelwash.sources.csv_records import WHOLE_FILE_BYTES, split_fields, split_records, unquote
+from panelwash.sources.files import listed_paths
 from panelwash.sources.scratch import materialize
-from panelwash.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -38,11 +37,19 @@ class CsvExports:
     ) -> CsvExports:
         """Parse a file, the files of a folder, or those that match a glob. Their names must differ."""
         files = spark.read.format("binaryFile").load(source)
-        return cls.parse(file_contents(files, whole_file_bytes), _listed(files), names)
+        listed = file_names(listed_paths(files))
+        if twice := listed.groupBy("file").count().where("count > 1").first():
+            raise ValueError(f"file names identify and order the exports, but {twice.file} occurs in several folders")
+        contents = csv_records.file_contents(files, whole_file_bytes)
+        all_whole = contents.where("NOT is_whole").isEmpty()
+        lines = None if all_whole else csv_records.file_lines(spark, source, whole_file_bytes)
+        return cls.parse(contents, lines, listed, names)
 
     @classmethod
-    def parse(cls, contents: DataFrame, files: DataFrame, names: ColumnNames = DEFAULT_NAMES) -> CsvExports:
-        """Parse the result of ``csv_records.file_contents`` and store the records, so each file is split once."""
+    def parse(
+        cls, contents: DataFrame, lines: DataFrame | None, files: DataFrame, names: ColumnNames = DEFAULT_NAMES
+    ) -> CsvExports:
+        """Parse the input of ``csv_records.split_records`` and store the records, so each file is split once."""
         wanted = names._asdict().items()
 
         def describe(header: Column) -> Column:
@@ -55,7 +62,7 @@ class CsvExports:
         cells = [unquote(F.get(fields, header[name] - 1)).alias(name) for name in RAW_COLUMNS]
         absent = [F.when(header[name] == 0, title) for name, title in wanted]
         records = (
-            split_records(contents, describe)
+            split_records(contents, lines, describe)
             .withColumn("fields", split_fields(F.col("record")))
             .select(
                 "file",
@@ -104,9 +111,10 @@ class CsvExports:
         That is every line of a file with a ``bad_header``, each record with ``too_many_fields``, one row without
         a record for an ``empty_file``, and on request each record with a ``missing_key``.
         """
-        flawed = self.records.select("file", "file_id", "record_no", _flaw().alias("reason"), "record")
-        reason = F.col("reason")
-        flawed = flawed.where(reason.isNotNull() if include_missing_keys else reason != "missing_key")
+        # Only flawed records kept their text, so this filter lets the scan skip the sound parts of the table.
+        flawed = self.records.where(F.col("record").isNotNull())
+        flawed = flawed.select("file", "file_id", "record_no", _flaw().alias("reason"), "record")
+        flawed = flawed if include_missing_keys else flawed.where(F.col("reason") != "missing_key")
         empty = self.files.join(self.records.where(F.col("record_no") == 0), "file", "left_anti")
         empty = empty.withColumns({"file_id": _file_id(), "reason": F.lit("empty_file")})
         return flawed.unionByName(empty, allowMissingColumns=True)
@@ -128,19 +136,9 @@ def read_readings(spark: SparkSession, source: str, names: ColumnNames = DEFAULT
     return exports.readings()
 
 
-def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The names of the files in ``folder`` that hold nothing at all."""
-    files = spark.read.format("binaryFile").load(folder)
-    return _listed(files).join(files.select(F.col("_metadata.file_name").alias("file")), "file", "left_anti")
-
-
-def _listed(files: DataFrame) -> DataFrame:
-    """The name of every file of a source. A scan would not show those of zero bytes."""
-    spark = files.sparkSession
-    names = Counter(path.rpartition("/")[2] for path in Files(spark).input_paths(files))
-    if repeated := [name for name, count in names.items() if count > 1]:
-        raise ValueError(f"file names identify and order the exports, but {repeated[0]} occurs in several folders")
-    return small_table(spark, [(name,) for name in names], "file string")
+def file_names(listed: DataFrame) -> DataFrame:
+    """The name of each ``path``, as ``file``."""
+    return listed.select(F.substring_index("path", "/", -1).alias("file"))
 
 
 def _file_id() -> Column:

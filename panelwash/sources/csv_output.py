@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelwash.schema import MERGED_SCHEMA
+from panelwash.skew.joins import look_up, store
 from panelwash.sources.scratch import checkpoint
-from panelwash.sources.tables import small_table
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes, drop NUL characters beside quotes, trim white
 # space and split quoted lines.
@@ -47,8 +45,7 @@ def read_saved_csv_in_order(spark: SparkSession, path: str, schema: StructType |
     saved = read_saved_csv(spark, path, schema)
     origin = {"file": F.col("_metadata.file_name"), "serial": F.monotonically_increasing_id()}
     rows = checkpoint(saved.withColumns(origin))
-    files = sorted(rows.groupBy("file").agg(F.min("serial"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in files), initial=0)
-    offsets = [(name, start - first) for (name, first, _), start in zip(files, starts)]
-    shifted = rows.join(small_table(spark, offsets, "file string, offset bigint"), "file")
+    files = rows.groupBy("file").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    start = F.sum("size").over(Window.orderBy("file")) - F.col("size")
+    shifted = look_up(rows, store(files.select("file", (start - F.col("first")).alias("offset"))), "file")
     return shifted.select((F.col("serial") + F.col("offset")).alias("position"), *saved.columns)

@@ -7,10 +7,9 @@ files in one piece and without a shuffle, large ones in parallel splits.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwash.skew import OrderedGroups, broadcast_if_small, count_before, last_before, sum_before
@@ -19,6 +18,7 @@ from panelwash.sources.scratch import checkpoint
 WHOLE_FILE_BYTES = 16 * 2**20
 
 _LINES_PER_BLOCK = 5_000
+_BYTE_ORDER_MARK_BYTES = 3
 _COMPRESSED = r"\.(gz|bz2|zst)\z"
 
 # A quote opens a field only at its start and is ordinary text elsewhere. Possessive quantifiers keep the
@@ -50,28 +50,29 @@ def file_contents(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) ->
     Larger files and compressed ones are not opened here; they have a ``path`` instead.
     """
     name = F.col("_metadata.file_name").alias("file")
-    is_whole = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_whole = _is_whole(whole_file_bytes)
     whole = files.where(is_whole).select(name, F.lit(True).alias("is_whole"), F.col("content").cast("string"))
     others = files.where(~is_whole).select(name, F.lit(False).alias("is_whole"), "path")
     return whole.unionByName(others, allowMissingColumns=True)
 
 
-def split_records(contents: DataFrame, describe: DescribeHeader) -> DataFrame:
-    """The columns ``file``, ``header``, ``record_no`` and ``record`` for the result of :func:`file_contents`.
+def file_lines(spark: SparkSession, source: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The lines of the files that :func:`file_contents` leaves unopened. The others are not opened here."""
+    return spark.read.text(source, lineSep="\n").where(~_is_whole(whole_file_bytes))
+
+
+def split_records(contents: DataFrame, lines: DataFrame | None, describe: DescribeHeader) -> DataFrame:
+    """``file``, ``header``, ``record_no`` and ``record`` from :func:`file_contents` and any :func:`file_lines`.
 
     Record 0 is the header line, and ``header`` is what ``describe`` makes of it, once per file. Byte order marks
     and empty lines are skipped, so a file with nothing else has no rows.
     """
     records = _records_of_whole_files(contents.where("is_whole"), describe)
-    paths = [_without_wildcards(row.path) for row in contents.where("NOT is_whole").select("path").collect()]
-    if not paths:
-        return records
-    lines = contents.sparkSession.read.text(paths, lineSep="\n")
-    return records.unionByName(_records_of_blocks(_blocks(lines), describe))
+    return records if lines is None else records.unionByName(_records_of_blocks(_blocks(lines), describe))
 
 
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _is_whole(whole_file_bytes: int) -> Column:
+    return (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
 
 
 def _records(text: Column) -> Column:
@@ -97,16 +98,30 @@ def _joined(order: str, text: Column, separator: str = "") -> Column:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """The ``text`` of split files in numbered blocks of whole lines."""
+    """The ``text`` of split files in numbered blocks of whole lines.
+
+    Lines come without their line feeds, so only a file's size tells whether its last line had one. That of a
+    compressed file, which is never read whole, is taken to have it.
+    """
     numbered = lines.select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("size"),
         F.monotonically_increasing_id().alias("serial"),
         "value",
     )
     block = F.struct("split", F.expr(f"serial DIV {_LINES_PER_BLOCK}").alias("part")).alias("block")
-    text = F.concat(_joined("serial", F.col("value"), "\n"), F.lit("\n"))
-    return checkpoint(numbered.groupBy("file", block).agg(text.alias("text")))
+    text = _joined("serial", F.col("value"), "\n").alias("text")
+    blocks = checkpoint(numbered.groupBy("file", "size", block).agg(text))
+    unterminated = (
+        blocks.where(~F.col("file").rlike(_COMPRESSED))
+        .groupBy("file", "size")
+        .agg(F.max("block").alias("block"), (F.sum(F.octet_length("text") + 1) - 1).alias("without_last_feed"))
+        .where((F.col("size") - F.col("without_last_feed")).isin(0, _BYTE_ORDER_MARK_BYTES))
+        .select("file", "block", F.lit("").alias("end"))
+    )
+    ended = blocks.join(broadcast_if_small(unterminated), ["file", "block"], "left")
+    return ended.select("file", "block", F.concat("text", F.coalesce("end", F.lit("\n"))).alias("text"))
 
 
 def _reopened(text: Column) -> Column:

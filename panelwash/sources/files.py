@@ -8,12 +8,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PATHS_PER_TASK = 5_000
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside ``folder``."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def listed_paths(source: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a file source, also of those of zero bytes, which no scan shows.
+
+    Spark's own listing is handed to the tasks inside the JVM. It enters neither Python nor a query plan.
+    """
+    spark = source.sparkSession
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc.sc()
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    spread = context.parallelize(paths, 1 + paths.length() // _PATHS_PER_TASK, paths.elemTag())
+    listed = spark._jsparkSession.createDataset(spread, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 class Files:
     """The file systems that a session can reach."""
 
@@ -43,10 +58,15 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def input_paths(self, source: DataFrame) -> list[str]:
-        """What ``source.inputFiles()`` gives, but in one call to the JVM rather than two per file."""
-        uris = self._jvm.org.apache.hadoop.util.StringUtils.join("\n", source._jdf.inputFiles())
-        return uris.split("\n") if uris else []
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        system, location = self._locate(folder)
+        return system.getContentSummary(location).getLength()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="panelwash-")
+        folder = Files(spark).make_temporary_folder(Path(tempfile.gettempdir()).as_uri(), "panelwash")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,12 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from panelwash.operators.selection import keyed_readings
 from panelwash.schema import MERGED_COLUMNS, MERGED_SCHEMA
 from panelwash.sources.batch_table import BatchTable
-from panelwash.sources.csv_exports import CsvExports, zero_byte_files
-from panelwash.sources.csv_records import file_contents
+from panelwash.sources.csv_exports import CsvExports, file_names
+from panelwash.sources.csv_records import file_contents, file_lines
 from panelwash.sources.files import child
 from panelwash.sources.scratch import checkpoint
 from panelwash.sources.tables import small_table
-from panelwash.streaming.runner import MAX_FILES_PER_BATCH, file_stream, start_updates
+from panelwash.streaming.runner import file_stream, files_of_batch, start_updates
+
+# Each file is parsed alone, so where a backlog is cut into micro-batches changes no result.
+MAX_FILES_PER_BATCH = 10_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -32,20 +37,24 @@ def start_csv_ingest(
         quarantine = BatchTable(arrivals.sparkSession, child(path, "quarantine"))
         if quarantine.has_applied(batch_id):
             return
-        # A file of zero bytes never shows up in the stream, so the folder is searched for new ones.
-        blank = zero_byte_files(arrivals.sparkSession, folder)
-        if quarantine.version:
-            blank = blank.join(quarantine.read().where(F.isnull("record_no")), "file", "left_anti")
         arrivals = checkpoint(arrivals)
-        exports = CsvExports.parse(arrivals, arrivals.select("file").union(blank))
+        landed = file_names(files_of_batch(arrivals.sparkSession, path, batch_id))
+        exports = CsvExports.parse(arrivals, _lines_of_large_files(arrivals), landed)
         usable = keyed_readings(exports.accepted())
         readings.apply(usable.select("file", "file_id", "record_no", *MERGED_COLUMNS), batch_id)
         quarantine.apply(exports.rejects(include_missing_keys=True), batch_id)
 
-    files = file_stream(spark, _FILE_SCHEMA, max_files).format("binaryFile").load(folder)
+    files = file_stream(spark, _FILE_SCHEMA).option("maxFilesPerTrigger", max_files).format("binaryFile").load(folder)
     return start_updates(file_contents(files), path, update, every)
 
 
+def _lines_of_large_files(arrivals: DataFrame) -> DataFrame | None:
+    """Open the micro-batch's files that were too large to arrive whole. There are at most ``max_files``."""
+    large = arrivals.where("NOT is_whole").select("path").collect()
+    without_wildcards = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in large]
+    return file_lines(arrivals.sparkSession, without_wildcards) if large else None
+
+
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """The readings ingested so far."""
     table = BatchTable(spark, child(path, "readings"))

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from panelwash.schema import RAW_SCHEMA
 from panelwash.sources.batch_table import BatchTable
-from panelwash.sources.files import child
+from panelwash.sources.files import Files, child
 from panelwash.sources.scratch import checkpoint, discarding_intermediates
 
-MAX_FILES_PER_BATCH = 10_000
+_PROGRESS = "_progress"
 
 
-def file_stream(spark: SparkSession, schema: str, max_files: int = MAX_FILES_PER_BATCH) -> DataStreamReader:
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader of new files. By default Spark would skip one that was last modified a week before the newest."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
-def stream_readings(spark: SparkSession, folder: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The raw readings of the Parquet files that land in ``folder``, oldest file first."""
-    return file_stream(spark, RAW_SCHEMA, max_files).parquet(folder)
+def stream_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw readings of the Parquet files that land in ``folder``.
+
+    A micro-batch takes all files that are there, so a delivery may scatter its readings over any number of them.
+    """
+    return file_stream(spark, RAW_SCHEMA).parquet(folder)
 
 
 def start_updates(
@@ -32,11 +37,43 @@ def start_updates(
 
     The stream's progress is kept inside ``path``, so batch ids always belong to the tables stored there.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", child(path, "_progress"))
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", child(path, _PROGRESS))
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.foreachBatch(discarding_intermediates()(update)).start()
 
 
+def files_of_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The ``path`` of every file in a micro-batch of a file stream, also of those of zero bytes, which have no row.
+
+    They come from the stream's own progress, so the landing folder is not searched again.
+    """
+    files, progress = Files(spark), child(path, _PROGRESS)
+
+    def last_listing(batch: int) -> int:
+        return json.loads(files.read_text(child(progress, "offsets", str(batch))).splitlines()[-1])["logOffset"]
+
+    first, last = last_listing(batch_id - 1) + 1 if batch_id else 0, last_listing(batch_id)
+    logs = [child(progress, "sources", "0", f"{n}{end}") for n in range(first, last + 1) for end in ("", ".compact")]
+    entries = spark.read.schema("path string, batchId long").json([log for log in logs if files.exists(log)])
+    return entries.where(F.col("batchId").between(first, last)).select("path").distinct()
+
+
+def order_reached(batch: DataFrame, table: BatchTable) -> dict[str, int]:
+    """The note to commit with a micro-batch of a job that needs its readings by ascending ``src_order``.
+
+    A batch that does not lie wholly after those in ``table`` would give wrong results, so it raises a ``ValueError``.
+    """
+    lowest, highest = batch.agg(F.min("src_order"), F.max("src_order")).first()
+    if lowest is None:
+        return {}
+    if lowest <= table.notes.get("last_order", lowest - 1):
+        raise ValueError(
+            f"readings must arrive by ascending src_order, but {lowest} came after {table.notes['last_order']}; "
+            "land all files of a delivery together"
+        )
+    return {"last_order": highest}
+
+
 def with_stored_state(rows: DataFrame, state: BatchTable) -> DataFrame:
     """A micro-batch's rows, followed by what earlier batches stored for the same keys.
 

@@ -20,6 +20,7 @@ from panelwash.sources.csv_records import WHOLE_FILE_BYTES
 from panelwash.sources.tables import small_table
 from tests.compare import assert_rows
 from tests.csv_files import parse_export
+from tests.plans import physical_plan
 from tests.studies import AWKWARD_TEXTS
 
 HEADER = "id,time,variable,value\n"
@@ -85,6 +86,20 @@ def test_a_field_of_many_lines_and_quotes_arrives_whole(spark, tmp_path, whole_f
     assert_rows(accepted.select("file_id", "record_no", "value"), [(None, 1, note), (None, 2, "x\ry")])
 
 
+def test_the_size_of_a_file_does_not_change_how_its_last_line_ends(spark, tmp_path):
+    endings = {"x\r": "x\r", "x\r\n": "x", '"open': '"open', '"open\n': '"open\n', "é": "é"}
+    contents = [f"{mark}{HEADER}A,1,note,{ending}" for mark in ("", "\ufeff") for ending in endings]
+    folder = write_files(tmp_path, {f"{number}.csv": content for number, content in enumerate(contents)})
+    for whole_file_bytes in (WHOLE_FILE_BYTES, 0):
+        accepted = CsvExports.read(spark, folder, whole_file_bytes=whole_file_bytes).accepted()
+        assert_rows(accepted.select("file_id", "value"), enumerate([*endings.values()] * 2))
+
+
+def test_file_names_are_not_embedded_in_the_plan(spark, tmp_path):
+    exports = CsvExports.read(spark, write_files(tmp_path, {"1.csv": "", "2.csv": HEADER}))
+    assert "LocalTableScan" not in physical_plan(exports.file_report())
+
+
 def test_compressed_exports_are_read(spark, tmp_path):
     (tmp_path / "1.csv.gz").write_bytes(gzip.compress(f"{HEADER}A,1,mood,5\n".encode()))
     assert_rows(read_readings(spark, str(tmp_path)).drop("src_order"), [("A", "1", "mood", "5")])
