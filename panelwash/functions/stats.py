@@ -12,6 +12,15 @@ TOLERANCE = 1e-9
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
+# Scaling by this power of two is exact, and lets the largest doubles be summed and squared.
+OVERFLOW_SCALE = 2.0**-600
+
+
+def finite_mean(total: Column, scaled_total: Column, count: Column) -> Column:
+    """``total / count``. Where the total has overflowed, that of the numbers times ``OVERFLOW_SCALE`` steps in."""
+    rescued = F.try_divide(scaled_total, count) / OVERFLOW_SCALE
+    return F.when(F.abs(total) < math.inf, F.try_divide(total, count)).otherwise(rescued)
+
 
 def fences(q1: Column, q3: Column, k: Column | float) -> tuple[Column, Column]:
     """Tukey's lower and upper fence. Both are null without spread, or a constant series would lose every change."""

@@ -26,12 +26,12 @@ _MOMENT_COLUMNS = ("mean_a", "mean_b", "min_a", "min_b", "max_a", "max_b", "aa",
 def variable_correlations(series: OrderedGroups, variables: Sequence[str] = CATALOGUE) -> DataFrame:
     """Pearson's correlation of each two variables' daily means, over the participant days that have both.
 
-    It is null below three such days or if a side is constant. Each Arrow batch is reduced to centred sums
+    It is null below three such days or if a side is constant. Each task reduces its rows to centred sums
     per pair of columns, and these are pooled about the overall means, which avoids cancellation.
     """
     names = sorted(variables)
     schema = ", ".join([f"{name} bigint" for name in _PAIR_COLUMNS] + [f"{name} double" for name in _MOMENT_COLUMNS])
-    parts = daily_means(series, names).select(*map(column_name, names)).mapInArrow(_batch_moments, schema)
+    parts = daily_means(series, names).select(*map(column_name, names)).mapInArrow(_task_moments, schema)
 
     n, pair = F.col("n"), Window.partitionBy("a", "b")
     for side in "ab":
@@ -51,18 +51,33 @@ def variable_correlations(series: OrderedGroups, variables: Sequence[str] = CATA
     )
 
 
-def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch and pair of columns, the moments of the rows that have both."""
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair of columns, the moments of all the task's rows that have both."""
+    moments: dict[tuple[int, int], tuple] = {}
     for batch in batches:
         cells = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         known = ~np.isnan(cells)
-        rows = []
         for a, b in zip(*np.triu_indices(len(cells), 1)):
             shared = cells[[a, b]][:, known[a] & known[b]]
             if shared.size:
-                means = shared.mean(axis=1)
-                x, y = shared - means[:, None]
-                sums = (x * x).sum(), (y * y).sum(), (x * y).sum()
-                rows.append((a, b, len(x), *means, *shared.min(axis=1), *shared.max(axis=1), *sums))
-        if rows:
-            yield pa.record_batch(list(map(pa.array, zip(*rows))), names=[*_PAIR_COLUMNS, *_MOMENT_COLUMNS])
+                moments[a, b] = _with_rows(moments.get((a, b)), shared)
+    rows = [
+        (*pair, n, *means, *lows, *highs, *np.diag(scatter), scatter[0, 1])
+        for pair, (n, means, lows, highs, scatter) in moments.items()
+    ]
+    if rows:
+        yield pa.record_batch(list(map(pa.array, zip(*rows))), names=[*_PAIR_COLUMNS, *_MOMENT_COLUMNS])
+
+
+def _with_rows(earlier: tuple | None, shared: np.ndarray) -> tuple:
+    """The count, means, extremes and scatter matrix of two columns, after adding some rows to ``earlier`` ones."""
+    n, means, lows, highs = shared.shape[1], shared.mean(axis=1), shared.min(axis=1), shared.max(axis=1)
+    centred = shared - means[:, None]
+    scatter = centred @ centred.T
+    if earlier is None:
+        return n, means, lows, highs, scatter
+    n_before, means_before, lows_before, highs_before, scatter_before = earlier
+    shift, share = means - means_before, n / (n + n_before)
+    scatter += scatter_before + np.outer(shift, shift) * n_before * share
+    extremes = np.minimum(lows, lows_before), np.maximum(highs, highs_before)
+    return n + n_before, means_before + shift * share, *extremes, scatter

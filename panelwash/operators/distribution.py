@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.functions.search import with_bisection
-from panelwash.functions.stats import clip
+from panelwash.functions.stats import OVERFLOW_SCALE, clip
 from panelwash.operators.selection import filter_variables, observed_values
 from panelwash.skew import exact_quantiles
 from panelwash.sources.scratch import materialize
@@ -78,24 +78,33 @@ class Bins:
 class Distributions:
     """The numbers of some variables, stored once so that several reports can share them and their statistics.
 
-    Only one row of statistics per listed variable is ever collected or broadcast.
+    Only one row of statistics per listed variable is ever collected or broadcast. If ``merged`` is
+    ``already_stored``, no second copy is made.
     """
 
-    def __init__(self, merged: DataFrame, variables: Sequence[str] = CATALOGUE):
+    def __init__(self, merged: DataFrame, variables: Sequence[str] = CATALOGUE, already_stored: bool = False):
         self._spark = merged.sparkSession
-        self._values = materialize(filter_variables(merged, variables).select("variable", "value_numeric"))
+        values = filter_variables(merged, variables).select("variable", "value_numeric")
+        self._values = values if already_stored else materialize(values)
 
     @cached_property
     def moments(self) -> dict[str, Moments]:
         """The moments of each listed variable that occurs."""
-        aggregates = [function("value_numeric") for function in (F.count, F.avg, F.stddev_samp, F.min, F.max)]
+        number = F.col("value_numeric")
+
+        def without_overflow(moment: Callable[[Column], Column]) -> Column:
+            rescued = moment(number * OVERFLOW_SCALE) / OVERFLOW_SCALE
+            return F.when(F.abs(moment(number)) < math.inf, moment(number)).otherwise(rescued)
+
+        aggregates = [F.count(number), *map(without_overflow, (F.avg, F.stddev_samp)), F.min(number), F.max(number)]
         return {row[0]: Moments(*row[1:]) for row in self._values.groupBy("variable").agg(*aggregates).collect()}
 
     @cached_property
     def quartiles(self) -> dict[str, tuple[float, float, float]]:
         """The three exact quartiles of each listed variable that has a number."""
         wanted = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-        found = exact_quantiles(self._values, ["variable"], F.col("value_numeric"), wanted)
+        n_values = sum(stats.n for stats in self.moments.values())
+        found = exact_quantiles(self._values, ["variable"], F.col("value_numeric"), wanted, n_values)
         return {row[0]: row[1:] for row in found.collect()}
 
     def describe(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelwash.functions.cells import has_full_key
 from panelwash.functions.evaluation import evaluated_once
+from panelwash.functions.stats import OVERFLOW_SCALE, finite_mean
 from panelwash.functions.times import to_whole_second
 from panelwash.operators.selection import keyed_readings
 from panelwash.schema import KEY, MERGED_COLUMNS, SERIES, require_readings
@@ -34,7 +35,7 @@ def merge_readings(readings: DataFrame, by: Sequence[str] = _KEY_BY_TIME, *furth
         .withColumn("value_order", _value_order())
         .groupBy(*by)
         .agg(
-            F.avg("value_numeric").alias("value_numeric"),
+            _mean().alias("value_numeric"),
             F.min_by("value", "value_order").alias("value"),
             F.min("value_order").alias("value_order"),
             F.count("*").alias("n_rows"),
@@ -43,6 +44,11 @@ def merge_readings(readings: DataFrame, by: Sequence[str] = _KEY_BY_TIME, *furth
     )
 
 
+def _mean() -> Column:
+    number = F.col("value_numeric")
+    return finite_mean(F.sum(number), F.sum(number * OVERFLOW_SCALE), F.count(number))
+
+
 def _value_order() -> Column:
     return F.when(F.isnotnull("value"), F.col("src_order"))
 
@@ -58,6 +64,7 @@ def as_tallies(readings: DataFrame, *keep: Column | str) -> DataFrame:
     return keyed_readings(readings).select(
         *KEY,
         number.alias("total"),
+        (number * OVERFLOW_SCALE).alias("scaled_total"),
         number.isNotNull().cast("long").alias("n_numbers"),
         F.lit(1).cast("long").alias("n_rows"),
         "value",
@@ -72,13 +79,14 @@ def combine_tallies(tallies: DataFrame, *further: Column, by: Sequence[str] = _K
         tallies.groupBy(*by)
         .agg(
             F.sum("total").alias("total"),
+            F.sum("scaled_total").alias("scaled_total"),
             F.sum("n_numbers").alias("n_numbers"),
             F.sum("n_rows").alias("n_rows"),
             F.min_by("value", "value_order").alias("value"),
             F.min("value_order").alias("value_order"),
             *further,
         )
-        .withColumn("value_numeric", F.try_divide("total", "n_numbers"))
+        .withColumn("value_numeric", finite_mean(*map(F.col, ("total", "scaled_total", "n_numbers"))))
     )
 
 
@@ -110,7 +118,7 @@ def duplicate_conflicts(readings: DataFrame) -> DataFrame:
             F.count(number).alias("n_numbers"),
             F.min(number).alias("min"),
             F.max(number).alias("max"),
-            F.avg(number).alias("mean"),
+            _mean().alias("mean"),
         )
         .where(F.col("min") < F.col("max"))
     )

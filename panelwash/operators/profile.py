@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from panelwash.functions.times import SECONDS_PER_HOUR, clock_seconds
 from panelwash.operators.selection import filter_variables
 from panelwash.schema import SERIES, quoted
 from panelwash.skew import exact_quantiles
-from panelwash.sources.scratch import checkpoint
+from panelwash.sources.scratch import checkpoint, materialize
 from panelwash.study import CATALOGUE
 
 # The id under which ``time_range`` reports the whole table. No participant has it, as empty text is missing.
@@ -21,33 +21,60 @@ WHOLE_TABLE = ""
 
 def table_profile(table: DataFrame) -> DataFrame:
     """One row per column with its type and non-null count, and the table's shape, from a single pass."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(dtype).alias("dtype"),
-            F.count(quoted(name)).alias("n_non_null"),
+    return _column_report(table, table.dtypes, F.count("*"), lambda name: F.count(quoted(name)))
+
+
+def basic_reports(merged: DataFrame) -> dict[str, DataFrame]:
+    """The ``columns``, ``keys`` and ``time_range`` reports of merged readings, from one aggregate per series."""
+    seconds = F.col("seconds")
+    per_series = materialize(
+        merged.withColumn("seconds", clock_seconds(F.col("time")))
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.struct(*[F.count(quoted(name)).alias(name) for name in merged.columns]).alias("n_non_null"),
+            F.min(seconds).alias("low"),
+            F.max(seconds).alias("high"),
+            F.count_if(seconds.isNull()).alias("n_unparsed"),
         )
-        for name, dtype in table.dtypes
+    )
+    per_id = per_series.groupBy("id").agg(*_joined_range())
+
+    def n_non_null(name: str) -> Column:
+        return F.zeroifnull(F.sum(F.col("n_non_null")[name]))
+
+    columns = _column_report(per_series, merged.dtypes, F.zeroifnull(F.sum("n_rows")), n_non_null)
+    return {"columns": columns, "keys": _key_report(per_series), "time_range": _range_report(per_id)}
+
+
+def _column_report(
+    rows: DataFrame, dtypes: list[tuple[str, str]], n_rows: Column, n_non_null: Callable[[str], Column]
+) -> DataFrame:
+    columns = [
+        F.struct(F.lit(name).alias("column_name"), F.lit(dtype).alias("dtype"), n_non_null(name).alias("n_non_null"))
+        for name, dtype in dtypes
     ]
-    counts = table.agg(F.array(*columns).alias("columns"), F.count("*").alias("n_rows"))
+    counts = rows.agg(F.array(*columns).alias("columns"), n_rows.alias("n_rows"))
     return counts.select(F.inline("columns"), "n_rows", F.lit(len(columns)).alias("n_columns"))
 
 
 def distinct_keys(readings: DataFrame) -> DataFrame:
     """Every distinct id and variable among readings with a full key, with the exact number of its kind."""
-    keys = readings.where(has_full_key()).unpivot([], list(SERIES), "column_name", "key_value").distinct()
+    return _key_report(readings.where(has_full_key()))
+
+
+def _key_report(rows: DataFrame) -> DataFrame:
+    keys = rows.unpivot([], list(SERIES), "column_name", "key_value").distinct()
     two_counts = keys.groupBy("column_name").agg(F.count("*").alias("n_distinct"))
     return keys.join(F.broadcast(two_counts), "column_name")
 
 
-def time_range(readings: DataFrame, already_merged: bool = False) -> DataFrame:
+def time_range(readings: DataFrame) -> DataFrame:
     """The range of the clock times in seconds, per id and for the whole table (id ``WHOLE_TABLE``).
 
-    One label that is no clock time voids a range. ``n_unparsed`` counts the distinct keys with such a label;
-    for readings that are ``already_merged``, that takes no shuffle of the keys.
+    One label that is no clock time voids a range. ``n_unparsed`` counts the distinct keys with such a label.
     """
     seconds = F.col("seconds")
-    count_keys = F.count if already_merged else F.count_distinct
     per_id = (
         readings.where(has_full_key())
         .withColumn("seconds", clock_seconds(F.col("time")))
@@ -55,10 +82,19 @@ def time_range(readings: DataFrame, already_merged: bool = False) -> DataFrame:
         .agg(
             F.min(seconds).alias("low"),
             F.max(seconds).alias("high"),
-            count_keys(F.when(seconds.isNull(), F.struct("time", "variable"))).alias("n_unparsed"),
+            F.count_distinct(F.when(seconds.isNull(), F.struct("time", "variable"))).alias("n_unparsed"),
         )
     )
-    overall = per_id.agg(F.lit(WHOLE_TABLE), F.min("low"), F.max("high"), F.coalesce(F.sum("n_unparsed"), F.lit(0)))
+    return _range_report(per_id)
+
+
+def _joined_range() -> list[Column]:
+    n_unparsed = F.zeroifnull(F.sum("n_unparsed")).alias("n_unparsed")
+    return [F.min("low").alias("low"), F.max("high").alias("high"), n_unparsed]
+
+
+def _range_report(per_id: DataFrame) -> DataFrame:
+    overall = per_id.agg(F.lit(WHOLE_TABLE), *_joined_range())
     readable = F.col("n_unparsed") == 0
     return per_id.union(overall).select(
         "id",

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwash.functions.cells import has_full_key
 from panelwash.operators.duplicates import merge_readings
-from panelwash.operators.selection import filter_variables, observed_values
+from panelwash.operators.selection import filter_variables, observed_values, preview
+from panelwash.operators.series import with_time_order
 from panelwash.schema import MERGED_COLUMNS, quoted, require_readings
 from panelwash.skew import OrderedGroups, count_before
 from panelwash.study import KEY_VARIABLES, SEQUENCE_VARIABLES
 
-_RECORD_ORDER = ("time", "variable")
-
 
 def merge_into_records(readings: DataFrame) -> OrderedGroups:
     """Merge raw readings and number each participant's records in the same shuffle.
@@ -23,7 +23,8 @@ def merge_into_records(readings: DataFrame) -> OrderedGroups:
     variable, across all variables. Number first and filter afterwards, so that left-out records leave holes.
     """
     require_readings(readings)
-    return OrderedGroups.of(readings, ["id"], _RECORD_ORDER, merge_readings).with_position("record_index")
+    rows, order = with_time_order(readings)
+    return OrderedGroups.of(rows, ["id"], (*order, "variable"), merge_readings).with_position("record_index")
 
 
 def number_readings(readings: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def number_readings(readings: DataFrame) -> DataFrame:
 
 def record_index(merged: DataFrame) -> DataFrame:
     """Add ``record_index`` to a stored table of merged readings."""
-    records = OrderedGroups.of(merged, ["id"], _RECORD_ORDER).with_position("record_index")
+    rows, order = with_time_order(merged)
+    records = OrderedGroups.of(rows, ["id"], (*order, "variable")).with_position("record_index")
     return records.select(*merged.columns, "record_index")
 
 
@@ -42,6 +44,17 @@ def presence_matrix(numbered: DataFrame, variables: Sequence[str] = KEY_VARIABLE
     return _presence(numbered, variables, "id", "record_index")
 
 
+def presence_preview(readings: DataFrame, variables: Sequence[str] = KEY_VARIABLES, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of the presence matrix of raw readings.
+
+    They belong to the first ``n`` participants with a listed variable at most, so only those are merged and numbered.
+    """
+    ids = filter_variables(readings, variables).where(has_full_key()).select("id").distinct()
+    first_ids = [row.id for row in preview(ids, ["id"], n).collect()]
+    numbered = number_readings(readings.where(F.col("id").isin(first_ids)))
+    return preview(presence_matrix(numbered, variables), ["id", "record_index"], n)
+
+
 def presence_summary(merged: DataFrame, variables: Sequence[str] = KEY_VARIABLES) -> DataFrame:
     """The size and cell total of each participant's presence matrix. It needs no record numbers."""
     n_present = F.sum(sum(F.col(quoted(name)) for name in variables))

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from panelwash.functions.cells import has_full_key
 from panelwash.operators.duplicates import merge_readings
 from panelwash.operators.selection import filter_variables
-from panelwash.schema import KEY, MERGED_COLUMNS, RAW_COLUMNS, SERIES, require_readings
+from panelwash.schema import KEY, MERGED_COLUMNS, RAW_COLUMNS, SERIES, numeric_time_type, require_readings
 from panelwash.skew import OrderedGroups
 from panelwash.skew.cuts import CHUNK
 from panelwash.sources.scratch import materialize
 
 TimeOrder = Callable[[Column], Column]
 
+TIME_ORDER = "time_order"
+
 # Part files have five-digit numbers; beyond that, their names would no longer sort like their rows.
 _MAX_SORTED_PARTS = 100_000
 
@@ -27,7 +29,7 @@ def merge_into_series(
     """Merge raw readings, of all or the listed variables, and arrange them into series in the same shuffle.
 
     The rows have the merged columns and ``n_rows``, the number of readings merged. Labels sort as text,
-    unless ``time_order`` maps them to a sort key, as ``times.clock_order`` does.
+    unless they were numbers at their source or ``time_order`` maps them to a sort key, as ``times.clock_order`` does.
     """
     rows, order = _with_order(readings, time_order)
     rows = rows if variables is None else filter_variables(rows, variables)
@@ -36,50 +38,63 @@ def merge_into_series(
 
 def as_series(merged: DataFrame) -> OrderedGroups:
     """Arrange a stored table of merged readings into series."""
-    return OrderedGroups.of(merged, SERIES, ["time"])
+    rows, order = with_time_order(merged)
+    return OrderedGroups.of(rows, SERIES, order)
 
 
 def sort_series(stored: DataFrame) -> DataFrame:
     """Sort a stored table of readings by id, variable and time, within and across partitions."""
-    return _by_range(stored, (*SERIES, "time")).sortWithinPartitions(*SERIES, "time")
+    rows, order = with_time_order(stored)
+    return _by_range(rows, (*SERIES, *order)).sortWithinPartitions(*SERIES, *order).drop(TIME_ORDER)
 
 
 def merge_and_sort(
     readings: DataFrame,
     revise: Callable[[OrderedGroups], OrderedGroups] = lambda series: series,
     time_order: TimeOrder | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Merge raw readings, let ``revise`` change the numbers of each series, and sort by id, variable and time.
 
     The shuffle that brings a series together is by range here, so ordinary series need no second one for the
     sort. Oversized series are finished first. Their chunks then ride along in that shuffle as series without
-    values, only to get their place in the order.
+    values, only to get their place in the order. ``keep`` names columns to return after the merged ones.
     """
     series = merge_into_series(readings, time_order=time_order)
     rows, order = _with_order(readings, time_order)
     rows = rows.where(has_full_key())
+    saved_order = order if time_order is None else ("time",)
 
     def in_one_shuffle(rows: DataFrame, keys: tuple[str, ...], *further: Column) -> DataFrame:
         merged = merge_readings(_by_range(rows, keys), (*keys, *order), *further)
-        return revise(OrderedGroups(keys, order, merged)).whole.orderBy(*keys, "time")
+        return revise(OrderedGroups(keys, order, merged)).whole.orderBy(*keys, *saved_order)
 
     if not series.has_oversized_groups:
-        return in_one_shuffle(rows, SERIES).select(*MERGED_COLUMNS)
+        return in_one_shuffle(rows, SERIES).select(*MERGED_COLUMNS, *keep)
 
-    result = F.struct("value_numeric", "value")
+    result = F.struct("value_numeric", "value", *keep)
     finished = materialize(revise(series).chunked.select(*SERIES, CHUNK, *order, result.alias("finished")))
     together = series.cuts.uncut(rows).unionByName(finished, allowMissingColumns=True)
     ordered = in_one_shuffle(together, (*SERIES, CHUNK), F.first("finished").alias("finished"))
     return ordered.withColumn("result", F.coalesce("finished", result)).select(*KEY, "result.*")
 
 
-def _with_order(readings: DataFrame, time_order: TimeOrder | None) -> tuple[DataFrame, tuple[str, ...]]:
-    """The raw readings with the columns that order a series, and the names of those."""
-    require_readings(readings)
-    rows = readings.select("src_order", *RAW_COLUMNS)
+def with_time_order(rows: DataFrame, time_order: TimeOrder | None = None) -> tuple[DataFrame, tuple[str, ...]]:
+    """Readings with the columns that order a series, and the names of those."""
+    time_order = time_order or numeric_order(numeric_time_type(rows))
     if time_order is None:
         return rows, ("time",)
-    return rows.withColumn("time_order", time_order(F.col("time"))), ("time_order", "time")
+    return rows.withColumn(TIME_ORDER, time_order(F.col("time"))), (TIME_ORDER, "time")
+
+
+def numeric_order(time_type: str | None) -> TimeOrder | None:
+    """The order of labels that were numbers of the given type, if any."""
+    return None if time_type is None else lambda label: label.try_cast(time_type)
+
+
+def _with_order(readings: DataFrame, time_order: TimeOrder | None) -> tuple[DataFrame, tuple[str, ...]]:
+    require_readings(readings)
+    return with_time_order(readings.select("src_order", *RAW_COLUMNS), time_order)
 
 
 def _by_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelwash.operators.fill import check_fill_method, impute
-from panelwash.operators.outliers import mask_outliers
+from panelwash.operators.outliers import flag_outliers, mask_outliers, unless_outlier
 from panelwash.operators.rules import clean_by_rules, unknown_fill_methods
 from panelwash.operators.series import TimeOrder, merge_and_sort, merge_into_series
 from panelwash.plans.ingest import load_csv
 from panelwash.schema import MERGED_COLUMNS
+from panelwash.skew import OrderedGroups
 from panelwash.sources.csv_output import read_saved_csv, write_readings
 from panelwash.sources.files import child
 from panelwash.sources.scratch import discarding_intermediates
@@ -25,11 +26,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleanedOutput:
-    """A saved cleaning result: where it is, its ``rows`` as read back, and how many of them lack a number."""
+    """A saved cleaning result: where it is, its ``rows`` as read back, and what cleaning did.
+
+    ``n_duplicates`` readings were merged into another of their key, ``n_outliers`` values were blanked, and
+    ``n_missing`` rows still lack a number.
+    """
 
     path: str
     rows: DataFrame
     n_rows: int
+    n_duplicates: int
+    n_outliers: int
     n_missing: int
 
 
@@ -49,11 +56,21 @@ def clean(
 
 
 def save_cleaned(cleaned: DataFrame, output: str) -> CleanedOutput:
-    """Write sorted, cleaned readings as CSV files to ``<output>/cleaned``. Remaining gaps only cause a warning."""
-    path, counts = child(output, "cleaned"), Observation()
-    n_missing = F.count_if(F.col("value_numeric").isNull()).alias("n_missing")
-    write_readings(cleaned.observe(counts, F.count("*").alias("n_rows"), n_missing), path)
-    saved = CleanedOutput(path, read_saved_csv(cleaned.sparkSession, path, cleaned.schema), **counts.get)
+    """Write sorted, cleaned readings as CSV files to ``<output>/cleaned``. Remaining gaps only cause a warning.
+
+    Their ``n_rows`` and ``is_outlier`` are not saved but counted on the way, which takes no pass of its own.
+    """
+    path, observation = child(output, "cleaned"), Observation()
+    counts = [
+        F.count("*").alias("n_rows"),
+        F.zeroifnull(F.sum(F.col("n_rows") - 1)).alias("n_duplicates"),
+        F.count_if("is_outlier").alias("n_outliers"),
+        F.count_if(F.col("value_numeric").isNull()).alias("n_missing"),
+    ]
+    rows = cleaned.observe(observation, *counts).select(*MERGED_COLUMNS)
+    write_readings(rows, path)
+    saved = CleanedOutput(path, read_saved_csv(rows.sparkSession, path, rows.schema), **observation.get)
+    log.info("merged %d repeated reading(s) and blanked %d outlier(s)", saved.n_duplicates, saved.n_outliers)
     log.info("saved %d cleaned rows to %s", saved.n_rows, path)
     if saved.n_missing:
         log.warning("%d value(s) are still missing, in series without any usable number", saved.n_missing)
@@ -70,17 +87,31 @@ def run_cleaning(
 ) -> CleanedOutput:
     """Clean raw readings as :func:`clean` does, and save them in the order of id, variable and time."""
     check_fill_method(method)
-    cleaned = merge_and_sort(readings, lambda series: impute(mask_outliers(series, policy), method), time_order)
-    return save_cleaned(cleaned, output)
+
+    def revise(series: OrderedGroups) -> OrderedGroups:
+        return impute(flag_outliers(series, policy).with_columns(value_numeric=unless_outlier()), method)
+
+    return save_cleaned(merge_and_sort(readings, revise, time_order, keep=("n_rows", "is_outlier")), output)
 
 
 @discarding_intermediates()
 def run_csv_cleaning(
-    spark: SparkSession, source: str, output: str, method: str = "ffill", policy: OutlierPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    output: str,
+    method: str = "ffill",
+    policy: OutlierPolicy = DEFAULT_POLICY,
+    require_usable_file: bool = True,
 ) -> CleanedOutput:
-    """Clean a folder of CSV exports as one data set, setting aside the files and records that cannot be used."""
+    """Clean a folder of CSV exports as one data set, setting aside the files and records that cannot be used.
+
+    If no file can be used, that is an error and an earlier result stays, unless ``require_usable_file`` is off.
+    """
     check_fill_method(method)
-    return run_cleaning(load_csv(spark, source, output).readings(), output, method, policy)
+    exports = load_csv(spark, source, output)
+    if require_usable_file:
+        exports.require_usable_file()
+    return run_cleaning(exports.readings(), output, method, policy)
 
 
 @discarding_intermediates()

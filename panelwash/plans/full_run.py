@@ -25,11 +25,22 @@ log = logging.getLogger(__name__)
 
 @discarding_intermediates()
 def profile_and_clean_csv(
-    spark: SparkSession, source: str, output: str, method: str = "ffill", policy: OutlierPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    output: str,
+    method: str = "ffill",
+    policy: OutlierPolicy = DEFAULT_POLICY,
+    require_usable_file: bool = True,
 ) -> DataFrame:
-    """Run :func:`profile_and_clean` on a CSV file or folder."""
+    """Run :func:`profile_and_clean` on a CSV file or folder.
+
+    If no file can be used, that is an error and earlier results stay, unless ``require_usable_file`` is off.
+    """
     check_fill_method(method)
-    return profile_and_clean(load_csv(spark, source, output).readings(), output, method, policy)
+    exports = load_csv(spark, source, output)
+    if require_usable_file:
+        exports.require_usable_file()
+    return profile_and_clean(exports.readings(), output, method, policy)
 
 
 @discarding_intermediates()
@@ -51,11 +62,11 @@ def profile_and_clean(
     fills = map(imputed_column, FILL_METHODS)
     stages = materialize(fill_candidates(masked).select(*MERGED_COLUMNS, "n_rows", "merged", "is_outlier", *fills))
 
-    def at_stage(column: str) -> DataFrame:
-        return stages.select(*KEY, F.col(column).alias("value_numeric"), "value")
+    def at_stage(column: str, *further: str) -> DataFrame:
+        return stages.select(*KEY, F.col(column).alias("value_numeric"), "value", *further)
 
     write_profile(at_stage("merged"), output)
-    saved = save_cleaned(sort_series(at_stage(imputed_column(method))), output)
+    saved = save_cleaned(sort_series(at_stage(imputed_column(method), "n_rows", "is_outlier")), output)
 
     rows_in = readings.count()
     counts = stages.agg(

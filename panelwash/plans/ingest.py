@@ -32,16 +32,13 @@ def load_csv(spark: SparkSession, source: str, output: str, names: ColumnNames =
 
 
 def validate_readings(readings: DataFrame, output: str) -> DataFrame:
-    """Split raw readings into ``<output>/accepted`` and ``<output>/rejected``, and list every problem found.
+    """Sort raw readings into accepted and rejected ones in a single pass, and list every problem found.
 
-    Rejected are those without a full key, which cleaning would drop silently. Both tables hold the readings
-    unchanged, with their ``problems``.
+    They go unchanged, with their ``problems``, to ``rejected=false`` and ``rejected=true`` in ``<output>/validated``.
+    Rejected are those without a full key, which cleaning would drop silently.
     """
     require_readings(readings)
-    judged = with_problems(readings)
-    accepted = save_table(judged.where(~F.col("rejected")), child(output, "accepted"))
-    rejected = save_table(judged.where(F.col("rejected")), child(output, "rejected"))
-    return list_problems(accepted.unionByName(rejected))
+    return list_problems(save_table(with_problems(readings), child(output, "validated"), partition_by=["rejected"]))
 
 
 @discarding_intermediates()

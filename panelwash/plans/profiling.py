@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from panelwash.operators.distribution import Distributions
 from panelwash.operators.duplicates import merge_duplicates
-from panelwash.operators.profile import WHOLE_TABLE, distinct_keys, table_profile, time_range
+from panelwash.operators.profile import WHOLE_TABLE, basic_reports
 from panelwash.operators.selection import entity_slice
 from panelwash.operators.sequence import presence_matrix, record_index, value_sequence
 from panelwash.sources.files import child
-from panelwash.sources.scratch import checkpoint, discarding_intermediates, materialize
+from panelwash.sources.scratch import discarding_intermediates, materialize
 from panelwash.sources.tables import save_table
 from panelwash.study import CATALOGUE, KEY_VARIABLES, SEQUENCE_VARIABLES
 
@@ -45,13 +45,13 @@ def write_profile(merged: DataFrame, output: str) -> DataFrame:
             for name, report in reports.items():
                 saving[name] = pool.submit(inheritable_thread_target(spark)(save_table), report, child(folder, name))
 
-        save(columns=table_profile(merged), keys=distinct_keys(merged))
-        save(time_range=time_range(merged, already_merged=True))
-        distributions = Distributions(merged, CATALOGUE)
+        save(**basic_reports(merged))
+        distributions = Distributions(merged, CATALOGUE, already_stored=True)
         save(statistics=distributions.describe())
         save(histograms=distributions.histogram(KEY_VARIABLES))
         save(densities=distributions.density(KEY_VARIABLES))
-        example = checkpoint(record_index(entity_slice(merged)))
+        first_id = saving["keys"].result().where("column_name = 'id'").agg(F.min("key_value")).first()[0]
+        example = materialize(record_index(materialize(entity_slice(merged, first_id))))
         save(presence=presence_matrix(example), sequences=value_sequence(example))
     reports = {name: saved.result() for name, saved in saving.items()}
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwash.operators import distribution, profile, selection, sequence
+from panelwash.operators import distribution, profile, sequence
 from panelwash.operators.duplicates import merge_duplicates
 from panelwash.plans.profiling import run_profile
 from panelwash.queries import inputs
@@ -137,7 +137,7 @@ FROM numbered WHERE {IS_KEY_VARIABLE}"""
 
 def presence_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the presence matrix."""
-    return selection.preview(presence_matrix(spark, data_dir), ["id", "record_index"])
+    return sequence.presence_preview(inputs.raw(spark, data_dir))
 
 
 PRESENCE_PREVIEW_SQL = f"{PRESENCE_MATRIX_SQL} ORDER BY id, record_index LIMIT 5"

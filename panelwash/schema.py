@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 SERIES = ("id", "variable")
 KEY = ("id", "time", "variable")
@@ -21,6 +22,8 @@ MERGED_COLUMNS = (*KEY, "value_numeric", "value")
 RAW_SCHEMA = "src_order bigint, id string, time string, variable string, value string"
 MERGED_SCHEMA = "id string, time string, variable string, value_numeric double, value string"
 
+_NUMERIC_TYPE = "numeric_type"
+
 
 class ColumnNames(NamedTuple):
     """What a source calls the four columns of a reading."""
@@ -53,7 +56,18 @@ def quoted(name: str) -> str:
 
 
 def as_readings(table: DataFrame, names: ColumnNames = DEFAULT_NAMES, order: str = "src_order") -> DataFrame:
-    """Present a table with other column names or types as raw readings; other columns are dropped."""
+    """Present a table with other column names or types as raw readings; other columns are dropped.
+
+    Times that are numbers become text like the rest, but remember their type and keep their numeric order.
+    """
     require_columns(table, (*names, order))
     cells = [F.col(quoted(source)).cast("string").alias(name) for name, source in zip(RAW_COLUMNS, names)]
-    return table.select(F.col(quoted(order)).alias("src_order"), *cells)
+    readings = table.select(F.col(quoted(order)).alias("src_order"), *cells)
+    if isinstance(time_type := table.schema[names.time].dataType, NumericType):
+        return readings.withMetadata("time", {_NUMERIC_TYPE: time_type.simpleString()})
+    return readings
+
+
+def numeric_time_type(readings: DataFrame) -> str | None:
+    """The type that the times of raw or merged readings had at their source, if they were numbers."""
+    return readings.schema["time"].metadata.get(_NUMERIC_TYPE)

@@ -10,7 +10,7 @@ from panelwash.operators.fill import impute
 from panelwash.operators.outliers import mask_outliers
 from panelwash.operators.series import merge_and_sort
 from panelwash.queries import cleaning, gaps, inputs, outliers, preparation, profiling, timeline
-from tests.plans import physical_plan
+from tests.plans import physical_plan, rows_read
 
 
 def count_shuffles(plan: str) -> int:
@@ -69,5 +69,14 @@ def test_time_labels_are_parsed_once(spark, small_study, query):
     assert physical_plan(query(spark, small_study)).count("RLIKE(time") == 1
 
 
-def test_a_preview_does_not_sort_everything(spark, small_study):
-    assert "TakeOrderedAndProject" in physical_plan(profiling.presence_preview(spark, small_study))
+def test_a_preview_numbers_only_the_first_participants(spark, small_study, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 10_000)
+    plan = physical_plan(profiling.presence_preview(spark, small_study))
+    assert "TakeOrderedAndProject" in plan and re.search(r"(?<!Not\()In\(id, \[[^,]*(,[^,]*){4}\]\)", plan)
+
+
+@pytest.mark.parametrize(("query", "passes"), [(profiling.profile_readings, 8), (preparation.validate_readings, 1)])
+def test_jobs_make_few_passes_over_their_data(spark, data_root, query, passes):
+    study = str(data_root / "sf0.01")
+    n_rows = inputs.raw(spark, study).count()
+    assert n_rows <= rows_read(spark, lambda: query(spark, study)) <= passes * n_rows

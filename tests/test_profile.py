@@ -7,6 +7,7 @@ import pytest
 
 from panelwash import merge_duplicates
 from panelwash.operators.distribution import Distributions, histogram, kde
+from panelwash.operators.duplicates import as_tallies, combine_tallies
 from panelwash.operators.selection import entity_slice
 from panelwash.operators.sequence import presence_matrix, record_index, value_sequence
 from tests.compare import assert_rows
@@ -36,6 +37,19 @@ def test_only_variables_with_spread_have_a_density(spark):
     assert_rows(curves, [("screen", 0, 1, 0.010096673, 0.999571), ("screen", 1, 100, 0.002611181, 0.258507)], 1e-6)
 
 
+def test_huge_numbers_do_not_overflow(spark):
+    huge = Distributions(merged_values(spark, screen=[1, 2, 1e200], activity=[1e308, 1.5e308]))
+    assert_rows(
+        huge.describe().select("variable", "mean", "std"),
+        [("screen", 1e200 / 3, 1e200 / 3**0.5), ("activity", 1.25e308, 0.5e308 / 2**0.5)],
+    )
+    for curve in (huge.density(["screen"], grid_size=3), huge.approximate_density(["screen"], grid_size=3)):
+        assert_rows(curve.select("x"), [(1.0,), (5e199,), (1e200,)])
+    twice = readings(spark, [("A", "1", "screen", "1e308")] * 2 + [("A", "2", "screen", "1e-320")] * 2)
+    for merged in (merge_duplicates(twice), combine_tallies(as_tallies(twice))):
+        assert_rows(merged.select("value_numeric"), [(1e308,), (1e-320,)], tolerance=0)
+
+
 def test_statistics_of_one_value_and_of_none(spark):
     described = Distributions(merged_values(spark, mood=[4], call=[None, "err"], battery=[1])).describe()
     assert_rows(described, [("mood", 1, 4, None, 4, 4, 4, 4, 4), ("call", 0, *[None] * 7)])
