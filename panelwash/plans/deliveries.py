@@ -7,33 +7,27 @@ jobs can be run again at any time, with the same or further deliveries.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.plans.incremental import CleanedTable, MergedTable
-from panelwash.schema import KEY, MERGED_COLUMNS, RAW_COLUMNS, require_columns, require_readings
+from panelwash.schema import MERGED_COLUMNS, RAW_COLUMNS, require_columns, require_readings
 from panelwash.sources.batch_table import BatchTable
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
 _EXPORT = "export"
 
 
-def upsert_deliveries(readings: DataFrame, late: DataFrame, path: str, max_commits: int = 12) -> DataFrame:
+def upsert_deliveries(readings: DataFrame, late: DataFrame, path: str) -> DataFrame:
     """Keep the merged table at ``path`` current, one batch at a time, and return it.
 
     ``n_numbers`` counts the numbers behind each mean, and ``last_batch`` is the latest delivery that held the key.
-    Each commit scans the table, so a backlog of more than ``max_commits`` batches is applied several at a time.
     """
     table = MergedTable(readings.sparkSession, path)
     readings, late = _in_one_order(readings, late)
     table.add(readings, _EXPORT)
-    pending = _pending_batches(table, late)
-    per_commit = max(math.ceil(len(pending) / max_commits), 1)
-    for start in range(0, len(pending), per_commit):
-        batches = pending[start : start + per_commit]
-        table.add(_delivered(late, batches), *batches)
+    for batch in _pending_batches(table, late):
+        table.add(_delivered(late, [batch]), batch)
     return table.read().select(*MERGED_COLUMNS, "n_numbers", F.col("last_order.batch_no").alias("last_batch"))
 
 
@@ -49,7 +43,7 @@ def reclean_after_deliveries(
     table.add(readings, _EXPORT)
     pending = _pending_batches(table, late)
     table.add(_delivered(late, pending), *pending)
-    return table.read().where(F.col("revision") > 1).select(*KEY, "value_numeric", "old_value_numeric", "is_new")
+    return table.series_revised_after(version=1)
 
 
 def _pending_batches(table: BatchTable, late: DataFrame) -> list[int]:

@@ -5,33 +5,39 @@ Both keep each key's tally beside its result, so adding readings gives what proc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwash.operators.duplicates import as_tallies, combine_tallies
 from panelwash.operators.fill import check_fill_method, impute
 from panelwash.operators.outliers import mask_outliers
-from panelwash.schema import KEY, SERIES
+from panelwash.operators.series import TIME_ORDER, numeric_order, with_time_order
+from panelwash.schema import KEY, SERIES, numeric_time_type
 from panelwash.skew import OrderedGroups
+from panelwash.skew.joins import look_up, store
 from panelwash.sources.batch_table import IS_NEW, BatchTable
-from panelwash.sources.scratch import checkpoint, discarding_intermediates
+from panelwash.sources.scratch import discarding_intermediates, materialize
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
 
 class MergedTable(BatchTable):
-    """Merged readings with their tallies and ``last_order``, the latest ``src_order`` of each key."""
+    """Merged readings with their tallies and ``last_order``, the latest ``src_order`` of each key.
+
+    They are stored by day, since a batch usually holds many participants but few days.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, key=KEY)
+        super().__init__(spark, path, key=KEY, locality=[_day()])
 
+    @discarding_intermediates()
     def add(self, readings: DataFrame, *batches: object) -> None:
         """Insert the new keys of some batches of raw readings and update the known ones. A replay changes nothing."""
         if self.has_applied(*batches):
             return
         tallies = as_tallies(readings, F.col("src_order").alias("last_order"), F.lit(True).alias(IS_NEW))
         if self.version:
-            series_day = F.xxhash64(*SERIES, F.substring_index("time", " ", 1))
-            stored = self.lookup_near(readings, series_day).drop("value_numeric").withColumn(IS_NEW, F.lit(False))
+            # Whole days of a series are more than is needed, but their list stays small for far larger batches.
+            stored = self.lookup(tallies, [*SERIES, _day()]).drop("value_numeric").withColumn(IS_NEW, F.lit(False))
             tallies = tallies.unionByName(stored)
         merged = combine_tallies(
             tallies,
@@ -43,32 +49,54 @@ class MergedTable(BatchTable):
 
 
 class CleanedTable(BatchTable):
-    """Cleaned readings with their tallies.
+    """Cleaned readings with their tallies, stored by series.
 
-    ``revision`` is the table version that last redid a row's series. ``old_value_numeric`` is the row's cleaned
-    value before that, and ``is_new`` says that it did not exist. Open a table with the same method and
-    policy each time, since untouched series keep what the earlier ones made of them.
+    ``revision`` is the table version that last changed a row. ``old_value_numeric`` is the row's cleaned value
+    before that, and ``is_new`` says that it did not exist. The table keeps the method and policy of its first
+    batch and refuses others, since untouched series would still show what the earlier ones made of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, method: str = "ffill", policy: OutlierPolicy = DEFAULT_POLICY):
         check_fill_method(method)
-        super().__init__(spark, path, key=SERIES)
+        super().__init__(spark, path, key=KEY, locality=SERIES)
         self._method, self._policy = method, policy
 
     @discarding_intermediates()
     def add(self, readings: DataFrame, *batches: object) -> None:
-        """Redo the series that raw readings touch, from their merged values, so a former outlier may return."""
+        """Redo the series that raw readings touch, and store the rows that change.
+
+        Series are redone from their merged values, so a former outlier may return.
+        """
+        settings = f"{self._method}, {self._policy.describe()}"
+        if self.notes.get("settings", settings) != settings:
+            raise ValueError(f"the table was cleaned with other settings: {self.notes['settings']}")
         if self.has_applied(*batches):
             return
+        time_type = self.notes.get("time_type", numeric_time_type(readings))
         tallies = as_tallies(readings, F.lit(None).cast("double").alias("cleaned"), F.lit(True).alias(IS_NEW))
         if self.version:
-            stored = self.lookup(tallies).withColumns({"cleaned": F.col("value_numeric"), IS_NEW: F.lit(False)})
-            tallies = checkpoint(tallies.unionByName(stored.select(*tallies.columns)))
+            stored = self.lookup(tallies, SERIES).withColumns({"cleaned": F.col("value_numeric"), IS_NEW: F.lit(False)})
+            tallies = materialize(tallies.unionByName(stored.select(*tallies.columns)))
 
         def merge(rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
             history = F.max("cleaned").alias("old_value_numeric"), F.every(IS_NEW).alias(IS_NEW)
-            return combine_tallies(rows, *history, by=by)
+            return combine_tallies(rows, *history, F.some(IS_NEW).alias("touched"), by=by)
+
+        ordered, order = with_time_order(tallies, numeric_order(time_type))
+        cleaned = impute(mask_outliers(OrderedGroups.of(ordered, SERIES, order, merge), self._policy), self._method)
+        changed = cleaned.where(F.col("touched") | ~F.col("value_numeric").eqNullSafe(F.col("old_value_numeric")))
+        revised = changed.select("*", F.lit(self.version + 1).alias("revision")).drop("touched", TIME_ORDER)
+        self.apply(revised, *batches, settings=settings, time_type=time_type)
+
+    def series_revised_after(self, version: int) -> DataFrame:
+        """All rows of the series redone since ``version``, as their series' latest revision left them."""
+        rows = self.read()
+        revised = rows.where(F.col("revision") > version).groupBy(*SERIES).agg(F.max("revision").alias("latest"))
+        changed = F.col("revision") == F.col("latest")
+        before = F.when(changed, F.col("old_value_numeric")).otherwise(F.col("value_numeric"))
+        columns = before.alias("old_value_numeric"), (changed & F.col(IS_NEW)).alias(IS_NEW)
+        return look_up(rows, store(revised), SERIES).select(*KEY, "value_numeric", *columns)
+
 
-        series = OrderedGroups.of(tallies, SERIES, ["time"], merge)
-        cleaned = impute(mask_outliers(series, self._policy), self._method)
-        self.apply(cleaned.select("*", F.lit(self.version + 1).alias("revision")), *batches)
+def _day() -> Column:
+    return F.substring_index("time", " ", 1)

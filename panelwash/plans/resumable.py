@@ -39,11 +39,11 @@ class ResumableCleaning:
         if n_units < 1:
             raise ValueError(f"the number of units must be positive, not {n_units}")
         self._n_units, self._method, self._policy = n_units, method, policy
-        self._settings = f"{n_units} units, {method}, {policy}"
+        self._settings = f"{n_units} units, {method}, {policy.describe()}"
         self._input = BatchTable(spark, child(output, "unit_input"))
         self._output = _output_table(spark, output)
-        if self._input.batches not in ([], [self._settings]):
-            raise ValueError(f"{output} holds a run with other settings: {self._input.batches[0]}")
+        if self._input.notes.get("settings", self._settings) != self._settings:
+            raise ValueError(f"{output} holds a run with other settings: {self._input.notes['settings']}")
 
     def run(self, readings: DataFrame) -> DataFrame:
         """Do whatever is left to do, and return the cleaned readings."""
@@ -58,7 +58,7 @@ class ResumableCleaning:
         if not self._input.version:
             unit = F.pmod(F.xxhash64(*SERIES), self._n_units).cast("int").alias("unit")
             rows = readings.where(has_full_key()).select("src_order", *RAW_COLUMNS, unit)
-            self._input.commit(self._input.write(rows, partition_by=["unit"]), self._settings)
+            self._input.commit(self._input.write(rows, partition_by=["unit"]), "input", settings=self._settings)
 
     def pending_units(self) -> list[int]:
         """The units that are not finished."""
@@ -81,7 +81,7 @@ def read_finished_units(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _output_table(spark: SparkSession, output: str) -> BatchTable:
-    return BatchTable(spark, child(output, "cleaned_units"), file_format="csv")
+    return BatchTable(spark, child(output, "cleaned_units"), file_format="csv", max_parts=None)
 
 
 def summarize_series(cleaned: DataFrame) -> DataFrame:

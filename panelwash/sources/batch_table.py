@@ -3,49 +3,62 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelwash.skew import broadcast_if_small
+from panelwash.skew.joins import look_up, store
 from panelwash.sources.csv_output import CSV_OPTIONS, MAX_RECORDS_PER_FILE
 from panelwash.sources.files import Files, child
 
 MAX_PARTS = 16
 
+# A new keyed table gets one bucket per shuffle partition, within these bounds.
+MIN_BUCKETS, MAX_BUCKETS = 16, 4096
+
 # An optional column by which a writer marks rows that replace nothing, so that readers need not join on them.
 IS_NEW = "is_new"
 
-_VERSION, _ATTEMPT = "part_version", "part_attempt"
+_VERSION, _ATTEMPT, _BUCKET = "part_version", "part_attempt", "part_bucket"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)}}
 
 
 @dataclass(frozen=True)
 class Part:
-    """Rows that are written, but that no reader sees until they are committed."""
+    """A folder of written rows, which no reader sees until it is committed."""
 
     folder: str
-    schema: StructType
+    version: int
+    schema: dict
+    n_bytes: int
+    buckets: list[int]
 
 
 @dataclass(frozen=True)
 class _Manifest:
+    n_buckets: int
     version: int = 0
-    parts: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
-    schema: dict | None = None
+    parts: list[Part] = field(default_factory=list)
+    named_batches: list[str] = field(default_factory=list)
+    numbered_batches: list[list[int]] = field(default_factory=list)  # the first and last of each unbroken run
+    notes: dict = field(default_factory=dict)
 
 
 class BatchTable:
     """A table with one writer. A batch writes a new part folder, and a small manifest file then lists it.
 
     With ``key``, a batch's rows replace all earlier rows that have the same key; without, they are appended.
-    Earlier files are never changed, so an update writes only what it touches and a stopped one leaves no trace
-    for readers. A keyed table is rewritten as one part whenever it has reached ``max_parts``.
+    Earlier files are never changed, so a stopped update leaves no trace for readers.
+
+    An update costs what it touches. A keyed table is split into buckets by a hash of ``locality``, a function of the
+    key that defaults to all of it, and sorted by key within them; a lookup opens only the buckets that it needs.
+    At ``max_parts`` parts, the newest are merged. An older part joins in only once they have grown to its size.
     """
 
     def __init__(
@@ -53,16 +66,16 @@ class BatchTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
+        locality: Sequence[Column | str] = (),
         file_format: str = "parquet",
-        max_parts: int = MAX_PARTS,
+        max_parts: int | None = MAX_PARTS,
     ):
         self._spark, self._files = spark, Files(spark)
-        self._key, self._format, self._max_parts = list(key), file_format, max_parts
+        self._key, self._locality = list(key), list(locality or key)
+        self._format, self._max_parts = file_format, max_parts
         # Spark skips folders that start with an underscore, so reading ``path`` directly shows no stray part.
         self._parts, self._manifests = child(path, "_parts"), child(path, "_manifests")
-        self._current = _Manifest()
-        if names := self._files.names(self._manifests):
-            self._current = _Manifest(**json.loads(self._files.read_text(child(self._manifests, names[-1]))))
+        self._current = self._latest_manifest()
 
     @property
     def version(self) -> int:
@@ -70,78 +83,137 @@ class BatchTable:
         return self._current.version
 
     @property
-    def batches(self) -> list[str]:
-        """The labels of the batches that have taken effect."""
-        return list(self._current.batches)
+    def notes(self) -> Mapping[str, object]:
+        """What the commits so far have noted."""
+        return self._current.notes
 
     def has_applied(self, *batches: object) -> bool:
         """Whether all the batches with these labels have taken effect."""
-        return all(str(batch) in self._current.batches for batch in batches)
+        names, numbers = _names_and_numbers(batches)
+        runs = self._current.numbered_batches
+        in_runs = all(any(first <= number <= last for first, last in runs) for number in numbers)
+        return in_runs and set(names) <= set(self._current.named_batches)
 
-    def apply(self, rows: DataFrame, *batches: object) -> None:
-        """Write and commit the rows of one or more batches, unless those have already taken effect."""
+    def apply(self, rows: DataFrame, *batches: object, **notes: object) -> None:
+        """Write and commit the rows of some batches, with any ``notes``, unless those batches have taken effect."""
         if not self.has_applied(*batches):
-            self.commit(self.write(rows), *batches)
+            self.commit(self.write(rows), *batches, **notes)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
-        """The first half of :meth:`apply`. ``partition_by`` is for a table that will have this one part only."""
-        part = Part(f"{_VERSION}={self.version + 1}/{_ATTEMPT}={uuid.uuid4().hex}", rows.schema)
-        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        writer.partitionBy(*partition_by).save(child(self._parts, part.folder))
-        return part
-
-    def commit(self, part: Part, *batches: object) -> None:
+        """The first half of :meth:`apply`. ``partition_by`` is for an unkeyed table that has this one part only."""
+        folder, schema = f"{_VERSION}={self.version + 1}/{_ATTEMPT}={uuid.uuid4().hex}", rows.schema.jsonValue()
+        if self._key:
+            # Rebalancing gathers each bucket, but splits one that is too large for a task.
+            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            rows, partition_by = rows.sortWithinPartitions(_BUCKET, *self._key), [_BUCKET]
+        path = child(self._parts, folder)
+        rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format]).partitionBy(*partition_by).save(path)
+        buckets = [int(name.partition("=")[2]) for name in self._files.names(path)] if self._key else []
+        return Part(folder, self.version + 1, schema, self._files.size(path), buckets)
+
+    def commit(self, part: Part, *batches: object, **notes: object) -> None:
         """The second half of :meth:`apply`."""
         if self.has_applied(*batches):
             return
-        self._publish([*self._current.parts, part.folder], part.schema, batches)
-        if self._key and len(self._current.parts) >= self._max_parts:
-            self._publish([self.write(self.read()).folder], part.schema, ())
+        names, numbers = _names_and_numbers(batches)
+        self._publish(
+            parts=[*self._current.parts, part],
+            named_batches=[*self._current.named_batches, *names],
+            numbered_batches=_joined_runs([*self._current.numbered_batches, *([n, n] for n in numbers)]),
+            notes=self._current.notes | notes,
+        )
+        if self._max_parts and len(self._current.parts) >= self._max_parts:
+            self._merge_newest_parts()
 
     def read(self) -> DataFrame:
         """The committed rows. The result keeps showing them as they are now, whatever is committed later."""
-        return self._latest(self._scan(), plan_join=broadcast_if_small)
+        return self._latest(self._scan(self._current.parts), self._current.parts)
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``. With few keys, the table is scanned but not shuffled."""
-        wanted = broadcast_if_small(rows.select(*self._key).distinct())
-        return self._latest(self._scan().join(wanted, self._key, "left_semi"))
+    def lookup(self, rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in ``by``, by default in the key.
 
-    def lookup_near(self, rows: DataFrame, vicinity: Column) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in ``vicinity``, a coarse function of the key.
-
-        This returns more than :meth:`lookup`, but spares the table a shuffle for far larger batches.
+        ``by`` must be a function of the key that settles both the locality and the first key column.
         """
-        wanted = broadcast_if_small(rows.select(vicinity.alias("_vicinity")).distinct())
-        return self._latest(self._scan().join(wanted, vicinity == F.col("_vicinity"), "left_semi"))
+        first = F.col(self._key[0])
+        terms = {f"_by_{n}": F.col(term) if isinstance(term, str) else term for n, term in enumerate(by or self._key)}
+        wanted = store(rows.withColumns(terms).select(*terms, first, self._bucket().alias(_BUCKET)).distinct())
+        buckets, lowest, highest = wanted.rows.agg(F.collect_set(_BUCKET), F.min(first), F.max(first)).first()
+        nearby = self._scan(self._current.parts, set(buckets)).where(first.between(F.lit(lowest), F.lit(highest)))
+        found = look_up(nearby.withColumns(terms), wanted.select(*terms), list(terms), "left_semi").drop(*terms)
+        return self._latest(found, self._current.parts)
 
     def unused_folders(self) -> list[str]:
         """The part folders of stopped batches and older versions. They can be deleted while no job is running."""
-        versions = self._files.names(self._parts)
+        versions, used = self._files.names(self._parts), {part.folder for part in self._current.parts}
         found = [f"{version}/{name}" for version in versions for name in self._files.names(child(self._parts, version))]
-        return [child(self._parts, folder) for folder in found if folder not in self._current.parts]
+        return [child(self._parts, folder) for folder in found if folder not in used]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._locality), self._current.n_buckets)
 
-    def _scan(self) -> DataFrame:
-        if self._current.schema is None:
+    def _scan(self, parts: list[Part], buckets: set[int] | None = None) -> DataFrame:
+        if not parts:
             raise FileNotFoundError(f"nothing has been committed to {self._manifests}")
-        schema = StructType.fromJson(self._current.schema).add(_VERSION, "integer").add(_ATTEMPT, "string")
+        folders = [part.folder for part in parts]
+        if buckets is not None:
+            folders = [f"{part.folder}/{_BUCKET}={n}" for part in parts for n in part.buckets if n in buckets]
+        schema = StructType.fromJson(parts[-1].schema).add(_VERSION, "integer").add(_ATTEMPT, "string")
         reader = self._spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format], basePath=self._parts)
-        return reader.schema(schema).load([child(self._parts, part) for part in self._current.parts]).drop(_ATTEMPT)
+        return reader.schema(schema).load([child(self._parts, folder) for folder in folders]).drop(_ATTEMPT, _BUCKET)
 
-    def _latest(self, rows: DataFrame, plan_join: Callable[[DataFrame], DataFrame] = lambda keys: keys) -> DataFrame:
-        """Drop the rows whose key occurs in a later part."""
-        if not self._key or len(self._current.parts) == 1:
+    def _latest(self, rows: DataFrame, parts: list[Part]) -> DataFrame:
+        """Drop the rows whose key occurs in a later one of ``parts``."""
+        if not self._key or len(parts) == 1:
             return rows.drop(_VERSION)
-        oldest = self.version + 1 - len(self._current.parts)
-        updates = rows.where(F.col(_VERSION) > oldest)
+        updates = rows.where(F.col(_VERSION) > parts[0].version)
         if IS_NEW in rows.columns:
             updates = updates.where(~F.col(IS_NEW))
-        newest = updates.groupBy(*self._key).agg(F.max(_VERSION).alias("_newest"))
+        newest = store(updates.groupBy(*self._key).agg(F.max(_VERSION).alias("_newest")))
         current = F.isnull("_newest") | (F.col(_VERSION) >= F.col("_newest"))
-        return rows.join(plan_join(newest), self._key, "left").where(current).select(*rows.columns).drop(_VERSION)
-
-    def _publish(self, parts: list[str], schema: StructType, batches: Iterable[object]) -> None:
-        labels = [*self._current.batches, *map(str, batches)]
-        manifest = _Manifest(self.version + 1, parts, labels, schema.jsonValue())
-        self._files.publish_text(self._manifests, f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+        return look_up(rows, newest, self._key, "left").where(current).select(*rows.columns).drop(_VERSION)
+
+    def _merge_newest_parts(self) -> None:
+        older, newest = self._current.parts[:-2], self._current.parts[-2:]
+        while older and older[-1].n_bytes <= sum(part.n_bytes for part in newest):
+            newest.insert(0, older.pop())
+        self._publish(parts=[*older, self.write(self._latest(self._scan(newest), newest))])
+
+    def _latest_manifest(self) -> _Manifest:
+        """Versions have no holes, so bisection finds the last one without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not self._files.exists(child(self._manifests, _manifest_name(version)))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        if not (version := bisect_left(range(1, beyond), True, key=is_absent)):
+            n_partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            return _Manifest(n_buckets=min(max(n_partitions, MIN_BUCKETS), MAX_BUCKETS))
+        stored = json.loads(self._files.read_text(child(self._manifests, _manifest_name(version))))
+        return _Manifest(**stored | {"parts": [Part(**part) for part in stored["parts"]]})
+
+    def _publish(self, **changes: object) -> None:
+        manifest = replace(self._current, version=self.version + 1, **changes)
+        self._files.publish_text(self._manifests, _manifest_name(manifest.version), json.dumps(asdict(manifest)))
         self._current = manifest
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _names_and_numbers(batches: Iterable[object]) -> tuple[list[str], list[int]]:
+    labels = [str(batch) for batch in batches]
+    numbered = [label for label in labels if re.fullmatch("-?[0-9]+", label)]
+    return [label for label in labels if label not in numbered], [int(label) for label in numbered]
+
+
+def _joined_runs(runs: list[list[int]]) -> list[list[int]]:
+    joined: list[list[int]] = []
+    for first, last in sorted(runs):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    return joined

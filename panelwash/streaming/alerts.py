@@ -11,6 +11,7 @@ from panelwash.operators.outliers import flag_range_violations, iqr_fences
 from panelwash.operators.selection import keyed_readings
 from panelwash.operators.series import merge_into_series
 from panelwash.schema import KEY, SERIES
+from panelwash.skew.joins import look_up, store
 from panelwash.sources.batch_table import BatchTable
 from panelwash.sources.files import child
 from panelwash.streaming.runner import start_updates
@@ -23,24 +24,28 @@ def start_outlier_alerts(
     """Append an alert to ``<path>/alerts`` for each offending reading, once per ``src_order``.
 
     The first start learns the fences from the raw readings ``history`` and stores them in ``<path>/fences``.
-    Restarts keep them. There is a pair of fences per series, so Spark chooses the join by their stored size.
+    Restarts keep them. A micro-batch reads only the fences of its own series, and the alerts of its own range.
     """
-    learned = BatchTable(history.sparkSession, child(path, "fences"))
+    learned = BatchTable(history.sparkSession, child(path, "fences"), key=SERIES)
     if not learned.version:
         fences = iqr_fences(merge_into_series(history, policy.fenced), policy.k)
         learned.apply(fences.select(*SERIES, "lower", "upper").dropna(), "history")
 
     def update(rows: DataFrame, batch_id: int) -> None:
         stored = BatchTable(rows.sparkSession, child(path, "alerts"))
+        checked = flag_range_violations(keyed_readings(rows), policy.ranges)
         alerts = (
-            flag_range_violations(keyed_readings(rows), policy.ranges)
-            .join(learned.read(), list(SERIES), "left")
+            look_up(checked, store(learned.lookup(checked)), SERIES, "left")
             .withColumn("is_iqr_outlier", is_beyond(F.col("value_numeric"), F.col("lower"), F.col("upper")))
             .where(F.col("is_iqr_outlier") | F.col("is_range_violation"))
             .select("src_order", *KEY, "value_numeric", "is_iqr_outlier", "is_range_violation")
             .dropDuplicates(["src_order"])
         )
-        stored.apply(alerts.join(stored.read(), "src_order", "left_anti") if stored.version else alerts, batch_id)
+        if stored.version:
+            lowest, highest = map(F.lit, rows.agg(F.min("src_order"), F.max("src_order")).first())
+            raised = stored.read().where(F.col("src_order").between(lowest, highest))
+            alerts = alerts.join(raised, "src_order", "left_anti")
+        stored.apply(alerts, batch_id)
 
     return start_updates(readings, path, update, every)
 

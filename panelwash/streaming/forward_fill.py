@@ -12,7 +12,7 @@ from panelwash.schema import KEY, SERIES
 from panelwash.skew import OrderedGroups, last_before
 from panelwash.sources.batch_table import BatchTable
 from panelwash.sources.files import child
-from panelwash.streaming.runner import start_updates, with_stored_state
+from panelwash.streaming.runner import order_reached, start_updates, with_stored_state
 from panelwash.study import VALID_RANGES, Ranges
 
 
@@ -21,8 +21,8 @@ def start_forward_fill(
 ) -> StreamingQuery:
     """Append each reading to ``<path>/filled``; one without a number in range takes its series' last good value.
 
-    Micro-batches must come by ascending ``src_order``. Arrival decides, not time, so no row is ever revised.
-    ``<path>/last_good`` carries one value per series from batch to batch.
+    Micro-batches must come by ascending ``src_order``; one that goes back stops the job. Arrival decides, not time,
+    so no row is ever revised. ``<path>/last_good`` carries one value per series from batch to batch.
     """
     number = F.col("value_numeric")
     good = F.when(~is_out_of_range(F.col("variable"), number, ranges), number).alias("good")
@@ -30,10 +30,13 @@ def start_forward_fill(
     def update(batch: DataFrame, batch_id: int) -> None:
         filled = BatchTable(batch.sparkSession, child(path, "filled"))
         carried = BatchTable(batch.sparkSession, child(path, "last_good"), key=SERIES)
+        if carried.has_applied(batch_id):
+            return
+        reached = order_reached(batch, carried)
         seeded = with_stored_state(keyed_readings(batch).select("src_order", *KEY, good), carried)
         # The output goes first. If the job stops between the two, the replay still sees the old carried values.
         filled.apply(_filled(seeded), batch_id)
-        carried.apply(_last_good(seeded), batch_id)
+        carried.apply(_last_good(seeded), batch_id, **reached)
 
     return start_updates(readings, path, update, every)
 

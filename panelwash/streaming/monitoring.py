@@ -13,7 +13,7 @@ from panelwash.operators.timeline import MAX_PAUSE_HOURS, dated_readings, join_s
 from panelwash.schema import SERIES
 from panelwash.skew import OrderedGroups, max_before
 from panelwash.sources.batch_table import BatchTable
-from panelwash.streaming.runner import start_updates, with_stored_state
+from panelwash.streaming.runner import order_reached, start_updates, with_stored_state
 from panelwash.study import CATALOGUE
 
 _DAY_AND_VARIABLE = ("day", "variable")
@@ -56,14 +56,17 @@ def read_daily_quality(spark: SparkSession, path: str) -> DataFrame:
 def start_series_status(readings: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep each series' newest number and its count of out-of-order arrivals current.
 
-    Micro-batches must come by ascending ``src_order``. A series' stored status enters a batch as one more row,
-    which sorts first because it has no ``src_order``.
+    Micro-batches must come by ascending ``src_order``; one that goes back stops the job. A series' stored status
+    enters a batch as one more row, which sorts first because it has no ``src_order``.
     """
     instant, number = F.col("instant"), F.col("value_numeric")
     latest = F.when(number.isNotNull(), F.struct(instant, "src_order", "time", number))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         table = BatchTable(batch.sparkSession, path, key=SERIES)
+        if table.has_applied(batch_id):
+            return
+        reached = order_reached(batch, table)
         rows = dated_readings(batch).select(
             *SERIES,
             "src_order",
@@ -82,7 +85,7 @@ def start_series_status(readings: DataFrame, path: str, every: str | None = None
                 latest=F.max("latest"),
             )
         )
-        table.apply(status, batch_id)
+        table.apply(status, batch_id, **reached)
 
     return start_updates(readings, path, update, every)
 

@@ -63,5 +63,11 @@ class OutlierPolicy:
     k: float = FENCE_WIDTH
     ranges: Ranges = field(default_factory=lambda: dict(VALID_RANGES))
 
+    def describe(self) -> str:
+        """A text that is equal for policies with the same meaning, however they were written."""
+        listed = sorted(self.ranges.items())
+        ranges = {name: [end if end is None else float(end) for end in ends] for name, ends in listed}
+        return f"fences of {float(self.k)} for {sorted(set(self.fenced))}, ranges {ranges}"
+
 
 DEFAULT_POLICY = OutlierPolicy()

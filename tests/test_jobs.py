@@ -9,18 +9,30 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from panelwash import run_cleaning, run_csv_cleaning
+from panelwash import (
+    ColumnNames,
+    as_readings,
+    clean,
+    merge_duplicates,
+    profile_and_clean_csv,
+    run_cleaning,
+    run_csv_cleaning,
+)
 from panelwash.cli import main
+from panelwash.operators.sequence import record_index
 from panelwash.plans.cleaning import run_rule_cleaning
 from panelwash.plans.deliveries import reclean_after_deliveries, upsert_deliveries
-from panelwash.plans.incremental import CleanedTable
+from panelwash.plans.incremental import CleanedTable, MergedTable
 from panelwash.plans.resumable import ResumableCleaning, read_finished_units
 from panelwash.queries import cleaning, inputs
 from panelwash.schema import MERGED_COLUMNS
+from panelwash.sources.scratch import materialize
 from panelwash.sources.tables import load_table
 from panelwash.streaming.tables import read_cleaned
+from panelwash.study import CATALOGUE, OutlierPolicy
 from tests.compare import assert_rows, assert_same_table, run_sql
-from tests.studies import write_readings_file, write_study
+from tests.plans import rows_read
+from tests.studies import readings, series_rows, write_readings_file, write_study
 
 EXPORT = """,id,time,variable,value
 0,B,9:00:00,mood,2
@@ -132,6 +144,41 @@ def test_output_is_in_one_order_across_files_and_replaces_only_itself(spark, tmp
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_cleaning_reports_what_it_merged_and_blanked(either_spark, tmp_path, caplog):
+    rows = series_rows({("A", "screen"): [10, 11, 12] * 60 + [900, None], ("B", "mood"): [5, 11], ("C", "sms"): [None]})
+    with caplog.at_level(logging.INFO, "panelwash"):
+        saved = run_cleaning(readings(either_spark, [*rows, *rows[:2], rows[0], rows[-2], (None,) * 4]), str(tmp_path))
+    assert (saved.n_rows, saved.n_duplicates, saved.n_outliers, saved.n_missing) == (185, 4, 2, 1)
+    assert "merged 4 repeated reading(s) and blanked 2 outlier(s)" in caplog.text
+
+
+def test_numeric_times_are_filled_numbered_and_saved_in_numeric_order(either_spark, tmp_path):
+    steps = either_spark.range(1, 121).selectExpr(
+        "'A' AS who", "id AS step", "'count' AS what", "nullif(id, 10) AS amount", "id AS src_order"
+    )
+    raw = as_readings(steps, ColumnNames("who", "step", "what", "amount"))
+    expected = [(str(step), 9.0 if step == 10 else step) for step in range(1, 121)]
+
+    run_cleaning(raw, str(tmp_path))
+    assert [(record[1], float(record[3])) for record in saved_records(tmp_path / "cleaned")] == expected
+    table = CleanedTable(either_spark, str(tmp_path / "table"))
+    table.add(raw, "first")
+    for cleaned in (clean(raw), table.read(), ResumableCleaning(either_spark, str(tmp_path), n_units=1).run(raw)):
+        assert_rows(cleaned.select("time", "value_numeric"), expected)
+    assert record_index(materialize(merge_duplicates(raw))).where("record_index + 1 != time").count() == 0
+
+
+@pytest.mark.parametrize("job", [run_csv_cleaning, profile_and_clean_csv])
+def test_unusable_input_leaves_an_earlier_result_alone(spark, tmp_path, export, job):
+    export.write_text(EXPORT.replace(",id,", ",ID,"))
+    earlier = tmp_path / "out" / "cleaned" / "part-0.csv"
+    earlier.parent.mkdir(parents=True)
+    earlier.write_text("earlier")
+    with pytest.raises(ValueError, match="no input file is usable"):
+        job(spark, str(export.parent), str(tmp_path / "out"))
+    assert earlier.exists()
+
+
 def test_a_bad_file_is_reported_and_stops_nothing(spark, tmp_path, export, caplog):
     export.with_name("other.csv").write_text("id,time\nA,1\nA,2\n")
     saved = run_csv_cleaning(spark, str(export.parent), str(tmp_path / "out"))
@@ -143,8 +190,8 @@ def test_a_bad_file_is_reported_and_stops_nothing(spark, tmp_path, export, caplo
 def test_every_reading_is_either_accepted_or_rejected_unchanged(spark, tmp_path, odd_study):
     source = f"{odd_study}/readings.parquet"
     main(["validate", "--input", source, "--output", str(tmp_path)])
-    accepted, rejected = (spark.read.parquet(str(tmp_path / name)) for name in ("accepted", "rejected"))
-    assert_same_table(accepted.union(rejected).drop("problems", "rejected").toArrow(), pq.read_table(source))
+    accepted, rejected = (spark.read.parquet(f"{tmp_path}/validated/rejected={flag}") for flag in ("false", "true"))
+    assert_same_table(accepted.union(rejected).drop("problems").toArrow(), pq.read_table(source))
     assert all({"missing_id", "missing_time", "missing_variable"} & set(row.problems) for row in rejected.collect())
 
 
@@ -158,14 +205,14 @@ def test_rules_with_an_unknown_fill_method_are_reported(spark, tmp_path, odd_stu
 def test_deliveries_may_come_in_any_order_and_again(spark, tmp_path, odd_study):
     raw, late = inputs.raw(spark, odd_study), load_table(spark, odd_study, "late_readings")
     upsert_deliveries(raw, late.where("batch_no = 7"), str(tmp_path))
-    upsert_deliveries(raw, late, str(tmp_path), max_commits=1)
+    upsert_deliveries(raw, late, str(tmp_path))
     stored = files_in(tmp_path)
     result = upsert_deliveries(raw, late, str(tmp_path))
     assert files_in(tmp_path) == stored
     assert_same_table(result.toArrow(), run_sql(cleaning.UPSERT_LATE_READINGS_SQL, odd_study))
 
 
-def test_recleaning_gives_a_full_cleaning_and_writes_only_touched_series(spark, tmp_path, odd_study):
+def test_recleaning_gives_a_full_cleaning_and_writes_only_changed_rows(spark, tmp_path, odd_study):
     raw, late = inputs.raw(spark, odd_study), load_table(spark, odd_study, "late_readings")
     touched = reclean_after_deliveries(raw, late, str(tmp_path)).toArrow()
     stored = files_in(tmp_path)
@@ -175,7 +222,43 @@ def test_recleaning_gives_a_full_cleaning_and_writes_only_touched_series(spark,
     table = CleanedTable(spark, str(tmp_path)).read().select(*MERGED_COLUMNS).toArrow()
     anew = f"{cleaning.DELIVERED_STAGES} SELECT {', '.join(MERGED_COLUMNS)} FROM cleaned"
     assert_same_table(table, run_sql(anew, odd_study))
-    assert pq.read_table(next(tmp_path.glob("_parts/*=2/*"))).num_rows == touched.num_rows < table.num_rows
+    assert pq.read_table(next(tmp_path.glob("_parts/*=2/*"))).num_rows < touched.num_rows < table.num_rows
+
+
+def test_a_long_backlog_is_committed_one_delivery_at_a_time(spark, tmp_path, monkeypatch):
+    write_study(tmp_path, late=[(number, number, "A", "1", "mood", str(number)) for number in range(13)])
+    added, add = [], MergedTable.add
+
+    def recording(table, rows, *batches):
+        added.append((batches, [row.value for row in rows.collect()]))
+        if not table.version:
+            add(table, rows, *batches)
+
+    monkeypatch.setattr(MergedTable, "add", recording)
+    raw, late = (load_table(spark, str(tmp_path), name) for name in ("readings", "late_readings"))
+    upsert_deliveries(raw, late, str(tmp_path / "table"))
+    assert added[1:] == [((number,), [str(number)]) for number in range(13)]
+
+
+@pytest.mark.parametrize(("kind", "n_changed"), [(MergedTable, 1), (CleanedTable, 2)])
+def test_one_more_reading_reads_little_and_writes_only_what_changes(spark, tmp_path, kind, n_changed):
+    history = series_rows({(f"P{number}", "battery"): [50, 60, None, *range(200)] for number in range(60)})
+    table = kind(spark, str(tmp_path))
+    table.add(readings(spark, history), "history")
+
+    late = readings(spark, [("P7", "2024-03-01 01:30:00", "battery", "65")])
+    assert rows_read(spark, lambda: table.add(late, "late")) < len(history) / 3
+    assert pq.read_table(next(tmp_path.glob("_parts/*=2/*"))).num_rows == n_changed
+    assert table.read().count() == len(history) + 1
+
+
+def test_a_cleaned_table_refuses_other_settings(spark, tmp_path):
+    rows = readings(spark, [("A", "1", "mood", "5")])
+    CleanedTable(spark, str(tmp_path), "ffill").add(rows, 1)
+    CleanedTable(spark, str(tmp_path), "ffill", OutlierPolicy(sorted(CATALOGUE), ranges={"mood": (1, 10)})).add(rows, 1)
+    for settings in (["linear"], ["ffill", OutlierPolicy(k=3)]):
+        with pytest.raises(ValueError, match="other settings"):
+            CleanedTable(spark, str(tmp_path), *settings).add(rows, 2)
 
 
 def test_a_stopped_run_resumes_without_redoing_or_showing_anything(spark, tmp_path, odd_study):

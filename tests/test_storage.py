@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -27,7 +29,28 @@ def test_a_batch_replaces_whole_keys_also_across_compaction(spark, tmp_path, row
         expected = [pair for pair in expected if pair[0] not in dict(batch)] + batch
         assert_rows(table.read(), expected)
     assert_rows(table.lookup(rows(("a", 0), ("a", 0), ("z", 0))), [("a", 9)])
-    assert len(table.unused_folders()) == 4
+    unused = table.unused_folders()
+    assert len(unused) >= 4
+    for folder in unused:
+        shutil.rmtree(folder)
+    assert len(list(tmp_path.glob("_parts/*/*"))) < 4
+    assert_rows(table.read(), expected)
+
+
+@pytest.mark.parametrize("key", [["name"], []], ids=["keyed", "appended"])
+def test_many_small_batches_keep_the_manifest_short_and_the_large_part_untouched(spark, tmp_path, rows, key):
+    table = BatchTable(spark, str(tmp_path), key, max_parts=3)
+    table.apply(spark.range(5000).selectExpr("string(id) AS name", "int(id) AS amount"), "base")
+    base_files = set(table.read().inputFiles())
+    for number in (0, 1, 2, 5, 3):
+        table.apply(rows(("7", -number)), number)
+
+    table = BatchTable(spark, str(tmp_path), key)
+    manifest = json.loads(max(tmp_path.glob("_manifests/*.json")).read_text())
+    assert len(manifest["parts"]) == 2 and manifest["numbered_batches"] == [[0, 3], [5, 5]]
+    assert table.has_applied("base", 2, "5") and not table.has_applied(4)
+    assert base_files < set(table.read().inputFiles())
+    assert_rows(table.read().where("name = '7'"), [("7", n) for n in ([-3] if key else [7, 0, -1, -2, -5, -3])])
 
 
 def test_a_replayed_batch_changes_nothing(spark, tmp_path, rows):

@@ -17,6 +17,7 @@ from panelwash.sources.batch_table import BatchTable
 from panelwash.streaming import alerts, csv_ingest, forward_fill, monitoring, tables
 from panelwash.streaming.runner import stream_readings
 from tests.compare import assert_rows, assert_same_table, run_sql, stage_frame
+from tests.studies import write_readings_file
 
 
 @pytest.fixture
@@ -26,8 +27,8 @@ def crash_once(monkeypatch):
     def run(start) -> None:
         commit = BatchTable.commit
 
-        def commit_and_die(*arguments):
-            commit(*arguments)
+        def commit_and_die(*arguments, **notes):
+            commit(*arguments, **notes)
             raise OSError("simulated crash")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
@@ -39,7 +40,7 @@ def crash_once(monkeypatch):
 
 @pytest.fixture
 def replay(tmp_path, odd_study, crash_once):
-    """Stream the odd study in three batches, the second of which is delivered again on request."""
+    """Stream the odd study in three deliveries, each scattered over files. The second comes again on request."""
 
     def run(session, start, redeliver: bool = False) -> str:
         landing, path = tmp_path / "landing", str(tmp_path / "table")
@@ -47,7 +48,8 @@ def replay(tmp_path, odd_study, crash_once):
         rows = pq.read_table(f"{odd_study}/readings.parquet").sort_by("src_order")
         job = partial(start, stream_readings(session, str(landing)), path)
         for number, batch in enumerate([rows[:700], rows[700:900], rows[700 if redeliver else 900 :]]):
-            pq.write_table(batch, landing / f"{number}.parquet")
+            for piece in reversed(range(5)):
+                pq.write_table(batch[piece::5], landing / f"{number}-{piece}.parquet")
             if number == 1:
                 crash_once(job)
             job().awaitTermination()
@@ -111,6 +113,27 @@ def test_series_status(cutting_spark, odd_study, replay):
     assert_rows(monitoring.read_series_status(cutting_spark, path), expected)
 
 
+@pytest.mark.parametrize(
+    ("start", "read"),
+    [
+        (forward_fill.start_forward_fill, forward_fill.read_filled),
+        (monitoring.start_series_status, monitoring.read_series_status),
+    ],
+)
+def test_a_batch_that_goes_back_stops_the_job_and_changes_nothing(spark, tmp_path, start, read):
+    landing, path = tmp_path / "landing", str(tmp_path / "table")
+    landing.mkdir()
+    job, reading = partial(start, stream_readings(spark, str(landing)), path), ("A", "2024-03-01 09:00:00", "mood", "5")
+    write_readings_file(landing / "first.parquet", [(1, *reading), (9, *reading)])
+    job().awaitTermination()
+    before = read(spark, path).collect()
+
+    write_readings_file(landing / "second.parquet", [(5, *reading), (20, *reading)])
+    with pytest.raises(StreamingQueryException, match="5 came after 9"):
+        job().awaitTermination()
+    assert_rows(read(spark, path), before)
+
+
 def test_recording_spells(spark, odd_study, replay):
     spells = []
     for row in sorted(arrivals(odd_study, "instant IS NOT NULL"), key=lambda row: (row.id, row.instant)):
@@ -134,7 +157,8 @@ def test_daily_quality(spark, odd_study, replay):
     assert_rows(monitoring.read_daily_quality(spark, replay(spark, monitoring.start_daily_quality)), expected)
 
 
-def test_csv_files_are_ingested_or_quarantined_once(spark, tmp_path, crash_once):
+def test_csv_files_are_ingested_or_quarantined_once(spark, tmp_path, crash_once, set_conf):
+    set_conf("spark.sql.streaming.fileSource.log.compactInterval", 2)
     landing, path, header = tmp_path / "landing", str(tmp_path / "table"), "id,time,variable,value\n"
     landing.mkdir()
     job = partial(csv_ingest.start_csv_ingest, spark, str(landing), path)
