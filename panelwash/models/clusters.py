@@ -69,17 +69,17 @@ def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     features = array_to_vector(F.col("profile"))
     fits = list(islice(_complete_fits(checkpoint(points.withColumn("features", features)), k, seed), _STARTS_COMPARED))
     if not fits:
-        raise ArithmeticError(f"k-means left a cluster empty from {_MAX_STARTS} different starts")
+        raise ArithmeticError(f"k-means did not converge, or left a cluster empty, from {_MAX_STARTS} different starts")
     # Rounding lets the earliest of equally good fits win, whatever the order in which their costs were summed.
     best = min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return best.transform(profiles.withColumn("features", features))
 
 
 def _complete_fits(points: DataFrame, k: int, seed: int) -> Iterator[KMeansModel]:
-    """Fits without an empty cluster, from different starts. Random starts take over if k-means|| keeps failing."""
+    """Converged fits without an empty cluster, from different starts. Random ones take over if k-means|| fails."""
     kmeans = KMeans(predictionCol="cluster", weightCol="count", k=k, maxIter=_MAX_ITERATIONS, tol=1e-6)
     for start in range(_MAX_STARTS):
         kmeans.setParams(seed=seed + start, initMode="k-means||" if start < _STARTS_COMPARED else "random")
         model = kmeans.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+        if model.summary.numIter < _MAX_ITERATIONS and sum(size > 0 for size in model.summary.clusterSizes) == k:
             yield model

@@ -8,39 +8,31 @@ on the variables known that day. Completions so differ by both residual noise an
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import groupby
 from statistics import NormalDist
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.functions.stats import clip, hashed_normal, hashed_uniform
-from panelwash.models.linear import dot
-from panelwash.models.patterns import Pattern, StandardPanel
+from panelwash.models.normal_fit import complete_rows, fit_normals
+from panelwash.models.patterns import StandardPanel
 from panelwash.operators.timeline import column_name
 from panelwash.sources.scratch import checkpoint
-from panelwash.sources.tables import small_table
-from panelwash.study import MODELLED_VARIABLES, Ranges
+from panelwash.study import CATALOGUE
 
 N_IMPUTATIONS = 10
 
-# Uncorrelated pseudo-rows added to each fit, which keep the covariance invertible on tiny or collinear panels.
-_PRIOR_ROWS = 1.0
-_NO_VARIANCE = 1e-12
-_CONVERGED = 1e-8
-_MAX_ITERATIONS = 2_000
-
 
 def draw_completions(
     panel: DataFrame,
-    variables: Sequence[str] = MODELLED_VARIABLES,
+    variables: Sequence[str] = CATALOGUE,
     n_imputations: int = N_IMPUTATIONS,
     seed: int = 42,
 ) -> DataFrame:
     """One row per ``imputation``, participant day and variable, with its ``value`` and ``is_imputed``.
 
-    ``panel`` is a wide table from ``timeline.daily_means``. Draws stay within a variable's observed range and
+    ``panel`` has ``id``, ``day`` and a column per variable. Draws stay within a variable's observed range and
     depend only on the data and ``seed``. A variable without any known cell has no rows.
     """
     if n_imputations < 2:
@@ -49,43 +41,36 @@ def draw_completions(
     standard = StandardPanel.of(panel, variables)
     copies = panel.withColumn("imputation", F.explode(F.sequence(F.lit(1), F.lit(n_imputations))))
     extremes = panel.agg(*[F.array(F.min(name), F.max(name)) for name in map(column_name, variables)]).first()
-    ranges = {variable: bounds for variable, bounds in zip(variables, extremes) if None not in bounds}
-    recipes = _fit_recipes(copies, standard, ranges, seed)
-
-    identity = (F.lit(seed), F.col("imputation"), F.col("id"), F.col("day"))
-    noise = [
-        F.when(cell.isNull(), hashed_normal(*identity, F.lit(index))).otherwise(0.0)
-        for index, cell in enumerate(standard.cells())
-    ]
-    inputs = {f"input_{index}": column for index, column in enumerate([*standard.terms(), *noise])}
-    draw = clip(dot(F.col("weights"), map(F.col, inputs)), F.col("low"), F.col("high"))
-    known = F.coalesce(*[F.when(F.col("variable") == name, F.col(column_name(name))) for name in variables])
-    return (
-        copies.withColumns({"code": standard.pattern_code(), **inputs})
-        .join(F.broadcast(recipes), ["imputation", "code"])
-        .withColumns({"value": F.coalesce(known, draw), "is_imputed": known.isNull()})
-        .select("imputation", "id", "day", "variable", "value", "is_imputed")
-    )
+
+    def completed(variable: str, low: float | None, high: float | None) -> Column:
+        known, draw = F.col(column_name(variable)), F.lit(low)
+        # A constant variable is not in the model, and takes its one value.
+        if variable in standard.variables:
+            index = standard.variables.index(variable)
+            draw = clip(standard.means[index] + standard.deviations[index] * F.col("drawn")[index], low, high)
+        value = F.coalesce(known, draw).alias("value")
+        return F.struct(F.lit(variable).alias("variable"), value, known.isNull().alias("is_imputed"))
+
+    if standard.variables:
+        copies = copies.withColumn("drawn", _standardised_draws(copies, standard, seed))
+    cells = F.array(*[completed(variable, *bounds) for variable, bounds in zip(variables, extremes)])
+    return copies.select("imputation", "id", "day", F.inline(cells)).where(F.col("value").isNotNull())
 
 
-def _fit_recipes(copies: DataFrame, standard: StandardPanel, ranges: Ranges, seed: int) -> DataFrame:
-    """Per imputation, pattern and variable: the ``weights`` that turn a row's terms and noise into a draw."""
+def _standardised_draws(copies: DataFrame, standard: StandardPanel, seed: int) -> Column:
+    """Fit each imputation's model, and complete a row's standardised cells with it."""
     # Exponential weights are the Bayesian bootstrap. A participant's days share one, as they are not independent.
-    weight = -F.log(hashed_uniform(F.lit(seed), F.col("imputation"), F.col("id")))
-    patterns = standard.patterns(copies, F.col("imputation"), weight)
-    fits = {number: _fit_normal(list(group)) for number, group in groupby(patterns, lambda pattern: pattern.replicate)}
-
-    recipes = []
-    for pattern in patterns:
-        regression, residual = _conditional(*fits[pattern.replicate], pattern.known)
-        matrix = np.hstack([regression, _square_root(residual)])
-        weights = {name: standard.in_own_units(index, matrix[index]) for index, name in enumerate(standard.variables)}
-        # A constant variable is not in the model. Clipping to its range gives it its one value.
-        unmodelled = [0.0] * matrix.shape[1]
-        for variable, bounds in ranges.items():
-            recipes.append((pattern.replicate, pattern.code, variable, weights.get(variable, unmodelled), *bounds))
-    schema = "imputation int, code int, variable string, weights array<double>, low double, high double"
-    return small_table(copies.sparkSession, recipes, schema)
+    participant = (F.lit(seed), F.col("imputation"), F.col("id"))
+    patterns = standard.pattern_sums(copies, F.col("imputation"), -F.log(hashed_uniform(*participant)))
+    models = fit_normals(patterns, len(standard.variables))
+
+    @F.arrow_udf("array<double>")
+    def draw(imputations: pa.Array, cells: pa.Array, noise: pa.Array) -> pa.Array:
+        return complete_rows(models, imputations, cells, noise)
+
+    places = F.sequence(F.lit(1), F.lit(len(standard.variables)))
+    noise = F.transform(places, lambda place: hashed_normal(*participant, F.col("day"), place))
+    return draw("imputation", F.array(*standard.scaled_cells()), noise)
 
 
 def pool_means(completions: DataFrame, confidence: float = 0.95) -> DataFrame:
@@ -143,34 +128,3 @@ def _student_quantile(probability: float, df: Column) -> Column:
     z = NormalDist().inv_cdf(probability)
     terms = ((z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96, (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384)
     return z + sum(F.try_divide(F.lit(term), df**power) for power, term in enumerate(terms, start=1))
-
-
-def _conditional(mean: np.ndarray, covariance: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The map from ``(1, cells)`` to the expected cells given the known ones, and the covariance that is left."""
-    slopes = np.zeros_like(covariance)
-    slopes[:, known] = np.linalg.solve(covariance[np.ix_(known, known)], covariance[known]).T
-    return np.column_stack([mean - slopes @ mean, slopes]), covariance - slopes @ covariance
-
-
-def _fit_normal(patterns: Sequence[Pattern]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and covariance of incomplete rows, by expectation maximisation on their cross products."""
-    size, n = len(patterns[0].known), sum(pattern.gram[0, 0] for pattern in patterns)
-    mean, covariance = np.zeros(size), np.eye(size)
-    for _ in range(_MAX_ITERATIONS):
-        sums, products = np.zeros(size), _PRIOR_ROWS * np.eye(size)
-        for pattern in patterns:
-            regression, residual = _conditional(mean, covariance, pattern.known)
-            sums += regression @ pattern.gram[0]
-            products += regression @ pattern.gram @ regression.T + pattern.gram[0, 0] * residual
-        previous = np.vstack([mean, covariance])
-        mean = sums / n
-        covariance = (products - n * np.outer(mean, mean)) / (n + _PRIOR_ROWS)
-        if np.allclose(np.vstack([mean, covariance]), previous, rtol=0, atol=_CONVERGED):
-            break
-    return mean, covariance
-
-
-def _square_root(covariance: np.ndarray) -> np.ndarray:
-    """The symmetric matrix that turns independent standard normal draws into draws with this covariance."""
-    variances, directions = np.linalg.eigh(covariance)
-    return (directions * np.sqrt(np.where(variances > _NO_VARIANCE, variances, 0))) @ directions.T

@@ -39,7 +39,7 @@ def low_rank_panel_fill(
         for pattern, fit in zip(patterns, _soft_impute(patterns, shrinkage))
         for index in np.flatnonzero(~pattern.known)
     ]
-    recipes = small_table(spark, recipes, "code int, variable string, weights array<double>")
+    recipes = small_table(spark, recipes, "code string, variable string, weights array<double>")
     return (
         panel.withColumn("code", standard.pattern_code())
         .join(F.broadcast(recipes), "code")

@@ -60,5 +60,5 @@ def _fit_logistic(features: np.ndarray, trials: np.ndarray, events: np.ndarray,
         # A step that moves no log odds by more than 1 cannot overshoot.
         coefficients -= step / max(np.abs(design @ step).max(), 1.0)
         if np.abs(step).max() < _CONVERGED:
-            break
-    return coefficients
+            return coefficients
+    raise ArithmeticError(f"the missingness model did not converge in {_MAX_ITERATIONS} iterations")

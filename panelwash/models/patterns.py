@@ -17,16 +17,15 @@ from panelwash.functions.stats import TOLERANCE
 from panelwash.models.linear import symmetric
 from panelwash.operators.timeline import column_name
 
-# At most 2**12 patterns are ever collected or broadcast per replicate.
-MAX_VARIABLES = 12
+# A fit that needs all patterns at hand refuses a table that has more.
+MAX_PATTERNS = 50_000
 
 
 @dataclass(frozen=True)
 class Pattern:
     """The rows with the same known cells. ``gram`` sums ``z z'`` for ``z = (1, cells)``, unknown cells as 0."""
 
-    code: int
-    replicate: int
+    code: str
     known: np.ndarray
     gram: np.ndarray
 
@@ -42,8 +41,6 @@ class StandardPanel:
     @classmethod
     def of(cls, panel: DataFrame, variables: Sequence[str]) -> StandardPanel:
         """Measure ``panel``, leaving out variables that are constant or have fewer than two known cells."""
-        if len(variables) > MAX_VARIABLES:
-            raise ValueError(f"at most {MAX_VARIABLES} variables can be modelled together, not {len(variables)}")
         names = map(column_name, variables)
         figures = panel.agg(*[F.array(F.avg(name), F.stddev_samp(name)) for name in names]).first()
         kept = [(name, mean, std) for name, (mean, std) in zip(variables, figures) if std and TOLERANCE < std < np.inf]
@@ -53,29 +50,35 @@ class StandardPanel:
         """The variables' columns in their own units."""
         return [F.col(column_name(name)) for name in self.variables]
 
+    def scaled_cells(self) -> list[Column]:
+        """The standardised cells, null where unknown."""
+        return [(cell - mean) / std for cell, mean, std in zip(self.cells(), self.means, self.deviations)]
+
     def terms(self) -> list[Column]:
         """A constant 1, then the standardised cells with 0 where unknown."""
-        scaled = [(cell - mean) / std for cell, mean, std in zip(self.cells(), self.means, self.deviations)]
-        return [F.lit(1.0), *[F.coalesce(cell, F.lit(0.0)) for cell in scaled]]
+        return [F.lit(1.0), *[F.coalesce(cell, F.lit(0.0)) for cell in self.scaled_cells()]]
 
     def pattern_code(self) -> Column:
-        """A number with one bit set per known cell."""
-        return sum((cell.isNotNull().cast("int") * (1 << bit) for bit, cell in enumerate(self.cells())), F.lit(0))
+        """A text with a 1 for each known cell and a 0 for each unknown one."""
+        return F.concat_ws("", *[cell.isNotNull().cast("int") for cell in self.cells()])
 
-    def patterns(self, panel: DataFrame, replicate: Column | int = 0, weight: Column | int = 1) -> list[Pattern]:
-        """The weighted cross products of :meth:`terms` per replicate and pattern, sorted by both."""
-        terms, size = self.terms(), len(self.variables) + 1
+    def pattern_sums(self, panel: DataFrame, replicate: Column | int = 0, weight: Column | int = 1) -> DataFrame:
+        """Per ``replicate`` and pattern ``code``, the upper triangle of the weighted cross products, as ``sums``."""
         rows = panel.select(
             F.lit(replicate).alias("replicate"),
             self.pattern_code().alias("code"),
             F.lit(weight).alias("weight"),
-            *[term.alias(f"z{i}") for i, term in enumerate(terms)],
+            *[term.alias(f"z{i}") for i, term in enumerate(self.terms())],
         )
-        sums = [F.sum(F.col("weight") * F.col(f"z{i}") * F.col(f"z{j}")) for i, j in zip(*np.triu_indices(size))]
-        return [
-            Pattern(code, replicate, (code >> np.arange(size - 1)) % 2 == 1, symmetric(triangle, size))
-            for replicate, code, triangle in sorted(rows.groupBy("replicate", "code").agg(F.array(*sums)).collect())
-        ]
+        sums = ", ".join(f"sum(weight * z{i} * z{j})" for i, j in zip(*np.triu_indices(len(self.variables) + 1)))
+        return rows.groupBy("replicate", "code").agg(F.expr(f"array({sums})").alias("sums"))
+
+    def patterns(self, panel: DataFrame) -> list[Pattern]:
+        """All patterns of ``panel``, sorted by code."""
+        found, size = self.pattern_sums(panel).orderBy("code").take(MAX_PATTERNS + 1), len(self.variables) + 1
+        if len(found) > MAX_PATTERNS:
+            raise ValueError(f"the panel has more than {MAX_PATTERNS} patterns of missing cells; model fewer variables")
+        return [Pattern(code, np.array(list(code)) == "1", symmetric(sums, size)) for _, code, sums in found]
 
     def in_own_units(self, index: int, weights: Sequence[float]) -> list[float]:
         """Rescale weights, the first for the constant term, to give a variable in its own units."""

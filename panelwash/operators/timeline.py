@@ -16,7 +16,7 @@ from panelwash.functions.times import SECONDS_PER_HOUR, epoch_hour, seconds_betw
 from panelwash.operators.selection import keyed_readings, observed_values
 from panelwash.schema import SERIES
 from panelwash.skew import OrderedGroups
-from panelwash.study import CATALOGUE, KEY_VARIABLES, LEVEL_VARIABLES
+from panelwash.study import CATALOGUE, KEY_VARIABLES, LEVEL_VARIABLES, MODELLED_VARIABLES
 
 MAX_PAUSE_HOURS = 3
 
@@ -58,6 +58,30 @@ def daily_means(series: OrderedGroups, variables: Sequence[str]) -> DataFrame:
     return daily_panel(series, variables, averaged=variables)
 
 
+def measured_panel(
+    series: OrderedGroups, variables: Sequence[str] = CATALOGUE, averaged: Sequence[str] = MODELLED_VARIABLES
+) -> DataFrame:
+    """Like :func:`daily_panel`, but a cell is null only where a measurement is missing.
+
+    A summed variable without any reading on a day, such as an app that was not opened, is a known zero. It is
+    missing if it has readings but none of them has a number.
+    """
+    variable, number = F.col("variable"), F.col("value_numeric")
+    daily = (
+        series.where(variable.isin(list(variables)))
+        .with_columns(day=evaluated_once(to_day(F.col("time"))))
+        .where(F.col("day").isNotNull())
+        .aggregate("day", cell=F.when(variable.isin(list(averaged)), F.avg(number)).otherwise(F.sum(number)))
+    )
+
+    def cell(name: str) -> Column:
+        found = F.max(F.when(variable == name, F.col("cell")))
+        return found if name in averaged else F.when(F.some(variable == name), found).otherwise(0.0)
+
+    cells = [cell(name).alias(column_name(name)) for name in variables]
+    return daily.groupBy("id", "day").agg(F.count("cell").alias("n"), *cells).where(F.col("n") > 0).drop("n")
+
+
 def hourly_grid(series: OrderedGroups, variable: str = "activity", carry_hours: int = 3) -> DataFrame:
     """All 24 hours of each participant day that has a value, with the hour's count ``n`` and mean.
 

@@ -12,10 +12,10 @@ from panelwash.models.forecast import forecast_errors, forecast_next_day_mood
 from panelwash.operators.duplicates import merge_duplicates
 from panelwash.operators.outliers import mask_outliers
 from panelwash.operators.series import merge_into_series
-from panelwash.operators.timeline import daily_means
+from panelwash.operators.timeline import measured_panel
 from panelwash.sources.files import child
 from panelwash.sources.tables import save_table
-from panelwash.study import MODELLED_VARIABLES
+from panelwash.study import CATALOGUE
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +31,14 @@ def run_forecast(readings: DataFrame, output: str) -> DataFrame:
 def run_multiple_imputation(
     readings: DataFrame,
     output: str,
-    variables: Sequence[str] = MODELLED_VARIABLES,
+    variables: Sequence[str] = CATALOGUE,
     n_imputations: int = N_IMPUTATIONS,
 ) -> DataFrame:
     """Write ``completions`` of the daily panel and their ``pooled_means`` into ``output``, and return the latter.
 
-    The panel holds daily means without outliers. It is not filled forward first, as that would pass guesses off
-    as observations. Calls and apps are left out by default, since a day without them is no missing measurement.
+    The panel holds daily means of the ratings, activity and screen use, and daily totals of contacts and apps,
+    without outliers. It is not filled forward first, as that would pass guesses off as observations.
     """
-    panel = daily_means(mask_outliers(merge_into_series(readings, variables)), variables)
+    panel = measured_panel(mask_outliers(merge_into_series(readings, variables)), variables)
     completions = save_table(draw_completions(panel, variables, n_imputations), child(output, "completions"))
     return save_table(pool_means(completions), child(output, "pooled_means"))

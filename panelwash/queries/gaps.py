@@ -138,11 +138,11 @@ def imputation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_quality.imputation_holdout_error(inputs.masked(spark, data_dir, CATALOGUE))
 
 
-IMPUTATION_HOLDOUT_ERROR_SQL = f"""{STAGES}, hidden AS (
+_HOLDOUT_ERROR_OF_ALL_VARIABLES = f"""{STAGES}, hidden AS (
     SELECT *, avg(value_numeric) OVER (
         PARTITION BY id, variable ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
     ) AS rest
-    FROM candidates WHERE {IN_CATALOGUE} AND value_numeric IS NOT NULL AND coalesce(a, b) IS NOT NULL
+    FROM candidates WHERE value_numeric IS NOT NULL AND coalesce(a, b) IS NOT NULL
 ), misses AS (
     SELECT variable, unnest(['ffill', 'linear', 'series_mean']) AS method,
            unnest([coalesce(a, b), coalesce(a + (b - a) * (p - i) / (j - i), a, b), rest]) - value_numeric AS miss
@@ -151,10 +151,12 @@ IMPUTATION_HOLDOUT_ERROR_SQL = f"""{STAGES}, hidden AS (
 SELECT variable, method, count(*) AS n, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
 FROM misses GROUP BY ALL"""
 
+IMPUTATION_HOLDOUT_ERROR_SQL = f"SELECT * FROM ({_HOLDOUT_ERROR_OF_ALL_VARIABLES}) WHERE {IN_CATALOGUE}"
+
 
 def choose_fill_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fill method that suits each catalogue variable best, with the errors that justify it."""
-    return fill_quality.choose_fill_methods(inputs.masked(spark, data_dir, CATALOGUE))
+    """The fill method that suits each variable best, with the errors that justify it."""
+    return fill_quality.choose_fill_methods(inputs.masked(spark, data_dir))
 
 
 CHOOSE_FILL_METHODS_SQL = f"""
@@ -162,16 +164,16 @@ SELECT variable, n, max(mae) FILTER (method = 'ffill') AS mae_ffill, max(mae) FI
        max(mae) FILTER (method = 'series_mean') AS mae_series_mean,
        if(mae_linear < mae_ffill - 1e-9, 'linear', 'ffill') AS fill_method,
        least(mae_ffill, mae_linear) < mae_series_mean - 1e-9 AS beats_series_mean
-FROM ({IMPUTATION_HOLDOUT_ERROR_SQL}) GROUP BY variable, n"""
+FROM ({_HOLDOUT_ERROR_OF_ALL_VARIABLES}) GROUP BY variable, n"""
 
 
 def fill_error_by_gap_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far off each fill is in the middle of gaps of 1 to 15 rows of the key variables."""
-    return fill_quality.fill_error_by_gap_length(inputs.masked(spark, data_dir, KEY_VARIABLES))
+    """How far off each fill is in the middle of gaps of 1 to 15 rows, for every variable."""
+    return fill_quality.fill_error_by_gap_length(inputs.masked(spark, data_dir))
 
 
 FILL_ERROR_BY_GAP_LENGTH_SQL = f"""{STAGES}, known AS (
-    SELECT id, variable, p, value_numeric AS v FROM candidates WHERE {IS_KEY_VARIABLE} AND v IS NOT NULL
+    SELECT id, variable, p, value_numeric AS v FROM candidates WHERE v IS NOT NULL
 ), middles AS (
     SELECT *, p - reach AS opens, p + reach AS closes FROM (SELECT *, unnest([1, 2, 3, 5, 8]) AS reach FROM known)
 )

@@ -47,5 +47,5 @@ def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multiple_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean daily ratings, activity and screen use with their uncertainty, pooled over ten completions."""
+    """The daily mean of every catalogue variable with its uncertainty, pooled over ten completions."""
     return modelling.run_multiple_imputation(inputs.raw(spark, data_dir), scratch_path(spark, "imputation"))

@@ -13,6 +13,7 @@ from panelwash import ColumnNames, OutlierPolicy, as_readings, as_series, clean,
 from panelwash.functions.times import clock_order
 from panelwash.operators.fill import fill_candidates, fill_short_gaps, impute, interpolate_by_time
 from panelwash.operators.outliers import mask_outliers
+from panelwash.queries import gaps
 from panelwash.sources.tables import small_table
 from tests.compare import assert_rows
 from tests.studies import readings, series_rows
@@ -101,3 +102,8 @@ def test_fills_agree_with_pandas_however_the_input_is_split(spark, sequences):
             impute(series, method).select("id", "time", "value_numeric"),
             [(*row[:2], value) for row, value in zip(rows, filled, strict=True)],
         )
+
+
+@pytest.mark.parametrize("query", [gaps.choose_fill_methods, gaps.fill_error_by_gap_length])
+def test_fill_reports_cover_variables_outside_the_catalogue(spark, odd_study, query):
+    assert {"mood", "appCat.game", "battery"} <= {row.variable for row in query(spark, odd_study).collect()}

@@ -18,9 +18,9 @@ from panelwash.models.forecast import forecast_errors, forecast_next_day_mood
 from panelwash.models.missingness import missingness_model
 from panelwash.models.mood_regression import impute_mood_by_regression
 from panelwash.queries import inputs, models
-from panelwash.queries.inputs import IS_KEY_VARIABLE
+from panelwash.queries.inputs import IN_CATALOGUE, IS_KEY_VARIABLE
 from panelwash.sources.tables import small_table
-from panelwash.study import APP_VARIABLES, KEY_VARIABLES, MODELLED_VARIABLES
+from panelwash.study import APP_VARIABLES, CATALOGUE, KEY_VARIABLES, MODELLED_VARIABLES
 from tests.compare import assert_rows, assert_same_table, stage_frame
 from tests.studies import readings, series_rows
 
@@ -196,13 +196,47 @@ def test_multiple_imputation_undoes_the_bias_of_selective_gaps(spark):
     assert pooled["mood"].std_error == pytest.approx(math.sqrt(within + (1 + 1 / 8) * between))
 
 
-def test_multiple_imputation_copes_with_odd_rows(spark, odd_study):
-    matrix = daily_matrix(odd_study, MODELLED_VARIABLES)
-    pooled = models.multiple_imputation(spark, odd_study).where("ci_low < estimate AND estimate < ci_high")
+def test_multiple_imputation_completes_every_variable_of_odd_rows(spark, odd_study):
+    cells = stage_frame(
+        f"""SELECT id, instant::DATE AS day, variable, avg(value_numeric) AS mean, sum(value_numeric) AS total
+            FROM masked WHERE instant IS NOT NULL AND {IN_CATALOGUE} GROUP BY ALL""",
+        odd_study,
+    ).set_index(["id", "day", "variable"])
+    means = cells["mean"].unstack().dropna(how="all")
+    matrix = cells["total"].unstack(fill_value=0).reindex(index=means.index, columns=CATALOGUE, fill_value=0)
+    matrix[list(MODELLED_VARIABLES)] = means[list(MODELLED_VARIABLES)]
+
+    pooled = models.multiple_imputation(spark, odd_study)
     assert_rows(
         pooled.select("variable", "n_observed", "n_imputed", "observed_mean"),
         [(name, cells.count(), cells.isna().sum(), cells.mean()) for name, cells in matrix.items()],
     )
+    assert all(row.ci_low < row.estimate < row.ci_high for row in pooled.where("n_imputed > 0").collect())
+
+
+def test_the_draws_do_not_depend_on_how_many_patterns_stay_distributed(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    values = random.normal(size=(400, 1)) + random.normal(size=(400, 3))
+    rows = [(f"P{n}", None, *(None if random.random() < 0.1 else cell for cell in row)) for n, row in enumerate(values)]
+    panel = small_table(spark, rows, "id string, day date, mood double, activity double, screen double")
+    expected = draw_completions(panel, KEY_VARIABLES, n_imputations=2).toArrow()
+    monkeypatch.setattr("panelwash.models.normal_fit.MAX_FETCHED_PRODUCTS", 100)
+    assert_same_table(draw_completions(panel, KEY_VARIABLES, n_imputations=2).toArrow(), expected, tolerance=1e-5)
+
+
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [
+        ("missingness", models.missingness_model),
+        ("clusters", models.cluster_participants),
+        ("normal_fit", models.multiple_imputation),
+    ],
+)
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, small_study, monkeypatch, module, query):
+    monkeypatch.setattr(f"panelwash.models.{module}._MAX_ITERATIONS", 1)
+    monkeypatch.setattr("panelwash.models.clusters._MAX_STARTS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        query(spark, small_study)
 
 
 @pytest.mark.parametrize(
