@@ -11,6 +11,7 @@ only furniture, has the empty text. Plateaus that tie are all kept. An empty tab
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -70,10 +71,10 @@ def _lay_out(lines: list[Line], settings: LineBlocks) -> tuple[list[str], list[f
     """The text and weighted length of each content line, with blank lines between those that lie apart."""
     content = _content_lines(lines)
     has_article = any(lines[number].element.in_article for number in content)
-    texts, lengths = [], []
+    texts, lengths, unbroken = [], [], _span_of_fullest_box(lines, content)
     for previous, number in zip([None, *content], content):
         line, blanks = lines[number], 0
-        if previous is not None:
+        if previous is not None and not (previous in unbroken and number in unbroken):
             blanks = _blanks_between(lines[previous].element, line.element, number - previous - 1, settings.window)
         weak_share = 1.0 if has_article and not line.element.in_article else line.link_share
         texts += [""] * blanks + [line.text]
@@ -81,6 +82,15 @@ def _lay_out(lines: list[Line], settings: LineBlocks) -> tuple[list[str], list[f
     return texts, lengths
 
 
+def _span_of_fullest_box(lines: list[Line], content: list[int]) -> range:
+    """The lines from the first to the last of the box with the most text. Tables and figures there are no gaps."""
+    by_box = defaultdict(list)
+    for number in content:
+        by_box[lines[number].element.container].append(number)
+    fullest = max(by_box.values(), key=lambda numbers: sum(len(lines[n].text) for n in numbers), default=[0])
+    return range(fullest[0], fullest[-1] + 1)
+
+
 def _blanks_between(above: Element, below: Element, n_stripped: int, window: int) -> int:
     """Text flows on within a box, into a like box, and after a heading. Any other change of layout is a full gap."""
     if above.container is below.container:
@@ -101,7 +111,7 @@ def _content_lines(lines: list[Line]) -> list[int]:
     headlines = [0, *accumulate(line.element.block == "h1" and bool(line.text) for line in lines)]
 
     def wraps_the_page(box: Element) -> bool:
-        """A form, or a box called ``has-sidebar``, is no furniture if it holds the headline and most of the text."""
+        """A form, or a box called ``sidebar-layout``, is no furniture if it holds the headline and most text."""
         start, stop = box.first_line, len(lines) if box.end_line is None else box.end_line
         return headlines[stop] > headlines[start] and 2 * (chars[stop] - chars[start]) > chars[-1]
 

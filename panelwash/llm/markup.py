@@ -17,6 +17,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_MODIFIER = re.compile(r"(?:\b(?:has|with|no)|(?<!\S)(?:category|tag))-\S*")  # has-sidebar does not name a sidebar
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python refuses to read numbers of thousands of digits. Eight are enough to be beyond Unicode.
@@ -30,6 +31,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _NEVER_TEXT = frozenset("audio button canvas label object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 
 # Words by which a class, id or role announces that an element is not the article.
 _FURNITURE_NAMES = frozenset(
@@ -131,11 +133,12 @@ def _is_shown(element: Element) -> bool:
 def _child(parent: Element, tag: str, attribute_text: str, first_line: int) -> Element:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
     naming = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    names = tuple(part.lower() for part in _NAME_PART.findall(naming))
+    names = tuple(part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", naming)))
     named_furniture = _FURNITURE_NAMES.intersection(names)
     hidden = tag in _NEVER_TEXT or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
     # The header of an article holds its headline, unlike that of a page.
-    article_header = parent.in_article and (tag == "header" or named_furniture == {"header"})
+    of_article = parent.in_article or parent.block == "main" or not _ARTICLE_NAMES.isdisjoint(names)
+    article_header = of_article and (tag == "header" or named_furniture == {"header"})
     inline_furniture = bool(named_furniture) and tag in ("a", "ins", "span") and parent.block != "pre"
 
     child = Element(

@@ -20,12 +20,14 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{BODY}</article>
         <section id="readerComments"><article><p>{REMARK}</p></article></section></main>
         <aside><p>{REMARK}</p></aside><footer>&copy; Site</footer>""",
-    "named boxes": f"""<div class="page has-sidebar"><div class=cookie-bar>{NOTICE}</div><div id="menu">{MENU}</div>
+    "named boxes": f"""<div class="sidebar-layout"><div class=cookie-bar>{NOTICE}</div><div id="menu">{MENU}</div>
         <div class="post">{BODY}</div><div class="sidebar"><p>{NOTICE}</p></div></div>""",
     "unnamed boxes": f"<div>{NOTICE}</div><div>{MENU}</div><div>{BODY}</div><div>Imprint and contact</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{NOTICE}</tr><tr><td>Imprint</table>",
     "inside a form": f"<form><div>{MENU}</div><div>{BODY}</div><input value='x'><button>Send</button></form>",
     "box each": f"<div>{MENU}</div><div><h1>{BLOCKS[0]}</h1><div>{'</div><div>'.join(BLOCKS[1:])}</div></div>",
+    "nested": f"""<div class="post has-comments tag-social"><div class="post-header"><h2>{BLOCKS[0]}</h2></div>
+        <p>{" ".join(BLOCKS[1:5])}</p><table><tr><td>The</table><p>end.</p></div><div>{NOTICE}</div>""",
     "line breaks": f"<div id=a>{NOTICE}</div><div id=b>{'<br><br>'.join(BLOCKS)}</div><div id=c>Imprint</div>",
     "interrupted": f"""<article><header><h1>{BLOCKS[0]}</h1><p>By someone</p></header><p>{BLOCKS[1]}
         <div class="ad">Buy now</div><p>{BLOCKS[2]}<span class="sponsored">Buy</span><p hidden>Hidden<p>{BLOCKS[3]}
