@@ -137,7 +137,7 @@ FROM numbered WHERE {IS_KEY_VARIABLE}"""
 
 def presence_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the presence matrix."""
-    return sequence.presence_preview(inputs.raw(spark, data_dir))
+    return sequence.presence_preview(inputs.raw(spark, data_dir), sorted(KEY_VARIABLES))
 
 
 PRESENCE_PREVIEW_SQL = f"{PRESENCE_MATRIX_SQL} ORDER BY id, record_index LIMIT 5"

@@ -19,11 +19,7 @@ MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_SALT = 100
 _BYTES_PER_CELL = 16
 
-_WHILE_STORING = {
-    # A stored table no longer needs the shuffles that made it, so their disk space is freed at once.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -43,8 +39,8 @@ def store(rows: DataFrame) -> Stored:
     """Compute ``rows`` now into the shared checkpoint folder, measuring them on the way."""
     measured = Observation()
     observed = rows.observe(measured, F.count("*").alias("rows"), _total_bytes(rows))
-    with _settings(rows.sparkSession, _WHILE_STORING):
-        stored = materialize(observed)
+    with _freeing_shuffles(rows.sparkSession):
+        stored = materialize(observed, compression="zstd")
     return Stored(stored, measured.get["rows"], measured.get["bytes"])
 
 
@@ -112,12 +108,16 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> Stored:
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A stored table no longer needs the shuffles that made it, so their disk space is freed at once.
+
+    Only a caller that found the setting off turns it off again, so overlapping threads cannot leave it on.
+    """
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")

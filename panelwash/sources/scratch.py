@@ -49,14 +49,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now into Parquet. Best for large results of which later passes read only a part."""
     spark, cleanup = rows.sparkSession, _cleanup.get()
     if cleanup is None:
         path = scratch_path(spark, "rows")
     else:
         path = child(cleanup.enter_context(Files(spark).temporary_folder(shared_folder(spark), "panelwash")), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

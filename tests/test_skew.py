@@ -121,10 +121,11 @@ def test_a_hot_key_is_spread_over_tasks(spark, without_broadcasts, set_conf):
 
 
 def test_storing_measures_rows_and_leaves_the_session_as_it_was(spark):
-    before = spark.conf.get("spark.sql.parquet.compression.codec")
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
     stored = store(spark.range(10).withColumn("text", F.repeat(F.lit("é"), 500)))
     assert stored.n_rows == 10 and 10_000 <= stored.n_bytes < 11_000
-    assert spark.conf.get("spark.sql.parquet.compression.codec") == before
+    assert spark.conf.get(cleanup) == before
 
 
 @pytest.mark.parametrize("limit", [100, 10**9], ids=["some series cut", "none cut"])
