@@ -15,6 +15,7 @@ exactly on the threshold is linked. An empty table gives no rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -96,7 +97,9 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> St
     described = nodes.select("node", "row_key", "n_shingles", "sketch")
     candidates = store(look_up(described, store(entries.select("node").distinct()), "node", "left_semi"))
     texts = look_up(docs.select(row_key("text"), "text"), candidates.select("row_key", "node"), "row_key")
-    texts = store(texts.select("node", batches.valid_text("text").alias("text")).distinct())
+    texts = store(texts.select("node", batches.valid_text("text").alias("text")))
+    # Repeated rows give a node several copies of its text. Dropping them on reading shares the shuffle of the join.
+    texts = replace(texts, rows=texts.rows.dropDuplicates(["node"]))
     sketches = candidates.select("node", "n_shingles", "sketch")
 
     followers = entries.where(F.col("node") != F.col("leader"))
