@@ -18,6 +18,9 @@ from panelwash.session import build_session
 from panelwash.sources.scratch import discarding_intermediates, scratch_path
 from panelwash.sources.tables import load_table
 
+# An Arrow batch is held several times over outside the JVM's heap, and Spark's default of 64 MB adds up over stages.
+ARROW_BATCH_BYTES = 4 * 2**20
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, empty, short and repetitive texts, and those unusual for their language and source.
@@ -32,6 +35,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     The verdict rests on the text alone: a null or wrong ``lang`` drops nothing, and repeated rows stay or go together.
     """
+    _use_small_batches(spark)
     return language_id.fit(docs).keep_identified(docs)
 
 
@@ -40,19 +44,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are such a group. Null and empty texts resemble nothing and stay.
     """
+    _use_small_batches(spark)
     return near_duplicates.keep_one_per_group(docs)
 
 
 def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a passage of the ``benchmark`` table. Null and empty texts stay."""
+    _use_small_batches(spark)
     return decontamination.remove_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``token_ids``, and ``lossless`` if they decode to the text. Null is empty."""
+    _use_small_batches(spark)
     return bpe.round_trip(docs, bpe.Vocabulary.from_file()).drop("decoded")
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """The setting changes no result, and stays in the session because a stage is computed only after it returns."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("quality_rules", filter_by_quality),
     ("language_id", filter_by_language),
