@@ -64,7 +64,8 @@ def look_up(rows: DataFrame, table: Stored, key: str | Sequence[str], how: str =
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
     hashable = [name for name, dtype in rows.dtypes if "map<" not in dtype and "variant" not in dtype]
-    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), n_salts))
+    # The partition tells identical rows apart. Unlike a random salt, it is the same when a lost task is repeated.
+    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_salts))
     copied = salted(table.rows, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -114,9 +114,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
     assert_rows(look_up(rows, table, "key", how), rows.join(table.rows, "key", how).collect())
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, without_broadcasts, set_conf):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "identical rows"])
+def test_a_hot_key_is_spread_over_tasks(spark, without_broadcasts, set_conf, columns):
     set_conf("spark.sql.adaptive.enabled", "false")
-    joined = look_up(spark.range(400).withColumn("key", F.col("id") * 0), store(spark.range(5).toDF("key")), "key")
+    rows = spark.range(400, numPartitions=40).withColumn("key", F.col("id") * 0).select(*columns)
+    joined = look_up(rows, store(spark.range(5).toDF("key")), "key")
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 120
 
 
