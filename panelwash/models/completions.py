@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.functions.stats import clip, hashed_normal, hashed_uniform
-from panelwash.models.normal_fit import complete_rows, fit_normals
+from panelwash.models.normal_fit import Normal, complete_rows, fit_normals
 from panelwash.models.patterns import StandardPanel
 from panelwash.operators.timeline import column_name
 from panelwash.sources.scratch import checkpoint
@@ -62,7 +62,7 @@ def _standardised_draws(copies: DataFrame, standard: StandardPanel, seed: int) -
     # Exponential weights are the Bayesian bootstrap. A participant's days share one, as they are not independent.
     participant = (F.lit(seed), F.col("imputation"), F.col("id"))
     patterns = standard.pattern_sums(copies, F.col("imputation"), -F.log(hashed_uniform(*participant)))
-    models = fit_normals(patterns, len(standard.variables))
+    models = fit_normals(patterns, Normal.standard(len(standard.variables)))
 
     @F.arrow_udf("array<double>")
     def draw(imputations: pa.Array, cells: pa.Array, noise: pa.Array) -> pa.Array:

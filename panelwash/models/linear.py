@@ -48,8 +48,3 @@ def is_singular(covariance: np.ndarray) -> bool:
 def linear_form(weights: Iterable[float], columns: Iterable[Column]) -> Column:
     """The weighted sum of some columns."""
     return sum(float(weight) * column for weight, column in zip(weights, columns, strict=True))
-
-
-def dot(weights: Column, columns: Iterable[Column]) -> Column:
-    """The weighted sum of some columns, with each row's weights in an array."""
-    return sum(weights[index] * column for index, column in enumerate(columns))

@@ -2,22 +2,51 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.models.linear import dot
-from panelwash.models.patterns import Pattern, StandardPanel
+from panelwash.models.normal_fit import Normal, complete_rows, fit_normals
+from panelwash.models.patterns import StandardPanel
 from panelwash.operators.timeline import daily_means
 from panelwash.skew import OrderedGroups
 from panelwash.sources.scratch import checkpoint
 from panelwash.sources.tables import small_table
 from panelwash.study import MODELLED_VARIABLES
 
-_CONVERGED = 1e-11
-_MAX_ITERATIONS = 1_000_000
+# Tasks receive the model by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class LowRank(Normal):
+    """Nuclear-norm matrix completion as iteratively reweighted least squares (Fornasier, Rauhut and Ward, 2011).
+
+    Each step sets the unknown cells to their means under a normal model whose covariance has the singular vectors and
+    values of the completed matrix, with no value below the ``penalty``. That needs only the matrix's cross products.
+    """
+
+    shrinkage: float
+    penalty: float | None = None
+    tolerance: ClassVar[float] = 1e-9
+
+    def unexplained(self, slopes: np.ndarray) -> np.ndarray:
+        """Nothing: a completed cell counts as exact."""
+        return np.zeros_like(slopes)
+
+    def refitted(self, products: np.ndarray) -> LowRank:
+        """The first step, which sees all unknown cells at 0, also fixes the penalty."""
+        squares, directions = np.linalg.eigh(products[1:, 1:])
+        penalty = self.penalty or self.shrinkage * np.sqrt(squares[-1])
+        spread = np.sqrt(np.maximum(squares, penalty**2)) / penalty
+        return replace(self, covariance=(directions * spread) @ directions.T, penalty=penalty)
 
 
 def low_rank_panel_fill(
@@ -26,43 +55,26 @@ def low_rank_panel_fill(
     """An ``estimate`` for each unknown cell of the participant-day matrix, by nuclear-norm matrix completion.
 
     The columns are standardised, and the penalty is ``shrinkage`` times the largest singular value of the
-    matrix with unknown cells at 0. Variables that do not vary are left out.
+    matrix with unknown cells at 0. There may be any number of variables; those that do not vary are left out.
     """
+    if shrinkage <= 0:
+        raise ValueError("shrinkage must be positive")
     panel = checkpoint(daily_means(series, variables))
-    spark, standard = panel.sparkSession, StandardPanel.of(panel, variables)
-    if not standard.variables:
-        return small_table(spark, [], "id string, day date, variable string, estimate double")
-
-    patterns = standard.patterns(panel)
-    recipes = [
-        (pattern.code, standard.variables[index], standard.in_own_units(index, [0.0, *fit[:, index]]))
-        for pattern, fit in zip(patterns, _soft_impute(patterns, shrinkage))
-        for index in np.flatnonzero(~pattern.known)
-    ]
-    recipes = small_table(spark, recipes, "code string, variable string, weights array<double>")
-    return (
-        panel.withColumn("code", standard.pattern_code())
-        .join(F.broadcast(recipes), "code")
-        .select("id", "day", "variable", dot(F.col("weights"), standard.terms()).alias("estimate"))
-    )
-
+    standard = StandardPanel.of(panel, variables)
+    width = len(standard.variables)
+    if not width:
+        return small_table(panel.sparkSession, [], "id string, day date, variable string, estimate double")
+    models = fit_normals(standard.pattern_sums(panel), LowRank(np.zeros(width), np.eye(width), shrinkage))
 
-def _soft_impute(patterns: Sequence[Pattern], shrinkage: float) -> np.ndarray:
-    """Per pattern, the matrix that maps a row's known cells to its fitted cells.
+    @F.arrow_udf("array<double>")
+    def complete(replicates: pa.Array, cells: pa.Array, noise: pa.Array) -> pa.Array:
+        return complete_rows(models, replicates, cells, noise)
 
-    This is Soft-Impute (Mazumder, Hastie and Tibshirani, 2010). Shrinking the singular values of a tall matrix
-    multiplies it by a small matrix that follows from its cross products, so the iteration needs only those.
-    """
-    grams = np.array([pattern.gram[1:, 1:] for pattern in patterns])
-    known = np.array([pattern.known for pattern in patterns])[:, None, :]
-    penalty = shrinkage * np.sqrt(np.linalg.eigvalsh(grams.sum(axis=0))[-1])
-
-    fits = np.zeros_like(grams)
-    for _ in range(_MAX_ITERATIONS):
-        completions = np.where(known, np.eye(grams.shape[1]), fits)
-        squares, directions = np.linalg.eigh((completions.transpose(0, 2, 1) @ grams @ completions).sum(axis=0))
-        kept = 1 - penalty / np.sqrt(np.maximum(squares, penalty**2))
-        previous, fits = fits, completions @ (directions * kept) @ directions.T
-        if np.abs(fits - previous).max() < _CONVERGED:
-            return fits
-    raise ArithmeticError("matrix completion did not converge; raise the shrinkage")
+    fitted = complete(F.lit(0), F.array(*standard.scaled_cells()), F.array_repeat(F.lit(0.0), width))
+    columns = zip(standard.variables, standard.cells(), standard.means, standard.deviations)
+    estimates = [
+        F.struct(F.lit(name).alias("variable"), F.when(cell.isNull(), mean + std * F.col("_fit")[i]).alias("estimate"))
+        for i, (name, cell, mean, std) in enumerate(columns)
+    ]
+    cells = panel.withColumn("_fit", fitted).select("id", "day", F.inline(F.array(*estimates)))
+    return cells.where(F.col("estimate").isNotNull())

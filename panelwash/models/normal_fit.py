@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,6 @@ MAX_FETCHED_PRODUCTS = 2**21
 
 # Uncorrelated pseudo-rows added to each fit, which keep the covariance invertible on tiny or collinear panels.
 _PRIOR_ROWS = 1.0
-_CONVERGED = 1e-7
 _MAX_ITERATIONS = 100_000
 _MAX_PASSES = 1_000
 _ROWS_AT_ONCE = 1_000
@@ -40,6 +40,12 @@ class Normal:
 
     mean: np.ndarray
     covariance: np.ndarray
+    tolerance: ClassVar[float] = 1e-7
+
+    @staticmethod
+    def standard(n_variables: int) -> Normal:
+        """Independent variables with mean 0 and variance 1."""
+        return Normal(np.zeros(n_variables), np.eye(n_variables))
 
     def slopes(self, known: np.ndarray) -> np.ndarray:
         """The coefficients of each variable's regression on the known ones."""
@@ -47,15 +53,25 @@ class Normal:
         precision = np.linalg.inv(np.where(both_known, self.covariance, np.eye(len(self.mean))))
         return self.covariance @ (precision * both_known)
 
+    def unexplained(self, slopes: np.ndarray) -> np.ndarray:
+        """The covariance that the regressions of :meth:`slopes` leave."""
+        return self.covariance - slopes @ self.covariance
+
     def expected_products(self, known: np.ndarray, grams: np.ndarray) -> np.ndarray:
         """The expected sum of ``z z'`` for ``z = (1, cells)``, from the same sums with unknown cells as 0."""
         slopes = self.slopes(known)
         completion = np.zeros_like(grams)
         completion[:, 0, 0], completion[:, 1:, 0], completion[:, 1:, 1:] = 1, self.mean - slopes @ self.mean, slopes
         products = (completion @ grams @ completion.transpose(0, 2, 1)).sum(axis=0)
-        products[1:, 1:] += np.tensordot(grams[:, 0, 0], self.covariance - slopes @ self.covariance, 1)
+        products[1:, 1:] += np.tensordot(grams[:, 0, 0], self.unexplained(slopes), 1)
         return products
 
+    def refitted(self, products: np.ndarray) -> Normal:
+        """The model that best fits the :meth:`expected_products` of all rows."""
+        n, mean = products[0, 0], products[0, 1:] / products[0, 0]
+        scatter = products[1:, 1:] - n * np.outer(mean, mean) + _PRIOR_ROWS * np.eye(len(mean))
+        return Normal(mean, (scatter + scatter.T) / 2 / (n + _PRIOR_ROWS))
+
     def complete(self, cells: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Rows with each NaN drawn given the known cells: a free draw, moved by how far it misses those."""
         free = self.mean + noise @ np.linalg.cholesky(self.covariance).T
@@ -63,12 +79,12 @@ class Normal:
 
     def is_close_to(self, other: Normal) -> bool:
         """Whether no parameter differs noticeably."""
-        return np.abs(np.vstack([self.mean - other.mean, self.covariance - other.covariance])).max() < _CONVERGED
+        return np.abs(np.vstack([self.mean - other.mean, self.covariance - other.covariance])).max() < self.tolerance
 
 
-def fit_normals(patterns: DataFrame, n_variables: int) -> dict[int, Normal]:
-    """One model per ``replicate``, from the result of ``StandardPanel.pattern_sums``."""
-    patterns = materialize(patterns)
+def fit_normals(patterns: DataFrame, start: Normal) -> dict[int, Normal]:
+    """One model like ``start`` per ``replicate``, from the result of ``StandardPanel.pattern_sums``."""
+    patterns, n_variables = materialize(patterns), len(start.mean)
     by_frequency = patterns.orderBy(F.col("sums")[0].desc(), "replicate", "code")
     fetched = by_frequency.limit(2 * MAX_FETCHED_PRODUCTS // (n_variables + 2) ** 2).toArrow()
     fetched_keys = patterns.sparkSession.createDataFrame(fetched.select(["replicate", "code"]))
@@ -76,7 +92,7 @@ def fit_normals(patterns: DataFrame, n_variables: int) -> dict[int, Normal]:
 
     replicates = [row.replicate for row in patterns.select("replicate").distinct().collect()]
     common = {replicate: _known_and_grams(fetched, replicate, n_variables) for replicate in replicates}
-    models = dict.fromkeys(replicates, Normal(np.zeros(n_variables), np.eye(n_variables)))
+    models = dict.fromkeys(replicates, start)
     for _ in range(_MAX_PASSES):
         of_rare = _expected_products(rare, models, n_variables)
         earlier, models = models, {n: _settle(models[n], *common[n], of_rare[n]) for n in replicates}
@@ -87,10 +103,7 @@ def fit_normals(patterns: DataFrame, n_variables: int) -> dict[int, Normal]:
 
 def _settle(model: Normal, known: np.ndarray, grams: np.ndarray, fixed_products: np.ndarray) -> Normal:
     for _ in range(_MAX_ITERATIONS):
-        products = fixed_products + model.expected_products(known, grams)
-        n, mean = products[0, 0], products[0, 1:] / products[0, 0]
-        scatter = products[1:, 1:] - n * np.outer(mean, mean) + _PRIOR_ROWS * np.eye(len(mean))
-        earlier, model = model, Normal(mean, (scatter + scatter.T) / 2 / (n + _PRIOR_ROWS))
+        earlier, model = model, model.refitted(fixed_products + model.expected_products(known, grams))
         if model.is_close_to(earlier):
             return model
     raise ArithmeticError(f"an imputation model did not converge in {_MAX_ITERATIONS} iterations")

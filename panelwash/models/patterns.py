@@ -14,21 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.functions.stats import TOLERANCE
-from panelwash.models.linear import symmetric
 from panelwash.operators.timeline import column_name
 
-# A fit that needs all patterns at hand refuses a table that has more.
-MAX_PATTERNS = 50_000
-
-
-@dataclass(frozen=True)
-class Pattern:
-    """The rows with the same known cells. ``gram`` sums ``z z'`` for ``z = (1, cells)``, unknown cells as 0."""
-
-    code: str
-    known: np.ndarray
-    gram: np.ndarray
-
 
 @dataclass(frozen=True)
 class StandardPanel:
@@ -72,15 +59,3 @@ class StandardPanel:
         )
         sums = ", ".join(f"sum(weight * z{i} * z{j})" for i, j in zip(*np.triu_indices(len(self.variables) + 1)))
         return rows.groupBy("replicate", "code").agg(F.expr(f"array({sums})").alias("sums"))
-
-    def patterns(self, panel: DataFrame) -> list[Pattern]:
-        """All patterns of ``panel``, sorted by code."""
-        found, size = self.pattern_sums(panel).orderBy("code").take(MAX_PATTERNS + 1), len(self.variables) + 1
-        if len(found) > MAX_PATTERNS:
-            raise ValueError(f"the panel has more than {MAX_PATTERNS} patterns of missing cells; model fewer variables")
-        return [Pattern(code, np.array(list(code)) == "1", symmetric(sums, size)) for _, code, sums in found]
-
-    def in_own_units(self, index: int, weights: Sequence[float]) -> list[float]:
-        """Rescale weights, the first for the constant term, to give a variable in its own units."""
-        intercept, *slopes = (self.deviations[index] * weight for weight in weights)
-        return [self.means[index] + intercept, *slopes]

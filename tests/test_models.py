@@ -17,6 +17,7 @@ from panelwash.models.completions import draw_completions, pool_means
 from panelwash.models.forecast import forecast_errors, forecast_next_day_mood
 from panelwash.models.missingness import missingness_model
 from panelwash.models.mood_regression import impute_mood_by_regression
+from panelwash.models.normal_fit import MAX_FETCHED_PRODUCTS
 from panelwash.queries import inputs, models
 from panelwash.queries.inputs import IN_CATALOGUE, IS_KEY_VARIABLE
 from panelwash.sources.tables import small_table
@@ -43,7 +44,9 @@ def test_participant_and_day_effects_solve_the_ridge_problem(spark, odd_study):
     assert_rows(models.mood_participant_day_effects(spark, odd_study), expected)
 
 
-def test_low_rank_fill_matches_soft_thresholding_of_the_whole_matrix(spark, odd_study):
+@pytest.mark.parametrize("fetched", [MAX_FETCHED_PRODUCTS, 200], ids=["all patterns fetched", "rare ones distributed"])
+def test_low_rank_fill_matches_soft_thresholding_of_the_whole_matrix(spark, odd_study, monkeypatch, fetched):
+    monkeypatch.setattr("panelwash.models.normal_fit.MAX_FETCHED_PRODUCTS", fetched)
     matrix = daily_matrix(odd_study, MODELLED_VARIABLES)
     scaled = ((matrix - matrix.mean()) / matrix.std()).to_numpy()
     unknown, fit = np.isnan(scaled), np.zeros(scaled.shape)
