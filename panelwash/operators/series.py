@@ -67,7 +67,7 @@ def merge_and_sort(
 
     def in_one_shuffle(rows: DataFrame, keys: tuple[str, ...], *further: Column) -> DataFrame:
         merged = merge_readings(_by_range(rows, keys), (*keys, *order), *further)
-        return revise(OrderedGroups(keys, order, merged)).whole.orderBy(*keys, *saved_order)
+        return revise(OrderedGroups(keys, order, merged, limit=series.limit)).whole.orderBy(*keys, *saved_order)
 
     if not series.has_oversized_groups:
         return in_one_shuffle(rows, SERIES).select(*MERGED_COLUMNS, *keep)

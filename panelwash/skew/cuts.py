@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwash.functions.search import with_bisection
+from panelwash.skew.joins import Stored, look_up
 
 CHUNK = "_chunk"
 
@@ -21,7 +22,7 @@ MIN_GROUP_ROWS = 100_000
 MAX_GROUP_ROWS = 1_000_000
 
 # Chunks grow with the input so that there are at most about this many. That bounds every table with one row
-# per chunk or per cut group, and those are the only tables that are broadcast for them.
+# per chunk or per cut group. Keys can be long, so such a table is still measured before it is broadcast.
 MAX_CHUNKS = 1_000_000
 
 # A group at the limit is seen this often in the sample, and is cut into this many chunks.
@@ -50,7 +51,7 @@ class Cuts:
     ``has_ties`` says that rows which no cut can separate, being equal in keys and order, fill a chunk or more.
     """
 
-    table: DataFrame
+    table: Stored
     keys: list[str]
     order: list[str]
     most_cuts: int
@@ -60,12 +61,12 @@ class Cuts:
 
     def uncut(self, rows: DataFrame) -> DataFrame:
         """The rows of ordinary groups."""
-        return rows.join(F.broadcast(self.table), self.keys, "left_anti")
+        return look_up(rows, self.table, self.keys, "left_anti")
 
     def cut(self, rows: DataFrame, keep_uncut: bool = False) -> DataFrame:
         """The rows of oversized groups with a chunk number that rises with the order; others are one chunk if kept."""
         key, points = sort_key(self.order), F.col("_cuts")
-        joined = rows.join(F.broadcast(self.table), self.keys, "left" if keep_uncut else "inner")
+        joined = look_up(rows, self.table, self.keys, "left" if keep_uncut else "inner")
         numbered = with_bisection(joined, CHUNK, self.most_cuts, lambda edge: F.try_element_at(points, edge) <= key)
         return numbered.drop("_cuts")
 
@@ -111,7 +112,7 @@ def find_cuts(
         return None
     n_cuts = pc.list_value_length(fetched["_cuts"])
     return Cuts(
-        table=spark.createDataFrame(fetched, points.schema).drop("_tied"),
+        table=Stored(spark.createDataFrame(fetched, points.schema).drop("_tied"), fetched.num_rows, fetched.nbytes),
         keys=list(keys),
         order=list(order),
         most_cuts=pc.max(n_cuts).as_py(),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelwash.skew.cuts import CHUNK, MAX_GROUP_ROWS, Cuts, find_cuts, group_limit, sort_key
 from panelwash.skew.joins import look_up, store
-from panelwash.skew.quantiles import exact_quantiles, unpack_quantiles
+from panelwash.skew.quantiles import exact_quantiles, with_window_quantiles
 from panelwash.skew.scans import Scan, sum_before
 from panelwash.sources.scratch import materialize
 
@@ -125,8 +125,7 @@ class OrderedGroups:
 
     def with_quantiles(self, value: Column, **probabilities: float) -> OrderedGroups:
         """Give every row exact quantiles of ``value`` over its whole group."""
-        packed = F.percentile(value, list(probabilities.values())).over(Window.partitionBy(*self.keys))
-        whole = unpack_quantiles(self.whole.withColumn("_quantiles", packed), probabilities)
+        whole = with_window_quantiles(self.whole, self.keys, value, probabilities, self.limit)
         if self.chunked is None:
             return replace(self, whole=whole)
         quantiles = exact_quantiles(self.chunked, self.keys, value, probabilities)

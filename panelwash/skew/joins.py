@@ -24,7 +24,7 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 @dataclass(frozen=True)
 class Stored:
-    """A table in shared storage, with its number of rows and about how many bytes they take in memory."""
+    """A computed table, with its number of rows and about how many bytes they take in memory."""
 
     rows: DataFrame
     n_rows: int

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwash.functions.stats import interpolate
-from panelwash.skew.cuts import CHUNK, MIN_GROUP_ROWS, Cuts, find_cuts
+from panelwash.skew.cuts import CHUNK, MAX_GROUP_ROWS, MIN_GROUP_ROWS, Cuts, find_cuts, group_limit
+from panelwash.skew.joins import look_up, store
 
 # A bare number is far cheaper than a reading, so a task takes more of them before cutting pays.
 _MIN_GROUP_VALUES = 4 * MIN_GROUP_ROWS
@@ -20,26 +21,57 @@ def exact_quantiles(
     """One row per group that has a value, with ``keys`` and a column for each name in ``probabilities``.
 
     Quantiles interpolate at position ``(n - 1) * p``. Spark's ``percentile`` holds a group's values in memory,
-    so it only gets the ordinary groups. ``rows`` are read several times and should be cheap to read. Giving
-    ``n_values``, the number of non-null values, saves one of those passes.
+    so it only gets groups of up to about ``MAX_GROUP_ROWS``. ``rows`` are read several times and should be cheap
+    to read. Giving ``n_values``, the number of non-null values, saves one of those passes.
     """
     values = rows.select(*keys, value.alias("_value")).where(F.col("_value").isNotNull())
+    n_values = values.count() if n_values is None else n_values
+    limit = group_limit(rows.sparkSession, n_values, _MIN_GROUP_VALUES)
     cuts = find_cuts(values, keys, ["_value"], _MIN_GROUP_VALUES, n_values)
     if cuts is None:
-        return _quantiles_in_memory(values, keys, probabilities)
-    ordinary = _quantiles_in_memory(cuts.uncut(values), keys, probabilities)
+        return _quantiles_of_whole_groups(values, keys, probabilities, limit)
+    ordinary = _quantiles_of_whole_groups(cuts.uncut(values), keys, probabilities, limit)
     return ordinary.unionByName(_quantiles_by_selection(values, cuts, probabilities))
 
 
-def unpack_quantiles(rows: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
+def with_window_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: Column, probabilities: Mapping[str, float], limit: int
+) -> DataFrame:
+    """Give every row the exact quantiles of its group, which has at most about ``limit`` rows.
+
+    Groups that may be too large for memory are sorted instead, since a sort can spill.
+    """
+    group = Window.partitionBy(*keys)
+    if limit <= MAX_GROUP_ROWS:
+        packed = F.percentile(value, list(probabilities.values())).over(group)
+        return _unpack(rows.withColumn("_quantiles", packed), probabilities)
+
+    def quantile(probability: float) -> Column:
+        at = F.col("_last_rank") * probability
+        low, high = (F.when(F.col("_value_rank") == nearest(at), value) for nearest in (F.floor, F.ceil))
+        return interpolate(F.min(low).over(group), F.min(high).over(group), at - F.floor(at))
+
+    ranks = {
+        "_value_rank": F.row_number().over(group.orderBy(value.asc_nulls_last())) - 1,
+        "_last_rank": F.count(value).over(group) - 1,
+    }
+    quantiles = {name: quantile(probability) for name, probability in probabilities.items()}
+    return rows.withColumns(ranks).withColumns(quantiles).drop(*ranks)
+
+
+def _unpack(rows: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
     """Replace the array ``_quantiles`` by one named column per probability."""
     columns = {name: F.col("_quantiles")[index] for index, name in enumerate(probabilities)}
     return rows.withColumns(columns).drop("_quantiles")
 
 
-def _quantiles_in_memory(values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+def _quantiles_of_whole_groups(
+    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], limit: int
+) -> DataFrame:
+    if limit > MAX_GROUP_ROWS:
+        return with_window_quantiles(values, keys, F.col("_value"), probabilities, limit).drop("_value").distinct()
     packed = values.groupBy(*keys).agg(F.percentile("_value", list(probabilities.values())).alias("_quantiles"))
-    return unpack_quantiles(packed, probabilities)
+    return _unpack(packed, probabilities)
 
 
 def _quantiles_by_selection(values: DataFrame, cuts: Cuts, probabilities: Mapping[str, float]) -> DataFrame:
@@ -62,7 +94,7 @@ def _quantiles_by_selection(values: DataFrame, cuts: Cuts, probabilities: Mappin
 
     # Equal values are counted before the sort, so a value that makes up most of a group is one row.
     ranked = (
-        chunked.join(F.broadcast(wanted), keys)
+        look_up(chunked, store(wanted), keys)
         .withColumn("_below", F.try_element_at("_wanted", F.col(CHUNK)))
         .where(below.isNotNull())
         .groupBy(*keys, "_n", "_below", "_value")

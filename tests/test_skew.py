@@ -8,7 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelwash import merge_into_series
+from panelwash.operators.outliers import mask_outliers
 from panelwash.operators.peeling import outliers_until_stable
+from panelwash.operators.series import merge_and_sort
 from panelwash.operators.smoothing import smooth_and_fill
 from panelwash.queries import inputs
 from panelwash.skew import (
@@ -85,7 +87,9 @@ def test_countless_copies_of_a_reading_are_combined_before_the_shuffle(cutting_s
     assert_rows(series.select("value_numeric", "value", "n_rows"), [(2.0, "0", 500)])
 
 
-def test_quantiles_of_cut_groups_are_exact(cutting_spark):
+@pytest.mark.parametrize("memory_rows", [10**6, 1], ids=["in memory", "sorted"])
+def test_quantiles_are_exact_on_every_route(either_spark, monkeypatch, memory_rows):
+    monkeypatch.setattr("panelwash.skew.quantiles.MAX_GROUP_ROWS", memory_rows)
     chance = np.random.default_rng(3)
     samples = {
         "skewed": chance.lognormal(0, 3, 1001),
@@ -97,10 +101,34 @@ def test_quantiles_of_cut_groups_are_exact(cutting_spark):
     }
     rows = [(name, value) for name, values in samples.items() for value in (*values, None)] + [("empty", None)]
     wanted = {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
-    found = exact_quantiles(small_table(cutting_spark, rows, "name string, x double"), ["name"], F.col("x"), wanted)
+    found = exact_quantiles(small_table(either_spark, rows, "name string, x double"), ["name"], F.col("x"), wanted)
     assert_rows(found, [(name, *np.quantile(values, list(wanted.values()))) for name, values in samples.items()])
 
 
+def test_series_that_may_outgrow_memory_get_the_same_fences_from_a_sort(spark, monkeypatch):
+    values = ["1", "2", None, "2", "3", "900", "4", "-700"]
+    rows = [("A", str(time), "screen", value) for time, value in enumerate(values)]
+    raw = readings(spark, [*rows, ("B", "0", "screen", None), ("C", "0", "screen", "5")])
+    in_memory = merge_and_sort(raw, mask_outliers)
+    monkeypatch.setattr("panelwash.skew.quantiles.MAX_GROUP_ROWS", 1)
+    by_sorting = merge_and_sort(raw, mask_outliers)
+
+    assert "percentile(" in physical_plan(in_memory) and "percentile(" not in physical_plan(by_sorting)
+    assert [row.value_numeric for row in by_sorting.collect()] == [1, 2, None, 2, 3, None, 4, None, None, 5]
+    assert by_sorting.collect() == in_memory.collect()
+
+
+def test_cut_points_that_are_too_large_to_broadcast_give_the_same_result(cutting_spark, without_broadcasts):
+    rows = cutting_spark.range(300).withColumn("group", F.when(F.col("id") < 200, -1).otherwise(F.col("id") % 10))
+    groups = OrderedGroups.of(rows, ["group"], ["id"])
+    assert "SortMergeJoin" in physical_plan(groups.cuts.cut(rows))
+
+    group = Window.partitionBy("group")
+    expected = {"position": F.row_number().over(group.orderBy("id")) - 1, "middle": F.median("id").over(group)}
+    actual = groups.with_position("position").with_quantiles(F.col("id").cast("double"), middle=0.5)
+    assert_rows(actual.select("id", "group", *expected), rows.withColumns(expected).collect())
+
+
 @pytest.mark.parametrize(("limit", "join"), [(20_000, "BroadcastHashJoin"), (2_000, "SortMergeJoin")])
 def test_only_a_table_within_the_limit_is_broadcast(spark, limit, join):
     side = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1_000))
