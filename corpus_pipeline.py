@@ -20,6 +20,7 @@ from panelwash.sources.tables import load_table
 
 # An Arrow batch is held several times over outside the JVM's heap, and Spark's default of 64 MB adds up over stages.
 ARROW_BATCH_BYTES = 4 * 2**20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def _use_small_batches(spark: SparkSession) -> None:
     """The setting changes no result, and stays in the session because a stage is computed only after it returns."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 STAGES = [
@@ -78,15 +79,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of a folder.
 
     Each stage is written as Parquet to the shared checkpoint folder and read back, so a lost executor repeats only
-    tasks of the current one. Those files last until the application ends.
+    tasks of the current one. Those files last until the application ends. The session's settings are left as they were.
     """
-    docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with discarding_intermediates():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+    docs, batch_bytes = load_table(spark, sf_dir, "documents"), spark.conf.get(ARROW_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            path = scratch_path(spark, name)
+            with discarding_intermediates():
+                result = stage(spark, docs, sf_dir)
+                result.write.parquet(path)
+            docs = spark.read.schema(result.schema).parquet(path)
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
     return docs
 
 

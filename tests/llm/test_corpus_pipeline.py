@@ -53,3 +53,10 @@ def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, tmp_pat
 def test_no_documents_in_give_none_out(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
     assert result.columns == ["doc_id", "n_tokens", "token_ids", "lossless"] and result.collect() == []
+
+
+def test_a_run_leaves_the_batch_size_of_the_session_alone(spark, tmp_path, set_conf, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    set_conf(corpus_pipeline.ARROW_BATCH_SETTING, "48m")
+    corpus_pipeline.run(spark, write_corpus(spark, tmp_path, CLEAN[:1]))
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == "48m"
