@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwash.functions.times import clock_order
 from panelwash.operators.fill import FILL_METHODS
-from panelwash.plans import cleaning, deliveries, full_run, ingest, modelling, profiling
+from panelwash.plans import change_log, cleaning, deliveries, full_run, ingest, modelling, profiling, typed
 from panelwash.plans.resumable import ResumableCleaning
 from panelwash.schema import DEFAULT_NAMES, ColumnNames
 from panelwash.session import build_session
@@ -19,7 +19,7 @@ from panelwash.sources.files import Files, child
 from panelwash.sources.tables import read_parquet_readings
 from panelwash.streaming import alerts, csv_ingest, forward_fill, monitoring, tables
 from panelwash.streaming.runner import stream_readings
-from panelwash.study import CATALOGUE, FENCE_WIDTH, VALID_RANGES, OutlierPolicy
+from panelwash.study import DEFAULT_POLICY, FENCE_WIDTH, FENCES_ONLY, OutlierPolicy
 
 Job = Callable[[DataFrame, argparse.Namespace], DataFrame | None]
 
@@ -42,7 +42,14 @@ def _run(readings: DataFrame, options: argparse.Namespace) -> DataFrame:
 
 def _clean(readings: DataFrame, options: argparse.Namespace) -> None:
     """Merge repeats, blank outliers, fill gaps and save as CSV."""
-    cleaning.run_cleaning(readings, options.output, options.method, _policy(options), options.time_order)
+    job = change_log.run_logged_cleaning if options.log_changes else cleaning.run_cleaning
+    job(readings, options.output, options.method, _policy(options), options.time_order)
+
+
+def _clean_typed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Clean a Parquet table into another, keeping the names and types of its id, time and variable."""
+    table, names = spark.read.parquet(options.input), ColumnNames(*options.columns)
+    typed.run_typed_cleaning(table, names, options.output, options.method, _policy(options, FENCES_ONLY))
 
 
 def _clean_resumably(readings: DataFrame, options: argparse.Namespace) -> None:
@@ -76,6 +83,12 @@ def _export(readings: DataFrame, options: argparse.Namespace) -> None:
     ingest.export_sorted_series(readings, options.output)
 
 
+def _drift(readings: DataFrame, options: argparse.Namespace) -> DataFrame:
+    """Compare late deliveries with the export, and show the largest differences first."""
+    drift = deliveries.report_drift(readings, readings.sparkSession.read.parquet(options.late), options.output)
+    return drift.orderBy(drift["distance"].desc(), "batch_no", "variable")
+
+
 def _update(readings: DataFrame, options: argparse.Namespace) -> None:
     """Bring the stored merged and cleaned tables up to date with late deliveries."""
     late = readings.sparkSession.read.parquet(options.late)
@@ -121,14 +134,19 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--output", required=True, help="the folder that receives the job's subfolders")
     common.add_argument("--master", help="the Spark master; leave it out under spark-submit")
 
-    layout = argparse.ArgumentParser(add_help=False)
+    columns = argparse.ArgumentParser(add_help=False)
+    columns.add_argument("--columns", nargs=4, default=DEFAULT_NAMES, metavar=("ID", "TIME", "VARIABLE", "VALUE"))
+
+    layout = argparse.ArgumentParser(add_help=False, parents=[columns])
     layout.add_argument("--format", choices=("csv", "parquet"), help="default: csv, unless named *.parquet")
-    layout.add_argument("--columns", nargs=4, default=DEFAULT_NAMES, metavar=("ID", "TIME", "VARIABLE", "VALUE"))
+
+    late = argparse.ArgumentParser(add_help=False)
+    late.add_argument("--late", required=True, help="a Parquet table of late readings")
 
     settings = argparse.ArgumentParser(add_help=False)
     settings.add_argument("--method", choices=FILL_METHODS, default="ffill", help="how to fill gaps")
     settings.add_argument("--fence-width", type=float, default=FENCE_WIDTH, help="in interquartile ranges")
-    settings.add_argument("--fenced", nargs="*", default=CATALOGUE, metavar="VARIABLE", help="default: the catalogue")
+    settings.add_argument("--fenced", nargs="*", metavar="VARIABLE", help="default: the catalogue; clean-typed: all")
     settings.add_argument("--range", nargs=3, action="append", default=[], metavar=("VARIABLE", "LOW", "HIGH"))
 
     order = argparse.ArgumentParser(add_help=False)
@@ -145,17 +163,23 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("run", _run, settings, order)
-    add("clean", _clean, settings, order)
+    clean = add("clean", _clean, settings, order)
+    clean.add_argument("--log-changes", action="store_true", help="also save one row per change")
     add("clean-resumably", _clean_resumably, settings).add_argument("--units", type=int, default=16)
     add("clean-by-rules", _clean_by_rules).add_argument("--rules", required=True, help="a Parquet rules table")
     add("profile", _profile)
     add("validate", _validate)
     add("ingest", _ingest)
     add("export", _export)
-    add("update", _update, settings).add_argument("--late", required=True, help="a Parquet table of late readings")
+    add("drift", _drift, late)
+    add("update", _update, settings, late)
     add("forecast", _forecast)
     add("multiple-imputation", _impute_multiply)
 
+    about = _clean_typed.__doc__
+    clean_typed = jobs.add_parser("clean-typed", parents=[common, columns, settings], help=about, description=about)
+    clean_typed.set_defaults(job=_clean_typed)
+
     stream = jobs.add_parser("stream", parents=[common, settings], help=_stream.__doc__, description=_stream.__doc__)
     stream.add_argument("table", choices=["csv-ingest", "cleaned", "alerts", *_PLAIN_STREAMS])
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up and stop")
@@ -190,6 +214,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return exports.readings()
 
 
-def _policy(options: argparse.Namespace) -> OutlierPolicy:
+def _policy(options: argparse.Namespace, defaults: OutlierPolicy = DEFAULT_POLICY) -> OutlierPolicy:
     ranges = {variable: (float(low), float(high)) for variable, low, high in options.range}
-    return OutlierPolicy(tuple(options.fenced), options.fence_width, {**VALID_RANGES, **ranges})
+    fenced = defaults.fenced if options.fenced is None else tuple(options.fenced)
+    return OutlierPolicy(fenced, options.fence_width, {**defaults.ranges, **ranges})

@@ -24,12 +24,14 @@ _NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _NEEDS_ESCAPING = re.compile(r"['\\$]")
 
 
-def is_one_of(name: str, texts: Sequence[str]) -> Column:
-    """Whether the named column equals one of ``texts``.
+def is_one_of(name: str, texts: Sequence[str] | None) -> Column:
+    """Whether the named column equals one of ``texts``. ``None`` stands for all texts.
 
     ``Column.isin`` calls the JVM several times per text, which would be half the time it takes to build a
     cleaning plan. Texts that need no escaping are therefore sent as one SQL list.
     """
+    if texts is None:
+        return F.lit(True)
     if not texts or _NEEDS_ESCAPING.search("".join(texts)):
         return F.col(quoted(name)).isin(list(texts))
     return F.expr(f"{quoted(name)} IN {sql_list(texts)}")

@@ -35,7 +35,7 @@ def merge_readings(readings: DataFrame, by: Sequence[str] = _KEY_BY_TIME, *furth
         .withColumn("value_order", _value_order())
         .groupBy(*by)
         .agg(
-            _mean().alias("value_numeric"),
+            mean_number().alias("value_numeric"),
             F.min_by("value", "value_order").alias("value"),
             F.min("value_order").alias("value_order"),
             F.count("*").alias("n_rows"),
@@ -44,7 +44,8 @@ def merge_readings(readings: DataFrame, by: Sequence[str] = _KEY_BY_TIME, *furth
     )
 
 
-def _mean() -> Column:
+def mean_number() -> Column:
+    """An aggregate: the mean of ``value_numeric``, which stays finite even where the sum overflows."""
     number = F.col("value_numeric")
     return finite_mean(F.sum(number), F.sum(number * OVERFLOW_SCALE), F.count(number))
 
@@ -118,7 +119,7 @@ def duplicate_conflicts(readings: DataFrame) -> DataFrame:
             F.count(number).alias("n_numbers"),
             F.min(number).alias("min"),
             F.max(number).alias("max"),
-            _mean().alias("mean"),
+            mean_number().alias("mean"),
         )
         .where(F.col("min") < F.col("max"))
     )

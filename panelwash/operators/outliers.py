@@ -25,7 +25,7 @@ def iqr_fences(series: OrderedGroups, k: float = FENCE_WIDTH) -> DataFrame:
 
 
 def flag_iqr_outliers(
-    series: OrderedGroups, variables: Sequence[str] = CATALOGUE, k: float = FENCE_WIDTH
+    series: OrderedGroups, variables: Sequence[str] | None = CATALOGUE, k: float = FENCE_WIDTH
 ) -> OrderedGroups:
     """Add ``is_iqr_outlier``: the value of a listed variable is beyond its series' fences. On a fence is inside."""
     number = F.col("value_numeric")

@@ -24,16 +24,20 @@ _MAX_SORTED_PARTS = 100_000
 
 
 def merge_into_series(
-    readings: DataFrame, variables: Sequence[str] | None = None, time_order: TimeOrder | None = None
+    readings: DataFrame,
+    variables: Sequence[str] | None = None,
+    time_order: TimeOrder | None = None,
+    further: Sequence[Column] = (),
 ) -> OrderedGroups:
     """Merge raw readings, of all or the listed variables, and arrange them into series in the same shuffle.
 
     The rows have the merged columns and ``n_rows``, the number of readings merged. Labels sort as text,
     unless they were numbers at their source or ``time_order`` maps them to a sort key, as ``times.clock_order`` does.
+    ``further`` adds aggregates over the raw readings of each key.
     """
     rows, order = _with_order(readings, time_order)
     rows = rows if variables is None else filter_variables(rows, variables)
-    return OrderedGroups.of(rows, SERIES, order, merge_readings)
+    return OrderedGroups.of(rows, SERIES, order, lambda tied, by: merge_readings(tied, by, *further))
 
 
 def as_series(merged: DataFrame) -> OrderedGroups:
@@ -53,20 +57,22 @@ def merge_and_sort(
     revise: Callable[[OrderedGroups], OrderedGroups] = lambda series: series,
     time_order: TimeOrder | None = None,
     keep: Sequence[str] = (),
+    further: Sequence[Column] = (),
 ) -> DataFrame:
     """Merge raw readings, let ``revise`` change the numbers of each series, and sort by id, variable and time.
 
     The shuffle that brings a series together is by range here, so ordinary series need no second one for the
     sort. Oversized series are finished first. Their chunks then ride along in that shuffle as series without
-    values, only to get their place in the order. ``keep`` names columns to return after the merged ones.
+    values, only to get their place in the order. ``keep`` names columns to return after the merged ones, which
+    may be among the ``further`` aggregates over the raw readings of each key.
     """
-    series = merge_into_series(readings, time_order=time_order)
+    series = merge_into_series(readings, time_order=time_order, further=further)
     rows, order = _with_order(readings, time_order)
     rows = rows.where(has_full_key())
     saved_order = order if time_order is None else ("time",)
 
-    def in_one_shuffle(rows: DataFrame, keys: tuple[str, ...], *further: Column) -> DataFrame:
-        merged = merge_readings(_by_range(rows, keys), (*keys, *order), *further)
+    def in_one_shuffle(rows: DataFrame, keys: tuple[str, ...], *carried: Column) -> DataFrame:
+        merged = merge_readings(_by_range(rows, keys), (*keys, *order), *further, *carried)
         return revise(OrderedGroups(keys, order, merged, limit=series.limit)).whole.orderBy(*keys, *saved_order)
 
     if not series.has_oversized_groups:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,21 +56,26 @@ def clean(
     return impute(mask_outliers(series, policy), method).select(*MERGED_COLUMNS)
 
 
-def save_cleaned(cleaned: DataFrame, output: str) -> CleanedOutput:
-    """Write sorted, cleaned readings as CSV files to ``<output>/cleaned``. Remaining gaps only cause a warning.
+def blank_and_fill(series: OrderedGroups, method: str, policy: OutlierPolicy) -> OrderedGroups:
+    """Blank the outliers and fill the gaps of ``value_numeric``. ``is_outlier`` tells which values were blanked."""
+    return impute(flag_outliers(series, policy).with_columns(value_numeric=unless_outlier()), method)
 
-    Their ``n_rows`` and ``is_outlier`` are not saved but counted on the way, which takes no pass of its own.
-    """
-    path, observation = child(output, "cleaned"), Observation()
+
+def counting_changes(cleaned: DataFrame) -> tuple[DataFrame, Observation]:
+    """Cleaned rows that have their ``n_rows``, ``is_outlier`` and gaps counted while they are written."""
+    observation = Observation()
     counts = [
         F.count("*").alias("n_rows"),
         F.zeroifnull(F.sum(F.col("n_rows") - 1)).alias("n_duplicates"),
         F.count_if("is_outlier").alias("n_outliers"),
         F.count_if(F.col("value_numeric").isNull()).alias("n_missing"),
     ]
-    rows = cleaned.observe(observation, *counts).select(*MERGED_COLUMNS)
-    write_readings(rows, path)
-    saved = CleanedOutput(path, read_saved_csv(rows.sparkSession, path, rows.schema), **observation.get)
+    return cleaned.observe(observation, *counts), observation
+
+
+def report_saved(path: str, rows: DataFrame, counts: Observation) -> CleanedOutput:
+    """Log what :func:`counting_changes` counted during a write. Remaining gaps only cause a warning."""
+    saved = CleanedOutput(path, rows, **counts.get)
     log.info("merged %d repeated reading(s) and blanked %d outlier(s)", saved.n_duplicates, saved.n_outliers)
     log.info("saved %d cleaned rows to %s", saved.n_rows, path)
     if saved.n_missing:
@@ -77,6 +83,17 @@ def save_cleaned(cleaned: DataFrame, output: str) -> CleanedOutput:
     return saved
 
 
+def save_cleaned(cleaned: DataFrame, output: str) -> CleanedOutput:
+    """Write sorted, cleaned readings as CSV files to ``<output>/cleaned``. Remaining gaps only cause a warning.
+
+    Their ``n_rows`` and ``is_outlier`` are not saved but counted on the way, which takes no pass of its own.
+    """
+    counted, counts = counting_changes(cleaned)
+    path, rows = child(output, "cleaned"), counted.select(*MERGED_COLUMNS)
+    write_readings(rows, path)
+    return report_saved(path, read_saved_csv(rows.sparkSession, path, rows.schema), counts)
+
+
 @discarding_intermediates()
 def run_cleaning(
     readings: DataFrame,
@@ -87,10 +104,7 @@ def run_cleaning(
 ) -> CleanedOutput:
     """Clean raw readings as :func:`clean` does, and save them in the order of id, variable and time."""
     check_fill_method(method)
-
-    def revise(series: OrderedGroups) -> OrderedGroups:
-        return impute(flag_outliers(series, policy).with_columns(value_numeric=unless_outlier()), method)
-
+    revise = partial(blank_and_fill, method=method, policy=policy)
     return save_cleaned(merge_and_sort(readings, revise, time_order, keep=("n_rows", "is_outlier")), output)
 
 

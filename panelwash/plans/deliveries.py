@@ -10,14 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwash.operators.drift import delivery_drift
 from panelwash.plans.incremental import CleanedTable, MergedTable
 from panelwash.schema import MERGED_COLUMNS, RAW_COLUMNS, require_columns, require_readings
 from panelwash.sources.batch_table import BatchTable
+from panelwash.sources.files import child
+from panelwash.sources.scratch import discarding_intermediates
+from panelwash.sources.tables import save_table
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
 _EXPORT = "export"
 
 
+@discarding_intermediates()
+def report_drift(readings: DataFrame, late: DataFrame, output: str) -> DataFrame:
+    """Save how each delivery differs from the export in ``<output>/drift``, and return that. Nothing is merged."""
+    return save_table(delivery_drift(readings, late), child(output, "drift"))
+
+
 def upsert_deliveries(readings: DataFrame, late: DataFrame, path: str) -> DataFrame:
     """Keep the merged table at ``path`` current, one batch at a time, and return it.
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwash.functions.cells import MISSING_TOKENS, sql_list
 from panelwash.functions.times import clock_order
-from panelwash.operators import profile
-from panelwash.plans import cleaning, deliveries
+from panelwash.operators import drift, profile
+from panelwash.plans import change_log, cleaning, deliveries, typed
 from panelwash.queries import inputs
 from panelwash.queries.inputs import CLOCK_STAGES, STAGES, fills_sql, stages_sql
+from panelwash.schema import ColumnNames
 from panelwash.sources.scratch import scratch_path
 from panelwash.sources.tables import load_table
 
@@ -47,6 +49,44 @@ CLEAN_READINGS_LINEAR_SQL = f"""{STAGES}
 SELECT id, time, variable, value_imputed_linear AS value_numeric, value FROM candidates"""
 
 
+def clean_with_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that the cleaning job dropped, and every key that it merged, blanked or filled, from its saved log."""
+    return change_log.run_logged_cleaning(inputs.raw(spark, data_dir), scratch_path(spark, "cleaning")).changes
+
+
+CLEAN_WITH_CHANGE_LOG_SQL = f"""{STAGES}
+SELECT src_order, 'dropped' AS action, id, time, variable, value_numeric AS old_value, NULL::DOUBLE AS new_value,
+       1::BIGINT AS n_removed
+FROM parsed WHERE id IS NULL OR time IS NULL OR variable IS NULL
+UNION ALL SELECT first_order, 'merged', id, time, variable, NULL, value_numeric, n_raw - 1 FROM merged WHERE n_raw > 1
+UNION ALL SELECT first_order, 'blanked', id, time, variable, value_numeric, NULL, 0 FROM flagged WHERE is_outlier
+UNION ALL SELECT first_order, 'filled', id, time, variable, NULL, value_imputed_ffill, 0
+FROM candidates WHERE value_numeric IS NULL AND value_imputed_ffill IS NOT NULL"""
+
+
+def clean_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved result of cleaning the values of ``events`` per user and kind, in the order of their step numbers."""
+    names = ColumnNames(id="user_id", time="event_id", variable="event_type", value="value")
+    return typed.run_typed_cleaning(load_table(spark, data_dir, "events"), names, scratch_path(spark, "cleaning")).rows
+
+
+CLEAN_TYPED_TABLE_SQL = f"""
+WITH merged AS (
+    SELECT user_id AS id, event_id AS time, event_type AS variable, avg(value) FILTER (isfinite(value)) AS mean
+    FROM events WHERE user_id IS NOT NULL AND event_id IS NOT NULL AND event_type NOT IN {sql_list(MISSING_TOKENS)}
+    GROUP BY ALL
+), quartiles AS (
+    SELECT id, variable, quantile_cont(mean, 0.25) AS q1, quantile_cont(mean, 0.75) AS q3,
+           CASE WHEN q3 - q1 > 1e-9 THEN 1.5 * (q3 - q1) END AS reach
+    FROM merged GROUP BY id, variable
+), masked AS (
+    SELECT id, time, variable, if(mean < q1 - reach - 1e-9 OR mean > q3 + reach + 1e-9, NULL, mean) AS value_numeric
+    FROM merged JOIN quartiles USING (id, variable)
+)
+SELECT id AS user_id, time AS event_id, variable AS event_type, value_imputed_ffill AS value_numeric
+FROM ({fills_sql("masked")})"""
+
+
 def clean_clock_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved result of cleaning the export without dates, with gaps filled in clock order."""
     readings = load_table(spark, data_dir, "clock_readings")
@@ -79,6 +119,34 @@ SELECT id, time, variable,
 FROM ({fills_sql("blanked")})"""
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each late delivery's values of a variable are from the main export's, in share and distribution."""
+    return drift.delivery_drift(inputs.raw(spark, data_dir), load_table(spark, data_dir, "late_readings"))
+
+
+DELIVERY_DRIFT_SQL = f"""
+WITH history AS ({STAGES} SELECT variable, value_numeric FROM keyed
+), delivered AS ({stages_sql("(SELECT DISTINCT * FROM late_readings)")}
+    SELECT batch_no, variable, value_numeric
+    FROM keyed JOIN (SELECT DISTINCT src_order, batch_no FROM late_readings) USING (src_order)
+), counts AS (
+    SELECT batch_no, variable, value_numeric AS x, count(*) FILTER (late) AS own, count(*) FILTER (NOT late) AS other
+    FROM (SELECT *, true AS late FROM delivered UNION ALL BY NAME
+          SELECT *, false AS late
+          FROM history JOIN (SELECT DISTINCT batch_no, variable FROM delivered) USING (variable))
+    GROUP BY ALL
+), gaps AS (
+    SELECT batch_no, variable, x, abs(sum(own) OVER upward / nullif(sum(own) OVER whole, 0)
+                                      - sum(other) OVER upward / nullif(sum(other) OVER whole, 0)) AS gap
+    FROM counts WHERE x IS NOT NULL
+    WINDOW whole AS (PARTITION BY batch_no, variable), upward AS (PARTITION BY batch_no, variable ORDER BY x)
+)
+SELECT batch_no, variable, sum(own)::BIGINT AS n_rows, sum(other)::BIGINT AS n_history,
+       sum(if(x IS NULL, 0, own)) / n_rows AS number_share,
+       sum(if(x IS NULL, 0, other)) / nullif(n_history, 0) AS history_number_share, max(gap) AS distance
+FROM counts LEFT JOIN gaps USING (batch_no, variable, x) GROUP BY batch_no, variable"""
+
+
 def upsert_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored merged table after applying the late deliveries batch by batch."""
     late = load_table(spark, data_dir, "late_readings")

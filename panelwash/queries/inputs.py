@@ -67,7 +67,8 @@ WITH RECURSIVE cells AS (
 ), merged AS (
     SELECT id, time, variable, instant, clock, avg(value_numeric) AS value_numeric,
            first(value ORDER BY src_order) FILTER (value IS NOT NULL) AS value,
-           count(*) AS n_raw, count(value_numeric) AS n_numbers, max(src_order) AS last_order
+           count(*) AS n_raw, count(value_numeric) AS n_numbers,
+           min(src_order) AS first_order, max(src_order) AS last_order
     FROM keyed GROUP BY id, time, variable, instant, clock
 ), numbered AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY time, variable) - 1 AS record_index FROM merged

@@ -57,9 +57,10 @@ class OutlierPolicy:
 
     A value is one if its variable is in ``fenced`` and it lies beyond ``k`` interquartile ranges from the
     quartiles of its series, or if it is outside its variable's entry in ``ranges`` (``None`` is no bound).
+    With ``fenced=None``, every variable has fences.
     """
 
-    fenced: Sequence[str] = CATALOGUE
+    fenced: Sequence[str] | None = CATALOGUE
     k: float = FENCE_WIDTH
     ranges: Ranges = field(default_factory=lambda: dict(VALID_RANGES))
 
@@ -67,7 +68,11 @@ class OutlierPolicy:
         """A text that is equal for policies with the same meaning, however they were written."""
         listed = sorted(self.ranges.items())
         ranges = {name: [end if end is None else float(end) for end in ends] for name, ends in listed}
-        return f"fences of {float(self.k)} for {sorted(set(self.fenced))}, ranges {ranges}"
+        fenced = "all variables" if self.fenced is None else sorted(set(self.fenced))
+        return f"fences of {float(self.k)} for {fenced}, ranges {ranges}"
 
 
 DEFAULT_POLICY = OutlierPolicy()
+
+# For tables of which nothing is known: fences for every variable, and no valid ranges.
+FENCES_ONLY = OutlierPolicy(fenced=None, ranges={})

@@ -21,6 +21,7 @@ _CELLS = [(name, pa.string()) for name in RAW_COLUMNS]
 _READINGS = pa.schema([("src_order", pa.int64()), *_CELLS])
 _LATE = pa.schema([("src_order", pa.int64()), ("batch_no", pa.int32()), *_CELLS])
 _RULES = pa.schema({"variable": "string", "lo": "double", "hi": "double", "iqr_k": "double", "fill_method": "string"})
+_EVENTS = pa.schema({"event_id": "int64", "user_id": "int64", "event_type": "string", "value": "double"})
 
 AWKWARD_TEXTS = (
     " padded ", "\t", "a,b", 'said "ok"', '"', '""', "back\\", 'a\\"b', "line\nbreak", "cr\rinside", "crlf\r\n",
@@ -59,13 +60,16 @@ def write_readings_file(path: Path, rows: Iterable[tuple]) -> None:
     _write(path, rows, _READINGS)
 
 
-def write_study(folder: Path, rows: Sequence[Cells] = (), late=(), clock: Sequence[Cells] = (), rules=()) -> str:
+def write_study(
+    folder: Path, rows: Sequence[Cells] = (), late=(), clock: Sequence[Cells] = (), rules=(), events=()
+) -> str:
     """Write a study's tables. The readings are stored back to front, since physical order must not matter."""
     for name, table in (("readings", rows), ("clock_readings", clock)):
         numbered = [(3 * place - 50, *row) for place, row in enumerate(table)]
         write_readings_file(folder / f"{name}.parquet", reversed(numbered))
     _write(folder / "late_readings.parquet", late, _LATE)
     _write(folder / "variable_rules.parquet", rules, _RULES)
+    _write(folder / "events.parquet", events, _EVENTS)
     return str(folder)
 
 
@@ -92,7 +96,17 @@ def write_odd_study(folder: Path, seed: int = 1) -> str:
         ("battery", None, None, 0.0, "linear"),
         ("steps", 0.0, None, 1.5, None),
     ]
-    return write_study(folder, rows, late + late[::5], clock, rules)
+    return write_study(folder, rows, late + late[::5], clock, rules, odd_events(chance))
+
+
+def odd_events(chance: random.Random) -> list[tuple]:
+    """Typed events with repeated steps of different lengths, broken keys, spikes and values that are not finite."""
+    users, kinds = [7] * 12 + [-1, 2**62, None], ["view"] * 10 + ["mood", "View", "NA", "", None]
+    odd_values = [None, math.nan, math.inf, -math.inf, -0.0, 5_000.0]
+    return [
+        (chance.randint(-20, 250), chance.choice(users), chance.choice(kinds), value)
+        for value in [chance.gauss(50, 10) for _ in range(400)] + odd_values * 20
+    ]
 
 
 def odd_rows(chance: random.Random, people: Sequence[str], occasions: int) -> list[Cells]:
