@@ -29,9 +29,10 @@ from panelwash.llm.odd_sketches import Similarity
 from panelwash.llm.row_keys import filter_by_keys, row_key
 from panelwash.skew.joins import Stored, look_up, store
 
-# One side of a tile holds about this many nodes or shingles, whichever is reached first.
+# One side of a tile holds about this many nodes, shingles or bytes of text, whichever is reached first.
 CHUNK_NODES = 512
 CHUNK_SHINGLES = 2**19
+CHUNK_BYTES = 4 * 2**20
 
 _TILE = ("group", "left_chunk", "right_chunk")
 
@@ -66,7 +67,8 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signature = batches.map_texts("text", partial(odd_sketches.sign, similarity=similarity), odd_sketches.SIGNATURE)
-    signed = docs.select("doc_id", row_key("text"), batches.fields_of(signature))
+    n_bytes = F.octet_length("text").alias("n_bytes")
+    signed = docs.select("doc_id", row_key("text"), n_bytes, batches.fields_of(signature))
     signed = store(signed.withColumn("row", F.monotonically_increasing_id())).rows
 
     has_shingles = F.col("n_shingles") > 0
@@ -94,13 +96,13 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> St
     entries = store(look_up(banded, _smallest_of_repeated(banded, "bucket", "node", "leader"), "bucket")).rows
 
     # Only nodes that share a bucket are needed from here on.
-    described = nodes.select("node", "row_key", "n_shingles", "sketch")
+    described = nodes.select("node", "row_key", "n_shingles", "n_bytes", "sketch")
     candidates = store(look_up(described, store(entries.select("node").distinct()), "node", "left_semi"))
     texts = look_up(docs.select(row_key("text"), "text"), candidates.select("row_key", "node"), "row_key")
     texts = store(texts.select("node", batches.valid_text("text").alias("text")))
     # Repeated rows give a node several copies of its text. Dropping them on reading shares the shuffle of the join.
     texts = replace(texts, rows=texts.rows.dropDuplicates(["node"]))
-    sketches = candidates.select("node", "n_shingles", "sketch")
+    sketches = candidates.select("node", "n_shingles", "n_bytes", "sketch")
 
     followers = entries.where(F.col("node") != F.col("leader"))
     components = connected_components(_links(_leader_groups(followers), sketches, texts, similarity))
@@ -149,7 +151,9 @@ def _tiles(members: DataFrame) -> DataFrame:
 
     Two passive chunks never meet, so the work is linear in the passive members. A small group is a single tile.
     """
-    load = F.greatest(F.lit(1 / CHUNK_NODES), F.least(F.col("n_shingles") / CHUNK_SHINGLES, F.lit(1.0)))
+    # A repetitive text has few distinct shingles however long it is, so its bytes count too.
+    size = F.greatest(F.col("n_shingles") / CHUNK_SHINGLES, F.col("n_bytes") / CHUNK_BYTES)
+    load = F.greatest(F.lit(1 / CHUNK_NODES), F.least(size, F.lit(1.0)))
 
     def n_chunks(included: Column) -> Column:
         return F.ceil(F.sum(F.when(included, load).otherwise(0))).cast("int")
@@ -165,7 +169,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     n_partners = F.when(passive, n_active).otherwise(n_active + n_passive)
     paired = chunked.select(*members.columns, "chunk", F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("other"))
     tile = {"left_chunk": F.least(chunk, "other"), "right_chunk": F.greatest(chunk, "other")}
-    return paired.withColumns(tile).drop("other", "n_shingles")
+    return paired.withColumns(tile).drop("other", "n_shingles", "n_bytes")
 
 
 def _plausible_pairs(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -80,7 +80,17 @@ def test_exactly_one_row_of_each_group_stays_also_when_nothing_is_broadcast(spar
     assert_rows(kept.select("doc_id", "kept"), [(number, "extra") for number in expected])
 
 
+def tile_sizes(spark, n_members: int, n_bytes: int) -> np.ndarray:
+    """The rows in each tile of one group with three active members, whose texts have nine distinct shingles."""
+    columns = ["1 AS group", "id AS node", "id > 2 AS passive", "9 AS n_shingles", f"{n_bytes} AS n_bytes"]
+    tiles = near_duplicates._tiles(spark.range(n_members).selectExpr(*columns))
+    return tiles.groupBy("left_chunk", "right_chunk").count().toArrow()["count"].to_numpy()
+
+
+def test_long_repetitive_texts_do_not_pile_up_in_one_tile(spark):
+    assert tile_sizes(spark, 500, n_bytes=100_000).max() * 100_000 < 2 * near_duplicates.CHUNK_BYTES
+
+
 def test_a_hot_group_is_cut_into_bounded_tiles_at_linear_cost(spark):
-    members = spark.range(20_000).selectExpr("1 AS group", "id AS node", "id > 2 AS passive", "9 AS n_shingles")
-    sizes = near_duplicates._tiles(members).groupBy("left_chunk", "right_chunk").count().toArrow()["count"].to_numpy()
+    sizes = tile_sizes(spark, 20_000, n_bytes=60)
     assert sizes.max() < 1.3 * near_duplicates.CHUNK_NODES and sizes.sum() < 20_200
