@@ -91,14 +91,27 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows of ``docs`` that overlap no benchmark item."""
-    contaminated = store(_verified_hits(docs, benchmark, overlap).select("row_key").distinct())
+    """The rows of ``docs`` that overlap no benchmark item.
+
+    One overlap is proof enough, so each seed is first tried with a single item that has it. A document with a prompt
+    that thousands of items share is settled there. Only the documents left over meet all items of their seeds.
+    """
+    doc_seeds, item_seeds = _seed_tables(docs, benchmark, overlap)
+
+    def proven(seeds: DataFrame, against: Stored) -> DataFrame:
+        return _verified_hits(seeds, against, overlap).select("row_key").distinct()
+
+    one_per_seed = store(item_seeds.rows.dropDuplicates(["seed"]))
+    contaminated = store(proven(doc_seeds, one_per_seed))
+    if one_per_seed.n_rows < item_seeds.n_rows:
+        unsettled = store(look_up(doc_seeds, contaminated, "row_key", "left_anti")).rows
+        contaminated = store(contaminated.rows.union(proven(unsettled, item_seeds)))
     return filter_by_keys(docs, row_key("text"), contaminated, "left_anti")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     offsets = F.sequence(F.lit(-overlap.lead), F.lit(overlap.window - 1))
-    words = _verified_hits(docs, benchmark, overlap).withColumn("offset", F.explode(offsets))
+    words = _verified_hits(*_seed_tables(docs, benchmark, overlap), overlap).withColumn("offset", F.explode(offsets))
     words = words.where(F.getbit("matched", F.col("offset") + overlap.lead) == 1)
     summed = words.groupBy("row_key", "doc_id", "item_id", "item_words").agg(
         F.min(F.col("position") + F.col("offset")).alias("first_word"),
@@ -108,14 +121,17 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     return summed.withColumn("coverage", F.col("n_matched") / F.col("item_words"))
 
 
-def _verified_hits(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The seed hits that lie in an overlap. ``matched`` has a bit for each word of the context that is part of it."""
+def _seed_tables(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, Stored]:
+    """The seeds of the documents that the benchmark may have too, and all seeds of the benchmark."""
     items = benchmark.select("item_id", "text").distinct()
     item_names = {"position": "item_position", "n_words": "item_words", "context": "item_context"}
     item_seeds = store(_seeds(items, overlap, _OUTSIDE_ITEM).withColumnsRenamed(item_names))
     texts = docs.select("doc_id", row_key("text"), "text")
-    doc_seeds = store(_seeds(texts, overlap, _OUTSIDE_DOCUMENT, _bitmap(item_seeds))).rows
+    return store(_seeds(texts, overlap, _OUTSIDE_DOCUMENT, _bitmap(item_seeds))).rows, item_seeds
+
 
+def _verified_hits(doc_seeds: DataFrame, item_seeds: Stored, overlap: Overlap) -> DataFrame:
+    """The seed hits that lie in an overlap. ``matched`` has a bit for each word of the context that is part of it."""
     places = range(overlap.lead + overlap.window)
     equal = [F.shiftleft((F.col("context")[i] == F.col("item_context")[i]).cast("long"), i) for i in places]
     hits = look_up(doc_seeds, item_seeds, "seed").withColumn("equal", evaluated_once(reduce(operator.add, equal)))

@@ -69,6 +69,29 @@ def test_odd_documents_and_items(spark):
     assert_rows(decontamination.remove_contaminated(docs, items), docs.collect()[: -len(leaks)])
 
 
+def test_a_prompt_that_many_items_share_is_verified_against_one_of_them(spark, monkeypatch):
+    prompt, n_hits, verify = prose("prompt", 20, "east"), [], decontamination._verified_hits
+    items = [(number, f"{prompt} {prose(number, 10, 'south')}") for number in range(100)]
+    rows = [*((number, hidden(prompt, number)) for number in range(10)), (10, prose("clean", 40))]
+
+    def counting(*arguments):
+        n_hits.append(verify(*arguments).count())
+        return verify(*arguments)
+
+    monkeypatch.setattr(decontamination, "_verified_hits", counting)
+    kept = decontamination.remove_contaminated(documents(spark, rows), benchmark(spark, items))
+    assert_rows(kept.select("doc_id"), [(10,)])
+    assert sum(n_hits) < 10 * 20 * len(Overlap().masks)
+
+
+def test_an_item_is_found_although_other_items_have_all_its_seeds(spark):
+    words = prose("whole", 13, "east").split()
+    parts = [hidden(" ".join(words[number % 2 :][:12]), number) for number in range(60)]
+    items = list(enumerate([*parts[:30], " ".join(words), *parts[30:]]))
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(words[:12]))])
+    assert_rows(decontamination.remove_contaminated(docs, benchmark(spark, items)).select("doc_id"), [(2,)])
+
+
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
     flagged = decontamination.flag_contaminated(documents(spark, ITEMS[:1]), benchmark(spark, []))
     assert_rows(flagged, [(0, False, 0, 0.0)])
