@@ -24,8 +24,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # Tests count the rows that their stages read, so no stage may be forgotten during a run of the suite.
+            "spark.ui.retainedJobs": "1000000",
+            "spark.ui.retainedStages": "1000000",
+            "spark.sql.ui.retainedExecutions": "20",
+            # On tables this small, the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
