@@ -15,12 +15,14 @@ from panelwash.llm import (
     bpe,
     decontamination,
     html_text,
+    importance,
     language_id,
     language_model,
     licenses,
     near_duplicates,
     quality_classifier,
     quality_rules,
+    token_counts,
     url_filter,
 )
 from panelwash.llm.odd_sketches import Similarity
@@ -30,6 +32,7 @@ from panelwash.llm.url_filter import ALLOW, BLOCK, Rule
 from panelwash.sources.tables import load_table
 
 MIN_QUALITY_SCORE = 0.3
+CONTEXT_TOKENS = 2048
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -175,6 +178,17 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge(load_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight for the benchmark's distribution of words, and its rank in a draw of 10%."""
+    return importance.rank(*(load_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it is too long for a context of ``CONTEXT_TOKENS``."""
+    counted = token_counts.count_tokens(load_table(spark, data_dir, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id's text puts a document in the fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
