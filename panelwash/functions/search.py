@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +23,16 @@ def with_bisection(rows: DataFrame, name: str, n_edges: int, reaches: Callable[[
         rows = rows.withColumn(name, evaluated_once(F.when(reaches(further), further).otherwise(reached)))
         reached = F.col(name)
     return rows
+
+
+def with_edges_reached(rows: DataFrame, name: str, key: Column, edges: pa.Array) -> DataFrame:
+    """Add column ``name``: how many of the ``edges`` are at most a row's ``key``.
+
+    The edges travel as a one-row subquery, which starts no job. A literal would be spelled out in every plan text.
+    """
+    if not len(edges):
+        return rows.withColumn(name, F.lit(0))
+    listed = rows.sparkSession.createDataFrame(pa.table({"edges": pa.ListArray.from_arrays([0, len(edges)], edges)}))
+    beside = rows.withColumns({"_edges": listed.select(F.sort_array("edges")).scalar(), "_key": key})
+    found = with_bisection(beside, name, len(edges), lambda edge: F.try_element_at("_edges", edge) <= F.col("_key"))
+    return found.drop("_edges", "_key")

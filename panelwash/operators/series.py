@@ -10,18 +10,14 @@ from pyspark.sql import functions as F
 from panelwash.functions.cells import has_full_key
 from panelwash.operators.duplicates import merge_readings
 from panelwash.operators.selection import filter_variables
-from panelwash.schema import KEY, MERGED_COLUMNS, RAW_COLUMNS, SERIES, numeric_time_type, require_readings
+from panelwash.schema import MERGED_COLUMNS, RAW_COLUMNS, SERIES, numeric_time_type, require_readings
 from panelwash.skew import OrderedGroups
-from panelwash.skew.cuts import CHUNK
-from panelwash.sources.scratch import materialize
+from panelwash.skew.ranges import MAX_PARTS, merge_in_order
 
 TimeOrder = Callable[[Column], Column]
 
 TIME_ORDER = "time_order"
 
-# Part files have five-digit numbers; beyond that, their names would no longer sort like their rows.
-_MAX_SORTED_PARTS = 100_000
-
 
 def merge_into_series(
     readings: DataFrame,
@@ -58,31 +54,27 @@ def merge_and_sort(
     time_order: TimeOrder | None = None,
     keep: Sequence[str] = (),
     further: Sequence[Column] = (),
+    n_readings: int | None = None,
 ) -> DataFrame:
     """Merge raw readings, let ``revise`` change the numbers of each series, and sort by id, variable and time.
 
-    The shuffle that brings a series together is by range here, so ordinary series need no second one for the
-    sort. Oversized series are finished first. Their chunks then ride along in that shuffle as series without
-    values, only to get their place in the order. ``keep`` names columns to return after the merged ones, which
-    may be among the ``further`` aggregates over the raw readings of each key.
+    One sample of the keys finds the oversized series and the bounds of the sorted parts. The readings are then read
+    once more, into a shuffle that serves the merge, the revision and the sort. ``keep`` names columns to return after
+    the merged ones, which may be among the ``further`` aggregates over the raw readings of each key. Giving
+    ``n_readings``, even roughly, saves counting them.
     """
-    series = merge_into_series(readings, time_order=time_order, further=further)
     rows, order = _with_order(readings, time_order)
-    rows = rows.where(has_full_key())
-    saved_order = order if time_order is None else ("time",)
-
-    def in_one_shuffle(rows: DataFrame, keys: tuple[str, ...], *carried: Column) -> DataFrame:
-        merged = merge_readings(_by_range(rows, keys), (*keys, *order), *further, *carried)
-        return revise(OrderedGroups(keys, order, merged, limit=series.limit)).whole.orderBy(*keys, *saved_order)
-
-    if not series.has_oversized_groups:
-        return in_one_shuffle(rows, SERIES).select(*MERGED_COLUMNS, *keep)
-
-    result = F.struct("value_numeric", "value", *keep)
-    finished = materialize(revise(series).chunked.select(*SERIES, CHUNK, *order, result.alias("finished")))
-    together = series.cuts.uncut(rows).unionByName(finished, allowMissingColumns=True)
-    ordered = in_one_shuffle(together, (*SERIES, CHUNK), F.first("finished").alias("finished"))
-    return ordered.withColumn("result", F.coalesce("finished", result)).select(*KEY, "result.*")
+    ordered = merge_in_order(
+        rows.where(has_full_key()),
+        SERIES,
+        order,
+        total_rows=readings.count() if n_readings is None else n_readings,
+        merge=lambda tied, by, *carried: merge_readings(tied, by, *further, *carried),
+        revise=revise,
+        results=("value_numeric", "value", *keep),
+        final_order=order if time_order is None else ("time",),
+    )
+    return ordered.select(*MERGED_COLUMNS, *keep)
 
 
 def with_time_order(rows: DataFrame, time_order: TimeOrder | None = None) -> tuple[DataFrame, tuple[str, ...]]:
@@ -104,6 +96,6 @@ def _with_order(readings: DataFrame, time_order: TimeOrder | None) -> tuple[Data
 
 
 def _by_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SORTED_PARTS:
-        return rows.repartitionByRange(_MAX_SORTED_PARTS, *columns)
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_PARTS:
+        return rows.repartitionByRange(MAX_PARTS, *columns)
     return rows.repartitionByRange(*columns)

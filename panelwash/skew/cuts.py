@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ MAX_GROUP_ROWS = 1_000_000
 MAX_CHUNKS = 1_000_000
 
 # A group at the limit is seen this often in the sample, and is cut into this many chunks.
-_SAMPLES_AT_LIMIT = 64
+SAMPLES_AT_LIMIT = 64
 _CHUNKS_AT_LIMIT = 8
 
 _SPARE_PARTITIONS = 8
@@ -59,6 +60,26 @@ class Cuts:
     chunk_rows: int
     has_ties: bool
 
+    @classmethod
+    def of(
+        cls, groups: DataFrame, fetched: pa.Table, keys: Sequence[str], order: Sequence[str], limit: int
+    ) -> Cuts | None:
+        """From the ``fetched`` rows of :func:`sample_groups`, or ``None`` if no group is oversized."""
+        oversized = fetched.filter(pc.greater(pc.list_value_length(fetched["_cuts"]), 0))
+        if oversized.num_rows == 0:
+            return None
+        table = groups.sparkSession.createDataFrame(oversized, groups.schema).select(*keys, "_cuts")
+        n_cuts = pc.list_value_length(oversized["_cuts"])
+        return cls(
+            table=Stored(table, oversized.num_rows, oversized.nbytes),
+            keys=list(keys),
+            order=list(order),
+            most_cuts=pc.max(n_cuts).as_py(),
+            n_chunks=pc.sum(n_cuts).as_py() + oversized.num_rows,
+            chunk_rows=max(limit // _CHUNKS_AT_LIMIT, 1),
+            has_ties=pc.any(oversized["_tied"]).as_py(),
+        )
+
     def uncut(self, rows: DataFrame) -> DataFrame:
         """The rows of ordinary groups."""
         return look_up(rows, self.table, self.keys, "left_anti")
@@ -89,34 +110,29 @@ def find_cuts(
     and then stay fixed, which keeps retried tasks consistent. They only balance the work: any points give the
     same results. The sample's size depends on ``MAX_CHUNKS``, not on the size of the input.
     """
-    spark = rows.sparkSession
     total_rows = rows.count() if total_rows is None else total_rows
-    limit = group_limit(spark, total_rows, least)
+    limit = group_limit(rows.sparkSession, total_rows, least)
     if total_rows <= limit:
         return None
+    oversized = sample_groups(rows, keys, order, limit, min(limit, SAMPLES_AT_LIMIT)).where(F.size("_cuts") > 0)
+    return Cuts.of(oversized, oversized.toArrow(), keys, order, limit)
+
+
+def sample_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, seen_at_limit: int
+) -> DataFrame:
+    """The groups in a sample that holds about ``seen_at_limit`` of every ``limit`` rows.
 
-    seen_at_limit = min(limit, _SAMPLES_AT_LIMIT)
+    Each has its keys, how often it was ``_seen``, its ``_cuts`` if it is oversized, and whether any of them ``_tied``.
+    """
     stride = max(seen_at_limit // _CHUNKS_AT_LIMIT, 1)
     group = Window.partitionBy(*keys)
-    distinct_points = F.sort_array(F.collect_set(sort_key(order)))
-    points = (
+    is_cut = F.expr(f"_seen > {seen_at_limit} AND _rank > 0 AND _rank % {stride} = 0")
+    points = F.sort_array(F.collect_set(F.when(is_cut, sort_key(order))))
+    return (
         rows.select(*keys, *order)
         .sample(seen_at_limit / limit, seed=0)
         .withColumns({"_rank": F.row_number().over(group.orderBy(*order)) - 1, "_seen": F.count("*").over(group)})
-        .where(f"_seen > {seen_at_limit} AND _rank > 0 AND _rank % {stride} = 0")
-        .groupBy(*keys)
-        .agg(distinct_points.alias("_cuts"), (F.count("*") > F.size(distinct_points)).alias("_tied"))
-    )
-    fetched = points.toArrow()
-    if fetched.num_rows == 0:
-        return None
-    n_cuts = pc.list_value_length(fetched["_cuts"])
-    return Cuts(
-        table=Stored(spark.createDataFrame(fetched, points.schema).drop("_tied"), fetched.num_rows, fetched.nbytes),
-        keys=list(keys),
-        order=list(order),
-        most_cuts=pc.max(n_cuts).as_py(),
-        n_chunks=pc.sum(n_cuts).as_py() + fetched.num_rows,
-        chunk_rows=max(limit // _CHUNKS_AT_LIMIT, 1),
-        has_ties=pc.any(fetched["_tied"]).as_py(),
+        .groupBy(*keys, "_seen")
+        .agg(points.alias("_cuts"), (F.count_if(is_cut) > F.size(points)).alias("_tied"))
     )

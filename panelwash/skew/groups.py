@@ -49,8 +49,20 @@ class OrderedGroups:
         """
         total_rows = rows.count()
         cuts = find_cuts(rows, keys, order, total_rows=total_rows)
-        groups = cls.of_small_groups(rows if cuts is None else cuts.uncut(rows), keys, order)
-        groups = replace(groups, limit=group_limit(rows.sparkSession, total_rows))
+        return cls.along(rows, keys, order, cuts, group_limit(rows.sparkSession, total_rows), merge)
+
+    @classmethod
+    def along(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        cuts: Cuts | None,
+        limit: int,
+        merge: Merge | None = None,
+    ) -> OrderedGroups:
+        """Like :meth:`of`, when the ``cuts`` of the groups above ``limit`` rows are already known."""
+        groups = replace(cls.of_small_groups(rows if cuts is None else cuts.uncut(rows), keys, order), limit=limit)
         if merge is not None:
             groups = replace(groups, whole=merge(groups.whole, (*keys, *order)))
         if cuts is None:

@@ -38,12 +38,17 @@ class Stored:
 def store(rows: DataFrame) -> Stored:
     """Compute ``rows`` now into the shared checkpoint folder, measuring them on the way."""
     measured = Observation()
-    observed = rows.observe(measured, F.count("*").alias("rows"), _total_bytes(rows))
+    observed = rows.observe(measured, F.count("*").alias("rows"), total_bytes(rows))
     with _freeing_shuffles(rows.sparkSession):
         stored = materialize(observed, compression="zstd")
     return Stored(stored, measured.get["rows"], measured.get["bytes"])
 
 
+def distinct_if_large(keys: Stored) -> Stored:
+    """Keys for a semi or anti join. Only if they are too many to broadcast is it worth a pass to drop the repeats."""
+    return keys if keys.n_bytes <= BROADCAST_BYTES else store(keys.rows.distinct())
+
+
 def look_up(rows: DataFrame, table: Stored, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``table`` on ``key``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -76,11 +81,11 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     A larger one is marked for a sort-merge join. Where a key of the other side may be hot, use :func:`look_up`.
     """
     measured = Observation()
-    stored = checkpoint(rows.observe(measured, _total_bytes(rows)))
+    stored = checkpoint(rows.observe(measured, total_bytes(rows)))
     return stored.hint("broadcast" if measured.get["bytes"] <= limit else "merge")
 
 
-def _total_bytes(rows: DataFrame) -> Column:
+def total_bytes(rows: DataFrame) -> Column:
     """An aggregate that estimates a table's size in memory."""
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
     return F.zeroifnull(F.sum(F.lit(row_bytes))).alias("bytes")

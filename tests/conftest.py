@@ -31,7 +31,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.ui.retainedStages": "1000000",
             "spark.sql.ui.retainedExecutions": "20",
             # On tables this small, the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

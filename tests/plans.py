@@ -19,6 +19,11 @@ def physical_plan(rows: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     """How many rows all of a job's tasks read from files."""
+    return sum(scans_of(spark, job))
+
+
+def scans_of(spark: SparkSession, job: Callable[[], object]) -> list[int]:
+    """For each stage of a job that reads from files, in order, how many rows it reads."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -28,4 +33,4 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
-    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [n_rows for stage in sorted(stages) if (n_rows := status.lastStageAttempt(stage).inputRecords())]

@@ -6,11 +6,13 @@ import re
 
 import pytest
 
+from panelwash import run_cleaning
 from panelwash.operators.fill import impute
 from panelwash.operators.outliers import mask_outliers
 from panelwash.operators.series import merge_and_sort
 from panelwash.queries import cleaning, gaps, inputs, outliers, preparation, profiling, timeline
-from tests.plans import physical_plan, rows_read
+from panelwash.skew.cuts import CHUNK, GROUP_ROWS_SETTING
+from tests.plans import physical_plan, rows_read, scans_of
 
 
 def count_shuffles(plan: str) -> int:
@@ -52,7 +54,20 @@ def test_cleaning_sorts_once(spark, small_study):
 def test_sorted_output_needs_no_shuffle_of_its_own(either_spark, odd_study):
     raw = inputs.raw(either_spark, odd_study)
     plan = physical_plan(merge_and_sort(raw, lambda series: impute(mask_outliers(series))))
-    assert count_shuffles(plan) == plan.count("rangepartitioning") == 1
+    chunk_shuffles = len(re.findall(rf"Exchange hashpartitioning\(.*{CHUNK}", plan))
+    assert count_shuffles(plan) - chunk_shuffles == 1 and chunk_shuffles <= 1 and "rangepartitioning" not in plan
+
+
+def test_cleaning_counts_samples_once_and_then_shuffles_and_sorts_once(spark, data_root, set_conf, tmp_path):
+    set_conf(GROUP_ROWS_SETTING, 10_000)
+    raw = inputs.raw(spark, str(data_root / "sf0.01"))
+    n_rows = raw.count()
+    assert scans_of(spark, lambda: run_cleaning(raw, str(tmp_path))) == [n_rows] * 3
+    sizes = [path.stat().st_size for path in tmp_path.glob("cleaned/*.csv")]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
+
+    plan = physical_plan(merge_and_sort(raw, lambda series: impute(mask_outliers(series))))
+    assert count_shuffles(plan) == plan.count("- Sort ") == 1
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small_study, set_conf):

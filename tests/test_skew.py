@@ -25,6 +25,7 @@ from panelwash.skew import (
 )
 from panelwash.skew.cuts import CHUNK, GROUP_ROWS_SETTING, MAX_CHUNKS, find_cuts, group_limit
 from panelwash.skew.joins import look_up, store
+from panelwash.skew.ranges import Layout
 from panelwash.sources.tables import small_table
 from tests.compare import assert_rows, assert_same_table
 from tests.plans import physical_plan
@@ -76,6 +77,18 @@ def test_a_group_with_a_third_of_the_rows_is_split_by_default(spark):
     assert not cuts.has_ties
 
 
+@pytest.mark.parametrize("most_fetched", [10**6, 400], ids=["whole sample", "thinned sample"])
+def test_one_sample_gives_even_ordered_parts_around_a_hot_group(spark, set_conf, monkeypatch, most_fetched):
+    monkeypatch.setattr("panelwash.skew.ranges.MAX_FETCHED_GROUPS", most_fetched)
+    set_conf(GROUP_ROWS_SETTING, 2_000)
+    rows = spark.range(60_000).withColumn("group", F.expr("if(id % 3 = 0, 2500, id % 5000)"))
+    layout = Layout.of(rows, ["group"], ["id"], 60_000)
+    placed = layout.partition(layout.cuts.cut(rows, keep_uncut=True)).withColumn("key", F.struct("group", "id"))
+    parts = sorted(placed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("key"), F.max("key")).collect())
+    ends = [end for part in parts for end in part[2:]]
+    assert len(parts) == 8 and ends == sorted(ends) and max(part[1] for part in parts) < 1.6 * 60_000 / 8
+
+
 def test_the_number_of_chunks_stays_bounded_for_any_input(spark):
     assert 10**13 / group_limit(spark, 10**13) < MAX_CHUNKS
 
