@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwash.functions.cells import NUMBER_TYPES
 from panelwash.functions.times import clock_order
 from panelwash.operators.fill import FILL_METHODS
 from panelwash.plans import change_log, cleaning, deliveries, full_run, ingest, modelling, profiling, typed
@@ -130,7 +131,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all jobs and their options."""
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="a CSV file or folder, or a Parquet table")
+    common.add_argument("--input", required=True, help="a CSV file, a folder tree of them, or a Parquet table")
     common.add_argument("--output", required=True, help="the folder that receives the job's subfolders")
     common.add_argument("--master", help="the Spark master; leave it out under spark-submit")
 
@@ -139,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     layout = argparse.ArgumentParser(add_help=False, parents=[columns])
     layout.add_argument("--format", choices=("csv", "parquet"), help="default: csv, unless named *.parquet")
+    layout.add_argument("--time-type", choices=NUMBER_TYPES, help="read the times of CSV files as numbers, not as text")
 
     late = argparse.ArgumentParser(add_help=False)
     late.add_argument("--late", required=True, help="a Parquet table of late readings")
@@ -208,8 +210,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     names = ColumnNames(*options.columns)
     if options.format == "parquet" or (options.format is None and options.input.rstrip("/").endswith(".parquet")):
+        if options.time_type:
+            raise ValueError("--time-type is for CSV input; a Parquet table brings its own types")
         return read_parquet_readings(spark, options.input, names)
-    exports = ingest.load_csv(spark, options.input, options.output, names)
+    exports = ingest.load_csv(spark, options.input, options.output, names, options.time_type)
     exports.require_usable_file()
     return exports.readings()
 

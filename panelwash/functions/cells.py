@@ -20,6 +20,9 @@ MISSING_TOKENS = (
 
 # A decimal number between optional ASCII white space. Possessive quantifiers keep long junk linear.
 _NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+_PLAIN_INTEGER = r"^\s*+[+-]?+\d++(?:\.0*+)?+\s*+\z"
+
+NUMBER_TYPES = ("bigint", "double")
 
 _NEEDS_ESCAPING = re.compile(r"['\\$]")
 
@@ -67,6 +70,18 @@ def to_number(cell: Column) -> Column:
     return F.when(cell.rlike(_NUMBER), F.when(F.abs(number) < math.inf, number))
 
 
+def canonical_number(cell: Column, number_type: str) -> Column:
+    """One text for all spellings of a number, such as ``7``, ``+07`` and ``7.0``; null if it is none of that type."""
+    if number_type not in NUMBER_TYPES:
+        raise ValueError(f"unknown number type {number_type!r}; choose one of {', '.join(NUMBER_TYPES)}")
+    number = to_number(cell)
+    if number_type == "double":
+        return (number + 0.0).cast("string")
+    # A double holds whole numbers exactly only below 2**53, so plain digits do not go through one.
+    from_digits = F.when(cell.rlike(_PLAIN_INTEGER), F.substring_index(cell, ".", 1).try_cast("bigint"))
+    return from_digits.when((number % 1 == 0) & (F.abs(number) < 2**53), number.try_cast("bigint")).cast("string")
+
+
 def is_out_of_range(variable: Column, number: Column, ranges: Ranges) -> Column:
     """Whether a number is outside the inclusive range of its variable. False for nulls, never null."""
     outside = F.lit(False)

@@ -14,7 +14,7 @@ from panelwash.operators.outliers import flag_outliers, mask_outliers, unless_ou
 from panelwash.operators.rules import clean_by_rules, unknown_fill_methods
 from panelwash.operators.series import TimeOrder, merge_and_sort, merge_into_series
 from panelwash.plans.ingest import load_csv
-from panelwash.schema import MERGED_COLUMNS
+from panelwash.schema import MERGED_COLUMNS, numeric_time_type
 from panelwash.skew import OrderedGroups
 from panelwash.sources.csv_output import read_saved_csv, write_readings
 from panelwash.sources.files import child
@@ -87,11 +87,13 @@ def save_cleaned(cleaned: DataFrame, output: str) -> CleanedOutput:
     """Write sorted, cleaned readings as CSV files to ``<output>/cleaned``. Remaining gaps only cause a warning.
 
     Their ``n_rows`` and ``is_outlier`` are not saved but counted on the way, which takes no pass of its own.
+    Times that are numbers are read back as such.
     """
     counted, counts = counting_changes(cleaned)
     path, rows = child(output, "cleaned"), counted.select(*MERGED_COLUMNS)
     write_readings(rows, path)
-    return report_saved(path, read_saved_csv(rows.sparkSession, path, rows.schema), counts)
+    schema = rows.withColumn("time", F.col("time").cast(numeric_time_type(rows) or rows.schema["time"].dataType)).schema
+    return report_saved(path, read_saved_csv(rows.sparkSession, path, schema), counts)
 
 
 @discarding_intermediates()
@@ -101,11 +103,16 @@ def run_cleaning(
     method: str = "ffill",
     policy: OutlierPolicy = DEFAULT_POLICY,
     time_order: TimeOrder | None = None,
+    n_readings: int | None = None,
 ) -> CleanedOutput:
-    """Clean raw readings as :func:`clean` does, and save them in the order of id, variable and time."""
+    """Clean raw readings as :func:`clean` does, and save them in the order of id, variable and time.
+
+    The readings are counted, unless ``n_readings`` is given. Their keys are sampled once, and then they are cleaned.
+    """
     check_fill_method(method)
     revise = partial(blank_and_fill, method=method, policy=policy)
-    return save_cleaned(merge_and_sort(readings, revise, time_order, keep=("n_rows", "is_outlier")), output)
+    cleaned = merge_and_sort(readings, revise, time_order, keep=("n_rows", "is_outlier"), n_readings=n_readings)
+    return save_cleaned(cleaned, output)
 
 
 @discarding_intermediates()
@@ -116,16 +123,20 @@ def run_csv_cleaning(
     method: str = "ffill",
     policy: OutlierPolicy = DEFAULT_POLICY,
     require_usable_file: bool = True,
+    time_type: str | None = None,
+    time_order: TimeOrder | None = None,
 ) -> CleanedOutput:
-    """Clean a folder of CSV exports as one data set, setting aside the files and records that cannot be used.
+    """Clean the CSV exports in and below a folder as one data set, setting aside what cannot be used.
 
-    If no file can be used, that is an error and an earlier result stays, unless ``require_usable_file`` is off.
+    Times compare as text by default. With a ``time_type`` of ``bigint`` or ``double`` they are merged, filled and
+    saved as numbers. If no file can be used, that is an error and an earlier result stays, unless
+    ``require_usable_file`` is off.
     """
     check_fill_method(method)
-    exports = load_csv(spark, source, output)
+    exports = load_csv(spark, source, output, time_type=time_type)
     if require_usable_file:
         exports.require_usable_file()
-    return run_cleaning(exports.readings(), output, method, policy)
+    return run_cleaning(exports.readings(), output, method, policy, time_order, exports.counts.n_accepted)
 
 
 @discarding_intermediates()

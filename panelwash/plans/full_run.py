@@ -31,13 +31,14 @@ def profile_and_clean_csv(
     method: str = "ffill",
     policy: OutlierPolicy = DEFAULT_POLICY,
     require_usable_file: bool = True,
+    time_type: str | None = None,
 ) -> DataFrame:
-    """Run :func:`profile_and_clean` on a CSV file or folder.
+    """Run :func:`profile_and_clean` on a CSV file or folder, whose times may be numbers of ``time_type``.
 
     If no file can be used, that is an error and earlier results stay, unless ``require_usable_file`` is off.
     """
     check_fill_method(method)
-    exports = load_csv(spark, source, output)
+    exports = load_csv(spark, source, output, time_type=time_type)
     if require_usable_file:
         exports.require_usable_file()
     return profile_and_clean(exports.readings(), output, method, policy)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelwash.operators.sequence import number_readings
 from panelwash.operators.series import merge_and_sort
@@ -13,21 +12,28 @@ from panelwash.operators.validation import list_problems, with_problems
 from panelwash.schema import DEFAULT_NAMES, ColumnNames, require_readings
 from panelwash.sources.csv_exports import CsvExports
 from panelwash.sources.csv_output import write_readings
-from panelwash.sources.files import child
+from panelwash.sources.files import Files, child
 from panelwash.sources.scratch import discarding_intermediates
 from panelwash.sources.tables import save_table, small_table
 
 log = logging.getLogger(__name__)
 
 
-def load_csv(spark: SparkSession, source: str, output: str, names: ColumnNames = DEFAULT_NAMES) -> CsvExports:
-    """Parse a CSV file or folder. Rejected files and records go to ``<output>/quarantine`` and are reported."""
-    exports = CsvExports.read(spark, source, names)
-    path = child(output, "quarantine")
-    rejects = save_table(exports.rejects(), path)
-    reasons = rejects.groupBy("reason").agg(F.count_if(F.col("record_no") > 0), F.count_distinct("file"))
-    for reason, n_records, n_files in sorted(reasons.collect()):
-        log.warning("rejected %d record(s) of %d file(s) as %s; see %s", n_records, n_files, reason, path)
+def load_csv(
+    spark: SparkSession, source: str, output: str, names: ColumnNames = DEFAULT_NAMES, time_type: str | None = None
+) -> CsvExports:
+    """Parse a CSV file or folder tree. Rejected files and records go to ``<output>/quarantine`` and are reported."""
+    if Files(spark).contains(source, output):
+        raise ValueError("the output lies inside the input folder, where the next run would read it as exports")
+    exports = CsvExports.read(spark, source, names, time_type)
+    path, counts = child(output, "quarantine"), exports.counts
+    save_table(exports.rejects(), path)
+    n_files = {"bad_header": counts.n_headers - counts.n_usable_headers, "empty_file": exports.n_empty_files}
+    for reason, n_records in (counts.n_rejected | {"empty_file": 0}).items():
+        if n_files.get(reason):
+            log.warning("rejected %d record(s) of %d file(s) as %s; see %s", n_records, n_files[reason], reason, path)
+        elif n_records:
+            log.warning("rejected %d record(s) as %s; see %s", n_records, reason, path)
     return exports
 
 

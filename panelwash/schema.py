@@ -64,10 +64,15 @@ def as_readings(table: DataFrame, names: ColumnNames = DEFAULT_NAMES, order: str
     cells = [F.col(quoted(source)).cast("string").alias(name) for name, source in zip(RAW_COLUMNS, names)]
     readings = table.select(F.col(quoted(order)).alias("src_order"), *cells)
     if isinstance(time_type := table.schema[names.time].dataType, NumericType):
-        return readings.withMetadata("time", {_NUMERIC_TYPE: time_type.simpleString()})
+        return with_numeric_time_type(readings, time_type.simpleString())
     return readings
 
 
+def with_numeric_time_type(readings: DataFrame, time_type: str | None) -> DataFrame:
+    """Note that the time labels spell numbers of the given type, if any, so that series run in numeric order."""
+    return readings if time_type is None else readings.withMetadata("time", {_NUMERIC_TYPE: time_type})
+
+
 def numeric_time_type(readings: DataFrame) -> str | None:
     """The type that the times of raw or merged readings had at their source, if they were numbers."""
     return readings.schema["time"].metadata.get(_NUMERIC_TYPE)

@@ -2,30 +2,47 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from panelwash.functions.cells import has_full_key, null_if_missing
-from panelwash.schema import DEFAULT_NAMES, RAW_COLUMNS, ColumnNames
+from panelwash.functions.cells import canonical_number, has_full_key, null_if_missing
+from panelwash.schema import DEFAULT_NAMES, RAW_COLUMNS, ColumnNames, with_numeric_time_type
 from panelwash.sources import csv_records
 from panelwash.sources.csv_records import WHOLE_FILE_BYTES, split_fields, split_records, unquote
-from panelwash.sources.files import listed_paths
+from panelwash.sources.files import NameOf, listed_paths, relative_names
 from panelwash.sources.scratch import materialize
 
+# Why a record is rejected. One with a ``missing_key`` is accepted, and left to the merge to drop.
+REJECTIONS = ("bad_header", "too_many_fields", "bad_time")
+
+
+@dataclass(frozen=True)
+class ParseCounts:
+    """What was counted during the parse: files with a header and with a usable one, and records by their fate."""
+
+    n_headers: int
+    n_usable_headers: int
+    n_accepted: int
+    n_rejected: dict[str, int]
+
 
 @dataclass(frozen=True)
 class CsvExports:
     """A parsed set of CSV files. ``records`` includes each header as record 0; ``files`` names every file.
 
-    Files count as delivered in the order of their names, by number where a name is one (``9.csv`` before
+    A ``file`` is known by its path below the source, so several folders may hold the same name. Files count as
+    delivered folder by folder, and there in the order of their names, by number where a name is one (``9.csv`` before
     ``10.csv``). That number is their ``file_id``.
     """
 
     records: DataFrame
     files: DataFrame
     names: ColumnNames
+    counts: ParseCounts
+    time_type: str | None = None
+    n_empty_files: int | None = None
 
     @classmethod
     def read(
@@ -33,23 +50,33 @@ class CsvExports:
         spark: SparkSession,
         source: str,
         names: ColumnNames = DEFAULT_NAMES,
+        time_type: str | None = None,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> CsvExports:
-        """Parse a file, the files of a folder, or those that match a glob. Their names must differ."""
-        files = spark.read.format("binaryFile").load(source)
-        listed = file_names(listed_paths(files))
-        if twice := listed.groupBy("file").count().where("count > 1").first():
-            raise ValueError(f"file names identify and order the exports, but {twice.file} occurs in several folders")
-        contents = csv_records.file_contents(files, whole_file_bytes)
+        """Parse a file, the files in and below a folder, or those that match a glob.
+
+        Times are text, unless ``time_type`` is ``bigint`` or ``double``. Then ``7`` equals ``7.0``, series run in
+        numeric order, and a record whose time is no such number is rejected.
+        """
+        files = spark.read.format("binaryFile").load(source, recursiveFileLookup=True)
+        name_of, (paths, n_files) = relative_names(spark, source), listed_paths(files)
+        contents = csv_records.file_contents(files, name_of, whole_file_bytes)
+        # Spark settles this from the sizes in its listing, and starts a task only if there is a large file.
         all_whole = contents.where("NOT is_whole").isEmpty()
-        lines = None if all_whole else csv_records.file_lines(spark, source, whole_file_bytes)
-        return cls.parse(contents, lines, listed, names)
+        blocks = None if all_whole else csv_records.file_blocks(spark, source, name_of, whole_file_bytes)
+        parsed = cls.parse(contents, blocks, file_names(paths, name_of), names, time_type)
+        return replace(parsed, n_empty_files=n_files - parsed.counts.n_headers)
 
     @classmethod
     def parse(
-        cls, contents: DataFrame, lines: DataFrame | None, files: DataFrame, names: ColumnNames = DEFAULT_NAMES
+        cls,
+        contents: DataFrame,
+        blocks: DataFrame | None,
+        files: DataFrame,
+        names: ColumnNames = DEFAULT_NAMES,
+        time_type: str | None = None,
     ) -> CsvExports:
-        """Parse the input of ``csv_records.split_records`` and store the records, so each file is split once."""
+        """Parse the input of ``csv_records.split_records``, and store and count the records in the same pass."""
         wanted = names._asdict().items()
 
         def describe(header: Column) -> Column:
@@ -61,8 +88,9 @@ class CsvExports:
         header, fields = F.col("header"), F.col("fields")
         cells = [unquote(F.get(fields, header[name] - 1)).alias(name) for name in RAW_COLUMNS]
         absent = [F.when(header[name] == 0, title) for name, title in wanted]
+        time = F.col("time") if time_type is None else canonical_number(F.col("time"), time_type)
         records = (
-            split_records(contents, lines, describe)
+            split_records(contents, blocks, describe)
             .withColumn("fields", split_fields(F.col("record")))
             .select(
                 "file",
@@ -73,9 +101,13 @@ class CsvExports:
                 *cells,
             )
             .withColumns({name: null_if_missing(name) for name in RAW_COLUMNS})
-            .withColumns({"file_id": _file_id(), "record": F.when(_flaw().isNotNull(), F.col("record"))})
+            .withColumns({"time": time, "has_time": F.isnotnull("time")})
+            .withColumns({"file_id": _file_id(), "flaw": _flaw()})
+            .withColumn("record", F.when(F.isnotnull("flaw"), F.col("record")))
+            .drop("has_time")
         )
-        return cls(materialize(records), files, names)
+        stored, counts = _store_counting(records)
+        return cls(stored, files, names, counts, time_type)
 
     def accepted(self) -> DataFrame:
         """The records that can be bound to the four columns. Short ones are padded; keys may be missing."""
@@ -83,7 +115,10 @@ class CsvExports:
 
     def readings(self) -> DataFrame:
         """The accepted records as raw readings, ordered by file and then by record."""
-        return self.accepted().select(F.struct("file_id", "file", "record_no").alias("src_order"), *RAW_COLUMNS)
+        file, name = F.col("file"), F.substring_index("file", "/", -1)
+        folder = F.left(file, F.length(file) - F.length(name))
+        order = F.struct(folder.alias("folder"), "file_id", name.alias("name"), "record_no").alias("src_order")
+        return with_numeric_time_type(self.accepted().select(order, *RAW_COLUMNS), self.time_type)
 
     def file_report(self) -> DataFrame:
         """One row per file with its ``status`` (``ok``, ``bad_header`` or ``empty``) and its record counts."""
@@ -108,19 +143,22 @@ class CsvExports:
     def rejects(self, include_missing_keys: bool = False) -> DataFrame:
         """What cannot be used, with its ``reason`` and its text.
 
-        That is every line of a file with a ``bad_header``, each record with ``too_many_fields``, one row without
-        a record for an ``empty_file``, and on request each record with a ``missing_key``.
+        That is every line of a file with a ``bad_header``, each record with ``too_many_fields`` or a ``bad_time``, one
+        row without a record for an ``empty_file``, and on request each record with a ``missing_key``.
         """
-        # Only flawed records kept their text, so this filter lets the scan skip the sound parts of the table.
-        flawed = self.records.where(F.col("record").isNotNull())
-        flawed = flawed.select("file", "file_id", "record_no", _flaw().alias("reason"), "record")
-        flawed = flawed if include_missing_keys else flawed.where(F.col("reason") != "missing_key")
+        reasons = [*REJECTIONS, "missing_key"] if include_missing_keys else [*REJECTIONS]
+        flawed = self.records.where(F.col("flaw").isin(reasons))
+        flawed = flawed.select("file", "file_id", "record_no", F.col("flaw").alias("reason"), "record")
+        if self.n_empty_files == 0:
+            return flawed
         empty = self.files.join(self.records.where(F.col("record_no") == 0), "file", "left_anti")
         empty = empty.withColumns({"file_id": _file_id(), "reason": F.lit("empty_file")})
         return flawed.unionByName(empty, allowMissingColumns=True)
 
     def require_usable_file(self) -> None:
         """Raise a ``ValueError`` if no file has all four columns, as happens with the wrong input or names."""
+        if self.counts.n_usable_headers:
+            return
         headers = self.records.where(F.col("record_no") == 0).select("absent_columns", "file")
         closest = headers.orderBy(F.length("absent_columns"), "file").first()
         if closest is None:
@@ -129,31 +167,49 @@ class CsvExports:
             raise ValueError(f"no input file is usable; {closest.file} lacks the column(s) {closest.absent_columns}")
 
 
-def read_readings(spark: SparkSession, source: str, names: ColumnNames = DEFAULT_NAMES) -> DataFrame:
+def read_readings(
+    spark: SparkSession, source: str, names: ColumnNames = DEFAULT_NAMES, time_type: str | None = None
+) -> DataFrame:
     """The raw readings of a CSV file or folder. Use :class:`CsvExports` to also see what was rejected."""
-    exports = CsvExports.read(spark, source, names)
+    exports = CsvExports.read(spark, source, names, time_type)
     exports.require_usable_file()
     return exports.readings()
 
 
-def file_names(listed: DataFrame) -> DataFrame:
+def file_names(listed: DataFrame, name_of: NameOf) -> DataFrame:
     """The name of each ``path``, as ``file``."""
-    return listed.select(F.substring_index("path", "/", -1).alias("file"))
+    return listed.select(name_of(F.col("path")).alias("file"))
+
+
+def _store_counting(records: DataFrame) -> tuple[DataFrame, ParseCounts]:
+    is_header, observation = F.col("record_no") == 0, Observation()
+    conditions = {
+        "n_headers": is_header,
+        "n_usable_headers": is_header & (F.col("absent_columns") == ""),
+        "n_accepted": _is_accepted(),
+        **{reason: ~is_header & (F.col("flaw") == reason) for reason in REJECTIONS},
+    }
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    stored, counted = materialize(records.observe(observation, *counts)), dict(observation.get)
+    n_rejected = {reason: counted.pop(reason) for reason in REJECTIONS}
+    return stored, ParseCounts(**counted, n_rejected=n_rejected)
 
 
 def _file_id() -> Column:
     # A failing try_cast raises and catches an exception, which is slow enough to matter once per record.
-    stem = F.substring_index("file", ".", 1)
+    stem = F.substring_index(F.substring_index("file", "/", -1), ".", 1)
     return F.when(stem.rlike(r"^-?\d+\z"), stem.try_cast("long"))
 
 
 def _is_accepted() -> Column:
-    return (F.col("record_no") > 0) & (F.col("absent_columns") == "") & (F.col("extra_fields") <= 0)
+    return (F.col("record_no") > 0) & (F.isnull("flaw") | (F.col("flaw") == "missing_key"))
 
 
 def _flaw() -> Column:
     return (
         F.when(F.col("absent_columns") != "", "bad_header")
+        .when(F.col("record_no") == 0, None)
         .when(F.col("extra_fields") > 0, "too_many_fields")
+        .when(F.col("has_time") & F.isnull("time"), "bad_time")
         .when(~has_full_key(), "missing_key")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwash.skew import OrderedGroups, broadcast_if_small, count_before, last_before, sum_before
+from panelwash.sources.files import NameOf
 from panelwash.sources.scratch import checkpoint
 
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -44,31 +45,34 @@ def unquote(field: Column) -> Column:
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def file_contents(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def file_contents(files: DataFrame, name_of: NameOf, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """From a batch or streaming ``binaryFile`` source, each ``file`` with its ``content`` if it ``is_whole``.
 
     Larger files and compressed ones are not opened here; they have a ``path`` instead.
     """
-    name = F.col("_metadata.file_name").alias("file")
+    name = name_of(F.col("_metadata.file_path")).alias("file")
     is_whole = _is_whole(whole_file_bytes)
     whole = files.where(is_whole).select(name, F.lit(True).alias("is_whole"), F.col("content").cast("string"))
     others = files.where(~is_whole).select(name, F.lit(False).alias("is_whole"), "path")
     return whole.unionByName(others, allowMissingColumns=True)
 
 
-def file_lines(spark: SparkSession, source: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The lines of the files that :func:`file_contents` leaves unopened. The others are not opened here."""
-    return spark.read.text(source, lineSep="\n").where(~_is_whole(whole_file_bytes))
+def file_blocks(
+    spark: SparkSession, source: str | list[str], name_of: NameOf, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The files that :func:`file_contents` leaves unopened, in blocks of lines. The others are not opened here."""
+    lines = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
+    return _blocks(lines.where(~_is_whole(whole_file_bytes)), name_of)
 
 
-def split_records(contents: DataFrame, lines: DataFrame | None, describe: DescribeHeader) -> DataFrame:
-    """``file``, ``header``, ``record_no`` and ``record`` from :func:`file_contents` and any :func:`file_lines`.
+def split_records(contents: DataFrame, blocks: DataFrame | None, describe: DescribeHeader) -> DataFrame:
+    """``file``, ``header``, ``record_no`` and ``record`` from :func:`file_contents` and any :func:`file_blocks`.
 
     Record 0 is the header line, and ``header`` is what ``describe`` makes of it, once per file. Byte order marks
     and empty lines are skipped, so a file with nothing else has no rows.
     """
     records = _records_of_whole_files(contents.where("is_whole"), describe)
-    return records if lines is None else records.unionByName(_records_of_blocks(_blocks(lines), describe))
+    return records if blocks is None else records.unionByName(_records_of_blocks(blocks, describe))
 
 
 def _is_whole(whole_file_bytes: int) -> Column:
@@ -97,14 +101,14 @@ def _joined(order: str, text: Column, separator: str = "") -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], separator)
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
+def _blocks(lines: DataFrame, name_of: NameOf) -> DataFrame:
     """The ``text`` of split files in numbered blocks of whole lines.
 
     Lines come without their line feeds, so only a file's size tells whether its last line had one. That of a
     compressed file, which is never read whole, is taken to have it.
     """
     numbered = lines.select(
-        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_size").alias("size"),
         F.monotonically_increasing_id().alias("serial"),
@@ -112,7 +116,7 @@ def _blocks(lines: DataFrame) -> DataFrame:
     )
     block = F.struct("split", F.expr(f"serial DIV {_LINES_PER_BLOCK}").alias("part")).alias("block")
     text = _joined("serial", F.col("value"), "\n").alias("text")
-    blocks = checkpoint(numbered.groupBy("file", "size", block).agg(text))
+    blocks = checkpoint(numbered.groupBy("file", "size", block).agg(text).withColumn("file", name_of(F.col("file"))))
     unterminated = (
         blocks.where(~F.col("file").rlike(_COMPRESSED))
         .groupBy("file", "size")

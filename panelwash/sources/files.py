@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+NameOf = Callable[[Column], Column]
 
 _PATHS_PER_TASK = 5_000
+_SCHEME_AND_AUTHORITY = "^[^/]*(?://[^/]*)?"
 
 
 def child(folder: str, *names: str) -> str:
@@ -16,8 +22,20 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def listed_paths(source: DataFrame) -> DataFrame:
-    """The ``path`` of every file behind a file source, also of those of zero bytes, which no scan shows.
+def relative_names(spark: SparkSession, source: str) -> NameOf:
+    """A function from the URI of a file in ``source`` to its path below it, such as ``north/export.csv``.
+
+    For a glob, paths start at the first part with a wildcard. A single file is known by its name.
+    """
+    parts = filter(None, re.sub(_SCHEME_AND_AUTHORITY, "", Files(spark).qualified(source)).split("/"))
+    depth = len(list(takewhile(lambda part: not re.search(r"(?<!\\)[*?\[{]", part), parts)))
+    above = f"{_SCHEME_AND_AUTHORITY}(?:/[^/]+){{0,{depth}}}/"
+    # Unlike in a form, a plus sign in a URI's path is not a space.
+    return lambda uri: F.url_decode(F.replace(F.regexp_replace(uri, above, ""), F.lit("+"), F.lit("%2B")))
+
+
+def listed_paths(source: DataFrame) -> tuple[DataFrame, int]:
+    """The ``path`` of every file behind a file source, also of empty ones, which no scan shows; and their number.
 
     Spark's own listing is handed to the tasks inside the JVM. It enters neither Python nor a query plan.
     """
@@ -26,7 +44,7 @@ def listed_paths(source: DataFrame) -> DataFrame:
     paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
     spread = context.parallelize(paths, 1 + paths.length() // _PATHS_PER_TASK, paths.elemTag())
     listed = spark._jsparkSession.createDataset(spread, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("path")
+    return DataFrame(listed.toDF(), spark).toDF("path"), paths.length()
 
 
 class Files:
@@ -68,24 +86,34 @@ class Files:
         system, location = self._locate(folder)
         return system.getContentSummary(location).getLength()
 
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_bytes(path).decode()
+
+    def create(self, path: str, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
         system, location = self._locate(path)
-        stream = system.open(location)
+        stream = system.create(location, False)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.write(content)
         finally:
             stream.close()
 
     def publish_text(self, folder: str, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
-        system, draft = self._locate(child(folder, f"_draft-{uuid.uuid4().hex}"))
+        draft_path = child(folder, f"_draft-{uuid.uuid4().hex}")
+        self.create(draft_path, text.encode())
+        system, draft = self._locate(draft_path)
         _, target = self._locate(child(folder, name))
-        stream = system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
         if system.exists(target) or not system.rename(draft, target):
             raise FileExistsError(f"{child(folder, name)} was written by another job")
 

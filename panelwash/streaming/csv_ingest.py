@@ -11,8 +11,8 @@ from panelwash.operators.selection import keyed_readings
 from panelwash.schema import MERGED_COLUMNS, MERGED_SCHEMA
 from panelwash.sources.batch_table import BatchTable
 from panelwash.sources.csv_exports import CsvExports, file_names
-from panelwash.sources.csv_records import file_contents, file_lines
-from panelwash.sources.files import child
+from panelwash.sources.csv_records import file_blocks, file_contents
+from panelwash.sources.files import NameOf, child, relative_names
 from panelwash.sources.scratch import checkpoint
 from panelwash.sources.tables import small_table
 from panelwash.streaming.runner import file_stream, files_of_batch, start_updates
@@ -28,8 +28,9 @@ def start_csv_ingest(
 ) -> StreamingQuery:
     """Append each record with a full key to ``<path>/readings`` once, and all else to ``<path>/quarantine``.
 
-    Files must appear in ``folder`` complete, for example by renaming.
+    Files must appear in or below ``folder`` complete, for example by renaming.
     """
+    name_of = relative_names(spark, folder)
 
     def update(arrivals: DataFrame, batch_id: int) -> None:
         readings = BatchTable(arrivals.sparkSession, child(path, "readings"))
@@ -37,21 +38,21 @@ def start_csv_ingest(
         if quarantine.has_applied(batch_id):
             return
         arrivals = checkpoint(arrivals)
-        landed = file_names(files_of_batch(arrivals.sparkSession, path, batch_id))
-        exports = CsvExports.parse(arrivals, _lines_of_large_files(arrivals), landed)
+        landed = file_names(files_of_batch(arrivals.sparkSession, path, batch_id), name_of)
+        exports = CsvExports.parse(arrivals, _blocks_of_large_files(arrivals, name_of), landed)
         usable = keyed_readings(exports.accepted())
         readings.apply(usable.select("file", "file_id", "record_no", *MERGED_COLUMNS), batch_id)
         quarantine.apply(exports.rejects(include_missing_keys=True), batch_id)
 
-    files = file_stream(spark, _FILE_SCHEMA).option("maxFilesPerTrigger", max_files).format("binaryFile").load(folder)
-    return start_updates(file_contents(files), path, update, every)
+    reader = file_stream(spark, _FILE_SCHEMA).options(maxFilesPerTrigger=max_files, recursiveFileLookup=True)
+    return start_updates(file_contents(reader.format("binaryFile").load(folder), name_of), path, update, every)
 
 
-def _lines_of_large_files(arrivals: DataFrame) -> DataFrame | None:
+def _blocks_of_large_files(arrivals: DataFrame, name_of: NameOf) -> DataFrame | None:
     """Open the micro-batch's files that were too large to arrive whole. There are at most ``max_files``."""
     large = arrivals.where("NOT is_whole").select("path").collect()
     without_wildcards = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in large]
-    return file_lines(arrivals.sparkSession, without_wildcards) if large else None
+    return file_blocks(arrivals.sparkSession, without_wildcards, name_of) if large else None
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:

@@ -105,12 +105,35 @@ def test_compressed_exports_are_read(spark, tmp_path):
     assert_rows(read_readings(spark, str(tmp_path)).drop("src_order"), [("A", "1", "mood", "5")])
 
 
-def test_equal_file_names_in_different_folders_are_refused(spark, tmp_path):
-    for site in ("north", "south"):
-        (tmp_path / site).mkdir()
-        write_files(tmp_path / site, {"data.csv": HEADER})
-    with pytest.raises(ValueError, match="data.csv occurs in several folders"):
-        read_readings(spark, f"{tmp_path}/*/*.csv")
+@pytest.mark.parametrize(
+    ("pattern", "whole_file_bytes"), [("", WHOLE_FILE_BYTES), ("/*", 0)], ids=["folder of whole files", "glob, split"]
+)
+def test_equal_file_names_are_told_apart_and_ordered_by_folder(spark, tmp_path, pattern, whole_file_bytes):
+    sites = {"a+b 100%": "first", "north/2024": "second", "site=south": "third", "west": None}
+    for site, value in sites.items():
+        (tmp_path / site).mkdir(parents=True)
+        write_files(tmp_path / site, {"data.csv": f"{HEADER}A,1,note,{value}\n" if value else ""})
+    exports = CsvExports.read(spark, f"{tmp_path}{pattern}", whole_file_bytes=whole_file_bytes)
+    statuses = [(f"{site}/data.csv", "ok" if value else "empty") for site, value in sites.items()]
+    assert_rows(exports.file_report().select("file", "status"), statuses)
+    assert [row.value for row in exports.readings().orderBy("src_order").collect()] == ["first", "second", "third"]
+
+
+@pytest.mark.parametrize(
+    ("time_type", "expected"),
+    [
+        ("bigint", ["7", "7", "7", "0", "-1000", "9007199254740993", None]),
+        ("double", ["7.0", "7.0", "7.0", "0.0", "-1000.0", "9.007199254740992E15", None, "7.5", "1.0E30"]),
+    ],
+)
+def test_numeric_times_get_one_spelling_and_other_times_are_rejected(spark, tmp_path, time_type, expected):
+    times = ["7", "7.0", " +07 ", "-0", "-1e3", "9007199254740993", "NA", "7.5", "1e30", "noon", "1e999"]
+    write_files(tmp_path, {"1.csv": HEADER + "".join(f"A,{time},mood,5\n" for time in times)})
+    exports = CsvExports.read(spark, str(tmp_path / "1.csv"), time_type=time_type)
+    assert_rows(exports.accepted().select("record_no", "time"), enumerate(expected, 1))
+    rejected = [("1.csv", "bad_time", f"A,{time},mood,5") for time in times[len(expected) :]]
+    assert_rows(exports.rejects().select("file", "reason", "record"), rejected)
+    assert (exports.counts.n_accepted, exports.counts.n_rejected["bad_time"]) == (len(expected), len(rejected))
 
 
 def test_rejects_keep_their_text_and_reason(spark, tmp_path):
