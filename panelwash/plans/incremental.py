@@ -5,6 +5,8 @@ Both keep each key's tally beside its result, so adding readings gives what proc
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,21 +15,21 @@ from panelwash.operators.fill import check_fill_method, impute
 from panelwash.operators.outliers import mask_outliers
 from panelwash.operators.series import TIME_ORDER, numeric_order, with_time_order
 from panelwash.schema import KEY, SERIES, numeric_time_type
-from panelwash.skew import OrderedGroups
 from panelwash.skew.joins import look_up, store
+from panelwash.skew.ranges import merge_in_order
 from panelwash.sources.batch_table import IS_NEW, BatchTable
-from panelwash.sources.scratch import discarding_intermediates, materialize
+from panelwash.sources.scratch import discarding_intermediates
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
+_STORED_KEY = (*SERIES, "time")
+_TALLY = ("total", "scaled_total", "n_numbers", "n_rows", "value", "value_order", "value_numeric", IS_NEW, "touched")
 
-class MergedTable(BatchTable):
-    """Merged readings with their tallies and ``last_order``, the latest ``src_order`` of each key.
 
-    They are stored by day, since a batch usually holds many participants but few days.
-    """
+class MergedTable(BatchTable):
+    """Merged readings with their tallies and ``last_order``, the latest ``src_order`` of each key, stored by series."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, key=KEY, locality=[_day()])
+        super().__init__(spark, path, key=_STORED_KEY)
 
     @discarding_intermediates()
     def add(self, readings: DataFrame, *batches: object) -> None:
@@ -35,17 +37,11 @@ class MergedTable(BatchTable):
         if self.has_applied(*batches):
             return
         tallies = as_tallies(readings, F.col("src_order").alias("last_order"), F.lit(True).alias(IS_NEW))
-        if self.version:
-            # Whole days of a series are more than is needed, but their list stays small for far larger batches.
-            stored = self.lookup(tallies, [*SERIES, _day()]).drop("value_numeric").withColumn(IS_NEW, F.lit(False))
-            tallies = tallies.unionByName(stored)
-        merged = combine_tallies(
-            tallies,
-            F.max("last_order").alias("last_order"),
-            F.every(IS_NEW).alias(IS_NEW),
-            F.some(IS_NEW).alias("touched"),
-        )
-        self.apply(merged.where("touched").drop("touched"), *batches)
+        tallies, n_rows = _beside_stored(tallies, self.lookup(tallies)) if self.version else (tallies, readings.count())
+        merge = _merging(F.max("last_order").alias("last_order"))
+        results = (*_TALLY, "last_order")
+        merged = merge_in_order(tallies, SERIES, ["time"], total_rows=n_rows, merge=merge, results=results)
+        self.commit(self.write(merged.where("touched").drop("touched"), is_sorted=True), *batches)
 
 
 class CleanedTable(BatchTable):
@@ -58,7 +54,7 @@ class CleanedTable(BatchTable):
 
     def __init__(self, spark: SparkSession, path: str, method: str = "ffill", policy: OutlierPolicy = DEFAULT_POLICY):
         check_fill_method(method)
-        super().__init__(spark, path, key=KEY, locality=SERIES)
+        super().__init__(spark, path, key=_STORED_KEY)
         self._method, self._policy = method, policy
 
     @discarding_intermediates()
@@ -75,18 +71,24 @@ class CleanedTable(BatchTable):
         time_type = self.notes.get("time_type", numeric_time_type(readings))
         tallies = as_tallies(readings, F.lit(None).cast("double").alias("cleaned"), F.lit(True).alias(IS_NEW))
         if self.version:
-            stored = self.lookup(tallies, SERIES).withColumns({"cleaned": F.col("value_numeric"), IS_NEW: F.lit(False)})
-            tallies = materialize(tallies.unionByName(stored.select(*tallies.columns)))
-
-        def merge(rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
-            history = F.max("cleaned").alias("old_value_numeric"), F.every(IS_NEW).alias(IS_NEW)
-            return combine_tallies(rows, *history, F.some(IS_NEW).alias("touched"), by=by)
+            stored = self.lookup(tallies, SERIES).withColumn("cleaned", F.col("value_numeric"))
+            tallies, n_rows = _beside_stored(tallies, stored)
+        else:
+            n_rows = readings.count()
 
         ordered, order = with_time_order(tallies, numeric_order(time_type))
-        cleaned = impute(mask_outliers(OrderedGroups.of(ordered, SERIES, order, merge), self._policy), self._method)
+        cleaned = merge_in_order(
+            ordered,
+            SERIES,
+            order,
+            total_rows=n_rows,
+            merge=_merging(F.max("cleaned").alias("old_value_numeric")),
+            revise=lambda series: impute(mask_outliers(series, self._policy), self._method),
+            results=(*_TALLY, "old_value_numeric"),
+        )
         changed = cleaned.where(F.col("touched") | ~F.col("value_numeric").eqNullSafe(F.col("old_value_numeric")))
-        revised = changed.select("*", F.lit(self.version + 1).alias("revision")).drop("touched", TIME_ORDER)
-        self.apply(revised, *batches, settings=settings, time_type=time_type)
+        revised = changed.withColumn("revision", F.lit(self.version + 1)).drop("touched", TIME_ORDER)
+        self.commit(self.write(revised, is_sorted=True), *batches, settings=settings, time_type=time_type)
 
     def series_revised_after(self, version: int) -> DataFrame:
         """All rows of the series redone since ``version``, as their series' latest revision left them."""
@@ -98,5 +100,13 @@ class CleanedTable(BatchTable):
         return look_up(rows, store(revised), SERIES).select(*KEY, "value_numeric", *columns)
 
 
-def _day() -> Column:
-    return F.substring_index("time", " ", 1)
+def _beside_stored(tallies: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
+    """New and stored tallies together, and their number. They are set aside, so that the table is read only once."""
+    both = store(tallies.unionByName(stored.withColumn(IS_NEW, F.lit(False)).select(*tallies.columns)))
+    return both.rows, both.n_rows
+
+
+def _merging(history: Column) -> Callable[..., DataFrame]:
+    """A merge of new and stored tallies that tells whether a key ``is_new``, and whether it was ``touched`` at all."""
+    origin = F.every(IS_NEW).alias(IS_NEW), F.some(IS_NEW).alias("touched")
+    return lambda rows, by, *carried: combine_tallies(rows, history, *origin, *carried, by=by)

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Otherwise a stream spends one task per arriving file just to look the file up.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # One batch of an update generates more classes than the default of 100, so the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building wide plans.

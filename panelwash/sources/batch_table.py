@@ -9,23 +9,27 @@ from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelwash.skew.joins import look_up, store
+from panelwash.skew.joins import Stored, distinct_if_large, look_up, store
 from panelwash.sources.csv_output import CSV_OPTIONS, MAX_RECORDS_PER_FILE
 from panelwash.sources.files import Files, child
+from panelwash.sources.key_ranges import Box, WantedKeys, boxes_of, measure_files
 
 MAX_PARTS = 16
 
-# A new keyed table gets one bucket per shuffle partition, within these bounds.
-MIN_BUCKETS, MAX_BUCKETS = 16, 4096
+# A lookup skips whole files by their key ranges, and within a file Parquet skips pages.
+FILE_ROWS = 20_000_000
+PAGE_ROWS = 2_000
 
 # An optional column by which a writer marks rows that replace nothing, so that readers need not join on them.
 IS_NEW = "is_new"
 
-_VERSION, _ATTEMPT, _BUCKET = "part_version", "part_attempt", "part_bucket"
+_VERSION, _ATTEMPT = "part_version", "part_attempt"
+_KEY_RANGES = "_key_ranges.arrow"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)}}
 
 
@@ -37,12 +41,10 @@ class Part:
     version: int
     schema: dict
     n_bytes: int
-    buckets: list[int]
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    n_buckets: int
     version: int = 0
     parts: list[Part] = field(default_factory=list)
     named_batches: list[str] = field(default_factory=list)
@@ -56,8 +58,9 @@ class BatchTable:
     With ``key``, a batch's rows replace all earlier rows that have the same key; without, they are appended.
     Earlier files are never changed, so a stopped update leaves no trace for readers.
 
-    An update costs what it touches. A keyed table is split into buckets by a hash of ``locality``, a function of the
-    key that defaults to all of it, and sorted by key within them; a lookup opens only the buckets that it needs.
+    An update costs what it touches. A keyed part is sorted by key across its files, and keeps a list of the range that
+    each key column has in each file. A lookup opens only the files whose ranges hold one of its keys, so it reads
+    little both for a few participants over all time and for everyone's latest days.
     At ``max_parts`` parts, the newest are merged. An older part joins in only once they have grown to its size.
     """
 
@@ -66,13 +69,11 @@ class BatchTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
-        locality: Sequence[Column | str] = (),
         file_format: str = "parquet",
         max_parts: int | None = MAX_PARTS,
     ):
         self._spark, self._files = spark, Files(spark)
-        self._key, self._locality = list(key), list(locality or key)
-        self._format, self._max_parts = file_format, max_parts
+        self._key, self._format, self._max_parts = list(key), file_format, max_parts
         # Spark skips folders that start with an underscore, so reading ``path`` directly shows no stray part.
         self._parts, self._manifests = child(path, "_parts"), child(path, "_manifests")
         self._current = self._latest_manifest()
@@ -99,17 +100,22 @@ class BatchTable:
         if not self.has_applied(*batches):
             self.commit(self.write(rows), *batches, **notes)
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
-        """The first half of :meth:`apply`. ``partition_by`` is for an unkeyed table that has this one part only."""
-        folder, schema = f"{_VERSION}={self.version + 1}/{_ATTEMPT}={uuid.uuid4().hex}", rows.schema.jsonValue()
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), is_sorted: bool = False) -> Part:
+        """The first half of :meth:`apply`. ``partition_by`` is for an unkeyed table that has this one part only.
+
+        ``is_sorted`` spares rows that are already in key order their shuffle. The key ranges are measured on the
+        written files, so a wrong claim makes lookups slow but never wrong.
+        """
+        folder = f"{_VERSION}={self.version + 1}/{_ATTEMPT}={uuid.uuid4().hex}"
+        path, options = child(self._parts, folder), _FORMAT_OPTIONS[self._format]
+        if self._key:
+            options = {"maxRecordsPerFile": FILE_ROWS, "parquet.page.row.count.limit": PAGE_ROWS} | options
+            rows = rows if is_sorted else rows.orderBy(*self._key)
+        rows.write.format(self._format).options(**options).partitionBy(*partition_by).save(path)
         if self._key:
-            # Rebalancing gathers each bucket, but splits one that is too large for a task.
-            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-            rows, partition_by = rows.sortWithinPartitions(_BUCKET, *self._key), [_BUCKET]
-        path = child(self._parts, folder)
-        rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format]).partitionBy(*partition_by).save(path)
-        buckets = [int(name.partition("=")[2]) for name in self._files.names(path)] if self._key else []
-        return Part(folder, self.version + 1, schema, self._files.size(path), buckets)
+            written = self._spark.read.load(path, self._format, rows.schema, **options)
+            self._files.create(child(path, _KEY_RANGES), _as_bytes(measure_files(written, self._key)))
+        return Part(folder, self.version + 1, rows.schema.jsonValue(), self._files.size(path))
 
     def commit(self, part: Part, *batches: object, **notes: object) -> None:
         """The second half of :meth:`apply`."""
@@ -129,18 +135,20 @@ class BatchTable:
         """The committed rows. The result keeps showing them as they are now, whatever is committed later."""
         return self._latest(self._scan(self._current.parts), self._current.parts)
 
-    def lookup(self, rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in ``by``, by default in the key.
+    def lookup(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the key, or in its leading columns ``by``.
 
-        ``by`` must be a function of the key that settles both the locality and the first key column.
+        One pass over the keys of ``rows`` runs right away, to choose the files. All else stays lazy.
         """
-        first = F.col(self._key[0])
-        terms = {f"_by_{n}": F.col(term) if isinstance(term, str) else term for n, term in enumerate(by or self._key)}
-        wanted = store(rows.withColumns(terms).select(*terms, first, self._bucket().alias(_BUCKET)).distinct())
-        buckets, lowest, highest = wanted.rows.agg(F.collect_set(_BUCKET), F.min(first), F.max(first)).first()
-        nearby = self._scan(self._current.parts, set(buckets)).where(first.between(F.lit(lowest), F.lit(highest)))
-        found = look_up(nearby.withColumns(terms), wanted.select(*terms), list(terms), "left_semi").drop(*terms)
-        return self._latest(found, self._current.parts)
+        keys, files = rows.select(*(by or self._key)), self._key_ranges()
+        wanted = WantedKeys.of(keys, files)
+        opened = self._scan(self._current.parts, [file for file, box in files.items() if wanted.may_be_in(box)])
+        listed = distinct_if_large(Stored(keys, wanted.n_rows, wanted.n_bytes))
+        found = look_up(opened.where(wanted.nearby(F.col(self._key[0]))), listed, keys.columns, "left_semi")
+        if len(self._current.parts) > 1:
+            newest = F.max(_VERSION).over(Window.partitionBy(*self._key))
+            found = found.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest"))
+        return found.drop(_VERSION, "_newest")
 
     def unused_folders(self) -> list[str]:
         """The part folders of stopped batches and older versions. They can be deleted while no job is running."""
@@ -148,18 +156,21 @@ class BatchTable:
         found = [f"{version}/{name}" for version in versions for name in self._files.names(child(self._parts, version))]
         return [child(self._parts, folder) for folder in found if folder not in used]
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self._locality), self._current.n_buckets)
+    def _key_ranges(self) -> dict[str, Box]:
+        """The box of every committed file, by its path among the parts."""
+        files = {}
+        for part in self._current.parts:
+            listed = pa.ipc.open_stream(self._files.read_bytes(child(self._parts, part.folder, _KEY_RANGES))).read_all()
+            files.update(zip((child(part.folder, name) for name in listed["file"].to_pylist()), boxes_of(listed)))
+        return files
 
-    def _scan(self, parts: list[Part], buckets: set[int] | None = None) -> DataFrame:
+    def _scan(self, parts: list[Part], files: list[str] | None = None) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"nothing has been committed to {self._manifests}")
-        folders = [part.folder for part in parts]
-        if buckets is not None:
-            folders = [f"{part.folder}/{_BUCKET}={n}" for part in parts for n in part.buckets if n in buckets]
+        paths = [part.folder for part in parts] if files is None else files
         schema = StructType.fromJson(parts[-1].schema).add(_VERSION, "integer").add(_ATTEMPT, "string")
         reader = self._spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format], basePath=self._parts)
-        return reader.schema(schema).load([child(self._parts, folder) for folder in folders]).drop(_ATTEMPT, _BUCKET)
+        return reader.schema(schema).load([child(self._parts, path) for path in paths]).drop(_ATTEMPT)
 
     def _latest(self, rows: DataFrame, parts: list[Part]) -> DataFrame:
         """Drop the rows whose key occurs in a later one of ``parts``."""
@@ -188,8 +199,7 @@ class BatchTable:
         while not is_absent(beyond):
             beyond *= 2
         if not (version := bisect_left(range(1, beyond), True, key=is_absent)):
-            n_partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-            return _Manifest(n_buckets=min(max(n_partitions, MIN_BUCKETS), MAX_BUCKETS))
+            return _Manifest()
         stored = json.loads(self._files.read_text(child(self._manifests, _manifest_name(version))))
         return _Manifest(**stored | {"parts": [Part(**part) for part in stored["parts"]]})
 
@@ -199,6 +209,13 @@ class BatchTable:
         self._current = manifest
 
 
+def _as_bytes(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -13,6 +13,7 @@ from panelwash.operators.timeline import MAX_PAUSE_HOURS, dated_readings, join_s
 from panelwash.schema import SERIES
 from panelwash.skew import OrderedGroups, max_before
 from panelwash.sources.batch_table import BatchTable
+from panelwash.sources.scratch import materialize
 from panelwash.streaming.runner import order_reached, start_updates, with_stored_state
 from panelwash.study import CATALOGUE
 
@@ -42,8 +43,7 @@ def start_daily_quality(
 
     def update(changed: DataFrame, batch_id: int) -> None:
         # A replayed batch must still be computed, or the aggregation state would not advance.
-        table = BatchTable(changed.sparkSession, path, key=_DAY_AND_VARIABLE)
-        table.commit(table.write(changed), batch_id)
+        BatchTable(changed.sparkSession, path, key=_DAY_AND_VARIABLE).apply(materialize(changed), batch_id)
 
     return start_updates(summary, path, update, every)
 

@@ -31,7 +31,7 @@ from panelwash.sources.tables import load_table
 from panelwash.streaming.tables import read_cleaned
 from panelwash.study import CATALOGUE, OutlierPolicy
 from tests.compare import assert_rows, assert_same_table, run_sql
-from tests.plans import rows_read
+from tests.plans import rows_read, scans_of
 from tests.studies import readings, series_rows, write_readings_file, write_study
 
 EXPORT = """,id,time,variable,value
@@ -121,6 +121,7 @@ def test_the_command_line_catches_up_on_a_stream(spark, tmp_path):
         ("out", ["--method", "spline"], "invalid choice"),
         ("out", ["--input", "no/such/folder"], "Path does not exist"),
         ("in", [], "inside the output folder"),
+        ("out", ["--format", "parquet", "--time-type", "bigint"], "is for CSV input"),
     ],
 )
 def test_the_command_line_refuses_unusable_requests(spark, tmp_path, export, capsys, folder, options, message):
@@ -187,6 +188,23 @@ def test_a_bad_file_is_reported_and_stops_nothing(spark, tmp_path, export, caplo
     assert pq.read_table(tmp_path / "out" / "quarantine").num_rows == 3
 
 
+def test_csv_cleaning_opens_each_file_once_and_counts_without_a_pass(spark, tmp_path, export):
+    files, *records = scans_of(spark, lambda: run_csv_cleaning(spark, str(export.parent), str(tmp_path / "out")))
+    assert files == 1 and len(records) <= 2
+    with pytest.raises(ValueError, match="inside the input folder"):
+        run_csv_cleaning(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_the_command_line_cleans_the_step_numbered_exports_of_several_sites(spark, tmp_path):
+    sites = {"north": "A,10,x,\nA,-2.0,x,oops\nA,2,x,4\n", "south": "A,-2,x,1\nA,2.0,x,6\nA,-10,x,\n"}
+    for site, records in sites.items():
+        (tmp_path / "in" / site).mkdir(parents=True)
+        (tmp_path / "in" / site / "export.csv").write_text(f"id,time,variable,value\n{records}")
+    main(["clean", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out"), "--time-type", "bigint"])
+    saved = [(time, number, text) for _, time, _, number, text in saved_records(tmp_path / "out" / "cleaned")]
+    assert saved == [("-10", "1.0", ""), ("-2", "1.0", "oops"), ("2", "5.0", "4"), ("10", "5.0", "")]
+
+
 def test_every_reading_is_either_accepted_or_rejected_unchanged(spark, tmp_path, odd_study):
     source = f"{odd_study}/readings.parquet"
     main(["validate", "--input", source, "--output", str(tmp_path)])
@@ -252,6 +270,25 @@ def test_one_more_reading_reads_little_and_writes_only_what_changes(spark, tmp_p
     assert table.read().count() == len(history) + 1
 
 
+@pytest.mark.parametrize("kind", [MergedTable, CleanedTable])
+def test_a_batch_of_few_participants_over_all_days_reads_a_small_share(spark, tmp_path, set_conf, kind):
+    set_conf("spark.panelwash.maxGroupRows", 10_000)
+    history = spark.range(80_000).selectExpr(
+        "id AS src_order",
+        "format_string('P%04d', id % 800) AS id",
+        "string(date_add(DATE '2024-01-01', int(id DIV 800))) AS time",
+        "'battery' AS variable",
+        "'50' AS value",
+    )
+    table = kind(spark, str(tmp_path))
+    table.add(history, "history")
+
+    days = [row.time for row in history.where("id = 'P0000'").collect()]
+    late = readings(spark, [(entity, day, "battery", "60") for entity in ("P0003", "P0790") for day in days])
+    assert rows_read(spark, lambda: table.add(late, "late")) < 80_000 / 8
+    assert_rows(table.read().groupBy("value_numeric").count(), [(50.0, 79_800), (55.0, 200)])
+
+
 def test_a_cleaned_table_refuses_other_settings(spark, tmp_path):
     rows = readings(spark, [("A", "1", "mood", "5")])
     CleanedTable(spark, str(tmp_path), "ffill").add(rows, 1)

@@ -53,6 +53,25 @@ def test_many_small_batches_keep_the_manifest_short_and_the_large_part_untouched
     assert_rows(table.read().where("name = '7'"), [("7", n) for n in ([-3] if key else [7, 0, -1, -2, -5, -3])])
 
 
+def test_a_lookup_opens_only_the_files_whose_ranges_hold_its_keys(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("panelwash.sources.batch_table.FILE_ROWS", 4)
+    table = BatchTable(spark, str(tmp_path), key=["name", "amount"])
+    for first in (0, 10):
+        table.apply(rows(*[(name, first + step) for name in "abcdefghjk" for step in (0, 1)]), first)
+
+    for wanted, n_files in [([("a", 0), ("k", 11), (None, 0)], 2), ([("c", 1), ("d", 10)], 2), ([("i", 0)], 0)]:
+        found = table.lookup(rows(*wanted))
+        assert len(found.inputFiles()) == n_files
+        assert_rows(found, [key for key in wanted if key[0] not in (None, "i")])
+    assert_rows(table.lookup(rows(("e", 99)), by=["name"]), [("e", amount) for amount in (0, 1, 10, 11)])
+
+
+def test_a_lookup_of_too_many_keys_to_broadcast_finds_the_same(spark, tmp_path, rows, without_broadcasts):
+    table = BatchTable(spark, str(tmp_path), key=["name"])
+    table.apply(rows(("a", 1), ("b", 2), ("c", 3)), 0)
+    assert_rows(table.lookup(rows(*[("a", 0)] * 9, ("c", 0))), [("a", 1), ("c", 3)])
+
+
 def test_a_replayed_batch_changes_nothing(spark, tmp_path, rows):
     BatchTable(spark, str(tmp_path)).apply(rows(("a", 1)), "first")
     table = BatchTable(spark, str(tmp_path))
