@@ -16,6 +16,7 @@ target is taken as uniform over the buckets, and without documents there are no
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,13 +34,12 @@ from panelwash.skew.joins import store
 SCALE = 1000
 
 # For each byte: its lower case if it belongs to a word, else a space.
-_WORD_BYTES = np.array([byte if byte > 127 else ord(chr(byte).lower() if chr(byte).isalnum() else " ")
-                        for byte in range(256)], np.uint8)
+_WORD_BYTES = np.frombuffer(re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower()), np.uint8)
 
 
 @dataclass(frozen=True)
 class Resampling:
-    """Features are the runs of up to ``max_ngram`` words. Of the documents with ``min_words``, ``percent`` are drawn."""
+    """Features are runs of up to ``max_ngram`` words. Of the documents with ``min_words``, ``percent`` are drawn."""
 
     max_ngram: int = 1
     n_buckets: int = 10_000
@@ -53,7 +53,7 @@ class Resampling:
 
 
 def rank(docs: DataFrame, target: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_features``, ``weight``, ``score``, and its ``rank`` from 1 if it is drawn."""
+    """Per row of ``docs``: ``doc_id``, ``n_features``, ``weight``, ``score``, and ``rank`` from 1 if it is drawn."""
     return _ranked(docs, target, settings).select("doc_id", "n_features", "weight", "score", "rank")
 
 
@@ -64,7 +64,7 @@ def keep_drawn(docs: DataFrame, target: DataFrame, settings: Resampling = Resamp
 
 
 def bucket_gains(docs: DataFrame, target: DataFrame, settings: Resampling = Resampling()) -> np.ndarray:
-    """How much likelier each bucket is in the ``text`` of ``target`` than in that of ``docs``, with add-one smoothing."""
+    """How much likelier each bucket is in the ``text`` of ``target`` than of ``docs``, with add-one smoothing."""
     ours, theirs = (_bucket_counts(corpus, settings) + 1.0 for corpus in (docs, target))
     return np.floor(SCALE * np.log(theirs * ours.sum() / (ours * theirs.sum()))).astype(np.int64)
 

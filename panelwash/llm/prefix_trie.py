@@ -66,7 +66,8 @@ class PrefixTrie:
         ordered = pieces.repartition("node").sortWithinPartitions("node", "piece").select("node.*", "ids")
         hashed = ordered.mapInArrow(_hash_pieces, "high long, low long, ends_sha256 string")
         digests = hashed.select(F.struct(*_HALVES).alias("node"), "ends_sha256")
-        return self.nodes.join(digests.hint("merge"), "node", "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+        joined = self.nodes.join(digests.hint("merge"), "node", "left")
+        return joined.fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 
 def build(
@@ -111,8 +112,9 @@ def _blocks(conversations: OrderedGroups, block_turns: int) -> DataFrame:
     can be computed chunk by chunk.
     """
     placed = conversations.with_position("position").with_totals(n_turns=F.count("*"))
-    placed = replace(placed.with_columns(**{half: F.xxhash64("position", half) for half in _HALVES}), order=("position",))
-    chained = placed.scan(**{f"{half}_before": _xor_before(F.col(half)) for half in _HALVES})
+    mixed = placed.with_columns(**{half: F.xxhash64("position", half) for half in _HALVES})
+    by_position = replace(mixed, order=("position",))
+    chained = by_position.scan(**{f"{half}_before": _xor_before(F.col(half)) for half in _HALVES})
 
     before = F.struct(*[F.col(f"{half}_before").alias(half) for half in _HALVES])
     through = F.struct(*[F.col(f"{half}_before").bitwiseXOR(F.col(half)).alias(half) for half in _HALVES])
@@ -190,7 +192,7 @@ def _with_relatives(nodes: DataFrame) -> DataFrame:
     """
     is_shared = F.col("n_convs") > 1
     chains = nodes.where(~is_shared).withColumns({"n_children": 1 - F.col("n_ends"), "saved_tokens": F.lit(0)})
-    parents = store(nodes.where(is_shared).select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id")))
+    parents = store(nodes.where(is_shared).selectExpr("node AS parent", "conv_id AS parent_conv_id"))
     children = look_up(nodes.select("parent"), parents, "parent", "left_semi")
     n_children = children.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     shared = (

@@ -20,7 +20,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import product
 from pathlib import Path
 
@@ -56,6 +55,7 @@ _MAY_LEAD_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A, 0xA0])
 _PROBES = ("a", "The", "12", " ", "  ", "\n", "\n\n", "\t", ".", "!?", "'s", " é", "́", " ", "字", " of the")
 
 
+@dataclass(frozen=True)
 class LengthTable:
     """A set-associative hash table of a fixed size, from a pre-token's hash to its number of tokens.
 
@@ -63,8 +63,12 @@ class LengthTable:
     forgets its oldest entry, and a pre-token of more than 254 tokens is not kept.
     """
 
-    def __init__(self, n_slots: int):
-        self.slots = np.zeros((max(1 << (n_slots // _WAYS - 1).bit_length(), 256), _WAYS), np.uint64)
+    slots: np.ndarray
+
+    @classmethod
+    def empty(cls, n_slots: int) -> LengthTable:
+        """A table with at least so many slots."""
+        return cls(np.zeros((max(1 << (n_slots // _WAYS - 1).bit_length(), 256), _WAYS), np.uint64))
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The length under each hash, or -1."""
@@ -89,28 +93,18 @@ class LengthTable:
         return hashes.view(np.int64) & len(self.slots) - 1
 
 
-@dataclass
 class TokenCounter:
-    """What is broadcast: a tokenizer's ``definition`` and the first tier. Each worker adds its own second tier."""
-
-    definition: str
-    frequent: LengthTable
-    cache_slots: int = CACHE_SLOTS
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return _load(self.definition)
+    """A worker's two tiers: the broadcast table of ``frequent`` pre-tokens, and its own cache."""
 
-    @cached_property
-    def _cache(self) -> LengthTable:
-        return LengthTable(self.cache_slots)
+    def __init__(self, definition: str, frequent: LengthTable, cache_slots: int = CACHE_SLOTS):
+        self._tokenizer, self._frequent, self._cache = _load(definition), frequent, LengthTable.empty(cache_slots)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         pieces, bounds = pre_tokens(texts)
         distinct = pieces.dictionary_encode()
         hashes = _hashes(distinct.dictionary)
-        lengths = self.frequent.get(hashes)
+        lengths = self._frequent.get(hashes)
         rare = np.flatnonzero(lengths < 0)
         lengths[rare] = self._cache.get(hashes[rare])
         unseen = np.flatnonzero(lengths < 0)
@@ -127,8 +121,17 @@ def count_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
     """
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
     _require_independent_words(definition)
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(definition, frequent_lengths(docs, definition)))
-    n_tokens = batches.map_texts("text", lambda texts: pa.array(counter.value.count(texts)), "long")
+    plain_data = {"definition": definition, "slots": frequent_lengths(docs, definition).slots}
+    shared = docs.sparkSession.sparkContext.broadcast(plain_data)
+
+    def of_slice(texts: pa.Array) -> pa.Array:
+        # A worker keeps its copy of a broadcast from task to task, and with it the counter that is put there.
+        own = shared.value
+        if "counter" not in own:
+            own["counter"] = TokenCounter(own["definition"], LengthTable(own["slots"]))
+        return pa.array(own["counter"].count(texts))
+
+    n_tokens = batches.map_texts("text", of_slice, "long")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), evaluated_once(n_tokens).alias("n_tokens"))
 

@@ -36,14 +36,15 @@ def brute_force(rows: list[tuple], target: list[str | None], settings: Resamplin
     for (doc_id, *_), own in zip(rows, features):
         weight = sum(map(gains.get, own)) // max(len(own), 1)
         draw = int(hashlib.sha256(f"{settings.seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
-        scored.append((doc_id, len(own), weight, weight + math.floor(-1000 * math.log(-math.log((draw + 0.5) / 2**32)))))
+        noise = math.floor(-1000 * math.log(-math.log((draw + 0.5) / 2**32)))
+        scored.append((doc_id, len(own), weight, weight + noise))
     eligible = [at for at, row in enumerate(rows) if len(words(row[1])) >= settings.min_words]
     eligible.sort(key=lambda at: (-scored[at][3], rows[at][0] is None, rows[at][0]))
     ranks = {at: rank for rank, at in enumerate(eligible[: len(eligible) * settings.percent // 100], 1)}
     return [(*row, ranks.get(at)) for at, row in enumerate(scored)]
 
 
-@pytest.mark.parametrize("settings", [Resampling(), Resampling(3, 97, 0, 100, 7)], ids=["words", "all drawn by trigrams"])
+@pytest.mark.parametrize("settings", [Resampling(), Resampling(3, 97, 0, 100, 7)], ids=["words", "all by trigrams"])
 def test_weights_scores_and_ranks_match_brute_force(spark, settings):
     rows = [(number, prose(number, number % 60, ("north", "south")[number % 2]).title()) for number in range(-20, 200)]
     rows += [(300, "a_b-C[d]`e{f}@9:Z/É"), *odd_rows()]

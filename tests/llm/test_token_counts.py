@@ -37,14 +37,14 @@ def test_cuts_and_an_overflowing_cache_change_no_count(name):
     chance = random.Random(0)
     texts = ["".join(chance.choices(BITS * 3 + SPACES + [" "] * 25, k=chance.randrange(14))) for _ in range(6000)]
     texts += ["qzx" * 4000, "qzx" * 4000, " " * 3000]
-    counter = TokenCounter(path_of(name).read_text(), LengthTable(0), cache_slots=1024)
+    counter = TokenCounter(path_of(name).read_text(), LengthTable.empty(0), cache_slots=1024)
     counts = [counter.count(pa.array(texts)[start : start + 500]) for start in range(0, len(texts), 500)]
     assert np.concatenate(counts).tolist() == library_counts(name, texts)
     assert counter.count(pa.array(["", ""])).tolist() == [0, 0]
 
 
 def test_a_full_bucket_keeps_the_first_of_a_batch_and_then_forgets_the_oldest():
-    table, hashes = LengthTable(0), np.arange(1, 8, dtype=np.uint64) << np.uint64(20)
+    table, hashes = LengthTable.empty(0), np.arange(1, 8, dtype=np.uint64) << np.uint64(20)
     table.put(hashes[:6], np.array([300, 0, 254, 3, 4, 5]))
     assert table.get(hashes).tolist() == [-1, 0, 254, 3, 4, -1, -1]
     table.put(hashes[6:], np.array([6]))
