@@ -1,19 +1,24 @@
 """The main text of web pages, found from the distribution of text over their lines.
 
-Markup and page furniture are stripped, leaving one line per block and blank lines where the layout changes. The text
-lengths are summed over a sliding window of lines. In that *line-block distribution* an article is a plateau: it
-surges from nothing to near the page's peak, and dives back to nothing where it ends. The text from the first surge to
-the last dive is kept, however short its single paragraphs are.
+1. Markup is stripped, leaving one line per block. A line counts with its length, times a weight that links and telling
+   tags or names lower.
+2. Blank lines stand where the layout changes, and the lengths are summed over a sliding window of lines.
+3. In that *line-block distribution* every stretch of text is a plateau, which *surges* if it comes near the page's
+   peak. The article runs from the surge of the heaviest plateau to the dive at its end, across a narrow dip only if
+   the plateau beyond surges too. Everything between the two points is kept, however short its single lines are.
+
+Menus, notices and comments so fall away for lying outside those points. Only what interrupts running text and is
+plainly something else, such as a box called just ``ad``, is cut out beforehand.
 
 Each page is read whole and alone, so nothing is shuffled and repeated rows agree. A null or empty page, or one with
-only furniture, has the empty text. Plateaus that tie are all kept. An empty table gives no rows.
+only furniture, has the empty text. Of plateaus that tie, the first is kept. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +26,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.llm import batches
-from panelwash.llm.markup import HEADINGS, Element, Line, strip_markup
+from panelwash.llm.markup import FURNITURE_TAGS, HEADINGS, Element, Line, strip_markup
+
+_MENU_LINKS = 4
+_HEADLINE_BOX_LINES = 3
 
-_MENU_LINK_SHARE = 0.6
+# A suspect box may still be the article if it has this many characters of plain text, with and without a heading.
+_ARTICLE_CHARS_WITH_HEADING, _ARTICLE_CHARS = 40, 400
 
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """``window`` lines make a block, and a block surges when it reaches ``surge_share`` of the page's highest.
+    """``window`` lines make a block, and a plateau surges when a block reaches ``surge_share`` of the page's highest.
 
-    Link text counts only with ``weak_weight``, as does text outside the ``<article>`` of a page that has one.
+    The weights are those of link text, of text outside the ``<article>`` of a page that has one, and of a box that
+    opens with a headline.
     """
 
     window: int = 3
     surge_share: float = 0.4
-    weak_weight: float = 0.1
+    link_weight: float = 0.1
+    outside_weight: float = 0.3
+    headline_weight: float = 3.0
 
 
 def extract(pages: DataFrame, settings: LineBlocks = LineBlocks()) -> DataFrame:
@@ -52,72 +64,126 @@ def main_text(html: Column, settings: LineBlocks = LineBlocks()) -> Column:
 
 def page_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
     """:func:`main_text` of one page."""
-    texts, lengths = _lay_out(strip_markup(page), settings)
+    texts, lengths = _Page(strip_markup(page), settings).lay_out()
     surge, dive = surge_and_dive(lengths, settings)
     return " ".join(filter(None, texts[surge:dive]))
 
 
 def surge_and_dive(lengths: list[float], settings: LineBlocks) -> tuple[int, int]:
-    """The line at which the first plateau starts to rise, and the line after the end of the last one."""
+    """The article's first line, and the one after its last. A dip is narrow if it is shorter than two windows."""
     if not any(lengths):
         return 0, 0
     # Block i covers the window of lines that ends just before line i. The first and the last block are empty.
-    blocks = np.pad(np.convolve(lengths, np.ones(settings.window)), 1)
-    high, empty = np.flatnonzero(blocks >= settings.surge_share * blocks.max()), np.flatnonzero(blocks == 0)
-    return int(empty[empty < high[0]][-1]), int(empty[empty > high[-1]][0]) - settings.window
-
-
-def _lay_out(lines: list[Line], settings: LineBlocks) -> tuple[list[str], list[float]]:
-    """The text and weighted length of each content line, with blank lines between those that lie apart."""
-    content = _content_lines(lines)
-    has_article = any(lines[number].element.in_article for number in content)
-    texts, lengths, unbroken = [], [], _span_of_fullest_box(lines, content)
-    for previous, number in zip([None, *content], content):
-        line, blanks = lines[number], 0
-        if previous is not None and not (previous in unbroken and number in unbroken):
-            blanks = _blanks_between(lines[previous].element, line.element, number - previous - 1, settings.window)
-        weak_share = 1.0 if has_article and not line.element.in_article else line.link_share
-        texts += [""] * blanks + [line.text]
-        lengths += [0.0] * blanks + [len(line.text) * (1 - weak_share * (1 - settings.weak_weight))]
-    return texts, lengths
-
-
-def _span_of_fullest_box(lines: list[Line], content: list[int]) -> range:
-    """The lines from the first to the last of the box with the most text. Tables and figures there are no gaps."""
-    by_box = defaultdict(list)
-    for number in content:
-        by_box[lines[number].element.container].append(number)
-    fullest = max(by_box.values(), key=lambda numbers: sum(len(lines[n].text) for n in numbers), default=[0])
-    return range(fullest[0], fullest[-1] + 1)
-
-
-def _blanks_between(above: Element, below: Element, n_stripped: int, window: int) -> int:
-    """Text flows on within a box, into a like box, and after a heading. Any other change of layout is a full gap."""
-    if above.container is below.container:
-        return 0
-    if above.block in HEADINGS or (above.layout, _is_bare(above)) == (below.layout, _is_bare(below)):
-        return n_stripped
-    return window
-
-
-def _is_bare(element: Element) -> bool:
-    """Whether text stands directly in its box, and not in a paragraph or the like."""
-    return element.container is None or element.container.tag == element.block
-
-
-def _content_lines(lines: list[Line]) -> list[int]:
-    """The numbers of the lines that are neither furniture nor menu entries."""
-    chars = [0, *accumulate(len(line.text) for line in lines)]
-    headlines = [0, *accumulate(line.element.block == "h1" and bool(line.text) for line in lines)]
-
-    def wraps_the_page(box: Element) -> bool:
-        """A form, or a box called ``sidebar-layout``, is no furniture if it holds the headline and most text."""
-        start, stop = box.first_line, len(lines) if box.end_line is None else box.end_line
-        return headlines[stop] > headlines[start] and 2 * (chars[stop] - chars[start]) > chars[-1]
-
-    def is_content(line: Line) -> bool:
+    blocks = np.convolve([0, *lengths, 0], np.ones(settings.window))
+    edges = np.flatnonzero(np.diff(blocks > 0))
+    surging = np.maximum.reduceat(blocks, edges[::2]) >= settings.surge_share * blocks.max()
+    spans: list[list[int]] = []
+    for surge, dive in (edges.reshape(-1, 2)[surging] - [0, settings.window - 1]).tolist():
+        if spans and surge - spans[-1][1] < 2 * settings.window:
+            spans[-1][1] = dive
+        else:
+            spans.append([surge, dive])
+    return tuple(max(spans, key=lambda span: sum(lengths[slice(*span)])))
+
+
+class _Page:
+    """The lines of a page with their weighted ``lengths``, and which of them each box holds directly."""
+
+    def __init__(self, lines: list[Line], settings: LineBlocks):
+        self.lines, self.settings = lines, settings
+        self.lengths = _weighted_lengths(lines, settings)
+        self.boxes: dict[Element | None, list[int]] = defaultdict(list)
+        for number, length in enumerate(self.lengths):
+            if length:
+                self.boxes[lines[number].element.container].append(number)
+        for numbers in self.boxes.values():
+            if self._opening(numbers) == "h1":
+                for number in numbers:
+                    self.lengths[number] *= settings.headline_weight
+
+    def lay_out(self) -> tuple[list[str], list[float]]:
+        """The text and weighted length of each line, with blank lines between those that lie apart."""
+        body, counted = self._body_and_counted_lines()
+        wide, texts, lengths = 2 * self.settings.window, [], []
+        for above, below in pairwise([-1, *counted, len(self.lines)]):
+            is_edge = above < 0 or below == len(self.lines)
+            gap = [""] * (wide if is_edge else self._blanks_between(above, below, body))
+            if len(gap) == wide:
+                gap += [line.text for line in self.lines[above + 1 : below]]
+            texts += gap + [line.text for line in self.lines[below : below + 1]]
+            lengths += [0.0] * len(gap) + self.lengths[below : below + 1]
+        return texts, lengths
+
+    def _body_and_counted_lines(self) -> tuple[range, list[int]]:
+        """The lines of the fullest box, in which tables and figures are no gaps; and all lines that count.
+
+        A suspect box within the fullest one interrupts its text, and does not count.
+        """
+        if not self.boxes:
+            return range(0), []
+        own = max(self.boxes.values(), key=lambda numbers: sum(self.lengths[number] for number in numbers))
+        box, peak = self.lines[own[0]].element.container, max(own, key=self.lengths.__getitem__)
+        body = range(own[0], own[-1] + 1) if box is None or box.tag in ("body", "center", "form") else box.lines
+
+        def interrupts(number: int) -> bool:
+            suspect = self.lines[number].element.suspect
+            return number in body and suspect is not None and peak not in suspect.lines
+
+        return body, [number for number, length in enumerate(self.lengths) if length and not interrupts(number)]
+
+    def _blanks_between(self, above: int, below: int, body: range) -> int:
+        """None where text flows on, one window where it may, and two where the layout plainly changes."""
+        upper, lower, window = self.lines[above].element, self.lines[below].element, self.settings.window
+        if upper.container is lower.container or (above in body and below in body):
+            return 0
+        ours, theirs = self.boxes[upper.container], self.boxes[lower.container]
+        openings = self._opening(ours), self._opening(theirs)
+        leads_in = openings[0] == "h1" and len(ours) <= _HEADLINE_BOX_LINES and below in body
+        if (leads_in or upper.block in HEADINGS) and lower.block != "h1" and below - above <= window:
+            return 0
+        if upper.layout != lower.layout:
+            return 2 * window
+        sizes = len(ours) > 1, len(theirs) > 1
+        opens_alike = openings[0] == openings[1] or openings == ("h1", "h2")
+        if not upper.in_article and (upper.container.has_name or (opens_alike and sizes[0] == sizes[1])):
+            return 0
+        return window if all(sizes) else 2 * window
+
+    def _opening(self, numbers: list[int]) -> str:
+        return self.lines[numbers[0]].element.block
+
+
+def _weighted_lengths(lines: list[Line], settings: LineBlocks) -> list[float]:
+    """Menu entries count nothing, and neither does a suspect box with too little text to be an article."""
+    is_heading = [line.element.block in HEADINGS for line in lines]
+    plain = (0 if heading else len(line.text) - line.link_chars for line, heading in zip(lines, is_heading))
+    chars, headings = [0, *accumulate(plain)], [0, *accumulate(is_heading)]
+    has_article = any(line.element.in_article and line.element.suspect is None for line in lines)
+
+    def could_be_article(box: Element) -> bool:
+        n_chars = chars[box.lines.stop] - chars[box.lines.start]
+        if headings[box.lines.stop] > headings[box.lines.start]:
+            return n_chars >= _ARTICLE_CHARS_WITH_HEADING
+        return n_chars >= _ARTICLE_CHARS and box.tag not in FURNITURE_TAGS
+
+    def length(line: Line, in_menu: bool) -> float:
         element = line.element
-        menu_entry = line.link_share > _MENU_LINK_SHARE and element.block != "p" and element.block not in HEADINGS
-        return bool(line.text) and not menu_entry and (element.suspect is None or wraps_the_page(element.suspect))
-
-    return [number for number, line in enumerate(lines) if is_content(line)]
+        if in_menu or element.is_byline or (element.suspect and not could_be_article(element.suspect)):
+            return 0.0
+        weight = element.weight * (settings.outside_weight if has_article and not element.in_article else 1)
+        return weight * (len(line.text) - line.link_chars * (1 - settings.link_weight))
+
+    return list(map(length, lines, _menu_entries(lines)))
+
+
+def _menu_entries(lines: list[Line]) -> list[bool]:
+    """A run of lines with nothing but links is a menu, unless it is short and follows text of its own box."""
+    entries: list[bool] = []
+    for only_links, run in groupby(lines, lambda line: line.only_links and line.element.block not in HEADINGS):
+        run = list(run)
+        box = run[0].element.container
+        follows_text = bool(entries) and lines[len(entries) - 1].element.container is box
+        is_cited = follows_text and (run[0].element.block == "p" or (box is not None and box.tag != "body"))
+        is_long = sum(line.n_links for line in run if line.element.container is box) >= _MENU_LINKS
+        entries += [only_links and (is_long or not is_cited or line.element.container is not box) for line in run]
+    return entries

@@ -18,19 +18,20 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MODIFIER = re.compile(r"(?:\b(?:has|with|no)|(?<!\S)(?:category|tag))-\S*")  # has-sidebar does not name a sidebar
+_LETTER = re.compile(r"[^\W\d_]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python refuses to read numbers of thousands of digits. Eight are enough to be beyond Unicode.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = frozenset("article aside body center dialog div footer form header main menu nav section td th".split())
+FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+_CONTAINERS = FURNITURE_TAGS | frozenset("article body center div form main section td th".split())
 _FLOW = frozenset("address blockquote caption dd dl dt figcaption figure hr li ol p pre summary table tr ul".split())
 _BLOCKS = HEADINGS | _CONTAINERS | _FLOW
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _NEVER_TEXT = frozenset("audio button canvas label object select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 
 # Words by which a class, id or role announces that an element is not the article.
@@ -41,31 +42,49 @@ _FURNITURE_NAMES = frozenset(
     side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# Words that only say where such an element is or how it is built. Beside them, a furniture word keeps its meaning.
+_FILLER_NAMES = _ARTICLE_NAMES | frozenset(
+    """area bar block bottom box button buttons container form global inline inner item left link links list main
+    page panel posts reader right section site slot top unit user wrap wrapper""".split()
+)
+
+# What is left of a line's weight inside plain furniture, and inside a form or a box whose name only hints at it.
+_FURNITURE_WEIGHT, _HINTED_WEIGHT = 0.02, 0.25
+_LEAST_WEIGHT = 1e-9
+
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with what it inherits from those around it. It holds ``lines[first_line:end_line]``."""
+    """An element, with what it inherits from those around it. ``lines`` are the numbers of the lines in it."""
 
     tag: str
-    first_line: int = 0
-    end_line: int | None = None
+    lines: range = range(0)
+    has_name: bool = False
     block: str = "body"  # the tag of the nearest block
     container: Element | None = None  # the nearest box of the layout; all of an article is one box
     layout: int = 0  # equal for boxes whose ancestors have the same tags and names
-    suspect: Element | None = None  # the nearest form, or block that is named like page furniture
+    suspect: Element | None = None  # the nearest form, or block that is tagged or plainly named as page furniture
+    link: Element | None = None
+    weight: float = 1.0
     in_article: bool = False
-    in_link: bool = False
-    headings_only: bool = False
-    furniture: bool = False
+    in_article_header: bool = False
+    hidden: bool = False
+
+    @property
+    def is_byline(self) -> bool:
+        """Whether this stands beside the headline in an article's header."""
+        return self.in_article_header and self.block not in HEADINGS
 
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block. Furniture leaves a line whose text is empty."""
+    """The text of one block, with its links, their characters, and whether they hold all of its letters."""
 
     text: str
-    link_share: float
     element: Element
+    n_links: int = 0
+    link_chars: int = 0
+    only_links: bool = False
 
 
 def strip_markup(page: str) -> list[Line]:
@@ -80,8 +99,7 @@ def strip_markup(page: str) -> list[Line]:
         elif found["tag"]:
             reader.open(found["tag"].lower(), found["attributes"])
     reader.add_text(page[position:])
-    reader.end_line()
-    return reader.lines
+    return reader.finish()
 
 
 class _Reader:
@@ -94,7 +112,8 @@ class _Reader:
         self._pieces: list[tuple[str, Element]] = []
 
     def add_text(self, text: str) -> None:
-        self._pieces.append((html.unescape(_LONG_NUMBER.sub(r"&#\1", text)), self._stack[-1]))
+        if not self._stack[-1].hidden:
+            self._pieces.append((html.unescape(_LONG_NUMBER.sub(r"&#\1", text)), self._stack[-1]))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -112,49 +131,70 @@ class _Reader:
             self.end_line()
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(still_open, 0):
-            element = self._stack.pop()
-            element.end_line = len(self.lines)
-            self._open_tags[element.tag] -= 1
+            self._pop()
 
     def end_line(self) -> None:
-        pieces, self._pieces = self._pieces, []
-        first = next((element for text, element in pieces if text.strip()), None)
-        if first is not None:
-            shown = [(text, element) for text, element in pieces if _is_shown(element)]
-            joined = " ".join("".join(text for text, _ in shown).split())
-            linked = sum(len(" ".join(text.split())) for text, element in shown if element.in_link)
-            self.lines.append(Line(joined, linked / max(len(joined), 1), first))
-
-
-def _is_shown(element: Element) -> bool:
-    return not element.furniture and (element.block in HEADINGS or not element.headings_only)
+        shown, self._pieces = self._pieces, []
+        if joined := " ".join("".join(text for text, _ in shown).split()):
+            line = Line(joined, next(element for text, element in shown if text.strip()))
+            if links := {element.link for _, element in shown if element.link}:
+                linked = sum(len(" ".join(text.split())) for text, element in shown if element.link)
+                line.n_links, line.link_chars = len(links), min(linked, len(joined))
+                line.only_links = not any(_LETTER.search(text) for text, element in shown if not element.link)
+            self.lines.append(line)
+
+    def finish(self) -> list[Line]:
+        self.end_line()
+        while len(self._stack) > 1:
+            self._pop()
+        return self.lines
+
+    def _pop(self) -> None:
+        element = self._stack.pop()
+        element.lines = range(element.lines.start, len(self.lines))
+        self._open_tags[element.tag] -= 1
 
 
 def _child(parent: Element, tag: str, attribute_text: str, first_line: int) -> Element:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
-    naming = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    names = tuple(part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", naming)))
-    named_furniture = _FURNITURE_NAMES.intersection(names)
-    hidden = tag in _NEVER_TEXT or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+    naming = _MODIFIER.sub("", " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes))
+    names = [frozenset(part.lower() for part in _NAME_PART.findall(name)) for name in naming.split()]
+    words = frozenset().union(*names)
+    hints = frozenset() if tag in ("html", "body", "main") else words & _FURNITURE_NAMES
     # The header of an article holds its headline, unlike that of a page.
-    of_article = parent.in_article or parent.block == "main" or not _ARTICLE_NAMES.isdisjoint(names)
-    article_header = of_article and (tag == "header" or named_furniture == {"header"})
-    inline_furniture = bool(named_furniture) and tag in ("a", "ins", "span") and parent.block != "pre"
+    of_article = parent.in_article or parent.block == "main" or not _ARTICLE_NAMES.isdisjoint(words)
+    is_named = bool(hints) and _is_plain_furniture(names)
+    article_header = of_article and (tag == "header" or (is_named and hints == {"header"} and tag == "div"))
+    is_furniture = (tag in FURNITURE_TAGS or (is_named and tag not in HEADINGS)) and not article_header
 
+    invisible = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+    inline_furniture = is_furniture and tag in ("a", "ins", "span") and parent.block != "pre" and parent.tag != "code"
     child = Element(
         tag,
-        first_line,
+        range(first_line, first_line),
+        has_name=bool(words),
         block=tag if tag in _BLOCKS else parent.block,
         container=parent.container,
         layout=parent.layout,
         suspect=parent.suspect,
+        link=parent.link,
+        weight=parent.weight,
         in_article=parent.in_article or tag == "article",
-        in_link=parent.in_link or (tag == "a" and "href" in attributes),
-        headings_only=parent.headings_only or article_header,
-        furniture=parent.furniture or hidden or inline_furniture or (tag in _FURNITURE_TAGS and not article_header),
+        in_article_header=parent.in_article_header or article_header,
+        hidden=parent.hidden or tag in _NEVER_TEXT or invisible or inline_furniture,
     )
-    if tag in _CONTAINERS and not parent.in_article:
-        child.container, child.layout = child, hash((parent.layout, tag, names))
-    if tag == "form" or (named_furniture and tag in _BLOCKS and tag not in ("body", "main") and not article_header):
-        child.suspect = child
+    if tag == "a" and "href" in attributes:
+        child.link = child
+    # A section is a part of the text around it, and no box of its own.
+    if tag in _CONTAINERS and not parent.in_article and (tag != "section" or is_furniture or "class" in attributes):
+        child.container, child.layout = child, hash((parent.layout, tag, words))
+    if tag in _BLOCKS and not article_header and (is_furniture or hints or tag == "form"):
+        child.weight = max(parent.weight * (_FURNITURE_WEIGHT if is_furniture else _HINTED_WEIGHT), _LEAST_WEIGHT)
+        child.suspect = child if is_furniture or tag == "form" else parent.suspect
     return child
+
+
+def _is_plain_furniture(names: list[frozenset[str]]) -> bool:
+    """``share-buttons`` is, but ``share-price`` and ``side-effects`` are not, nor is a box that is also a ``post``."""
+    says_so = any(name & _FURNITURE_NAMES and name - _FILLER_NAMES <= _FURNITURE_NAMES for name in names)
+    return says_so and not any(name and name <= _ARTICLE_NAMES for name in names)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations, pairwise
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,9 @@ from panelwash.sources.tables import small_table
 from tests.llm.corpora import prose
 
 BLOCKS = ["A title", "Short.", *(" ".join(prose(number, 60).split()) for number in range(3)), "The end."]
-BODY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>\n" for block in BLOCKS[1:])
+PARAGRAPHS = "".join(f"<p>{block}</p>\n" for block in BLOCKS[1:])
+BODY = f"<h1>{BLOCKS[0]}</h1>{PARAGRAPHS}"
+COMMENT = prose("comment", 90)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(30)) + "</ul>"
 NOTICE, REMARK = "We use cookies, and by reading on you agree to all of them.", prose("remark", 300)
 
@@ -32,6 +36,18 @@ LAYOUTS = {
     "interrupted": f"""<article><header><h1>{BLOCKS[0]}</h1><p>By someone</p></header><p>{BLOCKS[1]}
         <div class="ad">Buy now</div><p>{BLOCKS[2]}<span class="sponsored">Buy</span><p hidden>Hidden<p>{BLOCKS[3]}
         <form><p>Sign up</p></form>{MENU}<blockquote>{BLOCKS[4]}</blockquote><ul><li>{BLOCKS[5]}</ul>""",
+    "headline above": f'<h1>{BLOCKS[0]}</h1><article class="post social-issues">{PARAGRAPHS}</article><div>{NOTICE}',
+    "misleading wrapper": f'<div class="content-sidebar-wrap"><h2>{BLOCKS[0]}</h2>{PARAGRAPHS}</div><div>{NOTICE}',
+    "in a widget": f'<div class="widget"><h3>{BLOCKS[0]}</h3>{PARAGRAPHS}</div><div class="widget">{NOTICE}</div>',
+    "form without headline": f"<form><h2>{BLOCKS[0]}</h2>{PARAGRAPHS}<div>{NOTICE}</div></form><div>Imprint</div>",
+    "bare comment": f"<div>{BODY}</div><div>{NOTICE}</div><div>{COMMENT}</div>",
+    "unnamed comment": f"<div>{BODY}</div><div><p>{NOTICE}</p></div><div><p>Someone</p><p>{COMMENT}</p></div>",
+    "longer comment": f"<div>{BODY}</div><div><p>{NOTICE}</p></div><div><p>{REMARK}</p></div>",
+    "comments inside": f'<article>{BODY}<div id="comments"><h3>Replies</h3><p>{REMARK}</p></div></article>',
+    "split by an advert": f"""<div><h2>{BLOCKS[0]}</h2><p>{"<p>".join(BLOCKS[1:4])}</div><div class="ad-slot">Buy</div>
+        <div><p>{"<p>".join(BLOCKS[4:])}</div><div>{NOTICE}</div>""",
+    "headline and lead": f'<div id=a><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}</div><div id=b><p>{"<p>".join(BLOCKS[2:])}',
+    "titled menu": f"<div><h3>Sections</h3>{MENU}</div><div id=a>{BODY}</div>",
 }
 
 
@@ -41,13 +57,52 @@ def test_the_whole_article_and_nothing_else_is_kept(layout):
     assert page_text(f"{head}<body><!-- <p>no</p> -->{LAYOUTS[layout]}</body>") == " ".join(BLOCKS)
 
 
-def test_text_is_kept_from_the_first_surge_to_the_last_dive():
-    gap = [0, 0, 0]
-    lengths = [20, *gap, 5, 0, 300, 4, *gap, 10, *gap, 300, 9, *gap, 30]
-    assert surge_and_dive(lengths, LineBlocks()) == (4, 17)
+@pytest.mark.parametrize("box", ["article", "div", "body"])
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<section id="side-effects"><h2>Side effects</h2><p>Rare.</p></section>', "Side effects Rare."),
+        ('<p>It was <span class="share-price">42 euros</span> today</p>', "It was 42 euros today"),
+        ("<ul><li>Read <a href=x>the installation guide</a></li></ul>", "Read the installation guide"),
+        ('<pre><span class="comment"># why</span></pre>', "# why"),
+    ],
+    ids=["section", "span", "list item", "code"],
+)
+def test_a_word_in_a_name_or_a_link_costs_the_article_nothing(box, part, text):
+    page = f"<nav>{MENU}</nav><{box}>{BODY}{part}<p>More.</p>{part}</{box}><footer>{NOTICE}</footer>"
+    assert page_text(page) == " ".join([*BLOCKS, text, "More.", text])
+
+
+@pytest.mark.parametrize("layout", ["semantic", "unnamed boxes", "table", "unnamed comment"])
+def test_without_surge_and_dive_the_rest_of_the_page_stays(layout, monkeypatch):
+    monkeypatch.setattr(html_text, "surge_and_dive", lambda lengths, _: (0, len(lengths)))
+    assert len(page_text(LAYOUTS[layout])) > len(" ".join(BLOCKS)) + len(NOTICE)
+
+
+def test_the_heaviest_plateau_wins_and_only_a_narrow_dip_is_crossed():
+    narrow, wide = [0] * 3, [0] * 6
+    assert surge_and_dive([20, *narrow, 5, 0, 300, 4, *narrow, 10, *narrow, 300, 8], LineBlocks()) == (4, 8)
+    assert surge_and_dive([200, *narrow, 300, *wide, 400], LineBlocks()) == (0, 5)
+    assert surge_and_dive([300, *wide, 300], LineBlocks()) == (0, 1)
     assert surge_and_dive([7], LineBlocks()) == (0, 1) and surge_and_dive([], LineBlocks()) == (0, 0)
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([0, 0, 0, 0, 3, 40, 100]), max_size=30), st.integers(1, 3))
+def test_surge_and_dive_match_trying_every_span(lengths, window):
+    def peak(numbers: list[int]) -> int:
+        return max((sum(lengths[at : at + window]) for at in numbers), default=0)
+
+    def runs(numbers: list[int], reach: int) -> list[list[int]]:
+        spans = [numbers[start:stop] for start, stop in combinations(range(len(numbers) + 1), 2)]
+        return [span for span in spans if all(b - a <= reach for a, b in pairwise(span))]
+
+    filled = [at for at, length in enumerate(lengths) if length]
+    surging = sorted({at for run in runs(filled, window) if peak(run) >= 0.4 * peak(filled) for at in run})
+    best = max(runs(surging, 2 * window), key=lambda run: sum(lengths[at] for at in run), default=[0, -1])
+    assert surge_and_dive(lengths, LineBlocks(window)) == (best[0], best[-1] + 1)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
