@@ -1,21 +1,38 @@
-"""The wordings by which common licenses are granted: short notices, and the licenses' own standard paragraphs."""
+"""The wordings of common licenses: their whole texts, their standard paragraphs, and short notices.
+
+The folder ``license_texts`` holds each whole text verbatim, as its steward publishes it, under its SPDX identifier.
+"""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from importlib import resources
 
 
 @dataclass(frozen=True)
 class Template:
     """One wording of a license, which is named by its SPDX identifier where it has one.
 
-    ``required`` lists the words of ``text`` that tell this license from similar ones. A match must have them all.
+    Two lists of words tell this license from similar ones. A match must align all that are ``required``, of which the
+    first should be the rarest in ordinary text, and must hold none that are ``excluded``.
     """
 
     license: str
     text: str
     required: str = ""
+    excluded: str = ""
+
 
+# What follows these headings says how to apply a license, and copies often leave it out.
+_APPENDIX = re.compile(r"END OF TERMS AND CONDITIONS|ADDENDUM: How to use|(?i:\nExhibit A -)")
+
+# The clause by which the Affero license differs from version 3 of the General Public License.
+_AFFERO_CLAUSE = """13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other
+provision of this License, if you modify the Program, your modified version must prominently offer all users
+interacting with it remotely through a computer network (if your version supports such interaction) an opportunity to
+receive the Corresponding Source of your version by providing access to the Corresponding Source from a network server
+at no charge, through some standard or customary means of facilitating copying of software."""
 
 _BSD_SOURCE_AND_BINARY = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must retain the above
@@ -43,54 +60,85 @@ _MPL_HEADER = "This Source Code Form is subject to the terms of the Mozilla Publ
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 {kind} General Public License as published by the Free Software Foundation, either version {version} of the License"""
 
-# SPDX identifier, the word before "General Public License", and the version as notices write it.
+_GFDL_HEADER = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+Documentation License, Version {version}"""
+
+_ZLIB_GRANT = """Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions: The origin of this
+software must not be misrepresented; you must not claim that you wrote the original software."""
+
+# SPDX identifier, and the word before "General Public License".
 _GNU_LICENSES = (
-    ("GPL-2.0", "", "2"),
-    ("GPL-3.0", "", "3"),
-    ("LGPL-2.1", "Lesser", "2.1"),
-    ("LGPL-3.0", "Lesser", "3"),
-    ("AGPL-3.0", "Affero", "3"),
+    ("GPL-1.0", ""),
+    ("GPL-2.0", ""),
+    ("GPL-3.0", ""),
+    ("LGPL-2.0", "Library"),
+    ("LGPL-2.0", "Lesser"),
+    ("LGPL-2.1", "Lesser"),
+    ("LGPL-3.0", "Lesser"),
+    ("AGPL-3.0", "Affero"),
 )
 
-# The conditions that Creative Commons licenses add to attribution, and their combinations.
+# The conditions that Creative Commons licenses add to attribution, their combinations, and the versions in use.
 _CC_CONDITIONS = {"NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CC_COMBINATIONS = ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND"))
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _whole_texts() -> list[Template]:
+    files = sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    terms = {file.name.removesuffix(".txt"): _APPENDIX.split(file.read_text("utf-8"))[0] for file in files}
+    affero = terms["GPL-3.0"].replace("13. Use with the GNU Affero General Public License.", _AFFERO_CLAUSE)
+    plain = [Template(name, text, "License", "remotely" if name == "GPL-3.0" else "") for name, text in terms.items()]
+    return [*plain, Template("AGPL-3.0", affero, "License remotely")]
 
 
-def _gnu_templates(name: str, kind: str, version: str) -> list[Template]:
-    notice = f"licensed under the GNU {kind} General Public License, version {version}"
-    header = _GNU_HEADER.format(kind=kind, version=version)
-    return [Template(name, text, f"GNU {kind} {version}") for text in (notice, header)]
+def _gnu_templates(name: str, kind: str) -> list[Template]:
+    family, full_version = name.split("-")
+    other_kinds = " ".join(other for _, other in _GNU_LICENSES if other != kind)
+    templates = []
+    for version in dict.fromkeys([full_version.removesuffix(".0"), full_version]):
+        notice = f"licensed under the GNU {kind} General Public License, version {version}"
+        header = _GNU_HEADER.format(kind=kind, version=version)
+        templates += [Template(name, text, f"GNU {kind} {version}", other_kinds) for text in (notice, header)]
+        templates.append(Template(name, f"under the {family} version {version}", f"{family} {version}", other_kinds))
+    return templates
 
 
 def _creative_commons_templates(conditions: tuple[str, ...], version: str) -> list[Template]:
     code = "-".join(["BY", *conditions])
     title = "-".join(["Attribution", *(_CC_CONDITIONS[condition] for condition in conditions)])
-    name = f"CC-{code}-{version}"
-    return [
-        Template(name, f"licensed under CC {code} {version}", f"CC {code} {version}"),
-        Template(name, f"licensed under a Creative Commons {title} {version} License", f"Commons {title} {version}"),
-    ]
+    others = " ".join(f"{short} {long}" for short, long in _CC_CONDITIONS.items() if short not in conditions)
+    wordings = {f"CC {code} {version}": f"CC {code}", f"Creative Commons {title} {version}": f"Commons {title}"}
+    return [Template(f"CC-{code}-{version}", text, f"{words} {version}", others) for text, words in wordings.items()]
 
 
 TEMPLATES = (
-    Template("MIT", "released under the MIT License", "MIT License"),
-    Template("MIT", "licensed under the MIT License", "MIT License"),
+    Template("MIT", "released under the MIT License", "License MIT"),
+    Template("MIT", "licensed under the MIT License", "License MIT"),
     Template("MIT", _MIT_GRANT),
     Template("Apache-2.0", "licensed under the Apache License, Version 2.0", "Apache 2.0"),
+    Template("Apache-2.0", "under the Apache 2.0 License", "Apache 2.0 under"),
     Template("Apache-2.0", _APACHE_HEADER, "Apache 2.0"),
     Template("BSD-2-Clause", _BSD_SOURCE_AND_BINARY),
+    Template("BSD-2-Clause", "under the BSD 2-Clause License", "BSD 2 Clause"),
     Template("BSD-3-Clause", f"{_BSD_SOURCE_AND_BINARY} {_BSD_NO_ENDORSEMENT}", "endorse"),
+    Template("BSD-3-Clause", "under the BSD 3-Clause License", "BSD 3 Clause"),
     Template("ISC", _ISC_GRANT),
     Template("MPL-2.0", _MPL_HEADER, "Mozilla 2.0"),
+    Template("MPL-2.0", "under the Mozilla Public License 2.0", "Mozilla 2.0 under"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
+    Template("Zlib", _ZLIB_GRANT, "misrepresented"),
     Template("CC0-1.0", "dedicated to the public domain under CC0 1.0", "CC0"),
-    Template("All-Rights-Reserved", "All rights reserved.", "all rights reserved"),
+    Template("CC0-1.0", "CC0 1.0", "CC0 1.0"),
+    Template("All-Rights-Reserved", "All rights reserved.", "reserved all rights"),
+    *(Template(f"GFDL-{number}", _GFDL_HEADER.format(version=number), f"GNU {number}") for number in ("1.2", "1.3")),
     *(template for gnu_license in _GNU_LICENSES for template in _gnu_templates(*gnu_license)),
     *(
         template
-        for version in ("3.0", "4.0")
+        for version in _CC_VERSIONS
         for conditions in _CC_COMBINATIONS
         for template in _creative_commons_templates(conditions, version)
     ),
+    *_whole_texts(),
 )

@@ -1,8 +1,9 @@
 """Scanning documents for license texts by patience alignment with templates.
 
-Spark first sets aside the documents that lack words without which no template can match. In the others, every
-stretch with enough of a template's words is aligned with it, and is a match if the alignment covers enough of the
-template. Names, dates and small edits inside a license do not hide it. Nothing is shuffled.
+One pattern first sets aside the documents without any word that some template needs. In the others, the stretches
+that could hold a template are aligned with it. One is a match if the alignment covers enough of the template and no
+word rules it out, as "Lesser" does the General Public License. Names, dates and small edits do not hide a license,
+and the licenses that a whole text merely mentions are not reported. SPDX tags are read as well. Nothing is shuffled.
 
 Words are runs of letters and digits, or version numbers, in any case. Where matches overlap, the one with more
 aligned words wins, then the one with higher coverage, then the earlier template. A null or empty text has no match,
@@ -15,11 +16,13 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +30,33 @@ from panelwash.functions.evaluation import evaluated_once
 from panelwash.llm import batches, patience
 from panelwash.llm.license_templates import TEMPLATES, Template
 
-_WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
+_WORD = re.compile(
+    r"(?i)[0-9]+(?:\.[0-9]+)+|[al]?gpl(?=v[0-9])|v(?=[0-9])|non[- ]commercial|no[- ]deriv\w+|share[- ]alike|[^\W_]+"
+)
+
+# Other spellings of words that templates use.
+_SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "v": "version",
+    "noderivs": "noderivatives",
+    **{f"non{gap}commercial": "noncommercial" for gap in "- "},
+    **{f"share{gap}alike": "sharealike" for gap in "- "},
+    **{f"no{gap}{word}": "noderivatives" for gap in "- " for word in ("derivs", "derivative", "derivatives")},
+}
+
+_SPDX_ID = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+_SPDX_TAG = re.compile(rf"(?i)SPDX-License-Identifier:[ \t(]*({_SPDX_ID}(?:[+ )]+(?:AND|OR|WITH)[ (]+{_SPDX_ID})*)")
+_SPDX_TERM = re.compile(rf"(?i)WITH[ (]+{_SPDX_ID}|(?:AND|OR)(?=[ (])|({_SPDX_ID})")
 
 # A match may be this many times as long as its template.
 _STRETCH = 1.5
 
+# From this many words, a template is located by its runs of three words, of which a match must keep this share.
+_LONG_WORDS = 200
+_MIN_RUN_SHARE = 0.15
+
+_FREE_RUN = re.compile(b"\0+")
 _MATCHES = "array<struct<license: string, coverage: double, start: int, end: int>>"
 _MATCH = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int32(), "end": pa.int32()})
 
@@ -43,23 +68,31 @@ class Pattern:
     license: str
     words: tuple[str, ...]
     counts: Counter[str]
-    required: frozenset[str]
+    required: tuple[str, ...]
+    excluded: frozenset[str]
     needed: int
 
     @classmethod
     def of(cls, template: Template, min_coverage: float) -> Pattern:
         """Prepare a template."""
-        words, required = _words(template.text), frozenset(_words(template.required))
-        if not words or not required.issubset(words):
-            raise ValueError(f"a template of {template.license} has no words, or lacks one that it requires")
+        words, required, excluded = map(_words, (template.text, template.required, template.excluded))
+        if not words or not set(required) <= set(words) or set(excluded) & set(words):
+            raise ValueError(f"a template of {template.license} has an excluded word, or lacks one that it requires")
         needed = math.ceil(round(min_coverage * len(words), 9))
-        return cls(template.license, tuple(words), Counter(words), required, needed)
+        return cls(template.license, words, Counter(words), required, frozenset(excluded), needed)
 
     def telltales(self) -> set[str]:
-        """Words of which every match has at least one: a required one, or more long ones than a match may lack."""
-        if self.required:
-            return {max(sorted(self.required), key=len)}
-        return set(sorted(self.words, key=len)[self.needed - 1 :])
+        """Spellings of which every match has at least one: of a required word, or of more than a match may lack."""
+        words = set(self.required[:1] or sorted(self.words, key=len)[self.needed - 1 :])
+        return words | {other for other, word in _SPELLINGS.items() if word in words}
+
+    def align(self, stretch: list[str]) -> list[int]:
+        """The places in a stretch that align with the template; none unless they make a match."""
+        pairs = patience.align(stretch, self.words)
+        if len(pairs) < self.needed or not set(self.required) <= {self.words[at] for _, at in pairs}:
+            return []
+        places = [place for place, _ in pairs]
+        return places if self.excluded.isdisjoint(stretch[places[0] : places[-1]]) else []
 
 
 def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
@@ -71,13 +104,14 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverag
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
     patterns = [Pattern.of(template, min_coverage) for template in templates]
-    telltales = "|".join(sorted({re.escape(word) for pattern in patterns for word in pattern.telltales()}))
-    promising = F.when(F.col("text").rlike(rf"(?iu)(?<!\p{{L}})(?:{telltales})"), F.col("text"))
+    telltales = "|".join(sorted({"spdx", *(re.escape(word) for pattern in patterns for word in pattern.telltales())}))
 
     def match_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([find_matches(text, patterns) if text else [] for text in texts.to_pylist()], pa.list_(_MATCH))
+        is_promising = pc.match_substring_regex(texts, f"(?i)(?:^|[^a-z])(?:{telltales})(?:$|[^a-z]|v[0-9])")
+        promising = pc.if_else(is_promising, texts, "").to_pylist()
+        return pa.array([find_matches(text, patterns) if text else [] for text in promising], pa.list_(_MATCH))
 
-    matches = batches.map_texts(promising, match_batch, _MATCHES)
+    matches = batches.map_texts("text", match_batch, _MATCHES)
     matched = docs.select("doc_id", evaluated_once(matches).alias("matches"))
     return matched.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")
 
@@ -89,7 +123,7 @@ def find_matches(text: str, patterns: Sequence[Pattern]) -> list[dict]:
     again under its real result, so most of the stretches around a match are never aligned at all.
     """
     found = list(_WORD.finditer(text))
-    words, places = [word[0].lower() for word in found], defaultdict(list)
+    words, places = [_spelling(word[0]) for word in found], defaultdict(list)
     for place, word in enumerate(words):
         places[word].append(place)
 
@@ -99,18 +133,21 @@ def find_matches(text: str, patterns: Sequence[Pattern]) -> list[dict]:
     queue = [
         entry(at_best, number, start, stop, aligned=False)
         for number, pattern in enumerate(patterns)
+        if len(words) >= pattern.needed and all(word in places for word in pattern.required)
         for at_best, start, stop in _stretches(words, places, pattern)
     ]
     heapq.heapify(queue)
-    matches, taken = [], bytearray(len(words))
+    matches, taken = _tagged_licenses(text, patterns) if "spdx" in places else [], bytearray(len(words))
+    for match in matches:
+        start, stop = (bisect_left(found, match[end], key=re.Match.start) for end in ("start", "end"))
+        taken[start:stop] = b"\x01" * (stop - start)
     while queue:
         negated_words, template_words, number, waiting, length, start = heapq.heappop(queue)
         pattern, stop = patterns[number], start + length
-        first_taken = taken.find(1, start, stop)
-        if waiting or first_taken >= 0:
-            pairs = patience.align(words[start : stop if first_taken < 0 else first_taken], pattern.words)
-            if len(pairs) >= pattern.needed and pattern.required.issubset(pattern.words[at] for _, at in pairs):
-                heapq.heappush(queue, entry(len(pairs), number, start + pairs[0][0], start + pairs[-1][0] + 1, True))
+        if waiting or taken.find(1, start, stop) >= 0:
+            for first, last in (run.span() for run in _FREE_RUN.finditer(taken, start, stop)):
+                if last - first >= pattern.needed and (hits := pattern.align(words[first:last])):
+                    heapq.heappush(queue, entry(len(hits), number, first + hits[0], first + hits[-1] + 1, True))
         else:
             taken[start:stop] = b"\x01" * length
             span = {"start": found[start].start(), "end": found[stop - 1].end()}
@@ -120,7 +157,8 @@ def find_matches(text: str, patterns: Sequence[Pattern]) -> list[dict]:
 
 def _stretches(words: list[str], places: dict[str, list[int]], pattern: Pattern) -> Iterator[tuple[int, int, int]]:
     """The stretches that could match, each after the number of template words that it holds in any order."""
-    if not pattern.required.issubset(places):
+    if len(pattern.words) >= _LONG_WORDS:
+        yield from _long_stretches(words, places, pattern)
         return
     hits = sorted(place for word in pattern.counts for place in places.get(word, ()))
     length, held, usable, end = math.ceil(_STRETCH * len(pattern.words)), Counter(), 0, 0
@@ -136,5 +174,45 @@ def _stretches(words: list[str], places: dict[str, list[int]], pattern: Pattern)
         held[words[start]] -= 1
 
 
-def _words(text: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(text)]
+def _long_stretches(words: list[str], places: dict[str, list[int]], pattern: Pattern) -> Iterator[tuple[int, int, int]]:
+    """Like :func:`_stretches`, with one stretch per copy of a long template in place of one per word.
+
+    Each run of three words that occurs once in the template votes for the place at which a copy would start.
+    """
+    if sum(min(count, len(places.get(word, ()))) for word, count in pattern.counts.items()) < pattern.needed:
+        return
+    size, runs = len(pattern.words), _runs_of_three(pattern.words)
+    unique, votes = patience.unique_places(runs, range(len(runs))), defaultdict(list)
+    for place, run in enumerate(_runs_of_three(words)):
+        if run in unique:
+            votes[(place - unique[run]) * 4 // size].append((place, unique[run]))
+    for quarter in sorted(votes, key=lambda quarter: -len(votes[quarter])):
+        near = sorted(vote for beside in (-1, 0, 1) for vote in votes.pop(quarter + beside, ()))
+        if len(chain := patience.longest_increasing(near)) > _MIN_RUN_SHARE * len(unique):
+            start = max(chain[0][0] - math.ceil(_STRETCH * chain[0][1]), 0)
+            stop = min(chain[-1][0] + math.ceil(_STRETCH * (size - chain[-1][1])), len(words))
+            yield (Counter(words[start:stop]) & pattern.counts).total(), start, stop
+
+
+def _tagged_licenses(text: str, patterns: Sequence[Pattern]) -> list[dict]:
+    """Every license in the expression of an SPDX tag, under the templates' name for it if they have one."""
+    known = {pattern.license.lower(): pattern.license for pattern in patterns}
+    terms = [term for tag in _SPDX_TAG.finditer(text) for term in _SPDX_TERM.finditer(text, *tag.span(1)) if term[1]]
+    names = [re.sub("(?i)-(only|or-later)$", "", term[1]) for term in terms]
+    return [
+        {"license": known.get(name.lower(), name), "coverage": 1.0, "start": term.start(), "end": term.end()}
+        for term, name in zip(terms, names)
+    ]
+
+
+def _runs_of_three(words: Sequence[str]) -> list[tuple[str, str, str]]:
+    return list(zip(words, words[1:], words[2:]))
+
+
+def _spelling(word: str) -> str:
+    lowered = word.lower()
+    return _SPELLINGS.get(lowered, lowered)
+
+
+def _words(text: str) -> tuple[str, ...]:
+    return tuple(map(_spelling, _WORD.findall(text)))

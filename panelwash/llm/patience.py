@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from itertools import pairwise
 
 Pair = tuple[int, int]
@@ -22,7 +22,7 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[Pair]:
         in_text, in_template = gaps.pop()
         if not in_text or not in_template:
             continue
-        ours, theirs = _unique_words(text, in_text), _unique_words(template, in_template)
+        ours, theirs = unique_places(text, in_text), unique_places(template, in_template)
         anchors = longest_increasing([(place, theirs[word]) for word, place in ours.items() if word in theirs])
         anchors = anchors or _equal_ends(text, template, in_text, in_template)
         if anchors:
@@ -48,7 +48,8 @@ def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
     return chain[::-1]
 
 
-def _unique_words(words: Sequence[str], places: range) -> dict[str, int]:
+def unique_places(words: Sequence[Hashable], places: range) -> dict[Hashable, int]:
+    """The place of each word that occurs exactly once among ``places``, in text order."""
     counts = Counter(words[places.start : places.stop])
     return {words[place]: place for place in places if counts[words[place]] == 1}
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -15,6 +17,7 @@ from tests.plans import physical_plan
 
 PATTERNS = [licenses.Pattern.of(template, 0.8) for template in TEMPLATES]
 MIT_GRANT = max((template.text for template in TEMPLATES if template.license == "MIT"), key=len)
+WHOLE_TEXTS = {path.stem: path.read_text() for path in sorted(Path(licenses.__file__).parent.glob("license_texts/*"))}
 
 
 def names_in(text: str) -> list[str]:
@@ -62,13 +65,57 @@ def test_every_template_is_told_from_all_others():
         ("All of the many rights that are reserved", []),
         (" ".join(reversed(MIT_GRANT.split())), []),
         (replace_words(MIT_GRANT, range(0, 80, 3)), []),
+        ("Licensed under the GNU Lesser General Public License, version 2", ["LGPL-2.0"]),
+        ("Licensed under the GNU Affero General Public License, version 2", []),
+        ("Released under the GPLv3, parts under the LGPL v2.1 licence", ["GPL-3.0", "LGPL-2.1"]),
+        ("CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("available under the Creative Commons Attribution-ShareAlike License 4.0", ["CC-BY-SA-4.0"]),
+        ("Creative Commons Attribution Non-Commercial No Derivative Works 3.0", ["CC-BY-NC-ND-3.0"]),
+        ("// SPDX-License-Identifier: mit\nOR not", ["MIT"]),
+        ("SPDX-License-Identifier: (GPL-2.0-only WITH Some-note) OR CC-BY-4.0 */", ["GPL-2.0", "CC-BY-4.0"]),
     ],
-    ids=range(8),
+    ids=range(16),
 )
 def test_near_misses(text, expected):
     assert names_in(text) == expected
 
 
+@pytest.mark.parametrize("name", WHOLE_TEXTS)
+def test_a_whole_license_is_named_also_with_edits_and_without_its_appendix(name):
+    terms = re.split("END OF TERMS|ADDENDUM: How|\nExhibit A -|\nEXHIBIT A -", WHOLE_TEXTS[name])[0]
+    words = replace_words(terms, range(5, len(terms.split()), 17)).split()
+    edited = " ".join([prose(1, 900), *words[:300], prose(2, 150), *words[340:], prose(3, 900)])
+    reserves_rights = "All Rights Reserved" in " ".join(WHOLE_TEXTS[name].split())
+    assert set(names_in(WHOLE_TEXTS[name])) == {name, *["All-Rights-Reserved"] * reserves_rights}
+    assert names_in(terms) == names_in(edited) == [name]
+    assert names_in(" ".join(words[len(words) // 3 : len(words) // 2])) == []
+
+
+def test_similar_licenses_in_one_file_are_each_found():
+    order = ["GPL-2.0", "LGPL-2.1", "LGPL-2.0", "GPL-2.0", "GPL-2.0", "GFDL-1.3", "GFDL-1.2"]
+    matches = licenses.find_matches("".join(WHOLE_TEXTS[name] for name in order), PATTERNS)
+    assert [match["license"] for match in matches if match["end"] - match["start"] > 5000] == order
+
+
+@settings(deadline=None)
+@given(st.permutations([*"abcdef", "no", "x", "y", "z"]), st.lists(st.integers(0, 9), max_size=4))
+def test_a_match_is_the_longest_common_subsequence_of_any_stretch(shuffled, moves):
+    words = list("abcdef")
+    for word, place in zip(shuffled, moves):
+        words = [other for other in words if other != word]
+        words.insert(place, word)
+    chains = [chain for size in range(4, 7) for chain in combinations(range(len(words)), size)]
+    spelled = {chain: "".join(words[at] for at in chain) for chain in chains if chain[-1] - chain[0] < 9}
+    common = [chain for chain, text in spelled.items() if re.fullmatch("a?b?c?d?e?f?", text)]
+    found = licenses.find_matches(" ".join(words), [licenses.Pattern.of(Template("X", "a b c d e f"), 0.6)])
+    assert [match["coverage"] for match in found] == ([max(map(len, common)) / 6] if common else [])
+
+
+def test_the_earlier_of_two_equally_good_templates_wins():
+    patterns = [licenses.Pattern.of(Template(name, "free for all"), 0.8) for name in ("B", "A")]
+    assert [match["license"] for match in licenses.find_matches("It is free for all.", patterns)] == ["B"]
+
+
 def test_a_template_must_hold_its_required_words():
     with pytest.raises(ValueError, match="lacks one"):
         licenses.Pattern.of(Template("X", "some words", "other"), 0.8)
@@ -77,7 +124,8 @@ def test_a_template_must_hold_its_required_words():
 def test_a_scan_finds_what_aligning_every_document_finds(spark):
     edited = replace_words(MIT_GRANT, range(4, 80, 8)).replace("furnished", "furnished by Some Name")
     planted = [(1, f"😀 {prose(1, 200_000)} {edited} All rights reserved"), (None, edited), (None, edited)]
-    rows = [*planted, *enumerate((template.text for template in TEMPLATES), 10), *odd_rows()]
+    rows = [*planted, *enumerate((template.text for template in TEMPLATES), 10)]
+    rows += [(2, "under the GPLv2"), (3, "under the MIT licence"), (4, "SPDX-License-Identifier: X"), *odd_rows()]
     result = licenses.scan(documents(spark, rows))
     scanned = result.toArrow().to_pylist()
 
