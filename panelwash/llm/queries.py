@@ -174,8 +174,8 @@ def flag_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict: that of ``URL_RULES``, or else that of a path template learned from their verdicts."""
-    return url_filter.judge(load_table(spark, data_dir, "pages"), URL_RULES)
+    """Each page's verdict: that of ``URL_RULES``, or else that of its path template, by how its pages look."""
+    return url_filter.judge(load_table(spark, data_dir, "pages"), URL_RULES, url_filter.looks_like_spam(F.col("html")))
 
 
 def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Filtering URLs by rules and by a learned tree of path templates. Built-in Spark functions only.
 
-The paths of a host form a tree, which is generalised from the root down, one level at a time:
+The paths of a host form a tree, which is generalised from the root down, to any depth:
 
 1. Numbers and long hexadecimal ids become ``{n}`` and ``{id}``.
 2. Under a node with many children, the rare ones are values of a variable and become one wildcard, ``*``.
@@ -8,7 +8,10 @@ The paths of a host form a tree, which is generalised from the root down, one le
    Those that do differ merge with others of a like share, so a bad branch is never lost in a wildcard.
 
 Merged branches pool their subtrees. A template is rejected when its smoothed share of bad labels is high, which
-also blocks its unlabelled URLs. All counts are partial aggregates, so a hot host never meets in one task.
+also blocks its unlabelled URLs. All counts are partial aggregates, so a hot host never meets in one task. Levels
+without a fork are skipped, so the number of passes is that of the forks along a path and not that of its segments.
+
+Where nobody has labelled the pages, :func:`looks_like_spam` gives each a weak label from its own HTML.
 
 A null URL, or one without ``://``, has an empty host and path. Paths may have any length. Repeated rows all count and
 get the same verdict, a purity exactly on the limit rejects, and a template without labels is allowed. An empty table
@@ -19,9 +22,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelwash.skew.joins import look_up, store
@@ -30,8 +34,12 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _HEX_ID = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)\b"
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w{1,31}+;"
 _COUNTS = ("n_urls", "n_labelled", "n_bad")
 
+# Beyond this many words, even good prose brings few new ones.
+_LONG_TEXT_WORDS = 5_000
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -50,7 +58,6 @@ class Rule:
 class TemplateTree:
     """How the tree generalises, and when it rejects."""
 
-    max_depth: int = 6  # deeper segments are one closing wildcard, **
     min_fanout: int = 20  # with so many children, those with at most this fraction (1 in n) of the URLs are rare
     min_labels: int = 5  # a branch with fewer labels is not tested against its parent
     significance: float = 3.0  # standard errors between a branch's bad share and its parent's
@@ -73,7 +80,7 @@ def judge(
     label = F.lit(None) if is_bad is None else is_bad
     urls = _with_rules(pages.select("page_id", *_host_and_path("url"), label.cast("boolean").alias("is_bad")), rules)
     urls = urls.withColumn("is_bad", F.coalesce("is_bad", F.col("ruling") == BLOCK))
-    urls = store(urls.withColumn("shape", _shape(tree))).rows
+    urls = store(urls.withColumn("shape", _shape())).rows
 
     judged = look_up(urls, store(_templates(urls, tree)), "shape", "left")
     rejected = (F.col("n_labelled") > 0) & (F.col("purity") >= tree.min_purity)
@@ -81,6 +88,22 @@ def judge(
     return judged.select("page_id", "host", "path", "rule", verdict, "template", "purity")
 
 
+def looks_like_spam(
+    html: Column, min_chars: int = 250, max_symbol_share: float = 0.03, min_distinct_share: float = 0.1
+) -> Column:
+    """A weak label: the visible text is very short, full of symbols or a few words over and over. Null stays null."""
+
+    def judge_text(text: Column) -> Column:
+        words = F.split(text, r"\s+")
+        n_chars, n_symbols = F.length(F.array_join(words, " ")), F.regexp_count(text, F.lit("[#*$%|]"))
+        n_words = F.least(F.size(words), F.lit(_LONG_TEXT_WORDS))
+        is_repetitive = F.size(F.array_distinct(words)) < min_distinct_share * n_words
+        return (n_chars < min_chars) | (n_symbols > max_symbol_share * n_chars) | is_repetitive
+
+    # As the element of an array, the text is stripped of its markup only once.
+    return F.when(html.isNotNull(), F.exists(F.array(F.regexp_replace(html, _MARKUP, " ")), judge_text))
+
+
 def _host_and_path(url: str) -> list[Column]:
     host, path = (F.regexp_extract(F.concat_ws("", url), _HOST_AND_PATH, group) for group in (1, 2))
     return [F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")]
@@ -97,58 +120,67 @@ def _with_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return urls.withColumns({"rule": F.coalesce(*names, none), "ruling": F.coalesce(*rulings, none)})
 
 
-def _shape(tree: TemplateTree) -> Column:
+def _shape() -> Column:
     """The host and the path's segments, joined by slashes, with what is plainly variable replaced."""
     generalised = F.regexp_replace(F.regexp_replace("path", _HEX_ID, "{id}"), "[0-9]+", "{n}")
-    segments = F.array_remove(F.split(generalised, "/"), "")
-    deeper = F.when(F.size(segments) > tree.max_depth, "**")
-    return F.concat_ws("/", "host", F.slice(segments, 1, tree.max_depth), deeper)
+    return F.concat_ws("/", "host", F.array_remove(F.split(generalised, "/"), ""))
 
 
 def _templates(urls: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per ``shape``: its ``template``, and that template's ``n_labelled`` and smoothed ``purity``."""
     counts = [F.count("*"), F.count("is_bad"), F.count_if("is_bad")]
-    shapes = urls.groupBy("shape").agg(*[count.alias(name) for count, name in zip(counts, _COUNTS)])
-    # Each shape starts at the root of its host and moves down. Bit d of wildcards says that level d was one.
-    shapes = store(shapes.withColumns({"node": _node_id(_segment(0)), "wildcards": F.lit(0).cast("long")})).rows
-    depth = shapes.agg(F.zeroifnull(F.max(F.size(F.split("shape", "/")) - 1))).first()[0]
-    for level in range(1, depth + 1):
-        shapes = store(_descend(shapes, level, tree)).rows
-
-    def level_name(level: int) -> Column:
-        first, last = F.min(_segment(level)), F.max(_segment(level))
-        merged = F.concat(F.lit("{"), first, F.lit(".."), last, F.lit("}"))
-        return F.when(F.getbit(F.max("wildcards"), F.lit(level)) == 1, "*").when(first == last, first).otherwise(merged)
-
-    templates = shapes.groupBy("node").agg(
-        F.concat_ws("/", *map(level_name, range(depth + 1))).alias("template"),
-        F.sum("n_labelled").alias("n_labelled"),
-        ((F.sum("n_bad") + tree.prior_labels / 2) / (F.sum("n_labelled") + tree.prior_labels)).alias("purity"),
+    shapes = _place(urls.groupBy("shape").agg(*[count.alias(name) for count, name in zip(counts, _COUNTS)]), tree)
+
+    first, last = F.min("segment"), F.max("segment")
+    merged = F.concat(F.lit("{"), first, F.lit(".."), last, F.lit("}"))
+    is_wildcard = F.some(F.array_contains("wildcards", F.col("level")))
+    name = F.when(is_wildcard, "*").when(first == last, first).otherwise(merged)
+    levels = _by_level(shapes).agg(name.alias("name"), *[F.sum(count).alias(count) for count in _COUNTS[1:]])
+    templates = levels.groupBy("node").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("level", "name")))["name"], "/").alias("template"),
+        F.first("n_labelled").alias("n_labelled"),
+        ((F.first("n_bad") + tree.prior_labels / 2) / (F.first("n_labelled") + tree.prior_labels)).alias("purity"),
     )
     return look_up(shapes.select("shape", "node"), store(templates), "node").drop("node")
 
 
-def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
-    """Move every shape that has a segment at ``level`` to the branch, perhaps merged, that the segment belongs to."""
-    segment = _segment(level)
-    continuing = shapes.where(segment.isNotNull()).groupBy("node", segment.alias("segment"))
-    branches = store(continuing.agg(*[F.sum(name).alias(name) for name in _COUNTS])).rows
+def _place(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Add the ``node`` at which each shape ends, and the levels on the way there that were ``wildcards``.
+
+    A shape starts at the root of its host and moves from fork to fork. Those with no fork ahead are done.
+    """
+    root = {"node": _node_id(_segments()[0]), "depth": F.lit(0), "wildcards": F.array().cast("array<int>")}
+    moving, done = store(shapes.withColumns(root)).rows, []
+    while (forks := store(_next_forks(moving))).n_rows:
+        ahead = look_up(moving, forks, "node", "left").withColumn("segment", F.get(_segments(), "fork"))
+        done.append(ahead.where(F.isnull("segment")).select(*moving.columns))
+        moving = store(_descend(ahead.where(F.isnotnull("segment")), tree)).rows
+    return reduce(DataFrame.unionByName, done, moving).withColumn("node", _node_id("node", F.size(_segments())))
+
+
+def _next_forks(shapes: DataFrame) -> DataFrame:
+    """For each node that has one, the first level below it at which its shapes have different segments."""
+    below = _by_level(shapes, F.col("level") > F.col("depth")).agg((F.min("segment") < F.max("segment")).alias("forks"))
+    return below.where("forks").groupBy("node").agg(F.min("level").alias("fork"))
+
+
+def _by_level(shapes: DataFrame, wanted: Column | str = "true") -> GroupedData:
+    segments = shapes.select("*", F.posexplode(_segments()).alias("level", "segment"))
+    return segments.where(wanted).groupBy("node", "level")
+
+
+def _descend(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Move shapes past their ``fork``, to the branch, perhaps merged, that their ``segment`` there belongs to."""
+    branches = store(shapes.groupBy("node", "segment").agg(*[F.sum(name).alias(name) for name in _COUNTS])).rows
     parents = branches.groupBy("node").agg(
         F.count("*").alias("fanout"),
         F.sum("n_urls").alias("parent_urls"),
         F.try_divide(F.sum("n_bad"), F.sum("n_labelled")).alias("parent_share"),
     )
-    kind = _branch_kind(tree)
-    moves = look_up(branches, store(parents), "node").select(
-        _node_id("node", "segment").alias("branch"),
-        _node_id("node", kind).alias("child"),
-        F.shiftleft((kind == "*").cast("long"), level).alias("wildcard"),
-    )
-    # A shape that has ended gets a key of its own, which matches nothing and is not hot.
-    branch = F.when(segment.isNotNull(), _node_id("node", segment)).otherwise(F.concat(F.lit("/"), "shape"))
-    moved = look_up(shapes.withColumn("branch", branch), store(moves), "branch", "left")
-    wildcards = F.col("wildcards") + F.zeroifnull("wildcard")
-    return moved.select("shape", *_COUNTS, F.coalesce("child", "node").alias("node"), wildcards.alias("wildcards"))
+    moves = look_up(branches, store(parents), "node").select("node", "segment", _branch_kind(tree).alias("kind"))
+    wildcards = F.when(F.col("kind") == "*", F.array_append("wildcards", F.col("fork"))).otherwise(F.col("wildcards"))
+    position = _node_id("node", "kind").alias("node"), F.col("fork").alias("depth"), wildcards.alias("wildcards")
+    return look_up(shapes, store(moves), ["node", "segment"]).select("shape", *_COUNTS, *position)
 
 
 def _branch_kind(tree: TemplateTree) -> Column:
@@ -166,9 +198,9 @@ def _branch_kind(tree: TemplateTree) -> Column:
     )
 
 
-def _segment(level: int) -> Column:
-    """The host at level 0, then the segments of the path; null beyond its end."""
-    return F.get(F.split("shape", "/"), level)
+def _segments() -> Column:
+    """The host at level 0, then the segments of the path."""
+    return F.split("shape", "/")
 
 
 def _node_id(*parts: Column | str) -> Column:

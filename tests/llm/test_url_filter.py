@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import random
+import re
 import string
+from collections import defaultdict
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelwash.llm import url_filter
-from panelwash.llm.queries import URL_RULES
+from panelwash.llm.queries import URL_RULES, judge_urls
 from panelwash.sources.tables import small_table
 from tests.compare import assert_rows
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import prose, with_clashing_columns
 
 NAMES = ["".join(letters) for letters in product(string.ascii_lowercase[6:14], repeat=2)]
 
@@ -40,9 +43,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
     ]
     numbered = [*enumerate(cases), (None, cases[3]), (None, cases[3])]
     rows = pages(spark, [(number, case[0], None) for number, case in numbered])
-    judged = url_filter.judge(rows, URL_RULES, tree=url_filter.TemplateTree(max_depth=1))
+    judged = url_filter.judge(rows, URL_RULES)
     assert_rows(judged.drop("template", "purity"), [(number, *case[1:]) for number, case in numbered])
-    assert judged.where("host = 'com'").first().template == "com/fr/**"
+    assert judged.where("host = 'com'").first().template == f"com/fr{deep}"
 
 
 @pytest.mark.parametrize("broadcasting", [True, False], ids=["broadcast", "salted"])
@@ -64,3 +67,63 @@ def test_templates_generalise_merge_and_block_unlabelled_urls(spark, request, br
     urls = [(key, f"http://{key[0][:6]}/{path}", spam) for key, members in groups.items() for path, spam in members]
     judged = url_filter.judge(pages(spark, [(n, *url[1:]) for n, url in enumerate(urls)]), is_bad=F.col("spam"))
     assert_rows(judged.select("page_id", "template", "verdict", "purity"), [(n, *url[0]) for n, url in enumerate(urls)])
+
+
+def plain_purities(urls: list[tuple[int, list[str], bool | None]]) -> dict[int, float]:
+    """The purity of each page below one node, by recursing over every level of ids, remaining segments and labels."""
+
+    def labels(members: list[tuple]) -> list[bool]:
+        return [label for _, _, label in members if label is not None]
+
+    ended, going = [url for url in urls if not url[1]], [url for url in urls if url[1]]
+    purities = {page_id: (sum(labels(ended)) + 2) / (len(labels(ended)) + 4) for page_id, _, _ in ended}
+    branches, merged = defaultdict(list), defaultdict(list)
+    for page_id, segments, label in going:
+        branches[segments[0]].append((page_id, segments[1:], label))
+    expected = sum(labels(going)) / max(len(labels(going)), 1)
+    for segment, members in branches.items():
+        n, share = len(labels(members)), sum(labels(members)) / max(len(labels(members)), 1)
+        if n >= 5 and n * (share - expected) ** 2 > 9 * expected * (1 - expected):
+            merged[min(int(5 * share), 4)] += members
+        elif len(branches) >= 20 and 20 * len(members) <= len(going):
+            merged["/rare"] += members
+        else:
+            merged["/usual" if n >= 5 else segment] += members
+    for members in merged.values():
+        purities |= plain_purities(members)
+    return purities
+
+
+def test_purities_match_a_recursive_tree_with_forks_at_any_depth(spark):
+    chance, paths = random.Random(4), []
+    for _ in range(1500):
+        top = chance.choice(["shop", "blog", "news", "ads", "a/" * 5 + "b", "a/" * 68 + "b"])
+        leaf = chance.choice(["", "good", "bad", "bad", chance.choice(NAMES), str(chance.randrange(99))])
+        is_bad = chance.random() < (0.95 if top == "ads" or leaf == "bad" else 0.05)
+        paths.append((f"{top}/{leaf}", is_bad if chance.random() < 0.7 else None))
+    rows = [(number, f"http://a.test/{path}", label) for number, (path, label) in enumerate(paths)]
+    split = [(n, re.sub("[0-9]+", "0", path).rstrip("/").split("/"), label) for n, (path, label) in enumerate(paths)]
+
+    judged, purities = url_filter.judge(pages(spark, rows), is_bad=F.col("spam")), plain_purities(split)
+    verdicts = {number: "block" if purity >= 0.8 else "allow" for number, purity in purities.items()}
+    assert_rows(judged.select("page_id", "verdict", "purity"), [(n, verdicts[n], purities[n]) for n in purities])
+    deep = {(len(segments), segments[-1], verdicts[n]) for n, segments, _ in split if segments[-1] in ("good", "bad")}
+    assert deep >= {(7, "good", "allow"), (7, "bad", "block"), (70, "good", "allow"), (70, "bad", "block")}
+
+
+def test_a_template_of_spam_pages_is_blocked_where_no_rule_fits(spark, tmp_path):
+    good = f"<script>a = '{'#' * 500}'</script><p>{prose(0, 200)} &#38; more</p>"
+    spam = ["<p>Buy now", f"<p>{prose(1, 200).replace(' ', '$$$ ')}", f"<p>{'cheap pills ' * 300}"] * 6
+    sections = {"a.net/deal": [*spam, good, None], "a.net/story": [good] * 20 + spam[:2], "a.org/deal": spam}
+    rows = [(f"https://{section}/{n}", html) for section, own in sections.items() for n, html in enumerate(own)]
+    table = small_table(spark, [(n, *row) for n, row in enumerate(rows)], "page_id long, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    expected = [("a.net/deal/{n}", None, "block", 20), ("a.net/story/{n}", None, "allow", 22)]
+    expected.append(("a.org/deal/{n}", "org/", "allow", 18))
+    assert_rows(judge_urls(spark, str(tmp_path)).groupBy("template", "rule", "verdict").count(), expected)
+
+
+def test_of_equally_long_rules_the_first_decides(spark):
+    rules = [url_filter.Rule("block", "test", "/ab"), url_filter.Rule("allow", "a.test", "/")]
+    judged = url_filter.judge(pages(spark, [(1, "http://a.test/abc", None)]), rules)
+    assert_rows(judged.select("rule", "verdict"), [("test/ab", "block")])
