@@ -8,8 +8,8 @@ makes those documents as likely as it can. Documents are then scored with the co
 The counts are exact, up to collisions of 64-bit hashes, and are never pruned, broadcast or collected:
 
 1. Documents are tokenised once, into stored *blocks* of a few megabytes.
-2. For each order, a block sends its distinct n-grams and their counts to the *shards* that own their hashes. A
-   frequent n-gram so travels once per block. A shard adds up the counts and replies to each block with the totals.
+2. For each order, the blocks' distinct n-grams are added up level by level, and each block is sent the totals of its
+   own. No task hears from all blocks, however frequent an n-gram is; see ``ngram_totals``.
 3. Each block meets its replies and scores its documents.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token. A null or empty
@@ -29,21 +29,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.llm import batches, interpolation
+from panelwash.llm import batches, interpolation, ngram_totals
+from panelwash.llm.ngram_totals import DELETED, RETAINED, SCORED_ONLY, Level
 from panelwash.skew.joins import store
 
 BLOCK_BYTES = 4 * 2**20
 TOKENS_PER_SHARD = 2**20
 DELETE_ONE_IN = 10
 
-_RETAINED, _DELETED, _SCORED_ONLY = range(3)
-
 # Arbitrary hashes for what comes before and after the words of a text.
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 
 _BLOCK = "role int, n_tokens long, doc_ids array<long>, bounds binary, vocabulary binary, codes binary"
-_REQUEST = "shard int, block long, role int, keys binary, counts binary"
-_REPLY = "shard int, block long, n_types long, totals binary, retained binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -84,16 +81,17 @@ def fit(docs: DataFrame, training: Column | None = None, order: int = 3) -> Corp
     if not 1 <= order <= interpolation.MAX_ORDER:
         raise ValueError(f"order must be from 1 to {interpolation.MAX_ORDER}")
     training = F.lit(True) if training is None else training
-    role = F.when(training, F.when(is_deleted(), _DELETED).otherwise(_RETAINED)).otherwise(_SCORED_ONLY)
+    role = F.when(training, F.when(is_deleted(), DELETED).otherwise(RETAINED)).otherwise(SCORED_ONLY)
     texts = docs.select(F.col("doc_id").cast("long"), batches.valid_text("text").alias("text"), role.alias("role"))
     packed = texts.mapInArrow(partial(_pack_blocks, block_bytes=BLOCK_BYTES), _BLOCK)
-    blocks = store(packed.withColumn("block", F.monotonically_increasing_id())).rows
+    stored = store(packed.withColumn("block", F.monotonically_increasing_id()))
+    blocks = stored.rows
     tokens = dict(blocks.groupBy("role").sum("n_tokens").collect())
-    n_retained = tokens.get(_RETAINED, 0)
+    n_retained = tokens.get(RETAINED, 0)
 
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(n_partitions, sum(tokens.values()) // TOKENS_PER_SHARD)
-    by_order = [_count_ngrams(blocks, length, n_shards) for length in range(1, order + 1)]
+    level = Level.above(stored.n_rows, n_shards=max(n_partitions, sum(tokens.values()) // TOKENS_PER_SHARD))
+    by_order = [_count_ngrams(blocks, length, level) for length in range(1, order + 1)]
     replies = reduce(DataFrame.unionByName, by_order)
     n_types = by_order[0].agg(F.zeroifnull(F.sum("n_types"))).first()[0]
 
@@ -101,9 +99,9 @@ def fit(docs: DataFrame, training: Column | None = None, order: int = 3) -> Corp
         counts, bounds = _token_counts(block, block_replies, order)
         return interpolation.summarise(*interpolation.estimates(counts, bounds, n_retained, n_types))
 
-    deleted = _with_replies(blocks.where(F.col("role") == _DELETED), replies, "retained")
+    deleted = _with_replies(blocks.where(F.col("role") == DELETED), replies, "retained")
     weights = interpolation.fit_weights(deleted.applyInArrow(held_out_cells, interpolation.cell_schema(order)), order)
-    return CorpusModel(blocks, replies, order, n_retained + tokens.get(_DELETED, 0), n_types, weights)
+    return CorpusModel(blocks, replies, order, n_retained + tokens.get(DELETED, 0), n_types, weights)
 
 
 def is_deleted() -> Column:
@@ -111,20 +109,21 @@ def is_deleted() -> Column:
     return F.pmod(F.xxhash64("doc_id", "text"), F.lit(DELETE_ONE_IN)) == 0
 
 
-def _count_ngrams(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
+def _count_ngrams(blocks: DataFrame, length: int, level: Level) -> DataFrame:
     """The stored replies for the n-grams of one length. Going one length at a time bounds the shuffle on disk."""
-    requests = blocks.drop("doc_ids").mapInArrow(partial(_requests, length=length, n_shards=n_shards), _REQUEST)
-    return store(requests.groupBy("shard").applyInArrow(_reply, _REPLY)).rows.withColumn("length", F.lit(length))
+    senders = blocks.drop("doc_ids").withColumn("lot", F.xxhash64("block"))
+    requests = senders.mapInArrow(partial(_requests, length=length, level=level), ngram_totals.REQUEST)
+    return ngram_totals.answer(requests, level).withColumn("length", F.lit(length))
 
 
 def _with_replies(blocks: DataFrame, replies: DataFrame, counts: str):
-    wanted = replies.select("block", "length", "shard", F.col(counts).alias("counts")).dropna(subset="counts")
-    return blocks.groupBy("block").cogroup(wanted.groupBy("block"))
+    wanted = replies.select("sender", "length", "shard", F.col(counts).alias("counts")).dropna(subset="counts")
+    return blocks.groupBy("block").cogroup(wanted.groupBy("sender"))
 
 
 def _pack_blocks(task_batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Gather a task's documents into blocks, each of a single role."""
-    waiting = {role: [] for role in (_RETAINED, _DELETED, _SCORED_ONLY)}
+    waiting = {role: [] for role in (RETAINED, DELETED, SCORED_ONLY)}
     for batch in task_batches:
         for rows in batches.text_slices(batch["text"], block_bytes // 4):
             for role, parts in waiting.items():
@@ -169,41 +168,12 @@ def _ngram_keys(block: pa.Table | pa.RecordBatch, order: int) -> tuple[list[np.n
     return keys, bounds
 
 
-def _requests(task_batches: Iterator[pa.RecordBatch], length: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """One row per block and shard. Shards own ranges of hashes, so their replies line up with the sorted keys."""
+def _requests(task_batches: Iterator[pa.RecordBatch], length: int, level: Level) -> Iterator[pa.RecordBatch]:
     for batch in task_batches:
         for row in range(batch.num_rows):
             keys, counts = np.unique(_ngram_keys(batch.slice(row, 1), length)[0][-1], return_counts=True)
-            shards = ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
-            bounds = batches.run_bounds(shards)
-            columns = {
-                "shard": shards[bounds[:-1]],
-                "block": pa.repeat(batch["block"][row], len(bounds) - 1),
-                "role": pa.repeat(batch["role"][row], len(bounds) - 1),
-                "keys": batches.pack(keys, bounds),
-                "counts": batches.pack(counts.astype(np.uint32), bounds),
-            }
-            yield pa.record_batch(columns)
-
-
-def _reply(requests: pa.Table) -> pa.Table:
-    """Answer each request with the training count of its keys; for deleted blocks, also with the retained count."""
-    keys, bounds = batches.unpack(requests["keys"], np.uint64)
-    counts, _ = batches.unpack(requests["counts"], np.uint32)
-    roles = np.repeat(requests["role"].to_numpy(), np.diff(bounds))
-    ngram = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(ngram, counts * (roles != _SCORED_ONLY)).astype(np.int64)
-    retained = np.bincount(ngram, counts * (roles == _RETAINED)).astype(np.int64)
-    n_types = np.zeros(requests.num_rows, np.int64)
-    n_types[0] = np.count_nonzero(totals)
-    columns = {
-        "shard": requests["shard"],
-        "block": requests["block"],
-        "n_types": n_types,
-        "totals": batches.pack(totals.take(ngram), bounds),
-        "retained": pc.if_else(pc.equal(requests["role"], _DELETED), batches.pack(retained.take(ngram), bounds), None),
-    }
-    return pa.table(columns)
+            sender = [batch[name][row].as_py() for name in ("block", "lot", "role")]
+            yield level.requests(*sender, keys, counts.astype(np.uint32)[:, None])
 
 
 def _token_counts(block: pa.Table, replies: pa.Table, order: int) -> tuple[list[np.ndarray], np.ndarray]:

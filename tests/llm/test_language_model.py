@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelwash.llm import interpolation, language_model
+from panelwash.llm import interpolation, language_model, ngram_totals
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, words_of
 
@@ -95,6 +95,29 @@ def test_the_weights_are_those_of_exact_em_and_give_proper_distributions(spark,
     assert score > 0.7 * base_score
 
 
+def test_sums_over_several_levels_are_exact_and_no_shard_hears_from_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 300)
+    monkeypatch.setattr(ngram_totals, "FAN_IN", 5)
+    most_heard, answer = [], ngram_totals.answer
+
+    def recording(requests, level):
+        most_heard.append(requests.groupBy("shard").count().agg(F.max("count")).first()[0])
+        return answer(requests, level)
+
+    monkeypatch.setattr(ngram_totals, "answer", recording)
+    rows = [(number, chain_text(number)) for number in range(250)]
+    model = language_model.fit(documents(spark, rows), F.col("doc_id") % 4 != 0, order=2)
+    assert len(most_heard) == 2 * 3 and max(most_heard) <= 12 and model.blocks.count() > 45
+
+    brute = BruteForce([text for number, text in rows if number % 4], 2)
+    assert model.n_types == brute.n_types
+    assert_rows(model.scores(), [(number, *brute.scores(text, model.weights.tolist())) for number, text in rows])
+    monkeypatch.undo()
+    in_one_level = language_model.fit(documents(spark, rows), F.col("doc_id") % 4 != 0, order=2)
+    np.testing.assert_allclose(model.weights, in_one_level.weights, atol=1e-6)
+
+
 def test_without_training_documents_every_score_is_zero(spark):
     model = language_model.fit(documents(spark, [(1, "a b"), (2, None)]), F.lit(False), order=2)
     assert_rows(model.scores(), [(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)])
