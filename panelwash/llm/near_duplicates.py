@@ -4,6 +4,7 @@
 2. Every node is compared with the *leader* of each band bucket that it is in. This takes linear time, and joins
    most of a large group of near copies.
 3. Where a bucket still holds several components, its nodes are compared across them. No candidate is left out.
+   A crowded bucket, such as that of pages from one template, is first split by the exact filters of ``prefix_filter``.
 
 Comparisons run in *tiles* of bounded size, so a hot bucket is spread over many tasks. A tile first sees only sketches.
 Texts are sent to it just for the nodes that pass, and it returns one link per merge, never all pairs.
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwash.llm import batches, odd_sketches
+from panelwash.llm import batches, odd_sketches, prefix_filter
 from panelwash.llm.components import connected_components, relabel
 from panelwash.llm.odd_sketches import Similarity
 from panelwash.llm.row_keys import filter_by_keys, row_key
@@ -34,6 +35,9 @@ CHUNK_NODES = 512
 CHUNK_SHINGLES = 2**19
 CHUNK_BYTES = 4 * 2**20
 
+# A bucket is crowded if more nodes than this lie outside its largest component.
+CROWD_NODES = 512
+
 _TILE = ("group", "left_chunk", "right_chunk")
 
 
@@ -103,13 +107,23 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> St
     # Repeated rows give a node several copies of its text. Dropping them on reading shares the shuffle of the join.
     texts = replace(texts, rows=texts.rows.dropDuplicates(["node"]))
     sketches = candidates.select("node", "n_shingles", "n_bytes", "sketch")
+    link = partial(_links, sketches=sketches, texts=texts, similarity=similarity)
 
-    followers = entries.where(F.col("node") != F.col("leader"))
-    components = connected_components(_links(_leader_groups(followers), sketches, texts, similarity))
+    followers = _followers(entries)
+    components = connected_components(link(_leader_groups(followers)))
     unsettled = _unsettled_buckets(followers, components)
-    if not unsettled.n_rows:
-        return components
-    return connected_components(_links(unsettled.rows, sketches, texts, similarity), components)
+    if unsettled.n_rows > CROWD_NODES and (crowded := _crowded_buckets(unsettled)).n_rows:
+        crowd = store(look_up(followers, crowded, "bucket", "left_semi").select("node").distinct())
+        regrouped = _followers(prefix_filter.regroup(look_up(texts.rows, crowd, "node", "left_semi"), similarity))
+        components = connected_components(link(relabel(_leader_groups(regrouped), "component", components)), components)
+        split = look_up(followers, crowded, "bucket", "left_anti").unionByName(regrouped)
+        # Where no shingle is rare, the filters split nothing and the bands' own buckets are less work.
+        unsettled = min((_unsettled_buckets(members, components) for members in (split, followers)), key=_count_pairs)
+    return connected_components(link(unsettled.rows), components) if unsettled.n_rows else components
+
+
+def _followers(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("node") != F.col("leader"))
 
 
 def _leader_groups(followers: DataFrame) -> DataFrame:
@@ -118,6 +132,17 @@ def _leader_groups(followers: DataFrame) -> DataFrame:
     return both.distinct().withColumns({"component": F.col("node"), "passive": F.col("node") != F.col("group")})
 
 
+def _crowded_buckets(unsettled: Stored) -> Stored:
+    active = unsettled.rows.where("NOT passive").groupBy(F.col("group").alias("bucket")).count()
+    return store(active.where(F.col("count") > CROWD_NODES))
+
+
+def _count_pairs(members: Stored) -> float:
+    """About how many comparisons the groups need."""
+    by_group = members.rows.groupBy("group").agg((F.count_if(~F.col("passive")) * 1.0 * F.count("*")).alias("n"))
+    return by_group.agg(F.zeroifnull(F.sum("n"))).first()[0]
+
+
 def _unsettled_buckets(followers: DataFrame, components: Stored) -> Stored:
     """One group per bucket whose followers are in several components. Those of the largest one are passive."""
     members = followers.select(F.col("bucket").alias("group"), "node", F.col("node").alias("component"))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelwash.llm import batches, near_duplicates, odd_sketches
+from panelwash.llm import batches, near_duplicates, odd_sketches, prefix_filter
 from panelwash.llm.odd_sketches import Similarity
+from panelwash.skew.joins import store
+from panelwash.sources.tables import small_table
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, replace_words, words_of
 
@@ -80,6 +83,33 @@ def test_exactly_one_row_of_each_group_stays_also_when_nothing_is_broadcast(spar
     assert_rows(kept.select("doc_id", "kept"), [(number, "extra") for number in expected])
 
 
+def test_the_prefix_filter_leaves_every_similar_pair_in_some_bucket(spark):
+    chance, similarity, buckets = random.Random(2), Similarity(shingle_words=1, percent=75), defaultdict(set)
+    sets = [set(chance.sample("abcdefghijkl", chance.randint(1, 9))) | {f"own{n // 2}"} for n in range(300)]
+    texts = small_table(spark, enumerate(map(" ".join, sets)), "node long, text string").coalesce(2)
+    for row in prefix_filter.regroup(texts, similarity).collect():
+        buckets[row.node].add(row.bucket)
+    pairs = combinations(range(300), 2)
+    similar = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert len(similar) > 10 and all(buckets[a] & buckets[b] for a, b in similar)
+
+
+def test_a_crowd_from_one_template_is_grouped_exactly_at_linear_cost(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD_NODES", 4)
+    n_pairs, links = [], near_duplicates._links
+
+    def counting(members, **sources):
+        n_pairs.append(near_duplicates._count_pairs(store(members)))
+        return links(members, **sources)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    own_words = [number % 9 + 4 if number % 10 == 7 else number % 7 + 12 for number in range(600)]
+    rows = [(n, f"{numbered('template', 0, 102)} {numbered(f'page{n}w', 0, size)}") for n, size in enumerate(own_words)]
+    similarity = Similarity(shingle_words=3, percent=85)
+    assert_rows(near_duplicates.find_groups(documents(spark, rows), similarity), brute_force(rows, similarity))
+    assert sum(n_pairs) < 20 * len(rows)
+
+
 def tile_sizes(spark, n_members: int, n_bytes: int) -> np.ndarray:
     """The rows in each tile of one group with three active members, whose texts have nine distinct shingles."""
     columns = ["1 AS group", "id AS node", "id > 2 AS passive", "9 AS n_shingles", f"{n_bytes} AS n_bytes"]
