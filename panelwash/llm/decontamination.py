@@ -7,15 +7,20 @@ benchmark, and the words around each hit are then compared, position by position
 A bitmap of the benchmark's seeds, of bounded size, lets each task discard nearly all seeds of its documents at once.
 Only the rest reach the join, so texts are never shuffled, and the benchmark may have any size.
 
-Words are compared in lower case and without punctuation. Null and empty texts overlap nothing, on either side, and
-long ones are searched whole. Repeated documents get the same verdict, repeated items count once, and ids may be null.
-Without documents there are no rows, and with an empty benchmark every document is clean.
+Words are compared in lower case and without punctuation. In scripts that are written without spaces, each character
+is a word. An item that is shorter than every mask is seeded whole. One that is too short to prove anything is reported
+by a warning and by :func:`unsearchable_items`.
+
+Null and empty texts overlap nothing, on either side, and long ones are searched whole. An overlap of exactly the
+required size counts. Repeated documents get the same verdict, repeated items count once, and ids may be null. Without
+documents there are no rows, and with an empty benchmark every document is clean.
 """
 
 from __future__ import annotations
 
+import logging
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -32,11 +37,18 @@ from panelwash.llm import batches
 from panelwash.llm.row_keys import filter_by_keys, row_key
 from panelwash.skew.joins import Stored, look_up, store
 
+log = logging.getLogger(__name__)
+
 MAX_BITMAP_BITS = 2**28
 
 _BITMAP_BITS_PER_SEED = 2048
 _SEEDS_PER_BATCH = 2**15
 
+# A seed sets several bits in one word of the bitmap. These are the places in a seed from which they are read.
+_BIT_PICKERS = (0, 46, 52, 58)
+
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 # What stands in a context for positions outside the text. The two differ, so such positions never match.
 _OUTSIDE_DOCUMENT, _OUTSIDE_ITEM = 0, 1
 
@@ -46,17 +58,18 @@ class Overlap:
     """What counts as contamination: ``min_matches`` equal words, in the same places, among ``window`` consecutive.
 
     The defaults find every shared run of 13 words, also with up to three other words substituted in between. An
-    item with fewer words must appear whole. One shorter than the shortest mask is no evidence and is never reported.
-    The masks are checked to miss no overlap.
+    item with fewer words must appear whole. With fewer than ``min_words`` it occurs by chance and is no evidence. The
+    masks are checked to miss no overlap.
     """
 
     window: int = 16
     min_matches: int = 13
     masks: tuple[str, ...] = ("1110111", "110100000111")
+    min_words: int = 4
 
     def __post_init__(self) -> None:
-        if not 2 <= self.min_matches <= self.window <= 32:
-            raise ValueError("2 <= min_matches <= window <= 32 must hold")
+        if not 2 <= self.min_matches <= self.window <= 32 or not 1 <= self.min_words <= self.min_matches:
+            raise ValueError("2 <= min_matches <= window <= 32 and 1 <= min_words <= min_matches must hold")
         if not all(mask.startswith("1") and mask.endswith("1") for mask in self.masks):
             raise ValueError("a mask must start and end with 1")
         placed = [int(mask, 2) << shift for mask in self.masks for shift in range(self.window)]
@@ -72,6 +85,11 @@ class Overlap:
         return self.window - min(map(len, self.masks))
 
 
+def unsearchable_items(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The ``item_id``, ``text`` and ``item_words`` of the items that are too short to be searched for."""
+    return _items(benchmark).where(F.col("item_words") < overlap.min_words)
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that overlap.
 
@@ -110,24 +128,46 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    offsets = F.sequence(F.lit(-overlap.lead), F.lit(overlap.window - 1))
-    words = _verified_hits(*_seed_tables(docs, benchmark, overlap), overlap).withColumn("offset", F.explode(offsets))
-    words = words.where(F.getbit("matched", F.col("offset") + overlap.lead) == 1)
-    summed = words.groupBy("row_key", "doc_id", "item_id", "item_words").agg(
-        F.min(F.col("position") + F.col("offset")).alias("first_word"),
-        F.max(F.col("position") + F.col("offset")).alias("last_word"),
-        F.count_distinct(F.col("item_position") + F.col("offset")).alias("n_matched"),
+    """The matched words of an item are merged as bit masks, one per 64 words. A hit reaches into at most two."""
+    hits = _verified_hits(*_seed_tables(docs, benchmark, overlap), overlap)
+    hits = hits.withColumns({"start": F.col("position") - overlap.lead, "shift": F.expr("int(item_position % 64)")})
+    halves = F.expr("array(shiftleft(matched, shift), shiftrightunsigned(shiftrightunsigned(matched, 1), 63 - shift))")
+    pair = ["row_key", "doc_id", "item_id", "item_words"]
+    stretches = (
+        hits.select("*", F.posexplode(halves).alias("half", "bits"))
+        .groupBy(*pair, F.expr("item_position DIV 64 + half"))
+        .agg(
+            F.expr("min(start + bit_count((matched & -matched) - 1)) AS first_word"),
+            F.expr("max(start + length(bin(matched)) - 1) AS last_word"),
+            F.bit_count(F.bit_or("bits")).alias("n_matched"),
+        )
     )
+    figures = {"first_word": F.min, "last_word": F.max, "n_matched": F.sum}
+    summed = stretches.groupBy(*pair).agg(*[combine(name).alias(name) for name, combine in figures.items()])
     return summed.withColumn("coverage", F.col("n_matched") / F.col("item_words"))
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    n_words = batches.map_texts("text", lambda texts: pa.array(np.diff(_words(texts).bounds)), "long")
+    return benchmark.select("item_id", "text").distinct().withColumn("item_words", evaluated_once(n_words))
+
+
 def _seed_tables(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, Stored]:
-    """The seeds of the documents that the benchmark may have too, and all seeds of the benchmark."""
-    items = benchmark.select("item_id", "text").distinct()
-    item_names = {"position": "item_position", "n_words": "item_words", "context": "item_context"}
-    item_seeds = store(_seeds(items, overlap, _OUTSIDE_ITEM).withColumnsRenamed(item_names))
+    """The seeds of the documents that the benchmark may have too, and all seeds of the benchmark.
+
+    Documents get one more solid mask for each length of item that the spaced masks are too long for.
+    """
+    items, size, shortest = store(_items(benchmark)).rows, F.col("item_words"), min(map(len, overlap.masks))
+    short = dict(items.where(size < max(shortest, overlap.min_words)).groupBy(size).count().collect())
+    if n_unsearchable := sum(n_items for length, n_items in short.items() if length < overlap.min_words):
+        log.warning("%d benchmark item(s) have under %d words and are not searched", n_unsearchable, overlap.min_words)
+    masks = [*overlap.masks, *("1" * length for length in sorted(short) if length >= overlap.min_words)]
+
+    seeds = _seeds(items.where(size >= overlap.min_words), overlap, masks, _OUTSIDE_ITEM)
+    seeds = seeds.where(F.col("span") >= F.least(size, F.lit(shortest))).drop("span")
+    item_seeds = store(seeds.withColumnsRenamed({"position": "item_position", "context": "item_context"}))
     texts = docs.select("doc_id", row_key("text"), "text")
-    return store(_seeds(texts, overlap, _OUTSIDE_DOCUMENT, _bitmap(item_seeds))).rows, item_seeds
+    return store(_seeds(texts, overlap, masks, _OUTSIDE_DOCUMENT, _bitmap(item_seeds)).drop("span")).rows, item_seeds
 
 
 def _verified_hits(doc_seeds: DataFrame, item_seeds: Stored, overlap: Overlap) -> DataFrame:
@@ -142,41 +182,47 @@ def _verified_hits(doc_seeds: DataFrame, item_seeds: Stored, overlap: Overlap) -
 
 
 def _bitmap(seeds: Stored) -> Broadcast:
-    """At most ``MAX_BITMAP_BITS`` bits, as 64-bit words, in which the low bits of each seed pick one to set."""
+    """A blocked Bloom filter of at most ``MAX_BITMAP_BITS`` bits: each seed picks a 64-bit word and some bits in it."""
     n_words = min(MAX_BITMAP_BITS, _BITMAP_BITS_PER_SEED << seeds.n_rows.bit_length()) // 64
     word = F.shiftright("seed", 6).bitwiseAND(n_words - 1).alias("word")
-    filled = seeds.rows.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, int(seed & 63))")).alias("bits")).toArrow()
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {place}) & 63))" for place in _BIT_PICKERS))
+    filled = seeds.rows.groupBy(word).agg(F.bit_or(bits).alias("bits")).toArrow()
     bitmap = np.zeros(n_words, np.int64)
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return seeds.rows.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _seeds(rows: DataFrame, overlap: Overlap, outside: int, bitmap: Broadcast | None = None) -> DataFrame:
+def _seeds(
+    rows: DataFrame, overlap: Overlap, masks: Sequence[str], outside: int, bitmap: Broadcast | None = None
+) -> DataFrame:
     """One row per seed of each ``text`` that the bitmap lets through, with the hashes of the words around it."""
 
     def of_task(task_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in task_batches:
             for part in batches.text_slices(batch["text"]):
-                yield from _seed_rows(batch[part], overlap, outside, bitmap.value if bitmap else None)
+                yield from _seed_rows(batch[part], overlap, masks, outside, bitmap.value if bitmap else None)
 
     carried = [f"{name} {dtype}" for name, dtype in rows.drop("text").dtypes]
-    schema = ", ".join([*carried, "seed long, position long, n_words long, context array<long>"])
+    schema = ", ".join([*carried, "seed long, position long, span long, context array<long>"])
     return rows.withColumn("text", batches.valid_text("text")).mapInArrow(of_task, schema)
 
 
 def _seed_rows(
-    batch: pa.RecordBatch, overlap: Overlap, outside: int, bitmap: np.ndarray | None
+    batch: pa.RecordBatch, overlap: Overlap, masks: Sequence[str], outside: int, bitmap: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
-    words = batches.Words.from_lists(pc.utf8_split_whitespace(batch["text"]), _without_case_and_punctuation)
+    words = _words(batch["text"])
     hashes, carried = words.hashes(), batch.drop_columns("text")
-    for mask in overlap.masks:
+    for mask in masks:
         n_starts = max(len(hashes) - len(mask) + 1, 0)
         picked = [hashes[offset : offset + n_starts] for offset, used in enumerate(mask) if used == "1"]
         seeds = reduce(batches.extend_hash, picked, np.array([int(mask, 2)], np.uint64)).view(np.int64)
         if bitmap is None:
             wanted = np.arange(n_starts)
         else:
-            wanted = np.flatnonzero(bitmap.take(seeds >> 6 & len(bitmap) - 1) >> (seeds & 63) & 1)
+            filled = bitmap.take(seeds >> 6 & len(bitmap) - 1)
+            wanted = np.flatnonzero(filled)
+            for place in _BIT_PICKERS:
+                wanted = wanted[filled[wanted] >> (seeds[wanted] >> place & 63) & 1 == 1]
         text_ends = words.bounds[np.searchsorted(words.bounds, wanted, side="right")]
         wanted = wanted[wanted + len(mask) <= text_ends]
 
@@ -190,12 +236,20 @@ def _seed_rows(
             found = {
                 "seed": seeds[starts],
                 "position": starts - begin,
-                "n_words": end - begin,
+                "span": np.full(len(starts), len(mask)),
                 "context": batches.list_array(contexts.ravel(), np.arange(len(starts) + 1) * around.shape[1]),
             }
             yield pa.record_batch({name: carried[name].take(row) for name in carried.schema.names} | found)
 
 
+def _words(texts: pa.Array) -> batches.Words:
+    data, _ = batches.unpack(texts)
+    # No character of those scripts starts with a lower byte, or with the one that starts typographic punctuation.
+    if np.any(data[data >= 0xE0] != 0xE2):
+        texts = pc.replace_substring_regex(texts, _UNSPACED_CHARACTER, r" \0 ")
+    return batches.Words.from_lists(pc.utf8_split_whitespace(texts), _without_case_and_punctuation)
+
+
 def _without_case_and_punctuation(words: pa.Array) -> pa.Array:
     lowered = pc.utf8_lower(words)
     # Most words are only letters and digits, and are spared the costly pattern.

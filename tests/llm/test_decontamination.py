@@ -31,7 +31,7 @@ def brute_force(text: str, item: str) -> tuple | None:
         equal = [at for at, word in enumerate(theirs) if 0 <= at + shift < len(ours) and ours[at + shift] == word]
         for first in equal:
             window = [at for at in equal if first <= at < first + 16]
-            if len(window) >= min(13, len(theirs)) >= 7:
+            if len(window) >= min(13, len(theirs)) >= 4:
                 pairs |= {(at + shift, at) for at in window}
     if not pairs:
         return None
@@ -92,6 +92,18 @@ def test_an_item_is_found_although_other_items_have_all_its_seeds(spark):
     assert_rows(decontamination.remove_contaminated(docs, benchmark(spark, items)).select("doc_id"), [(2,)])
 
 
+def test_short_long_and_unspaced_items_are_found_and_too_short_ones_reported(spark, caplog):
+    question = "一辆汽车每小时行驶六十公里，三小时一共能行驶多少公里？"
+    long_item = prose("long item", 200, "south")
+    items = benchmark(spark, [(1, "What is the capital of France?"), (2, question), (3, "yes or no"), (4, long_item)])
+    texts = ["what is the capital of france", f"请问{question}答案是"]
+    texts += ["what is the capital of Spain", "yes or no", long_item]
+    found = decontamination.find_overlaps(documents(spark, enumerate(map(hidden, texts))), items)
+    assert_rows(found, [(0, 1, 6, 12, 17, 6, 1.0), (1, 2, 25, 14, 38, 25, 1.0), (4, 4, 200, 12, 211, 200, 1.0)])
+    assert "1 benchmark item(s) have under 4 words" in caplog.text
+    assert_rows(decontamination.unsearchable_items(items), [(3, "yes or no", 3)])
+
+
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
     flagged = decontamination.flag_contaminated(documents(spark, ITEMS[:1]), benchmark(spark, []))
     assert_rows(flagged, [(0, False, 0, 0.0)])
