@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,28 @@ def test_the_l1_penalty_zeroes_uninformative_weights():
     assert np.flatnonzero(sparse.any(axis=1)).tolist() == [0, 1] and sparse[0, 0] > 0 > sparse[0, 1]
 
 
+def test_the_weights_match_ftrl_worked_out_number_by_number():
+    training, chance = language_id.Training(epochs=1, min_updates=0), np.random.default_rng(5)
+    examples = [(chance.choice(9, 3, replace=False), chance.random(3), chance.integers(3)) for _ in range(40)]
+    pulls, squares = Counter(), Counter()
+
+    def weight(cell: tuple) -> float:
+        excess = math.copysign(max(abs(pulls[cell]) - training.l1, 0), pulls[cell])
+        return -excess / ((training.beta + math.sqrt(squares[cell])) / training.alpha + training.l2)
+
+    for index in np.random.default_rng(training.seed).permutation(len(examples)):
+        buckets, values, truth = examples[index]
+        odds = [math.exp(sum(weight((bucket, lang)) * x for bucket, x in zip(buckets, values))) for lang in range(3)]
+        for (bucket, value), lang in product(zip(buckets, values), range(3)):
+            cell, gradient = (bucket, lang), value * (odds[lang] / sum(odds) - (lang == truth))
+            sigma = (math.sqrt(squares[cell] + gradient**2) - math.sqrt(squares[cell])) / training.alpha
+            pulls[cell] += gradient - sigma * weight(cell)
+            squares[cell] += gradient**2
+
+    fitted = language_id.follow_the_regularised_leader(examples, 3, training)
+    np.testing.assert_allclose(fitted[:9].ravel(), list(map(weight, product(range(9), range(3)))), atol=1e-4)
+
+
 def test_the_temperature_undoes_overconfidence():
     nine_in_ten_right = [(np.array([0]), np.array([1.0]), int(n % 10 == 0)) for n in range(2000)]
     temperature = language_id.fit_temperature(np.array([[3 * np.log(9), 0.0]]), nine_in_ten_right)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -38,6 +40,30 @@ def test_gradients_match_finite_differences():
         assert np.sum(gradient * step) == pytest.approx(slope, rel=1e-4), name
 
 
+def test_scores_match_attention_worked_out_passage_by_passage():
+    random = np.random.default_rng(1)
+    shapes = classifier.initial_weights(classifier.Training(encoding_size=4, attention_size=3), random)
+    weights = {name: random.normal(0, 0.5, value.shape) for name, value in shapes.items()}
+
+    def sigmoid(value: float) -> float:
+        return 1 / (1 + math.exp(-value))
+
+    def plain(passages: list[str]) -> dict:
+        features = [classifier.passage_features(pa.array([passage]))[0][0] for passage in passages]
+        codes = [np.tanh(own @ weights["encoder"] + weights["encoder_bias"]) for own in features]
+        units = list(zip(weights["attention"], weights["content"].T, weights["gate"].T))
+        odds = [math.exp(sum(w * math.tanh(code @ v) * sigmoid(code @ u) for w, v, u in units)) for code in codes]
+        logit = sum(odd * (code @ weights["output"]) for odd, code in zip(odds, codes)) / sum(odds)
+        score = pytest.approx(sigmoid(logit + weights["output_bias"][0]))
+        return {"score": score, "n_passages": len(passages), "key_passage": odds.index(max(odds))}
+
+    bags = [[""], ["Short!"], *([prose((size, n), 64, "south") for n in range(size)] for size in (1, 2, 7))]
+    texts = pa.array(" ".join(bag) for bag in bags)
+    assert classifier.QualityModel(weights).score_batch(texts).to_pylist() == list(map(plain, bags))
+    all_tied = classifier.QualityModel(weights | {"attention": np.zeros(3)})
+    assert all_tied.score_batch(texts).field("key_passage").to_pylist() == [0] * len(bags)
+
+
 def test_passages_cover_a_text_and_do_not_depend_on_its_neighbours():
     texts = ["", f"  {prose(1, 130)} same ", "same same", " \n", prose(2, 64)]
     features, bounds = classifier.passage_features(pa.array(texts))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import duckdb
 import numpy as np
 import pytest
@@ -40,6 +42,20 @@ def test_counts_of_hand_worked_texts(spark):
     assert not {"Exchange", "Python"} & set(physical_plan(measured).replace("ArrowEval", "").split())
 
 
+def test_counts_match_plain_python(corpus):
+    def counts(text: str) -> tuple:
+        words = [word.decode() for word in text.encode().split()]
+        lines = [line for line in text.encode().split(b"\n") if line.split()]
+        windows = list(zip(words, words[1:], words[2:]))
+        seen = Counter(windows)
+        repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+        n_symbols, failed = sum(map(text.count, "#*$%&|<>")), len(words) < 50 or 2 * len(repeated) > len(words)
+        return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
+
+    measured = quality_rules.measure(corpus).drop("lang", "source", "row_key", "n_lines")
+    assert_rows(measured, [(row.doc_id, *counts(row.text or "")) for row in corpus.collect()])
+
+
 def test_texts_exactly_on_the_base_limits_pass(spark):
     def text(n_unique: int, n_repeated: int) -> str:
         return " ".join([*map(str, range(n_unique)), *["again"] * n_repeated])
