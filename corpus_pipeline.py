@@ -10,6 +10,7 @@ ones included. Any column may be null, texts are read whole at any length, and n
 from __future__ import annotations
 
 import argparse
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,13 +32,15 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality_rules.keep_good(docs)
 
 
-def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those for which no language of the corpus is more likely than not.
+def filter_by_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the texts for which one of ``languages``, by default any of the corpus, is more likely than not.
 
     The verdict rests on the text alone: a null or wrong ``lang`` drops nothing, and repeated rows stay or go together.
     """
     _use_small_batches(spark)
-    return language_id.fit(docs).keep_identified(docs)
+    return language_id.fit(docs).keep_identified(docs, languages=languages)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,13 +53,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a passage of the ``benchmark`` table. Null and empty texts stay."""
+    """Drop every row that holds a passage of the ``benchmark`` table, also one of exactly the least length.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     _use_small_batches(spark)
     return decontamination.remove_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``token_ids``, and ``lossless`` if they decode to the text. Null is empty."""
+    """Per row: ``doc_id``, ``n_tokens``, ``token_ids``, and ``lossless`` if they decode to the text.
+
+    A null text counts as empty. Repeated rows are each encoded alike, and of equal merges the leftmost comes first.
+    """
     _use_small_batches(spark)
     return bpe.round_trip(docs, bpe.Vocabulary.from_file()).drop("decoded")
 
@@ -75,8 +84,8 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of a folder.
+def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table of a folder, keeping all its languages or only the given ones.
 
     Each stage is written as Parquet to the shared checkpoint folder and read back, so a lost executor repeats only
     tasks of the current one. Those files last until the application ends. The session's settings are left as they were.
@@ -85,8 +94,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     try:
         for name, stage in STAGES:
             path = scratch_path(spark, name)
+            options = {"languages": languages} if stage is filter_by_language else {}
             with discarding_intermediates():
-                result = stage(spark, docs, sf_dir)
+                result = stage(spark, docs, sf_dir, **options)
                 result.write.parquet(path)
             docs = spark.read.schema(result.schema).parquet(path)
     finally:
@@ -100,8 +110,9 @@ def main() -> None:
     parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for the token ids, as Parquet; it must not exist yet")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--languages", nargs="+", metavar="LANG", help="keep only texts identified as one of these")
     arguments = parser.parse_args()
-    run(build_session(arguments.master), arguments.data_dir).write.parquet(arguments.output)
+    run(build_session(arguments.master), arguments.data_dir, arguments.languages).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
