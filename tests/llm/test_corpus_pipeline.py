@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -50,6 +52,21 @@ def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, tmp_pat
     assert_rows(result.select("doc_id", "lossless"), [(number, True) for number in survivors])
 
 
+@pytest.mark.parametrize(("name", "removed"), [("near_dedup", [1007]), ("decontamination", []), ("bpe", [])])
+def test_a_later_stage_takes_odd_rows_on_its_own(spark, tmp_path, set_conf, name, removed):
+    set_conf(corpus_pipeline.ARROW_BATCH_SETTING, "64m")
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_rows()), write_corpus(spark, tmp_path, []))
+    left = Counter(row[0] for row in odd_rows()) - Counter(removed)
+    assert_rows(result.select("doc_id"), [(number,) for number in left.elements()])
+
+
+def test_only_the_chosen_languages_stay_also_among_odd_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:2])
+    unambiguous = [row for row in odd_rows() if row[0] not in (1003, 1005)]
+    kept = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, CLEAN + unambiguous), languages=["south", "east"])
+    assert_rows(kept.select("doc_id"), [(number,) for number, _, lang in CLEAN if lang != "north"])
+
+
 def test_no_documents_in_give_none_out(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
     assert result.columns == ["doc_id", "n_tokens", "token_ids", "lossless"] and result.collect() == []
