@@ -101,7 +101,9 @@ def _gnu_templates(name: str, kind: str) -> list[Template]:
         notice = f"licensed under the GNU {kind} General Public License, version {version}"
         header = _GNU_HEADER.format(kind=kind, version=version)
         templates += [Template(name, text, f"GNU {kind} {version}", other_kinds) for text in (notice, header)]
-        templates.append(Template(name, f"under the {family} version {version}", f"{family} {version}", other_kinds))
+        # A bare digit after the abbreviation may just number the next paragraph.
+        telling = f"{family} {version}" if "." in version else f"{family} version {version}"
+        templates.append(Template(name, f"under the {family} version {version}", telling, other_kinds))
     return templates
 
 

@@ -68,13 +68,14 @@ def test_every_template_is_told_from_all_others():
         ("Licensed under the GNU Lesser General Public License, version 2", ["LGPL-2.0"]),
         ("Licensed under the GNU Affero General Public License, version 2", []),
         ("Released under the GPLv3, parts under the LGPL v2.1 licence", ["GPL-3.0", "LGPL-2.1"]),
+        ("It can be combined with software under the GPL. (2) Next", []),
         ("CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
         ("available under the Creative Commons Attribution-ShareAlike License 4.0", ["CC-BY-SA-4.0"]),
         ("Creative Commons Attribution Non-Commercial No Derivative Works 3.0", ["CC-BY-NC-ND-3.0"]),
         ("// SPDX-License-Identifier: mit\nOR not", ["MIT"]),
         ("SPDX-License-Identifier: (GPL-2.0-only WITH Some-note) OR CC-BY-4.0 */", ["GPL-2.0", "CC-BY-4.0"]),
     ],
-    ids=range(16),
+    ids=range(17),
 )
 def test_near_misses(text, expected):
     assert names_in(text) == expected
