@@ -12,7 +12,7 @@ from panelwash.operators.duplicates import merge_readings
 from panelwash.operators.selection import filter_variables
 from panelwash.schema import MERGED_COLUMNS, RAW_COLUMNS, SERIES, numeric_time_type, require_readings
 from panelwash.skew import OrderedGroups
-from panelwash.skew.ranges import MAX_PARTS, merge_in_order
+from panelwash.skew.ranges import MAX_PARTS, Layout, merge_in_order
 
 TimeOrder = Callable[[Column], Column]
 
@@ -64,11 +64,10 @@ def merge_and_sort(
     ``n_readings``, even roughly, saves counting them.
     """
     rows, order = _with_order(readings, time_order)
+    rows = rows.where(has_full_key())
     ordered = merge_in_order(
-        rows.where(has_full_key()),
-        SERIES,
-        order,
-        total_rows=readings.count() if n_readings is None else n_readings,
+        rows,
+        Layout.of(rows, SERIES, order, readings.count() if n_readings is None else n_readings),
         merge=lambda tied, by, *carried: merge_readings(tied, by, *further, *carried),
         revise=revise,
         results=("value_numeric", "value", *keep),

@@ -16,7 +16,7 @@ from panelwash.operators.outliers import mask_outliers
 from panelwash.operators.series import TIME_ORDER, numeric_order, with_time_order
 from panelwash.schema import KEY, SERIES, numeric_time_type
 from panelwash.skew.joins import look_up, store
-from panelwash.skew.ranges import merge_in_order
+from panelwash.skew.ranges import Layout, merge_in_order
 from panelwash.sources.batch_table import IS_NEW, BatchTable
 from panelwash.sources.scratch import discarding_intermediates
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
@@ -37,10 +37,15 @@ class MergedTable(BatchTable):
         if self.has_applied(*batches):
             return
         tallies = as_tallies(readings, F.col("src_order").alias("last_order"), F.lit(True).alias(IS_NEW))
-        tallies, n_rows = _beside_stored(tallies, self.lookup(tallies)) if self.version else (tallies, readings.count())
+        if self.version:
+            # The stored rows that join in have the batch's own keys, so its layout suits them too.
+            batch = store(tallies)
+            layout = Layout.of(batch.rows, SERIES, ["time"], batch.n_rows)
+            tallies = _beside_stored(batch.rows, self.lookup(batch.rows))
+        else:
+            layout = Layout.of(tallies, SERIES, ["time"], readings.count())
         merge = _merging(F.max("last_order").alias("last_order"))
-        results = (*_TALLY, "last_order")
-        merged = merge_in_order(tallies, SERIES, ["time"], total_rows=n_rows, merge=merge, results=results)
+        merged = merge_in_order(tallies, layout, merge=merge, results=(*_TALLY, "last_order"))
         self.commit(self.write(merged.where("touched").drop("touched"), is_sorted=True), *batches)
 
 
@@ -72,16 +77,15 @@ class CleanedTable(BatchTable):
         tallies = as_tallies(readings, F.lit(None).cast("double").alias("cleaned"), F.lit(True).alias(IS_NEW))
         if self.version:
             stored = self.lookup(tallies, SERIES).withColumn("cleaned", F.col("value_numeric"))
-            tallies, n_rows = _beside_stored(tallies, stored)
+            touched = store(_beside_stored(tallies, stored))
+            tallies, n_rows = touched.rows, touched.n_rows
         else:
             n_rows = readings.count()
 
         ordered, order = with_time_order(tallies, numeric_order(time_type))
         cleaned = merge_in_order(
             ordered,
-            SERIES,
-            order,
-            total_rows=n_rows,
+            Layout.of(ordered, SERIES, order, n_rows),
             merge=_merging(F.max("cleaned").alias("old_value_numeric")),
             revise=lambda series: impute(mask_outliers(series, self._policy), self._method),
             results=(*_TALLY, "old_value_numeric"),
@@ -100,10 +104,8 @@ class CleanedTable(BatchTable):
         return look_up(rows, store(revised), SERIES).select(*KEY, "value_numeric", *columns)
 
 
-def _beside_stored(tallies: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
-    """New and stored tallies together, and their number. They are set aside, so that the table is read only once."""
-    both = store(tallies.unionByName(stored.withColumn(IS_NEW, F.lit(False)).select(*tallies.columns)))
-    return both.rows, both.n_rows
+def _beside_stored(tallies: DataFrame, stored: DataFrame) -> DataFrame:
+    return tallies.unionByName(stored.withColumn(IS_NEW, F.lit(False)).select(*tallies.columns))
 
 
 def _merging(history: Column) -> Callable[..., DataFrame]:

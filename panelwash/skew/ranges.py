@@ -39,6 +39,8 @@ class Layout:
     Where there are cuts, a key in ``starts`` ends with a chunk number, so an oversized group spans several parts.
     """
 
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
     limit: int
     cuts: Cuts | None = None
     starts: pa.StructArray | None = None
@@ -51,7 +53,7 @@ class Layout:
         """
         limit = group_limit(rows.sparkSession, total_rows)
         if total_rows <= limit:
-            return cls(limit)
+            return cls(tuple(keys), tuple(order), limit)
         n_parts = _count_parts(rows.sparkSession, total_rows, limit)
         n_wanted = min(_SAMPLES_PER_PART * n_parts, MAX_FETCHED_GROUPS)
         seen_at_limit = min(limit, max(SAMPLES_AT_LIMIT, n_wanted * limit // total_rows))
@@ -63,7 +65,8 @@ class Layout:
         groups = groups.withColumn("_seen", F.greatest("_seen", step))
         fetched = groups.toArrow().sort_by([(key, "ascending") for key in keys])
         cuts = Cuts.of(groups, fetched, keys, order, limit)
-        return cls(limit, cuts, _part_starts(fetched, [*keys] if cuts is None else [*keys, CHUNK], n_parts))
+        starts = _part_starts(fetched, [*keys] if cuts is None else [*keys, CHUNK], n_parts)
+        return cls(tuple(keys), tuple(order), limit, cuts, starts)
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``PART`` and move it to the partition of that number."""
@@ -75,16 +78,14 @@ class Layout:
 
 def merge_in_order(
     rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
+    layout: Layout,
     *,
-    total_rows: int,
     merge: Callable[..., DataFrame],
     revise: Callable[[OrderedGroups], OrderedGroups] = lambda groups: groups,
     results: Sequence[str],
     final_order: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge tied rows, ``revise`` each group, and sort by ``keys`` and ``order`` within and across partitions.
+    """Merge tied rows, ``revise`` each group, and sort by the layout's keys and order, also across partitions.
 
     ``merge(rows, by, *aggregates)`` must give one row per value of ``by``, with those further aggregates. ``revise``
     must keep all rows. The keys, the order and the columns ``results`` are returned; ``final_order`` sorts each group
@@ -93,20 +94,21 @@ def merge_in_order(
     Ordinary groups take one shuffle for all this. Oversized ones are finished first, chunk by chunk, and then ride
     along in that shuffle as rows without values, only to get their place.
     """
-    layout, final_order = Layout.of(rows, keys, order, total_rows), final_order or order
+    keys, order = layout.keys, layout.order
 
     def in_one_shuffle(rows: DataFrame, group: tuple[str, ...], *carried: Column) -> DataFrame:
         merged = merge(layout.partition(rows), (*group, *order), *carried)
-        revised = revise(OrderedGroups(group, tuple(order), merged, limit=layout.limit))
-        return revised.whole.sortWithinPartitions(*group, *final_order)
+        revised = revise(OrderedGroups(group, order, merged, limit=layout.limit))
+        return revised.whole.sortWithinPartitions(*group, *(final_order or order))
 
+    # The part is the same throughout a task. It comes last, because a sort is fastest on its first column.
     if layout.cuts is None:
-        return in_one_shuffle(rows, (PART, *keys)).select(*keys, *order, *results)
+        return in_one_shuffle(rows, (*keys, PART)).select(*keys, *order, *results)
 
     oversized = revise(OrderedGroups.along(rows, keys, order, layout.cuts, layout.limit, merge)).chunked
     finished = oversized.select(*keys, CHUNK, *order, F.struct(*results).alias("_finished"))
     together = layout.cuts.uncut(rows).withColumn(CHUNK, F.lit(0)).unionByName(finished, allowMissingColumns=True)
-    ordered = in_one_shuffle(together, (PART, *keys, CHUNK), F.first("_finished").alias("_finished"))
+    ordered = in_one_shuffle(together, (*keys, CHUNK, PART), F.first("_finished").alias("_finished"))
     return ordered.withColumn("_result", F.coalesce("_finished", F.struct(*results))).select(*keys, *order, "_result.*")
 
 

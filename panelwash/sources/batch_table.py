@@ -112,10 +112,11 @@ class BatchTable:
             options = {"maxRecordsPerFile": FILE_ROWS, "parquet.page.row.count.limit": PAGE_ROWS} | options
             rows = rows if is_sorted else rows.orderBy(*self._key)
         rows.write.format(self._format).options(**options).partitionBy(*partition_by).save(path)
+        n_bytes = self._files.size(path)
         if self._key:
             written = self._spark.read.load(path, self._format, rows.schema, **options)
-            self._files.create(child(path, _KEY_RANGES), _as_bytes(measure_files(written, self._key)))
-        return Part(folder, self.version + 1, rows.schema.jsonValue(), self._files.size(path))
+            self._files.create(child(path, _KEY_RANGES), _as_bytes(measure_files(written, self._key, n_bytes)))
+        return Part(folder, self.version + 1, rows.schema.jsonValue(), n_bytes)
 
     def commit(self, part: Part, *batches: object, **notes: object) -> None:
         """The second half of :meth:`apply`."""

@@ -18,6 +18,9 @@ from panelwash.skew.joins import total_bytes
 
 MAX_PUSHED_RANGES = 32
 
+# Below this size, one task measures all files sooner than a shuffle would.
+_ONE_TASK_BYTES = 2**20
+
 
 class Box(NamedTuple):
     """The lowest and the highest value of each key column among some rows."""
@@ -31,9 +34,11 @@ class Box(NamedTuple):
         return all(low <= other_high and other_low <= high for low, high, other_low, other_high in sides)
 
 
-def measure_files(files: DataFrame, key: Sequence[str]) -> pa.Table:
-    """One row per ``file`` of a Parquet source, with the ``low`` and ``high`` of its box. Only keys are read."""
+def measure_files(files: DataFrame, key: Sequence[str], n_bytes: int) -> pa.Table:
+    """One row per ``file`` of a source of ``n_bytes``, with the ``low`` and ``high`` of its box. Only keys are read."""
     complete = files.select(F.col("_metadata.file_name").alias("file"), *key).dropna()
+    if n_bytes <= _ONE_TASK_BYTES:
+        complete = complete.coalesce(1)
     return complete.groupBy("file").agg(*_corners(key)).toArrow()
 
 
