@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, compress, groupby, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from panelwash.llm import batches
 from panelwash.llm.markup import FURNITURE_TAGS, HEADINGS, Element, Line, strip_markup
 
+_PAGE_TAGS = ("body", "center", "form")
+_CELL_TAGS = ("td", "th")
 _MENU_LINKS = 4
 _HEADLINE_BOX_LINES = 3
 
@@ -39,8 +41,8 @@ _ARTICLE_CHARS_WITH_HEADING, _ARTICLE_CHARS = 40, 400
 class LineBlocks:
     """``window`` lines make a block, and a plateau surges when a block reaches ``surge_share`` of the page's highest.
 
-    The weights are those of link text, of text outside the ``<article>`` of a page that has one, and of a box that
-    opens with a headline.
+    The weights are those of link text, of text outside the ``<article>`` of a page that has one, and of the text that
+    follows on from a headline.
     """
 
     window: int = 3
@@ -96,61 +98,82 @@ class _Page:
         for number, length in enumerate(self.lengths):
             if length:
                 self.boxes[lines[number].element.container].append(number)
-        for numbers in self.boxes.values():
-            if self._opening(numbers) == "h1":
-                for number in numbers:
-                    self.lengths[number] *= settings.headline_weight
+        fullest = max(self.boxes.values(), key=self._mass, default=[])
+        self.body = self._body_around(fullest) if fullest else range(0)
+        self.peak = max(fullest, key=self.lengths.__getitem__, default=0)
 
     def lay_out(self) -> tuple[list[str], list[float]]:
         """The text and weighted length of each line, with blank lines between those that lie apart."""
-        body, counted = self._body_and_counted_lines()
-        wide, texts, lengths = 2 * self.settings.window, [], []
+        counted = [number for number, length in enumerate(self.lengths) if length and not self._interrupts(number)]
+        wide, boost, laid_out = 2 * self.settings.window, 1.0, []
         for above, below in pairwise([-1, *counted, len(self.lines)]):
-            is_edge = above < 0 or below == len(self.lines)
-            gap = [""] * (wide if is_edge else self._blanks_between(above, below, body))
-            if len(gap) == wide:
-                gap += [line.text for line in self.lines[above + 1 : below]]
-            texts += gap + [line.text for line in self.lines[below : below + 1]]
-            lengths += [0.0] * len(gap) + self.lengths[below : below + 1]
-        return texts, lengths
-
-    def _body_and_counted_lines(self) -> tuple[range, list[int]]:
-        """The lines of the fullest box, in which tables and figures are no gaps; and all lines that count.
-
-        A suspect box within the fullest one interrupts its text, and does not count.
+            n_blanks = self._blanks_between(above, below) if above >= 0 and below < len(self.lines) else wide
+            laid_out += [("", 0.0)] * n_blanks
+            if n_blanks == wide:
+                laid_out += [(line.text, 0.0) for line in self.lines[above + 1 : below]]
+                boost = 1.0
+            if below < len(self.lines):
+                boost = self.settings.headline_weight if self._block(below) == "h1" else boost
+                laid_out.append((self.lines[below].text, boost * self.lengths[below]))
+        return [text for text, _ in laid_out], [length for _, length in laid_out]
+
+    def _body_around(self, fullest: list[int]) -> range:
+        """The lines of the fullest box, in which tables and figures are no gaps.
+
+        A box without the headline is only a part. Boxes named like it then join in, as does a headline just above.
         """
-        if not self.boxes:
-            return range(0), []
-        own = max(self.boxes.values(), key=lambda numbers: sum(self.lengths[number] for number in numbers))
-        box, peak = self.lines[own[0]].element.container, max(own, key=self.lengths.__getitem__)
-        body = range(own[0], own[-1] + 1) if box is None or box.tag in ("body", "center", "form") else box.lines
-
-        def interrupts(number: int) -> bool:
-            suspect = self.lines[number].element.suspect
-            return number in body and suspect is not None and peak not in suspect.lines
-
-        return body, [number for number, length in enumerate(self.lengths) if length and not interrupts(number)]
-
-    def _blanks_between(self, above: int, below: int, body: range) -> int:
+        box = self.lines[fullest[0]].element.container
+        if box is None or box.tag in _PAGE_TAGS:
+            cells = takewhile(lambda line: line.element.block in _CELL_TAGS, self.lines[fullest[-1] + 1 :])
+            own = range(fullest[0], fullest[-1] + 1 + len(list(cells)))
+        else:
+            own = box.lines
+        headlines = [number for number in range(own.stop) if self.lengths[number] and self._block(number) == "h1"]
+        if box is None or (headlines and headlines[-1] in own):
+            return own
+        below, is_part = headlines[-1] if headlines else -1, box.has_name and not box.in_article
+        alike = [other for other in self.boxes if is_part and other and other.layout == box.layout]
+        parts = [own, *(other.lines for other in alike if other is not box and other.lines.stop > below)]
+        start, stop = min(part.start for part in parts), max(part.stop for part in parts)
+        if headlines and self._block(start) not in HEADINGS and self._leads_to(headlines[-1], start):
+            start = min(start, headlines[-1])
+        return range(start, stop)
+
+    def _leads_to(self, headline: int, number: int) -> bool:
+        """Whether a headline has no article in its own box, and no menu between it and a line."""
+        is_alone = len(self.boxes[self.lines[headline].element.container]) <= _HEADLINE_BOX_LINES
+        return is_alone and self.lengths[headline:number].count(0) < self.settings.window
+
+    def _interrupts(self, number: int) -> bool:
+        """Whether a line stands in a suspect box amid the text of another."""
+        suspect = None if self._block(number) == "h1" else self.lines[number].element.suspect
+        return number in self.body and suspect is not None and self.peak not in suspect.lines
+
+    def _blanks_between(self, above: int, below: int) -> int:
         """None where text flows on, one window where it may, and two where the layout plainly changes."""
         upper, lower, window = self.lines[above].element, self.lines[below].element, self.settings.window
-        if upper.container is lower.container or (above in body and below in body):
+        if upper.container is lower.container or (above in self.body and below in self.body):
             return 0
-        ours, theirs = self.boxes[upper.container], self.boxes[lower.container]
-        openings = self._opening(ours), self._opening(theirs)
-        leads_in = openings[0] == "h1" and len(ours) <= _HEADLINE_BOX_LINES and below in body
-        if (leads_in or upper.block in HEADINGS) and lower.block != "h1" and below - above <= window:
+        if lower.block == "h1":
+            return 2 * window
+        if upper.block in HEADINGS and below - above <= window:
             return 0
+        ours, theirs = self.boxes[upper.container], self.boxes[lower.container]
+        openings, are_long = (self._block(ours[0]), self._block(theirs[0])), (len(ours) > 1, len(theirs) > 1)
         if upper.layout != lower.layout:
-            return 2 * window
-        sizes = len(ours) > 1, len(theirs) > 1
+            is_complete = openings[0] == "h1" or upper.in_article or lower.in_article
+            return window if all(are_long) and not is_complete else 2 * window
         opens_alike = openings[0] == openings[1] or openings == ("h1", "h2")
-        if not upper.in_article and (upper.container.has_name or (opens_alike and sizes[0] == sizes[1])):
+        if opens_alike and are_long[0] == are_long[1] and not upper.in_article:
             return 0
-        return window if all(sizes) else 2 * window
+        return window if all(are_long) or upper.container.has_name else 2 * window
+
+    def _mass(self, numbers: list[int]) -> float:
+        boost = self.settings.headline_weight if self._block(numbers[0]) == "h1" and len(numbers) > 1 else 1
+        return boost * sum(self.lengths[number] for number in numbers)
 
-    def _opening(self, numbers: list[int]) -> str:
-        return self.lines[numbers[0]].element.block
+    def _block(self, number: int) -> str:
+        return self.lines[number].element.block
 
 
 def _weighted_lengths(lines: list[Line], settings: LineBlocks) -> list[float]:
@@ -166,24 +189,32 @@ def _weighted_lengths(lines: list[Line], settings: LineBlocks) -> list[float]:
             return n_chars >= _ARTICLE_CHARS_WITH_HEADING
         return n_chars >= _ARTICLE_CHARS and box.tag not in FURNITURE_TAGS
 
-    def length(line: Line, in_menu: bool) -> float:
-        element = line.element
-        if in_menu or element.is_byline or (element.suspect and not could_be_article(element.suspect)):
+    def length(line: Line, following: Line, in_menu: bool) -> float:
+        element, below = line.element, following.element
+        is_furniture = element.suspect is not None and not could_be_article(element.suspect)
+        # A headline in a page's header is the article's if running text follows it at once.
+        heads_text = element.block == "h1" and below.block == "p" and below.suspect is None and not line.n_links
+        if in_menu or element.is_byline or (is_furniture and not heads_text):
             return 0.0
         weight = element.weight * (settings.outside_weight if has_article and not element.in_article else 1)
         return weight * (len(line.text) - line.link_chars * (1 - settings.link_weight))
 
-    return list(map(length, lines, _menu_entries(lines)))
+    return list(map(length, lines, lines[1:] + lines[-1:], _menu_entries(lines)))
 
 
 def _menu_entries(lines: list[Line]) -> list[bool]:
-    """A run of lines with nothing but links is a menu, unless it is short and follows text of its own box."""
+    """A run of lines with nothing but links is a menu, unless it is short and follows text of its box or table."""
     entries: list[bool] = []
     for only_links, run in groupby(lines, lambda line: line.only_links and line.element.block not in HEADINGS):
         run = list(run)
-        box = run[0].element.container
-        follows_text = bool(entries) and lines[len(entries) - 1].element.container is box
-        is_cited = follows_text and (run[0].element.block == "p" or (box is not None and box.tag != "body"))
-        is_long = sum(line.n_links for line in run if line.element.container is box) >= _MENU_LINKS
-        entries += [only_links and (is_long or not is_cited or line.element.container is not box) for line in run]
+        cited = [only_links and bool(entries) and _continues(lines[len(entries) - 1], line) for line in run]
+        is_short = sum(line.n_links for line in compress(run, cited)) < _MENU_LINKS
+        entries += [only_links and not (is_cited and is_short) for is_cited in cited]
     return entries
+
+
+def _continues(text: Line, links: Line) -> bool:
+    box = links.element.container
+    if text.element.container is box:
+        return links.element.block == "p" or (box is not None and box.tag not in _PAGE_TAGS)
+    return text.element.block in _CELL_TAGS and links.element.block in _CELL_TAGS

@@ -123,7 +123,7 @@ class _Reader:
         if tag == "br":
             self.add_text(" ")
         elif tag not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-            self._stack.append(_child(self._stack[-1], tag, attributes, len(self.lines)))
+            self._stack.append(_child(self._stack[-1], tag, attributes, self.lines))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -155,7 +155,7 @@ class _Reader:
         self._open_tags[element.tag] -= 1
 
 
-def _child(parent: Element, tag: str, attribute_text: str, first_line: int) -> Element:
+def _child(parent: Element, tag: str, attribute_text: str, earlier: list[Line]) -> Element:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
     naming = _MODIFIER.sub("", " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes))
     names = [frozenset(part.lower() for part in _NAME_PART.findall(name)) for name in naming.split()]
@@ -171,7 +171,7 @@ def _child(parent: Element, tag: str, attribute_text: str, first_line: int) -> E
     inline_furniture = is_furniture and tag in ("a", "ins", "span") and parent.block != "pre" and parent.tag != "code"
     child = Element(
         tag,
-        range(first_line, first_line),
+        range(len(earlier), len(earlier)),
         has_name=bool(words),
         block=tag if tag in _BLOCKS else parent.block,
         container=parent.container,
@@ -185,9 +185,11 @@ def _child(parent: Element, tag: str, attribute_text: str, first_line: int) -> E
     )
     if tag == "a" and "href" in attributes:
         child.link = child
-    # A section is a part of the text around it, and no box of its own.
-    if tag in _CONTAINERS and not parent.in_article and (tag != "section" or is_furniture or "class" in attributes):
-        child.container, child.layout = child, hash((parent.layout, tag, words))
+    # A section that follows text of its box is a part of that text, and no box of its own.
+    follows_text = bool(earlier) and earlier[-1].element.container is parent.container
+    if tag in _CONTAINERS and not parent.in_article and (tag != "section" or is_furniture or not follows_text):
+        styling = "".join(_NAME_PART.findall(attributes.get("class", ""))) or words
+        child.container, child.layout = child, hash((parent.layout, tag, styling))
     if tag in _BLOCKS and not article_header and (is_furniture or hints or tag == "form"):
         child.weight = max(parent.weight * (_FURNITURE_WEIGHT if is_furniture else _HINTED_WEIGHT), _LEAST_WEIGHT)
         child.suspect = child if is_furniture or tag == "form" else parent.suspect

@@ -44,9 +44,16 @@ LAYOUTS = {
     "unnamed comment": f"<div>{BODY}</div><div><p>{NOTICE}</p></div><div><p>Someone</p><p>{COMMENT}</p></div>",
     "longer comment": f"<div>{BODY}</div><div><p>{NOTICE}</p></div><div><p>{REMARK}</p></div>",
     "comments inside": f'<article>{BODY}<div id="comments"><h3>Replies</h3><p>{REMARK}</p></div></article>',
-    "split by an advert": f"""<div><h2>{BLOCKS[0]}</h2><p>{"<p>".join(BLOCKS[1:4])}</div><div class="ad-slot">Buy</div>
+    "split by an advert": f"""<div><h1>{BLOCKS[0]}</h1><p>{"<p>".join(BLOCKS[1:4])}</div><div class="ad-slot">Buy</div>
         <div><p>{"<p>".join(BLOCKS[4:])}</div><div>{NOTICE}</div>""",
-    "headline and lead": f'<div id=a><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}</div><div id=b><p>{"<p>".join(BLOCKS[2:])}',
+    "headline and lead": f'<div id=a><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}</div><article><p>{"<p>".join(BLOCKS[2:])}',
+    "a box per kind": """<div id=page><h1>{}</h1><div class=intro><p>{}</div><div class=text><p>{}<p>{}</div>
+        <div class=quote>{}</div><div class=text id=last><p>{}</div></div><div>Imprint</div>""".format(*BLOCKS),
+    "grid": f"<div class=row><p>{NOTICE}</div><div class=row>{BODY}</div><div class=row><p>Imprint</div>",
+    "styled sections": """<main><h1>{}</h1><section class=a><p>{}<p>{}</section><section class=b><p>{}<p>{}</section>
+        <section class=c><p>{}</section></main><section class=d><p>Imprint</section>""".format(*BLOCKS),
+    "headline in a header": f'<div class="page-header"><h1>{BLOCKS[0]}</h1></div><div>{PARAGRAPHS}</div>',
+    "sections of the page": f"<section>{BODY}</section><div>{NOTICE}</div><section><p>{COMMENT}</section>",
     "titled menu": f"<div><h3>Sections</h3>{MENU}</div><div id=a>{BODY}</div>",
 }
 
@@ -65,8 +72,9 @@ def test_the_whole_article_and_nothing_else_is_kept(layout):
         ('<p>It was <span class="share-price">42 euros</span> today</p>', "It was 42 euros today"),
         ("<ul><li>Read <a href=x>the installation guide</a></li></ul>", "Read the installation guide"),
         ('<pre><span class="comment"># why</span></pre>', "# why"),
+        ("<table><tr><th>Name<td><a href=x>Someone</a></table>", "Name Someone"),
     ],
-    ids=["section", "span", "list item", "code"],
+    ids=["section", "span", "list item", "code", "table"],
 )
 def test_a_word_in_a_name_or_a_link_costs_the_article_nothing(box, part, text):
     page = f"<nav>{MENU}</nav><{box}>{BODY}{part}<p>More.</p>{part}</{box}><footer>{NOTICE}</footer>"
