@@ -47,12 +47,18 @@ def sql_list(texts: Iterable[str]) -> str:
 
 def is_present(name: str) -> Column:
     """Whether the named column is neither null nor a missing-value token. Never null."""
-    return F.isnotnull(name) & ~is_one_of(name, MISSING_TOKENS)
+    return F.isnotnull(name) & _is_no_token(name)
 
 
 def null_if_missing(name: str) -> Column:
     """The named column's text unchanged, or null if it is missing."""
-    return F.when(~is_one_of(name, MISSING_TOKENS), F.col(name))
+    return F.when(_is_no_token(name), F.col(name))
+
+
+def _is_no_token(name: str) -> Column:
+    """Ids and times are mostly longer than any token, and are then spared the hashing that the list takes."""
+    cell, longest = quoted(name), max(map(len, MISSING_TOKENS))
+    return F.expr(f"octet_length({cell}) > {longest} OR {cell} NOT IN {sql_list(MISSING_TOKENS)}")
 
 
 def has_full_key() -> Column:
