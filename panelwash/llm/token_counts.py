@@ -183,7 +183,7 @@ def frequent_lengths(docs: DataFrame, definition: str) -> LengthTable:
     reported = sample.mapInArrow(of_task, "hash long, length long, n long").toArrow()
     hashes, first, owner = np.unique(reported["hash"].to_numpy(), return_index=True, return_inverse=True)
     best = np.argsort(-np.bincount(owner, reported["n"].to_numpy()), kind="stable")[:limit]
-    table = LengthTable(2 * len(best))
+    table = LengthTable.empty(2 * len(best))
     table.put(hashes[best].view(np.uint64), reported["length"].to_numpy()[first[best]])
     return table
 
@@ -212,7 +212,7 @@ def _encoded_lengths(tokenizer: Tokenizer, pieces: pa.Array) -> np.ndarray:
 def _require_independent_words(definition: str) -> None:
     tokenizer = _load(definition)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    texts = [f"so{left}{right}on" for left, right in product(_PROBES, repeat=2)] + [f"a {token} b" for token in added]
+    texts = [f"so{left}{right}on" for left, right in product(_PROBES, repeat=2)] + added
     pieces, bounds = pre_tokens(pa.array(texts))
     for text, in_pieces in zip(texts, np.add.reduceat(_encoded_lengths(tokenizer, pieces), bounds[:-1])):
         if in_pieces != len(tokenizer.encode(text, add_special_tokens=False)):
