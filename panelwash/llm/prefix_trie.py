@@ -97,10 +97,10 @@ def _hashed_turns(turns: DataFrame, n_tokens: Column | None) -> OrderedGroups:
     size = F.zeroifnull(F.length("text") if n_tokens is None else n_tokens).cast("long").alias("n_tokens")
     rows = turns.where(F.isnotnull("conv_id")).fillna("", ["role", "text"]).select(place, "role", "text", size)
     tied = store(rows.groupBy("place").count().where(F.col("count") > 1))
-    tie_break = []
+    tie_break = {}
     if tied.n_rows:
-        wording = F.when(F.isnotnull("count"), F.struct("role", "text"))
-        rows, tie_break = look_up(rows, tied, "place", "left").withColumn("wording", wording), ["wording"]
+        tie_break = {f"tied_{name}": F.when(F.isnotnull("count"), F.col(name)) for name in ("role", "text")}
+        rows = look_up(rows, tied, "place", "left").withColumns(tie_break)
     halves = [F.xxhash64(F.lit(half), "role", "text").alias(half) for half in _HALVES]
     return OrderedGroups.of(rows.select("place.*", *tie_break, *halves, "n_tokens"), ["conv_id"], ["turn", *tie_break])
 
