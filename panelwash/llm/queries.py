@@ -183,6 +183,36 @@ def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.rank(*(load_table(spark, data_dir, name) for name in ("documents", "benchmark")))
 
 
+RESAMPLE_TOWARDS_BENCHMARK_SQL = rf"""
+WITH features AS MATERIALIZED (
+    SELECT doc_id, in_target, unnest(regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'),
+                                                        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM (SELECT doc_id, text, false AS in_target FROM documents UNION ALL SELECT NULL, text, true FROM benchmark)
+), bit_strings AS (
+    SELECT word, encode(word)::BIT AS bits FROM (SELECT DISTINCT word FROM features)
+), buckets AS MATERIALIZED (
+    -- CRC-32, bit by bit from the lowest of each byte
+    SELECT word, xor(4294967295, list_reduce(
+        [4294967295] || list_transform(range(bit_length(bits)), lambda n: get_bit(bits, xor(n, 7)::INT)),
+        lambda crc, next_bit: xor(crc >> 1, (xor(crc, next_bit) & 1) * 3988292384))) % 10000 AS bucket
+    FROM bit_strings
+), gains AS (
+    SELECT bucket,
+           floor(1000 * ln((t + 1e0) * (sum(s) OVER () + 10000) / ((s + 1e0) * (sum(t) OVER () + 10000)))) AS gain
+    FROM (SELECT bucket, count_if(NOT in_target) AS s, count_if(in_target) AS t
+          FROM features JOIN buckets USING (word) GROUP BY bucket)
+), scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(floor(avg(gain)), 0)::BIGINT AS weight,
+           weight + floor(-1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5e0) / 2 ** 32))) AS score
+    FROM documents LEFT JOIN (features JOIN buckets USING (word) JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id
+)
+SELECT doc_id, n_features, weight, score::BIGINT AS score,
+       if(n_features >= 20 AND place <= n_alike * 10 // 100, place, NULL) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY n_features >= 20 ORDER BY score DESC, doc_id) AS place,
+             count(*) OVER (PARTITION BY n_features >= 20) AS n_alike FROM scored)"""
+
+
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it is too long for a context of ``CONTEXT_TOKENS``."""
     counted = token_counts.count_tokens(load_table(spark, data_dir, "documents"))

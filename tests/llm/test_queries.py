@@ -16,8 +16,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from panelwash.llm import bpe, queries
-from tests.compare import assert_same_table, run_sql
+from panelwash.llm import bpe, queries, token_counts
+from tests.compare import assert_rows, assert_same_table, run_sql
 
 QUERIES = [query for name, query in inspect.getmembers(queries, inspect.isfunction) if name[0] != "_"]
 QUERIES = [query for query in QUERIES if query.__module__ == queries.__name__]
@@ -50,7 +50,7 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
-@pytest.mark.parametrize("name", ["judge_quality", "group_near_duplicates"])
+@pytest.mark.parametrize("name", ["judge_quality", "group_near_duplicates", "resample_towards_benchmark"])
 def test_query_matches_its_sql(spark, corpus, name):
     expected = run_sql(getattr(queries, f"{name.upper()}_SQL"), corpus)
     assert_same_table(getattr(queries, name)(spark, corpus).toArrow(), expected)
@@ -64,6 +64,13 @@ def test_token_digests(spark, corpus):
         assert row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
 
 
+def test_token_counts(spark, corpus):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.DEFAULT_FILE))
+    docs = pd.read_parquet(f"{corpus}/documents.parquet")
+    sizes = [(row.doc_id, len(row.text.encode()), len(library.encode(row.text))) for row in docs.itertuples()]
+    assert_rows(queries.count_tokens(spark, corpus), [(*row, row[-1] > 2048) for row in sizes])
+
+
 def test_held_out_quality_labels_are_predicted(spark, corpus):
     rows = beside("labels", queries.classify_quality, spark, corpus)
     assert rows.held_out.equals(fold(rows, 5) == 0)
