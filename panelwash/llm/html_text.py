@@ -146,8 +146,9 @@ class _Page:
 
     def _interrupts(self, number: int) -> bool:
         """Whether a line stands in a suspect box amid the text of another."""
-        suspect = None if self._block(number) == "h1" else self.lines[number].element.suspect
-        return number in self.body and suspect is not None and self.peak not in suspect.lines
+        suspect = self.lines[number].element.suspect
+        is_title = number == self.body.start and self._block(number) == "h1"
+        return number in self.body and not is_title and suspect is not None and self.peak not in suspect.lines
 
     def _blanks_between(self, above: int, below: int) -> int:
         """None where text flows on, one window where it may, and two where the layout plainly changes."""

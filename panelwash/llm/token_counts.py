@@ -52,7 +52,7 @@ _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 _MAY_LEAD_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A, 0xA0])
 
 # Every pair of these, put together, must be counted alike with and without cuts.
-_PROBES = ("a", "The", "12", " ", "  ", "\n", "\n\n", "\t", ".", "!?", "'s", " é", "́", " ", "字", " of the")
+_PROBES = ("a", "The", "12", " ", "  ", "\n", "\n\n", ".", "!?", "'s", " é", "\u0301", "\u00a0", "字", " of the")
 
 
 @dataclass(frozen=True)

@@ -54,6 +54,7 @@ LAYOUTS = {
         <section class=c><p>{}</section></main><section class=d><p>Imprint</section>""".format(*BLOCKS),
     "headline in a header": f'<div class="page-header"><h1>{BLOCKS[0]}</h1></div><div>{PARAGRAPHS}</div>',
     "sections of the page": f"<section>{BODY}</section><div>{NOTICE}</div><section><p>{COMMENT}</section>",
+    "aside with a headline": f"<article>{BODY}<aside><h1>Read on</h1><p>{COMMENT}</aside></article>",
     "titled menu": f"<div><h3>Sections</h3>{MENU}</div><div id=a>{BODY}</div>",
 }
 

@@ -19,8 +19,9 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.plans import physical_plan
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-SPACES = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()] + ["᠎", "​", "﻿"]
-BITS = [*"aZ7.,;:!?'<|>=\0éßİΣς字😀̸́;가", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+SPACES = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()] + ["\u180e", "\u200b", "\ufeff"]
+BITS = [*"aZ7.,;:!?'<|>=\0éßİΣς字😀\u0301\u0338\u037e\u1100\u1161", "'s", "'LL", "the"]
+BITS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def path_of(name: str) -> Path:
