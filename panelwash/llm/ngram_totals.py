@@ -7,7 +7,7 @@ Such a shard adds up what it hears, and is itself a sender to a level with fewer
 level with a single cohort knows the totals, and they travel back the same way.
 
 A shard so hears from about ``FAN_IN`` senders at most, or twice that where ranges straddle, whatever the corpus. With
-blocks of 4 MB, one level serves 4 GB of text, two serve 4 TB and three 4 PB.
+blocks of 4 MB, one level serves 64 GB of text and two serve a petabyte.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from panelwash.llm import batches
 from panelwash.skew.joins import store
 
-FAN_IN = 1024
+# Every level is one more shuffle. At this size, a request to a shard of a million tokens still holds dozens of keys.
+FAN_IN = 2**14
 
 # What a sender's counts are. Those of a shard are pairs: the count in all training text, and in the retained part.
 RETAINED, DELETED, SCORED_ONLY, _SUMMED = range(4)
