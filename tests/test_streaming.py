@@ -182,3 +182,13 @@ def test_csv_files_are_ingested_or_quarantined_once(spark, tmp_path, crash_once,
     rejected = [(1, None, "empty_file"), (2, 2, "missing_key"), (2, 3, "too_many_fields")]
     rejected += [(3, 0, "bad_header"), (3, 1, "bad_header"), (4, None, "empty_file")]
     assert_rows(csv_ingest.read_quarantine(spark, path).select("file_id", "record_no", "reason"), rejected)
+
+
+def test_sites_may_land_files_of_the_same_name(spark, tmp_path):
+    landing, path = tmp_path / "landing", str(tmp_path / "table")
+    for site, content in {"north end": "id,time,variable,value\nA,1,mood,5\n", "south end": ""}.items():
+        (landing / site).mkdir(parents=True)
+        (landing / site / "export.csv").write_text(content)
+    csv_ingest.start_csv_ingest(spark, str(landing), path).awaitTermination()
+    assert_rows(csv_ingest.read_ingested(spark, path).select("file", "value"), [("north end/export.csv", "5")])
+    assert_rows(csv_ingest.read_quarantine(spark, path).select("file"), [("south end/export.csv",)])
