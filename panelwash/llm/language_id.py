@@ -33,6 +33,7 @@ N_BUCKETS = 2**_BUCKET_BITS
 
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _EXCERPT_WORDS = 8
+_BUCKETS_AT_ONCE = 1024
 _TEMPERATURES = np.geomspace(0.05, 20, 241)
 
 Example = tuple[np.ndarray, np.ndarray, int]  # buckets, their TF-IDF values, and the number of the language
@@ -86,10 +87,11 @@ class LanguageIdentifier:
         buckets, values, bounds = tf_idf(texts, self.idf)
         lettered = np.flatnonzero(np.diff(bounds))
         if self.languages and len(lettered):
-            logits, dense = np.empty((len(lettered), len(self.languages))), np.zeros(N_BUCKETS, np.float32)
-            for language, weights in enumerate(self.weights.T):
-                dense[self.buckets] = weights
-                logits[:, language] = np.add.reduceat(dense.take(buckets) * values, bounds[lettered])
+            rows = _places(self.buckets).take(buckets)
+            weighted = np.flatnonzero(rows >= 0)
+            rows, values, bounds = rows.take(weighted), values.take(weighted), np.searchsorted(weighted, bounds)
+            spans = zip(bounds[lettered], bounds[lettered + 1])
+            logits = np.array([values[a:b] @ self.weights.take(rows[a:b], axis=0) for a, b in spans], np.float64)
             probabilities = _softmax(logits / self.temperature)
             names[lettered] = np.array(self.languages, object)[probabilities.argmax(axis=1)]
             scores[lettered] = probabilities.max(axis=1)
@@ -108,18 +110,27 @@ def fit(docs: DataFrame, training: Training = Training()) -> LanguageIdentifier:
     labelled = labelled.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     idf = inverse_document_frequencies(labelled)
     drawn = sampling.draw(labelled, ["doc_id", "text"], F.col("label"), training.sample)
-    texts, labels = sampling.fetch(drawn, training.sample)
-    languages, targets = np.unique(labels.to_numpy(zero_copy_only=False), return_inverse=True)
+    return fit_sample(*sampling.fetch(drawn, training.sample), idf, training)
+
 
+def fit_sample(texts: pa.Array, labels: pa.Array, idf: np.ndarray, training: Training) -> LanguageIdentifier:
+    """Fit the weights and the temperature on a fetched sample. Only the buckets that occur in it take memory."""
+    languages, targets = np.unique(labels.to_numpy(zero_copy_only=False), return_inverse=True)
     spared = np.zeros(len(targets), bool)
     for language in range(len(languages)):
         spared[np.flatnonzero(targets == language)[training.calibrate_every - 1 :: training.calibrate_every]] = True
     random = np.random.default_rng(training.seed)
     examples = _examples(texts.filter(~spared), targets[~spared], idf, random)
-    weights = follow_the_regularised_leader(examples, len(languages), training)
-    temperature = fit_temperature(weights, _examples(texts.filter(spared), targets[spared], idf, random))
+    unseen_examples = _examples(texts.filter(spared), targets[spared], idf, random)
+
+    occurs = np.zeros(N_BUCKETS, bool)
+    for buckets, _, _ in examples:
+        occurs[buckets] = True
+    seen = np.flatnonzero(occurs)
+    weights = follow_the_regularised_leader(_restricted(examples, seen), len(languages), training)
+    temperature = fit_temperature(weights, _restricted(unseen_examples, seen))
     used = np.flatnonzero(weights.any(axis=1))
-    return LanguageIdentifier(tuple(languages), idf, used, weights[used], temperature)
+    return LanguageIdentifier(tuple(languages), idf, seen[used], weights[used], temperature)
 
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
@@ -173,8 +184,9 @@ def tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 
 def follow_the_regularised_leader(examples: list[Example], n_languages: int, training: Training) -> np.ndarray:
-    """The weight of each bucket for each language, after some passes of FTRL-Proximal in random order."""
-    pull, squares = np.zeros((2, N_BUCKETS, n_languages), np.float32)
+    """Each language's weights for the buckets up to the examples' highest, after passes of FTRL in random order."""
+    n_buckets = 1 + max((buckets.max(initial=-1) for buckets, _, _ in examples), default=-1)
+    pull, squares = (np.zeros((n_buckets, n_languages), np.float32) for _ in range(2))
 
     def leader(pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         shrunk = pull - np.clip(pull, -training.l1, training.l1)
@@ -192,7 +204,10 @@ def follow_the_regularised_leader(examples: list[Example], n_languages: int, tra
             squares[buckets] = new_squares = old_squares + gradient**2
             stiffening = (np.sqrt(new_squares) - np.sqrt(old_squares)) / training.alpha
             pull[buckets] = old_pull + gradient - stiffening * weights
-    return leader(pull, squares)
+    for start in range(0, n_buckets, _BUCKETS_AT_ONCE):
+        block = slice(start, start + _BUCKETS_AT_ONCE)
+        pull[block] = leader(pull[block], squares[block])
+    return pull
 
 
 def fit_temperature(weights: np.ndarray, examples: list[Example]) -> float:
@@ -225,6 +240,22 @@ def _examples(texts: pa.Array, targets: np.ndarray, idf: np.ndarray, random: np.
     return examples
 
 
+def _restricted(examples: list[Example], chosen: np.ndarray) -> list[Example]:
+    """The examples with only the ``chosen`` buckets, which are numbered from 0."""
+    places, restricted = _places(chosen), []
+    for buckets, values, language in examples:
+        own = places.take(buckets)
+        restricted.append((own[own >= 0], values[own >= 0], language))
+    return restricted
+
+
+def _places(chosen: np.ndarray) -> np.ndarray:
+    """For every bucket, its place among the ``chosen`` ones, or -1."""
+    places = np.full(N_BUCKETS, -1, np.int32)
+    places[chosen] = np.arange(len(chosen))
+    return places
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
+import string
+import tracemalloc
 from collections import Counter
 from itertools import product
 
@@ -49,9 +52,30 @@ def test_held_out_accuracy_and_confidence_agree(model, n_words, least_accuracy):
     assert np.mean(predicted.field("score")) == pytest.approx(accuracy, abs=0.12)
 
 
+def test_many_languages_are_learned_in_little_memory():
+    # Each made-up language has ten random syllables.
+    chance = random.Random(0)
+    syllables = {f"l{n}": ["".join(chance.choices(string.ascii_lowercase, k=2)) for _ in range(10)] for n in range(176)}
+
+    def texts(languages: list[str]) -> pa.Array:
+        words = (["".join(chance.choices(syllables[lang], k=2)) for _ in range(30)] for lang in languages)
+        return pa.array(map(" ".join, words))
+
+    labels, idf = list(syllables) * 6, np.ones(language_id.N_BUCKETS, np.float32)
+    tracemalloc.start()
+    try:
+        model = language_id.fit_sample(texts(labels), pa.array(labels), idf, language_id.Training())
+        predicted = model.predict_batch(texts(list(syllables)))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert predicted.field("lang_pred").to_pylist() == list(syllables)
+    assert peak_bytes < 48 * 2**20
+
+
 def test_the_l1_penalty_zeroes_uninformative_weights():
-    random = np.random.default_rng(0)
-    examples = [(np.array([n % 2, 10 + random.integers(200)]), np.array([1.0, 0.1]), n % 2) for n in range(400)]
+    chance = np.random.default_rng(0)
+    examples = [(np.array([n % 2, 10 + chance.integers(200)]), np.array([1.0, 0.1]), n % 2) for n in range(400)]
     dense, sparse = (
         language_id.follow_the_regularised_leader(examples, 2, language_id.Training(l1=l1)) for l1 in (0.0, 0.2)
     )
