@@ -5,7 +5,8 @@ words is a *seed*. Replacing an ignored word leaves the seed intact. Seeds of do
 benchmark, and the words around each hit are then compared, position by position.
 
 A bitmap of the benchmark's seeds, of bounded size, lets each task discard nearly all seeds of its documents at once.
-Only the rest reach the join, so texts are never shuffled, and the benchmark may have any size.
+Only the rest reach the join, so texts are never shuffled, and the benchmark may have any size. A seed that many items
+share is extended by a rare word near it, so a stock phrase does not bring every document together with all of them.
 
 Words are compared in lower case and without punctuation. In scripts that are written without spaces, each character
 is a word. An item that is shorter than every mask is seeded whole. One that is too short to prove anything is reported
@@ -41,6 +42,9 @@ log = logging.getLogger(__name__)
 
 MAX_BITMAP_BITS = 2**28
 
+# A seed that the benchmark has more often than this is extended. That changes the work, never the result.
+CROWDED_SEED = 32
+
 _BITMAP_BITS_PER_SEED = 2048
 _SEEDS_PER_BATCH = 2**15
 
@@ -112,7 +116,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
     """The rows of ``docs`` that overlap no benchmark item.
 
     One overlap is proof enough, so each seed is first tried with a single item that has it. A document with a prompt
-    that thousands of items share is settled there. Only the documents left over meet all items of their seeds.
+    that thousands of items share is settled there. Only the documents left over meet the other items too.
     """
     doc_seeds, item_seeds = _seed_tables(docs, benchmark, overlap)
 
@@ -123,13 +127,13 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
     contaminated = store(proven(doc_seeds, one_per_seed))
     if one_per_seed.n_rows < item_seeds.n_rows:
         unsettled = store(look_up(doc_seeds, contaminated, "row_key", "left_anti")).rows
-        contaminated = store(contaminated.rows.union(proven(unsettled, item_seeds)))
+        contaminated = store(contaminated.rows.union(proven(*_extend_crowded(unsettled, item_seeds, overlap))))
     return filter_by_keys(docs, row_key("text"), contaminated, "left_anti")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The matched words of an item are merged as bit masks, one per 64 words. A hit reaches into at most two."""
-    hits = _verified_hits(*_seed_tables(docs, benchmark, overlap), overlap)
+    hits = _verified_hits(*_extend_crowded(*_seed_tables(docs, benchmark, overlap), overlap), overlap)
     hits = hits.withColumns({"start": F.col("position") - overlap.lead, "shift": F.expr("int(item_position % 64)")})
     halves = F.expr("array(shiftleft(matched, shift), shiftrightunsigned(shiftrightunsigned(matched, 1), 63 - shift))")
     pair = ["row_key", "doc_id", "item_id", "item_words"]
@@ -170,6 +174,42 @@ def _seed_tables(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tup
     return store(_seeds(texts, overlap, masks, _OUTSIDE_DOCUMENT, _bitmap(item_seeds)).drop("span")).rows, item_seeds
 
 
+def _extend_crowded(doc_seeds: DataFrame, item_seeds: Stored, overlap: Overlap) -> tuple[DataFrame, Stored]:
+    """Both seed tables, with each crowded seed extended by single words of its context. No overlap is lost.
+
+    If a window may have three unequal words, one of any four is equal. So an item offers only the four rarest words of
+    each window, and a document tries all of its own. An item whose offers are together as common as the seed keeps the
+    plain seed.
+    """
+    sizes = item_seeds.rows.groupBy("seed").agg(F.count("*").alias("crowd"))
+    crowded = store(sizes.where(F.col("crowd") > CROWDED_SEED))
+    if not crowded.n_rows:
+        return doc_seeds, item_seeds
+
+    def extensions(context: str) -> Column:
+        return F.transform(context, lambda word, place: F.xxhash64("seed", place, word))
+
+    def rarest_in_window(start: Column) -> Column:
+        inside = F.filter("by_rarity", lambda offer: offer["place"].between(start, start + overlap.window - 1))
+        return F.slice(inside, 1, (overlap.window + 1 - F.least("item_words", F.lit(overlap.min_matches))).cast("int"))
+
+    items, columns, plain = look_up(item_seeds.rows, crowded, "seed", "left"), item_seeds.rows.columns, F.array("seed")
+    words = items.where("crowd IS NOT NULL").select("*", F.posexplode(extensions("item_context")).alias("place", "key"))
+    # A place outside the item equals nothing, which makes it the rarest of all.
+    n_items = F.count_if(F.get("item_context", "place") != _OUTSIDE_ITEM).alias("n")
+    counted = look_up(words, store(words.groupBy("key").agg(n_items)), "key")
+    by_rarity = F.sort_array(F.collect_set(F.struct("n", "place", "key"))).alias("by_rarity")
+    rarest = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(overlap.lead)), rarest_in_window)))
+    offering = counted.groupBy(*columns, "crowd").agg(by_rarity)
+    offering = offering.withColumn("offers", F.filter(rarest, lambda offer: offer["n"] > 0))
+    is_selective = F.aggregate("offers.n", F.lit(0).cast("long"), lambda total, n: total + n) < F.col("crowd")
+    extended = offering.withColumn("seed", F.explode(F.when(is_selective, F.col("offers.key")).otherwise(plain)))
+
+    tried = F.when(F.isnull("crowd"), plain).otherwise(F.concat(plain, extensions("context")))
+    trying = look_up(doc_seeds, crowded, "seed", "left").withColumn("seed", F.explode(tried)).drop("crowd")
+    return trying, store(items.where("crowd IS NULL").select(columns).union(extended.select(columns)))
+
+
 def _verified_hits(doc_seeds: DataFrame, item_seeds: Stored, overlap: Overlap) -> DataFrame:
     """The seed hits that lie in an overlap. ``matched`` has a bit for each word of the context that is part of it."""
     places = range(overlap.lead + overlap.window)

@@ -84,6 +84,39 @@ def test_a_prompt_that_many_items_share_is_verified_against_one_of_them(spark, m
     assert sum(n_hits) < 10 * 20 * len(Overlap().masks)
 
 
+def test_crowded_seeds_lose_no_overlap(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "CROWDED_SEED", 2)
+    chance, items, texts = random.Random(1), [], []
+    for number in range(90):
+        before, after = (prose((side, number), chance.choice([0, 1, 2, 9]), "south") for side in ("before", "after"))
+        items.append((number, f"{before} {prose(number % 3, (8, 12, 15)[number % 3], 'east')} {after}"))
+        places = chance.sample(range(len(items[-1][1].split())), number % 5)
+        texts.append(hidden(replace_words(items[-1][1], places), number))
+    found = [(number, item_id, brute_force(text, item)) for number, text in enumerate(texts) for item_id, item in items]
+    expected = [(number, item_id, *overlap) for number, item_id, overlap in found if overlap]
+    clean = set(range(len(texts))) - {row[0] for row in expected}
+    assert 10 < len(clean) < 80
+
+    docs, table = documents(spark, enumerate(texts)), benchmark(spark, items)
+    assert_rows(decontamination.find_overlaps(docs, table), expected)
+    assert_rows(decontamination.remove_contaminated(docs, table).select("doc_id"), list(zip(clean)))
+
+
+def test_a_stock_phrase_does_not_bring_every_document_together_with_every_item(spark, monkeypatch):
+    phrase, size, n_compared, verify = prose("phrase", 10, "east"), 400, [], decontamination._verified_hits
+    items = [(number, f"{phrase} {prose(number, 20, 'south')}") for number in range(size)]
+    rows = [*((number, hidden(phrase, number)) for number in range(size)), (size, hidden(items[7][1]))]
+
+    def counting(doc_seeds, item_seeds, overlap):
+        n_compared.append(doc_seeds.join(item_seeds.rows, "seed").count())
+        return verify(doc_seeds, item_seeds, overlap)
+
+    monkeypatch.setattr(decontamination, "_verified_hits", counting)
+    found = decontamination.find_overlaps(documents(spark, rows), benchmark(spark, items))
+    assert_rows(found.select("doc_id", "item_id", "coverage"), [(size, 7, 1.0)])
+    assert sum(n_compared) < 2 * size
+
+
 def test_an_item_is_found_although_other_items_have_all_its_seeds(spark):
     words = prose("whole", 13, "east").split()
     parts = [hidden(" ".join(words[number % 2 :][:12]), number) for number in range(60)]
