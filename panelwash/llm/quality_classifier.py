@@ -2,7 +2,8 @@
 
 A document is a bag of passages, and only the bag has a label. Every passage is encoded, gated attention learns
 which passages decide, and the weighted mean of the encodings is scored. One bad passage can so condemn a long
-document, where an average over the whole text would hide it.
+document, where an average over the whole text would hide it. The encoder sees both a passage's surface and, through
+learned vectors of hashed words, its vocabulary.
 
 The model is fitted on a bounded sample and then scores every passage of every document, without a shuffle. A score
 depends on the text alone, so repeated rows score alike. A null or empty text is a bag of one empty passage. Null
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,35 +28,49 @@ from panelwash.llm.sampling import SampleBound
 from panelwash.skew.joins import look_up, store
 
 PASSAGE_WORDS = 64
+WORD_BUCKETS = 2**16
+
+# The bucket that pads a short passage. Its vector stays zero.
+_NO_WORD = 0
 
-_WORD_BUCKETS = 128
 _BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
 _CLASS_OF_BYTE = np.array(
     [next((n for n, members in enumerate(_BYTE_CLASSES, 1) if chr(byte) in members), 0) for byte in range(256)],
     np.int32,
 )
-N_FEATURES = 1 + len(_BYTE_CLASSES) + _WORD_BUCKETS + 4
+N_FEATURES = 1 + len(_BYTE_CLASSES) + 4
 
 Weights = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Training:
-    """The sample bound, the sizes of the layers, and the schedule of AdamW."""
+    """The sample bound, the sizes of the layers, the schedule of AdamW, and the step size of the word vectors."""
 
     sample: SampleBound = SampleBound()
+    word_vector_size: int = 8
     encoding_size: int = 32
     attention_size: int = 16
     steps: int = 800
     bags_per_step: int = 32
     learning_rate: float = 0.02
     weight_decay: float = 0.05
+    word_learning_rate: float = 1.0
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Bags:
+    """Texts as passages: a row of surface ``features`` and one of hashed ``words`` each, and each text's bounds."""
+
+    features: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """The learned weights: a few thousand numbers, whatever the size of the corpus."""
+    """The learned weights: a few megabytes, whatever the size of the corpus."""
 
     weights: Weights
 
@@ -68,8 +84,8 @@ class QualityModel:
 
     def score_batch(self, texts: pa.Array) -> pa.Array:
         """The fields of :meth:`score` for each text."""
-        features, bounds = passage_features(texts)
-        layers = forward(self.weights, features, bounds)
+        bags = cut_into_passages(texts)
+        layers, bounds = forward(self.weights, bags), bags.bounds
         by_attention = np.lexsort((-layers["attention"], batches.owners(bounds)))
         columns = {
             "score": layers["score"].astype(np.float64),
@@ -89,18 +105,42 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", training: Tr
     usable = store(targets.join(docs.select("doc_id").distinct().hint("merge"), "doc_id")).rows
     drawn = store(sampling.draw(usable, ["doc_id"], F.lit(0), training.sample))
     texts, values = sampling.fetch(look_up(docs.select("doc_id", "text"), drawn, "doc_id"), training.sample)
-    bags = []
+    return fit_sample(texts, values.to_numpy(), training)
+
+
+def fit_sample(texts: pa.Array, targets: np.ndarray, training: Training = Training()) -> QualityModel:
+    """Fit on random batches of a fetched sample, with learning rates that fall linearly to zero.
+
+    The layers follow AdamW. The word vectors take plain gradient steps, which move a rare word little, so that it
+    cannot memorise the label of its one document.
+    """
+    random, documents = np.random.default_rng(training.seed), []
     for rows in batches.text_slices(texts):
-        features, bounds = passage_features(texts[rows])
-        bags += np.split(features, bounds[1:-1])
-    return QualityModel(_train(bags, values.to_numpy(), training))
+        bags = cut_into_passages(texts[rows])
+        documents += [(bags.features[a:b], bags.words[a:b]) for a, b in pairwise(bags.bounds)]
+    weights = initial_weights(training, random)
+    if not documents:
+        return QualityModel(weights)
+
+    mean, variance = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
+    for step in range(1, training.steps + 1):
+        chosen = random.integers(len(documents), size=training.bags_per_step)
+        features, words = zip(*(documents[index] for index in chosen))
+        bags = Bags(np.concatenate(features), np.concatenate(words), batches.bounds_of(list(map(len, words))))
+        remaining, slopes = 1 - (step - 1) / training.steps, gradients(weights, bags, targets[chosen])
+        weights["word_vectors"] -= remaining * training.word_learning_rate * slopes.pop("word_vectors")
+        for name, gradient in slopes.items():
+            mean[name] = 0.9 * mean[name] + 0.1 * gradient
+            variance[name] = 0.999 * variance[name] + 0.001 * gradient**2
+            direction = mean[name] / (1 - 0.9**step) / (np.sqrt(variance[name] / (1 - 0.999**step)) + 1e-8)
+            weights[name] -= remaining * training.learning_rate * (direction + training.weight_decay * weights[name])
+    return QualityModel(weights)
 
 
-def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One row of features per passage, and the bounds of each text's passages.
+def cut_into_passages(texts: pa.Array) -> Bags:
+    """Cut each text into equal passages of at most ``PASSAGE_WORDS`` words.
 
-    A text is cut into equal passages of at most ``PASSAGE_WORDS`` words. The features are a passage's mix of
-    character classes and of hashed words, its size, its word length and how much it repeats itself.
+    The features are a passage's mix of character classes, its size, its word length and how much it repeats itself.
     """
     lists = pc.ascii_split_whitespace(texts)
     words = batches.Words.from_lists(lists, pc.utf8_lower)
@@ -119,21 +159,25 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     repeats[word_bounds] = 0
 
     classes = _shares(_CLASS_OF_BYTE.take(data), byte_bounds, 1 + len(_BYTE_CLASSES))
-    buckets = _shares((hashes % _WORD_BUCKETS).astype(np.int32), word_bounds, _WORD_BUCKETS)
     sizes = np.diff(word_bounds)
+    buckets = np.full((len(sizes), PASSAGE_WORDS), _NO_WORD, np.int32)
+    buckets[np.arange(PASSAGE_WORDS) < sizes[:, None]] = 1 + hashes % (WORD_BUCKETS - 1)
+    n_distinct = np.count_nonzero(np.diff(np.sort(buckets), prepend=_NO_WORD), axis=1)
     shape = [
         sizes / PASSAGE_WORDS,
         np.log1p(np.diff(byte_bounds) / np.maximum(sizes, 1)) / 2,
-        1 - np.count_nonzero(buckets, axis=1) / np.maximum(sizes, 1),
+        1 - n_distinct / np.maximum(sizes, 1),
         _shares(repeats[:-1], word_bounds, 2)[:, 1],
     ]
-    return np.column_stack([2 * np.sqrt(classes), buckets, *shape]).astype(np.float32), bag_bounds
+    return Bags(np.column_stack([2 * np.sqrt(classes), *shape]).astype(np.float32), buckets, bag_bounds)
 
 
 def initial_weights(training: Training, random: np.random.Generator) -> Weights:
-    """Random hidden layers under an output layer of zeros, which scores everything 0.5."""
-    encoding, attention = training.encoding_size, training.attention_size
+    """Random hidden layers under an output layer of zeros, which scores everything 0.5. No word means anything yet."""
+    vector, encoding, attention = training.word_vector_size, training.encoding_size, training.attention_size
     return {
+        "word_vectors": np.zeros((vector, WORD_BUCKETS), np.float32),
+        "word_encoder": random.normal(0, vector**-0.5, (vector, encoding)),
         "encoder": random.normal(0, N_FEATURES**-0.5, (N_FEATURES, encoding)),
         "encoder_bias": np.zeros(encoding),
         "content": random.normal(0, encoding**-0.5, (encoding, attention)),
@@ -144,22 +188,24 @@ def initial_weights(training: Training, random: np.random.Generator) -> Weights:
     }
 
 
-def forward(weights: Weights, features: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
+def forward(weights: Weights, bags: Bags) -> dict[str, np.ndarray]:
     """The value of each layer for some bags, none of them empty."""
-    bag, starts = batches.owners(bounds), bounds[:-1]
-    encoding = np.tanh(features @ weights["encoder"] + weights["encoder_bias"])
+    bag, starts = batches.owners(bags.bounds), bags.bounds[:-1]
+    wording = np.column_stack([component.take(bags.words).mean(axis=1) for component in weights["word_vectors"]])
+    encoding = np.tanh(bags.features @ weights["encoder"] + wording @ weights["word_encoder"] + weights["encoder_bias"])
     content, gate = np.tanh(encoding @ weights["content"]), _sigmoid(encoding @ weights["gate"])
     energy = (content * gate) @ weights["attention"]
     attention = np.exp(energy - np.maximum.reduceat(energy, starts)[bag])
     attention /= np.add.reduceat(attention, starts)[bag]
     pooled = np.add.reduceat(attention[:, None] * encoding, starts)
     score = _sigmoid(pooled @ weights["output"] + weights["output_bias"])
-    return dict(encoding=encoding, content=content, gate=gate, attention=attention, pooled=pooled, score=score)
+    hidden = dict(wording=wording, encoding=encoding, content=content, gate=gate)
+    return hidden | dict(attention=attention, pooled=pooled, score=score)
 
 
-def gradients(weights: Weights, features: np.ndarray, bounds: np.ndarray, targets: np.ndarray) -> Weights:
+def gradients(weights: Weights, bags: Bags, targets: np.ndarray) -> Weights:
     """The gradient of the bags' mean cross-entropy with respect to each weight."""
-    layers, bag = forward(weights, features, bounds), batches.owners(bounds)
+    layers, bag = forward(weights, bags), batches.owners(bags.bounds)
     encoding, content, gate, attention = (layers[name] for name in ("encoding", "content", "gate", "attention"))
     d_logit = (layers["score"] - targets) / len(targets)
     d_pooled = np.outer(d_logit, weights["output"])[bag]
@@ -169,8 +215,13 @@ def gradients(weights: Weights, features: np.ndarray, bounds: np.ndarray, target
     d_gate = d_gated * content * gate * (1 - gate)
     d_encoding = attention[:, None] * d_pooled + d_content @ weights["content"].T + d_gate @ weights["gate"].T
     d_encoding *= 1 - encoding**2
+    d_words = np.repeat(weights["word_encoder"] @ d_encoding.T / PASSAGE_WORDS, PASSAGE_WORDS, axis=1)
+    d_vectors = np.array([np.bincount(bags.words.ravel(), own, WORD_BUCKETS) for own in d_words], np.float32)
+    d_vectors[:, _NO_WORD] = 0
     return {
-        "encoder": features.T @ d_encoding,
+        "word_vectors": d_vectors,
+        "word_encoder": layers["wording"].T @ d_encoding,
+        "encoder": bags.features.T @ d_encoding,
         "encoder_bias": d_encoding.sum(axis=0),
         "content": encoding.T @ d_content,
         "gate": encoding.T @ d_gate,
@@ -180,26 +231,6 @@ def gradients(weights: Weights, features: np.ndarray, bounds: np.ndarray, target
     }
 
 
-def _train(bags: list[np.ndarray], targets: np.ndarray, training: Training) -> Weights:
-    """AdamW on random batches of bags, with a learning rate that falls linearly to zero."""
-    random = np.random.default_rng(training.seed)
-    weights = initial_weights(training, random)
-    if not bags:
-        return weights
-    mean, variance = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
-    for step in range(1, training.steps + 1):
-        chosen = random.integers(len(bags), size=training.bags_per_step)
-        features = np.concatenate([bags[index] for index in chosen])
-        bounds = batches.bounds_of([len(bags[index]) for index in chosen])
-        rate = training.learning_rate * (1 - (step - 1) / training.steps)
-        for name, gradient in gradients(weights, features, bounds, targets[chosen]).items():
-            mean[name] = 0.9 * mean[name] + 0.1 * gradient
-            variance[name] = 0.999 * variance[name] + 0.001 * gradient**2
-            direction = mean[name] / (1 - 0.9**step) / (np.sqrt(variance[name] / (1 - 0.999**step)) + 1e-8)
-            weights[name] -= rate * (direction + training.weight_decay * weights[name])
-    return weights
-
-
 def _shares(values: np.ndarray, bounds: np.ndarray, n_values: int) -> np.ndarray:
     """For each row, the share of its elements that equal 0, 1, ... ``n_values`` - 1."""
     n_rows = len(bounds) - 1

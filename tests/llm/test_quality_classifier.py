@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from panelwash.llm import quality_classifier as classifier
 from panelwash.sources.tables import small_table
@@ -27,14 +29,16 @@ def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = classifier.initial_weights(classifier.Training(encoding_size=4, attention_size=3), random)
     weights["output"] = random.normal(size=4)
-    features = random.normal(size=(9, classifier.N_FEATURES))
-    bounds, targets = np.array([0, 1, 5, 9]), np.array([1, 0, 1])
+    weights["word_vectors"] = random.normal(size=weights["word_vectors"].shape)
+    words = random.integers(1, 200, (9, classifier.PASSAGE_WORDS))
+    bags = classifier.Bags(random.normal(size=(9, classifier.N_FEATURES)), words, np.array([0, 1, 5, 9]))
+    targets = np.array([1, 0, 1])
 
     def loss(changed: dict) -> float:
-        scores = classifier.forward(weights | changed, features, bounds)["score"]
+        scores = classifier.forward(weights | changed, bags)["score"]
         return -np.mean(np.log(np.where(targets, scores, 1 - scores)))
 
-    for name, gradient in classifier.gradients(weights, features, bounds, targets).items():
+    for name, gradient in classifier.gradients(weights, bags, targets).items():
         step = 1e-6 * random.normal(size=gradient.shape)
         slope = (loss({name: weights[name] + step}) - loss({name: weights[name] - step})) / 2
         assert np.sum(gradient * step) == pytest.approx(slope, rel=1e-4), name
@@ -44,13 +48,20 @@ def test_scores_match_attention_worked_out_passage_by_passage():
     random = np.random.default_rng(1)
     shapes = classifier.initial_weights(classifier.Training(encoding_size=4, attention_size=3), random)
     weights = {name: random.normal(0, 0.5, value.shape) for name, value in shapes.items()}
+    weights["word_vectors"][:, 0] = 0  # the padding of short passages, which training never moves
 
     def sigmoid(value: float) -> float:
         return 1 / (1 + math.exp(-value))
 
+    def encode(passage: str) -> np.ndarray:
+        total = classifier.cut_into_passages(pa.array([passage])).features[0] @ weights["encoder"]
+        for word in passage.lower().split():
+            bucket = 1 + xxhash.xxh3_64_intdigest(word.encode()) % (classifier.WORD_BUCKETS - 1)
+            total += weights["word_vectors"][:, bucket] @ weights["word_encoder"] / classifier.PASSAGE_WORDS
+        return np.tanh(total + weights["encoder_bias"])
+
     def plain(passages: list[str]) -> dict:
-        features = [classifier.passage_features(pa.array([passage]))[0][0] for passage in passages]
-        codes = [np.tanh(own @ weights["encoder"] + weights["encoder_bias"]) for own in features]
+        codes = list(map(encode, passages))
         units = list(zip(weights["attention"], weights["content"].T, weights["gate"].T))
         odds = [math.exp(sum(w * math.tanh(code @ v) * sigmoid(code @ u) for w, v, u in units)) for code in codes]
         logit = sum(odd * (code @ weights["output"]) for odd, code in zip(odds, codes)) / sum(odds)
@@ -66,10 +77,28 @@ def test_scores_match_attention_worked_out_passage_by_passage():
 
 def test_passages_cover_a_text_and_do_not_depend_on_its_neighbours():
     texts = ["", f"  {prose(1, 130)} same ", "same same", " \n", prose(2, 64)]
-    features, bounds = classifier.passage_features(pa.array(texts))
-    assert bounds.tolist() == [0, 1, 4, 5, 6, 7]
-    assert (features[:, -4] * classifier.PASSAGE_WORDS).tolist() == [0, 43, 44, 44, 2, 0, 64]
-    np.testing.assert_array_equal(features, np.vstack([classifier.passage_features(pa.array([t]))[0] for t in texts]))
+    bags, *alone = (classifier.cut_into_passages(pa.array(some)) for some in [texts, *zip(texts)])
+    assert bags.bounds.tolist() == [0, 1, 4, 5, 6, 7]
+    assert (bags.features[:, -4] * classifier.PASSAGE_WORDS).tolist() == [0, 43, 44, 44, 2, 0, 64]
+    assert np.count_nonzero(bags.words, axis=1).tolist() == [0, 43, 44, 44, 2, 0, 64]
+    np.testing.assert_array_equal(bags.features, np.vstack([own.features for own in alone]))
+    np.testing.assert_array_equal(bags.words, np.vstack([own.words for own in alone]))
+
+
+def with_other_vocabulary(n_documents: int) -> tuple[pa.Array, np.ndarray]:
+    """Texts and labels. Every second text has one passage in four from other words, which look just like the rest."""
+    random = np.random.default_rng(2)
+    good, junk = np.split(np.array(list(map("".join, random.choice([*string.ascii_lowercase], (6000, 5))))), 2)
+    words = random.choice(good, (n_documents, 4, classifier.PASSAGE_WORDS))
+    for number in range(0, n_documents, 2):
+        words[number, random.integers(4)] = random.choice(junk, classifier.PASSAGE_WORDS)
+    return pa.array(" ".join(own.ravel()) for own in words), np.arange(n_documents) % 2
+
+
+def test_junk_that_differs_in_vocabulary_alone_is_recognised():
+    texts, labels = with_other_vocabulary(1400)
+    scores = classifier.fit_sample(texts[:1000], labels[:1000]).score_batch(texts[1000:]).field("score").to_numpy()
+    assert np.mean((scores > 0.5) == labels[1000:]) >= 0.95
 
 
 def test_attention_finds_the_one_bad_passage_of_held_out_documents(spark):
@@ -78,6 +107,7 @@ def test_attention_finds_the_one_bad_passage_of_held_out_documents(spark):
     model = classifier.fit(docs, small_table(spark, labels, "doc_id long, quality int"))
     scored = model.score(docs).collect()
 
+    assert not model.weights["word_vectors"][:, 0].any()
     assert len(scored) == 180 + len(odd_rows()) and all(0 <= row.score <= 1 for row in scored)
     held_out = scored[120:180]
     assert [row.score > 0.5 for row in held_out] == [row.doc_id % 3 > 0 for row in held_out]
