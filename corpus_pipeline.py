@@ -5,6 +5,7 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and learns what it
 needs from the documents that reach it. The filters return the surviving rows with all their columns unchanged, extra
 ones included. Any column may be null, texts are read whole at any length, and no documents in give no documents out.
+No stage leaves a setting of the caller's session changed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwash.llm import bpe, decontamination, language_id, near_duplicates, quality_rules
-from panelwash.session import build_session
+from panelwash.session import build_session, with_settings
 from panelwash.sources.scratch import discarding_intermediates, scratch_path
 from panelwash.sources.tables import load_table
 
@@ -39,7 +40,7 @@ def filter_by_language(
 
     The verdict rests on the text alone: a null or wrong ``lang`` drops nothing, and repeated rows stay or go together.
     """
-    _use_small_batches(spark)
+    docs = _in_small_batches(docs)
     return language_id.fit(docs).keep_identified(docs, languages=languages)
 
 
@@ -48,8 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are such a group. Null and empty texts resemble nothing and stay.
     """
-    _use_small_batches(spark)
-    return near_duplicates.keep_one_per_group(docs)
+    return near_duplicates.keep_one_per_group(_in_small_batches(docs))
 
 
 def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
-    _use_small_batches(spark)
-    return decontamination.remove_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
+    docs = _in_small_batches(docs)
+    return decontamination.remove_contaminated(docs, load_table(docs.sparkSession, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,13 +66,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty. Repeated rows are each encoded alike, and of equal merges the leftmost comes first.
     """
-    _use_small_batches(spark)
-    return bpe.round_trip(docs, bpe.Vocabulary.from_file()).drop("decoded")
+    return bpe.round_trip(_in_small_batches(docs), bpe.Vocabulary.from_file()).drop("decoded")
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """The setting changes no result, and stays in the session because a stage is computed only after it returns."""
-    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    return with_settings(docs, {ARROW_BATCH_SETTING: str(ARROW_BATCH_BYTES)})
 
 
 STAGES = [
@@ -88,19 +86,16 @@ def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = No
     """Apply the stages to the ``documents`` table of a folder, keeping all its languages or only the given ones.
 
     Each stage is written as Parquet to the shared checkpoint folder and read back, so a lost executor repeats only
-    tasks of the current one. Those files last until the application ends. The session's settings are left as they were.
+    tasks of the current one. Those files last until the application ends.
     """
-    docs, batch_bytes = load_table(spark, sf_dir, "documents"), spark.conf.get(ARROW_BATCH_SETTING)
-    try:
-        for name, stage in STAGES:
-            path = scratch_path(spark, name)
-            options = {"languages": languages} if stage is filter_by_language else {}
-            with discarding_intermediates():
-                result = stage(spark, docs, sf_dir, **options)
-                result.write.parquet(path)
-            docs = spark.read.schema(result.schema).parquet(path)
-    finally:
-        spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
+    docs = load_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        options = {"languages": languages} if stage is filter_by_language else {}
+        with discarding_intermediates():
+            result = stage(spark, docs, sf_dir, **options)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,3 +28,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or fetch a session. Leave ``master`` unset under ``spark-submit``; ``settings`` take priority."""
     builder = SparkSession.builder.appName("panelwash").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own, which has all settings of theirs but for the given ones.
+
+    Whatever is derived from them runs with these, however late. The caller's session is not touched. All
+    columns become nullable.
+    """
+    own = rows.sparkSession.newSession()
+    for name, value in {**rows.sparkSession.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    # A union belongs to the session of its left side, and the optimizer removes a side without rows.
+    return own.range(0).select().where("false").unionByName(rows, allowMissingColumns=True)
