@@ -58,6 +58,8 @@ def test_a_later_stage_takes_odd_rows_on_its_own(spark, tmp_path, set_conf, name
     result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_rows()), write_corpus(spark, tmp_path, []))
     left = Counter(row[0] for row in odd_rows()) - Counter(removed)
     assert_rows(result.select("doc_id"), [(number,) for number in left.elements()])
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == "64m"
+    assert int(result.sparkSession.conf.get(corpus_pipeline.ARROW_BATCH_SETTING)) == corpus_pipeline.ARROW_BATCH_BYTES
 
 
 def test_only_the_chosen_languages_stay_also_among_odd_rows(spark, tmp_path, monkeypatch):
