@@ -8,6 +8,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from panelwash.skew.joins import Stored, distinct_if_large, look_up, store
 from panelwash.sources.csv_output import CSV_OPTIONS, MAX_RECORDS_PER_FILE
 from panelwash.sources.files import Files, child
-from panelwash.sources.key_ranges import Box, WantedKeys, boxes_of, measure_files
+from panelwash.sources.key_ranges import Box, Region, WantedKeys, boxes_of, measure_files
 
 MAX_PARTS = 16
 
@@ -25,6 +26,10 @@ MAX_PARTS = 16
 FILE_ROWS = 20_000_000
 PAGE_ROWS = 2_000
 
+# Each further scan of a lookup lets it skip more precisely, which is worth planning only for a table of some size.
+BYTES_PER_SCAN = 64 * 2**20
+MAX_SCANS = 32
+
 # An optional column by which a writer marks rows that replace nothing, so that readers need not join on them.
 IS_NEW = "is_new"
 
@@ -59,8 +64,8 @@ class BatchTable:
     Earlier files are never changed, so a stopped update leaves no trace for readers.
 
     An update costs what it touches. A keyed part is sorted by key across its files, and keeps a list of the range that
-    each key column has in each file. A lookup opens only the files whose ranges hold one of its keys, so it reads
-    little both for a few participants over all time and for everyone's latest days.
+    each key column has in each file. A lookup opens only the files whose ranges hold one of its keys, and there only
+    the pages near them, so it reads little both for a few participants over all time and for everyone's latest days.
     At ``max_parts`` parts, the newest are merged. An older part joins in only once they have grown to its size.
     """
 
@@ -141,12 +146,16 @@ class BatchTable:
 
         One pass over the keys of ``rows`` runs right away, to choose the files. All else stays lazy.
         """
-        keys, files = rows.select(*(by or self._key)), self._key_ranges()
-        wanted = WantedKeys.of(keys, files)
-        opened = self._scan(self._current.parts, [file for file, box in files.items() if wanted.may_be_in(box)])
+        keys, files, parts = rows.select(*(by or self._key)), self._key_ranges(), self._current.parts
+        wanted = WantedKeys.of(keys, files, min(1 + sum(part.n_bytes for part in parts) // BYTES_PER_SCAN, MAX_SCANS))
+
+        def scan(region: Region) -> DataFrame:
+            opened = self._scan(parts, [file for file, box in files.items() if region.may_be_in(box)])
+            return opened.where(region.nearby(F.col(self._key[0])))
+
         listed = distinct_if_large(Stored(keys, wanted.n_rows, wanted.n_bytes))
-        found = look_up(opened.where(wanted.nearby(F.col(self._key[0]))), listed, keys.columns, "left_semi")
-        if len(self._current.parts) > 1:
+        found = look_up(reduce(DataFrame.unionByName, map(scan, wanted.regions)), listed, keys.columns, "left_semi")
+        if len(parts) > 1:
             newest = F.max(_VERSION).over(Window.partitionBy(*self._key))
             found = found.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest"))
         return found.drop(_VERSION, "_newest")

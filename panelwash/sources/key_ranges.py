@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from itertools import groupby
+from operator import itemgetter, or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,8 +18,12 @@ from pyspark.sql import functions as F
 from panelwash.functions.search import with_edges_reached
 from panelwash.skew.joins import total_bytes
 
+# A scan tests every row that it reads against its ranges, so it is given only a few.
 MAX_PUSHED_RANGES = 32
 
+# A summary of keys has at most this many boxes, or one between every two file borders if those are more.
+MAX_SUMMARY_BOXES = 2**15
+
 # Below this size, one task measures all files sooner than a shuffle would.
 _ONE_TASK_BYTES = 2**20
 
@@ -28,6 +34,12 @@ class Box(NamedTuple):
     low: tuple
     high: tuple
 
+    @classmethod
+    def around(cls, boxes: Iterable[Box]) -> Box:
+        """The smallest box that holds all of some others."""
+        lows, highs = zip(*boxes)
+        return cls(tuple(map(min, zip(*lows))), tuple(map(max, zip(*highs))))
+
     def overlaps(self, other: Box) -> bool:
         """Whether a key could lie in both, going by the leading columns that both have."""
         sides = zip(self.low, self.high, other.low, other.high)
@@ -49,21 +61,10 @@ def boxes_of(measured: pa.Table) -> list[Box]:
 
 
 @dataclass(frozen=True)
-class WantedKeys:
-    """A summary of any number of keys: their size, and ``boxes`` around them that ascend in the first column."""
+class Region:
+    """What one scan looks for: ``boxes`` that ascend in the first key column and do not overlap in it."""
 
     boxes: list[Box]
-    n_rows: int
-    n_bytes: int
-
-    @classmethod
-    def of(cls, keys: DataFrame, files: Mapping[str, Box]) -> WantedKeys:
-        """Summarise in one pass, with a box between every two file borders. So the files bound its size."""
-        borders = pa.array({corner[0] for box in files.values() for corner in box})
-        placed = with_edges_reached(keys.dropna(), "_stretch", F.col(keys.columns[0]), borders)
-        summary = placed.groupBy("_stretch").agg(*_corners(keys.columns), F.count("*").alias("rows"), total_bytes(keys))
-        fetched = summary.toArrow().sort_by("_stretch")
-        return cls(boxes_of(fetched), sum(fetched["rows"].to_pylist()), sum(fetched["bytes"].to_pylist()))
 
     def may_be_in(self, file: Box) -> bool:
         """Whether the file has to be opened."""
@@ -72,12 +73,59 @@ class WantedKeys:
         return any(self.boxes[index].overlaps(file) for index in range(start, stop))
 
     def nearby(self, first_column: Column) -> Column:
-        """A filter that all the keys pass, simple enough for Parquet to skip row groups and pages by."""
-        step = len(self.boxes) // MAX_PUSHED_RANGES + 1
-        runs = [self.boxes[start : start + step] for start in range(0, len(self.boxes), step)]
+        """A filter that all its keys and no other region's pass, simple enough for Parquet to skip pages by."""
+        runs = _runs(self.boxes, math.ceil(len(self.boxes) / MAX_PUSHED_RANGES))
         return reduce(or_, [first_column.between(run[0].low[0], run[-1].high[0]) for run in runs], F.lit(False))
 
 
+@dataclass(frozen=True)
+class WantedKeys:
+    """A summary of any number of keys: their size, and one or more ``regions`` that together hold them all."""
+
+    regions: list[Region]
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, keys: DataFrame, files: Mapping[str, Box], max_regions: int = 1) -> WantedKeys:
+        """Summarise in one pass, whose result is bounded by ``MAX_SUMMARY_BOXES`` and the number of files.
+
+        Between every two file borders, the keys are dealt into lanes by a hash of their first column, and each lane
+        gets a box. A few values thus get a box each, and what is stored between them is skipped. Where the boxes are
+        more than the regions can tell apart, those between two borders become one.
+        """
+        first = F.col(keys.columns[0])
+        borders = pa.array({corner[0] for box in files.values() for corner in box})
+        n_lanes = max(MAX_SUMMARY_BOXES >> len(borders).bit_length(), 1)
+        fetched = (
+            with_edges_reached(keys.dropna(), "_stretch", first, borders)
+            .groupBy("_stretch", F.pmod(F.xxhash64(first), F.lit(n_lanes)).alias("_lane"))
+            .agg(*_corners(keys.columns), F.count("*").alias("rows"), total_bytes(keys))
+            .toArrow()
+        )
+        lanes = sorted(zip(fetched["_stretch"].to_pylist(), boxes_of(fetched)))
+        boxes = _without_overlaps(box for _, box in lanes)
+        if len(boxes) > max_regions * MAX_PUSHED_RANGES:
+            boxes = [Box.around(box for _, box in stretch) for _, stretch in groupby(lanes, itemgetter(0))]
+        runs = _runs(boxes, max(math.ceil(len(boxes) / max_regions), MAX_PUSHED_RANGES)) or [[]]
+        return cls([Region(run) for run in runs], sum(fetched["rows"].to_pylist()), sum(fetched["bytes"].to_pylist()))
+
+
+def _without_overlaps(ascending: Iterable[Box]) -> list[Box]:
+    """Join the boxes that overlap in the first column."""
+    apart: list[Box] = []
+    for box in ascending:
+        if apart and box.low[0] <= apart[-1].high[0]:
+            apart[-1] = Box.around([apart[-1], box])
+        else:
+            apart.append(box)
+    return apart
+
+
+def _runs(boxes: list[Box], length: int) -> list[list[Box]]:
+    return [boxes[start : start + length] for start in range(0, len(boxes), max(length, 1))]
+
+
 def _corners(key: Sequence[str]) -> list[Column]:
     ends = {"low": F.min, "high": F.max}
     return [F.struct(*[extreme(name).alias(name) for name in key]).alias(end) for end, extreme in ends.items()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,6 +14,7 @@ from panelwash.sources.batch_table import BatchTable
 from panelwash.sources.scratch import CHECKPOINT_SETTING, discarding_intermediates, materialize, shared_folder
 from panelwash.sources.tables import small_table
 from tests.compare import assert_rows
+from tests.plans import rows_read
 
 
 @pytest.fixture
@@ -66,6 +68,45 @@ def test_a_lookup_opens_only_the_files_whose_ranges_hold_its_keys(spark, tmp_pat
     assert_rows(table.lookup(rows(("e", 99)), by=["name"]), [("e", amount) for amount in (0, 1, 10, 11)])
 
 
+@pytest.mark.parametrize(("n_names", "bytes_per_scan"), [(20, 2**30), (100, 1)], ids=["one scan", "several scans"])
+def test_a_lookup_skips_what_lies_between_its_keys_in_a_file(
+    spark, tmp_path, rows, monkeypatch, n_names, bytes_per_scan
+):
+    monkeypatch.setattr("panelwash.sources.batch_table.PAGE_ROWS", 100)
+    monkeypatch.setattr("panelwash.sources.batch_table.BYTES_PER_SCAN", bytes_per_scan)
+    n_stored = 200_000
+    stored = spark.range(n_stored, numPartitions=1).selectExpr("lpad(id DIV 10, 5, '0') AS name", "int(id) AS amount")
+    table = BatchTable(spark, str(tmp_path), key=["name", "amount"])
+    table.commit(table.write(stored, is_sorted=True), "base")
+
+    numbers = range(7, n_stored // 10, n_stored // 10 // n_names)
+    found = table.lookup(rows(*[(f"{number:05d}", 0) for number in numbers]), by=["name"])
+    assert 10 * n_names <= rows_read(spark, found.collect) <= n_stored // 10
+    assert_rows(found, [(f"{number:05d}", 10 * number + step) for number in numbers for step in range(10)])
+
+
+@pytest.mark.parametrize(
+    ("n_boxes", "n_scans"), [(2**15, 32), (64, 32), (1, 2)], ids=["own lanes", "shared lanes", "joined ranges"]
+)
+def test_a_lookup_finds_each_row_once_however_coarse_its_summary(spark, tmp_path, rows, monkeypatch, n_boxes, n_scans):
+    for name, value in {"FILE_ROWS": 30, "BYTES_PER_SCAN": 1, "MAX_SCANS": n_scans}.items():
+        monkeypatch.setattr(f"panelwash.sources.batch_table.{name}", value)
+    for name, value in {"MAX_PUSHED_RANGES": 3, "MAX_SUMMARY_BOXES": n_boxes}.items():
+        monkeypatch.setattr(f"panelwash.sources.key_ranges.{name}", value)
+    chance = random.Random(3)
+    names = [f"{start}{number}" for start in ("", "a", "é", "\uffff", "😀") for number in range(30)]
+    table, latest = BatchTable(spark, str(tmp_path), key=["name"]), {}
+    for batch, size in enumerate((100, 40)):
+        changed = dict.fromkeys(chance.sample(names, size), batch)
+        table.apply(rows(*changed.items()), batch)
+        latest |= changed
+
+    wanted = [*chance.choices(names, k=25), None]
+    found = table.lookup(rows(*[(name, 0) for name in wanted]))
+    assert_rows(found, [(name, batch) for name, batch in latest.items() if name in wanted])
+    assert_rows(table.lookup(rows()), [])
+
+
 def test_a_lookup_of_too_many_keys_to_broadcast_finds_the_same(spark, tmp_path, rows, without_broadcasts):
     table = BatchTable(spark, str(tmp_path), key=["name"])
     table.apply(rows(("a", 1), ("b", 2), ("c", 3)), 0)
