@@ -23,10 +23,18 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Batch jobs want throughput rather than short pauses. On a cluster, the garbage collector is its owner's choice.
+LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+
+
+def default_settings(master: str | None) -> dict[str, str]:
+    """``SETTINGS``, with ``LOCAL_SETTINGS`` if ``master`` runs all tasks in one process."""
+    return SETTINGS | (LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {})
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Leave ``master`` unset under ``spark-submit``; ``settings`` take priority."""
-    builder = SparkSession.builder.appName("panelwash").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("panelwash").config(map={**default_settings(master), **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

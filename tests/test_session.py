@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwash.session import with_settings
+from panelwash.session import default_settings, with_settings
 from tests.plans import physical_plan
 
 
@@ -23,3 +23,8 @@ def test_settings_follow_the_rows_and_leave_the_session_alone(spark, set_conf):
     assert moved.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
     assert moved.dtypes == rows.dtypes and "Union" not in physical_plan(moved)
     assert spark.conf.getAll == before == SparkSession.getActiveSession().conf.getAll
+
+
+def test_jvm_options_are_chosen_only_for_a_single_process():
+    masters = ["local", "local[*]", "local[2,3]", "local-cluster[2,1,1024]", "yarn", None]
+    assert [master for master in masters if "spark.driver.extraJavaOptions" in default_settings(master)] == masters[:3]
