@@ -4,15 +4,16 @@ A text is cut into *pre-tokens* at boundaries that the tokenizer never looks acr
 Each task resolves its pre-tokens where it reads them:
 
 1. A broadcast hash table holds the lengths of the corpus' frequent pre-tokens, in eight bytes each.
-2. The others go through a cache of fixed size that lasts as long as the Python worker. The ``tokenizers`` library
-   encodes only what that misses too.
+2. The others go through a cache of fixed size that lasts as long as the Python worker. The tokenizer's library,
+   ``tokenizers`` or ``sentencepiece``, encodes only what that misses too.
 
 No pre-token is ever shuffled. The frequent ones are picked from a sample of documents, which decides how fast the
 counting is and never what it gives. Pre-tokens are compared by 64-bit hashes.
 
-No special tokens are added, but one that is spelled out in a text counts as one token. A null text counts as empty,
-and a long one is counted whole. Each row is treated alone, so ids may be null, repeated rows agree and nothing can
-tie. An empty table gives no rows.
+No special tokens are added. One that is spelled out in a text counts as its library counts it by default: as one token
+in ``tokenizers``, as ordinary text in ``sentencepiece``. A null text counts as empty, and a long one is counted whole.
+Each row is treated alone, so ids may be null, repeated rows agree and nothing can tie. Columns other than ``doc_id``
+and ``text`` are ignored, whatever their names. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -29,10 +30,9 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from panelwash.functions.evaluation import evaluated_once
-from panelwash.llm import batches
+from panelwash.llm import batches, encoders
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -43,7 +43,6 @@ CACHE_SLOTS = 2**22
 
 _WAYS = 4
 _LENGTH_BITS = np.uint64(0xFF)
-_ENCODED_AT_ONCE = 2**16
 
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
@@ -96,19 +95,19 @@ class LengthTable:
 class TokenCounter:
     """A worker's two tiers: the broadcast table of ``frequent`` pre-tokens, and its own cache."""
 
-    def __init__(self, definition: str, frequent: LengthTable, cache_slots: int = CACHE_SLOTS):
-        self._tokenizer, self._frequent, self._cache = _load(definition), frequent, LengthTable.empty(cache_slots)
+    def __init__(self, definition: str | bytes, frequent: LengthTable, cache_slots: int = CACHE_SLOTS):
+        self._encoder, self._frequent, self._cache = encoders.load(definition), frequent, LengthTable.empty(cache_slots)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        pieces, bounds = pre_tokens(texts)
+        pieces, bounds = pre_tokens(texts, self._encoder)
         distinct = pieces.dictionary_encode()
         hashes = _hashes(distinct.dictionary)
         lengths = self._frequent.get(hashes)
         rare = np.flatnonzero(lengths < 0)
         lengths[rare] = self._cache.get(hashes[rare])
         unseen = np.flatnonzero(lengths < 0)
-        lengths[unseen] = _encoded_lengths(self._tokenizer, distinct.dictionary.take(unseen))
+        lengths[unseen] = self._encoder.lengths(distinct.dictionary.take(unseen))
         self._cache.put(hashes[unseen], lengths[unseen])
         return np.diff(batches.bounds_of(lengths.take(distinct.indices.to_numpy()))[bounds])
 
@@ -116,11 +115,12 @@ class TokenCounter:
 def count_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``.
 
-    ``path`` names a file of the ``tokenizers`` library, by default ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``.
-    Only the driver reads it. A tokenizer that is seen to merge across words raises a ``ValueError``.
+    ``path`` names a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``, by default
+    ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``. Executors need no copy of it. A tokenizer that is seen to merge
+    across the cuts raises a ``ValueError``.
     """
-    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-    _require_independent_words(definition)
+    definition = encoders.read_definition(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+    _require_independent_words(encoders.load(definition))
     plain_data = {"definition": definition, "slots": frequent_lengths(docs, definition).slots}
     shared = docs.sparkSession.sparkContext.broadcast(plain_data)
 
@@ -136,24 +136,25 @@ def count_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
     return docs.select("doc_id", n_bytes.alias("n_bytes"), evaluated_once(n_tokens).alias("n_tokens"))
 
 
-def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pieces that make up the texts, as a view of their bytes, and the bounds of each text's own.
+def pre_tokens(texts: pa.Array, encoder: encoders.Encoder) -> tuple[pa.Array, np.ndarray]:
+    """The pieces that make up the prepared texts, as a view of their bytes, and the bounds of each text's own.
 
     A piece ends before the white space that follows a visible character, and before a punctuation mark that follows
-    an ASCII letter or digit. The tokenizer may cut it further.
+    an ASCII letter or digit, unless the vocabulary joins the two. The tokenizer may cut it further.
     """
-    data, text_bounds = batches.unpack(texts)
+    data, text_bounds = batches.unpack(encoder.prepared(texts))
     after = np.flatnonzero((_IS_SPACE | _IS_STOP).take(data))
-    last, last_but_one = (data.take(after - back, mode="clip") for back in (1, 2))
+    first, last, last_but_one = (data.take(after - back, mode="clip") for back in (0, 1, 2))
     is_visible = np.where(last < 128, last > ord(" "), ~_MAY_LEAD_SPACE.take(last_but_one))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[after] = np.where(_IS_SPACE.take(data.take(after)), is_visible, _IS_ALPHANUMERIC.take(last))
+    is_cut[after] = np.where(_IS_SPACE.take(first), is_visible, _IS_ALPHANUMERIC.take(last))
+    is_cut[after[encoder.joined[last, first]]] = False
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return batches.pack(data, cuts), np.searchsorted(cuts, text_bounds)
 
 
-def frequent_lengths(docs: DataFrame, definition: str) -> LengthTable:
+def frequent_lengths(docs: DataFrame, definition: str | bytes) -> LengthTable:
     """The lengths of up to ``MAX_FREQUENT`` pre-tokens that recur in a sample of about ``SAMPLE_ROWS`` documents.
 
     A fixed number of tasks count and encode them, and each reports at most that many to the driver.
@@ -166,16 +167,16 @@ def frequent_lengths(docs: DataFrame, definition: str) -> LengthTable:
         return top.rename_columns({"counts_sum": "counts"}).to_struct_array().combine_chunks()
 
     def of_task(task_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = []
+        encoder, tallies = encoders.load(definition), []
         for batch in task_batches:
             for rows in batches.text_slices(batch["text"]):
-                tallies.append(pre_tokens(batch["text"][rows])[0].value_counts())
+                tallies.append(pre_tokens(batch["text"][rows], encoder)[0].value_counts())
                 if sum(map(len, tallies)) > 8 * limit:
                     tallies = [most_frequent(tallies)]
         if any(map(len, tallies)):
             top = most_frequent(tallies)
             pieces, counts = top.filter(pc.greater(top.field("counts"), 1)).flatten()
-            lengths = _encoded_lengths(_load(definition), pieces)
+            lengths = encoder.lengths(pieces)
             yield pa.record_batch({"hash": _hashes(pieces).view(np.int64), "length": lengths, "n": counts})
 
     texts = docs.select(batches.valid_text("text").alias("text"))
@@ -188,32 +189,13 @@ def frequent_lengths(docs: DataFrame, definition: str) -> LengthTable:
     return table
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _hashes(pieces: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces.to_numpy(zero_copy_only=False)), np.uint64, len(pieces))
 
 
-def _encoded_lengths(tokenizer: Tokenizer, pieces: pa.Array) -> np.ndarray:
-    """Encode each piece on its own. An encoding takes far more memory than its text, so few are made at once."""
-    lengths = np.zeros(len(pieces), np.int64)
-    for part in batches.text_slices(pieces, _ENCODED_AT_ONCE):
-        words = pieces[part].view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        owners = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).word_ids
-        lengths[part] = np.bincount(np.array(owners, np.int64), minlength=len(words))
-    return lengths
-
-
-def _require_independent_words(definition: str) -> None:
-    tokenizer = _load(definition)
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    texts = [f"so{left}{right}on" for left, right in product(_PROBES, repeat=2)] + added
-    pieces, bounds = pre_tokens(pa.array(texts))
-    for text, in_pieces in zip(texts, np.add.reduceat(_encoded_lengths(tokenizer, pieces), bounds[:-1])):
-        if in_pieces != len(tokenizer.encode(text, add_special_tokens=False)):
+def _require_independent_words(encoder: encoders.Encoder) -> None:
+    texts = [f"so{left}{right}on" for left, right in product(_PROBES, repeat=2)] + encoder.phrases
+    pieces, bounds = pre_tokens(pa.array(texts), encoder)
+    for text, in_pieces in zip(texts, np.diff(batches.bounds_of(encoder.lengths(pieces))[bounds])):
+        if in_pieces != encoder.length_of_whole(text):
             raise ValueError(f"the tokenizer does not treat the words of {text!r} independently")

@@ -10,18 +10,20 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from panelwash.llm import token_counts
+from panelwash.llm import encoders, token_counts
 from panelwash.llm.token_counts import LengthTable, TokenCounter
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.plans import physical_plan
 
-FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
+FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 SPACES = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()] + ["\u180e", "\u200b", "\ufeff"]
 BITS = [*"aZ7.,;:!?'<|>=\0éßİΣς字😀\u0301\u0338\u037e\u1100\u1161", "'s", "'LL", "the"]
-BITS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+BITS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<s>", "</s>", "<unk>", "<0x0A>", "\u2581"]
 
 
 def path_of(name: str) -> Path:
@@ -29,6 +31,9 @@ def path_of(name: str) -> Path:
 
 
 def library_counts(name: str, texts: list[str | None]) -> list[int]:
+    if name.endswith(".model"):
+        model = SentencePieceProcessor(model_file=str(path_of(name)))
+        return [len(model.encode(text or "")) for text in texts]
     tokenizer = Tokenizer.from_file(str(path_of(name)))
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
@@ -38,12 +43,24 @@ def test_cuts_and_an_overflowing_cache_change_no_count(name):
     chance = random.Random(0)
     texts = ["".join(chance.choices(BITS * 3 + SPACES + [" "] * 25, k=chance.randrange(14))) for _ in range(6000)]
     texts += ["qzx" * 4000, "qzx" * 4000, " " * 3000]
-    counter = TokenCounter(path_of(name).read_text(), LengthTable.empty(0), cache_slots=1024)
+    counter = TokenCounter(encoders.read_definition(path_of(name)), LengthTable.empty(0), cache_slots=1024)
     counts = [counter.count(pa.array(texts)[start : start + 500]) for start in range(0, len(texts), 500)]
     assert np.concatenate(counts).tolist() == library_counts(name, texts)
     assert counter.count(pa.array(["", ""])).tolist() == [0, 0]
 
 
+def test_no_token_of_a_sentencepiece_model_is_cut_apart():
+    definition = encoders.read_definition(path_of(FILES[2]))
+    model = SentencePieceProcessor(model_proto=definition)
+    tokens = [model.id_to_piece(number) for number in range(len(model))]
+    texts = [f"x{token}y" for token in tokens] + [f"1{token}2".replace("\u2581", " ") for token in tokens]
+    counts = TokenCounter(definition, LengthTable.empty(0)).count(pa.array(texts))
+    assert counts.tolist() == library_counts(FILES[2], texts)
+
+    pieces, _ = token_counts.pre_tokens(pa.array(["one, two;\r\nthree"]), encoders.load(definition))
+    assert pieces.to_pylist() == [b" one", b",", b" two", b";\r\nthree"]
+
+
 def test_a_full_bucket_keeps_the_first_of_a_batch_and_then_forgets_the_oldest():
     table, hashes = LengthTable.empty(0), np.arange(1, 8, dtype=np.uint64) << np.uint64(20)
     table.put(hashes[:6], np.array([300, 0, 254, 3, 4, 5]))
@@ -53,7 +70,7 @@ def test_a_full_bucket_keeps_the_first_of_a_batch_and_then_forgets_the_oldest():
 
 
 def test_only_what_both_tiers_miss_is_encoded(spark, monkeypatch):
-    definition, encoded, encode = path_of(FILES[0]).read_text(), [], token_counts._encoded_lengths
+    definition, encoded, encode = path_of(FILES[0]).read_text(), [], encoders.JsonEncoder.lengths
     docs = documents(spark, [(number, f"n{number} often, often, often") for number in range(9)])
     counter = TokenCounter(definition, token_counts.frequent_lengths(docs, definition))
 
@@ -61,20 +78,31 @@ def test_only_what_both_tiers_miss_is_encoded(spark, monkeypatch):
         encoded.extend(pieces.to_pylist())
         return encode(tokenizer, pieces)
 
-    monkeypatch.setattr(token_counts, "_encoded_lengths", recording)
+    monkeypatch.setattr(encoders.JsonEncoder, "lengths", recording)
     for text in (" often, seldom", " seldom often never"):
         assert counter.count(pa.array([text])).tolist() == library_counts(FILES[0], [text])
     assert encoded == [b" seldom", b" never"]
 
 
-def test_odd_documents_are_counted_whole_without_a_shuffle(spark):
+@pytest.mark.parametrize("name", [FILES[0], FILES[2]])
+def test_odd_documents_are_counted_whole_without_a_shuffle(spark, name):
     rows = [*((number, prose(number, 90).title()) for number in range(30)), (40, "a<|startoftext|>b"), *odd_rows()]
-    counted = token_counts.count_tokens(documents(spark, rows))
-    expected = zip(rows, library_counts(FILES[0], [row[1] for row in rows]))
+    docs = documents(spark, rows).withColumns({"n_tokens": F.lit("clash"), "n_bytes": F.lit(-1)})
+    counted = token_counts.count_tokens(docs, None if name == token_counts.DEFAULT_FILE else str(path_of(name)))
+    expected = zip(rows, library_counts(name, [row[1] for row in rows]))
     assert "Exchange" not in physical_plan(counted)
     assert_rows(counted, [(row[0], len((row[1] or "").encode()), n_tokens) for row, n_tokens in expected])
 
 
+def test_a_sentencepiece_model_gives_no_rows_for_no_documents(spark):
+    assert_rows(token_counts.count_tokens(documents(spark, []), str(path_of(FILES[2]))), [])
+
+
+def test_a_file_of_another_kind_is_refused(spark):
+    with pytest.raises(ValueError, match="neither a .json"):
+        token_counts.count_tokens(documents(spark, []), "ranks.tiktoken")
+
+
 def test_a_tokenizer_whose_tokens_span_words_is_refused(spark, tmp_path):
     tokenizer = Tokenizer.from_file(str(path_of(FILES[1])))
     tokenizer.add_tokens(["New York"])
