@@ -18,7 +18,7 @@ from panelwash.schema import KEY, SERIES, numeric_time_type
 from panelwash.skew.joins import look_up, store
 from panelwash.skew.ranges import Layout, merge_in_order
 from panelwash.sources.batch_table import IS_NEW, BatchTable
-from panelwash.sources.scratch import discarding_intermediates
+from panelwash.sources.scratch import discarding_intermediates, materialize
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
 _STORED_KEY = (*SERIES, "time")
@@ -38,10 +38,12 @@ class MergedTable(BatchTable):
             return
         tallies = as_tallies(readings, F.col("src_order").alias("last_order"), F.lit(True).alias(IS_NEW))
         if self.version:
-            # The stored rows that join in have the batch's own keys, so its layout suits them too.
+            # Nearly all stored rows that join in have the batch's own keys, so its layout suits them too.
             batch = store(tallies)
             layout = Layout.of(batch.rows, SERIES, ["time"], batch.n_rows)
-            tallies = _beside_stored(batch.rows, self.lookup(batch.rows))
+            stored = self.lookup(batch.rows, exact=False)
+            # Cut series take a pass of their own, which should not search the table again.
+            tallies = _beside_stored(batch.rows, stored if layout.cuts is None else materialize(stored))
         else:
             layout = Layout.of(tallies, SERIES, ["time"], readings.count())
         merge = _merging(F.max("last_order").alias("last_order"))

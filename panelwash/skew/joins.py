@@ -30,6 +30,11 @@ class Stored:
     n_rows: int
     n_bytes: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether it may be broadcast."""
+        return self.n_bytes <= BROADCAST_BYTES
+
     def select(self, *columns: Column | str) -> Stored:
         """Some of the columns, perhaps renamed. The measured size stays as an upper bound."""
         return replace(self, rows=self.rows.select(*columns))
@@ -46,7 +51,7 @@ def store(rows: DataFrame) -> Stored:
 
 def distinct_if_large(keys: Stored) -> Stored:
     """Keys for a semi or anti join. Only if they are too many to broadcast is it worth a pass to drop the repeats."""
-    return keys if keys.n_bytes <= BROADCAST_BYTES else store(keys.rows.distinct())
+    return keys if keys.is_small else store(keys.rows.distinct())
 
 
 def look_up(rows: DataFrame, table: Stored, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,7 +62,7 @@ def look_up(rows: DataFrame, table: Stored, key: str | Sequence[str], how: str =
     result is the same either way. ``rows`` may be read twice, so store them first if they are costly.
     """
     on = [key] if isinstance(key, str) else list(key)
-    if table.n_bytes <= BROADCAST_BYTES:
+    if table.is_small:
         return rows.join(F.broadcast(table.rows), on, how)
     hot = _hot_keys(rows, on)
     if not hot.n_rows:

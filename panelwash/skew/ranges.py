@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from panelwash.functions.search import with_edges_reached
 from panelwash.functions.stats import hashed_uniform
-from panelwash.skew.cuts import CHUNK, SAMPLES_AT_LIMIT, Cuts, group_limit, sample_groups
+from panelwash.skew.cuts import CHUNK, MAX_GROUP_ROWS, SAMPLES_AT_LIMIT, Cuts, group_limit, sample_groups
 from panelwash.skew.groups import OrderedGroups
 
 PART = "_part"
 
 # Part files have five-digit numbers; beyond that, their names would no longer sort like their rows.
 MAX_PARTS = 100_000
-MAX_PART_ROWS = 5_000_000
+
+# One task sorts a part, and would spill it to disk if it were much larger than a group may be.
+MAX_PART_ROWS = MAX_GROUP_ROWS
 
 # The bounds rest on about this many sampled groups per part. The last figure bounds what reaches the driver.
 _SAMPLES_PER_PART = 200

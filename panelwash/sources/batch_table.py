@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelwash.skew.joins import Stored, distinct_if_large, look_up, store
+from panelwash.skew.key_filter import KeyFilter
 from panelwash.sources.csv_output import CSV_OPTIONS, MAX_RECORDS_PER_FILE
 from panelwash.sources.files import Files, child
 from panelwash.sources.key_ranges import Box, Region, WantedKeys, boxes_of, measure_files
+from panelwash.sources.scratch import materialize
 
 MAX_PARTS = 16
 
@@ -66,6 +68,7 @@ class BatchTable:
     An update costs what it touches. A keyed part is sorted by key across its files, and keeps a list of the range that
     each key column has in each file. A lookup opens only the files whose ranges hold one of its keys, and there only
     the pages near them, so it reads little both for a few participants over all time and for everyone's latest days.
+    Where keys are too many to broadcast, a filter of them keeps the untouched rows out of the shuffle.
     At ``max_parts`` parts, the newest are merged. An older part joins in only once they have grown to its size.
     """
 
@@ -141,10 +144,12 @@ class BatchTable:
         """The committed rows. The result keeps showing them as they are now, whatever is committed later."""
         return self._latest(self._scan(self._current.parts), self._current.parts)
 
-    def lookup(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def lookup(self, rows: DataFrame, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the key, or in its leading columns ``by``.
 
-        One pass over the keys of ``rows`` runs right away, to choose the files. All else stays lazy.
+        One pass over the keys of ``rows`` runs right away, to choose the files, and another if they need a filter.
+        A caller that ignores rows with other keys, which may be outdated or incomplete, saves a shuffle by turning
+        ``exact`` off.
         """
         keys, files, parts = rows.select(*(by or self._key)), self._key_ranges(), self._current.parts
         wanted = WantedKeys.of(keys, files, min(1 + sum(part.n_bytes for part in parts) // BYTES_PER_SCAN, MAX_SCANS))
@@ -153,8 +158,8 @@ class BatchTable:
             opened = self._scan(parts, [file for file, box in files.items() if region.may_be_in(box)])
             return opened.where(region.nearby(F.col(self._key[0])))
 
-        listed = distinct_if_large(Stored(keys, wanted.n_rows, wanted.n_bytes))
-        found = look_up(reduce(DataFrame.unionByName, map(scan, wanted.regions)), listed, keys.columns, "left_semi")
+        nearby = reduce(DataFrame.unionByName, map(scan, wanted.regions))
+        found = _with_keys(nearby, Stored(keys, wanted.n_rows, wanted.n_bytes), exact)
         if len(parts) > 1:
             newest = F.max(_VERSION).over(Window.partitionBy(*self._key))
             found = found.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest"))
@@ -191,7 +196,14 @@ class BatchTable:
             updates = updates.where(~F.col(IS_NEW))
         newest = store(updates.groupBy(*self._key).agg(F.max(_VERSION).alias("_newest")))
         current = F.isnull("_newest") | (F.col(_VERSION) >= F.col("_newest"))
-        return look_up(rows, newest, self._key, "left").where(current).select(*rows.columns).drop(_VERSION)
+
+        def still_current(some: DataFrame) -> DataFrame:
+            return look_up(some, newest, self._key, "left").where(current).select(*rows.columns)
+
+        if newest.is_small:
+            return still_current(rows).drop(_VERSION)
+        updated = KeyFilter.of(newest.select(*self._key))
+        return updated.failing(rows).unionByName(still_current(materialize(updated.passing(rows)))).drop(_VERSION)
 
     def _merge_newest_parts(self) -> None:
         older, newest = self._current.parts[:-2], self._current.parts[-2:]
@@ -219,6 +231,16 @@ class BatchTable:
         self._current = manifest
 
 
+def _with_keys(rows: DataFrame, keys: Stored, exact: bool) -> DataFrame:
+    """The rows that have one of ``keys``. Hashes depend on the type, so keys of another type cannot use a filter."""
+    on = keys.rows.columns
+    keys = distinct_if_large(keys) if exact else keys
+    if keys.is_small or rows.select(*on).dtypes != keys.rows.dtypes:
+        return look_up(rows, keys, on, "left_semi")
+    likely = KeyFilter.of(keys, only_for=rows).passing(rows)
+    return look_up(likely, keys, on, "left_semi") if exact else likely
+
+
 def _as_bytes(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as writer:

@@ -24,6 +24,21 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
 
 def scans_of(spark: SparkSession, job: Callable[[], object]) -> list[int]:
     """For each stage of a job that reads from files, in order, how many rows it reads."""
+    return [n_rows for stage in _stages_of(spark, job) if (n_rows := stage.inputRecords())]
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all of a job's tasks write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def rows_per_task(spark: SparkSession, job: Callable[[], object]) -> float:
+    """How many rows a task receives on average from a job's largest shuffle."""
+    largest = max(_stages_of(spark, job), key=lambda stage: stage.shuffleReadRecords())
+    return largest.shuffleReadRecords() / largest.numTasks()
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -33,4 +48,4 @@ def scans_of(spark: SparkSession, job: Callable[[], object]) -> list[int]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
-    return [n_rows for stage in sorted(stages) if (n_rows := status.lastStageAttempt(stage).inputRecords())]
+    return [status.lastStageAttempt(stage) for stage in sorted(stages)]
