@@ -83,4 +83,4 @@ def _time_blocks(series: OrderedGroups, hours: int) -> OrderedGroups:
     keys, order = ["id", "block"], ["offset", "is_usage"]
     if series.has_oversized_groups:
         return OrderedGroups.of(materialize(placed), keys, order)
-    return OrderedGroups.of_small_groups(placed, keys, order)
+    return OrderedGroups.of_small_groups(placed, keys, order, series.n_rows)

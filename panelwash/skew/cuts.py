@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelwash.functions.search import with_bisection
 from panelwash.skew.joins import Stored, look_up
+from panelwash.skew.tasks import count_tasks
 
 CHUNK = "_chunk"
 
@@ -80,6 +81,11 @@ class Cuts:
             has_ties=pc.any(oversized["_tied"]).as_py(),
         )
 
+    @property
+    def n_rows(self) -> int:
+        """About how many rows the oversized groups have."""
+        return self.n_chunks * self.chunk_rows
+
     def uncut(self, rows: DataFrame) -> DataFrame:
         """The rows of ordinary groups."""
         return look_up(rows, self.table, self.keys, "left_anti")
@@ -94,7 +100,8 @@ class Cuts:
     def spread(self, chunked: DataFrame) -> DataFrame:
         """Partition cut rows by chunk. Chunks are few and large, so spare partitions keep them from piling up."""
         usual = int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return chunked.repartition(_SPARE_PARTITIONS * min(self.n_chunks, usual), *self.keys, CHUNK)
+        n_tasks = max(_SPARE_PARTITIONS * min(self.n_chunks, usual), count_tasks(chunked.sparkSession, self.n_rows))
+        return chunked.repartition(n_tasks, *self.keys, CHUNK)
 
 
 def find_cuts(

@@ -12,6 +12,7 @@ from panelwash.skew.cuts import CHUNK, MAX_GROUP_ROWS, Cuts, find_cuts, group_li
 from panelwash.skew.joins import look_up, store
 from panelwash.skew.quantiles import exact_quantiles, with_window_quantiles
 from panelwash.skew.scans import Scan, sum_before
+from panelwash.skew.tasks import fits_one_task, partition_by
 from panelwash.sources.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -28,6 +29,9 @@ class OrderedGroups:
     shuffle. ``chunked`` holds the oversized groups, if there are any, with a chunk number. For those, each
     method computes a table with one row per chunk or group right away, measures it and joins it back. Both
     parts give the same results as a plain window would. ``limit`` is the size from which groups were cut.
+
+    ``n_rows`` and ``n_chunked`` say roughly how many rows there are, in all and in chunks, and set the number of tasks.
+    ``is_spread`` says that the chunks are already partitioned for a window.
     """
 
     keys: tuple[str, ...]
@@ -36,6 +40,9 @@ class OrderedGroups:
     chunked: DataFrame | None = None
     cuts: Cuts | None = None
     limit: int = 0
+    n_rows: int = 0
+    n_chunked: int = 0
+    is_spread: bool = False
 
     @classmethod
     def of(
@@ -49,7 +56,7 @@ class OrderedGroups:
         """
         total_rows = rows.count()
         cuts = find_cuts(rows, keys, order, total_rows=total_rows)
-        return cls.along(rows, keys, order, cuts, group_limit(rows.sparkSession, total_rows), merge)
+        return cls.along(rows, keys, order, cuts, group_limit(rows.sparkSession, total_rows), merge, total_rows)
 
     @classmethod
     def along(
@@ -60,9 +67,11 @@ class OrderedGroups:
         cuts: Cuts | None,
         limit: int,
         merge: Merge | None = None,
+        n_rows: int = 0,
     ) -> OrderedGroups:
         """Like :meth:`of`, when the ``cuts`` of the groups above ``limit`` rows are already known."""
-        groups = replace(cls.of_small_groups(rows if cuts is None else cuts.uncut(rows), keys, order), limit=limit)
+        ordinary = rows if cuts is None else cuts.uncut(rows)
+        groups = replace(cls.of_small_groups(ordinary, keys, order, n_rows), limit=limit)
         if merge is not None:
             groups = replace(groups, whole=merge(groups.whole, (*keys, *order)))
         if cuts is None:
@@ -75,12 +84,14 @@ class OrderedGroups:
             # Merging leaves each chunk sorted, so ranking it now spares ``with_position`` a shuffle.
             chunked = merge(cuts.spread(chunked), (*chunk, *order))
             chunked = chunked.withColumn(_RANK_IN_CHUNK, _rank(chunk, order))
-        return replace(groups, chunked=materialize(chunked), cuts=cuts)
+        return replace(groups, chunked=materialize(chunked), cuts=cuts, n_chunked=cuts.n_rows)
 
     @classmethod
-    def of_small_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Group ``rows`` without looking at them, when no group can be oversized."""
-        return cls(tuple(keys), tuple(order), rows.repartition(*keys))
+    def of_small_groups(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int = 0
+    ) -> OrderedGroups:
+        """Group about ``n_rows`` rows without looking at them, when no group can be oversized."""
+        return cls(tuple(keys), tuple(order), partition_by(rows, keys, n_rows), n_rows=n_rows)
 
     @property
     def has_oversized_groups(self) -> bool:
@@ -107,8 +118,10 @@ class OrderedGroups:
         if numbered.chunked is not None:
             large = large.unionByName(numbered.chunked.select(*large.columns))
         chunked = large.withColumn(CHUNK, F.floor(F.col("_position") / MAX_GROUP_ROWS).cast("int")).drop("_position")
-        whole = measured.where("NOT _large").drop("_large", "_position").repartition(*self.keys)
-        return replace(self, whole=whole, chunked=materialize(chunked), limit=MAX_GROUP_ROWS)
+        whole = partition_by(measured.where("NOT _large").drop("_large", "_position"), self.keys, self.n_rows)
+        pieces = store(chunked)
+        bounded = replace(self, whole=whole, limit=MAX_GROUP_ROWS)
+        return replace(bounded, chunked=pieces.rows, n_chunked=pieces.n_rows, is_spread=False)
 
     def transform(self, step: Step) -> OrderedGroups:
         """Apply a row-by-row step. It must keep all rows, and the columns that it does not know."""
@@ -152,9 +165,10 @@ class OrderedGroups:
         chunk = (*self.keys, CHUNK)
         sizes = self.chunked.groupBy(*chunk).agg(F.count("*").alias(name))
         offsets = _run(sizes, {name: sum_before(F.col(name))}, self.keys, (CHUNK,))
-        rank = F.col(_RANK_IN_CHUNK) if _RANK_IN_CHUNK in self.chunked.columns else _rank(chunk, self.order)
-        chunked = _attach(self.chunked, offsets, chunk).withColumn(name, F.col(name) + rank)
-        return replace(self, whole=whole, chunked=chunked)
+        is_ranked = _RANK_IN_CHUNK in self.chunked.columns
+        groups, rank = (self, F.col(_RANK_IN_CHUNK)) if is_ranked else (self._spread(), _rank(chunk, self.order))
+        chunked = _attach(groups.chunked, offsets, chunk).withColumn(name, F.col(name) + rank)
+        return replace(groups, whole=whole, chunked=chunked)
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add running aggregates, such as ``previous=last_before(value)``."""
@@ -168,8 +182,9 @@ class OrderedGroups:
         carried = _run(sourced.chunked.groupBy(*chunk).agg(*_aliased(summaries)), scans, self.keys, (CHUNK,))
         carried = carried.select(*chunk, F.struct(*scans).alias("_carried"))
         combined = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
-        chunked = _attach(_run(sourced.chunked, scans, chunk, self.order), carried, chunk)
-        return replace(self, whole=whole, chunked=chunked.withColumns(combined).drop("_carried"))
+        spread = sourced._spread()
+        chunked = _attach(_run(spread.chunked, scans, chunk, self.order), carried, chunk)
+        return replace(spread, whole=whole, chunked=chunked.withColumns(combined).drop("_carried"))
 
     def slide(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> OrderedGroups:
         """Add window columns that look at most ``reach`` rows back and ahead.
@@ -182,14 +197,15 @@ class OrderedGroups:
 
         size = max(self.limit if self.cuts is None else self.cuts.chunk_rows, reach)
         before, own, after = (F.floor((F.col("_position") + shift) / size) for shift in (-reach, 0, reach))
+        blocks = F.explode(F.array_distinct(F.array(before, own, after)))
+        in_blocks = self.with_position("_position").chunked.withColumn(CHUNK, blocks)
+        spread = replace(self, chunked=in_blocks, is_spread=False)._spread()
         chunked = (
-            self.with_position("_position")
-            .chunked.withColumn(CHUNK, F.explode(F.array_distinct(F.array(before, own, after))))
-            .withColumns(columns(Window.partitionBy(*self.keys, CHUNK).orderBy(*self.order)))
+            spread.chunked.withColumns(columns(Window.partitionBy(*self.keys, CHUNK).orderBy(*self.order)))
             .where(F.col(CHUNK) == own)
             .drop("_position", _RANK_IN_CHUNK)
         )
-        return replace(self, whole=whole, chunked=chunked)
+        return replace(spread, whole=whole, chunked=chunked)
 
     def count_values(self, name: str, keep: Sequence[str] = ()) -> OrderedGroups:
         """One row per group and distinct value of column ``name`` with its ``count``, now ordered by that value.
@@ -202,7 +218,7 @@ class OrderedGroups:
         values = materialize(counted.chunked)
         cuts = find_cuts(values, self.keys, [name])
         chunked = values.withColumn(CHUNK, F.lit(0)) if cuts is None else cuts.cut(values, keep_uncut=True)
-        return replace(counted, order=(name,), chunked=chunked)
+        return replace(counted, order=(name,), chunked=chunked, is_spread=False)
 
     def aggregate(self, *by: Column | str, **aggregates: Column) -> DataFrame:
         """One row per group and value of ``by``. Ordinary groups need no further shuffle for it."""
@@ -217,6 +233,12 @@ class OrderedGroups:
         """The given columns of all rows, as an ordinary DataFrame."""
         return self.reduce(lambda rows: rows.select(*columns))
 
+    def _spread(self) -> OrderedGroups:
+        """Partition the chunks into tasks of bounded size, once for a whole chain of windows."""
+        if self.is_spread or fits_one_task(self.n_chunked):
+            return self
+        return replace(self, chunked=partition_by(self.chunked, (*self.keys, CHUNK), self.n_chunked), is_spread=True)
+
     def _on_both_parts(self, step: Step) -> OrderedGroups:
         return replace(self, whole=step(self.whole), chunked=None if self.chunked is None else step(self.chunked))
 
