@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwash.session import default_settings, with_settings
+from panelwash.sources.tables import small_table
 from tests.plans import physical_plan
 
 
@@ -15,6 +16,8 @@ def batch_sizes(rows: DataFrame) -> list[int]:
 
 
 def test_settings_follow_the_rows_and_leave_the_session_alone(spark, set_conf):
+    # Making a table activates its session, whichever one an earlier test left active.
+    small_table(spark, [], "n long")
     set_conf("spark.sql.shuffle.partitions", 3)
     rows, before = spark.range(10, numPartitions=1), spark.conf.getAll
     moved = with_settings(rows, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
