@@ -16,6 +16,7 @@ TASK_ROWS = 400
 SERIES_QUERIES = [
     outliers.robust_series_levels,
     gaps.series_autocorrelation,
+    gaps.series_quality,
 ]
 
 
