@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from panelwash.queries import gaps, outliers
+from panelwash.queries import gaps, models, outliers
 from panelwash.skew import OrderedGroups, last_before
 from panelwash.skew.cuts import GROUP_ROWS_SETTING
 from tests.compare import assert_rows
@@ -17,6 +17,7 @@ SERIES_QUERIES = [
     outliers.robust_series_levels,
     gaps.series_autocorrelation,
     gaps.series_quality,
+    models.missingness_model,
 ]
 
 
