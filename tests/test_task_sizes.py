@@ -18,6 +18,7 @@ SERIES_QUERIES = [
     gaps.series_autocorrelation,
     gaps.series_quality,
     models.missingness_model,
+    gaps.interpolate_by_time,
 ]
 
 
