@@ -21,6 +21,7 @@ SERIES_QUERIES = [
     gaps.interpolate_by_time,
     models.low_rank_panel_fill,
     timeline.daily_panel,
+    outliers.stuck_value_runs,
 ]
 
 
