@@ -41,7 +41,7 @@ class MergedTable(BatchTable):
             # Nearly all stored rows that join in have the batch's own keys, so its layout suits them too.
             batch = store(tallies)
             layout = Layout.of(batch.rows, SERIES, ["time"], batch.n_rows)
-            stored = self.lookup(batch.rows, exact=False)
+            stored = self.lookup(batch, exact=False)
             # Cut series take a pass of their own, which should not search the table again.
             tallies = _beside_stored(batch.rows, stored if layout.cuts is None else materialize(stored))
         else:

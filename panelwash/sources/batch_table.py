@@ -32,6 +32,9 @@ PAGE_ROWS = 2_000
 BYTES_PER_SCAN = 64 * 2**20
 MAX_SCANS = 32
 
+# Rows that take this many times a table's size on disk are so large a share of it that all its files are opened.
+_FULL_SCAN_RATIO = 2
+
 # An optional column by which a writer marks rows that replace nothing, so that readers need not join on them.
 IS_NEW = "is_new"
 
@@ -144,23 +147,16 @@ class BatchTable:
         """The committed rows. The result keeps showing them as they are now, whatever is committed later."""
         return self._latest(self._scan(self._current.parts), self._current.parts)
 
-    def lookup(self, rows: DataFrame, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
+    def lookup(self, rows: DataFrame | Stored, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the key, or in its leading columns ``by``.
 
         One pass over the keys of ``rows`` runs right away, to choose the files, and another if they need a filter.
         A caller that ignores rows with other keys, which may be outdated or incomplete, saves a shuffle by turning
         ``exact`` off.
         """
-        keys, files, parts = rows.select(*(by or self._key)), self._key_ranges(), self._current.parts
-        wanted = WantedKeys.of(keys, files, min(1 + sum(part.n_bytes for part in parts) // BYTES_PER_SCAN, MAX_SCANS))
-
-        def scan(region: Region) -> DataFrame:
-            opened = self._scan(parts, [file for file, box in files.items() if region.may_be_in(box)])
-            return opened.where(region.nearby(F.col(self._key[0])))
-
-        nearby = reduce(DataFrame.unionByName, map(scan, wanted.regions))
-        found = _with_keys(nearby, Stored(keys, wanted.n_rows, wanted.n_bytes), exact)
-        if len(parts) > 1:
+        nearby, keys = self._near(rows.select(*(by or self._key)))
+        found = _with_keys(nearby, keys, exact)
+        if len(self._current.parts) > 1:
             newest = F.max(_VERSION).over(Window.partitionBy(*self._key))
             found = found.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest"))
         return found.drop(_VERSION, "_newest")
@@ -171,6 +167,23 @@ class BatchTable:
         found = [f"{version}/{name}" for version in versions for name in self._files.names(child(self._parts, version))]
         return [child(self._parts, folder) for folder in found if folder not in used]
 
+    def _near(self, keys: DataFrame | Stored) -> tuple[DataFrame, Stored]:
+        """All versions of the rows in the pages that may hold one of ``keys``, and those keys with their size."""
+        parts = self._current.parts
+        n_bytes = sum(part.n_bytes for part in parts)
+        if isinstance(keys, Stored):
+            if not keys.is_small and keys.n_bytes >= _FULL_SCAN_RATIO * n_bytes:
+                return self._scan(parts), keys
+            keys = keys.rows
+        files = self._key_ranges()
+        wanted = WantedKeys.of(keys, files, min(1 + n_bytes // BYTES_PER_SCAN, MAX_SCANS))
+
+        def scan(region: Region) -> DataFrame:
+            opened = self._scan(parts, [file for file, box in files.items() if region.may_be_in(box)])
+            return opened.where(region.nearby(F.col(self._key[0])))
+
+        return reduce(DataFrame.unionByName, map(scan, wanted.regions)), Stored(keys, wanted.n_rows, wanted.n_bytes)
+
     def _key_ranges(self) -> dict[str, Box]:
         """The box of every committed file, by its path among the parts."""
         files = {}

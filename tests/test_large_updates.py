@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwash.plans.incremental import MergedTable
+from panelwash.skew.joins import store
+from panelwash.skew.key_filter import KeyFilter
 from panelwash.sources.batch_table import BatchTable
+from panelwash.sources.key_ranges import WantedKeys
 from tests.compare import assert_rows
 from tests.plans import rows_shuffled
 
@@ -41,3 +44,22 @@ def test_keys_of_a_narrower_type_are_found(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), key=["id"])
     table.apply(spark.range(100), 0)
     assert_rows(table.lookup(spark.range(3).selectExpr("int(id) AS id")), [(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("max_blocks", [2**19, 1], ids=["roomy filter", "full filter"])
+def test_batches_as_large_as_the_table_are_merged_without_a_summary(spark, tmp_path, monkeypatch, max_blocks):
+    monkeypatch.setattr("panelwash.skew.key_filter.MAX_BLOCKS", max_blocks)
+    monkeypatch.setattr(WantedKeys, "of", lambda *_: pytest.fail("the keys were summarised"))
+    table = MergedTable(spark, str(tmp_path))
+    for value, every in [(10, 1), (20, 2), (60, 1)]:
+        table.add(battery_readings(spark, value, every), value)
+    assert_rows(table.read().groupBy("value_numeric", "n_rows").count(), [(30.0, 3, 10_000), (35.0, 2, 10_000)])
+
+
+def test_keys_that_overfill_a_filter_still_hold_back_the_other_rows(spark, monkeypatch):
+    monkeypatch.setattr("panelwash.skew.key_filter.MAX_BLOCKS", 8)
+    rows = spark.range(N_STORED)
+    likely = KeyFilter.of(store(spark.range(-N_STORED, 100)), only_for=rows)
+    passed, failed = ([row.id for row in side(rows).collect()] for side in (likely.passing, likely.failing))
+    assert set(range(100)) <= set(passed) and len(passed) < N_STORED / 50
+    assert sorted(passed + failed) == list(range(N_STORED))
