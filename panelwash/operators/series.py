@@ -13,6 +13,7 @@ from panelwash.operators.selection import filter_variables
 from panelwash.schema import MERGED_COLUMNS, RAW_COLUMNS, SERIES, numeric_time_type, require_readings
 from panelwash.skew import OrderedGroups
 from panelwash.skew.ranges import MAX_PARTS, Layout, merge_in_order
+from panelwash.skew.tasks import count_tasks, fits_one_task
 
 TimeOrder = Callable[[Column], Column]
 
@@ -95,6 +96,8 @@ def _with_order(readings: DataFrame, time_order: TimeOrder | None) -> tuple[Data
 
 
 def _by_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if not fits_one_task(n_rows := rows.count()):
+        return rows.repartitionByRange(min(count_tasks(rows.sparkSession, n_rows), MAX_PARTS), *columns)
     if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_PARTS:
         return rows.repartitionByRange(MAX_PARTS, *columns)
     return rows.repartitionByRange(*columns)

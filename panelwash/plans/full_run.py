@@ -61,7 +61,7 @@ def profile_and_clean(
     flagged = flag_outliers(merge_into_series(readings, time_order=time_order), policy)
     masked = flagged.with_columns(merged=F.col("value_numeric"), value_numeric=unless_outlier())
     fills = map(imputed_column, FILL_METHODS)
-    stages = materialize(fill_candidates(masked).select(*MERGED_COLUMNS, "n_rows", "merged", "is_outlier", *fills))
+    stages = _store_stages(fill_candidates(masked).select(*MERGED_COLUMNS, "n_rows", "merged", "is_outlier", *fills))
 
     def at_stage(column: str, *further: str) -> DataFrame:
         return stages.select(*KEY, F.col(column).alias("value_numeric"), "value", *further)
@@ -89,3 +89,14 @@ def profile_and_clean(
     schema = ", ".join(f"{name} bigint" for name in audit) + ", is_complete boolean"
     row = (*audit.values(), saved.n_missing == 0)
     return save_table(small_table(readings.sparkSession, [row], schema), child(output, "audit"))
+
+
+def _store_stages(stages: DataFrame) -> DataFrame:
+    """A kept value is the same at every stage, so it is stored once, and fills are stored only for gaps."""
+    number, fills = F.col("value_numeric"), [imputed_column(method) for method in FILL_METHODS]
+    sparse = stages.withColumns({name: F.when(number.isNull(), F.col(name)) for name in fills}).drop("value_numeric")
+    return (
+        materialize(sparse, compression="zstd")
+        .withColumn("value_numeric", F.when(~F.col("is_outlier"), F.col("merged")))
+        .withColumns({name: F.coalesce(number, name) for name in fills})
+    )

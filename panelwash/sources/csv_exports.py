@@ -190,7 +190,7 @@ def _store_counting(records: DataFrame) -> tuple[DataFrame, ParseCounts]:
         **{reason: ~is_header & (F.col("flaw") == reason) for reason in REJECTIONS},
     }
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    stored, counted = materialize(records.observe(observation, *counts)), dict(observation.get)
+    stored, counted = materialize(records.observe(observation, *counts), compression="zstd"), dict(observation.get)
     n_rejected = {reason: counted.pop(reason) for reason in REJECTIONS}
     return stored, ParseCounts(**counted, n_rejected=n_rejected)
 

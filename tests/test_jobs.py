@@ -22,10 +22,12 @@ from panelwash.cli import main
 from panelwash.operators.sequence import record_index
 from panelwash.plans.cleaning import run_rule_cleaning
 from panelwash.plans.deliveries import reclean_after_deliveries, upsert_deliveries
+from panelwash.plans.full_run import profile_and_clean
 from panelwash.plans.incremental import CleanedTable, MergedTable
 from panelwash.plans.resumable import ResumableCleaning, read_finished_units
 from panelwash.queries import cleaning, inputs
 from panelwash.schema import MERGED_COLUMNS
+from panelwash.sources.csv_output import read_saved_csv
 from panelwash.sources.scratch import materialize
 from panelwash.sources.tables import load_table
 from panelwash.streaming.tables import read_cleaned
@@ -145,6 +147,15 @@ def test_output_is_in_one_order_across_files_and_replaces_only_itself(spark, tmp
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_full_run_sorts_its_output_in_tasks_of_bounded_size(spark, tmp_path, small_study, monkeypatch):
+    monkeypatch.setattr("panelwash.skew.tasks.TASK_ROWS", 400)
+    profile_and_clean(inputs.raw(spark, small_study), str(tmp_path), "linear")
+    keys = [(entity, variable, time) for entity, time, variable, *_ in saved_records(tmp_path / "cleaned")]
+    assert keys == sorted(keys) and len(list(tmp_path.glob("cleaned/*.csv"))) >= len(keys) / 400
+    saved = read_saved_csv(spark, str(tmp_path / "cleaned"))
+    assert_same_table(saved.toArrow(), run_sql(cleaning.CLEAN_READINGS_LINEAR_SQL, small_study))
+
+
 def test_cleaning_reports_what_it_merged_and_blanked(either_spark, tmp_path, caplog):
     rows = series_rows({("A", "screen"): [10, 11, 12] * 60 + [900, None], ("B", "mood"): [5, 11], ("C", "sms"): [None]})
     with caplog.at_level(logging.INFO, "panelwash"):
