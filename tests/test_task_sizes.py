@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from panelwash.queries import gaps, models, outliers, timeline
+from panelwash.queries import cleaning, gaps, models, outliers, timeline
 from panelwash.skew import OrderedGroups, last_before
 from panelwash.skew.cuts import GROUP_ROWS_SETTING
 from tests.compare import assert_rows
@@ -23,6 +23,7 @@ SERIES_QUERIES = [
     timeline.daily_panel,
     outliers.stuck_value_runs,
     gaps.gap_runs,
+    cleaning.completeness_check,
 ]
 
 
