@@ -24,6 +24,7 @@ SERIES_QUERIES = [
     outliers.stuck_value_runs,
     gaps.gap_runs,
     cleaning.completeness_check,
+    gaps.fill_forward_backward,
 ]
 
 
