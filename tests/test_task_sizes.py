@@ -25,6 +25,7 @@ SERIES_QUERIES = [
     gaps.gap_runs,
     cleaning.completeness_check,
     gaps.fill_forward_backward,
+    gaps.fill_short_gaps,
 ]
 
 
