@@ -26,6 +26,7 @@ SERIES_QUERIES = [
     cleaning.completeness_check,
     gaps.fill_forward_backward,
     gaps.fill_short_gaps,
+    gaps.fill_with_variable_median,
 ]
 
 
