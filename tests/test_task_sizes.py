@@ -27,6 +27,7 @@ SERIES_QUERIES = [
     gaps.fill_forward_backward,
     gaps.fill_short_gaps,
     gaps.fill_with_variable_median,
+    gaps.choose_fill_methods,
 ]
 
 
