@@ -78,7 +78,8 @@ class CleanedTable(BatchTable):
         time_type = self.notes.get("time_type", numeric_time_type(readings))
         tallies = as_tallies(readings, F.lit(None).cast("double").alias("cleaned"), F.lit(True).alias(IS_NEW))
         if self.version:
-            stored = self.lookup(tallies, SERIES).withColumn("cleaned", F.col("value_numeric"))
+            wanted = store(tallies.select(*SERIES).distinct())
+            stored = self.lookup(wanted, SERIES).withColumn("cleaned", F.col("value_numeric"))
             touched = store(_beside_stored(tallies, stored))
             tallies, n_rows = touched.rows, touched.n_rows
         else:

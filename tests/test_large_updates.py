@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwash.plans.incremental import MergedTable
+from panelwash.plans.incremental import CleanedTable, MergedTable
 from panelwash.skew.joins import store
 from panelwash.skew.key_filter import KeyFilter
 from panelwash.sources.batch_table import BatchTable
@@ -63,3 +63,18 @@ def test_keys_that_overfill_a_filter_still_hold_back_the_other_rows(spark, monke
     passed, failed = ([row.id for row in side(rows).collect()] for side in (likely.passing, likely.failing))
     assert set(range(100)) <= set(passed) and len(passed) < N_STORED / 50
     assert sorted(passed + failed) == list(range(N_STORED))
+
+
+def test_recleaning_looks_up_each_series_once_and_shuffles_no_other(spark, tmp_path, monkeypatch):
+    table = CleanedTable(spark, str(tmp_path))
+    table.add(battery_readings(spark, 50), "history")
+    summarised, summarise = [], WantedKeys.of
+
+    def recording(keys, *arguments):
+        summarised.append(keys.count())
+        return summarise(keys, *arguments)
+
+    monkeypatch.setattr(WantedKeys, "of", recording)
+    assert rows_shuffled(spark, lambda: table.add(battery_readings(spark, 60, every=50), "late")) < N_STORED / 5
+    assert summarised == [40]
+    assert_rows(table.read().groupBy("value_numeric").count(), [(50.0, 19_600), (55.0, 400)])
