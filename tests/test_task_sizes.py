@@ -28,6 +28,7 @@ SERIES_QUERIES = [
     gaps.fill_short_gaps,
     gaps.fill_with_variable_median,
     gaps.choose_fill_methods,
+    cleaning.clean_by_rule_table,
 ]
 
 
