@@ -29,6 +29,7 @@ SERIES_QUERIES = [
     gaps.fill_with_variable_median,
     gaps.choose_fill_methods,
     cleaning.clean_by_rule_table,
+    gaps.compare_imputations,
 ]
 
 
