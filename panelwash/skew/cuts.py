@@ -34,10 +34,10 @@ _CHUNKS_AT_LIMIT = 8
 _SPARE_PARTITIONS = 8
 
 
-def group_limit(spark: SparkSession, total_rows: int, least: int = MIN_GROUP_ROWS) -> int:
+def group_limit(spark: SparkSession, total_rows: int, least: int = MIN_GROUP_ROWS, most: int = MAX_GROUP_ROWS) -> int:
     """The most rows that a group may keep in one task: one core's share, within fixed bounds."""
     fair_share = total_rows // spark.sparkContext.defaultParallelism
-    limit = int(spark.conf.get(GROUP_ROWS_SETTING, None) or min(max(fair_share, least), MAX_GROUP_ROWS))
+    limit = int(spark.conf.get(GROUP_ROWS_SETTING, None) or min(max(fair_share, least), most))
     return max(limit, _CHUNKS_AT_LIMIT * total_rows // MAX_CHUNKS, 1)
 
 
@@ -99,8 +99,9 @@ class Cuts:
 
     def spread(self, chunked: DataFrame) -> DataFrame:
         """Partition cut rows by chunk. Chunks are few and large, so spare partitions keep them from piling up."""
-        usual = int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = max(_SPARE_PARTITIONS * min(self.n_chunks, usual), count_tasks(chunked.sparkSession, self.n_rows))
+        spark = chunked.sparkSession
+        usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        n_tasks = max(_SPARE_PARTITIONS * min(self.n_chunks, usual), count_tasks(spark, self.n_rows))
         return chunked.repartition(n_tasks, *self.keys, CHUNK)
 
 
@@ -110,6 +111,7 @@ def find_cuts(
     order: Sequence[str],
     least: int = MIN_GROUP_ROWS,
     total_rows: int | None = None,
+    most: int = MAX_GROUP_ROWS,
 ) -> Cuts | None:
     """Choose cut points for the oversized groups of ``rows``, or return ``None`` if there are none.
 
@@ -118,7 +120,7 @@ def find_cuts(
     same results. The sample's size depends on ``MAX_CHUNKS``, not on the size of the input.
     """
     total_rows = rows.count() if total_rows is None else total_rows
-    limit = group_limit(rows.sparkSession, total_rows, least)
+    limit = group_limit(rows.sparkSession, total_rows, least, most)
     if total_rows <= limit:
         return None
     oversized = sample_groups(rows, keys, order, limit, min(limit, SAMPLES_AT_LIMIT)).where(F.size("_cuts") > 0)

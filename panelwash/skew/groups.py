@@ -12,7 +12,7 @@ from panelwash.skew.cuts import CHUNK, MAX_GROUP_ROWS, Cuts, find_cuts, group_li
 from panelwash.skew.joins import look_up, store
 from panelwash.skew.quantiles import exact_quantiles, with_window_quantiles
 from panelwash.skew.scans import Scan, sum_before
-from panelwash.skew.tasks import fits_one_task, partition_by
+from panelwash.skew.tasks import fits_one_task, most_group_rows, partition_by
 from panelwash.sources.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -54,9 +54,10 @@ class OrderedGroups:
         after the grouping shuffle, which saves a second one. Only where countless rows tie does it run before,
         so that they are combined map-side.
         """
-        total_rows = rows.count()
-        cuts = find_cuts(rows, keys, order, total_rows=total_rows)
-        return cls.along(rows, keys, order, cuts, group_limit(rows.sparkSession, total_rows), merge, total_rows)
+        total_rows, most = rows.count(), most_group_rows()
+        cuts = find_cuts(rows, keys, order, total_rows=total_rows, most=most)
+        limit = group_limit(rows.sparkSession, total_rows, most=most)
+        return cls.along(rows, keys, order, cuts, limit, merge, total_rows)
 
     @classmethod
     def along(

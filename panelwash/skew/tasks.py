@@ -25,6 +25,11 @@ def fits_one_task(n_rows: int) -> bool:
     return n_rows <= TASK_ROWS
 
 
+def most_group_rows() -> int:
+    """The most rows of a group that is dealt out by its hash, and so comes on top of a task's usual share."""
+    return TASK_ROWS // 2
+
+
 def partition_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Partition about ``n_rows`` rows by ``keys`` into tasks of bounded size."""
     if fits_one_task(n_rows):

@@ -38,6 +38,17 @@ def rows_per_task(spark: SparkSession, job: Callable[[], object]) -> float:
     return largest.shuffleReadRecords() / largest.numTasks()
 
 
+def rows_of_fullest_task(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The most rows that any one task of a job receives from shuffles."""
+    status, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in _stages_of(spark, job):
+        if stage.shuffleReadRecords() > most:
+            tasks = status.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            metrics = [tasks.apply(index).taskMetrics().get() for index in range(tasks.size())]
+            most = max(most, *[task.shuffleReadMetrics().recordsRead() for task in metrics])
+    return most
+
+
 def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
