@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from panelwash.functions.stats import TOLERANCE
 from panelwash.operators.outliers import flag_outliers, unless_outlier
-from panelwash.schema import SERIES
 from panelwash.skew import OrderedGroups, count_before, first_after, last_before
 from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
@@ -63,21 +62,18 @@ def stuck_value_runs(series: OrderedGroups, min_length: int = 5) -> DataFrame:
 
 def series_quality(series: OrderedGroups, policy: OutlierPolicy = DEFAULT_POLICY) -> DataFrame:
     """Score each series from ``merge_into_series`` by its repeats, gaps, outliers and longest unusable stretch."""
-    usable = unless_outlier().isNotNull()
-    counts = {
-        "n_raw": F.sum("n_rows"),
-        "n_rows": F.count("*"),
-        "n_missing": F.count_if(F.col("value_numeric").isNull()),
-        "n_outliers": F.count_if("is_outlier"),
-    }
-    unusable = F.col("run_n_missing") + F.col("run_n_outliers")
-
-    def score(rows: DataFrame) -> DataFrame:
-        runs = rows.groupBy(*SERIES, "run").agg(*[count.alias(f"run_{name}") for name, count in counts.items()])
-        return runs.groupBy(*SERIES).agg(
-            *[F.sum(f"run_{name}").alias(name) for name in counts],
-            F.max(unusable).alias("longest_gap"),
-            (F.sum(F.col("run_n_rows") - unusable) / F.sum("run_n_rows")).alias("usable_share"),
+    usable, position = unless_outlier().isNotNull(), F.col("position")
+    gap_so_far = F.when(usable, 0).otherwise(position - F.coalesce("last_usable", F.lit(-1)))
+    return (
+        flag_outliers(series, policy)
+        .with_position("position")
+        .scan(last_usable=last_before(F.when(usable, position)))
+        .aggregate(
+            n_raw=F.sum("n_rows"),
+            n_rows=F.count("*"),
+            n_missing=F.count_if(F.col("value_numeric").isNull()),
+            n_outliers=F.count_if("is_outlier"),
+            longest_gap=F.max(gap_so_far),
+            usable_share=F.count_if(usable) / F.count("*"),
         )
-
-    return flag_outliers(series, policy).scan(run=count_before(usable)).reduce(score)
+    )
