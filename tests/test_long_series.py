@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from panelwash.queries import gaps
+from panelwash.queries import gaps, models
 from panelwash.study import KEY_VARIABLES
 from tests import studies
 from tests.compare import assert_same_table
@@ -17,6 +17,7 @@ TASK_ROWS = 2_000
 SERIES_QUERIES = [
     gaps.series_autocorrelation,
     gaps.series_quality,
+    models.missingness_model,
 ]
 
 
