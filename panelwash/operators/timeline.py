@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelwash.functions.evaluation import evaluated_once
@@ -16,6 +16,7 @@ from panelwash.functions.times import SECONDS_PER_HOUR, epoch_hour, seconds_betw
 from panelwash.operators.selection import keyed_readings, observed_values
 from panelwash.schema import SERIES
 from panelwash.skew import OrderedGroups
+from panelwash.skew.tasks import partition_by
 from panelwash.study import CATALOGUE, KEY_VARIABLES, LEVEL_VARIABLES, MODELLED_VARIABLES
 
 MAX_PAUSE_HOURS = 3
@@ -50,7 +51,7 @@ def daily_panel(
     daily = daily_totals(series.where(variable.isin(list(variables))))
     daily = daily.withColumn("cell", F.when(variable.isin(list(averaged)), total / F.col("n")).otherwise(total))
     cells = [F.max(F.when(variable == name, F.col("cell"))).alias(column_name(name)) for name in variables]
-    return daily.groupBy("id", "day").agg(*cells)
+    return _by_participant_day(daily, series.n_rows).agg(*cells)
 
 
 def daily_means(series: OrderedGroups, variables: Sequence[str]) -> DataFrame:
@@ -158,5 +159,10 @@ def join_spells(stretches: DataFrame, max_pause_hours: int = MAX_PAUSE_HOURS) ->
     )
 
 
+def _by_participant_day(daily: DataFrame, n_rows: int) -> GroupedData:
+    """Group up to ``n_rows`` daily cells in tasks of bounded size. A group has at most one cell per variable."""
+    return partition_by(daily.select(*SERIES, "day", "cell"), ("id", "day"), n_rows).groupBy("id", "day")
+
+
 def _slot(hours: int) -> Column:
     return F.floor(epoch_hour(F.col("instant")) / hours).alias("slot")
