@@ -80,7 +80,8 @@ def measured_panel(
         return found if name in averaged else F.when(F.some(variable == name), found).otherwise(0.0)
 
     cells = [cell(name).alias(column_name(name)) for name in variables]
-    return daily.groupBy("id", "day").agg(F.count("cell").alias("n"), *cells).where(F.col("n") > 0).drop("n")
+    panel = _by_participant_day(daily, series.n_rows).agg(F.count("cell").alias("n"), *cells)
+    return panel.where(F.col("n") > 0).drop("n")
 
 
 def hourly_grid(series: OrderedGroups, variable: str = "activity", carry_hours: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from panelwash.queries import gaps, models
+from panelwash.queries import gaps, models, timeline
 from panelwash.study import KEY_VARIABLES
 from tests import studies
 from tests.compare import assert_same_table
@@ -20,6 +20,7 @@ SERIES_QUERIES = [
     models.missingness_model,
     gaps.interpolate_by_time,
     models.low_rank_panel_fill,
+    timeline.daily_panel,
 ]
 
 
