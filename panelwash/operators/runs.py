@@ -1,8 +1,11 @@
-"""Runs of consecutive rows: gaps, frozen sensors, and a quality score for each series."""
+"""Runs of consecutive rows: gaps, frozen sensors, and a quality score for each series.
+
+A long series can have nearly as many runs as rows, so runs are measured along the series instead of being grouped.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwash.functions.stats import TOLERANCE
@@ -43,20 +46,15 @@ def gap_runs(series: OrderedGroups) -> DataFrame:
 def stuck_value_runs(series: OrderedGroups, min_length: int = 5) -> DataFrame:
     """One row per run of at least ``min_length`` equal values. Missing values neither count nor break a run."""
     number = F.col("value_numeric")
-    changed = F.coalesce(F.abs(number - F.col("previous")) > TOLERANCE, F.lit(True))
-    return (
-        series.where(number.isNotNull())
-        .scan(previous=last_before(number))
-        .scan(changes=count_before(changed))
-        .aggregate(
-            (F.col("changes") + changed.cast("long")).alias("run"),
-            first_time=F.min_by("time", series.place),
-            last_time=F.max_by("time", series.place),
-            n_values=F.count("*"),
-            value_numeric=F.min_by(number, series.place),
-        )
-        .where(F.col("n_values") >= min_length)
-        .drop("run")
+    known = number.isNotNull()
+    rows = series.where(known).scan(position=count_before(known), before=last_before(number), after=first_after(number))
+    runs = _run_ends(rows, *[F.abs(number - F.col(side)) <= TOLERANCE for side in ("before", "after")])
+    return runs.where(F.col("length") >= min_length).select(
+        *series.keys,
+        F.col("opening.time").alias("first_time"),
+        F.col("time").alias("last_time"),
+        F.col("length").alias("n_values"),
+        F.col("opening.value_numeric").alias("value_numeric"),
     )
 
 
@@ -77,3 +75,18 @@ def series_quality(series: OrderedGroups, policy: OutlierPolicy = DEFAULT_POLICY
             usable_share=F.count_if(usable) / F.count("*"),
         )
     )
+
+
+def _run_ends(series: OrderedGroups, joins_previous: Column, joins_next: Column) -> OrderedGroups:
+    """The last row of each run, with the run's ``length`` and its first row as the struct ``opening``.
+
+    The rows must be numbered by ``position``. A row shares a run with a neighbour only where that condition is true.
+    """
+    starts, ends = (~F.coalesce(joins, F.lit(False)) for joins in (joins_previous, joins_next))
+    opening = F.when(starts, F.struct("position", "time", "value_numeric"))
+    return (
+        series.scan(opening=last_before(opening))
+        .where(ends)
+        .with_columns(opening=F.coalesce(opening, "opening"))
+        .with_columns(length=F.col("position") - F.col("opening.position") + 1)
+    )
