@@ -15,31 +15,30 @@ from panelwash.study import DEFAULT_POLICY, OutlierPolicy
 
 
 def gap_runs(series: OrderedGroups) -> DataFrame:
-    """One row per run of missing values, with its length, its neighbours and its ``kind``.
-
-    The rows of one gap are those with the same number of known values before them.
-    """
-    number = F.col("value_numeric")
-    before, after = F.first("before"), F.first("after")
+    """One row per run of missing values, with its length, its neighbours and its ``kind``."""
+    number, before, after = map(F.col, ("value_numeric", "before", "after"))
+    missing = number.isNull()
     kind = (
         F.when(before.isNotNull() & after.isNotNull(), "interior")
         .when(after.isNotNull(), "leading")
         .when(before.isNotNull(), "trailing")
         .otherwise("whole")
     )
-    return (
-        series.scan(run=count_before(number.isNotNull()), before=last_before(number), after=first_after(number))
-        .where(number.isNull())
-        .aggregate(
-            "run",
-            first_time=F.min_by("time", series.place),
-            last_time=F.max_by("time", series.place),
-            n_rows=F.count("*"),
-            kind=kind,
-            value_before=before,
-            value_after=after,
-        )
-        .drop("run")
+    gaps = series.scan(
+        position=count_before(missing),
+        before=last_before(number),
+        after=first_after(number),
+        previous_missing=last_before(missing),
+        next_missing=first_after(missing),
+    ).where(missing)
+    return _run_ends(gaps, F.col("previous_missing"), F.col("next_missing")).select(
+        *series.keys,
+        F.col("opening.time").alias("first_time"),
+        F.col("time").alias("last_time"),
+        F.col("length").alias("n_rows"),
+        kind.alias("kind"),
+        before.alias("value_before"),
+        after.alias("value_after"),
     )
 
 

@@ -22,6 +22,7 @@ SERIES_QUERIES = [
     models.low_rank_panel_fill,
     timeline.daily_panel,
     outliers.stuck_value_runs,
+    gaps.gap_runs,
 ]
 
 
