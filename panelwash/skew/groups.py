@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from panelwash.skew.cuts import CHUNK, MAX_GROUP_ROWS, Cuts, find_cuts, group_limit, sort_key
 from panelwash.skew.joins import look_up, store
@@ -20,6 +21,9 @@ Merge = Callable[[DataFrame, tuple[str, ...]], DataFrame]
 
 _RANK_IN_CHUNK = "_rank_in_chunk"
 
+# Spark aggregates these types in a hash table. To keep any other, it first sorts all the rows of a task.
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -31,7 +35,8 @@ class OrderedGroups:
     parts give the same results as a plain window would. ``limit`` is the size from which groups were cut.
 
     ``n_rows`` and ``n_chunked`` say roughly how many rows there are, in all and in chunks, and set the number of tasks.
-    ``is_spread`` says that the chunks are already partitioned for a window.
+    ``is_spread`` says that the chunks are already partitioned for a window, and ``is_filtered`` that rows may have
+    been left out since the chunks were ranked.
     """
 
     keys: tuple[str, ...]
@@ -43,6 +48,7 @@ class OrderedGroups:
     n_rows: int = 0
     n_chunked: int = 0
     is_spread: bool = False
+    is_filtered: bool = False
 
     @classmethod
     def of(
@@ -130,7 +136,7 @@ class OrderedGroups:
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep the rows that meet a condition."""
-        return self._on_both_parts(lambda rows: rows.where(condition).drop(_RANK_IN_CHUNK))
+        return replace(self._on_both_parts(lambda rows: rows.where(condition)), is_filtered=True)
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         """Add or replace columns."""
@@ -166,7 +172,7 @@ class OrderedGroups:
         chunk = (*self.keys, CHUNK)
         sizes = self.chunked.groupBy(*chunk).agg(F.count("*").alias(name))
         offsets = _run(sizes, {name: sum_before(F.col(name))}, self.keys, (CHUNK,))
-        is_ranked = _RANK_IN_CHUNK in self.chunked.columns
+        is_ranked = _RANK_IN_CHUNK in self.chunked.columns and not self.is_filtered
         groups, rank = (self, F.col(_RANK_IN_CHUNK)) if is_ranked else (self._spread(), _rank(chunk, self.order))
         chunked = _attach(groups.chunked, offsets, chunk).withColumn(name, F.col(name) + rank)
         return replace(groups, whole=whole, chunked=chunked)
@@ -179,8 +185,7 @@ class OrderedGroups:
             return replace(self, whole=whole)
 
         chunk = (*self.keys, CHUNK)
-        summaries = {name: scan.summary(name, self.place) for name, scan in scans.items()}
-        carried = _run(sourced.chunked.groupBy(*chunk).agg(*_aliased(summaries)), scans, self.keys, (CHUNK,))
+        carried = _run(sourced._summarise_chunks(scans), scans, self.keys, (CHUNK,))
         carried = carried.select(*chunk, F.struct(*scans).alias("_carried"))
         combined = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
         spread = sourced._spread()
@@ -234,6 +239,18 @@ class OrderedGroups:
         """The given columns of all rows, as an ordinary DataFrame."""
         return self.reduce(lambda rows: rows.select(*columns))
 
+    def _summarise_chunks(self, scans: Mapping[str, Scan]) -> DataFrame:
+        """One row per chunk, with the value that stands for it in each scan.
+
+        A task may read millions of stored rows. With values of fixed width, and the rank in place of the order, it
+        holds only one row per chunk. Anything else takes a sort, and so is first spread over tasks of bounded size.
+        """
+        place = F.col(_RANK_IN_CHUNK) if _RANK_IN_CHUNK in self.chunked.columns else self.place
+        held = self.chunked.select(place, *scans).schema
+        groups = self if all(isinstance(field.dataType, _FIXED_WIDTH) for field in held) else self._spread()
+        summaries = {name: scan.summary(name, place) for name, scan in scans.items()}
+        return groups.chunked.groupBy(*self.keys, CHUNK).agg(*_aliased(summaries))
+
     def _spread(self) -> OrderedGroups:
         """Partition the chunks into tasks of bounded size, once for a whole chain of windows."""
         if self.is_spread or fits_one_task(self.n_chunked):

@@ -5,12 +5,15 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelwash.queries import cleaning, gaps, models, outliers, timeline
+from panelwash.queries import cleaning, gaps, inputs, models, outliers, timeline
+from panelwash.skew import last_before
+from panelwash.skew.joins import store
 from panelwash.study import KEY_VARIABLES
 from tests import studies
 from tests.compare import assert_same_table
-from tests.plans import rows_of_fullest_task
+from tests.plans import physical_plan, rows_of_fullest_task
 
 TASK_ROWS = 2_000
 
@@ -32,6 +35,10 @@ SERIES_QUERIES = [
     gaps.compare_imputations,
 ]
 
+QUERIES_THAT_CARRY_NUMBERS = [
+    models.missingness_model,
+]
+
 
 @pytest.fixture(scope="module")
 def lopsided_study(tmp_path_factory) -> str:
@@ -59,3 +66,38 @@ def test_even_the_fullest_task_keeps_its_size(spark, lopsided_study, monkeypatch
     assert 0 < fullest <= 2 * TASK_ROWS
     assert expected.num_rows > 0
     assert_same_table(results[0], expected)
+
+
+@pytest.fixture
+def chunk_plans(monkeypatch) -> list[str]:
+    """With small tasks, the plans of the tables that are computed from the chunks of long series."""
+    plans = []
+
+    def explain_and_store(rows):
+        plans.append(physical_plan(rows))
+        return store(rows)
+
+    monkeypatch.setattr("panelwash.skew.tasks.TASK_ROWS", TASK_ROWS)
+    monkeypatch.setattr("panelwash.skew.groups.store", explain_and_store)
+    return plans
+
+
+@pytest.mark.parametrize("query", QUERIES_THAT_CARRY_NUMBERS, ids=lambda query: query.__name__)
+def test_numbers_are_carried_between_chunks_without_sorting_their_rows(spark, lopsided_study, chunk_plans, query):
+    query(spark, lopsided_study)
+    assert any("partial_max_by" in plan for plan in chunk_plans)
+    assert not any("SortAggregate" in plan for plan in chunk_plans)
+
+
+def test_chunks_are_spread_before_they_are_sorted_to_carry_a_text(spark, lopsided_study, chunk_plans):
+    inputs.series(spark, lopsided_study).scan(previous=last_before(F.col("time")))
+    (plan,) = chunk_plans
+    assert "REPARTITION_BY_NUM" in plan.partition("partial_max_by")[2]
+
+
+def test_filtered_chunks_get_the_positions_and_neighbours_of_a_whole_series(spark, cutting_spark, odd_study):
+    def numbered(session):
+        known = inputs.series(session, odd_study).where(F.isnotnull("value_numeric"))
+        return known.with_position("position").scan(before=last_before(F.col("value_numeric"))).select("*").toArrow()
+
+    assert_same_table(numbered(cutting_spark), numbered(spark))
