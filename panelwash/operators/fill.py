@@ -12,6 +12,7 @@ from panelwash.sources.scratch import materialize
 
 FILL_METHODS = ("ffill", "linear")
 
+_NEAREST_COLUMNS = ("before", "after", "before_at", "after_at")
 _NEIGHBOUR_COLUMNS = ("position", "before", "after")
 
 
@@ -86,15 +87,13 @@ def fill_short_gaps(series: OrderedGroups, max_gap: int = 3) -> OrderedGroups:
 def interpolate_by_time(series: OrderedGroups) -> OrderedGroups:
     """Fill the gaps of dated rows in proportion to elapsed time. Undated rows neither change nor help."""
     number, instant, before, after = map(F.col, ("value_numeric", "instant", "before", "after"))
-    known = F.when(number.isNotNull() & instant.isNotNull(), F.struct(instant, number.alias("value")))
-    elapsed, span = (seconds_between(before["instant"], end) for end in (instant, after["instant"]))
-    bridged = interpolate(before["value"], after["value"], F.try_divide(elapsed, span))
-    estimate = F.when(instant.isNotNull(), F.coalesce(bridged, before["value"], after["value"]))
+    elapsed, span = (seconds_between(F.col("before_at"), end) for end in (instant, F.col("after_at")))
+    bridged = interpolate(before, after, F.try_divide(elapsed, span))
+    estimate = F.when(instant.isNotNull(), F.coalesce(bridged, before, after))
     return (
-        series.with_columns(instant=to_instant(F.col("time")))
-        .scan(before=last_before(known), after=first_after(known))
+        _with_nearest(series.with_columns(instant=to_instant(F.col("time"))), instant)
         .with_columns(value_numeric=F.coalesce(number, estimate))
-        .drop("instant", "before", "after")
+        .drop("instant", *_NEAREST_COLUMNS)
     )
 
 
@@ -112,3 +111,15 @@ def fill_with_variable_median(cleaned: DataFrame) -> DataFrame:
         {"value_numeric": F.col("median"), "from_median": F.col("median").isNotNull()}
     )
     return rows.where(number.isNotNull()).withColumn("from_median", F.lit(False)).unionByName(filled.drop("median"))
+
+
+def _with_nearest(series: OrderedGroups, place: Column) -> OrderedGroups:
+    """Add the nearest known values that have a ``place``: ``before`` at ``before_at`` and ``after`` at ``after_at``.
+
+    Unlike structs, plain columns are carried between the chunks of a long series without sorting them.
+    """
+    number = F.col("value_numeric")
+    value, at = F.when(place.isNotNull(), number), F.when(number.isNotNull(), place)
+    return series.scan(
+        before=last_before(value), after=first_after(value), before_at=last_before(at), after_at=first_after(at)
+    )
