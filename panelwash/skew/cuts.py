@@ -92,10 +92,16 @@ class Cuts:
 
     def cut(self, rows: DataFrame, keep_uncut: bool = False) -> DataFrame:
         """The rows of oversized groups with a chunk number that rises with the order; others are one chunk if kept."""
-        key, points = sort_key(self.order), F.col("_cuts")
-        joined = look_up(rows, self.table, self.keys, "left" if keep_uncut else "inner")
-        numbered = with_bisection(joined, CHUNK, self.most_cuts, lambda edge: F.try_element_at(points, edge) <= key)
-        return numbered.drop("_cuts")
+        return self._numbered(rows, "left" if keep_uncut else "inner").drop("_cuts")
+
+    def cut_around_ties(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of :meth:`cut` in two parts: those at a cut point or with a null order, and all others.
+
+        Rows that tie often enough to fill chunks are in the first part, which has one order per chunk at most.
+        """
+        numbered, chunk = self._numbered(rows, "inner"), F.col(CHUNK)
+        opens_chunk = sort_key(self.order).eqNullSafe(F.get("_cuts", chunk - 1))
+        return numbered.where(opens_chunk).drop("_cuts"), numbered.where(~opens_chunk).drop("_cuts")
 
     def spread(self, chunked: DataFrame) -> DataFrame:
         """Partition cut rows by chunk. Chunks are few and large, so spare partitions keep them from piling up."""
@@ -104,6 +110,11 @@ class Cuts:
         n_tasks = max(_SPARE_PARTITIONS * min(self.n_chunks, usual), count_tasks(spark, self.n_rows))
         return chunked.repartition(n_tasks, *self.keys, CHUNK)
 
+    def _numbered(self, rows: DataFrame, how: str) -> DataFrame:
+        key, points = sort_key(self.order), F.col("_cuts")
+        joined = look_up(rows, self.table, self.keys, how)
+        return with_bisection(joined, CHUNK, self.most_cuts, lambda edge: F.try_element_at(points, edge) <= key)
+
 
 def find_cuts(
     rows: DataFrame,

@@ -57,7 +57,7 @@ class OrderedGroups:
         """Group ``rows``, which are counted and sampled first and so should be cheap to read.
 
         If rows tie, ``merge(rows, by)`` must aggregate them to one row per value of the columns ``by``. It runs
-        after the grouping shuffle, which saves a second one. Only where countless rows tie does it run before,
+        after the grouping shuffle, which saves a second one. Only countless rows that tie are merged before it,
         so that they are combined map-side.
         """
         total_rows, most = rows.count(), most_group_rows()
@@ -84,13 +84,11 @@ class OrderedGroups:
         if cuts is None:
             return groups
 
-        chunk, chunked = (*keys, CHUNK), cuts.cut(rows)
-        if merge is not None and cuts.has_ties:
-            chunked = merge(chunked, (*chunk, *order))
-        elif merge is not None:
-            # Merging leaves each chunk sorted, so ranking it now spares ``with_position`` a shuffle.
-            chunked = merge(cuts.spread(chunked), (*chunk, *order))
-            chunked = chunked.withColumn(_RANK_IN_CHUNK, _rank(chunk, order))
+        if merge is None:
+            chunked = cuts.cut(rows)
+        else:
+            # Merging leaves each chunk in one task, so ranking it now spares ``with_position`` and ``scan`` a shuffle.
+            chunked = _merge_chunks(rows, cuts, merge).withColumn(_RANK_IN_CHUNK, _rank((*keys, CHUNK), order))
         return replace(groups, chunked=materialize(chunked), cuts=cuts, n_chunked=cuts.n_rows)
 
     @classmethod
@@ -269,6 +267,15 @@ def _rank(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long") - 1
 
 
+def _merge_chunks(rows: DataFrame, cuts: Cuts, merge: Merge) -> DataFrame:
+    """The merged rows of the oversized groups, partitioned by chunk into tasks of bounded size."""
+    by = (*cuts.keys, CHUNK, *cuts.order)
+    if not cuts.has_ties:
+        return merge(cuts.spread(cuts.cut(rows)), by)
+    tied, others = cuts.cut_around_ties(rows)
+    return cuts.spread(merge(tied, by).unionByName(merge(cuts.spread(others), by)))
+
+
 def _attach(chunked: DataFrame, side: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join a table of at most one row per chunk. Storing it keeps chained steps from recomputing it."""
     return look_up(chunked, store(side), on, "left")

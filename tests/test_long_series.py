@@ -12,7 +12,7 @@ from panelwash.skew import last_before
 from panelwash.skew.joins import store
 from panelwash.study import KEY_VARIABLES
 from tests import studies
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, run_sql
 from tests.plans import physical_plan, rows_of_fullest_task
 
 TASK_ROWS = 2_000
@@ -38,6 +38,7 @@ SERIES_QUERIES = [
 QUERIES_THAT_CARRY_NUMBERS = [
     models.missingness_model,
     gaps.interpolate_by_time,
+    cleaning.completeness_check,
 ]
 
 
@@ -102,3 +103,17 @@ def test_filtered_chunks_get_the_positions_and_neighbours_of_a_whole_series(spar
         return known.with_position("position").scan(before=last_before(F.col("value_numeric"))).select("*").toArrow()
 
     assert_same_table(numbered(cutting_spark), numbered(spark))
+
+
+@pytest.mark.parametrize("stuck_time", ["2024-04-01 00:00:00", None], ids=["one label", "no label"])
+def test_a_stuck_clock_does_not_gather_a_long_series_in_one_task(spark, tmp_path, monkeypatch, set_conf, stuck_time):
+    # Made up for the test: a long series, and thousands of further readings of it with the same time.
+    rows = studies.series_rows({("shared", "mood"): [3 + step % 5 if step % 7 else None for step in range(10_000)]})
+    rows += [("shared", stuck_time, "mood", str(3 + step % 4)) for step in range(5_000)]
+    study, results = studies.write_study(tmp_path, rows), []
+    set_conf("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr("panelwash.skew.tasks.TASK_ROWS", TASK_ROWS)
+
+    fullest = rows_of_fullest_task(spark, lambda: results.append(cleaning.clean(spark, study).toArrow()))
+    assert 0 < fullest <= 2 * TASK_ROWS
+    assert_same_table(results[0], run_sql(cleaning.CLEAN_SQL, study))
