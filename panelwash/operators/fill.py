@@ -13,7 +13,7 @@ from panelwash.sources.scratch import materialize
 FILL_METHODS = ("ffill", "linear")
 
 _NEAREST_COLUMNS = ("before", "after", "before_at", "after_at")
-_NEIGHBOUR_COLUMNS = ("position", "before", "after")
+_NEIGHBOUR_COLUMNS = ("position", *_NEAREST_COLUMNS)
 
 
 def check_fill_method(method: str) -> None:
@@ -28,18 +28,19 @@ def imputed_column(method: str) -> str:
 
 
 def with_neighbours(series: OrderedGroups) -> OrderedGroups:
-    """Add each row's ``position``, and the nearest known values around it as structs ``before`` and ``after``."""
-    number = F.col("value_numeric")
-    known = F.when(number.isNotNull(), F.struct("position", number.alias("value")))
-    return series.with_position("position").scan(before=last_before(known), after=first_after(known))
+    """Add each row's ``position``, and the nearest known values ``before`` and ``after`` it.
+
+    Their positions are ``before_at`` and ``after_at``.
+    """
+    return _with_nearest(series.with_position("position"), F.col("position"))
 
 
 def neighbour_estimates() -> dict[str, Column]:
     """What each fill method makes of the columns added by :func:`with_neighbours`."""
-    before, after = F.col("before"), F.col("after")
-    nearest = F.coalesce(before["value"], after["value"])
-    share = (F.col("position") - before["position"]) / (after["position"] - before["position"])
-    return {"linear": F.coalesce(interpolate(before["value"], after["value"], share), nearest), "ffill": nearest}
+    before, after, before_at, after_at = map(F.col, _NEAREST_COLUMNS)
+    nearest = F.coalesce(before, after)
+    share = (F.col("position") - before_at) / (after_at - before_at)
+    return {"linear": F.coalesce(interpolate(before, after, share), nearest), "ffill": nearest}
 
 
 def fill_candidates(series: OrderedGroups) -> OrderedGroups:
@@ -75,7 +76,7 @@ def impute(series: OrderedGroups, method: str = "ffill") -> OrderedGroups:
 def fill_short_gaps(series: OrderedGroups, max_gap: int = 3) -> OrderedGroups:
     """Carry values into gaps of at most ``max_gap`` rows only, and add each row's ``gap_length``."""
     number, length = F.col("value_numeric"), F.col("gap_length")
-    between = F.coalesce("after.position", "series_length") - F.coalesce("before.position", F.lit(-1)) - 1
+    between = F.coalesce("after_at", "series_length") - F.coalesce("before_at", F.lit(-1)) - 1
     return (
         with_neighbours(series.with_totals(series_length=F.count("*")))
         .with_columns(gap_length=F.when(number.isNull(), between).otherwise(0))
