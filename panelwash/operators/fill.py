@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from panelwash.functions.stats import interpolate
 from panelwash.functions.times import seconds_between, to_instant
-from panelwash.skew import OrderedGroups, broadcast_if_small, exact_quantiles, first_after, last_before
+from panelwash.skew import OrderedGroups, exact_quantiles, first_after, last_before
+from panelwash.skew.joins import look_up, store
 from panelwash.sources.scratch import materialize
 
 FILL_METHODS = ("ffill", "linear")
@@ -106,9 +107,9 @@ def fill_with_variable_median(cleaned: DataFrame) -> DataFrame:
     number = F.col("value_numeric")
     rows = materialize(cleaned)
     gaps = rows.where(number.isNull())
-    gappy = broadcast_if_small(gaps.select("variable").distinct())
-    medians = exact_quantiles(rows.join(gappy, "variable", "left_semi"), ["variable"], number, {"median": 0.5})
-    filled = gaps.join(medians, "variable", "left").withColumns(
+    gappy = store(gaps.select("variable").distinct())
+    medians = exact_quantiles(look_up(rows, gappy, "variable", "left_semi"), ["variable"], number, {"median": 0.5})
+    filled = look_up(gaps, store(medians), "variable", "left").withColumns(
         {"value_numeric": F.col("median"), "from_median": F.col("median").isNotNull()}
     )
     return rows.where(number.isNotNull()).withColumn("from_median", F.lit(False)).unionByName(filled.drop("median"))

@@ -41,6 +41,7 @@ QUERIES_THAT_CARRY_NUMBERS = [
     cleaning.completeness_check,
     gaps.fill_forward_backward,
     gaps.fill_short_gaps,
+    gaps.fill_with_variable_median,
 ]
 
 
@@ -119,3 +120,16 @@ def test_a_stuck_clock_does_not_gather_a_long_series_in_one_task(spark, tmp_path
     fullest = rows_of_fullest_task(spark, lambda: results.append(cleaning.clean(spark, study).toArrow()))
     assert 0 < fullest <= 2 * TASK_ROWS
     assert_same_table(results[0], run_sql(cleaning.CLEAN_SQL, study))
+
+
+def test_the_gaps_of_one_variable_get_its_median_without_meeting_in_one_task(spark, tmp_path, monkeypatch, set_conf):
+    # Made up for the test: most participants never answer.
+    answers = {(f"p{person}", "mood"): [None if person % 10 else 1 + person % 7] * 20 for person in range(500)}
+    study, results = studies.write_study(tmp_path, studies.series_rows(answers)), []
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("panelwash.skew.tasks.TASK_ROWS", TASK_ROWS)
+
+    query = gaps.fill_with_variable_median
+    fullest = rows_of_fullest_task(spark, lambda: results.append(query(spark, study).toArrow()))
+    assert 0 < fullest <= 2 * TASK_ROWS
+    assert_same_table(results[0], run_sql(gaps.FILL_WITH_VARIABLE_MEDIAN_SQL, study))
