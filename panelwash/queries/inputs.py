@@ -11,13 +11,13 @@ from panelwash.operators.duplicates import merge_duplicates
 from panelwash.operators.outliers import mask_outliers
 from panelwash.operators.series import merge_into_series
 from panelwash.skew import OrderedGroups
-from panelwash.sources.tables import load_table
+from panelwash.sources.tables import load_readings
 from panelwash.study import CATALOGUE, KEY_VARIABLES
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's raw readings."""
-    return load_table(spark, data_dir, "readings")
+    return load_readings(spark, data_dir)
 
 
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:

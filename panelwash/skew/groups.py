@@ -89,7 +89,7 @@ class OrderedGroups:
         else:
             # Merging leaves each chunk in one task, so ranking it now spares ``with_position`` and ``scan`` a shuffle.
             chunked = _merge_chunks(rows, cuts, merge).withColumn(_RANK_IN_CHUNK, _rank((*keys, CHUNK), order))
-        return replace(groups, chunked=materialize(chunked), cuts=cuts, n_chunked=cuts.n_rows)
+        return replace(groups, chunked=materialize(chunked, n_rows=cuts.n_rows), cuts=cuts, n_chunked=cuts.n_rows)
 
     @classmethod
     def of_small_groups(

@@ -86,6 +86,11 @@ class Files:
         system, location = self._locate(folder)
         return system.getContentSummary(location).getLength()
 
+    def size_of_matches(self, pattern: str) -> int:
+        """The bytes of all files in or below whatever matches a path or glob."""
+        system, location = self._locate(pattern)
+        return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(location) or ())
+
     def read_bytes(self, path: str) -> bytes:
         """The content of a small file."""
         system, location = self._locate(path)

@@ -14,6 +14,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwash.sources.files import Files, child
+from panelwash.sources.splits import read_in_splits
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,15 +50,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute ``rows`` now into Parquet. Best for large results of which later passes read only a part."""
+def materialize(rows: DataFrame, compression: str | None = None, n_rows: int = 0) -> DataFrame:
+    """Compute ``rows`` now into Parquet. Best for large results of which later passes read only a part.
+
+    Giving ``n_rows``, even roughly, bounds the rows of each task that reads them.
+    """
     spark, cleanup = rows.sparkSession, _cleanup.get()
     if cleanup is None:
         path = scratch_path(spark, "rows")
     else:
         path = child(cleanup.enter_context(Files(spark).temporary_folder(shared_folder(spark), "panelwash")), "rows")
     rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_in_splits(spark, path, lambda reader, stored: reader.schema(rows.schema).parquet(stored), n_rows)
 
 
 @contextmanager

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelwash.schema import DEFAULT_NAMES, ColumnNames, as_readings
 from panelwash.sources.files import child
+from panelwash.sources.splits import read_in_splits
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,12 +20,14 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(child(folder, f"{name}.parquet"))
 
 
+def load_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The table stored as ``<folder>/readings.parquet``, in splits of bounded size."""
+    return read_in_splits(spark, child(folder, "readings.parquet"))
+
+
 def read_parquet_readings(spark: SparkSession, path: str, names: ColumnNames = DEFAULT_NAMES) -> DataFrame:
     """Raw readings from Parquet. Without a ``src_order`` column, file name and row position give the order."""
-    table = spark.read.parquet(path)
-    if "src_order" not in table.columns:
-        table = table.withColumn("src_order", F.struct("_metadata.file_path", "_metadata.row_index"))
-    return as_readings(table, names)
+    return as_readings(read_in_splits(spark, path, _read_with_order), names)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -38,3 +41,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def _read_with_order(reader: DataFrameReader, path: str) -> DataFrame:
+    table = reader.parquet(path)
+    if "src_order" in table.columns:
+        return table
+    return table.withColumn("src_order", F.struct("_metadata.file_path", "_metadata.row_index"))
