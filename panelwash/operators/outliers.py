@@ -57,7 +57,7 @@ def unless_outlier() -> Column:
 
 def mask_outliers(series: OrderedGroups, policy: OutlierPolicy = DEFAULT_POLICY) -> OrderedGroups:
     """Null the outliers in one pass. Their rows and raw text stay."""
-    masked = flag_outliers(series, policy).with_columns(value_numeric=unless_outlier())
+    masked = flag_outliers(series.in_order(), policy).with_columns(value_numeric=unless_outlier())
     return masked.drop("is_iqr_outlier", "is_range_violation", "is_outlier")
 
 

@@ -128,6 +128,13 @@ class OrderedGroups:
         bounded = replace(self, whole=whole, limit=MAX_GROUP_ROWS)
         return replace(bounded, chunked=pieces.rows, n_chunked=pieces.n_rows, is_spread=False)
 
+    def in_order(self) -> OrderedGroups:
+        """Sort the ordinary groups now, so that totals, quantiles and the windows after them share one sort.
+
+        Totals and quantiles would sort by the keys alone, and a task would hold its rows twice to sort them again.
+        """
+        return replace(self, whole=self.whole.sortWithinPartitions(*self.keys, *self.order))
+
     def transform(self, step: Step) -> OrderedGroups:
         """Apply a row-by-row step. It must keep all rows, and the columns that it does not know."""
         return self._on_both_parts(step)

@@ -136,3 +136,12 @@ def test_the_gaps_of_one_variable_get_its_median_without_meeting_in_one_task(spa
     fullest = rows_of_fullest_task(spark, lambda: results.append(query(spark, study).toArrow()))
     assert 0 < fullest <= 2 * TASK_ROWS
     assert_same_table(results[0], run_sql(gaps.FILL_WITH_VARIABLE_MEDIAN_SQL, study))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [gaps.choose_fill_methods, gaps.fill_forward_backward, gaps.compare_imputations],
+    ids=lambda query: query.__name__,
+)
+def test_fences_and_fills_share_one_sort(spark, lopsided_study, query):
+    assert physical_plan(query(spark, lopsided_study)).count("Sort [") == 1
