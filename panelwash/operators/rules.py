@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from panelwash.functions.stats import QUARTILES, fences, is_beyond
 from panelwash.operators.fill import FILL_METHODS, fill_candidates, imputed_column
 from panelwash.schema import KEY, require_columns
-from panelwash.skew import OrderedGroups, broadcast_if_small
+from panelwash.skew import OrderedGroups
+from panelwash.skew.joins import store
 
 _NUMERIC_SETTINGS = ("lo", "hi", "iqr_k")
 
@@ -26,14 +27,15 @@ def clean_by_rules(series: OrderedGroups, rules: DataFrame) -> DataFrame:
     """Blank and fill each series as its rule says. ``status`` tells a value ``kept`` from a ``gap`` or ``outlier``."""
     require_columns(rules, ("variable", *_NUMERIC_SETTINGS, "fill_method"))
     numeric = [F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in _NUMERIC_SETTINGS]
-    settings = broadcast_if_small(rules.select("variable", *numeric, "fill_method"))
+    settings = store(rules.select("variable", *numeric, "fill_method"))
 
     number = F.col("value_numeric")
     beyond_fences = is_beyond(number, *fences(F.col("q1"), F.col("q3"), F.col("iqr_k")))
     outlier = (number < F.col("lo")) | (number > F.col("hi")) | beyond_fences
     masked = (
-        series.with_quantiles(number, **QUARTILES)
-        .transform(lambda rows: rows.join(settings, "variable", "left"))
+        series.in_order()
+        .with_quantiles(number, **QUARTILES)
+        .with_table(settings, "variable")
         .with_columns(status=F.when(number.isNull(), "gap").when(outlier, "outlier").otherwise("kept"))
         .with_columns(value_numeric=F.when(F.col("status") == "kept", number))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from panelwash.skew.cuts import CHUNK, MAX_GROUP_ROWS, Cuts, find_cuts, group_limit, sort_key
-from panelwash.skew.joins import look_up, store
+from panelwash.skew.joins import Stored, look_up, store
 from panelwash.skew.quantiles import exact_quantiles, with_window_quantiles
 from panelwash.skew.scans import Scan, sum_before
 from panelwash.skew.tasks import fits_one_task, most_group_rows, partition_by
@@ -151,6 +151,23 @@ class OrderedGroups:
         """Remove columns."""
         return self.transform(lambda rows: rows.drop(*names))
 
+    def with_table(self, table: Stored, key: str) -> OrderedGroups:
+        """Give every row the columns that ``table`` has for ``key``, one of the keys, none of which may be null.
+
+        A table that is too large to broadcast is looked up once per group, so the rows stay in their tasks.
+        """
+        if table.is_small:
+            return self.transform(lambda rows: look_up(rows, table, key, "left"))
+
+        def per_group(rows: DataFrame) -> DataFrame:
+            return look_up(materialize(rows.select(*self.keys).distinct()), table, key, "left")
+
+        beside = partition_by(per_group(self.whole), self.keys, self.n_rows)
+        whole = self.whole.join(beside.hint("merge"), list(self.keys), "left")
+        if self.chunked is None:
+            return replace(self, whole=whole)
+        return replace(self, whole=whole, chunked=_attach(self.chunked, per_group(self.chunked), self.keys))
+
     def with_totals(self, **aggregates: Column) -> OrderedGroups:
         """Give every row aggregates of its whole group. Each must be one aggregate call with a bounded buffer."""
         group = Window.partitionBy(*self.keys)

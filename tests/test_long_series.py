@@ -7,9 +7,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from panelwash.operators.rules import clean_by_rules
 from panelwash.queries import cleaning, gaps, inputs, models, outliers, timeline
 from panelwash.skew import last_before
 from panelwash.skew.joins import store
+from panelwash.sources.tables import load_table
 from panelwash.study import KEY_VARIABLES
 from tests import studies
 from tests.compare import assert_same_table, run_sql
@@ -145,3 +147,20 @@ def test_the_gaps_of_one_variable_get_its_median_without_meeting_in_one_task(spa
 )
 def test_fences_and_fills_share_one_sort(spark, lopsided_study, query):
     assert physical_plan(query(spark, lopsided_study)).count("Sort [") == 1
+
+
+def test_cleaning_by_rules_takes_one_sort(spark, lopsided_study):
+    cleaned = clean_by_rules(inputs.series(spark, lopsided_study), load_table(spark, lopsided_study, "variable_rules"))
+    assert physical_plan(cleaned).count("Sort [") == 1
+
+
+def test_rules_too_large_to_broadcast_do_not_gather_a_variable_in_one_task(spark, lopsided_study, monkeypatch):
+    # Made up for the test: 40 MB of rules for variables that were never recorded.
+    unused = spark.range(400).select(F.rpad(F.col("id").cast("string"), 100_000, "x").alias("variable"))
+    rules, results = load_table(spark, lopsided_study, "variable_rules").unionByName(unused, True), []
+    monkeypatch.setattr("panelwash.skew.tasks.TASK_ROWS", TASK_ROWS)
+
+    series = inputs.series(spark, lopsided_study)
+    fullest = rows_of_fullest_task(spark, lambda: results.append(clean_by_rules(series, rules).toArrow()))
+    assert 0 < fullest <= 2 * TASK_ROWS
+    assert_same_table(results[0], run_sql(cleaning.CLEAN_BY_RULE_TABLE_SQL, lopsided_study))
