@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from panelwash.functions.stats import interpolate
 from panelwash.skew.cuts import CHUNK, MAX_GROUP_ROWS, MIN_GROUP_ROWS, Cuts, find_cuts, group_limit
 from panelwash.skew.joins import look_up, store
+from panelwash.skew.tasks import fits_one_task, most_group_rows, partition_by
 
 # A bare number is far cheaper than a reading, so a task takes more of them before cutting pays.
-_MIN_GROUP_VALUES = 4 * MIN_GROUP_ROWS
+_VALUES_PER_READING = 4
 
 
 def exact_quantiles(
@@ -26,11 +27,12 @@ def exact_quantiles(
     """
     values = rows.select(*keys, value.alias("_value")).where(F.col("_value").isNotNull())
     n_values = values.count() if n_values is None else n_values
-    limit = group_limit(rows.sparkSession, n_values, _MIN_GROUP_VALUES)
-    cuts = find_cuts(values, keys, ["_value"], _MIN_GROUP_VALUES, n_values)
+    least, most = _VALUES_PER_READING * MIN_GROUP_ROWS, _VALUES_PER_READING * most_group_rows()
+    limit = group_limit(rows.sparkSession, n_values, least, most)
+    cuts = find_cuts(values, keys, ["_value"], least, n_values, most)
     if cuts is None:
-        return _quantiles_of_whole_groups(values, keys, probabilities, limit)
-    ordinary = _quantiles_of_whole_groups(cuts.uncut(values), keys, probabilities, limit)
+        return _quantiles_of_whole_groups(values, keys, probabilities, limit, n_values)
+    ordinary = _quantiles_of_whole_groups(cuts.uncut(values), keys, probabilities, limit, n_values - cuts.n_rows)
     return ordinary.unionByName(_quantiles_by_selection(values, cuts, probabilities))
 
 
@@ -66,8 +68,11 @@ def _unpack(rows: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
 
 
 def _quantiles_of_whole_groups(
-    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], limit: int
+    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], limit: int, n_values: int
 ) -> DataFrame:
+    """A partial percentile keeps every distinct value, so many values are first spread over tasks of bounded size."""
+    if not fits_one_task(n_values):
+        values = partition_by(values, keys, n_values)
     if limit > MAX_GROUP_ROWS:
         return with_window_quantiles(values, keys, F.col("_value"), probabilities, limit).drop("_value").distinct()
     packed = values.groupBy(*keys).agg(F.percentile("_value", list(probabilities.values())).alias("_quantiles"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelwash.operators.rules import clean_by_rules
 from panelwash.queries import cleaning, gaps, inputs, models, outliers, timeline
-from panelwash.skew import last_before
+from panelwash.skew import exact_quantiles, last_before
 from panelwash.skew.joins import store
 from panelwash.sources.tables import load_table
 from panelwash.study import KEY_VARIABLES
@@ -164,3 +164,25 @@ def test_rules_too_large_to_broadcast_do_not_gather_a_variable_in_one_task(spark
     fullest = rows_of_fullest_task(spark, lambda: results.append(clean_by_rules(series, rules).toArrow()))
     assert 0 < fullest <= 2 * TASK_ROWS
     assert_same_table(results[0], run_sql(cleaning.CLEAN_BY_RULE_TABLE_SQL, lopsided_study))
+
+
+def test_the_quartiles_of_long_series_are_spread_by_their_number_of_values(spark, tmp_path, chunk_plans):
+    # Made up for the test: several series with too many rows for one task, but not too many bare values.
+    values = [step % 997 if step % 7 else None for step in range(TASK_ROWS)]
+    study = studies.write_study(tmp_path, studies.series_rows({(f"p{n}", "screen"): values for n in range(6)}))
+    compared = gaps.compare_imputations(spark, study).toArrow()
+
+    (plan,) = [plan for plan in chunk_plans if "partial_percentile" in plan]
+    assert "REPARTITION_BY_NUM" in plan.partition("partial_percentile")[2]
+    assert_same_table(compared, run_sql(gaps.COMPARE_IMPUTATIONS_SQL, study))
+
+
+def test_the_values_of_many_long_series_do_not_meet_in_one_task(spark, monkeypatch, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr("panelwash.skew.tasks.TASK_ROWS", TASK_ROWS)
+    rows = spark.range(60_000).withColumn("series", F.floor(F.col("id") / 1_000))
+    medians = exact_quantiles(rows, ["series"], F.col("id").cast("double"), {"median": 0.5})
+    found = medians.withColumn("task", F.spark_partition_id()).toPandas()
+
+    assert found.task.value_counts().max() <= 10
+    assert sorted(found["median"]) == [1_000 * series + 499.5 for series in range(60)]
